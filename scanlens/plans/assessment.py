@@ -54,7 +54,7 @@ class Assessment:
         return outputs if outputs.version else work(outputs)
 
     def _import(self, outputs: Snapshot) -> Snapshot:
-        never_imported = "last_import" not in self.workspace.latest().notes
+        never_imported = "imported_files" not in self.workspace.latest()
         saved = import_exports(self.workspace, even_without_files=never_imported)
         return outputs.draft().commit(inventory_version=saved.version)
 

@@ -1,6 +1,7 @@
 """Jobs that change the saved inventory without importing anything new."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from scanlens.inventory import INVENTORY_TABLES
 from scanlens.operators.cleaning import matched_page_rules, refresh
 from scanlens.operators.coverage import apply_banner_results, banner_progress
 from scanlens.operators.findings import auth_failures, findings_without_plugins
+from scanlens.plans.imports import UNREFRESHED_TABLES
 from scanlens.plans.workspace import Workspace
 from scanlens.session import together
 from scanlens.sinks.snapshots import Snapshot
@@ -19,11 +21,21 @@ from scanlens.sources.xml_records import usable_rows
 
 logger = logging.getLogger(__name__)
 
+# How the names of exports from a banner scan begin.
+BANNER_SCAN_PREFIX = "version-"
+
 
 def take_snapshot(workspace: Workspace) -> Snapshot:
-    """Copy the estate's five tables, from files or a database, once all of them have the declared schema."""
-    checks = [lambda name=name: workspace.estate.table(name, verify=True) for name in INVENTORY_TABLES]
-    return workspace.latest().publish(dict(zip(INVENTORY_TABLES, together(workspace.spark, *checks))))
+    """Start the inventory afresh as a copy of the estate's five tables, from files or a database.
+
+    Nothing is written unless all five have the declared schema.
+    """
+    checks = [partial(workspace.estate.table, name, verify=True) for name in INVENTORY_TABLES]
+    tables = dict(zip(INVENTORY_TABLES, together(workspace.spark, *checks)))
+    draft = workspace.latest().draft()
+    draft.leave_out(*draft.base.outputs)
+    draft.write_all(tables)
+    return draft.commit()
 
 
 def refresh_inventory(workspace: Workspace, **notes: str) -> Snapshot:
@@ -35,7 +47,7 @@ def refresh_inventory(workspace: Workspace, **notes: str) -> Snapshot:
     return saved.publish(refresh(hosts, services, rules, matched_pages), **notes)
 
 
-def close_banner_round(workspace: Workspace, file_prefix: str = "version-") -> Snapshot:
+def close_banner_round(workspace: Workspace, file_prefix: str = BANNER_SCAN_PREFIX) -> Snapshot:
     """Fold the banner scans whose files start with ``file_prefix`` into the services.
 
     The saved table tells each service's ``outcome``, and the note ``banner_progress`` how much is left.
@@ -43,6 +55,7 @@ def close_banner_round(workspace: Workspace, file_prefix: str = "version-") -> S
     saved = workspace.latest()
     scanned = usable_rows(parse_ports(workspace.estate.scan_files.where(F.col("file_name").startswith(file_prefix))))
     draft = saved.draft()
+    draft.leave_out(*UNREFRESHED_TABLES.values())
     services = draft.write(
         "services", apply_banner_results(workspace.table("hosts", saved), workspace.table("services", saved), scanned)
     )

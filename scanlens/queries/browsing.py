@@ -84,15 +84,22 @@ def list_vulns(spark: SparkSession, data_folder: str, requests: dict[str, dict]
     return listings.show_requests(found, listings.FINDING_VIEW)
 
 
+def _finding_filter_sql(search: str | None = None, ref: str | None = None) -> str:
+    tests = [f"(vuln_name ILIKE '%{search}%' OR info ILIKE '%{search}%' OR address ILIKE '%{search}%')"] if search else []
+    tests += [f"vuln_id IN (SELECT vuln_id FROM {CITATIONS} WHERE ref_name ILIKE '%{ref}%')"] if ref else []
+    return " AND ".join(tests)
+
+
 LIST_VULNS_SQL = f"""
+WITH listing AS MATERIALIZED {FINDING_LISTING}
 SELECT request,
     row_number() OVER (PARTITION BY request ORDER BY {ADDRESS_ORDER}, vuln_name NULLS LAST, vuln_id) AS position,
     vuln_id, address, hostname, port, vuln_name, refs, {_shown_sql("info", 80)} AS info
-FROM {FINDING_LISTING} f
-JOIN (VALUES ('text', '%failed%', NULL), ('ref', NULL, '%cve-2091%'), ('both', '%console%', '%NSS-91%'))
-    requests(request, wanted, cited)
-    ON wanted IS NULL OR vuln_name ILIKE wanted OR info ILIKE wanted OR address ILIKE wanted
-WHERE cited IS NULL OR vuln_id IN (SELECT vuln_id FROM {CITATIONS} WHERE ref_name ILIKE cited)
+FROM (
+    SELECT 'text' AS request, * FROM listing WHERE {_finding_filter_sql(search="failed")}
+    UNION ALL SELECT 'ref', * FROM listing WHERE {_finding_filter_sql(ref="cve-2091")}
+    UNION ALL SELECT 'both', * FROM listing WHERE {_finding_filter_sql(search="console", ref="NSS-91")}
+)
 """
 
 

@@ -96,6 +96,11 @@ class Draft:
         self.write(name, rows)
         self._outputs[name]["folders"][:0] = earlier
 
+    def leave_out(self, *names: str) -> None:
+        """Do not carry these outputs over. Their files stay, for readers of earlier versions."""
+        for name in names:
+            self._outputs.pop(name, None)
+
     def commit(self, **notes: Any) -> Snapshot:
         """Publish the draft. Raises ``FileExistsError`` if another job published this version first."""
         base, version = self.base, self.base.version + 1

@@ -28,12 +28,12 @@ def as_text(binary_files: DataFrame) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder`` as UTF-8 text. A missing folder has no files; empty files have no time."""
+    """Every file below ``folder`` as UTF-8 text. A missing folder has no files."""
     if not storage.exists(spark, folder):
         return constant_table(spark, [], SCHEMAS["scan_files"])
     files = as_text(spark.read.load(folder, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True))
-    # Spark lists files of length zero but reads no row from them.
+    # Spark lists files of length zero but reads no row, and so no time, from them.
     listed = constant_table(spark, [{"uri": uri} for uri in files.inputFiles()], "uri string")
     names = listed.select(_base_name(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))))
-    empty = names.join(files, "file_name", "left_anti").withColumn("body", F.lit(""))
-    return files.unionByName(empty, allowMissingColumns=True)
+    empty = names.join(files, "file_name", "left_anti")
+    return files.unionByName(empty.selectExpr("file_name", "timestamp_seconds(0) AS modified_at", "'' AS body"))

@@ -1,30 +1,31 @@
-"""Input streams: folders that keep receiving Parquet files, and replays of stored tables."""
+"""Input streams: folders that keep receiving files, and replays of stored tables."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from scanlens.plans.workspace import Workspace
-from scanlens.schemas import SCHEMAS
-from scanlens.sources.files import BINARY_FILE_SCHEMA, as_text
+from scanlens.schemas import SCHEMAS, column_types
+from scanlens.sources.estate import Estate
+from scanlens.sources.files import BINARY_FILE_SCHEMA, as_text, is_packed
 
-# The file source would otherwise skip files that are a week older than the newest one it has seen.
-_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default the file source skips files that are a week older than the newest one it has seen.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True)
 
-def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """The rows of ``table`` as a stream, from the Parquet files that arrive in ``folder``."""
-    return spark.readStream.load(folder, "parquet", SCHEMAS[table], maxFilesPerTrigger=files_per_batch, **_EVERY_FILE)
 
-
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The loose files that arrive in ``folder``, such as scan exports or saved pages, as a stream."""
-    options = {"maxFilesPerTrigger": files_per_batch, **_EVERY_FILE}
-    return as_text(spark.readStream.load(folder, "binaryFile", BINARY_FILE_SCHEMA, **options))
+def watch(estate: Estate, table: str, files_per_batch: int) -> DataFrame:
+    """The rows of ``table`` as a stream, from the Parquet or loose files that arrive in its folder."""
+    reader, folder = _reader(estate.spark, files_per_batch), estate.location(table)
+    if "body" in column_types(table) and not is_packed(folder):
+        return as_text(reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA)).select(*column_types(table))
+    return reader.load(folder, "parquet", SCHEMAS[table])
 
 
 def replay(workspace: Workspace, table: str, batches: int = 3) -> DataFrame:
-    """A stored Parquet table as a stream of at least ``batches`` batches, to backfill a streaming job.
+    """A stored Parquet table as a stream of about ``batches`` batches, to backfill a streaming job.
 
     A batch is a set of whole files, so a table with too few files is split once, inside the workspace.
     """
@@ -35,4 +36,4 @@ def replay(workspace: Workspace, table: str, batches: int = 3) -> DataFrame:
             files = batches * math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
             split = split.publish({table: rows.repartition(files)})
         rows, folder = split.table(table), split.folder(table)
-    return watch_table(workspace.spark, folder, table, max(len(rows.inputFiles()) // batches, 1))
+    return _reader(workspace.spark, max(len(rows.inputFiles()) // batches, 1)).load(folder, "parquet", SCHEMAS[table])

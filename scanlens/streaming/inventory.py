@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scanlens.operators.cleaning import matched_page_rules
-from scanlens.plans.imports import import_files
+from scanlens.plans.imports import UNREFRESHED_TABLES, import_files
 from scanlens.plans.workspace import Workspace
 from scanlens.sinks.snapshots import Snapshot
 from scanlens.sources.rule_files import load_rule_book
@@ -25,10 +25,9 @@ def follow_exports(workspace: Workspace, scan_files: DataFrame, interval: str |
         matched_pages = materialize(matched_pages)
 
     def unrefreshed(name: str, saved: Snapshot) -> DataFrame:
-        for table in (f"merged_{name}", name):
-            if table in saved:
-                return saved.table(table)
-        return workspace.estate.table(name)
+        table = UNREFRESHED_TABLES.get(name, name)
+        follows_a_merge = all(merged in saved for merged in UNREFRESHED_TABLES.values())
+        return saved.table(table) if follows_a_merge and table in saved else workspace.table(name, saved)
 
     def handle(files: DataFrame, _batch_id: int) -> None:
         import_files(workspace, files, rules, matched_pages, unrefreshed)
