@@ -3,44 +3,39 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scanlens.functions.literals import quote
 from scanlens.functions.text import ascii_lower, non_empty
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
-_FULL_IPV6 = r"\A\p{XDigit}{1,4}(?::\p{XDigit}{1,4}){7}\z"
+_WHOLE_IPV4 = rf"\A{_IPV4}\z"
+_GROUP = "[0-9a-fA-F]{1,4}"
+_EXPANDED_IPV6 = rf"\A(?:{_GROUP}:){{6}}(?:{_GROUP}:{_GROUP}|{_IPV4})\z"
 _DOTTED_QUAD = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 _WEB_URL = r"(?i)\Ahttp(s?)://(?:[^/?#]*@)?(\[[^\]/?#]+\]|[^:/?#\[\]]+)(?::([0-9]*))?(?:[/?#]|\z)"
 
 
 def is_ipv4(address: Column | str) -> Column:
-    return F.rlike(address, F.lit(rf"\A{_IPV4}\z"))
+    return F.rlike(address, F.lit(_WHOLE_IPV4))
 
 
-def _ipv4_hex(address: Column | str) -> Column:
-    number = F.lit(0)
-    for place in range(1, 5):
-        number = F.shiftleft(number, 8) + F.split_part(address, F.lit("."), F.lit(place)).cast("bigint")
-    return F.lpad(F.hex(number), 8, "0")
-
-
-def _ipv6_hex(address: Column | str) -> Column:
-    """The 32 hex digits of an IPv6 address; null for other text."""
-    ipv4_tail = F.regexp_replace(_ipv4_hex(F.substring_index(address, ":", -1)), "^(.{4})", "$1:")
-    groups_only = F.when(
-        F.rlike(address, F.lit(rf":{_IPV4}\z")), F.concat(F.regexp_extract(address, "^(.*:)", 1), ipv4_tail)
-    ).otherwise(F.concat(address))
-    omitted = 8 - F.regexp_count(groups_only, F.lit("[^:]+"))
-    zeros = F.concat(F.repeat(F.lit(":0"), omitted), F.lit(":"))
-    full = F.btrim(F.replace(groups_only, F.lit("::"), zeros), F.lit(":"))
-    padded = F.regexp_replace(F.regexp_substr(full, F.lit(_FULL_IPV6)), "([^:]+)", "000$1")
-    return F.regexp_replace(padded, "0*([^:]{4})(?::|$)", "$1")
-
-
-def address_order(address: Column | str) -> Column:
+def address_order(address: str) -> Column:
     """A binary sort key: IPv4 before IPv6, each by numeric value, then other text by code point."""
-    ipv4 = F.when(is_ipv4(address), F.unhex(F.concat(F.lit("04"), _ipv4_hex(address))))
-    ipv6 = F.unhex(F.concat(F.lit("06"), _ipv6_hex(address)))
-    return F.coalesce(ipv4, ipv6, F.concat(F.lit("~"), address).cast("binary"))
+
+    def octets_as_hex(quad: str) -> str:
+        return f"array_join(transform(split({quad}, '[.]'), octet -> lpad(conv(octet, 10, 16), 2, '0')), '')"
+
+    omitted = f"8 - regexp_count({address}, '[^:]+') - IF(contains({address}, '.'), 1, 0)"
+    expanded = f"btrim(replace({address}, '::', repeat(':0', {omitted}) || ':'), ':')"
+    group_as_hex = f"IF(contains(part, '.'), {octets_as_hex('part')}, lpad(part, 4, '0'))"
+    return F.expr(
+        f"""unhex(CASE
+            WHEN {address} RLIKE {quote(_WHOLE_IPV4)} THEN '04' || {octets_as_hex(address)}
+            WHEN {expanded} RLIKE {quote(_EXPANDED_IPV6)}
+                THEN '06' || array_join(transform(split({expanded}, ':'), part -> {group_as_hex}), '')
+            ELSE 'FF' || hex({address})
+        END)"""
+    )
 
 
 def ipv4_network(address: Column | str, bits: int) -> Column:

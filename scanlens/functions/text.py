@@ -23,10 +23,10 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def whole_number(text: Column, lowest: int = 0, highest: int = 2**63 - 1) -> Column:
-    """Digits as a bigint; null for other text and for numbers out of range."""
-    number = text.try_cast("bigint")
-    return F.when(text.rlike(r"\A[0-9]+\z") & number.between(lowest, highest), number)
+def whole_number(text: str, lowest: int = 0, highest: int = 2**63 - 1) -> str:
+    """SQL for digits as a bigint; null for other text and for numbers out of range."""
+    number = f"try_cast({text} AS bigint)"
+    return f"IF({text} NOT RLIKE '[^0-9]' AND {number} >= {lowest} AND {number} <= {highest}, {number}, NULL)"
 
 
 def for_display(text: Column | str, missing: str = "-", width: int | None = None) -> Column:

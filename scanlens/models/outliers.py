@@ -18,23 +18,48 @@ from scanlens.storage import materialize
 _PRIOR_PEERS = 5
 
 
-def _host_traits(hosts: DataFrame, services: DataFrame, pages: DataFrame) -> DataFrame:
+def _service_traits(placed: DataFrame, services: DataFrame) -> DataFrame:
     product = r"nullif(regexp_extract(info, '^\\s*(\\p{L}+)', 1), '')"
-    of_services = open_services(services).selectExpr(
-        "host_id", f"explode(array('port ' || port || '/' || proto, 'banner ' || {product})) AS trait"
+    return (
+        open_services(services)
+        .selectExpr("host_id", f"explode(array('port ' || port || '/' || proto, 'banner ' || {product})) AS trait")
+        .where("trait IS NOT NULL")
+        .distinct()
+        .join(placed, "host_id")
+        .selectExpr("'services' AS source", "host_id AS member", "subnet", "label", "trait")
     )
+
+
+def _page_traits(sites: DataFrame, pages: DataFrame) -> DataFrame:
     title_word = F.regexp_extract("body", r"(?i)<title[^<>]*+>\s*+(\p{L}+)", 1)
-    titles = (
+    return (
         pages.select("file_name", F.explode(F.array(title_word)).alias("word"))
         .where("word <> ''")
-        .select(
-            F.explode(dotted_quads("file_name")).alias("address"),
-            F.concat(F.lit("page "), ascii_lower("word")).alias("trait"),
-        )
+        .select(F.explode(dotted_quads("file_name")).alias("address"), ascii_lower("word").alias("word"))
         .distinct()
+        .join(sites, "address")
+        .selectExpr("'pages' AS source", "site AS member", "subnet", "label", "'page ' || word AS trait")
     )
-    of_pages = titles.join(hosts.selectExpr("address", "id AS host_id"), "address").drop("address")
-    return of_services.where("trait IS NOT NULL").unionByName(of_pages).distinct()
+
+
+def _with_surprise(traits: DataFrame) -> DataFrame:
+    """Add each trait's surprise ``in_subnet`` and ``in_label``. Peers are the members of the same source."""
+    members = traits.drop("trait").distinct()
+
+    def tally(*group: str) -> DataFrame:
+        sharing = traits.groupBy("source", *group, "trait").agg(F.count("*").alias("sharing"))
+        peers = members.groupBy("source", *group).agg(F.count("*").alias("peers"))
+        return join_summary(sharing, peers, ["source", *group]).drop("source")
+
+    estate_rates = tally().selectExpr("trait", "sharing / peers AS prior")
+    surprise = f"log2((peers - 1 + {_PRIOR_PEERS}) / (sharing - 1 + {_PRIOR_PEERS} * prior))"
+    rated = traits
+    for group in ("subnet", "label"):
+        rates = join_summary(tally(group), estate_rates, ["trait"]).selectExpr(
+            group, "trait", f"IF({group} IS NULL, NULL, {surprise}) AS in_{group}"
+        )
+        rated = join_summary(rated, rates, [group, "trait"])
+    return rated
 
 
 def unusual_hosts(hosts: DataFrame, services: DataFrame, pages: DataFrame) -> DataFrame:
@@ -50,29 +75,30 @@ def unusual_hosts(hosts: DataFrame, services: DataFrame, pages: DataFrame) -> Da
         subnet("address").alias("subnet"),
         F.expr(f"IF({IS_LABELLED}, os_name, NULL) AS label"),
     )
-    traits = materialize(
-        _host_traits(hosts, services, pages).join(placed.select("host_id", "subnet", "label"), "host_id")
+    # Pages belong to an address. They are rated once per site, an address under one label, however many
+    # host rows share it.
+    sites = placed.groupBy("address", "subnet", "label").agg(F.min("host_id").alias("site"))
+    traits = materialize(_service_traits(placed, services).unionByName(_page_traits(sites, pages)))
+    sums = [F.sum(column).alias(column) for column in ("traits", "in_subnet", "in_label", "overall")]
+    per_member = (
+        _with_surprise(traits)
+        .selectExpr("*", "1 AS traits", "coalesce((in_subnet + in_label) / 2, in_subnet) AS overall")
+        .groupBy("source", "member")
+        .agg(*sums, F.expr("min(struct(-overall AS lead, trait)) AS oddest"))
     )
-    members = traits.select("host_id", "subnet", "label").distinct()
-    estate_rates = traits.groupBy("trait").agg((F.count("*") / members.selectExpr("count(*)").scalar()).alias("prior"))
-    rated = join_summary(traits, estate_rates, ["trait"])
-    for group in ("subnet", "label"):
-        sharing = traits.groupBy(group, "trait").agg(F.count("*").alias("sharing"))
-        peers = join_summary(sharing, members.groupBy(group).agg(F.count("*").alias("peers")), [group])
-        surprise = f"log2((peers - 1 + {_PRIOR_PEERS}) / (sharing - 1 + {_PRIOR_PEERS} * prior))"
-        rated = (
-            join_summary(rated, peers, [group, "trait"])
-            .withColumn(f"in_{group}", F.expr(f"IF({group} IS NULL, NULL, {surprise})"))
-            .drop("sharing", "peers")
-        )
-    scores = (
-        rated.withColumn("overall", F.expr("coalesce((in_subnet + in_label) / 2, in_subnet)"))
-        .groupBy("host_id")
-        .agg(
-            F.expr("round(avg(in_subnet), 6) AS subnet_score"),
-            F.expr("round(avg(in_label), 6) AS label_score"),
-            F.expr("round(avg(overall), 6) AS score"),
-            F.expr("min_by(trait, struct(-overall, trait)) AS oddest_trait"),
+    described = ["host_id", "address", "os_name", "subnet"]
+    memberships = join_summary(placed, sites.drop("subnet"), ["address", "label"]).selectExpr(
+        *described, "stack(2, 'services', host_id, 'pages', site) AS (source, member)"
+    )
+    return (
+        join_summary(memberships, per_member, ["source", "member"])
+        .groupBy(*described)
+        .agg(*sums, F.min("oddest").alias("oddest"))
+        .selectExpr(
+            *described,
+            "round(in_subnet / traits, 6) AS subnet_score",
+            "round(in_label / traits, 6) AS label_score",
+            "round(overall / traits, 6) AS score",
+            "oddest.trait AS oddest_trait",
         )
     )
-    return placed.drop("label").join(scores, "host_id")

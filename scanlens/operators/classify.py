@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scanlens.functions.literals import constant, constant_table
 from scanlens.functions.network import dotted_quads
 from scanlens.operators.joins import join_summary
+from scanlens.operators.partitioning import spread
 from scanlens.rules import BannerRule, PageRule
 
 # What hosts.comments says after a rule of each kind has fired.
@@ -25,20 +26,24 @@ Rules = Sequence[BannerRule] | Sequence[PageRule]
 
 
 def _matching_rule_numbers(rules: Rules) -> Column:
+    # array_compact keeps the tests out of whole-stage code generation. There they would form one method
+    # too large for the JVM to compile, and run five times slower.
     tests = [f"IF({rule.condition()}, {rule.rule_no:d}, NULL)" for rule in rules]
     return F.expr(f"array_compact(CAST(array({', '.join(tests)}) AS array<int>))")
 
 
 def banner_matches(services: DataFrame, rules: Sequence[BannerRule]) -> DataFrame:
     """``host_id`` and ``rule_no`` for every service and rule that it matches, in any state."""
-    return services.select("host_id", F.explode(_matching_rule_numbers(rules)).alias("rule_no"))
+    tested = spread(services.select("host_id", "port", "name", "info"))
+    return tested.select("host_id", F.explode(_matching_rule_numbers(rules)).alias("rule_no"))
 
 
 def page_matches(pages: DataFrame, rules: Sequence[PageRule]) -> DataFrame:
     """``address`` and ``rule_no`` for every page, address in its file name and rule that it matches."""
     addressed = pages.select(dotted_quads("file_name").alias("addresses"), "body").where("size(addresses) > 0")
     return (
-        addressed.withColumn("lowered", F.lower("body"))
+        spread(addressed)
+        .withColumn("lowered", F.lower("body"))
         .select("addresses", F.explode(_matching_rule_numbers(rules)).alias("rule_no"))
         .selectExpr("explode(addresses) AS address", "rule_no")
     )
@@ -96,10 +101,8 @@ def classify_by_page(hosts: DataFrame, matched: DataFrame, rules: Sequence[PageR
 
 def relabelled_by_page(hosts: DataFrame, matched: DataFrame, rules: Sequence[PageRule]) -> DataFrame:
     """Only the hosts on which a page rule fires, with their new values and the last rule that fired."""
-    return (
-        _apply(join_summary(hosts, matched, ["address"]), rules, PAGE_MARKER)
-        .selectExpr("id AS host_id", "address", *_SETTABLE, "explode(slice(reverse(fired), 1, 1)) AS rule_no")
-    )
+    applied = _apply(join_summary(hosts, matched, ["address"]), rules, PAGE_MARKER)
+    return applied.selectExpr("id AS host_id", "address", *_SETTABLE, "explode(slice(fired, -1, 1)) AS rule_no")
 
 
 def _usage(applied: DataFrame, rules: Rules) -> DataFrame:

@@ -14,7 +14,7 @@ _PROTOCOL_MISMATCH = "capture_round <=> 1 AND response_code <=> 400"
 
 def base_urls(captures: DataFrame) -> DataFrame:
     """Front pages that were not found, below which further paths are tried."""
-    return captures.where("capture_round = 1 AND response_code = 404 AND url IS NOT NULL").select("url")
+    return captures.where("capture_round = 1 AND response_code = 404 AND url IS NOT NULL").select("id", "url")
 
 
 def _locations(captures: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from scanlens.plans.workspace import Workspace
 from scanlens.session import together
 from scanlens.sinks import csv_export
 from scanlens.sinks.snapshots import Snapshot
-from scanlens.sinks.text import write_lines
+from scanlens.sinks.text import with_tie_breaker, write_lines
 from scanlens.sources import rule_files
 from scanlens.sources.nmap import scan_targets
 from scanlens.sources.scanner_docs import invalid_documents
@@ -33,8 +33,8 @@ def write_findings_report(
 ) -> Snapshot:
     """Publish the table ``lines`` and the ``report`` as text: a folder per section, lines under headings."""
     draft = target.draft()
-    lines = draft.write("lines", report.report_lines(inventory, sections, catalogue))
-    order = ["heading", F.asc_nulls_first(address_order("address")), "line"]
+    lines = with_tie_breaker(draft.write("lines", report.report_lines(inventory, sections, catalogue)))
+    order = ["heading", F.asc_nulls_first(address_order("address")), "line", "tie_breaker"]
     write_lines(report.with_headings(lines), F.col("line"), draft.folder("report"), order, folder_per="section")
     return draft.commit()
 
@@ -42,9 +42,9 @@ def write_findings_report(
 def write_worklists(target: Snapshot, hosts: DataFrame, services: DataFrame) -> Snapshot:
     """Publish the table ``entries`` and the ``lists`` as text, each in its own folder. No host is contacted."""
     draft = target.draft()
-    entries = draft.write("entries", coverage.worklists(hosts, services))
+    entries = with_tie_breaker(draft.write("entries", coverage.worklists(hosts, services)))
     line = F.concat_ws(" ", "target", "ports")
-    write_lines(entries, line, draft.folder("lists"), ["target"], folder_per="worklist")
+    write_lines(entries, line, draft.folder("lists"), ["target", "tie_breaker"], folder_per="worklist")
     return draft.commit()
 
 
@@ -57,7 +57,7 @@ def curate_web_captures(target: Snapshot, captures: DataFrame) -> Snapshot:
         draft.write("kept", outcomes.where("outcome = 'kept'").drop("outcome"))
 
     def save_bases() -> None:
-        write_lines(web.base_urls(captures), single_line("url"), draft.folder("base_urls"), ["url"])
+        write_lines(web.base_urls(captures), single_line("url"), draft.folder("base_urls"), ["url", "id"])
 
     together(target.spark, save_captures, save_bases)
     return draft.commit()

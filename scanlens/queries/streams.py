@@ -1,6 +1,7 @@
 """The streaming jobs, backfilled from the stored tables in several batches. Each returns its final table."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +10,7 @@ from scanlens.operators.summaries import findings_per_host, services_per_host, w
 from scanlens.plans.workspace import Workspace
 from scanlens.queries.labelling import labelled_by_page_sql
 from scanlens.queries.shared_sql import CITATIONS
+from scanlens.session import together
 from scanlens.streaming import monitors
 from scanlens.streaming.feeds import replay
 from scanlens.streaming.inventory import follow_exports
@@ -18,7 +20,8 @@ def _backfill(
     spark: SparkSession, data_folder: str, job: Callable[..., StreamingQuery], series: str, *tables: str
 ) -> DataFrame:
     workspace = Workspace.scratch(spark, data_folder, series)
-    job(workspace, *(replay(workspace, table) for table in tables)).awaitTermination()
+    streams = together(spark, *(partial(replay, workspace, table) for table in tables))
+    job(workspace, *streams).awaitTermination()
     return workspace.latest(series).table(series)
 
 

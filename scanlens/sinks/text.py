@@ -1,6 +1,12 @@
 """Sorted plain-text output for people and for other tools."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_tie_breaker(saved: DataFrame) -> DataFrame:
+    """Add ``tie_breaker`` to rows read from Parquet. Sorting by it lets many equal lines span several tasks."""
+    return saved.withColumn("tie_breaker", F.col("_metadata.row_index"))
 
 
 def write_lines(

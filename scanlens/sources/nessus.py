@@ -30,18 +30,13 @@ def _first_tag(name: str) -> Column:
     return F.expr(f"nullif(get(filter({tags}, tag -> tag._name = '{name}'), 0)._VALUE, '')")
 
 
-def _item_entry(element: Column) -> Column:
-    usable = whole_number(element["_pluginID"]).isNotNull() & whole_number(element["_port"], 0, 65535).isNotNull()
-    return F.struct(element.alias("element"), usable.alias("usable"))
-
-
 def parse_items(files: DataFrame) -> DataFrame:
     """One row per host record and finding of the ``.nessus`` files, and one per piece that cannot be used.
 
     Port 0 marks a finding about the whole host, which has no protocol, port or service. ``refs`` is a
     sorted array of the plugin's reference name and the finding's CVEs.
     """
-    ended = from_epoch(whole_number(F.col("ended")))
+    ended = from_epoch(F.expr(whole_number("ended")))
     records = (
         read_records(files, NESSUS, _HOST_SCHEMA)
         .withColumn("ended", _first_tag("HOST_END_TIMESTAMP"))
@@ -52,21 +47,24 @@ def parse_items(files: DataFrame) -> DataFrame:
                 "hostname": _first_tag("host-fqdn"),
                 "mac": _first_tag("mac-address"),
                 "os_name": _first_tag("operating-system"),
-                "entries": F.transform("record.ReportItem", _item_entry),
+                "entries": F.col("record.ReportItem"),
             }
         )
     )
-    rows = explode_entries(records, ["observed_at", "address", "hostname", "mac", "os_name"], "bad_item")
-    port = "nullif(try_cast(entry.element._port AS int), 0)"
-    plugin_id = "try_cast(entry.element._pluginID AS bigint)"
-    cves = "coalesce(array_remove(array_compact(entry.element.cve), ''), array())"
+    numbers = whole_number("entry._pluginID"), whole_number("entry._port", 0, 65535)
+    has_numbers = " AND ".join(f"{number} IS NOT NULL" for number in numbers)
+    rows = explode_entries(records, ["observed_at", "address", "hostname", "mac", "os_name"], has_numbers, "bad_item")
+    port = "nullif(try_cast(entry._port AS int), 0)"
+    plugin_id = "try_cast(entry._pluginID AS bigint)"
+    cves = "coalesce(array_remove(array_compact(entry.cve), ''), array())"
+    refs = f"array_union(array('{PLUGIN_REF_PREFIX}' || {plugin_id}), {cves})"
     return rows.selectExpr(
         "* EXCEPT (entry)",
-        f"IF({port} IS NULL, NULL, nullif(entry.element._protocol, '')) AS proto",
+        f"IF({port} IS NULL, NULL, nullif(entry._protocol, '')) AS proto",
         f"{port} AS port",
-        f"IF({port} IS NULL, NULL, nullif(entry.element._svc_name, '')) AS service",
+        f"IF({port} IS NULL, NULL, nullif(entry._svc_name, '')) AS service",
         f"{plugin_id} AS plugin_id",
-        "nullif(entry.element._pluginName, '') AS name",
-        "nullif(get(entry.element.description, 0), '') AS info",
-        f"IF(entry.usable, sort_array(array_union(array('{PLUGIN_REF_PREFIX}' || {plugin_id}), {cves})), NULL) AS refs",
+        "nullif(entry._pluginName, '') AS name",
+        "nullif(get(entry.description, 0), '') AS info",
+        f"IF(entry IS NULL, NULL, sort_array({refs})) AS refs",
     )

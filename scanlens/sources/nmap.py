@@ -28,33 +28,29 @@ def _first_address(types: str) -> Column:
     return F.expr(f"get(filter(record.address, a -> a._addrtype IN ({types}) AND a._addr <> ''), 0)._addr")
 
 
-def _port_entry(element: Column) -> Column:
-    usable = whole_number(element["_portid"], 1, 65535).isNotNull()
-    return F.struct(element.alias("element"), usable.alias("usable"))
-
-
 def parse_ports(files: DataFrame) -> DataFrame:
     """One row per host record and port of the ``.xml`` files, and one per piece that cannot be used."""
-    ended = from_epoch(whole_number(F.col("record._endtime")))
+    ended = from_epoch(F.expr(whole_number("record._endtime")))
     records = read_records(files, NMAP, _HOST_SCHEMA).withColumns(
         {
             "observed_at": F.coalesce(ended, "modified_at"),
             "address": _first_address("'ipv4', 'ipv6'"),
             "mac": _first_address("'mac'"),
             "hostname": F.expr("nullif(get(flatten(array_compact(record.hostnames.hostname)), 0)._name, '')"),
-            "entries": F.transform(F.expr("flatten(array_compact(record.ports.port))"), _port_entry),
+            "entries": F.expr("flatten(array_compact(record.ports.port))"),
         }
     )
-    rows = explode_entries(records, ["observed_at", "address", "mac", "hostname"], "bad_port")
-    service = "get(entry.element.service, 0)"
+    has_port = f"{whole_number('entry._portid', 1, 65535)} IS NOT NULL"
+    rows = explode_entries(records, ["observed_at", "address", "mac", "hostname"], has_port, "bad_port")
+    service = "get(entry.service, 0)"
     banner_parts = ", ".join(f"nullif({service}.{part}, '')" for part in ("_product", "_version", "_extrainfo"))
     return rows.selectExpr(
         "* EXCEPT (entry)",
-        "nullif(entry.element._protocol, '') AS proto",
-        "try_cast(entry.element._portid AS int) AS port",
-        "nullif(get(entry.element.state, 0)._state, '') AS state",
+        "nullif(entry._protocol, '') AS proto",
+        "try_cast(entry._portid AS int) AS port",
+        "nullif(get(entry.state, 0)._state, '') AS state",
         f"nullif({service}._name, '') AS service",
-        f"IF(entry.usable, concat_ws(' ', {banner_parts}), NULL) AS info",
+        f"IF(entry IS NOT NULL, concat_ws(' ', {banner_parts}), NULL) AS info",
     )
 
 

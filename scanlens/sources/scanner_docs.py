@@ -3,9 +3,11 @@
 An answer may have been fetched several times. The current one is the valid JSON object saved last.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanlens.operators.partitioning import spread
+
 _HOST_LIST = "array<struct<host_id bigint, hostname string>>"
 
 # Per kind of document: the fields that identify it within its scan, and the schema of its content.
@@ -19,18 +21,22 @@ _KINDS = {
     ),
 }
 
-# JSON readers stop after the first value. Inside brackets, whatever follows it shows up as an error
-# or as a second element.
-_IS_JSON_OBJECT = r"""body RLIKE '\\A\\s*\\{\\s*["}]' AND json_array_length('[' || body || ',0]') <=> 2"""
+
+def _is_json_object() -> Column:
+    # JSON readers stop after the first value. Inside brackets, whatever follows it shows up as an error
+    # or as one element too many.
+    bracketed = F.expr("'[' || body || ',\"end\"]'")
+    elements = F.from_json(bracketed, "array<string>", {"allowSingleQuotes": "false"})
+    return F.rlike("body", F.lit(r"\A\s*\{")) & F.array_position(elements, "end").eqNullSafe(2)
 
 
 def current_documents(scanner_docs: DataFrame, kind: str) -> DataFrame:
     """The current documents of one kind: ``scan_id`` and one column per field. Ties go to the greatest text."""
     keys, content = _KINDS[kind]
     schema = ", ".join([*(f"{key} bigint" for key in keys), content])
-    valid = scanner_docs.where(F.col("kind") == kind).where(_IS_JSON_OBJECT)
+    if_valid = F.when(_is_json_object(), F.array(F.from_json("body", schema)))
     # Behind a generator the parse runs once; in a plain projection every later filter would repeat it.
-    parsed = valid.select("scan_id", "saved_at", "body", F.inline(F.array(F.from_json("body", schema))))
+    parsed = spread(scanner_docs.where(f"kind = '{kind}'")).select("scan_id", "saved_at", "body", F.inline(if_valid))
     fields = parsed.drop("scan_id", "saved_at", "body", *keys).columns
     latest = F.max_by(F.struct(*fields), F.struct("saved_at", "body"))
     return parsed.groupBy("scan_id", *keys).agg(latest.alias("document")).select("scan_id", *keys, "document.*")
@@ -38,4 +44,4 @@ def current_documents(scanner_docs: DataFrame, kind: str) -> DataFrame:
 
 def invalid_documents(scanner_docs: DataFrame) -> DataFrame:
     """The saved answers that are not a JSON object, such as cut-off downloads."""
-    return scanner_docs.where(f"NOT ({_IS_JSON_OBJECT})")
+    return scanner_docs.where(~_is_json_object())

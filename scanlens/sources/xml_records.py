@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlens.functions.text import strip
+from scanlens.operators.partitioning import idle_cores
 
 _CDATA = r"<!\[CDATA\[.*?(?:\]\]>|\z)"
 _COMMENT = r"<!--.*?(?:-->|\z)"
@@ -20,6 +20,7 @@ _ATTRIBUTES = r"""(?:[^<>"'/]++|"[^"<]*+"|'[^'<]*+')*+"""
 _PADDING = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
 _DOCTYPE = r"(?:<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>)?+"
 _PARSER_OPTIONS = {"columnNameOfCorruptRecord": "_malformed"}
+_RECORD_KEY = ("file_name", "record_no")
 
 
 @dataclass(frozen=True)
@@ -82,49 +83,55 @@ def read_records(files: DataFrame, export: ExportFormat, schema: str) -> DataFra
             F.posexplode(F.concat(F.array(broken_end), _elements(tag))).alias("record_no", "fragment"),
         )
         .where("fragment IS NOT NULL")
-        .repartition("file_name", "record_no")
     )
+    cores = idle_cores(files)
+    pieces = pieces.repartition(cores, *_RECORD_KEY) if cores else pieces.repartition(*_RECORD_KEY)
     # The parser loses the text before a comment in an element that has attributes.
     without_comments = F.when(
         F.contains("fragment", F.lit("<!--")), F.regexp_replace("fragment", f"(?s)({_CDATA})|{_COMMENT}", "$1")
     ).otherwise(F.col("fragment"))
     record = F.from_xml(without_comments, f"{schema}, _malformed string", _PARSER_OPTIONS)
-    problem = (
-        F.when(F.expr("record_no > 0"), F.expr("IF(record._malformed IS NULL, NULL, 'malformed_record')"))
-        .when(strip("fragment") == "", "missing_end")
-        .otherwise("broken_end")
-    )
+    problem = F.expr("CASE WHEN record_no = 0 THEN 'broken_end' WHEN record._malformed IS NOT NULL THEN 'malformed' END")
     # Behind a generator the parse runs once; in a plain projection every later filter would repeat it.
     return pieces.withColumn("record", F.explode(F.array(record))).withColumn("problem", problem)
 
 
-def explode_entries(records: DataFrame, header: list[str], entry_problem: str) -> DataFrame:
-    """One row per element of each record's ``entries``, structs with a boolean field ``usable``.
+def explode_entries(records: DataFrame, header: list[str], is_usable: str, entry_problem: str) -> DataFrame:
+    """One row per element of each record's array ``entries``, judged by the SQL condition ``is_usable``.
 
-    A record without a usable entry still gives one row, with a null ``entry``. A record without an
-    address, and each unusable entry, gives a row with a problem.
+    Every record with an address has a usable row with ``entry_no`` 0, if need be with a null ``entry``.
+    A record without an address, and each unusable entry, gives a row with a problem.
     """
-    judged = records.withColumn("problem", F.expr("coalesce(problem, IF(address IS NULL, 'no_address', NULL))"))
-    entries = F.expr(
-        "CASE WHEN problem IS NOT NULL THEN NULL "
-        "WHEN exists(entries, entry -> entry.usable) THEN entries ELSE array_append(entries, NULL) END"
-    )
-    kept = ["file_name", "record_no", *header]
-    return judged.select(
-        *kept,
-        "problem",
-        F.expr("IF(problem IS NULL, NULL, fragment) AS fragment"),
-        entries.alias("entries"),
-    ).selectExpr(*kept, "problem", "fragment", "posexplode_outer(entries) AS (entry_no, entry)").withColumns(
-        {
-            "problem": F.expr(f"IF(NOT entry.usable, '{entry_problem}', problem)"),
-            "fragment": F.expr("IF(NOT entry.usable, to_json(entry.element), fragment)"),
-        }
+    kept = [*_RECORD_KEY, *header]
+    return (
+        records.withColumn("problem", F.expr("coalesce(problem, IF(address IS NULL, 'no_address', NULL))"))
+        .withColumn("entries", F.expr("IF(problem IS NULL, coalesce(entries, array()), array())"))
+        .selectExpr(
+            *kept,
+            "problem",
+            "IF(problem IS NULL, NULL, fragment) AS fragment",
+            f"filter(entries, entry -> {is_usable}) AS usable",
+            f"filter(entries, entry -> NOT ({is_usable})) AS unusable",
+        )
+        .selectExpr(
+            *kept,
+            "problem",
+            "fragment",
+            "greatest(size(usable), 1) AS first_unusable",
+            "posexplode(concat(IF(size(usable) = 0, array(NULL), usable), unusable)) AS (entry_no, entry)",
+        )
+        .selectExpr(
+            *kept,
+            "entry_no",
+            "entry",
+            f"IF(entry_no < first_unusable, problem, '{entry_problem}') AS problem",
+            "IF(entry_no < first_unusable, fragment, to_json(entry)) AS fragment",
+        )
     )
 
 
 def usable_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where("problem IS NULL").drop("record_no", "entry_no", "problem", "fragment")
+    return parsed.where("problem IS NULL").drop("problem", "fragment")
 
 
 def quarantined_rows(parsed: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from scanlens.sinks.snapshots import Draft
 from scanlens.sources.nmap import parse_ports
 from scanlens.sources.rule_files import PAGE_RULES, load_rules
 from scanlens.sources.xml_records import usable_rows
+from scanlens.storage import materialize
 from scanlens.streaming.runner import first_arrivals, keep_current, with_previous
 
 FINDING_ACTIVITY = "finding_activity"
@@ -53,12 +54,12 @@ def track_new_open_ports(workspace: Workspace, scan_files: DataFrame, interval:
     saved = workspace.latest()
     hosts = workspace.table("hosts", saved)
     known_open = with_addresses(workspace.table("services", saved).where("state = 'open'"), hosts)
+    known_ports = materialize(known_open.select(*key).distinct())
+    known_hosts = hosts.selectExpr("address", "true AS known_host").distinct()
     scanned = usable_rows(parse_ports(scan_files)).where("state = 'open' AND proto IS NOT NULL")
 
     def update(sightings: DataFrame, draft: Draft) -> None:
-        known_ports = known_open.selectExpr(*key, "true AS known_port").distinct()
-        known_hosts = hosts.selectExpr("address", "true AS known_host").distinct()
-        unknown = join_summary(sightings, known_ports, key, "left").where("known_port IS NULL")
+        unknown = join_summary(sightings, known_ports, key, "left_anti")
         changes = join_summary(unknown, known_hosts, ["address"], "left").selectExpr(
             *key,
             "observed_at AS first_seen",
