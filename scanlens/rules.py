@@ -58,6 +58,10 @@ class PageRule:
     purpose: str | None = None
     only_unknown: bool = False
 
+    def __post_init__(self):
+        """Refuse an unusable pattern at once, not in the middle of a job."""
+        self.condition()
+
     @property
     def guard(self) -> str | None:
         """The label that a host must have for the rule to fire."""
@@ -70,11 +74,7 @@ class PageRule:
 
 @dataclass(frozen=True)
 class RuleBook:
-    """The two rule lists that a refresh applies. An unusable pattern is refused here, before any work."""
+    """The two rule lists that a refresh applies."""
 
     banner: list[BannerRule]
     page: list[PageRule]
-
-    def __post_init__(self):
-        for rule in self.page:
-            rule.condition()

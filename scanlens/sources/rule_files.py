@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlens.functions.literals import constant_table
+from scanlens.functions.literals import constant_table, quote
 from scanlens.functions.text import non_empty, strip
 from scanlens.rules import BannerRule, PageRule, RuleBook
 from scanlens.session import together
@@ -78,7 +78,7 @@ PAGE_RULES = RuleFormat(
 def _checked_lines(rule_files: DataFrame, layout: RuleFormat) -> DataFrame:
     """Every line of the files of one kind, numbered from 1, with the array of its ``errors``."""
     lines = rule_files.where(F.col("kind") == layout.kind).selectExpr(
-        "file_name", "body = '' AS empty", r"posexplode(split(body, '\r\n|\r|\n')) AS (place, line)"
+        "file_name", "body = '' AS empty", r"posexplode_outer(split(body, '\r\n|\r|\n')) AS (place, line)"
     )
     trimmed = {
         field: strip(F.expr(f"split_part(line, ',', {place})")) for place, field in enumerate(layout.fields, start=1)
@@ -128,24 +128,25 @@ def rule_table(rule_files: DataFrame, layout: RuleFormat) -> DataFrame:
 def load_rules(rule_files: DataFrame, layout: RuleFormat, file_name: str | None = None) -> list:
     """The rules of one file, by default the one in use, in file order. Raises ``InvalidRules``."""
     file_name = file_name or layout.active_file
-    within_bound = F.assert_true(
-        F.octet_length("body") <= MAX_RULE_FILE_BYTES, f"{file_name} is larger than {MAX_RULE_FILE_BYTES} bytes"
-    )
-    chosen = rule_files.where(F.col("file_name") == file_name).withColumn(
-        "body", F.when(within_bound.isNull(), F.col("body"))
+    chosen = rule_files.where(f"file_name = {quote(file_name)}").selectExpr(
+        "file_name", "kind", f"IF(octet_length(body) <= {MAX_RULE_FILE_BYTES}, body, NULL) AS body"
     )
     parsed = _with_fields(_checked_lines(chosen, layout), layout)
-    lines = sorted(parsed.select("line_no", "is_rule", "errors", *layout.fields).collect(), key=lambda line: line[0])
+    lines = sorted(parsed.selectExpr("line_no", "is_rule", "errors", *layout.fields).collect())
     if not lines:
         raise InvalidRules(f"{file_name}: missing_file")
-    errors = [f"line {line.line_no}: {error}" for line in lines for error in line.errors]
+    if lines[0].line_no is None:
+        raise InvalidRules(f"{file_name}: larger than {MAX_RULE_FILE_BYTES} bytes")
+    rules, errors = [], [f"line {line.line_no}: {error}" for line in lines for error in line.errors]
+    for line in lines:
+        if line.is_rule and not line.errors:
+            try:
+                rules.append(layout.rule_class(rule_no=line.line_no, **{field: line[field] for field in layout.fields}))
+            except ValueError as error:
+                errors.append(f"line {line.line_no}: {error}")
     if errors:
         raise InvalidRules(f"{file_name}: " + "; ".join(errors))
-    return [
-        layout.rule_class(rule_no=line.line_no, **{field: line[field] for field in layout.fields})
-        for line in lines
-        if line.is_rule
-    ]
+    return rules
 
 
 def load_rule_book(rule_files: DataFrame) -> RuleBook:

@@ -17,7 +17,7 @@ from scanlens.operators.partitioning import idle_cores
 _CDATA = r"<!\[CDATA\[.*?(?:\]\]>|\z)"
 _COMMENT = r"<!--.*?(?:-->|\z)"
 _ATTRIBUTES = r"""(?:[^<>"'/]++|"[^"<]*+"|'[^'<]*+')*+"""
-_PADDING = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
+_PADDING = r"(?:\s++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
 _DOCTYPE = r"(?:<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>)?+"
 _PARSER_OPTIONS = {"columnNameOfCorruptRecord": "_malformed"}
 _RECORD_KEY = ("file_name", "record_no")
@@ -36,16 +36,14 @@ class ExportFormat:
         return F.endswith("file_name", F.lit(self.ending))
 
 
-def _after_tag_name(tag: str) -> str:
-    """The rest of an element: up to its end tag or, failing that, the next element of the same name."""
-    content = rf"(?:[^<]++|{_CDATA}|{_COMMENT}|<(?!/?{tag}[\s/>]))*+"
-    return rf"(?=[\s/>])(?:{_ATTRIBUTES}/>|{content}(?:</{tag}\s*+>)?+)"
-
-
 def _elements(tag: str) -> Column:
-    """The ``tag`` elements of ``body``. Look-alikes inside CDATA sections and comments do not count."""
-    pattern = rf"(?s){_CDATA}|{_COMMENT}|(<{tag}{_after_tag_name(tag)})"
-    return F.array_remove(F.regexp_extract_all("body", F.lit(pattern), 1), "")
+    """The ``tag`` elements of ``body``, each up to its end tag or, failing that, the start of the next.
+
+    Look-alikes inside CDATA sections and comments do not count.
+    """
+    content = rf"(?:[^<]++|{_CDATA}|{_COMMENT}|<(?!/?{tag}[\s/>]))*+"
+    element = rf"<{tag}(?=[\s/>])(?:{_ATTRIBUTES}/>|{content}(?:</{tag}\s*+>)?+)"
+    return F.array_remove(F.regexp_extract_all("body", F.lit(f"(?s){_CDATA}|{_COMMENT}|({element})"), 1), "")
 
 
 def _is_closed(element: Column | str, tag: str) -> Column:
@@ -60,11 +58,15 @@ def count_closed_records(export: ExportFormat) -> Column:
 
 def is_well_formed() -> Column:
     """Whether ``body`` is one well-formed XML document."""
-    document = F.ltrim("body", F.lit("\N{BYTE ORDER MARK}"))
-    # The parser stops at the end of the root element, so the pattern checks what follows it.
-    one_root = rf"(?s)\A{_PADDING}{_DOCTYPE}{_PADDING}<([^\s/>]++)" + _after_tag_name(r"\1") + rf"{_PADDING}\z"
-    parsed = F.from_xml(document, "_malformed string", _PARSER_OPTIONS)
-    return document.rlike(one_root) & parsed["_malformed"].isNull()
+    prolog = rf"(?s)\A﻿?(?:<\?xml\s.*?\?>)?+{_PADDING}{_DOCTYPE}"
+    # The parser stops at the end of the root element. Inside a wrapper it also sees what follows that.
+    wrapped = F.concat(F.regexp_replace("body", prolog, "<whole-file>"), F.lit("</whole-file>"))
+    options = {**_PARSER_OPTIONS, "wildcardColName": "roots", "valueTag": "stray_text"}
+    parsed = F.from_xml(wrapped, "roots array<string>, stray_text string, _malformed string", options)
+    return F.exists(
+        F.array(parsed),
+        lambda file: file["_malformed"].isNull() & file["stray_text"].isNull() & (F.size(file["roots"]) == 1),
+    )
 
 
 def read_records(files: DataFrame, export: ExportFormat, schema: str) -> DataFrame:

@@ -130,10 +130,11 @@ def test_approx_findings_quantiles(spark, folder, tables):
 
 def check_frequent_banners(estimates, services: list[dict]) -> None:
     counts = Counter(row["info"] for row in services if row["state"] == "open" and row["info"] not in (None, "", " "))
+    total = counts.total()
     found = {row["info"]: row["services"] for row in records(estimates)}
-    assert {banner for banner, count in counts.items() if count >= 0.002 * counts.total()} <= set(found)
+    assert {banner for banner, count in counts.items() if count >= 0.002 * total} <= set(found)
     for banner, estimate in found.items():
-        assert counts[banner] >= 0.001 * counts.total() >= abs(estimate - counts[banner])
+        assert counts[banner] >= 0.001 * total >= abs(estimate - counts[banner])
 
 
 def test_frequent_banners(spark, folder, tables):
