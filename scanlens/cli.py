@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from scanlens.checks import DEFAULT_CATALOGUE, Catalogue
 from scanlens.operators import findings, listings, scanner, summaries
 from scanlens.operators.report import SECTIONS
-from scanlens.plans import imports, maintenance, reports, training
+from scanlens.plans import imports, maintenance, refresh, reports, training
 from scanlens.plans.assessment import STAGES, Assessment
 from scanlens.plans.workspace import Workspace
 from scanlens.queries import all_queries
 from scanlens.session import build_session
 from scanlens.sinks.snapshots import Snapshot
-from scanlens.sources.estate import Estate
+from scanlens.sources.estate import FILE_COLLECTIONS, Estate
 from scanlens.sources.exports import EXPORT_FORMATS, audit_files
 from scanlens.sources.rule_files import InvalidRules, load_rule_book
 from scanlens.sources.tables import SchemaMismatch
@@ -72,7 +72,9 @@ def _command(name: str, options: dict[str, dict] | None = None) -> Callable:
     return register
 
 
-@_command("assess", {"--run-id": {"help": "repeat an id to resume that run"}, "--stages": _some_of(STAGES), **_REPORT_OPTIONS})
+@_command(
+    "assess", {"--run-id": {"help": "repeat an id to resume that run"}, "--stages": _some_of(STAGES), **_REPORT_OPTIONS}
+)
 def _assess(workspace, args):
     """Run the whole assessment."""
     run_id = args.run_id or f"{datetime.now(UTC):%Y%m%d-%H%M%S}"
@@ -108,13 +110,13 @@ def _snapshot(workspace, _):
 @_command("refresh")
 def _refresh(workspace, _):
     """Prune dead hosts and inactive services, and relabel the rest."""
-    return maintenance.refresh_inventory(workspace)
+    return refresh.refresh_inventory(workspace)
 
 
 @_command("report", _REPORT_OPTIONS)
 def _report(workspace, args):
     """Refresh the inventory and write the findings report."""
-    inventory = workspace.inventory(maintenance.refresh_inventory(workspace))
+    inventory = workspace.inventory(refresh.refresh_inventory(workspace))
     return reports.write_findings_report(workspace.latest("report"), inventory, args.sections, args.checks)
 
 
@@ -188,7 +190,8 @@ def _services(workspace, args):
     """Browse services."""
     inventory = workspace.inventory()
     filters = args.state, args.proto, args.ports, args.name, args.search
-    return _page_of(listings.service_listing(inventory.hosts, inventory.services, *filters), listings.SERVICE_VIEW, args)
+    listing = listings.service_listing(inventory.hosts, inventory.services, *filters)
+    return _page_of(listing, listings.SERVICE_VIEW, args)
 
 
 @_command("findings", {"--ref": {}, **_LISTING_OPTIONS})
@@ -259,7 +262,10 @@ def _parser() -> argparse.ArgumentParser:
     pairs = {"type": _pair, "action": "append", "default": []}
     parser.add_argument("--data", required=True, help="folder with the input tables, <name>.parquet each")
     parser.add_argument("--work", required=True, help="folder for the saved inventory and all outputs")
-    parser.add_argument("--input", metavar="TABLE=PATH", help="read a table or loose files from elsewhere", **pairs)
+    parser.add_argument("--drop-folder", dest="scan_files", help="folder of .xml and .nessus exports")
+    parser.add_argument("--pages", dest="page_sources", help="folder of saved web pages")
+    parser.add_argument("--rules", dest="rule_files", help="folder with banner_rules.csv and page_rules.csv")
+    parser.add_argument("--input", metavar="TABLE=PATH", help="read one table from another path", **pairs)
     parser.add_argument("--jdbc", metavar="OPTION=VALUE", help="read the inventory from a database", **pairs)
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
     parser.add_argument("--output", help="new folder for the whole result as Parquet, instead of printing it")
@@ -290,7 +296,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("scanlens").setLevel(logging.INFO)
-    estate = Estate(build_session(args.master), args.data, dict(args.input), dict(args.jdbc))
+    folders = {name: getattr(args, name) for name in FILE_COLLECTIONS if getattr(args, name)}
+    estate = Estate(build_session(args.master), args.data, dict(args.input) | folders, dict(args.jdbc))
     try:
         _present(args.run(Workspace(estate, args.work), args), args)
     except (InvalidRules, SchemaMismatch) as error:

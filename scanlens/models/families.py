@@ -35,7 +35,8 @@ def cluster_unclassified_hosts(
     distinct_profiles = profiles.count()
     if distinct_profiles > 1:
         # Seeding samples by partition and place, so both are fixed by the data alone.
-        arranged = profiles.repartition(1 + distinct_profiles // _PROFILES_PER_TASK, "ports").sortWithinPartitions("ports")
+        partitions = 1 + distinct_profiles // _PROFILES_PER_TASK
+        arranged = profiles.repartition(partitions, "ports").sortWithinPartitions("ports")
         vectors = CountVectorizerModel.from_vocabulary(common, "ports", "features").transform(arranged)
         model = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", seed=seed).fit(vectors)
         assigned = model.transform(vectors).select("ports", "count", "cluster_id")

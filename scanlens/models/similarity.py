@@ -27,10 +27,10 @@ _SHORT_PROFILE = 10
 
 def _large_subsets(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     """``profile_id`` and ``size`` with every ``subset`` that holds at least ``threshold`` of a short profile."""
-    places_by_size = [
-        [places for length in range(math.ceil(size * threshold), size + 1) for places in combinations(range(size), length)]
-        for size in range(_SHORT_PROFILE + 1)
-    ]
+    places_by_size = []
+    for size in range(_SHORT_PROFILE + 1):
+        lengths = range(math.ceil(size * threshold), size + 1)
+        places_by_size.append([places for length in lengths for places in combinations(range(size), length)])
     return (
         profiles.where(f"size <= {_SHORT_PROFILE}")
         .withColumn("places", F.explode(F.get(constant(places_by_size, "array<array<array<int>>>"), "size")))
@@ -39,7 +39,8 @@ def _large_subsets(profiles: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _short_candidates(unclassified: DataFrame, labelled: DataFrame, threshold: Fraction) -> DataFrame:
-    smallest = _large_subsets(labelled, threshold).groupBy("subset").agg(F.expr("min(struct(size, profile_id)) AS best"))
+    offered = _large_subsets(labelled, threshold)
+    smallest = offered.groupBy("subset").agg(F.expr("min(struct(size, profile_id)) AS best"))
     at_least = "size(subset) / (size + best.size - size(subset))"
     return (
         join_summary(_large_subsets(unclassified, threshold), smallest, ["subset"])
@@ -94,16 +95,19 @@ def similar_labelled_hosts(
         .agg(
             F.min("host_id").alias("profile_id"),
             F.bool_or("is_sought").alias("is_sought"),
-            F.expr(f"min(struct(host_id AS match_id, os_name AS match_os_name)) FILTER (WHERE {IS_LABELLED}) AS example"),
+            F.expr(
+                f"min(struct(host_id AS match_id, os_name AS match_os_name)) FILTER (WHERE {IS_LABELLED}) AS example"
+            ),
         )
         .selectExpr("profile_id", "ports", "size(ports) AS size", "is_sought", "example.*")
     )
     unclassified, labelled = profiles.where("is_sought"), profiles.where("match_id IS NOT NULL")
+    candidates = labelled.selectExpr("profile_id AS candidate_id", "ports AS other", "match_id", "match_os_name")
     best = (
         _short_candidates(unclassified, labelled, threshold)
         .unionByName(_long_candidates(profiles, threshold))
         .join(unclassified.select("profile_id", "ports"), "profile_id")
-        .join(labelled.selectExpr("profile_id AS candidate_id", "ports AS other", "match_id", "match_os_name"), "candidate_id")
+        .join(candidates, "candidate_id")
         .withColumn("shared", F.expr("size(array_intersect(ports, other))"))
         .withColumn("combined", F.expr("size(ports) + size(other) - shared"))
         .where(f"shared * {threshold.denominator} >= combined * {threshold.numerator}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlens.operators.joins import join_summary, union_all
+from scanlens.operators.joins import join_summary, union_all, with_addresses
 from scanlens.schemas import BANNER_PENDING, BANNER_UNANSWERED, UNKNOWN_OS
 
 # Ports that a discovery scan tries, that Windows file sharing uses, and that a web capture visits.
@@ -16,11 +16,6 @@ WORKLISTS = ("shallow", "smb_gap", "smb", "netbios", "banner", "web")
 _PENDING = f"info = '{BANNER_PENDING}'"
 
 
-def with_addresses(rows: DataFrame, hosts: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the ``address`` of each row's host."""
-    return rows.join(hosts.selectExpr("id AS host_id", "address"), "host_id", how)
-
-
 def address_coverage(hosts: DataFrame, services: DataFrame) -> DataFrame:
     """What is still to be collected from each address.
 

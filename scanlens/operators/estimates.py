@@ -62,12 +62,14 @@ def frequent_banners(services: DataFrame, share: float = 0.002) -> DataFrame:
     # The sketch's error is at most 3.5 times the number of rows over the number of items it tracks.
     tracked = math.ceil(35 / share)
     banners = services.where(f"state = 'open' AND info NOT IN ('{BANNER_PENDING}', '{BANNER_UNANSWERED}')")
-    # Sketches are merged in two levels, so that no task has to merge those of all tasks.
+    # Sketches are merged in two levels, so that no task has to merge those of all tasks. The second level
+    # groups by a constant because Spark fails when it combines no sketches at all.
     return (
         banners.selectExpr("info", "spark_partition_id() DIV 256 AS neighbours")
         .groupBy("neighbours")
         .agg(F.expr(f"approx_top_k_accumulate(info, {tracked}) AS sketch"), F.count("*").alias("total"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total")
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
         .where(F.col("count") >= F.col("total") * 0.75 * share)
         .selectExpr("item AS info", "count AS services")

@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins and unions that many operators need."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def with_addresses(rows: DataFrame, hosts: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the ``address`` of each row's host."""
+    return rows.join(hosts.selectExpr("id AS host_id", "address"), "host_id", how)
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     stacked, *others = frames

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlens.inventory import Inventory
-from scanlens.operators.coverage import DISCOVERY_PORTS, with_addresses
+from scanlens.operators.coverage import DISCOVERY_PORTS
+from scanlens.operators.joins import with_addresses
 from scanlens.operators.listings import named_links
 from scanlens.storage import materialize
 

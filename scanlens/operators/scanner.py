@@ -109,10 +109,11 @@ def scan_results(scanner_docs: DataFrame) -> DataFrame:
     """
     scan_documents = current_documents(scanner_docs, "scan")
     outputs = current_documents(scanner_docs, "output")
-    plugins = plugin_metadata(scanner_docs).where("fname IS NOT NULL").drop("known")
-    compliance_plugins = scan_documents.selectExpr("scan_id", "inline(compliance)")
     asked_for = union_all(
-        [plugins.withColumn("host_list", F.lit("hosts")), compliance_plugins.withColumn("host_list", F.lit("comphosts"))]
+        [
+            plugin_metadata(scanner_docs).where("fname IS NOT NULL").withColumn("host_list", F.lit("hosts")),
+            scan_documents.selectExpr("scan_id", "inline(compliance)", "'comphosts' AS host_list"),
+        ]
     )
     hosts = scan_documents.selectExpr(
         "scan_id", "stack(2, 'hosts', hosts, 'comphosts', comphosts) AS (host_list, entries)"

@@ -52,8 +52,8 @@ def curate(captures: DataFrame) -> DataFrame:
         *captures.columns,
         "CASE is_child WHEN true THEN 'child_404' WHEN false THEN 'superseded_404' ELSE 'kept' END AS outcome",
     )
-    others = captures.where("NOT response_code <=> 404")
-    return judged.unionByName(others.selectExpr("*", f"IF({_PROTOCOL_MISMATCH}, 'protocol_mismatch', 'kept') AS outcome"))
+    other_outcome = F.expr(f"IF({_PROTOCOL_MISMATCH}, 'protocol_mismatch', 'kept')")
+    return judged.unionByName(captures.where("NOT response_code <=> 404").withColumn("outcome", other_outcome))
 
 
 def uncaptured_endpoints(hosts: DataFrame, services: DataFrame, captures: DataFrame) -> DataFrame:

@@ -12,27 +12,21 @@ from pyspark.sql import functions as F
 
 from scanlens.checks import DEFAULT_CATALOGUE, Catalogue
 from scanlens.functions.literals import constant_table
+from scanlens.inventory import Inventory
 from scanlens.operators.coverage import WORKLISTS
 from scanlens.operators.joins import union_all
 from scanlens.operators.report import SECTIONS
 from scanlens.operators.summaries import host_summary
 from scanlens.plans import reports
-from scanlens.plans.imports import import_exports
-from scanlens.plans.maintenance import refresh_inventory
+from scanlens.plans.imports import IMPORTED_FILES, import_exports
+from scanlens.plans.refresh import Refresher, refresh_inventory
 from scanlens.plans.workspace import Workspace
 from scanlens.session import together
 from scanlens.sinks.snapshots import Snapshot
-from scanlens.sources.rule_files import load_rule_book
 
 STAGES = ("inventory", "worklist", "web", "report")
 
 
-def _count_items(stage: str, rows: DataFrame, column: str, items: Sequence[str]) -> DataFrame:
-    expected = constant_table(rows.sparkSession, [{"item": item} for item in items], "item string")
-    counts = rows.groupBy(F.col(column).alias("item")).count()
-    return expected.join(counts, "item", "left").selectExpr(f"'{stage}' AS stage", "item", "nvl(count, 0) AS row_count")
-
-
 @dataclass(frozen=True)
 class Assessment:
     """One run over a workspace. ``stages`` and ``sections`` choose what is done and what is reported."""
@@ -45,52 +39,72 @@ class Assessment:
 
     def run(self) -> DataFrame:
         """Do what is left to do, and return ``row_count`` per ``stage`` and ``item``."""
-        load_rule_book(self.workspace.estate.rule_files)
-        on_inventory, on_web = together(self.workspace.spark, self._inventory_stages, self._web_stage)
-        return union_all([*on_inventory, *on_web])
-
-    def _once(self, stage: str, work: Callable[[Snapshot], Snapshot]) -> Snapshot:
-        outputs = self.workspace.latest(f"runs/{self.run_id}/{stage}")
-        return outputs if outputs.version else work(outputs)
-
-    def _import(self, outputs: Snapshot) -> Snapshot:
-        never_imported = "imported_files" not in self.workspace.latest()
-        saved = import_exports(self.workspace, even_without_files=never_imported)
-        return outputs.draft().commit(inventory_version=saved.version)
-
-    def _inventory_stages(self) -> list[DataFrame]:
-        saved, summary = self.workspace.latest(), []
-        if "inventory" in self.stages:
-            version = self._once("inventory", self._import).notes["inventory_version"]
-            saved = Snapshot.at(saved.spark, saved.root, version)
-            per_host = host_summary(*(self.workspace.table(name, saved) for name in ("hosts", "services", "vulns")))
-            totals = "stack(3, 'hosts', count(*), 'services', nvl(sum(services), 0), 'findings', nvl(sum(vulns), 0))"
-            summary.append(per_host.selectExpr("'inventory' AS stage", f"{totals} AS (item, row_count)"))
-        on_lists, on_report = together(saved.spark, lambda: self._worklist_stage(saved), self._report_stage)
-        return [*summary, *on_lists, *on_report]
-
-    def _worklist_stage(self, saved: Snapshot) -> list[DataFrame]:
-        if "worklist" not in self.stages:
-            return []
-        hosts, services = self.workspace.table("hosts", saved), self.workspace.table("services", saved)
-        outputs = self._once("worklist", lambda target: reports.write_worklists(target, hosts, services))
-        return [_count_items("worklist", outputs.table("entries"), "worklist", WORKLISTS)]
-
-    def _web_stage(self) -> list[DataFrame]:
-        if "web" not in self.stages:
-            return []
-        captures = self.workspace.estate.table("web_results")
-        outputs = self._once("web", lambda target: reports.curate_web_captures(target, captures))
-        return [outputs.table("kept").selectExpr("'web' AS stage", "'kept' AS item", "count(*) AS row_count")]
-
-    def _report(self, outputs: Snapshot) -> Snapshot:
+        spark, refresher = self.workspace.spark, Refresher.load(self.workspace.estate, reused=True)
+
+        def work_on_inventory() -> None:
+            self._once("inventory", self._import, refresher)
+            imported = self._imported_inventory()
+            together(
+                spark,
+                lambda: self._once("worklist", self._write_worklists, imported),
+                lambda: self._once("report", self._write_report, refresher),
+            )
+
+        together(spark, work_on_inventory, lambda: self._once("web", self._curate_web))
+        return union_all([self._counts(stage).select(F.lit(stage).alias("stage"), "*") for stage in self.stages])
+
+    def outputs(self, stage: str) -> Snapshot:
+        """What a stage has published; version 0 if it has not finished."""
+        return self.workspace.latest(f"runs/{self.run_id}/{stage}")
+
+    def _once(self, stage: str, work: Callable[..., None], *arguments) -> None:
+        if stage in self.stages and not (target := self.outputs(stage)).version:
+            work(target, *arguments)
+
+    def _import(self, target: Snapshot, refresher: Refresher) -> None:
+        never_imported = IMPORTED_FILES not in self.workspace.latest()
+        saved = import_exports(self.workspace, refresher=refresher, even_without_files=never_imported)
+        target.draft().commit(inventory_version=saved.version)
+
+    def _imported_inventory(self) -> Inventory:
+        """The inventory as this run's import left it, whatever has been saved since."""
+        saved, version = self.workspace.latest(), self.outputs("inventory").notes.get("inventory_version")
+        return self.workspace.inventory(Snapshot.at(saved.spark, saved.root, version) if version else saved)
+
+    def _write_worklists(self, target: Snapshot, inventory: Inventory) -> None:
+        reports.write_worklists(target, inventory.hosts, inventory.services)
+
+    def _curate_web(self, target: Snapshot) -> None:
+        reports.curate_web_captures(target, self.workspace.estate.table("web_results"))
+
+    def _write_report(self, target: Snapshot, refresher: Refresher) -> None:
         # A refresh can change labels again, so a restarted run must not add another.
         saved = self.workspace.latest()
         if saved.notes.get("refreshed_for_run") != self.run_id:
-            saved = refresh_inventory(self.workspace, refreshed_for_run=self.run_id)
-        return reports.write_findings_report(outputs, self.workspace.inventory(saved), self.sections, self.catalogue)
-
-    def _report_stage(self) -> list[DataFrame]:
-        if "report" not in self.stages:
-            return []
-        return [_count_items("report", self._once("report", self._report).table("lines"), "section", self.sections)]
+            saved = refresh_inventory(self.workspace, refresher, refreshed_for_run=self.run_id)
+        reports.write_findings_report(target, self.workspace.inventory(saved), self.sections, self.catalogue)
+
+    def _counts(self, stage: str) -> DataFrame:
+        if stage == "inventory":
+            return _count_inventory(self._imported_inventory())
+        if stage == "worklist":
+            return _count_items(self.outputs(stage).table("entries"), "worklist", WORKLISTS)
+        if stage == "web":
+            return self.outputs(stage).table("kept").selectExpr("'kept' AS item", "count(*) AS row_count")
+        return _count_items(self.outputs(stage).table("lines"), "section", self.sections)
+
+
+def _count_inventory(inventory: Inventory) -> DataFrame:
+    """Services and findings count only if their host remains."""
+    return (
+        host_summary(inventory.hosts, inventory.services, inventory.vulns)
+        .selectExpr("count(*) AS hosts", "sum(services) AS services", "sum(vulns) AS findings")
+        .unpivot([], None, "item", "row_count")
+        .fillna(0)
+    )
+
+
+def _count_items(rows: DataFrame, column: str, items: Sequence[str]) -> DataFrame:
+    expected = constant_table(rows.sparkSession, [{"item": item} for item in items], "item string")
+    counts = rows.groupBy(F.col(column).alias("item")).agg(F.count("*").alias("row_count"))
+    return expected.join(counts, "item", "left").fillna(0)

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from scanlens.checks import AUTH_FAILURE_PLUGIN
 from scanlens.inventory import INVENTORY_TABLES
-from scanlens.operators.cleaning import matched_page_rules, refresh
 from scanlens.operators.coverage import apply_banner_results, banner_progress
 from scanlens.operators.findings import auth_failures, findings_without_plugins
-from scanlens.plans.imports import UNREFRESHED_TABLES
+from scanlens.plans.merging import UNREFRESHED_TABLES
 from scanlens.plans.workspace import Workspace
 from scanlens.session import together
 from scanlens.sinks.snapshots import Snapshot
 from scanlens.sources.nmap import parse_ports
-from scanlens.sources.rule_files import load_rule_book
 from scanlens.sources.xml_records import usable_rows
 
 logger = logging.getLogger(__name__)
@@ -38,15 +36,6 @@ def take_snapshot(workspace: Workspace) -> Snapshot:
     return draft.commit()
 
 
-def refresh_inventory(workspace: Workspace, **notes: str) -> Snapshot:
-    """Prune dead hosts and inactive services, relabel the rest, and save both tables together."""
-    rules = load_rule_book(workspace.estate.rule_files)
-    matched_pages = matched_page_rules(workspace.estate.page_sources, rules.page)
-    saved = workspace.latest()
-    hosts, services = workspace.table("hosts", saved), workspace.table("services", saved)
-    return saved.publish(refresh(hosts, services, rules, matched_pages), **notes)
-
-
 def close_banner_round(workspace: Workspace, file_prefix: str = BANNER_SCAN_PREFIX) -> Snapshot:
     """Fold the banner scans whose files start with ``file_prefix`` into the services.
 

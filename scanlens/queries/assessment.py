@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scanlens.operators import coverage, web
 from scanlens.operators.report import SECTIONS
-from scanlens.plans import maintenance, reports
+from scanlens.plans import maintenance, refresh, reports
 from scanlens.plans.assessment import Assessment
 from scanlens.plans.workspace import Workspace
 from scanlens.queries import findings
@@ -22,7 +22,7 @@ def assessment_run(spark: SparkSession, data_folder: str) -> DataFrame:
 def findings_report(spark: SparkSession, data_folder: str) -> DataFrame:
     """Refresh the inventory and write the report; return its number of lines per section and address."""
     workspace = Workspace.scratch(spark, data_folder, "report")
-    inventory = workspace.inventory(maintenance.refresh_inventory(workspace))
+    inventory = workspace.inventory(refresh.refresh_inventory(workspace))
     lines = reports.write_findings_report(workspace.latest("report"), inventory).table("lines")
     return lines.groupBy("section", "address").agg(F.count("*").alias("lines"))
 
@@ -122,8 +122,11 @@ WITH endpoints AS (
     WHERE state = 'open' AND port IN (80, 443, 8000, 8080, 8443)
 ), captures AS (
     SELECT id, response_code, trim(regexp_replace(part.authority, ':\d*$', ''), '[]') AS host,
-        coalesce(try_cast(regexp_extract(part.authority, ':(\d+)$', 1) AS INT), IF(part.scheme = 'http', 80, 443)) AS port
-    FROM (SELECT *, regexp_extract(lower(url), '^(https?)://([^/?#]*)', ['scheme', 'authority']) AS part FROM web_results)
+        coalesce(try_cast(regexp_extract(part.authority, ':(\d+)$', 1) AS INT), IF(part.scheme = 'http', 80, 443))
+            AS port
+    FROM (
+        SELECT *, regexp_extract(lower(url), '^(https?)://([^/?#]*)', ['scheme', 'authority']) AS part FROM web_results
+    )
 )
 SELECT address, e.port, count(c.id) AS attempts
 FROM endpoints e LEFT JOIN captures c ON c.host = lower(e.address) AND c.port = e.port

@@ -32,13 +32,15 @@ _SERVICE_LISTING = "(SELECT h.address, s.* FROM services s JOIN hosts h ON h.id
 
 
 def _shown_sql(text: str, width: int) -> str:
-    return f"CASE WHEN length({text}) > {width} THEN {text}[:{width}] || '...' ELSE coalesce(nullif({text}, ''), '-') END"
+    return f"IF(length({text}) > {width}, {text}[:{width}] || '...', coalesce(nullif({text}, ''), '-'))"
 
 
 def list_hosts(spark: SparkSession, data_folder: str, requests: dict[str, dict] = HOST_REQUESTS) -> DataFrame:
     """Hosts in address order with their number of open services, per request."""
     estate = Estate(spark, data_folder)
-    found = {name: listings.host_listing(estate.hosts, estate.services, **filters) for name, filters in requests.items()}
+    found = {
+        name: listings.host_listing(estate.hosts, estate.services, **filters) for name, filters in requests.items()
+    }
     return listings.show_requests(found, listings.HOST_VIEW)
 
 
@@ -85,7 +87,8 @@ def list_vulns(spark: SparkSession, data_folder: str, requests: dict[str, dict]
 
 
 def _finding_filter_sql(search: str | None = None, ref: str | None = None) -> str:
-    tests = [f"(vuln_name ILIKE '%{search}%' OR info ILIKE '%{search}%' OR address ILIKE '%{search}%')"] if search else []
+    anywhere = " OR ".join(f"{column} ILIKE '%{search}%'" for column in ("vuln_name", "info", "address"))
+    tests = [f"({anywhere})"] if search else []
     tests += [f"vuln_id IN (SELECT vuln_id FROM {CITATIONS} WHERE ref_name ILIKE '%{ref}%')"] if ref else []
     return " AND ".join(tests)
 

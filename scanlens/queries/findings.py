@@ -89,7 +89,9 @@ JOIN hosts h ON h.id = v.host_id
 """
 
 
-def hosts_by_plugin(spark: SparkSession, data_folder: str, plugin_id: int = SELF_SIGNED_CERTIFICATE_PLUGIN) -> DataFrame:
+def hosts_by_plugin(
+    spark: SparkSession, data_folder: str, plugin_id: int = SELF_SIGNED_CERTIFICATE_PLUGIN
+) -> DataFrame:
     """All hosts on which one scanner plugin fired."""
     return findings.hosts_by_plugin(Estate(spark, data_folder).inventory, plugin_id)
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from scanlens.operators import history, merge, summaries
 from scanlens.operators.listings import finding_references
-from scanlens.plans.imports import import_exports, save_parsed, trial_merge
+from scanlens.plans.imports import import_exports, save_parsed
+from scanlens.plans.merging import trial_merge
 from scanlens.plans.reports import write_target_lists
 from scanlens.plans.workspace import Workspace
 from scanlens.sources.estate import Estate
@@ -75,7 +76,9 @@ def import_nmap_files(spark: SparkSession, data_folder: str) -> DataFrame:
     workspace = Workspace.scratch(spark, data_folder, "import")
     saved = import_exports(workspace, [NMAP])
     hosts = workspace.table("hosts", saved).selectExpr("id AS host_id", "address", "os_name")
-    services = workspace.table("services", saved).selectExpr("host_id", "proto", "port", "name AS service", "state", "info")
+    services = workspace.table("services", saved).selectExpr(
+        "host_id", "proto", "port", "name AS service", "state", "info"
+    )
     # An outer join from the hosts could not spread the services of one very large host over several tasks.
     bare_hosts = hosts.join(services.select("host_id").distinct(), "host_id", "left_anti")
     return hosts.join(services, "host_id").unionByName(bare_hosts, allowMissingColumns=True).drop("host_id")

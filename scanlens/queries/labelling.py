@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scanlens.operators import classify, cleaning, summaries
-from scanlens.plans import maintenance, reports
+from scanlens.plans import refresh, reports
 from scanlens.plans.workspace import Workspace
 from scanlens.queries.shared_sql import ascii_lower, stripped
 from scanlens.sources.estate import Estate
@@ -124,7 +124,9 @@ def _labelled_hosts_sql(hosts: str, matches: str, rules: str, marker: str) -> st
     )"""
 
 
-def labelled_by_banner_sql(hosts: str = "hosts", services: str = "services", file_name: str = "banner_rules.csv") -> str:
+def labelled_by_banner_sql(
+    hosts: str = "hosts", services: str = "services", file_name: str = "banner_rules.csv"
+) -> str:
     rules = _banner_rules_sql(file_name)
     return _labelled_hosts_sql(hosts, _banner_matches_sql(rules, services), rules, "banner-rule")
 
@@ -262,7 +264,7 @@ GROUP BY address
 
 def refresh_inventory(spark: SparkSession, data_folder: str) -> DataFrame:
     """Prune and relabel the inventory, save it, and return the remaining hosts with their service counts."""
-    saved = maintenance.refresh_inventory(Workspace.scratch(spark, data_folder, "refresh"))
+    saved = refresh.refresh_inventory(Workspace.scratch(spark, data_folder, "refresh"))
     counted = summaries.with_counts(saved.table("hosts"), summaries.services_per_host(saved.table("services")))
     return counted.select("host_id", "address", "os_name", "os_flavor", "purpose", "info", "comments", "services")
 

@@ -66,7 +66,9 @@ FROM {labelled_by_page_sql()} WHERE len(fired) > 0
 
 def stream_critical_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     """One alert per address and critical plugin, while findings and their links arrive separately."""
-    return _backfill(spark, data_folder, monitors.track_critical_alerts, monitors.CRITICAL_ALERTS, "vulns", "vulns_refs")
+    return _backfill(
+        spark, data_folder, monitors.track_critical_alerts, monitors.CRITICAL_ALERTS, "vulns", "vulns_refs"
+    )
 
 
 STREAM_CRITICAL_ALERTS_SQL = f"""

@@ -5,19 +5,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanlens import storage
 from scanlens.inventory import INVENTORY_TABLES, Inventory
 from scanlens.schemas import column_types
 from scanlens.session import split_skewed_joins
 from scanlens.sources.files import is_packed, read_folder
 from scanlens.sources.tables import read_database_table, read_table
 
+# Tables with one row per file, which may just as well be folders of loose files.
+FILE_COLLECTIONS = ("scan_files", "rule_files", "page_sources")
+
 
 class Estate:
     """The input tables of a network, each opened when it is first used.
 
-    A table lies at ``<folder>/<name>.parquet`` unless ``locations`` names another path for it. Scan
-    exports, rule files and saved pages may also be folders of loose files. With ``database``, Spark's
-    JDBC options, the five inventory tables come from that database.
+    A table lies at ``<folder>/<name>.parquet`` unless ``locations`` names another path for it. Where
+    scan exports, rule files or saved pages have no such table, they are the loose files in
+    ``<folder>/<name>``. With ``database``, Spark's JDBC options, the five inventory tables come from there.
     """
 
     def __init__(
@@ -34,7 +38,11 @@ class Estate:
         self._database = database
 
     def location(self, name: str) -> str:
-        return self._locations.get(name, f"{self._folder}/{name}.parquet")
+        if name in self._locations:
+            return self._locations[name]
+        table = f"{self._folder}/{name}.parquet"
+        is_loose = name in FILE_COLLECTIONS and not storage.exists(self.spark, table)
+        return f"{self._folder}/{name}" if is_loose else table
 
     def table(self, name: str, verify: bool = False) -> DataFrame:
         if self._database and name in INVENTORY_TABLES:
@@ -42,11 +50,12 @@ class Estate:
         return read_table(self.spark, self.location(name), name, verify)
 
     def _files(self, name: str) -> DataFrame:
-        if is_packed(self.location(name)):
-            return self.table(name)
+        path = self.location(name)
+        if is_packed(path):
+            return read_table(self.spark, path, name)
         # A loose rule file tells its kind by the start of its name.
         kind = F.regexp_extract("file_name", "^(banner|page)", 1)
-        return read_folder(self.spark, self.location(name)).withColumn("kind", kind).select(*column_types(name))
+        return read_folder(self.spark, path).withColumn("kind", kind).select(*column_types(name))
 
     @cached_property
     def hosts(self) -> DataFrame:

@@ -39,10 +39,10 @@ class ExportFormat:
 def _elements(tag: str) -> Column:
     """The ``tag`` elements of ``body``, each up to its end tag or, failing that, the start of the next.
 
-    Look-alikes inside CDATA sections and comments do not count.
+    An element that the end of the file cuts off does not count, nor do look-alikes in CDATA or comments.
     """
     content = rf"(?:[^<]++|{_CDATA}|{_COMMENT}|<(?!/?{tag}[\s/>]))*+"
-    element = rf"<{tag}(?=[\s/>])(?:{_ATTRIBUTES}/>|{content}(?:</{tag}\s*+>)?+)"
+    element = rf"<{tag}(?=[\s/>])(?:{_ATTRIBUTES}/>|{content}(?:</{tag}\s*+>|(?!\z)))"
     return F.array_remove(F.regexp_extract_all("body", F.lit(f"(?s){_CDATA}|{_COMMENT}|({element})"), 1), "")
 
 
@@ -58,7 +58,7 @@ def count_closed_records(export: ExportFormat) -> Column:
 
 def is_well_formed() -> Column:
     """Whether ``body`` is one well-formed XML document."""
-    prolog = rf"(?s)\A﻿?(?:<\?xml\s.*?\?>)?+{_PADDING}{_DOCTYPE}"
+    prolog = rf"(?s)\A\x{{FEFF}}?(?:<\?xml\s.*?\?>)?+{_PADDING}{_DOCTYPE}"
     # The parser stops at the end of the root element. Inside a wrapper it also sees what follows that.
     wrapped = F.concat(F.regexp_replace("body", prolog, "<whole-file>"), F.lit("</whole-file>"))
     options = {**_PARSER_OPTIONS, "wildcardColName": "roots", "valueTag": "stray_text"}
@@ -93,7 +93,9 @@ def read_records(files: DataFrame, export: ExportFormat, schema: str) -> DataFra
         F.contains("fragment", F.lit("<!--")), F.regexp_replace("fragment", f"(?s)({_CDATA})|{_COMMENT}", "$1")
     ).otherwise(F.col("fragment"))
     record = F.from_xml(without_comments, f"{schema}, _malformed string", _PARSER_OPTIONS)
-    problem = F.expr("CASE WHEN record_no = 0 THEN 'broken_end' WHEN record._malformed IS NOT NULL THEN 'malformed' END")
+    problem = F.expr(
+        "CASE WHEN record_no = 0 THEN 'broken_end' WHEN record._malformed IS NOT NULL THEN 'malformed' END"
+    )
     # Behind a generator the parse runs once; in a plain projection every later filter would repeat it.
     return pieces.withColumn("record", F.explode(F.array(record))).withColumn("problem", problem)
 

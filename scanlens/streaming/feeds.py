@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from scanlens.plans.workspace import Workspace
 from scanlens.schemas import SCHEMAS, column_types
-from scanlens.sources.estate import Estate
+from scanlens.sources.estate import FILE_COLLECTIONS, Estate
 from scanlens.sources.files import BINARY_FILE_SCHEMA, as_text, is_packed
 
 
@@ -19,7 +19,7 @@ def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 def watch(estate: Estate, table: str, files_per_batch: int) -> DataFrame:
     """The rows of ``table`` as a stream, from the Parquet or loose files that arrive in its folder."""
     reader, folder = _reader(estate.spark, files_per_batch), estate.location(table)
-    if "body" in column_types(table) and not is_packed(folder):
+    if table in FILE_COLLECTIONS and not is_packed(folder):
         return as_text(reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA)).select(*column_types(table))
     return reader.load(folder, "parquet", SCHEMAS[table])
 

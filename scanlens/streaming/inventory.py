@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from scanlens.operators.cleaning import matched_page_rules
-from scanlens.plans.imports import UNREFRESHED_TABLES, import_files
+from scanlens.plans.imports import import_files
+from scanlens.plans.merging import UNREFRESHED_TABLES
+from scanlens.plans.refresh import Refresher
 from scanlens.plans.workspace import Workspace
 from scanlens.sinks.snapshots import Snapshot
-from scanlens.sources.rule_files import load_rule_book
-from scanlens.storage import materialize
 from scanlens.streaming.runner import start
 
 
@@ -19,10 +18,7 @@ def follow_exports(workspace: Workspace, scan_files: DataFrame, interval: str |
     dropped as closed must still outrank an older export that shows it open. The outcome is therefore
     the same for any batching and any order of arrival. Rules and saved pages are read at the start.
     """
-    rules = load_rule_book(workspace.estate.rule_files)
-    matched_pages = matched_page_rules(workspace.estate.page_sources, rules.page)
-    if matched_pages is not None:
-        matched_pages = materialize(matched_pages)
+    refresher = Refresher.load(workspace.estate, reused=True)
 
     def unrefreshed(name: str, saved: Snapshot) -> DataFrame:
         table = UNREFRESHED_TABLES.get(name, name)
@@ -30,6 +26,6 @@ def follow_exports(workspace: Workspace, scan_files: DataFrame, interval: str |
         return saved.table(table) if follows_a_merge and table in saved else workspace.table(name, saved)
 
     def handle(files: DataFrame, _batch_id: int) -> None:
-        import_files(workspace, files, rules, matched_pages, unrefreshed)
+        import_files(workspace, files, refresher, unrefreshed)
 
     return start(scan_files, handle, f"{workspace.folder}/inventory/checkpoint", interval)

@@ -14,9 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from scanlens.checks import CRITICAL_PLUGIN_IDS
 from scanlens.functions.times import utc_date
 from scanlens.operators.classify import matched_rules, page_matches, relabelled_by_page
-from scanlens.operators.coverage import with_addresses
 from scanlens.operators.findings import plugin_links
-from scanlens.operators.joins import join_summary, union_all
+from scanlens.operators.joins import join_summary, union_all, with_addresses
 from scanlens.plans.workspace import Workspace
 from scanlens.sinks.snapshots import Draft
 from scanlens.sources.nmap import parse_ports
@@ -71,7 +70,8 @@ def track_new_open_ports(workspace: Workspace, scan_files: DataFrame, interval:
         totals = (fold(column).alias(column) for column, fold in folds.items())
         draft.write(NEW_OPEN_PORTS, with_previous(changes, draft, NEW_OPEN_PORTS).groupBy(*key).agg(*totals))
 
-    return keep_current(first_arrivals(scanned.select(*key, "observed_at")), workspace, NEW_OPEN_PORTS, update, interval)
+    new_sightings = first_arrivals(scanned.select(*key, "observed_at"))
+    return keep_current(new_sightings, workspace, NEW_OPEN_PORTS, update, interval)
 
 
 def track_page_labels(workspace: Workspace, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -105,13 +105,14 @@ def track_critical_alerts(
     saved = workspace.latest()
     hosts = workspace.table("hosts", saved)
     links = plugin_links(workspace.table("refs", saved), vulns_refs, plugin_ids)
+    fired = [F.expr(f"max(plugin_id) FILTER (WHERE plugin_id = {plugin_id:d})") for plugin_id in plugin_ids]
     completed = (
         union_all([vulns.selectExpr("id AS vuln_id", "host_id", "observed_at"), links])
         .groupBy("vuln_id")
         .agg(
             F.max("host_id").alias("host_id"),
             F.max("observed_at").alias("observed_at"),
-            F.array(*(F.expr(f"max(plugin_id) FILTER (WHERE plugin_id = {id_:d})") for id_ in plugin_ids)).alias("fired"),
+            F.array(*fired).alias("fired"),
         )
         .where("host_id IS NOT NULL")
         .selectExpr("vuln_id", "host_id", "observed_at", "explode(fired) AS plugin_id")

@@ -67,8 +67,9 @@ def nmap_port(port, state="open", proto="tcp", **service) -> str:
 def nmap_host(address, *ports, ended=None, mac=None, hostname=None) -> str:
     addresses = [(mac, "mac"), (address, "ipv6" if ":" in (address or "") else "ipv4")]
     listed = "".join(f"<address{_attributes(addr=addr, addrtype=kind)}/>" for addr, kind in addresses if addr)
-    names = f"<hostnames><hostname{_attributes(name=hostname)}/><hostname name='alias'/></hostnames>" if hostname else ""
-    return f"<host{_attributes(endtime=ended)}>{listed}{names}<ports>{''.join(ports)}</ports></host>\n"
+    if hostname:
+        listed += f"<hostnames><hostname{_attributes(name=hostname)}/><hostname name='alias'/></hostnames>"
+    return f"<host{_attributes(endtime=ended)}>{listed}<ports>{''.join(ports)}</ports></host>\n"
 
 
 def nmap_export(*hosts) -> str:
@@ -84,7 +85,8 @@ def nessus_item(port, plugin_id, name=None, text=None, cves=(), proto="tcp", ser
 
 def nessus_host(name, *items, tags=()) -> str:
     properties = "".join(f'<tag name="{tag}">{escape(str(value))}</tag>' for tag, value in tags if value is not None)
-    return f"<ReportHost{_attributes(name=name)}><HostProperties>{properties}</HostProperties>{''.join(items)}</ReportHost>"
+    content = f"<HostProperties>{properties}</HostProperties>{''.join(items)}"
+    return f"<ReportHost{_attributes(name=name)}>{content}</ReportHost>"
 
 
 def nessus_export(*hosts) -> str:
@@ -97,15 +99,21 @@ def _scan_files(rng: random.Random) -> list[dict]:
 
     def port():
         service = {"name": pick(SERVICE_NAMES), "product": pick(BANNERS[:8]), "version": pick([None, None, " 2 "])}
-        return nmap_port(pick([22, 22, 80, 80, 445, 0, 70000, "n/a"]), pick(STATES), pick(["tcp"] * 4 + ["udp", None]), **service)
+        return nmap_port(
+            pick([22, 22, 80, 80, 445, 0, 70000, "n/a"]), pick(STATES), pick(["tcp"] * 4 + ["udp", None]), **service
+        )
 
     def port_scan():
         ports = [port() for _ in range(rng.randrange(6))]
-        return nmap_host(pick(visited), *ports, ended=pick([*MOMENTS, None]), mac=pick(MACS[:3] + [None]), hostname=pick(HOSTNAMES))
+        return nmap_host(
+            pick(visited), *ports, ended=pick([*MOMENTS, None]), mac=pick(MACS[:3] + [None]), hostname=pick(HOSTNAMES)
+        )
 
     def item():
         described = pick(FINDING_NAMES), pick(FINDING_TEXTS[:4]), rng.choices([*CVES[:3], "CVE-2099-1", " "], k=2)
-        return nessus_item(pick([0, 22, 80, "x"]), pick([*PLUGIN_IDS[:3], 5, None]), *described, service=pick(SERVICE_NAMES))
+        return nessus_item(
+            pick([0, 22, 80, "x"]), pick([*PLUGIN_IDS[:3], 5, None]), *described, service=pick(SERVICE_NAMES)
+        )
 
     def vulnerability_scan():
         tags = [("host-ip", pick(visited)), ("host-fqdn", pick(HOSTNAMES)), ("host-fqdn", "second")]
@@ -219,7 +227,9 @@ def estate(seed: int, first_id: int = 1) -> dict[str, list[dict]]:
         "vulns_refs": rows(420, vuln_id=ids(205), ref_id=ids(len(ref_names) + 2)),
         "scan_files": _scan_files(rng),
         "rule_files": RULE_FILES,
-        "page_sources": [{"file_name": f"http.{pick(page_hosts)}.{port}.txt", "body": pick(PAGES)} for port in range(40)],
+        "page_sources": [
+            {"file_name": f"http.{pick(page_hosts)}.{port}.txt", "body": pick(PAGES)} for port in range(40)
+        ],
         "web_results": rows(
             70, url=[*urls, "", None], response_code=[200, 400, 404, 404, 404, None], capture_round=[1, 2, 2, None]
         ),

@@ -29,6 +29,10 @@ def ascii_lower(text: str) -> str:
     return text.encode().lower().decode()
 
 
+def dotted_quads(text: str) -> list[str]:
+    return re.findall(r"\d{1,3}(?:\.\d{1,3}){3}", text)
+
+
 def _clean(text: str | None) -> str | None:
     return (text or "").strip() or None
 
@@ -42,6 +46,12 @@ def _moment(text: str | None, file: dict):
     return file["modified_at"] if _number(text) is None else at(_number(text))
 
 
+def is_well_formed(body: str) -> bool:
+    with suppress(ElementTree.ParseError):
+        return ElementTree.fromstring(body.encode()) is not None
+    return False
+
+
 def closed_elements(body: str, tag: str) -> list[ElementTree.Element]:
     parser, found = ElementTree.XMLPullParser(), []
     with suppress(ElementTree.ParseError):
@@ -134,7 +144,9 @@ def _merged(sources: list[dict], key: list[str], fields: list[str]) -> list[dict
     for rows in grouped(sources, *key).values():
         row = {column: rows[0][column] for column in key}
         for field in fields:
-            seen = [(source["observed_at"] or OLDEST, source[field]) for source in rows if source.get(field) is not None]
+            seen = [
+                (source["observed_at"] or OLDEST, source[field]) for source in rows if source.get(field) is not None
+            ]
             real = [entry for entry in seen if entry[1] not in ("", " ", "Unknown")]
             row[field] = max(real)[1] if real else max((value for _, value in seen), default=None)
         row["stored_id"] = min((source["id"] for source in rows if "id" in source), default=None)
@@ -205,35 +217,39 @@ def labelled_by_banner(host: dict, services: list[dict], banner_rules: list[dict
     return host
 
 
-def imported_hosts(tables: dict, files: list[dict]) -> list[dict]:
-    """The hosts after one merge and one refresh, each with its lists of ``services`` and ``findings``."""
+def _refreshed_hosts(tables: dict, files: list[dict]) -> list[dict]:
     services = grouped(merged_services(tables, files), "address")
     findings = grouped(merged_findings(tables, files), "address")
     banner_rules, page_rules = rules(tables, "banner_rules.csv"), rules(tables, "page_rules.csv")
     pages = defaultdict(list)
     for page in tables["page_sources"]:
-        for address in re.findall(r"\d{1,3}(?:\.\d{1,3}){3}", page["file_name"]):
+        for address in dotted_quads(page["file_name"]):
             pages[address].append(page["body"])
-    remaining = []
+    hosts = []
     for host in merged_hosts(tables, files):
         address = host["address"]
-        if not host["comments"] and not any(service["state"] in ("open", "closed") for service in services[address]):
-            continue
+        remains = host["comments"] or any(service["state"] in ("open", "closed") for service in services[address])
         active = [service for service in services[address] if service["state"] not in ("closed", "filtered")]
         host = labelled_by_banner(host | {"comments": "discovery"}, active, banner_rules)
         for rule in page_rules:
             allowed = rule["only_unknown"].strip().lower() != "true" or host["os_name"] == "Unknown"
             if allowed and any(grep(page, rule["grep_pattern"]) for page in pages[address]):
                 host = _set_labels(host, rule, "page-rule")
-        remaining.append(host | {"services": active, "findings": findings[address]})
-    return remaining
+        hosts.append(host | {"remains": remains, "services": active, "findings": findings[address]})
+    return hosts
+
+
+def imported_hosts(tables: dict, files: list[dict]) -> list[dict]:
+    """The hosts after one merge and one refresh, each with its lists of ``services`` and ``findings``."""
+    return [host for host in _refreshed_hosts(tables, files) if host["remains"]]
 
 
-def as_tables(hosts: list[dict]) -> dict[str, list[dict]]:
-    """The result of ``imported_hosts`` as the five inventory tables."""
+def imported_tables(stored: dict, files: list[dict]) -> dict[str, list[dict]]:
+    """The five tables after one merge and one refresh. Rows that belong to a pruned host stay."""
     tables, ref_ids = defaultdict(list), {}
-    for host_id, host in enumerate(hosts):
-        tables["hosts"].append(host | {"id": host_id})
+    for host_id, host in enumerate(_refreshed_hosts(stored, files)):
+        if host["remains"]:
+            tables["hosts"].append(host | {"id": host_id})
         service_ids = {}
         for service in host["services"]:
             service_ids[service["proto"], service["port"]] = len(tables["services"])
@@ -249,7 +265,9 @@ def as_tables(hosts: list[dict]) -> dict[str, list[dict]]:
 def open_ports(tables: dict, *columns: str) -> list[tuple[dict, frozenset]]:
     """Every host that has an open service, with the set of ``columns`` of those services."""
     services = grouped((service for service in tables["services"] if service["state"] == "open"), "host_id")
-    return [(host, frozenset(grouped(services[host["id"]], *columns))) for host in tables["hosts"] if services[host["id"]]]
+    return [
+        (host, frozenset(grouped(services[host["id"]], *columns))) for host in tables["hosts"] if services[host["id"]]
+    ]
 
 
 def is_labelled(host: dict) -> bool:

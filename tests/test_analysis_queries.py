@@ -1,13 +1,16 @@
 """The iterative, approximate and mining queries agree with a brute-force version."""
 
 import math
+import re
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 
 from scanlens.queries import analysis, labelling, overview
 from tests import plain
 from tests.plain import grouped, pick
+from tests.quality import check_best_matches, check_frequent_banners
 from tests.support import assert_rows, records
 
 
@@ -83,22 +86,6 @@ def test_port_association_rules(spark, folder, tables):
     assert_rows(analysis.port_association_rules(spark, folder), expected)
 
 
-def check_best_matches(matches, tables: dict) -> None:
-    profiles = plain.open_ports(tables, "proto", "port")
-    labelled = {host["id"]: (host["os_name"], ports) for host, ports in profiles if plain.is_labelled(host)}
-    found = {row["host_id"]: row for row in records(matches)}
-    for host, ports in profiles:
-        if host["os_name"] != "Unknown" or len(ports) < 3:
-            continue
-        best = max((len(ports & other) / len(ports | other) for _, other in labelled.values()), default=0)
-        if best >= 0.6:
-            match = found.pop(host["id"])
-            os_name, other = labelled[match["match_id"]]
-            assert match["match_os_name"] == os_name
-            assert match["similarity"] == len(ports & other) / len(ports | other) == best
-    assert not found
-
-
 def test_similar_labelled_hosts(spark, folder, tables):
     check_best_matches(analysis.similar_labelled_hosts(spark, folder), tables)
 
@@ -128,14 +115,45 @@ def test_approx_findings_quantiles(spark, folder, tables):
             assert row[column] in counts[max(lowest - 1, 0) : highest]
 
 
-def check_frequent_banners(estimates, services: list[dict]) -> None:
-    counts = Counter(row["info"] for row in services if row["state"] == "open" and row["info"] not in (None, "", " "))
-    total = counts.total()
-    found = {row["info"]: row["services"] for row in records(estimates)}
-    assert {banner for banner, count in counts.items() if count >= 0.002 * total} <= set(found)
-    for banner, estimate in found.items():
-        assert counts[banner] >= 0.001 * total >= abs(estimate - counts[banner])
-
-
 def test_frequent_banners(spark, folder, tables):
     check_frequent_banners(overview.frequent_banners(spark, folder), tables["services"])
+
+
+def test_unusual_host_scores(spark, folder, tables):
+    def peer_groups(host):
+        subnet = "ipv6" if ":" in host["address"] else host["address"].rpartition(".")[0] + ".0/24"
+        return ("subnet", subnet), ("label", host["os_name"] if plain.is_labelled(host) else None)
+
+    titles, services = defaultdict(set), grouped(tables["services"], "host_id", "state")
+    for page in tables["page_sources"]:
+        for address in plain.dotted_quads(page["file_name"]):
+            words = re.findall(r"(?i)<title[^<>]*>\s*([^\W\d_]+)", page["body"])[:1]
+            titles[address] |= {f"page {plain.ascii_lower(word)}" for word in words}
+
+    def members(host):
+        traits = set()
+        for service in services[host["id"], "open"]:
+            traits.add(f"port {service['port']}/{service['proto']}")
+            traits |= {f"banner {word}" for word in re.findall(r"^\s*([^\W\d_]+)", service["info"] or "")}
+        groups = peer_groups(host)
+        return {("services", host["id"], groups): traits, ("pages", host["address"], groups): titles[host["address"]]}
+
+    peers, sharing = Counter(), Counter()
+    everyone = {member: traits for host in tables["hosts"] for member, traits in members(host).items()}
+    for (source, _, groups), traits in everyone.items():
+        for group in (*groups, "estate"):
+            peers[source, group] += bool(traits)
+            sharing.update((trait, group) for trait in traits)
+
+    def surprise(source, trait, group):
+        prior = sharing[trait, "estate"] / peers[source, "estate"]
+        return -math.log2((sharing[trait, group] - 1 + 5 * prior) / (peers[source, group] - 1 + 5))
+
+    expected = {}
+    for host in tables["hosts"]:
+        groups = [group for group in peer_groups(host) if group[1]]
+        traits = [(source, trait) for (source, *_), traits in members(host).items() for trait in traits]
+        if traits:
+            expected[host["id"]] = fmean(surprise(*trait, group) for trait in traits for group in groups)
+    scores = pick(records(analysis.unusual_host_scores(spark, folder)), ["host_id", "score"])
+    assert len(scores) == len(expected) and dict(scores) == pytest.approx(expected, abs=1e-5)

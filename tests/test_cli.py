@@ -18,7 +18,7 @@ def run(spark, folder, tmp_path, capsys, monkeypatch):
 
 def test_later_commands_see_what_an_import_saved(run, tmp_path):
     drop_file(tmp_path / "drop", "a.xml", nmap_export(nmap_host("203.0.113.5", nmap_port(2222, name="ssh"))))
-    assert "version 1" in run("--input", f"scan_files={tmp_path / 'drop'}", "import", "--formats", "nmap")
+    assert "version 1" in run("--drop-folder", str(tmp_path / "drop"), "import", "--formats", "nmap")
     assert "203.0.113.5:2222" in run("services", "--ports", "2222", "--values")
     assert "203.0.113.5" in run("hosts", "--search", "203.0.113._", "--page", "-1")
     assert "203.0.113.5,2222,tcp,ssh,open,\r\n" in text_in(run("export", "services").strip())
@@ -32,4 +32,4 @@ def test_a_result_can_be_saved_whole(spark, run, tmp_path):
 
 def test_invalid_rules_give_a_message_and_a_failing_status(run, tmp_path):
     assert "9 banner rules and 4 page rules" in run("check-rules")
-    assert "missing_file" in run("--input", f"rule_files={tmp_path / 'nowhere'}", "refresh", status=1)
+    assert "missing_file" in run("--rules", str(tmp_path / "nowhere"), "refresh", status=1)

@@ -13,7 +13,9 @@ from scanlens.functions.text import ascii_lower, fingerprint, for_display, whole
 from scanlens.functions.times import format_utc, from_epoch, minutes_and_seconds, utc_date
 from tests import plain
 
-FEW_EXAMPLES = settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+FEW_EXAMPLES = settings(
+    max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
 
 @pytest.fixture(scope="module")

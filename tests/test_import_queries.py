@@ -41,18 +41,17 @@ def test_nmap_target_list(spark, folder, tables):
 
 def test_audit_scan_files(spark, folder, tables):
     def status(body):
-        try:
-            return "ok" if ElementTree.fromstring(body.encode()) is not None else "broken"
-        except ElementTree.ParseError:
-            return "broken" if body.strip() else "empty"
+        return "ok" if plain.is_well_formed(body) else "broken" if body.strip() else "empty"
 
-    expected = []
+    formats, expected = {"xml": ("nmap", "host"), "nessus": ("nessus", "ReportHost")}, []
     for body, copies in grouped(tables["scan_files"], "body").items():
         names = sorted(file["file_name"] for file in copies)
         for name in names:
-            kind, tag = {"xml": ("nmap", "host"), "nessus": ("nessus", "ReportHost")}.get(name.split(".")[-1], (None, ""))
+            kind, tag = formats.get(name.split(".")[-1], (None, ""))
             original = names[0] if name != names[0] and body.strip() else None
-            expected.append((name, kind, status(body) if kind else "ignored", len(plain.closed_elements(body, tag)), original))
+            expected.append(
+                (name, kind, status(body) if kind else "ignored", len(plain.closed_elements(body, tag)), original)
+            )
     assert_rows(imports.audit_scan_files(spark, folder), expected)
 
 
@@ -111,15 +110,15 @@ def test_stream_import_inventory(spark, folder, tables):
 
 
 def test_assessment_run(spark, folder, tables, tmp_path):
-    inventory = plain.as_tables(plain.imported_hosts(tables, tables["scan_files"]))
+    inventory = plain.imported_tables(tables, tables["scan_files"])
     imported = write_tables(tmp_path, tables | inventory)
     entries = Counter(row["worklist"] for row in records(run_sql(imported, assessment.COVERAGE_WORKLISTS_SQL)))
     outcomes = Counter(row["outcome"] for row in records(run_sql(imported, assessment.CURATE_WEB_RESULTS_SQL)))
     lines = grouped(records(run_sql(imported, assessment.FINDINGS_REPORT_SQL)), "section")
     expected = [
         ("inventory", "hosts", len(inventory["hosts"])),
-        ("inventory", "services", len(inventory["services"])),
-        ("inventory", "findings", len(inventory["vulns"])),
+        ("inventory", "services", len(plain.located(inventory, "services"))),
+        ("inventory", "findings", len(plain.located(inventory, "vulns"))),
         *(("worklist", name, entries[name]) for name in WORKLISTS),
         ("web", "kept", outcomes["kept"]),
         *(("report", name, sum(row["lines"] for row in lines[name])) for name in SECTIONS),
@@ -178,3 +177,21 @@ def test_stream_new_open_ports(spark, folder, tables):
         if key not in known and (times := grouped(rows, "observed_at"))
     ]
     assert_rows(streams.stream_new_open_ports(spark, folder), expected)
+
+
+def test_unusable_scan_records(spark, folder, tables):
+    expected = []
+    for ending, tag, entries, problem, parse in (
+        (".xml", "host", "ports/port", "bad_port", plain.nmap_ports),
+        (".nessus", "ReportHost", "ReportItem", "bad_item", plain.nessus_items),
+    ):
+        for file in files_ending(tables, ending):
+            if not plain.is_well_formed(file["body"]):
+                expected.append((file["file_name"], 0, "broken_end"))
+            for record_no, host in enumerate(plain.closed_elements(file["body"], tag), start=1):
+                rows = parse([file | {"body": ElementTree.tostring(host, "unicode")}])
+                lost = len(host.findall(entries)) - sum("port" in row for row in rows)
+                expected += [
+                    (file["file_name"], record_no, name) for name in ([problem] * lost if rows else ["no_address"])
+                ]
+    assert_rows(imports.unusable_scan_records(spark, folder).drop("fragment"), expected)

@@ -6,33 +6,13 @@ import pytest
 
 from scanlens.inventory import Inventory
 from scanlens.operators import audit
-from scanlens.plans import imports, maintenance, reports
+from scanlens.plans import imports, maintenance, merging, refresh, reports
 from scanlens.plans.assessment import Assessment
-from scanlens.sinks.snapshots import Draft
 from scanlens.sources.nmap import NMAP
 from scanlens.sources.rule_files import InvalidRules
 from tests import messy
 from tests.messy import nessus_export, nessus_host, nessus_item, nmap_export, nmap_host, nmap_port
-from tests.support import assert_rows, at, drop_file, records, text_in
-
-
-class Stopped(Exception):
-    pass
-
-
-def stop_at_commit(monkeypatch, series: str, after: bool = False) -> None:
-    """Stop the job just before, or just ``after``, its next commit to ``series``."""
-    commit = Draft.commit
-
-    def fail_once(draft, **notes):
-        if not draft.base.root.endswith(series):
-            return commit(draft, **notes)
-        monkeypatch.setattr(Draft, "commit", commit)
-        if after:
-            commit(draft, **notes)
-        raise Stopped
-
-    monkeypatch.setattr(Draft, "commit", fail_once)
+from tests.support import Stopped, assert_rows, at, drop_file, records, stop_at_commit, text_in
 
 
 def test_an_import_survives_stops_and_takes_no_file_twice(workspace_of, tmp_path, monkeypatch):
@@ -63,7 +43,11 @@ def test_findings_follow_their_merged_host_and_new_rows_adopt_no_orphans(workspa
     workspace = workspace_of(
         hosts=[{"id": 1, "address": "10.0.0.1"}, {"id": 2, "address": "10.0.0.1"}],
         services=[{"id": n, "host_id": n, "proto": "tcp", "port": 22, "state": "open"} for n in (1, 2)],
-        vulns=[{"id": 1, "host_id": 2, "service_id": 2}, {"id": 2, "host_id": 4, "service_id": 3}, {"id": 3, "host_id": 1}],
+        vulns=[
+            {"id": 1, "host_id": 2, "service_id": 2},
+            {"id": 2, "host_id": 4, "service_id": 3},
+            {"id": 3, "host_id": 1},
+        ],
         scan_files=[{"file_name": "a.xml", "modified_at": at(9), "body": export}],
     )
     inventory = workspace.inventory(imports.import_exports(workspace, [NMAP]))
@@ -74,8 +58,8 @@ def test_findings_follow_their_merged_host_and_new_rows_adopt_no_orphans(workspa
 
 def test_a_merge_leaves_unique_ids_and_no_dangling_or_repeated_link(workspace_of, tables):
     workspace = workspace_of(**tables)
-    merged = imports.trial_merge(workspace, through="vulns")
-    inventory = Inventory.load(lambda name: merged.table(imports.UNREFRESHED_TABLES.get(name, name)))
+    merged = merging.trial_merge(workspace, through="vulns")
+    inventory = Inventory.load(lambda name: merged.table(merging.UNREFRESHED_TABLES.get(name, name)))
     assert audit.integrity(inventory).where("bad_rows > 0").collect() == []
     for table in (inventory.hosts, inventory.services, inventory.vulns, inventory.refs):
         rows = records(table)
@@ -84,7 +68,7 @@ def test_a_merge_leaves_unique_ids_and_no_dangling_or_repeated_link(workspace_of
 
 
 @pytest.mark.parametrize(
-    "job", [imports.import_exports, maintenance.refresh_inventory, lambda workspace: Assessment(workspace, "a").run()]
+    "job", [imports.import_exports, refresh.refresh_inventory, lambda workspace: Assessment(workspace, "a").run()]
 )
 def test_a_bad_rule_file_stops_a_job_before_any_write(workspace_of, tables, job):
     rule_files = [messy.RULE_FILES[0], {"file_name": "page_rules.csv", "kind": "page", "body": "no commas"}]
@@ -118,7 +102,8 @@ def test_the_report_has_a_heading_only_above_lines_and_sorts_by_address(workspac
         ],
     )
     sections = ["insecure_protocols", "duplicate_macs"]
-    folder = Path(reports.write_findings_report(workspace.latest("report"), workspace.inventory(), sections).folder("report"))
+    saved = reports.write_findings_report(workspace.latest("report"), workspace.inventory(), sections)
+    folder = Path(saved.folder("report"))
     assert [path.name for path in folder.glob("section=*")] == ["section=insecure_protocols"]
     assert text_in(folder).splitlines() == [
         "== Insecure protocol: ftp ==",

@@ -1,16 +1,13 @@
 """Models, on a made-up estate of six device families with noisy ports and some wrong labels."""
 
 import random
-from collections import Counter
 
-import numpy as np
 import pytest
 
 from scanlens.models import families, outliers, similarity
 from scanlens.plans import training
-from tests import plain
+from tests.quality import accuracy, area_under_curve, check_best_matches, check_clusters
 from tests.support import MANY_PARTITIONS, assert_rows, records, settings
-from tests.test_analysis_queries import check_best_matches
 
 FAMILIES = {f"System {number}": range(number * 10 + 1, number * 10 + 6) for number in range(6)}
 
@@ -25,7 +22,9 @@ def fleet() -> dict[str, list[dict]]:
         tables["hosts"].append({"id": host_id, "address": f"10.0.{family[-1]}.{host_id % 250}", "os_name": label})
         for port in [*rng.sample(FAMILIES[family], 4), rng.randrange(1000, 3000)]:
             banner = rng.choice([f"Product{port} {release}.{rng.randrange(9)}"] * 3 + ["", None])
-            tables["services"].append({"host_id": host_id, "port": port, "proto": "tcp", "state": "open", "info": banner})
+            tables["services"].append(
+                {"host_id": host_id, "port": port, "proto": "tcp", "state": "open", "info": banner}
+            )
         if rng.random() < 0.8:
             tables["vulns"].append({"id": host_id, "host_id": host_id})
             if rng.random() < (0.8 if release == 1 else 0.05):
@@ -33,35 +32,6 @@ def fleet() -> dict[str, list[dict]]:
     return tables
 
 
-def accuracy(predictions: list[dict]) -> float:
-    test = plain.grouped(predictions, "split")["test"]
-    assert len(test) >= 100
-    return np.mean([row["predicted_os"] == row["os_name"] for row in test])
-
-
-def area_under_curve(scores: list[dict]) -> float:
-    test = plain.grouped(scores, "split", "label")
-    positive, negative = (np.array([row["score"] for row in test["test", label]]) for label in (True, False))
-    assert min(len(positive), len(negative)) >= 15
-    return (np.sign(positive[:, None] - negative).mean() + 1) / 2
-
-
-def check_clusters(clusters, tables: dict) -> None:
-    profiles = {host["id"]: ports for host, ports in plain.open_ports(tables, "port") if host["os_name"] == "Unknown"}
-    counts = Counter(port for ports in profiles.values() for port in ports)
-    common = [port for port, count in counts.items() if count * 100 >= len(profiles)]
-    rows = [row | {"vector": tuple(port in profiles[row["host_id"]] for port in common)} for row in records(clusters)]
-    assert sorted(row["host_id"] for row in rows) == sorted(profiles)
-    assert len(plain.grouped(rows, "vector")) == len(plain.grouped(rows, "vector", "cluster_id"))
-
-    def squared_distance(members):
-        return np.array([row["vector"] for row in members]).var(axis=0).sum() * len(members)
-
-    groups = plain.grouped(rows, "cluster_id")
-    assert all(0 <= row["cluster_id"] < 12 and row["cluster_size"] == len(groups[row["cluster_id"]]) for row in rows)
-    assert sum(map(squared_distance, groups.values())) <= 0.7 * squared_distance(rows)
-
-
 def test_operating_systems_are_predicted_on_held_out_hosts(workspace_of, fleet):
     saved = training.train_os_model(workspace_of(**fleet))
     predictions = records(saved.table("predictions"))
@@ -100,7 +70,10 @@ def test_clusters_are_tight_and_do_not_depend_on_partitioning(spark, frame, flee
 
 def test_the_best_match_is_exact_for_short_and_long_profiles(frame):
     rng = random.Random(2)
-    tables = {"hosts": [{"id": n, "os_name": "Unknown" if n % 2 else f"System {n}"} for n in range(240)], "services": []}
+    tables = {
+        "hosts": [{"id": n, "os_name": "Unknown" if n % 2 else f"System {n}"} for n in range(240)],
+        "services": [],
+    }
     for host in tables["hosts"]:
         size = rng.randrange(2, 30)
         for port in rng.sample(range(size + size // 2 + 1), size):
@@ -112,11 +85,16 @@ def test_the_best_match_is_exact_for_short_and_long_profiles(frame):
 
 def test_a_rogue_and_a_mislabelled_host_stand_out(frame):
     usual = [{"id": n, "address": f"10.0.{n % 2}.{n}", "os_name": ("Printer", "Linux")[n % 2]} for n in range(40)]
-    odd = [{"id": 50, "address": "10.0.0.50", "os_name": "Unknown"}, {"id": 52, "address": "10.0.0.52", "os_name": "Linux"}]
+    odd = [
+        {"id": 50, "address": "10.0.0.50", "os_name": "Unknown"},
+        {"id": 52, "address": "10.0.0.52", "os_name": "Linux"},
+    ]
     ports = {host["id"]: (9100, 22)[host["id"] % 2] for host in usual + odd} | {50: 4444}
     services = [{"host_id": id_, "port": port, "proto": "tcp", "state": "open"} for id_, port in ports.items()]
     pages = [{"file_name": f"http.10.0.0.{n}.80.txt", "body": "<TITLE> Toner level"} for n in (0, 2, 4, 52)]
-    scores = outliers.unusual_hosts(frame("hosts", usual + odd), frame("services", services), frame("page_sources", pages))
+    scores = outliers.unusual_hosts(
+        frame("hosts", usual + odd), frame("services", services), frame("page_sources", pages)
+    )
     rogue, mislabelled, *others = sorted(records(scores), key=lambda row: -row["score"])
     assert (rogue["host_id"], rogue["oddest_trait"], rogue["label_score"]) == (50, "port 4444/tcp", None)
     assert mislabelled["host_id"] == 52 and mislabelled["label_score"] > mislabelled["subnet_score"]

@@ -11,8 +11,8 @@ from scanlens.operators import audit, coverage, estimates, findings, history, li
 from scanlens.operators.identity import asset_groups
 from scanlens.operators.listings import Page
 from scanlens.operators.numbering import with_position
+from tests.quality import check_frequent_banners
 from tests.support import MANY_PARTITIONS, assert_rows, at, settings
-from tests.test_analysis_queries import check_frequent_banners
 
 
 @pytest.fixture
@@ -105,8 +105,12 @@ def test_web_curation_compares_urls_literally(frame):
 
 def test_a_period_spans_days_and_is_split_within_a_day(spark):
     hours = {0: "open", 20: "open", 25: "open", 26: "closed", 27: "closed", 28: "open", 50: "open", 99: "closed"}
-    seen = constant_table(spark, [{"hour": hour, "state": state} for hour, state in hours.items()], "hour int, state string")
-    scanned = seen.selectExpr("'a' address", "'tcp' proto", "1 port", "state", "timestamp_seconds(hour * 3600) observed_at")
+    seen = constant_table(
+        spark, [{"hour": hour, "state": state} for hour, state in hours.items()], "hour int, state string"
+    )
+    scanned = seen.selectExpr(
+        "'a' address", "'tcp' proto", "1 port", "state", "timestamp_seconds(hour * 3600) observed_at"
+    )
     expected = [
         ("open", at(0), at(26 * 3600), None, 3),
         ("closed", at(26 * 3600), at(28 * 3600), "open", 2),

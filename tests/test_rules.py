@@ -75,10 +75,20 @@ def test_rules_see_the_label_that_earlier_rules_left(frame):
         BannerRule(5, "Hypervisor", port=902, info_pattern="%", purpose="compute"),
     ]
     stored = {1: "Unknown", 2: "Unknown", 3: None, 4: "Unknown"}
-    offered = [(1, 22, "Alpha"), (1, 902, None), (2, 22, "Alpha"), (2, 445, ""), (3, 22, "Alpha"), (4, 22, ""), (4, 80, "Alpha")]
+    offered = [
+        (1, 22, "Alpha"),
+        (1, 902, None),
+        (2, 22, "Alpha"),
+        (2, 445, ""),
+        (3, 22, "Alpha"),
+        (4, 22, ""),
+        (4, 80, "Alpha"),
+    ]
     hosts = frame("hosts", [{"id": id_, "os_name": os_name} for id_, os_name in stored.items()])
     services = frame("services", [dict(zip(["host_id", "port", "info"], row)) for row in offered])
-    labelled = classify.classify_by_banner(hosts, services, rules).select("id", "os_name", "os_flavor", "purpose", "comments")
+    labelled = classify.classify_by_banner(hosts, services, rules).select(
+        "id", "os_name", "os_flavor", "purpose", "comments"
+    )
     expected = [
         (1, "Hypervisor", "Alpha", "compute", "banner-rule"),
         (2, "Linux", "Alpha", "server", "banner-rule"),

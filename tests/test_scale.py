@@ -58,7 +58,9 @@ def test_filters_and_columns_reach_the_scan(spark, folder, plan_of):
 )
 def test_a_key_with_a_third_of_the_rows_is_split(spark, plan_of, join):
     numbers = spark.range(0, 9000, 1, 8)
-    hosts = numbers.selectExpr("id", "md5(string(id)) address", "sha(string(id)) name", "string(IF(id % 3 = 0, 0, id)) mac")
+    hosts = numbers.selectExpr(
+        "id", "md5(string(id)) address", "sha(string(id)) name", "string(IF(id % 3 = 0, 0, id)) mac"
+    )
     services = numbers.selectExpr("id", "IF(id % 3 = 0, 0, id) host_id", "sha(string(id)) info")
     with settings(spark, AS_IF_LARGE):
         joined = join(hosts, services)

@@ -37,7 +37,7 @@ def test_a_damaged_record_costs_only_itself(files):
     )
     parsed = parse_ports(files({"a.xml": body[:-25]}))
     assert_rows(usable_rows(parsed).select("address", "port", "info"), [("10.0.0.1", 22, ""), ("10.0.0.5", None, None)])
-    problems = ["broken_end", "bad_port", "malformed", "malformed", "no_address", "no_address", "bad_port", "malformed"]
+    problems = ["broken_end", "bad_port", "malformed", "malformed", "no_address", "no_address", "bad_port"]
     assert_rows(quarantined_rows(parsed).where("fragment <> ''").select("record_no", "problem"), enumerate(problems))
 
 
@@ -56,8 +56,12 @@ def test_a_very_large_record_is_read_whole(files):
 
 
 def test_files_without_records_are_quarantined_and_other_endings_ignored(files):
-    parsed = parse_observations(files({"a.xml": "", "b.nessus": "export failed", "c.xml.bak": "x", "d.xml": nmap_export()}))
-    assert_rows(quarantined_rows(parsed), [("a.xml", 0, "broken_end", ""), ("b.nessus", 0, "broken_end", "export failed")])
+    parsed = parse_observations(
+        files({"a.xml": "", "b.nessus": "export failed", "c.xml.bak": "x", "d.xml": nmap_export()})
+    )
+    assert_rows(
+        quarantined_rows(parsed), [("a.xml", 0, "broken_end", ""), ("b.nessus", 0, "broken_end", "export failed")]
+    )
 
 
 def test_well_formedness(files):
@@ -99,11 +103,23 @@ def test_pages_are_read_whole_from_a_folder(spark, tmp_path):
 
 
 def test_only_valid_json_objects_can_be_current(frame):
-    invalid = ['{"plugin_id": 1, "name": "cu', '{"plugin_id": 1} x', '{"plugin_id": 1}{}', '{"plugin_id": 1},{}', "null"]
+    invalid = [
+        '{"plugin_id": 1, "name": "cu',
+        '{"plugin_id": 1} x',
+        '{"plugin_id": 1}{}',
+        '{"plugin_id": 1},{}',
+        "null",
+    ]
     invalid += ['{"plugin_id": 1}]', "{\"plugin_id\": 1, 'name': 'x'}", '[{"plugin_id": 1}]', '{"plugin_id": 1,}', ""]
-    valid = [(1, '{"plugin_id": 1, "name": "old"}'), (2, '{"plugin_id": 1, "name": "a"}'), (2, '{"plugin_id": 1, "name": "b"} ')]
+    valid = [
+        (1, '{"plugin_id": 1, "name": "old"}'),
+        (2, '{"plugin_id": 1, "name": "a"}'),
+        (2, '{"plugin_id": 1, "name": "b"} '),
+    ]
     saved = valid + [(3, body) for body in invalid]
-    documents = frame("scanner_docs", [{"scan_id": 1, "kind": "plugin", "saved_at": at(t), "body": b} for t, b in saved])
+    documents = frame(
+        "scanner_docs", [{"scan_id": 1, "kind": "plugin", "saved_at": at(t), "body": b} for t, b in saved]
+    )
     assert_rows(current_documents(documents, "plugin").select("plugin_id", "name"), [(1, "b")])
     assert_rows(invalid_documents(documents).select("body"), zip(invalid))
 
@@ -112,7 +128,10 @@ def test_only_valid_json_objects_can_be_current(frame):
     ("name", "body"),
     [
         ("captures.csv", 'id,url,response_code,capture_round,captured_at\n1,"http://a/,",404,,1970-01-01T00:00:09Z\n'),
-        ("captures.json", '{"id": 1, "url": "http://a/,", "response_code": 404, "captured_at": "1970-01-01T00:00:09Z"}'),
+        (
+            "captures.json",
+            '{"id": 1, "url": "http://a/,", "response_code": 404, "captured_at": "1970-01-01T00:00:09Z"}',
+        ),
     ],
 )
 def test_web_captures_from_text_formats(spark, tmp_path, name, body):

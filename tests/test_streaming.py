@@ -4,12 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scanlens.operators.listings import finding_references
 from scanlens.streaming import monitors
 from scanlens.streaming.feeds import replay, watch
 from scanlens.streaming.inventory import follow_exports
+from tests import plain
 from tests.messy import nmap_export, nmap_host, nmap_port
-from tests.support import arrow_table, assert_rows, at, drop_file
-from tests.test_jobs import stop_at_commit
+from tests.support import arrow_table, assert_rows, at, drop_file, stop_at_commit
 
 
 def catch_up(job, workspace, *tables: str) -> None:
@@ -33,7 +34,10 @@ def test_a_late_export_ranks_by_its_own_time_against_what_a_refresh_removed(work
     catch_up(follow_exports, workspace, "scan_files")
     assert_rows(workspace.inventory().hosts.select("name"), [("first",)])
 
-    late = [nmap_host("10.0.0.1", nmap_port(22), ended=3, hostname="between"), nmap_host("10.0.0.2", nmap_port(80), ended=3)]
+    late = [
+        nmap_host("10.0.0.1", nmap_port(22), ended=3, hostname="between"),
+        nmap_host("10.0.0.2", nmap_port(80), ended=3),
+    ]
     drop_file(drop, "late.xml", nmap_export(*late), modified=1000)
     for _ in range(2):
         catch_up(follow_exports, workspace, "scan_files")
@@ -43,6 +47,17 @@ def test_a_late_export_ranks_by_its_own_time_against_what_a_refresh_removed(work
     assert workspace.latest("archive").table("scan_files").count() == 2
 
 
+def test_findings_merged_batch_by_batch_equal_one_merge_of_everything(workspace_of, tables):
+    workspace = workspace_of(**tables)
+    follow_exports(workspace, replay(workspace, "scan_files", batches=2)).awaitTermination()
+    saved = workspace.latest()
+    references = finding_references(saved.table("refs"), saved.table("vulns_refs"))
+    cited = saved.table("vulns").withColumnRenamed("id", "vuln_id").join(references, "vuln_id", "left")
+    columns = [*plain.PORT_KEY, "name", "info", "observed_at", "refs"]
+    assert saved.version == 2
+    assert_rows(cited.select(*columns), plain.pick(plain.merged_findings(tables, tables["scan_files"]), columns))
+
+
 def test_a_batch_counts_once_whether_the_stop_came_before_or_after_its_publication(workspace_of, tmp_path, monkeypatch):
     workspace = workspace_of({"vulns": str(tmp_path / "vulns")})
     series = monitors.FINDING_ACTIVITY
@@ -74,11 +89,15 @@ def test_a_link_may_come_before_or_after_its_finding(workspace_of, tmp_path):
 
 def test_page_rules_apply_in_file_order_not_in_order_of_arrival(workspace_of, tmp_path):
     pages = tmp_path / "pages"
-    workspace = workspace_of({"page_sources": str(pages)}, hosts=[{"id": 1, "address": "10.0.0.1", "os_name": "Unknown"}])
+    workspace = workspace_of(
+        {"page_sources": str(pages)}, hosts=[{"id": 1, "address": "10.0.0.1", "os_name": "Unknown"}]
+    )
     for port, body, label in ((80, "<h1>Door 1</h1>", ("Door", 4)), (443, "acme cam", ("Camera", 2))):
         drop_file(pages, f"http.10.0.0.1.{port}.txt", body)
         catch_up(monitors.track_page_labels, workspace, "page_sources")
-        assert_rows(workspace.latest(monitors.PAGE_LABELS).table(monitors.PAGE_LABELS).select("os_name", "rule_no"), [label])
+        assert_rows(
+            workspace.latest(monitors.PAGE_LABELS).table(monitors.PAGE_LABELS).select("os_name", "rule_no"), [label]
+        )
 
 
 def test_a_replay_has_several_batches_and_can_be_started_again(workspace_of, tables):
