@@ -1,13 +1,13 @@
-"""For each unclassified host, the labelled host with the most similar open ports.
+"""For each unclassified host, a labelled host with nearly the same open ports.
 
-The search is exact and runs on distinct port profiles, not on hosts.
+The search runs on distinct port profiles and forms no pairs. Among the labelled profiles that contain
+a given subset of a profile, the smallest is the most similar on the strength of that subset. So every
+profile lists subsets of its ports, each subset is reduced to its smallest labelled profile, and the
+exact similarity decides among a profile's candidates.
 
-Among the labelled profiles that contain a given subset of a profile, the smallest is the most similar
-on the strength of that subset. Short profiles therefore list their large subsets, and each subset keeps
-one labelled profile: no pairs are formed, however common a subset is.
-
-Long profiles have too many subsets. They are rare, and use prefix filtering instead (Bayardo, Ma and
-Srikant, 2007): two profiles can only be similar enough if they share one of their rarest ports.
+A short profile lists all its large subsets, which makes the search between short profiles exact. A long
+one has too many. It lists its first ports under many fixed random orders, which similar profiles are
+likely to share, as in an LSH forest (Bawa, Condie and Ganesan, 2005).
 """
 
 import math
@@ -22,92 +22,80 @@ from scanlens.models.features import IS_LABELLED, IS_UNCLASSIFIED, open_port_set
 from scanlens.operators.joins import join_summary
 from scanlens.storage import materialize
 
-_SHORT_PROFILE = 10
+SHORT_PROFILE = 10
+
+_RANDOM_ORDERS = 64
+_SAMPLED_LENGTHS = (3, 4, 5, 6, 8, 10, 13, 16, 24, 48)
 
 
-def _large_subsets(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """``profile_id`` and ``size`` with every ``subset`` that holds at least ``threshold`` of a short profile."""
+def _all_large_subsets(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     places_by_size = []
-    for size in range(_SHORT_PROFILE + 1):
+    for size in range(SHORT_PROFILE + 1):
         lengths = range(math.ceil(size * threshold), size + 1)
         places_by_size.append([places for length in lengths for places in combinations(range(size), length)])
     return (
-        profiles.where(f"size <= {_SHORT_PROFILE}")
+        profiles.where(f"size <= {SHORT_PROFILE}")
         .withColumn("places", F.explode(F.get(constant(places_by_size, "array<array<array<int>>>"), "size")))
-        .selectExpr("profile_id", "size", "transform(places, place -> ports[place]) AS subset")
+        .selectExpr("profile_id", "size", "xxhash64(transform(places, place -> ports[place])) AS subset")
     )
 
 
-def _short_candidates(unclassified: DataFrame, labelled: DataFrame, threshold: Fraction) -> DataFrame:
-    offered = _large_subsets(labelled, threshold)
-    smallest = offered.groupBy("subset").agg(F.expr("min(struct(size, profile_id)) AS best"))
-    at_least = "size(subset) / (size + best.size - size(subset))"
+def _sampled_subsets(profiles: DataFrame, port_counts: DataFrame) -> DataFrame:
+    """Every second order favours common ports, so that one-off ports do not hide a shared core."""
+    weighted = (
+        join_summary(profiles.withColumn("port", F.explode("ports")), port_counts, ["port"])
+        .groupBy("profile_id", "size")
+        .agg(F.expr("collect_list(struct(port, count)) AS entries"))
+    )
+    uniform = "(shiftrightunsigned(xxhash64(seed, entry.port), 11) + 1) / pow(2, 53)"
+    place = f"-ln({uniform}) / IF(seed % 2 = 0, entry.count, 1)"
+    shuffled = f"sort_array(transform(entries, entry -> struct({place} AS place, entry.port AS port))).port"
     return (
-        join_summary(_large_subsets(unclassified, threshold), smallest, ["subset"])
-        .groupBy("profile_id")
-        .agg(F.expr(f"min_by(best.profile_id, struct(-{at_least}, best.profile_id)) AS candidate_id"))
+        weighted.withColumn("seed", F.expr(f"explode(sequence(1, {_RANDOM_ORDERS}))"))
+        .selectExpr("profile_id", "size", f"{shuffled} AS shuffled")
+        .withColumn("length", F.expr(f"explode(array{_SAMPLED_LENGTHS})"))
+        .where("length <= size")
+        .selectExpr("profile_id", "size", "xxhash64(sort_array(slice(shuffled, 1, length))) AS subset")
     )
 
 
-def _long_candidates(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Candidate pairs in which at least one profile is long."""
-    share, whole = threshold.numerator, threshold.denominator
-    entries = profiles.where(f"size * {whole} > {_SHORT_PROFILE * share}").withColumn("port", F.explode("ports"))
-    rarest = f"slice(by_rarity.port, 1, size - CAST((size * {share} + {whole - 1}) DIV {whole} AS int) + 1)"
-    prefixes = (
-        join_summary(entries, entries.groupBy("port").count(), ["port"])
-        .groupBy("profile_id", "size", "is_sought", "match_id")
-        .agg(F.expr("sort_array(collect_list(struct(count, port))) AS by_rarity"))
-        .selectExpr("profile_id", "size", "is_sought", "match_id", f"posexplode({rarest}) AS (skipped, port)")
-    )
-    # Short profiles meet only long ones; the subset search has dealt with the rest.
-    sought = prefixes.where("is_sought").withColumn(
-        "is_long", F.expr(f"explode(IF(size > {_SHORT_PROFILE}, array(true, false), array(true)))")
-    )
-    offered = prefixes.where("match_id IS NOT NULL").selectExpr(
-        "port",
-        f"size > {_SHORT_PROFILE} AS is_long",
-        "profile_id AS candidate_id",
-        "size AS candidate_size",
-        "skipped AS candidate_skipped",
-    )
-    most_shared = "least(size - skipped, candidate_size - candidate_skipped)"
-    return (
-        sought.join(offered, ["port", "is_long"])
-        .where(f"{most_shared} * {whole} >= (size + candidate_size - {most_shared}) * {share}")
-        .select("profile_id", "candidate_id")
-        .distinct()
+def _candidates(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    may_match_long = F.col("size") > float(SHORT_PROFILE * threshold)
+    port_counts = profiles.where(may_match_long).selectExpr("explode(ports) AS port").groupBy("port").count()
+    sought, offered = (
+        _all_large_subsets(side, threshold).unionByName(_sampled_subsets(side.where(may_match_long), port_counts))
+        for side in (profiles.where("is_sought"), profiles.where("match_id IS NOT NULL"))
     )
+    smallest = offered.groupBy("subset").agg(F.expr("min_by(profile_id, struct(size, profile_id)) AS candidate_id"))
+    return join_summary(sought, smallest, ["subset"]).select("profile_id", "candidate_id").distinct()
 
 
 def similar_labelled_hosts(
     hosts: DataFrame, services: DataFrame, threshold: Fraction = Fraction(3, 5), min_ports: int = 3
 ) -> DataFrame:
-    """The best labelled match, by Jaccard ``similarity`` of open ports, where one reaches ``threshold``."""
+    """The best labelled match found, by Jaccard ``similarity`` of open ports, if it reaches ``threshold``."""
     compared = hosts.where(f"{IS_LABELLED} OR {IS_UNCLASSIFIED}")
     by_host = materialize(
         open_port_sets(compared, services, "proto || '/' || port").selectExpr(
             "host_id", "os_name", "ports", f"{IS_UNCLASSIFIED} AND size(ports) >= {min_ports:d} AS is_sought"
         )
     )
+    first_labelled = f"min(struct(host_id AS match_id, os_name AS match_os_name)) FILTER (WHERE {IS_LABELLED})"
     profiles = materialize(
         by_host.groupBy("ports")
         .agg(
             F.min("host_id").alias("profile_id"),
             F.bool_or("is_sought").alias("is_sought"),
-            F.expr(
-                f"min(struct(host_id AS match_id, os_name AS match_os_name)) FILTER (WHERE {IS_LABELLED}) AS example"
-            ),
+            F.expr(first_labelled).alias("example"),
         )
         .selectExpr("profile_id", "ports", "size(ports) AS size", "is_sought", "example.*")
     )
-    unclassified, labelled = profiles.where("is_sought"), profiles.where("match_id IS NOT NULL")
-    candidates = labelled.selectExpr("profile_id AS candidate_id", "ports AS other", "match_id", "match_os_name")
+    labelled = profiles.where("match_id IS NOT NULL")
+    matches = labelled.selectExpr("profile_id AS candidate_id", "ports AS other", "match_id", "match_os_name")
     best = (
-        _short_candidates(unclassified, labelled, threshold)
-        .unionByName(_long_candidates(profiles, threshold))
-        .join(unclassified.select("profile_id", "ports"), "profile_id")
-        .join(candidates, "candidate_id")
+        _candidates(profiles, threshold)
+        .join(matches, "candidate_id")
+        .join(profiles.where("is_sought").select("profile_id", "ports"), "profile_id")
         .withColumn("shared", F.expr("size(array_intersect(ports, other))"))
         .withColumn("combined", F.expr("size(ports) + size(other) - shared"))
         .where(f"shared * {threshold.denominator} >= combined * {threshold.numerator}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scanlens.functions.text import ascii_lower
 from scanlens.operators.joins import join_summary
-from scanlens.storage import materialize
+from scanlens.storage import write_scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     time, so even a long chain takes only logarithmically many passes. The first pass goes by id, which
     collapses a star around its smallest member at once.
     """
-    edges = materialize(edges)
+    edges = write_scratch_table(edges)
     merges = []
     while not merges or not edges.isEmpty():
         rank = F.xxhash64("other", F.lit(len(merges))) if merges else F.col("other")
@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             edges = join_summary(edges, merged_into.withColumnRenamed("node", end), [end])
             edges = edges.withColumn(end, F.col("component")).drop("component")
-        edges = materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        edges = write_scratch_table(
+            edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        )
     labels = merges.pop()
     for merged_into in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS final")
@@ -50,7 +52,7 @@ def asset_groups(hosts: DataFrame) -> DataFrame:
     # Each row is tied to the first row with its value: a star, not all pairs.
     shared = identifiers.groupBy("kind", "value").agg(F.min("id").alias("first"), F.count("*").alias("rows"))
     edges = join_summary(identifiers, shared.where("rows > 1"), ["kind", "value"]).where("id <> first")
-    members = materialize(connected_components(edges.selectExpr("first AS a", "id AS b")))
+    members = write_scratch_table(connected_components(edges.selectExpr("first AS a", "id AS b")))
     groups = members.groupBy("component").agg(F.min("node").alias("asset_id"), F.count("*").alias("group_size"))
     return (
         hosts.selectExpr("id AS node")

@@ -33,6 +33,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for loops with joins: Spark then knows the real size of the result.
+
+    A checkpoint inherits the size estimate of its plan, which would be multiplied in every pass until
+    planning itself grinds to a halt.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -37,20 +37,31 @@ def check_clusters(clusters, tables: dict) -> None:
     assert sum(map(squared_distance, groups.values())) <= 0.7 * squared_distance(rows)
 
 
-def check_best_matches(matches, tables: dict) -> None:
+def match_shortfalls(matches, tables: dict) -> list[float]:
+    """For each host that has a match, how far the one found is behind the best. All rows must be true matches."""
     profiles = plain.open_ports(tables, "proto", "port")
     labelled = {host["id"]: (host["os_name"], ports) for host, ports in profiles if plain.is_labelled(host)}
-    found = {row["host_id"]: row for row in records(matches)}
+    offered = {ports for _, ports in labelled.values()}
+    found, shortfalls = plain.grouped(records(matches), "host_id"), []
     for host, ports in profiles:
         if host["os_name"] != "Unknown" or len(ports) < 3:
             continue
-        best = max((len(ports & other) / len(ports | other) for _, other in labelled.values()), default=0)
-        if best >= 0.6:
-            match = found.pop(host["id"])
+        best = max((len(ports & other) / len(ports | other) for other in offered), default=0)
+        if host["id"] in found:
+            (match,) = found.pop(host["id"])
             os_name, other = labelled[match["match_id"]]
             assert match["match_os_name"] == os_name
-            assert match["similarity"] == len(ports & other) / len(ports | other) == best
+            assert match["similarity"] == len(ports & other) / len(ports | other) >= 0.6
+            shortfalls.append(best - match["similarity"])
+        elif best >= 0.6:
+            shortfalls.append(best)
     assert not found
+    return shortfalls
+
+
+def check_near_best_matches(matches, tables: dict) -> None:
+    shortfalls = match_shortfalls(matches, tables)
+    assert sum(shortfall <= 0.1 for shortfall in shortfalls) >= 0.97 * len(shortfalls)
 
 
 def check_frequent_banners(estimates, services: list[dict]) -> None:

@@ -10,7 +10,7 @@ import pytest
 from scanlens.queries import analysis, labelling, overview
 from tests import plain
 from tests.plain import grouped, pick
-from tests.quality import check_best_matches, check_frequent_banners
+from tests.quality import check_frequent_banners, check_near_best_matches
 from tests.support import assert_rows, records
 
 
@@ -87,7 +87,7 @@ def test_port_association_rules(spark, folder, tables):
 
 
 def test_similar_labelled_hosts(spark, folder, tables):
-    check_best_matches(analysis.similar_labelled_hosts(spark, folder), tables)
+    check_near_best_matches(analysis.similar_labelled_hosts(spark, folder), tables)
 
 
 def test_approx_hosts_per_reference(spark, folder, tables):

@@ -6,7 +6,7 @@ import pytest
 
 from scanlens.models import families, outliers, similarity
 from scanlens.plans import training
-from tests.quality import accuracy, area_under_curve, check_best_matches, check_clusters
+from tests.quality import accuracy, area_under_curve, check_clusters, check_near_best_matches, match_shortfalls
 from tests.support import MANY_PARTITIONS, assert_rows, records, settings
 
 FAMILIES = {f"System {number}": range(number * 10 + 1, number * 10 + 6) for number in range(6)}
@@ -68,19 +68,35 @@ def test_clusters_are_tight_and_do_not_depend_on_partitioning(spark, frame, flee
         assert_rows(families.cluster_unclassified_hosts(hosts, frame("services", fleet["services"][::-1])), clusters)
 
 
-def test_the_best_match_is_exact_for_short_and_long_profiles(frame):
+def with_random_profiles(ports_of) -> dict[str, list[dict]]:
     rng = random.Random(2)
-    tables = {
-        "hosts": [{"id": n, "os_name": "Unknown" if n % 2 else f"System {n}"} for n in range(240)],
-        "services": [],
-    }
-    for host in tables["hosts"]:
-        size = rng.randrange(2, 30)
-        for port in rng.sample(range(size + size // 2 + 1), size):
-            tables["services"].append({"host_id": host["id"], "port": port, "proto": "tcp", "state": "open"})
+    hosts = [{"id": n, "os_name": "Unknown" if n % 2 else f"System {n}"} for n in range(400)]
+    services = [
+        {"host_id": n, "port": port, "proto": "tcp", "state": "open"} for n in range(400) for port in ports_of(rng)
+    ]
+    return {"hosts": hosts, "services": services}
+
+
+def test_the_best_match_is_exact_among_short_profiles(frame):
+    tables = with_random_profiles(lambda rng: rng.sample(range(15), rng.randint(2, similarity.SHORT_PROFILE)))
+    matches = similarity.similar_labelled_hosts(*(frame(name, rows) for name, rows in tables.items()))
+    shortfalls = match_shortfalls(matches, tables)
+    assert len(shortfalls) > 100 and not any(shortfalls)
+
+
+@pytest.mark.parametrize(
+    "ports_of",
+    [
+        lambda rng: rng.sample(range((size := rng.randrange(2, 30)) + size // 2 + 1), size),
+        lambda rng: rng.sample(range(20), rng.randint(14, 20)) + rng.sample(range(49152, 65536), rng.randint(0, 6)),
+    ],
+    ids=["dense", "one family with ephemeral ports"],
+)
+def test_long_profiles_find_a_match_near_the_best(frame, ports_of):
+    tables = with_random_profiles(ports_of)
     matches = similarity.similar_labelled_hosts(*(frame(name, rows) for name, rows in tables.items())).toArrow()
-    assert 30 < matches.num_rows < 120
-    check_best_matches(matches, tables)
+    assert matches.num_rows > 100
+    check_near_best_matches(matches, tables)
 
 
 def test_a_rogue_and_a_mislabelled_host_stand_out(frame):
