@@ -178,6 +178,15 @@ class Catalogue:
     compliance: Sequence[ComplianceCheck] = COMPLIANCE_CHECKS
     follow_up_os: str = "Zebra Printer"
 
+    def plugin_ids(self) -> list[int]:
+        """Every scanner plugin that a report looks for."""
+        return sorted(
+            {AUTH_FAILURE_PLUGIN}
+            | {check.confirmed_by for check in self.insecure_protocols if check.confirmed_by is not None}
+            | {plugin.plugin_id for plugin in self.plugins}
+            | {plugin_id for group in self.plugin_groups for plugin_id in group.plugin_ids}
+        )
+
     @classmethod
     def from_json(cls, text: str) -> "Catalogue":
         """Read an object whose keys are this class's fields. A field that is left out keeps its default."""

@@ -260,7 +260,7 @@ def _pair(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scanlens", description="Spark jobs over network scan results.")
     pairs = {"type": _pair, "action": "append", "default": []}
-    parser.add_argument("--data", required=True, help="folder with the input tables, <name>.parquet each")
+    parser.add_argument("--data", help="folder with the input tables, <name>.parquet each; without it they are empty")
     parser.add_argument("--work", required=True, help="folder for the saved inventory and all outputs")
     parser.add_argument("--drop-folder", dest="scan_files", help="folder of .xml and .nessus exports")
     parser.add_argument("--pages", dest="page_sources", help="folder of saved web pages")

@@ -5,6 +5,7 @@ JVM in one call. Each starts with a plain substring test that spares most rows t
 """
 
 import re
+from collections.abc import Sequence
 
 from scanlens.functions.literals import quote
 
@@ -35,7 +36,7 @@ def holds(column: str, pattern: str) -> str:
     return like(column, "%" + re.sub(r"[_\\]", r"\\\g<0>", pattern) + "%")
 
 
-def search(columns: list[str], text: str) -> str:
+def search(columns: Sequence[str], text: str) -> str:
     """A ``like`` pattern occurs anywhere in one of the columns, ignoring case."""
     return "(" + " OR ".join(like(f"lower({column})", f"%{text.lower()}%") for column in columns) + ")"
 

@@ -5,7 +5,7 @@ per host before they meet the hosts table, so a host with millions of rows arriv
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from scanlens.functions.patterns import holds
 from scanlens.inventory import Inventory
 from scanlens.operators.joins import join_summary
 from scanlens.schemas import PLUGIN_REF_PREFIX, UNKNOWN_OS
+from scanlens.storage import materialize
 
 # Conditions on a row of hosts and on a row of vulns.
 IS_UNIX_LIKE = f"NOT {holds('os_name', 'icrosoft')}"
@@ -50,10 +51,13 @@ def _catalogue_refs(refs: DataFrame, entries: list[dict], fields: str) -> DataFr
     return named.select(F.expr("id AS ref_id"), F.inline(F.try_element_at(lookup, "name")))
 
 
+def _plugin_refs(refs: DataFrame, plugin_ids: Iterable[int]) -> DataFrame:
+    return _catalogue_refs(refs, [{"plugin_id": plugin_id} for plugin_id in plugin_ids], "plugin_id bigint")
+
+
 def plugin_links(refs: DataFrame, vulns_refs: DataFrame, plugin_ids: Iterable[int]) -> DataFrame:
     """``vuln_id`` and ``plugin_id`` for every link to one of the plugins."""
-    wanted = _catalogue_refs(refs, [{"plugin_id": plugin_id} for plugin_id in plugin_ids], "plugin_id bigint")
-    return vulns_refs.join(wanted, "ref_id").select("vuln_id", "plugin_id")
+    return vulns_refs.join(_plugin_refs(refs, plugin_ids), "ref_id").select("vuln_id", "plugin_id")
 
 
 def _join_plugin_links(inventory: Inventory, plugin_ids: Iterable[int], how: str) -> DataFrame:
@@ -71,6 +75,16 @@ def findings_without_plugins(inventory: Inventory, plugin_ids: Iterable[int]) ->
     return _join_plugin_links(inventory, plugin_ids, "left_anti")
 
 
+def narrowed_to_plugins(inventory: Inventory, plugin_ids: Iterable[int]) -> Inventory:
+    """The inventory with only the findings and links of these plugins, and findings without their text.
+
+    Several checks that go by plugin can share it, so that the two largest tables are joined only once.
+    """
+    links = materialize(inventory.vulns_refs.join(_plugin_refs(inventory.refs, plugin_ids), "ref_id", "left_semi"))
+    vulns = inventory.vulns.join(links.selectExpr("vuln_id AS id"), "id", "left_semi")
+    return replace(inventory, vulns=materialize(vulns.drop("info", "observed_at")), vulns_refs=links)
+
+
 def _catalogued_findings(inventory: Inventory, entries: list[dict], fields: str) -> DataFrame:
     links = inventory.vulns_refs.join(_catalogue_refs(inventory.refs, entries, fields), "ref_id")
     located = inventory.vulns.selectExpr("id AS vuln_id", "host_id", "service_id")

@@ -96,3 +96,21 @@ def finding_lifecycle(items: DataFrame) -> DataFrame:
             F.expr("count_if(seen AND NOT expected) - 1 AS reopened"),
         )
     )
+
+
+def banner_history(scanned_ports: DataFrame) -> DataFrame:
+    """One row per period in which a port kept its banner. A scan that got no banner says nothing."""
+    with_banner = scanned_ports.where("info <> ''").withColumn("state", F.col("info"))
+    return port_state_history(with_banner).withColumnsRenamed({"state": "banner", "previous_state": "previous_banner"})
+
+
+def fix_times(lifecycles: DataFrame) -> DataFrame:
+    """Per plugin: how many of its findings are fixed, still open or came back, and the days a fix took."""
+    seconds = "unix_seconds(fixed_at) - unix_seconds(first_seen)"
+    return lifecycles.groupBy("plugin_id").agg(
+        F.count("fixed_at").alias("fixed"),
+        F.expr("count_if(fixed_at IS NULL) AS still_open"),
+        F.expr("count_if(reopened > 0) AS came_back"),
+        F.expr(f"try_divide(sum({seconds}), count(fixed_at) * 86400) AS mean_days_to_fix"),
+        F.expr("min(first_seen) FILTER (WHERE fixed_at IS NULL) AS oldest_open_since"),
+    )

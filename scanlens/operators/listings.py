@@ -5,6 +5,7 @@ that is ``None`` or empty is no filter. A search ignores case; ``%`` is any text
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -53,7 +54,9 @@ FINDING_VIEW = View(
 )
 
 
-def _filtered(rows: DataFrame, search: str | None, searched: list[str], **exact: str | None) -> DataFrame:
+def _filtered(
+    rows: DataFrame, search: str | None = None, searched: Sequence[str] = (), **exact: str | None
+) -> DataFrame:
     for column, value in exact.items():
         if value:
             rows = rows.where(F.col(column) == value)
@@ -65,6 +68,16 @@ def _sortable_hosts(hosts: DataFrame) -> DataFrame:
     return renamed.withColumn("address_order", address_order("address"))
 
 
+def _located_and_searched(rows: DataFrame, hosts: DataFrame, search: str | None, searched: list[str]) -> DataFrame:
+    """Rows that have a host, with its address and name, where ``search`` is in the address or their own text."""
+    located = _sortable_hosts(hosts).select("host_id", "address", "hostname", "address_order")
+    if search:
+        # Most searches fit no address at all. Rows can then be filtered before the join shuffles them.
+        fits_an_address = _filtered(hosts, search, ["address"]).selectExpr("count(*) > 0").scalar()
+        rows = rows.where(fits_an_address | F.expr(patterns.search(searched, search)))
+    return _filtered(rows.join(located, "host_id"), search, ["address", *searched])
+
+
 def host_listing(
     hosts: DataFrame,
     services: DataFrame,
@@ -96,8 +109,7 @@ def service_listing(
     """Services that have a host. ``ports`` is a comma list; ``search`` looks at the address and the banner."""
     if numbers := parse_port_list(ports):
         services = services.where(f"port IN ({', '.join(map(str, numbers))})")
-    located = services.join(_sortable_hosts(hosts).select("host_id", "address", "address_order"), "host_id")
-    chosen = _filtered(located, search, ["address", "info"], state=state, proto=proto, name=name)
+    chosen = _located_and_searched(_filtered(services, state=state, proto=proto, name=name), hosts, search, ["info"])
     return chosen.withColumnsRenamed({"id": "service_id", "name": "service", "info": "banner"})
 
 
@@ -129,8 +141,7 @@ def finding_listing(inventory: Inventory, search: str | None = None, ref: str |
     if ref:
         citing = named_links(_filtered(inventory.refs, ref, ["name"]), inventory.vulns_refs)
         found = found.join(citing, "vuln_id", "left_semi")
-    hosts = _sortable_hosts(inventory.hosts).select("host_id", "address", "hostname", "address_order")
-    found = _filtered(found.join(hosts, "host_id"), search, ["vuln_name", "address", "info"])
+    found = _located_and_searched(found, inventory.hosts, search, ["vuln_name", "info"])
     return _with_port_and_references(found, inventory, is_selection=bool(search or ref))
 
 

@@ -15,11 +15,15 @@ from scanlens.operators.joins import union_all
 
 @dataclass(frozen=True)
 class Section:
-    """Where a section's rows come from, and SQL for their heading and for what follows the address."""
+    """Where a section's rows come from, and SQL for their heading and for what follows the address.
+
+    A section that goes ``by_plugin`` needs only the findings of the catalogue's plugins.
+    """
 
     rows: Callable[[Inventory, Catalogue], DataFrame]
     heading: str
     details: Sequence[str] = ()
+    by_plugin: bool = False
 
 
 SECTIONS = {
@@ -27,6 +31,7 @@ SECTIONS = {
         lambda inventory, catalogue: findings.insecure_protocols(inventory, catalogue.insecure_protocols),
         "'Insecure protocol: ' || check_id",
         ["hostname", "os_name", "port", "service"],
+        by_plugin=True,
     ),
     "outdated_services": Section(
         lambda inventory, catalogue: findings.outdated_services(
@@ -39,11 +44,13 @@ SECTIONS = {
         lambda inventory, catalogue: findings.plugin_findings(inventory, catalogue.plugins),
         "'[' || tier || '] ' || title || ' (plugin ' || plugin_id || ')'",
         ["hostname", "os_name", "port", "service"],
+        by_plugin=True,
     ),
     "plugin_group_findings": Section(
         lambda inventory, catalogue: findings.plugin_group_findings(inventory, catalogue.plugin_groups),
         "'[critical] ' || label || IF(qualifier = '?', '', ' (' || qualifier || ')')",
         ["hostname", "os_name"],
+        by_plugin=True,
     ),
     "compliance_failures": Section(
         lambda inventory, catalogue: findings.compliance_failures(
@@ -77,6 +84,7 @@ SECTIONS = {
         lambda inventory, _: findings.auth_failures(inventory),
         "'Hosts where the scanner could not sign in'",
         ["os_name", "vuln_name"],
+        by_plugin=True,
     ),
 }
 
@@ -85,12 +93,14 @@ def report_lines(
     inventory: Inventory, sections: Sequence[str] = tuple(SECTIONS), catalogue: Catalogue = DEFAULT_CATALOGUE
 ) -> DataFrame:
     """One row per finding: ``section``, ``heading``, ``address`` and a tab-separated ``line``."""
+    shared = sum(SECTIONS[name].by_plugin for name in sections) > 1
+    of_plugins = findings.narrowed_to_plugins(inventory, catalogue.plugin_ids()) if shared else inventory
     parts = []
     for name in dict.fromkeys(sections):
         section = SECTIONS[name]
         cells = ["address", *(f"coalesce(CAST({detail} AS string), '-')" for detail in section.details)]
         parts.append(
-            section.rows(inventory, catalogue).selectExpr(
+            section.rows(of_plugins if section.by_plugin else inventory, catalogue).selectExpr(
                 f"'{name}' AS section",
                 f"{section.heading} AS heading",
                 "address",

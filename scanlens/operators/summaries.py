@@ -149,12 +149,12 @@ def subnet_rollup(hosts: DataFrame, services: DataFrame, vulns: DataFrame) -> Da
 
 def address_risk(inventory: Inventory, catalogue: Catalogue = DEFAULT_CATALOGUE) -> DataFrame:
     """Per address that fails any check: its distinct ``critical``, ``standard`` and ``exposed`` issues."""
-    hosts = inventory.hosts
+    hosts, narrowed = inventory.hosts, findings.narrowed_to_plugins(inventory, catalogue.plugin_ids())
     sources = [
-        (findings.plugin_findings(inventory, catalogue.plugins), "tier", "CAST(plugin_id AS string)"),
-        (findings.plugin_group_findings(inventory, catalogue.plugin_groups), "'critical'", "label || '/' || qualifier"),
+        (findings.plugin_findings(narrowed, catalogue.plugins), "tier", "CAST(plugin_id AS string)"),
+        (findings.plugin_group_findings(narrowed, catalogue.plugin_groups), "'critical'", "label || '/' || qualifier"),
         (findings.compliance_failures(hosts, inventory.vulns, catalogue.compliance), "'standard'", "check_id"),
-        (findings.insecure_protocols(inventory, catalogue.insecure_protocols), "'exposed'", "check_id"),
+        (findings.insecure_protocols(narrowed, catalogue.insecure_protocols), "'exposed'", "check_id"),
         (findings.outdated_services(hosts, inventory.services, catalogue.outdated_services), "'exposed'", "check_id"),
     ]
     issues = union_all(

@@ -1,6 +1,6 @@
 """Web captures: which are worth keeping, and which endpoints still lack one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlens.functions.network import url_host, url_port
@@ -17,17 +17,25 @@ def base_urls(captures: DataFrame) -> DataFrame:
     return captures.where("capture_round = 1 AND response_code = 404 AND url IS NOT NULL").select("id", "url")
 
 
+def _location(lowered_url: str) -> Column:
+    """The join key for a URL. A long one is hashed, or its many prefixes would swamp the shuffle."""
+    return F.expr(f"IF(octet_length({lowered_url}) > 128, sha2({lowered_url}, 256), {lowered_url}) AS location")
+
+
+def _lowered(captures: DataFrame) -> DataFrame:
+    return captures.where("url IS NOT NULL").select("id", ascii_lower("url").alias("url"))
+
+
 def _locations(captures: DataFrame) -> DataFrame:
-    return captures.where("url IS NOT NULL").withColumn("location", ascii_lower("url"))
+    return _lowered(captures).select("id", _location("url"))
 
 
 def _ancestors(captures: DataFrame) -> DataFrame:
     """``id`` with every ``location`` that the capture lies below, which turns "below" into an equi-join."""
     return (
-        _locations(captures)
-        .where("contains(url, '/')")
-        .selectExpr("id", "location", "explode(sequence(1, regexp_count(url, '/'))) AS depth")
-        .selectExpr("id", "substring_index(location, '/', depth) AS location")
+        _lowered(captures.where("contains(url, '/')"))
+        .withColumn("depth", F.expr("explode(sequence(1, regexp_count(url, '/')))"))
+        .select("id", _location("substring_index(url, '/', depth)"))
     )
 
 

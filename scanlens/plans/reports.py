@@ -34,8 +34,9 @@ def write_findings_report(
     """Publish the table ``lines`` and the ``report`` as text: a folder per section, lines under headings."""
     draft = target.draft()
     lines = with_tie_breaker(draft.write("lines", report.report_lines(inventory, sections, catalogue)))
-    order = ["heading", F.asc_nulls_first(address_order("address")), "line", "tie_breaker"]
-    write_lines(report.with_headings(lines), F.col("line"), draft.folder("report"), order, folder_per="section")
+    text = report.with_headings(lines.withColumn("address_order", address_order("address")))
+    order = ["heading", F.asc_nulls_first("address_order"), "line", "tie_breaker"]
+    write_lines(text, F.col("line"), draft.folder("report"), order, folder_per="section")
     return draft.commit()
 
 

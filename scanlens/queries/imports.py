@@ -99,3 +99,13 @@ def port_state_history(spark: SparkSession, data_folder: str) -> DataFrame:
 def finding_lifecycle(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each finding across repeated vulnerability scans: first seen, last seen, fixed and reopened."""
     return history.finding_lifecycle(usable_rows(parse_items(Estate(spark, data_folder).scan_files)))
+
+
+def banner_history(spark: SparkSession, data_folder: str) -> DataFrame:
+    """When the software behind each port was upgraded or replaced, from the banners in all port-scan exports."""
+    return history.banner_history(usable_rows(parse_ports(Estate(spark, data_folder).scan_files)))
+
+
+def plugin_fix_times(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Per scanner plugin, how quickly its findings get fixed, and how many linger or come back."""
+    return history.fix_times(finding_lifecycle(spark, data_folder))

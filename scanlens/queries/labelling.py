@@ -277,3 +277,23 @@ SELECT id AS host_id, address, os_name, os_flavor, purpose, info, comments,
     (SELECT count(*) FROM {ACTIVE_SERVICES} s WHERE s.host_id = h.id) AS services
 FROM {labelled_by_page_sql(labelled_by_banner_sql(_LIVE_HOSTS, ACTIVE_SERVICES))} h
 """
+
+
+def refresh_preview(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Which hosts a refresh would prune, and which of their labels and notes it would change."""
+    estate = Estate(spark, data_folder)
+    refreshed = refresh.Refresher.load(estate).refresh(estate.hosts, estate.services)
+    return cleaning.host_changes(estate.hosts, refreshed["hosts"])
+
+
+REFRESH_PREVIEW_SQL = f"""
+WITH refreshed AS MATERIALIZED ({REFRESH_INVENTORY_SQL})
+FROM (
+    SELECT host_id, h.address, unnest(['os_name', 'os_flavor', 'purpose', 'info']) AS change,
+        unnest([h.os_name, h.os_flavor, h.purpose, h.info]) AS old_value,
+        unnest([r.os_name, r.os_flavor, r.purpose, r.info]) AS new_value
+    FROM hosts h JOIN refreshed r ON r.host_id = h.id
+)
+WHERE old_value IS DISTINCT FROM new_value
+UNION ALL SELECT id, address, 'pruned', NULL, NULL FROM hosts WHERE id NOT IN (SELECT host_id FROM refreshed)
+"""

@@ -1,7 +1,6 @@
 """The streaming jobs, backfilled from the stored tables in several batches. Each returns its final table."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,25 +9,23 @@ from scanlens.operators.summaries import findings_per_host, services_per_host, w
 from scanlens.plans.workspace import Workspace
 from scanlens.queries.labelling import labelled_by_page_sql
 from scanlens.queries.shared_sql import CITATIONS
-from scanlens.session import together
 from scanlens.streaming import monitors
-from scanlens.streaming.feeds import replay
+from scanlens.streaming.feeds import backfill
 from scanlens.streaming.inventory import follow_exports
 
 
-def _backfill(
+def _final_table(
     spark: SparkSession, data_folder: str, job: Callable[..., StreamingQuery], series: str, *tables: str
 ) -> DataFrame:
     workspace = Workspace.scratch(spark, data_folder, series)
-    streams = together(spark, *(partial(replay, workspace, table) for table in tables))
-    job(workspace, *streams).awaitTermination()
+    backfill(workspace, job, *tables)
     return workspace.latest(series).table(series)
 
 
 def stream_import_inventory(spark: SparkSession, data_folder: str) -> DataFrame:
     """Import the exports as they arrive, and return the hosts of the last published inventory."""
     workspace = Workspace.scratch(spark, data_folder, "inventory")
-    follow_exports(workspace, replay(workspace, "scan_files")).awaitTermination()
+    backfill(workspace, follow_exports, "scan_files")
     published = workspace.inventory()
     counted = with_counts(published.hosts, services_per_host(published.services), findings_per_host(published.vulns))
     return counted.select(
@@ -38,12 +35,12 @@ def stream_import_inventory(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def stream_new_open_ports(spark: SparkSession, data_folder: str) -> DataFrame:
     """Open ports in arriving exports that the stored inventory does not know as open."""
-    return _backfill(spark, data_folder, monitors.track_new_open_ports, monitors.NEW_OPEN_PORTS, "scan_files")
+    return _final_table(spark, data_folder, monitors.track_new_open_ports, monitors.NEW_OPEN_PORTS, "scan_files")
 
 
 def stream_finding_activity(spark: SparkSession, data_folder: str) -> DataFrame:
     """Daily counts of findings and affected hosts, late findings included."""
-    return _backfill(spark, data_folder, monitors.track_finding_activity, monitors.FINDING_ACTIVITY, "vulns")
+    return _final_table(spark, data_folder, monitors.track_finding_activity, monitors.FINDING_ACTIVITY, "vulns")
 
 
 STREAM_FINDING_ACTIVITY_SQL = """
@@ -55,7 +52,7 @@ FROM vulns GROUP BY day
 
 def stream_page_labels(spark: SparkSession, data_folder: str) -> DataFrame:
     """The hosts that page rules relabel while saved pages arrive."""
-    return _backfill(spark, data_folder, monitors.track_page_labels, monitors.PAGE_LABELS, "page_sources")
+    return _final_table(spark, data_folder, monitors.track_page_labels, monitors.PAGE_LABELS, "page_sources")
 
 
 STREAM_PAGE_LABELS_SQL = f"""
@@ -66,7 +63,7 @@ FROM {labelled_by_page_sql()} WHERE len(fired) > 0
 
 def stream_critical_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     """One alert per address and critical plugin, while findings and their links arrive separately."""
-    return _backfill(
+    return _final_table(
         spark, data_folder, monitors.track_critical_alerts, monitors.CRITICAL_ALERTS, "vulns", "vulns_refs"
     )
 

@@ -1,7 +1,8 @@
 """Spark settings that the jobs are designed for, and concurrent submission of independent steps."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,9 +32,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the recommended settings; ``settings`` overrides them."""
-    builder = SparkSession.builder.appName("scanlens").config(map={**SETTINGS, **(settings or {})})
+def build_session(master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
+    """Start or join a session with the recommended settings, apart from ``overrides``."""
+    builder = SparkSession.builder.appName("scanlens").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -44,6 +45,19 @@ def split_skewed_joins(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change some settings of a session for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

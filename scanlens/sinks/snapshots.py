@@ -38,8 +38,8 @@ class Snapshot:
 
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> "Snapshot":
-        manifests = [name for name in storage.list_names(spark, f"{root}/commits") if name.endswith(".json")]
-        return cls.at(spark, root, int(manifests[-1].removesuffix(".json"))) if manifests else cls(spark, root)
+        manifest = storage.last_name(spark, f"{root}/commits/*.json")
+        return cls.at(spark, root, int(manifest.removesuffix(".json"))) if manifest else cls(spark, root)
 
     def __contains__(self, name: str) -> bool:
         return name in self.outputs

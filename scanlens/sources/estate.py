@@ -1,13 +1,15 @@
 """Where the collected data of one network lies."""
 
 from functools import cached_property
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlens import storage
+from scanlens.functions.literals import constant_table
 from scanlens.inventory import INVENTORY_TABLES, Inventory
-from scanlens.schemas import column_types
+from scanlens.schemas import SCHEMAS, column_types
 from scanlens.session import split_skewed_joins
 from scanlens.sources.files import is_packed, read_folder
 from scanlens.sources.tables import read_database_table, read_table
@@ -21,25 +23,26 @@ class Estate:
 
     A table lies at ``<folder>/<name>.parquet`` unless ``locations`` names another path for it. Where
     scan exports, rule files or saved pages have no such table, they are the loose files in
-    ``<folder>/<name>``. With ``database``, Spark's JDBC options, the five inventory tables come from there.
+    ``<folder>/<name>``. With ``database``, Spark's JDBC options, the five inventory tables come from
+    there. Without a ``folder``, all other tables are empty, as for a network that was never assessed.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        folder: str | PathLike | None = None,
         locations: dict[str, str] | None = None,
         database: dict[str, str] | None = None,
     ):
         split_skewed_joins(spark)
         self.spark = spark
-        self._folder = str(folder).rstrip("/")
+        self._folder = folder
         self._locations = locations or {}
         self._database = database
 
-    def location(self, name: str) -> str:
-        if name in self._locations:
-            return self._locations[name]
+    def location(self, name: str) -> str | None:
+        if name in self._locations or self._folder is None:
+            return self._locations.get(name)
         table = f"{self._folder}/{name}.parquet"
         is_loose = name in FILE_COLLECTIONS and not storage.exists(self.spark, table)
         return f"{self._folder}/{name}" if is_loose else table
@@ -47,12 +50,11 @@ class Estate:
     def table(self, name: str, verify: bool = False) -> DataFrame:
         if self._database and name in INVENTORY_TABLES:
             return read_database_table(self.spark, self._database, name)
-        return read_table(self.spark, self.location(name), name, verify)
-
-    def _files(self, name: str) -> DataFrame:
         path = self.location(name)
-        if is_packed(path):
-            return read_table(self.spark, path, name)
+        if path is None:
+            return constant_table(self.spark, [], SCHEMAS[name])
+        if name not in FILE_COLLECTIONS or is_packed(path):
+            return read_table(self.spark, path, name, verify)
         # A loose rule file tells its kind by the start of its name.
         kind = F.regexp_extract("file_name", "^(banner|page)", 1)
         return read_folder(self.spark, path).withColumn("kind", kind).select(*column_types(name))
@@ -75,12 +77,12 @@ class Estate:
 
     @property
     def scan_files(self) -> DataFrame:
-        return self._files("scan_files")
+        return self.table("scan_files")
 
     @property
     def rule_files(self) -> DataFrame:
-        return self._files("rule_files")
+        return self.table("rule_files")
 
     @property
     def page_sources(self) -> DataFrame:
-        return self._files("page_sources")
+        return self.table("page_sources")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scanlens.functions.text import fingerprint, strip
 from scanlens.operators.joins import join_summary, union_all
+from scanlens.operators.partitioning import spread
 from scanlens.schemas import BANNER_PENDING
 from scanlens.sources.nessus import NESSUS, parse_items
 from scanlens.sources.nmap import NMAP, parse_ports
@@ -42,7 +43,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         F.when(format_name().isNull(), "ignored").when(blank, "empty").when(is_well_formed(), "ok").otherwise("broken")
     )
     records = F.coalesce(*(F.when(export.owns_file(), count_closed_records(export)) for export in EXPORT_FORMATS))
-    audited = files.repartition("file_name").select(
+    audited = spread(files).select(
         "file_name",
         format_name().alias("format"),
         status.alias("status"),

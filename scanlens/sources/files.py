@@ -33,7 +33,6 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         return constant_table(spark, [], SCHEMAS["scan_files"])
     files = as_text(spark.read.load(folder, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True))
     # Spark lists files of length zero but reads no row, and so no time, from them.
-    listed = constant_table(spark, [{"uri": uri} for uri in files.inputFiles()], "uri string")
-    names = listed.select(_base_name(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))))
+    names = storage.input_files(files).select(_base_name(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))))
     empty = names.join(files, "file_name", "left_anti")
     return files.unionByName(empty.selectExpr("file_name", "timestamp_seconds(0) AS modified_at", "'' AS body"))

@@ -54,12 +54,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the last path, in sorted order, that matches the glob ``pattern``."""
+    file_system, location = _resolve(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for ``rows``, without passing the list through Python."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
 
 
 def read_control_file(spark: SparkSession, path: str) -> str:

@@ -1,12 +1,16 @@
 """Input streams: folders that keep receiving files, and replays of stored tables."""
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from scanlens.operators.partitioning import idle_cores
 from scanlens.plans.workspace import Workspace
 from scanlens.schemas import SCHEMAS, column_types
+from scanlens.session import settings, together
 from scanlens.sources.estate import FILE_COLLECTIONS, Estate
 from scanlens.sources.files import BINARY_FILE_SCHEMA, as_text, is_packed
 
@@ -37,3 +41,16 @@ def replay(workspace: Workspace, table: str, batches: int = 3) -> DataFrame:
             split = split.publish({table: rows.repartition(files)})
         rows, folder = split.table(table), split.folder(table)
     return _reader(workspace.spark, max(len(rows.inputFiles()) // batches, 1)).load(folder, "parquet", SCHEMAS[table])
+
+
+def backfill(workspace: Workspace, job: Callable[..., StreamingQuery], *tables: str) -> None:
+    """Replay stored tables through a streaming job, and return when it has caught up."""
+    spark, partitions = workspace.spark, "spark.sql.shuffle.partitions"
+    streams = together(spark, *(partial(replay, workspace, table) for table in tables))
+    # A stream keeps the settings of its start. Its state is never coalesced, so small tables get no
+    # more partitions than there are cores.
+    cores = [idle_cores(workspace.estate.table(table)) for table in tables]
+    fewer = {partitions: str(min(*cores, int(spark.conf.get(partitions))))} if all(cores) else {}
+    with settings(spark, fewer):
+        query = job(workspace, *streams)
+    query.awaitTermination()

@@ -3,7 +3,6 @@
 import os
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -15,6 +14,8 @@ from pyspark.sql import DataFrame
 from scanlens.schemas import SCHEMAS, column_types
 from scanlens.sinks.snapshots import Draft
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
+
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
 
 
@@ -101,17 +102,5 @@ def stop_at_commit(monkeypatch, series: str, after: bool = False) -> None:
     monkeypatch.setattr(Draft, "commit", fail_once)
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 # Keeps tiny tables spread over several partitions, as large ones are.
 MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -19,9 +19,11 @@ def test_reclassify_until_stable(spark, folder, tables):
     labels, expected = ["os_name", "os_flavor", "purpose"], []
     for host in tables["hosts"]:
         changes = 0
-        for _ in range(10):
+        while changes < 10:
             before, host = host, plain.labelled_by_banner(host, services[host["id"]], rules)
-            changes += pick([before], labels) != pick([host], labels)
+            if pick([before], labels) == pick([host], labels):
+                break
+            changes += 1
         expected.append((host["id"], *pick([host], labels)[0], changes))
     assert_rows(labelling.reclassify_until_stable(spark, folder), expected)
 

@@ -1,8 +1,9 @@
 import pytest
 
 from scanlens import cli
+from scanlens.sinks.snapshots import Snapshot
 from tests.messy import nmap_export, nmap_host, nmap_port
-from tests.support import drop_file, text_in
+from tests.support import EXAMPLES, drop_file, text_in
 
 
 @pytest.fixture
@@ -33,3 +34,11 @@ def test_a_result_can_be_saved_whole(spark, run, tmp_path):
 def test_invalid_rules_give_a_message_and_a_failing_status(run, tmp_path):
     assert "9 banner rules and 4 page rules" in run("check-rules")
     assert "missing_file" in run("--rules", str(tmp_path / "nowhere"), "refresh", status=1)
+
+
+def test_a_first_import_needs_no_stored_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    drop_file(tmp_path / "drop", "a.xml", nmap_export(nmap_host("10.0.0.1", nmap_port(554, name="rtsp"))))
+    folders = {"--work": tmp_path, "--drop-folder": tmp_path / "drop", "--rules": EXAMPLES / "rules"}
+    assert cli.main([*(f"{flag}={path}" for flag, path in folders.items()), "import"]) == 0
+    assert Snapshot.latest(spark, f"{tmp_path}/inventory").table("hosts").first().os_name == "Network Camera"

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import groupby
+from statistics import fmean
 from xml.etree import ElementTree
 
 from scanlens.operators.coverage import WORKLISTS
@@ -143,28 +144,55 @@ def test_close_banner_round(spark, folder, tables):
     assert_rows(assessment.close_banner_round(spark, folder), expected)
 
 
-def test_port_state_history(spark, folder, tables):
-    stated = [row for row in plain.nmap_ports(tables["scan_files"]) if row.get("proto") and row.get("state")]
+def periods_of(tables: dict, column: str) -> list[tuple]:
+    stated = [row for row in plain.nmap_ports(tables["scan_files"]) if row.get("proto") and row.get(column)]
     expected = []
     for key, rows in grouped(stated, *PORT_KEY).items():
-        timeline = dict(sorted(pick(rows, ["observed_at", "state"])))
-        periods = [(state, list(times)) for state, times in groupby(timeline, timeline.get)]
+        timeline = dict(sorted(pick(rows, ["observed_at", column])))
+        periods = [(value, list(times)) for value, times in groupby(timeline, timeline.get)]
         edge = [(None, [None])]
-        for (before, _), (state, times), (_, later) in zip(edge + periods, periods, periods[1:] + edge):
-            expected.append((*key, state, times[0], later[0], before, len(times)))
-    assert_rows(imports.port_state_history(spark, folder), expected)
+        for (before, _), (value, times), (_, later) in zip(edge + periods, periods, periods[1:] + edge):
+            expected.append((*key, value, times[0], later[0], before, len(times)))
+    return expected
 
 
-def test_finding_lifecycle(spark, folder, tables):
+def test_port_state_history(spark, folder, tables):
+    assert_rows(imports.port_state_history(spark, folder), periods_of(tables, "state"))
+
+
+def test_banner_history(spark, folder, tables):
+    assert_rows(imports.banner_history(spark, folder), periods_of(tables, "info"))
+
+
+def lifecycles(tables: dict) -> list[dict]:
     items = plain.nessus_items(tables["scan_files"])
     visits = {address: sorted(grouped(rows, "observed_at")) for address, rows in grouped(items, "address").items()}
     expected = []
-    for key, rows in grouped((item for item in items if "plugin_id" in item), *PORT_KEY, "plugin_id").items():
-        seen, visited = sorted(grouped(rows, "observed_at")), visits[key[0]]
-        fixed_at = next((visit for visit in visited if visit > seen[-1]), None)
-        reopened = sum(visited[visited.index(visit) - 1] not in seen for visit in seen[1:])
-        expected.append((*key, seen[0], seen[-1], len(seen), fixed_at, reopened))
-    assert_rows(imports.finding_lifecycle(spark, folder), expected)
+    for rows in grouped((item for item in items if "plugin_id" in item), *PORT_KEY, "plugin_id").values():
+        seen, visited = sorted(grouped(rows, "observed_at")), visits[rows[0]["address"]]
+        course = {
+            "first_seen": seen[0],
+            "last_seen": seen[-1],
+            "sightings": len(seen),
+            "fixed_at": next((visit for visit in visited if visit > seen[-1]), None),
+            "reopened": sum(visited[visited.index(visit) - 1] not in seen for visit in seen[1:]),
+        }
+        expected.append(rows[0] | course)
+    return expected
+
+
+def test_finding_lifecycle(spark, folder, tables):
+    assert_records(imports.finding_lifecycle(spark, folder), lifecycles(tables))
+
+
+def test_plugin_fix_times(spark, folder, tables):
+    expected = []
+    for plugin_id, rows in grouped(lifecycles(tables), "plugin_id").items():
+        days = [(row["fixed_at"] - row["first_seen"]).total_seconds() / 86400 for row in rows if row["fixed_at"]]
+        open_since = [row["first_seen"] for row in rows if not row["fixed_at"]]
+        counts = len(days), len(open_since), sum(row["reopened"] > 0 for row in rows)
+        expected.append((plugin_id, *counts, fmean(days) if days else None, min(open_since, default=None)))
+    assert_rows(imports.plugin_fix_times(spark, folder), expected)
 
 
 def test_stream_new_open_ports(spark, folder, tables):

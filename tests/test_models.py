@@ -6,8 +6,9 @@ import pytest
 
 from scanlens.models import families, outliers, similarity
 from scanlens.plans import training
+from scanlens.session import settings
 from tests.quality import accuracy, area_under_curve, check_clusters, check_near_best_matches, match_shortfalls
-from tests.support import MANY_PARTITIONS, assert_rows, records, settings
+from tests.support import MANY_PARTITIONS, assert_rows, records
 
 FAMILIES = {f"System {number}": range(number * 10 + 1, number * 10 + 6) for number in range(6)}
 

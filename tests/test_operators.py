@@ -1,5 +1,4 @@
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +10,9 @@ from scanlens.operators import audit, coverage, estimates, findings, history, li
 from scanlens.operators.identity import asset_groups
 from scanlens.operators.listings import Page
 from scanlens.operators.numbering import with_position
+from scanlens.session import settings
 from tests.quality import check_frequent_banners
-from tests.support import MANY_PARTITIONS, assert_rows, at, settings
+from tests.support import EXAMPLES, MANY_PARTITIONS, assert_rows, at
 
 
 @pytest.fixture
@@ -58,7 +58,7 @@ def test_empty_macs_count_as_shared_unless_told_otherwise(frame):
 
 
 def test_a_report_with_the_example_checks(inventory_of):
-    catalogue = Catalogue.from_json((Path(__file__).parents[1] / "examples" / "checks.json").read_text())
+    catalogue = Catalogue.from_json((EXAMPLES / "checks.json").read_text())
     assert catalogue.insecure_protocols == DEFAULT_CATALOGUE.insecure_protocols
     inventory = inventory_of(
         hosts=[{"id": 1, "address": "10.0.0.1", "os_name": "Network Camera"}],

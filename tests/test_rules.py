@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 
 from scanlens.operators import classify, cleaning
@@ -15,7 +13,7 @@ from scanlens.sources.rule_files import (
     validate,
 )
 from tests.messy import BANNER_HEADER, PAGE_HEADER
-from tests.support import assert_rows
+from tests.support import EXAMPLES, assert_rows
 
 
 @pytest.fixture
@@ -63,8 +61,7 @@ def test_fields_are_unquoted_but_not_trimmed(rule_files):
 
 
 def test_the_example_rules_load_from_their_folder(spark, tmp_path):
-    examples = Path(__file__).parents[1] / "examples" / "rules"
-    rules = load_rule_book(Estate(spark, tmp_path, {"rule_files": str(examples)}).rule_files)
+    rules = load_rule_book(Estate(spark, tmp_path, {"rule_files": str(EXAMPLES / "rules")}).rule_files)
     assert rules.banner and rules.page
 
 

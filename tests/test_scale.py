@@ -10,7 +10,7 @@ from scanlens.operators import findings, listings
 from scanlens.operators.joins import join_summary
 from scanlens.operators.partitioning import spread
 from scanlens.queries import all_queries
-from tests.support import settings
+from scanlens.session import settings
 
 # Makes a few thousand rows plan like a large table.
 AS_IF_LARGE = {
@@ -20,10 +20,11 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
 }
 
-LAZY_QUERIES = """
+QUERIES_WITH_JOINS = """
     insecure_protocols plugin_findings plugin_group_findings riskiest_hosts_per_subnet classify_by_banner
     classify_by_page inventory_dashboard subnet_exposure_rollup audit_inventory_integrity scan_listing plugin_outputs
     port_state_history import_overwrite_preview audit_scan_files uncaptured_web_endpoints approx_hosts_per_reference
+    list_vulns similar_labelled_hosts
 """.split()
 
 
@@ -36,10 +37,13 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", LAZY_QUERIES)
-def test_plans_have_no_product_and_no_python(spark, folder, plan_of, name):
-    plan = plan_of(all_queries()[name](spark, folder))
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "Python", "ExistingRDD") if node in plan]
+@pytest.mark.parametrize("name", QUERIES_WITH_JOINS)
+def test_plans_have_no_product_and_no_python(spark, folder, plan_of, monkeypatch, name):
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    plans.append(plan_of(all_queries()[name](spark, folder)))
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "Python") if node in "".join(plans)]
 
 
 def test_filters_and_columns_reach_the_scan(spark, folder, plan_of):

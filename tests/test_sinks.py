@@ -4,10 +4,11 @@ from pathlib import Path
 import pytest
 
 from scanlens.operators.listings import service_listing
+from scanlens.session import settings
 from scanlens.sinks import snapshots
 from scanlens.sinks.csv_export import SERVICES_CSV, read_csv, write_csv
 from scanlens.sinks.snapshots import Snapshot
-from tests.support import MANY_PARTITIONS, assert_rows, settings, text_in
+from tests.support import MANY_PARTITIONS, assert_rows, text_in
 
 HEADER = ["Host", "Port", "Protocol", "Service", "State", "Banner"]
 
