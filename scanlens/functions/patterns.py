@@ -2,6 +2,9 @@
 
 Conditions are built as SQL text, because a rule file yields hundreds of them and they then reach the
 JVM in one call. Each starts with a plain substring test that spares most rows the regular expression.
+
+Banners and pages come from the scanned hosts and can be long and repetitive. Between wildcards, the
+regular expressions therefore take the first occurrence of each piece and never go back for another.
 """
 
 import re
@@ -13,22 +16,30 @@ _LIKE_TOKEN = re.compile(r"\\.|.", re.DOTALL)
 _REGEX_TOKEN = re.compile(r"(\[\^?+\]?+[^\]]*\]|.)(\**)", re.DOTALL)
 
 
+def _first_occurrence(regex: str) -> str:
+    return f"(?>.*?{regex})"
+
+
 def like(column: str, pattern: str) -> str:
     """The whole value matches: ``%`` is any text, ``_`` one character, a backslash quotes the next."""
-    normalized, literal_runs = "", [""]
+    pieces, literal_runs = [""], [""]
     for token in _LIKE_TOKEN.findall(pattern):
+        if token == "%":
+            pieces.append("")
+        else:
+            pieces[-1] += "." if token == "_" else re.escape(token[-1])
         if token in ("%", "_"):
-            normalized += token
             literal_runs.append("")
         else:
-            character = token[-1]
-            normalized += "\\" + character if character in "%_\\" else character
-            literal_runs[-1] += character
-    condition = f"{column} LIKE {quote(normalized)}"
+            literal_runs[-1] += token[-1]
     longest = max(literal_runs, key=len)
-    if longest in ("", normalized.strip("%")):
-        return condition
-    return f"(contains({column}, {quote(longest)}) AND {condition})"
+    cheap_test = f"contains({column}, {quote(longest)})"
+    if pieces == ["", re.escape(longest), ""]:
+        return cheap_test
+    first, *later = pieces
+    regex = first + "".join(map(_first_occurrence, later[:-1])) + "".join(f".*{last}" for last in later[-1:])
+    whole_value = rf"(?s)\A{regex}\z"
+    return f"({cheap_test} AND {column} RLIKE {quote(whole_value)})"
 
 
 def holds(column: str, pattern: str) -> str:
@@ -58,18 +69,30 @@ def _java_regex(pattern: str) -> tuple[str, str]:
     if "\\" in pattern:
         raise ValueError("backslashes are not supported")
     start, middle, end = re.fullmatch(r"(\^?)(.*?)(\$?)", pattern, re.DOTALL).groups()
-    regex, literal_runs = "", [""]
+    pieces, literal_runs = [[]], [""]
     for atom, stars in _REGEX_TOKEN.findall(middle):
         if atom == "[":
             raise ValueError("a bracket is not closed")
         literal = len(atom) == 1 and atom != "."
-        regex += re.escape(atom) if literal else atom if atom == "." else _character_class(atom)
-        regex += stars[:1]
+        if atom == "." and stars:
+            pieces.append([])
+        else:
+            pieces[-1] += [re.escape(atom) if literal else atom if atom == "." else _character_class(atom), stars[:1]]
         if literal and atom.isascii() and not stars:
             literal_runs[-1] += atom
         else:
             literal_runs.append("")
-    return f"(?imd){start}{regex}{end}", max(literal_runs, key=len)
+    regex = "^" if start or len(pieces) > 1 else ""
+    for place, piece in enumerate(pieces):
+        text = "".join(piece)
+        if place == 0 and (start or len(pieces) == 1):
+            regex += text
+        elif "*" in piece or place == len(pieces) - 1:
+            # The first occurrence may not be the one that ends first, or the one that ends the line.
+            regex += f".*?{text}"
+        else:
+            regex += _first_occurrence(text)
+    return f"(?imd){regex}{end}", max(literal_runs, key=len)
 
 
 def line_matches(column: str, lowered_column: str, pattern: str) -> str:

@@ -126,6 +126,30 @@ def test_basic_regular_expressions(evaluate):
     assert [(*case[:2], results[place][place]) for place, case in enumerate(cases)] == cases
 
 
+@FEW_EXAMPLES
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["", "^"]),
+            st.lists(st.sampled_from(["a", "B", "+", ".", ".*", ".*", "a*", "[^a]", "[ab]*"]), min_size=1, max_size=6),
+            st.sampled_from(["", "$"]),
+        ).map(lambda parts: parts[0] + "".join(parts[1]) + parts[2]),
+        min_size=25,
+        max_size=25,
+    ),
+    st.lists(st.text("aAb+\r\n", max_size=7).map(lambda text: text + "b"), min_size=40, max_size=40),
+)
+def test_regular_expressions_agree_with_a_plain_matcher(evaluate, wanted, texts):
+    tests = F.expr(f"array({', '.join(patterns.line_matches('text', 'lower(text)', pattern) for pattern in wanted)})")
+    assert evaluate(tests, texts) == [[plain.grep(text, pattern) for pattern in wanted] for text in texts]
+
+
+def test_repetitive_text_does_not_make_a_pattern_backtrack(evaluate):
+    tests = F.expr(f"array({patterns.holds('text', 'aa%b%c')}, {patterns.line_matches('text', 'text', 'aa.*b.*c')})")
+    repetitive = "aa b " * 200_000
+    assert evaluate(tests, [repetitive, repetitive + "c"]) == [[False, False], [True, True]]
+
+
 @pytest.mark.parametrize("pattern", [r"a\.b", "[[:digit:]]", "[abc", "[z-a]"])
 def test_unsupported_regular_expressions_are_refused(pattern):
     with pytest.raises(ValueError, match="Cannot use the pattern"):
