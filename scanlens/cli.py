@@ -1,6 +1,7 @@
 """Command-line entry point: ``python -m scanlens --data FOLDER --work FOLDER COMMAND``."""
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -246,17 +247,23 @@ def _watch(workspace, args):
     return workspace.latest(args.series)
 
 
-@_command("query", {"name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"}})
-def _query(workspace, args):
-    """Run one of the ready-made queries on the tables in the data folder."""
-    return all_queries()[args.name](workspace.spark, args.data)
-
-
 def _pair(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
 
 
+@_command(
+    "query",
+    {
+        "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+        "--arguments": {"type": json.loads, "default": {}, "help": 'further arguments, such as {"plugin_id": 10079}'},
+    },
+)
+def _query(workspace, args):
+    """Run one of the ready-made queries on the tables in the data folder."""
+    return all_queries()[args.name](workspace.spark, args.data, **args.arguments)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scanlens", description="Spark jobs over network scan results.")
     pairs = {"type": _pair, "action": "append", "default": []}

@@ -120,7 +120,10 @@ def named_links(refs: DataFrame, vulns_refs: DataFrame) -> DataFrame:
 
 
 def finding_references(refs: DataFrame, vulns_refs: DataFrame) -> DataFrame:
-    """Per ``vuln_id``, its ``refs``: the names it links to, sorted and comma-separated, once per link."""
+    """Per ``vuln_id``, its ``refs``: the names it links to, sorted and comma-separated, once per link.
+
+    The list that is gathered for a finding is no larger than the text that it becomes.
+    """
     joined = F.expr("array_join(sort_array(collect_list(ref_name)), ', ') AS refs")
     return named_links(refs, vulns_refs).groupBy("vuln_id").agg(joined)
 

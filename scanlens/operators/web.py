@@ -56,12 +56,13 @@ def curate(captures: DataFrame) -> DataFrame:
             join_summary(_locations(not_found), above_answers, ["location"]).selectExpr("id", "false AS is_child"),
         ]
     )
-    judged = not_found.join(reasons.groupBy("id").agg(F.max("is_child").alias("is_child")), "id", "left").selectExpr(
+    first_reason = reasons.groupBy("id").agg(F.max("is_child").alias("is_child"))
+    explained = not_found.join(first_reason, "id", "left").selectExpr(
         *captures.columns,
         "CASE is_child WHEN true THEN 'child_404' WHEN false THEN 'superseded_404' ELSE 'kept' END AS outcome",
     )
     other_outcome = F.expr(f"IF({_PROTOCOL_MISMATCH}, 'protocol_mismatch', 'kept')")
-    return judged.unionByName(captures.where("NOT response_code <=> 404").withColumn("outcome", other_outcome))
+    return explained.unionByName(captures.where("NOT response_code <=> 404").withColumn("outcome", other_outcome))
 
 
 def uncaptured_endpoints(hosts: DataFrame, services: DataFrame, captures: DataFrame) -> DataFrame:

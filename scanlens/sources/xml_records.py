@@ -101,7 +101,7 @@ def read_records(files: DataFrame, export: ExportFormat, schema: str) -> DataFra
 
 
 def explode_entries(records: DataFrame, header: list[str], is_usable: str, entry_problem: str) -> DataFrame:
-    """One row per element of each record's array ``entries``, judged by the SQL condition ``is_usable``.
+    """One row per element of each record's array ``entries``, tested by the SQL condition ``is_usable``.
 
     Every record with an address has a usable row with ``entry_no`` 0, if need be with a null ``entry``.
     A record without an address, and each unusable entry, gives a row with a problem.

@@ -23,6 +23,8 @@ def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 def watch(estate: Estate, table: str, files_per_batch: int) -> DataFrame:
     """The rows of ``table`` as a stream, from the Parquet or loose files that arrive in its folder."""
     reader, folder = _reader(estate.spark, files_per_batch), estate.location(table)
+    if folder is None:
+        raise ValueError(f"No folder is given to watch for {table}.")
     if table in FILE_COLLECTIONS and not is_packed(folder):
         return as_text(reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA)).select(*column_types(table))
     return reader.load(folder, "parquet", SCHEMAS[table])

@@ -3,7 +3,7 @@ import pytest
 from scanlens import cli
 from scanlens.sinks.snapshots import Snapshot
 from tests.messy import nmap_export, nmap_host, nmap_port
-from tests.support import EXAMPLES, drop_file, text_in
+from tests.support import EXAMPLES, assert_rows, drop_file, text_in
 
 
 @pytest.fixture
@@ -28,7 +28,8 @@ def test_later_commands_see_what_an_import_saved(run, tmp_path):
 def test_a_result_can_be_saved_whole(spark, run, tmp_path):
     run("--output", str(tmp_path / "result"), "plugin", "41028")
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["address", "hostname", "os_name", "vuln_name"]
-    assert "attempted" in run("query", "banner_progress")
+    run("--output", str(tmp_path / "same"), "query", "hosts_by_plugin", "--arguments", '{"plugin_id": 41028}')
+    assert_rows(*(spark.read.parquet(str(tmp_path / name)) for name in ("result", "same")))
 
 
 def test_invalid_rules_give_a_message_and_a_failing_status(run, tmp_path):
