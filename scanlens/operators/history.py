@@ -5,9 +5,10 @@ history. Rows first meet their neighbours within a day. Only the first and last
 meet across days, in a second window where all other rows stay with their day.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from scanlens.functions.text import non_empty
 from scanlens.storage import materialize
 
 _DAY = "floor(unix_seconds(observed_at) / 86400)"
@@ -15,49 +16,50 @@ _PORT_KEY = ["address", "proto", "port"]
 _FINDING_KEY = [*_PORT_KEY, "plugin_id"]
 
 
-def port_state_history(scanned_ports: DataFrame) -> DataFrame:
-    """One row per period in which a port kept its state. Of simultaneous states the greatest counts."""
+def _fuse_equal_neighbours(periods: DataFrame, window: WindowSpec) -> DataFrame:
+    changes_so_far = F.count_if(F.expr("NOT value <=> previous")).over(window)
+    return (
+        periods.withColumn("period", changes_so_far)
+        .groupBy(*_PORT_KEY, "day", "period", "value")
+        .agg(
+            F.min("observed_at").alias("observed_at"),
+            F.max_by("valid_to", "observed_at").alias("valid_to"),
+            F.min_by("previous", "observed_at").alias("previous"),
+            F.sum("observations").alias("observations"),
+        )
+    )
+
+
+def _periods(scanned_ports: DataFrame, column: str) -> DataFrame:
+    """One row per period in which a port kept its value of ``column``. Of simultaneous values the greatest counts."""
     within_day = Window.partitionBy(*_PORT_KEY, "day").orderBy("observed_at")
+    previous, valid_to = F.lag("value").over(within_day), F.lead("observed_at").over(within_day)
     daily_periods = (
-        scanned_ports.dropna(subset=["proto", "port", "state"])
+        scanned_ports.dropna(subset=["proto", "port", column])
         .groupBy(*_PORT_KEY, "observed_at")
-        .agg(F.max("state").alias("state"))
+        .agg(F.max(column).alias("value"))
         .withColumn("day", F.expr(_DAY))
-        .select(
-            "*",
-            F.lag("state").over(within_day).alias("previous_state"),
-            F.lead("observed_at").over(within_day).alias("valid_to"),
-            F.lit(1).alias("observations"),
-        )
-        .transform(_join_equal_neighbours, within_day)
+        .withColumns({"previous": previous, "valid_to": valid_to, "observations": F.lit(1)})
+        .transform(_fuse_equal_neighbours, within_day)
     )
     # Periods at the edge of their day move to the null day, where they meet those of other days.
     return (
-        daily_periods.withColumn("day", F.expr("IF(previous_state IS NULL OR valid_to IS NULL, NULL, day)"))
-        .withColumns(
-            {
-                "previous_state": F.coalesce("previous_state", F.lag("state").over(within_day)),
-                "valid_to": F.coalesce("valid_to", F.lead("observed_at").over(within_day)),
-            }
-        )
-        .transform(_join_equal_neighbours, within_day)
-        .selectExpr(*_PORT_KEY, "state", "observed_at AS valid_from", "valid_to", "previous_state", "observations")
+        daily_periods.withColumn("day", F.expr("IF(previous IS NULL OR valid_to IS NULL, NULL, day)"))
+        .withColumns({"previous": F.coalesce("previous", previous), "valid_to": F.coalesce("valid_to", valid_to)})
+        .transform(_fuse_equal_neighbours, within_day)
+        .select(*_PORT_KEY, "value", "observed_at", "valid_to", "previous", "observations")
+        .withColumnsRenamed({"value": column, "observed_at": "valid_from", "previous": f"previous_{column}"})
     )
 
 
-def _join_equal_neighbours(periods: DataFrame, window) -> DataFrame:
-    """Fuse consecutive periods with the same state into one."""
-    changes_so_far = F.count_if(F.expr("NOT state <=> previous_state")).over(window)
-    return (
-        periods.withColumn("period", changes_so_far)
-        .groupBy(*_PORT_KEY, "day", "period", "state")
-        .agg(
-            F.min("observed_at").alias("observed_at"),
-            F.max_by("valid_to", "observed_at").alias("valid_to"),
-            F.min_by("previous_state", "observed_at").alias("previous_state"),
-            F.sum("observations").alias("observations"),
-        )
-    )
+def port_state_history(scanned_ports: DataFrame) -> DataFrame:
+    """One row per period in which a port kept its state. A scan that does not list the port says nothing."""
+    return _periods(scanned_ports, "state")
+
+
+def banner_history(scanned_ports: DataFrame) -> DataFrame:
+    """One row per period in which a port kept its banner. A scan that got no banner says nothing."""
+    return _periods(scanned_ports.withColumn("banner", non_empty("info")), "banner")
 
 
 def _visits(items: DataFrame) -> DataFrame:
@@ -98,12 +100,6 @@ def finding_lifecycle(items: DataFrame) -> DataFrame:
     )
 
 
-def banner_history(scanned_ports: DataFrame) -> DataFrame:
-    """One row per period in which a port kept its banner. A scan that got no banner says nothing."""
-    with_banner = scanned_ports.where("info <> ''").withColumn("state", F.col("info"))
-    return port_state_history(with_banner).withColumnsRenamed({"state": "banner", "previous_state": "previous_banner"})
-
-
 def fix_times(lifecycles: DataFrame) -> DataFrame:
     """Per plugin: how many of its findings are fixed, still open or came back, and the days a fix took."""
     seconds = "unix_seconds(fixed_at) - unix_seconds(first_seen)"

@@ -282,7 +282,7 @@ FROM {labelled_by_page_sql(labelled_by_banner_sql(_LIVE_HOSTS, ACTIVE_SERVICES))
 def refresh_preview(spark: SparkSession, data_folder: str) -> DataFrame:
     """Which hosts a refresh would prune, and which of their labels and notes it would change."""
     estate = Estate(spark, data_folder)
-    refreshed = refresh.Refresher.load(estate).refresh(estate.hosts, estate.services)
+    refreshed = refresh.Refresher(estate).refresh(estate.hosts, estate.services)
     return cleaning.host_changes(estate.hosts, refreshed["hosts"])
 
 

@@ -1,23 +1,23 @@
 """The streaming jobs, backfilled from the stored tables in several batches. Each returns its final table."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scanlens.operators.summaries import findings_per_host, services_per_host, with_counts
+from scanlens.plans.refresh import Refresher
 from scanlens.plans.workspace import Workspace
 from scanlens.queries.labelling import labelled_by_page_sql
 from scanlens.queries.shared_sql import CITATIONS
+from scanlens.sources.rule_files import PAGE_RULES, load_rules
 from scanlens.streaming import monitors
 from scanlens.streaming.feeds import backfill
 from scanlens.streaming.inventory import follow_exports
 
 
-def _final_table(
-    spark: SparkSession, data_folder: str, job: Callable[..., StreamingQuery], series: str, *tables: str
-) -> DataFrame:
-    workspace = Workspace.scratch(spark, data_folder, series)
+def _final_table(workspace: Workspace, series: str, job: Callable[..., StreamingQuery], *tables: str) -> DataFrame:
     backfill(workspace, job, *tables)
     return workspace.latest(series).table(series)
 
@@ -25,7 +25,7 @@ def _final_table(
 def stream_import_inventory(spark: SparkSession, data_folder: str) -> DataFrame:
     """Import the exports as they arrive, and return the hosts of the last published inventory."""
     workspace = Workspace.scratch(spark, data_folder, "inventory")
-    backfill(workspace, follow_exports, "scan_files")
+    backfill(workspace, partial(follow_exports, refresher=Refresher(workspace.estate, reused=True)), "scan_files")
     published = workspace.inventory()
     counted = with_counts(published.hosts, services_per_host(published.services), findings_per_host(published.vulns))
     return counted.select(
@@ -35,12 +35,14 @@ def stream_import_inventory(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def stream_new_open_ports(spark: SparkSession, data_folder: str) -> DataFrame:
     """Open ports in arriving exports that the stored inventory does not know as open."""
-    return _final_table(spark, data_folder, monitors.track_new_open_ports, monitors.NEW_OPEN_PORTS, "scan_files")
+    workspace = Workspace.scratch(spark, data_folder, "new-ports")
+    return _final_table(workspace, monitors.NEW_OPEN_PORTS, monitors.track_new_open_ports, "scan_files")
 
 
 def stream_finding_activity(spark: SparkSession, data_folder: str) -> DataFrame:
     """Daily counts of findings and affected hosts, late findings included."""
-    return _final_table(spark, data_folder, monitors.track_finding_activity, monitors.FINDING_ACTIVITY, "vulns")
+    workspace = Workspace.scratch(spark, data_folder, "activity")
+    return _final_table(workspace, monitors.FINDING_ACTIVITY, monitors.track_finding_activity, "vulns")
 
 
 STREAM_FINDING_ACTIVITY_SQL = """
@@ -52,7 +54,9 @@ FROM vulns GROUP BY day
 
 def stream_page_labels(spark: SparkSession, data_folder: str) -> DataFrame:
     """The hosts that page rules relabel while saved pages arrive."""
-    return _final_table(spark, data_folder, monitors.track_page_labels, monitors.PAGE_LABELS, "page_sources")
+    workspace = Workspace.scratch(spark, data_folder, "page-labels")
+    job = partial(monitors.track_page_labels, rules=load_rules(workspace.estate.rule_files, PAGE_RULES))
+    return _final_table(workspace, monitors.PAGE_LABELS, job, "page_sources")
 
 
 STREAM_PAGE_LABELS_SQL = f"""
@@ -63,9 +67,8 @@ FROM {labelled_by_page_sql()} WHERE len(fired) > 0
 
 def stream_critical_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     """One alert per address and critical plugin, while findings and their links arrive separately."""
-    return _final_table(
-        spark, data_folder, monitors.track_critical_alerts, monitors.CRITICAL_ALERTS, "vulns", "vulns_refs"
-    )
+    workspace = Workspace.scratch(spark, data_folder, "alerts")
+    return _final_table(workspace, monitors.CRITICAL_ALERTS, monitors.track_critical_alerts, "vulns", "vulns_refs")
 
 
 STREAM_CRITICAL_ALERTS_SQL = f"""

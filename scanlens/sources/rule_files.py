@@ -150,7 +150,7 @@ def load_rules(rule_files: DataFrame, layout: RuleFormat, file_name: str | None
 
 
 def load_rule_book(rule_files: DataFrame) -> RuleBook:
-    """Both rule files in use. Jobs call this first, so that a bad file stops them before any write."""
+    """The rules of both files in use. Raises ``InvalidRules``."""
     return RuleBook(
         *together(
             rule_files.sparkSession,

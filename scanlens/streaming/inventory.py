@@ -11,14 +11,16 @@ from scanlens.sinks.snapshots import Snapshot
 from scanlens.streaming.runner import start
 
 
-def follow_exports(workspace: Workspace, scan_files: DataFrame, interval: str | None = None) -> StreamingQuery:
+def follow_exports(
+    workspace: Workspace, scan_files: DataFrame, interval: str | None = None, refresher: Refresher | None = None
+) -> StreamingQuery:
     """Merge each batch of exports and publish all five tables, refreshed, as one snapshot.
 
     Every merge goes on from the previous merge, not from its refreshed copy: a port that a refresh
     dropped as closed must still outrank an older export that shows it open. The outcome is therefore
-    the same for any batching and any order of arrival. Rules and saved pages are read at the start.
+    the same for any batching and any order of arrival. Rules and saved pages are read once.
     """
-    refresher = Refresher.load(workspace.estate, reused=True)
+    refresher = refresher or Refresher(workspace.estate, reused=True)
 
     def unrefreshed(name: str, saved: Snapshot) -> DataFrame:
         table = UNREFRESHED_TABLES.get(name, name)

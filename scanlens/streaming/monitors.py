@@ -17,6 +17,7 @@ from scanlens.operators.classify import matched_rules, page_matches, relabelled_
 from scanlens.operators.findings import plugin_links
 from scanlens.operators.joins import join_summary, union_all, with_addresses
 from scanlens.plans.workspace import Workspace
+from scanlens.rules import PageRule
 from scanlens.sinks.snapshots import Draft
 from scanlens.sources.nmap import parse_ports
 from scanlens.sources.rule_files import PAGE_RULES, load_rules
@@ -74,13 +75,16 @@ def track_new_open_ports(workspace: Workspace, scan_files: DataFrame, interval:
     return keep_current(new_sightings, workspace, NEW_OPEN_PORTS, update, interval)
 
 
-def track_page_labels(workspace: Workspace, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
+def track_page_labels(
+    workspace: Workspace, pages: DataFrame, interval: str | None = None, rules: Sequence[PageRule] | None = None
+) -> StreamingQuery:
     """The hosts that page rules relabel, given all pages so far.
 
     The state is the set of rules that match each address. When it grows, the address's hosts are
     labelled afresh from their stored values, so rule order decides and arrival order does not.
     """
-    rules = load_rules(workspace.estate.rule_files, PAGE_RULES)
+    if rules is None:
+        rules = load_rules(workspace.estate.rule_files, PAGE_RULES)
     hosts = workspace.table("hosts", workspace.latest())
 
     def update(matched: DataFrame, draft: Draft) -> None:
