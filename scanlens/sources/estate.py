@@ -11,6 +11,7 @@ from scanlens.functions.literals import constant_table
 from scanlens.inventory import INVENTORY_TABLES, Inventory
 from scanlens.schemas import SCHEMAS, column_types
 from scanlens.session import split_skewed_joins
+from scanlens.sources.drop_folder import read_drop_folder
 from scanlens.sources.files import is_packed, read_folder
 from scanlens.sources.tables import read_database_table, read_table
 
@@ -55,6 +56,8 @@ class Estate:
             return constant_table(self.spark, [], SCHEMAS[name])
         if name not in FILE_COLLECTIONS or is_packed(path):
             return read_table(self.spark, path, name, verify)
+        if name == "scan_files":
+            return read_drop_folder(self.spark, path)
         # A loose rule file tells its kind by the start of its name.
         kind = F.regexp_extract("file_name", "^(banner|page)", 1)
         return read_folder(self.spark, path).withColumn("kind", kind).select(*column_types(name))

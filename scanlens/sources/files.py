@@ -4,6 +4,8 @@ A collection of files is either a folder of loose files or a Parquet table with
 The packed form suits millions of small files, which are slow to list and to open.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from scanlens import storage
 from scanlens.functions.literals import constant_table
 from scanlens.schemas import SCHEMAS
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def is_packed(path: str) -> bool:
@@ -22,17 +24,22 @@ def _base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1).alias("file_name")
 
 
-def as_text(binary_files: DataFrame) -> DataFrame:
+def whole_files(load: Callable[..., DataFrame], folder: str, max_bytes: int | None = None) -> DataFrame:
+    """The non-empty files below ``folder`` as UTF-8 text. ``load`` is that of a batch or of a stream reader."""
+    files = load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    if max_bytes is not None:
+        files = files.where(F.col("length") <= max_bytes)
     body = F.make_valid_utf8(F.col("content").cast("string"))
-    return binary_files.select(_base_name("path"), F.col("modificationTime").alias("modified_at"), body.alias("body"))
+    return files.select(_base_name("path"), F.col("modificationTime").alias("modified_at"), body.alias("body"))
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder`` as UTF-8 text. A missing folder has no files."""
+def read_folder(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """Every file below ``folder``, or those of at most ``max_bytes``. A missing folder has no files."""
     if not storage.exists(spark, folder):
         return constant_table(spark, [], SCHEMAS["scan_files"])
-    files = as_text(spark.read.load(folder, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True))
     # Spark lists files of length zero but reads no row, and so no time, from them.
-    names = storage.input_files(files).select(_base_name(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))))
-    empty = names.join(files, "file_name", "left_anti")
-    return files.unionByName(empty.selectExpr("file_name", "timestamp_seconds(0) AS modified_at", "'' AS body"))
+    non_empty = whole_files(spark.read.load, folder)
+    names = storage.input_files(non_empty).select(_base_name(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))))
+    empty = names.join(non_empty, "file_name", "left_anti")
+    wanted = non_empty if max_bytes is None else whole_files(spark.read.load, folder, max_bytes)
+    return wanted.unionByName(empty.selectExpr("file_name", "timestamp_seconds(0) AS modified_at", "'' AS body"))

@@ -5,29 +5,33 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from scanlens.operators.partitioning import idle_cores
 from scanlens.plans.workspace import Workspace
 from scanlens.schemas import SCHEMAS, column_types
 from scanlens.session import settings, together
+from scanlens.sources.drop_folder import watch_drop_folder
 from scanlens.sources.estate import FILE_COLLECTIONS, Estate
-from scanlens.sources.files import BINARY_FILE_SCHEMA, as_text, is_packed
+from scanlens.sources.files import is_packed, whole_files
 
 
-def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+def _load(spark: SparkSession, files_per_batch: int, *source: str, **options) -> DataFrame:
     # By default the file source skips files that are a week older than the newest one it has seen.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True)
+    options = {"maxFileAge": "36500d", "recursiveFileLookup": True, **options}
+    return spark.readStream.load(*source, maxFilesPerTrigger=files_per_batch, **options)
 
 
 def watch(estate: Estate, table: str, files_per_batch: int) -> DataFrame:
     """The rows of ``table`` as a stream, from the Parquet or loose files that arrive in its folder."""
-    reader, folder = _reader(estate.spark, files_per_batch), estate.location(table)
+    load, folder = partial(_load, estate.spark, files_per_batch), estate.location(table)
     if folder is None:
         raise ValueError(f"No folder is given to watch for {table}.")
-    if table in FILE_COLLECTIONS and not is_packed(folder):
-        return as_text(reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA)).select(*column_types(table))
-    return reader.load(folder, "parquet", SCHEMAS[table])
+    if table not in FILE_COLLECTIONS or is_packed(folder):
+        return load(folder, "parquet", SCHEMAS[table])
+    if table == "scan_files":
+        return watch_drop_folder(load, folder)
+    return whole_files(load, folder).select(*column_types(table))
 
 
 def replay(workspace: Workspace, table: str, batches: int = 3) -> DataFrame:
@@ -42,7 +46,7 @@ def replay(workspace: Workspace, table: str, batches: int = 3) -> DataFrame:
             files = batches * math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
             split = split.publish({table: rows.repartition(files)})
         rows, folder = split.table(table), split.folder(table)
-    return _reader(workspace.spark, max(len(rows.inputFiles()) // batches, 1)).load(folder, "parquet", SCHEMAS[table])
+    return _load(workspace.spark, max(len(rows.inputFiles()) // batches, 1), folder, "parquet", SCHEMAS[table])
 
 
 def backfill(workspace: Workspace, job: Callable[..., StreamingQuery], *tables: str) -> None:

@@ -5,6 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from scanlens.schemas import column_types
+from scanlens.session import settings
+from scanlens.sources import drop_folder
 from scanlens.sources.estate import Estate
 from scanlens.sources.exports import audit_files, parse_observations
 from scanlens.sources.nessus import parse_items
@@ -64,6 +66,23 @@ def test_files_without_records_are_quarantined_and_other_endings_ignored(files):
     )
 
 
+def test_large_exports_are_read_in_parallel_pieces_with_the_same_records(spark, tables, tmp_path, monkeypatch):
+    for file in tables["scan_files"]:
+        drop_file(tmp_path / "drop", file["file_name"], file["body"])
+
+    def observations():
+        parsed = parse_observations(drop_folder.read_drop_folder(spark, str(tmp_path / "drop")))
+        return parsed.drop("file_name", "record_no", "fragment").toArrow()
+
+    whole = observations()
+    monkeypatch.setattr(drop_folder, "WHOLE_FILE_BYTES", 100)
+    names = drop_folder.read_drop_folder(spark, str(tmp_path / "drop")).select("file_name").toArrow()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}):
+        assert_rows(observations(), whole)
+        assert_rows(drop_folder.read_drop_folder(spark, str(tmp_path / "drop")).select("file_name"), names)
+    assert names.num_rows > 5 * len(tables["scan_files"])
+
+
 def test_well_formedness(files):
     statuses = {
         "<a/>": "ok",

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scanlens.operators.listings import finding_references
+from scanlens.sources import drop_folder
 from scanlens.streaming import monitors
 from scanlens.streaming.feeds import replay, watch
 from scanlens.streaming.inventory import follow_exports
@@ -47,6 +48,17 @@ def test_a_late_export_ranks_by_its_own_time_against_what_a_refresh_removed(work
     assert workspace.latest("archive").table("scan_files").count() == 2
 
 
+def test_a_watched_export_may_be_too_large_to_read_whole(workspace_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(drop_folder, "WHOLE_FILE_BYTES", 1000)
+    workspace = workspace_of({"scan_files": str(tmp_path / "drop")})
+    hosts = [nmap_host(f"10.0.0.{n}", nmap_port(22), ended=n) for n in range(20)]
+    drop_file(tmp_path / "drop", "small.xml", nmap_export(hosts[0]))
+    drop_file(tmp_path / "drop", "large.xml", nmap_export(*hosts[1:]))
+    catch_up(monitors.track_new_open_ports, workspace, "scan_files")
+    found = workspace.latest(monitors.NEW_OPEN_PORTS).table(monitors.NEW_OPEN_PORTS)
+    assert_rows(found.select("first_seen"), zip(map(at, range(20))))
+
+
 def test_findings_merged_batch_by_batch_equal_one_merge_of_everything(workspace_of, tables):
     workspace = workspace_of(**tables)
     follow_exports(workspace, replay(workspace, "scan_files", batches=2)).awaitTermination()
