@@ -82,6 +82,13 @@ def test_scratch_space_is_in_the_configured_shared_folder(spark):
     assert storage.scratch_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_single_machine_without_a_shared_folder_gets_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
