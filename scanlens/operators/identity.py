@@ -4,38 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlens.functions.text import ascii_lower
-from scanlens.operators.joins import join_summary
+from scanlens.operators.components import connected_components
+from scanlens.operators.joins import hot_keys, salted_join
 from scanlens.storage import write_scratch_table
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and a ``component`` label for every end of an undirected edge (``a``, ``b``).
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour that
-    comes first in an order that changes from pass to pass. The graph shrinks by a constant share each
-    time, so even a long chain takes only logarithmically many passes. The first pass goes by id, which
-    collapses a star around its smallest member at once.
-    """
-    edges = write_scratch_table(edges)
-    merges = []
-    while not merges or not edges.isEmpty():
-        rank = F.xxhash64("other", F.lit(len(merges))) if merges else F.col("other")
-        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        merged_into = neighbours.groupBy("node").agg(F.min_by("other", rank).alias("component"))
-        merges.append(merged_into)
-        for end in ("a", "b"):
-            edges = join_summary(edges, merged_into.withColumnRenamed("node", end), [end])
-            edges = edges.withColumn(end, F.col("component")).drop("component")
-        edges = write_scratch_table(
-            edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
-    labels = merges.pop()
-    for merged_into in reversed(merges):
-        later = labels.selectExpr("node AS component", "component AS final")
-        labels = join_summary(merged_into, later, ["component"], "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
-    return labels
+def _with_group(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their ``key``, each with the ``first`` id and the number of ``rows`` of its group."""
+    groups = rows.groupBy(key).agg(F.min("id").alias("first"), F.count("*").alias("rows"))
+    shared = write_scratch_table(groups.where("rows > 1"))
+    return salted_join(rows, shared, key, hot_keys(shared.select(key, "rows")))
 
 
 def asset_groups(hosts: DataFrame) -> DataFrame:
@@ -48,14 +26,13 @@ def asset_groups(hosts: DataFrame) -> DataFrame:
         hosts.unpivot("id", ["address", "mac", "name"], "kind", "value")
         .withColumn("value", ascii_lower(F.trim("value")))
         .where("value <> '' AND NOT (kind = 'name' AND value = 'localhost')")
+        .selectExpr("id", "concat(kind, '=', value) AS identifier")
     )
     # Each row is tied to the first row with its value: a star, not all pairs.
-    shared = identifiers.groupBy("kind", "value").agg(F.min("id").alias("first"), F.count("*").alias("rows"))
-    edges = join_summary(identifiers, shared.where("rows > 1"), ["kind", "value"]).where("id <> first")
-    members = write_scratch_table(connected_components(edges.selectExpr("first AS a", "id AS b")))
-    groups = members.groupBy("component").agg(F.min("node").alias("asset_id"), F.count("*").alias("group_size"))
+    edges = _with_group(identifiers, "identifier").where("id <> first").selectExpr("first AS a", "id AS b")
+    members = write_scratch_table(connected_components(edges).withColumnRenamed("node", "id"))
     return (
-        hosts.selectExpr("id AS node")
-        .join(join_summary(members, groups, ["component"]), "node", "left")
-        .selectExpr("node AS host_id", "coalesce(asset_id, node) AS asset_id", "coalesce(group_size, 1) AS group_size")
+        hosts.select("id")
+        .join(_with_group(members, "component"), "id", "left")
+        .selectExpr("id AS host_id", "coalesce(first, id) AS asset_id", "coalesce(rows, 1) AS group_size")
     )

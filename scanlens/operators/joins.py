@@ -1,8 +1,46 @@
 """Joins and unions that many operators need."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_HOT_ROWS = 128
+_HOT_KEYS = 1000
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A column name that starts with ``stem`` and that ``rows`` does not have."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
+def hot_keys(sizes: DataFrame) -> list[int]:
+    """Hashes of the largest keys of a two-column table of keys and their row counts.
+
+    A key that is left out has few rows, or less than a thousandth of all rows.
+    """
+    largest = sizes.toDF("key", "size").where(f"size > {_HOT_ROWS}").orderBy(F.desc("size")).limit(_HOT_KEYS)
+    return [row[0] for row in largest.select(F.xxhash64("key")).collect()]
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, key: str, hot: list[int], how: str = "inner", spread_by: Column | str = "*"
+) -> DataFrame:
+    """An inner or left join on ``key`` in which no task gets all ``rows`` of a key from ``hot_keys``.
+
+    Such rows are dealt over all partitions by the hash of ``spread_by``, and their partners in ``other``
+    are repeated in each. ``hot`` affects only the balance, never the result.
+    """
+    if not hot:
+        return rows.join(other, key, how)
+    salt = unused_name(rows, "_salt")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.expr(f"IF(xxhash64({key}) IN ({', '.join(f'{value}L' for value in hot)}), {partitions}, 1)")
+    dealt = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
+    repeated = other.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [key, salt], how).drop(salt)
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate with one row per key; null keys match each other.

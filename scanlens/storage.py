@@ -34,13 +34,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for loops with joins: Spark then knows the real size of the result.
+    """Like ``materialize``, as Parquet: readers can skip columns, and Spark knows the real size of the result.
 
-    A checkpoint inherits the size estimate of its plan, which would be multiplied in every pass until
-    planning itself grinds to a halt.
+    A checkpoint inherits the size estimate of its plan, which a loop with joins would multiply in every
+    pass until planning itself grinds to a halt. The table lasts as long as the application.
     """
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
+    file_system, location = _resolve(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
