@@ -7,9 +7,11 @@ their ordered thresholds. Features count once per text, so a long harmless text
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ STEM_LETTERS = (4, 6)
 # Half way between harmless and the mildest grade.
 MAX_SEVERITY = 0.5
 
-_FLUSH_FEATURES = 1 << 21
+_CHUNKS_PER_TALLY = 32
 # A feature's hash leaves its lowest bits free for the number of a text within its chunk.
 _TEXT_BITS = np.uint64((1 << 20) - 1)
 _SWEEPS = 100
@@ -69,36 +71,26 @@ class SeverityModel:
 
 
 def _tally_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per feature, a partition's number of texts with it and the sum of their grades."""
-
-    def summed(parts: list[np.ndarray], grades: list[np.ndarray]) -> pa.RecordBatch:
-        encoded = pa.array(np.concatenate(parts).view(np.int64)).dictionary_encode()
-        places = encoded.indices.to_numpy()
-        sums = {"texts": np.bincount(places), "grades": np.bincount(places, np.concatenate(grades)).astype(float)}
-        return pa.record_batch({"feature": encoded.dictionary, **sums})
-
-    parts, grades = [], []
+    """Partial counts of the texts of each grade that have a feature."""
     for batch in batches:
-        remaining = batch["grade"].to_numpy()
-        for chunk in text_chunks(batch["text"]):
-            owners, hashes = _features(chunk)
-            pairs, _ = np.unique(hashes | owners.view(np.uint64), return_counts=True)
-            parts.append(pairs & ~_TEXT_BITS)
-            grades.append(remaining[pairs & _TEXT_BITS])
-            remaining = remaining[len(chunk) :]
-            if sum(map(len, parts)) > _FLUSH_FEATURES:
-                yield summed(parts, grades)
-                parts, grades = [], []
-    if parts:
-        yield summed(parts, grades)
-
-
-def _screen(examples: DataFrame, mean: float, deviation: float, max_features: int) -> np.ndarray:
-    """The features whose texts' mean grade differs most from that of all, by over two standard errors."""
-    tallies = examples.mapInArrow(_tally_features, "feature bigint, texts bigint, grades double")
-    totals = tallies.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("grades").alias("grades"))
-    effect = F.abs(F.col("grades") / F.col("texts") - mean) - 2 * deviation / F.sqrt("texts")
-    strongest = totals.where((F.col("texts") > 1) & (effect > 0)).orderBy(effect.desc(), "feature").limit(max_features)
+        for grade in batch["grade"].unique():
+            for chunks in batched(text_chunks(batch["text"].filter(pc.equal(batch["grade"], grade))), _CHUNKS_PER_TALLY):
+                pairs = (pc.unique(hashes | owners.view(np.uint64)) for owners, hashes in map(_features, chunks))
+                features, texts = np.unique(np.concatenate(list(pairs)) & ~_TEXT_BITS, return_counts=True)
+                grades = pa.repeat(grade, len(texts))
+                yield pa.record_batch({"feature": features.view(np.int64), "grade": grades, "texts": texts})
+
+
+def _screen(examples: DataFrame, texts_by_grade: dict[int, int], max_features: int) -> np.ndarray:
+    """The features that shift the share of texts above some threshold most, and by over two standard errors."""
+    texts, shifts = F.sum("texts"), []
+    for threshold in sorted(texts_by_grade)[:-1]:
+        usual = sum(n for grade, n in texts_by_grade.items() if grade > threshold) / sum(texts_by_grade.values())
+        share = F.expr(f"sum(IF(grade > {threshold}, texts, 0))") / texts
+        shifts.append(F.abs(share - usual) - 2 * F.sqrt(usual * (1 - usual) / texts))
+    tallies = examples.mapInArrow(_tally_features, "feature bigint, grade int, texts bigint")
+    totals = tallies.groupBy("feature").agg(texts.alias("texts"), F.array_max(F.array(*shifts)).alias("shift"))
+    strongest = totals.where("texts > 1 AND shift > 0").orderBy(F.desc("shift"), "feature").limit(max_features)
     return strongest.select("feature").toArrow()["feature"].to_numpy().view(np.uint64)
 
 
@@ -170,11 +162,11 @@ def train_severity_model(
     graded = labels.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
     sample = write_scratch_table(graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    mean, deviation = examples.agg(F.avg("grade"), F.stddev_pop("grade")).first()
-    if not deviation:
+    texts_by_grade = dict(examples.groupBy("grade").count().collect()) or {0: 0}
+    if len(texts_by_grade) == 1:
         nothing = SortedHashes(np.zeros(0, np.uint64), np.arange(0))
-        return SeverityModel(nothing, np.zeros(0), np.zeros(0), np.array([mean or 0], np.int32))
-    hashes = _screen(examples.drop("doc_id"), mean, deviation, max_features)
+        return SeverityModel(nothing, np.zeros(0), np.zeros(0), np.array(list(texts_by_grade), np.int32))
+    hashes = _screen(examples.drop("doc_id"), texts_by_grade, max_features)
     vocabulary = SortedHashes(hashes, np.arange(len(hashes)))
 
     @F.arrow_udf("array<int>")
