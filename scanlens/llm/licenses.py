@@ -63,7 +63,7 @@ def _beats(winner: Column, loser: Column) -> Column:
         return (outer.first_word <= inner.first_word) & (inner.last_word <= outer.last_word)
 
     overlap = (winner.first_word <= loser.last_word) & (loser.first_word <= winner.last_word)
-    ranks_higher = (winner.priority > loser.priority) | ((winner.priority == loser.priority) & (winner.rule < loser.rule))
+    ranks_higher = F.array(-winner.priority, winner.rule) < F.array(-loser.priority, loser.rule)
     nested = contains(winner, loser) != contains(loser, winner)
     return overlap & F.when(nested, contains(winner, loser)).otherwise(ranks_higher)
 
@@ -102,7 +102,10 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     def scan(words: Column) -> Column:
         def gated(present: Column) -> Column:
-            chosen = F.filter(all_rules, lambda rule: F.forall(rule.keywords, lambda word: F.array_contains(present, word)))
+            def has_keywords(rule: Column) -> Column:
+                return F.forall(rule.keywords, lambda word: F.array_contains(present, word))
+
+            chosen = F.filter(all_rules, has_keywords)
             run = let(chosen, lambda rules: F.when(F.size(rules) > 0, let(_detect(words, rules), _resolve)))
             return F.coalesce(F.when(F.size(present) > 0, run), F.array())
 

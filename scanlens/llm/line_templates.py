@@ -96,7 +96,8 @@ def _frequent(rows: DataFrame, key: str, least: int) -> DataFrame:
 def _recurring(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """A row per line and recurring template that it follows."""
     keyed = docs.select(document_key().alias("key"), "text")
-    schema = f"key {keyed.schema['key'].dataType.simpleString()}, line_no int, leaf bigint, fields array<int>, fixed int"
+    key_type = dict(keyed.dtypes)["key"]
+    schema = f"key {key_type}, line_no int, leaf bigint, fields array<int>, fixed int"
     lines = write_scratch_table(keyed.mapInArrow(tree.parse_batches, schema))
     # A template cannot be more frequent than its leaf, nor than any of its fixed fields.
     lines = write_scratch_table(_frequent(lines, "leaf", tree.min_documents).drop("count"))

@@ -35,12 +35,13 @@ _ASSIGNS = r"[^\p{L}\p{N}\n=:]{0,4}+[=:][^\p{L}\p{N}\n]{0,6}+"
 _VALUE = r"""[^\s"',;&<>]"""
 # After a colon, a bare word without digits is more likely prose than a secret.
 _NOT_PROSE = rf"""(?:(?<=["'=]|= )|(?={_VALUE}{{0,64}}\d))"""
+_ANNOUNCES_SECRET = rf"(?:{_SECRET_LABEL}{_ASSIGNS}|Bearer ){_NOT_PROSE}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"\p{XDigit}"
 
 # In order of precedence.
 KINDS = (
-    Kind("secret", rf"(?:{_SECRET_LABEL}{_ASSIGNS}|Bearer ){_NOT_PROSE}{_KEY_PREFIX}?", rf"{_VALUE}{{5,}}[\p{{L}}\p{{N}}]"),
+    Kind("secret", rf"{_ANNOUNCES_SECRET}{_KEY_PREFIX}?", rf"{_VALUE}{{5,}}[\p{{L}}\p{{N}}]"),
     Kind("secret", _KEY_PREFIX, r"[\w-]{15,}[A-Za-z0-9]"),
     Kind("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}", r"\p{L}{2,24}"),
     Kind("iban", "[A-Z]{2}", r"\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?"),

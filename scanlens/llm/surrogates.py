@@ -175,8 +175,8 @@ def _render(layout: Column, filling: Column) -> Column:
         def piece(slot: Column, place: Column) -> Column:
             width = F.when(place == F.size(slots) - 1, F.length(filling)).otherwise(1)
             drawn = F.substr(filling, place + 1, width)
-            capital = slot.contains("X")
-            return F.when(capital, F.replace(slot, F.lit("X"), F.upper(drawn))).otherwise(F.replace(slot, F.lit("x"), drawn))
+            cased = F.when(slot.contains("X"), F.upper(drawn)).otherwise(drawn)
+            return F.replace(F.lower(slot), F.lit("x"), cased)
 
         return F.array_join(F.transform(slots, piece), "")
 
@@ -198,7 +198,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     entities = write_scratch_table(
         mentions.where("template <> ''").groupBy("identity", "kind", "issuer", "ending", "real", "template").count()
     )
-    filled = salted_join(mentions, _assign(entities, key), "identity", hot_keys(entities.select("identity", "count")), "left")
+    widespread = hot_keys(entities.select("identity", "count"))
+    filled = salted_join(mentions, _assign(entities, key), "identity", widespread, "left")
     surrogate = F.concat("lead", _render(F.col("layout"), F.col("filling")), "tail").alias("surrogate")
     in_order = F.sort_array(F.collect_set(F.struct("number", "part", "kind", surrogate)))
 

@@ -74,7 +74,8 @@ def _tally_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Partial counts of the texts of each grade that have a feature."""
     for batch in batches:
         for grade in batch["grade"].unique():
-            for chunks in batched(text_chunks(batch["text"].filter(pc.equal(batch["grade"], grade))), _CHUNKS_PER_TALLY):
+            of_grade = batch["text"].filter(pc.equal(batch["grade"], grade))
+            for chunks in batched(text_chunks(of_grade), _CHUNKS_PER_TALLY):
                 pairs = (pc.unique(hashes | owners.view(np.uint64)) for owners, hashes in map(_features, chunks))
                 features, texts = np.unique(np.concatenate(list(pairs)) & ~_TEXT_BITS, return_counts=True)
                 grades = pa.repeat(grade, len(texts))

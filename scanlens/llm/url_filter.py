@@ -109,9 +109,13 @@ def _probed(names: list[str], longest_key: int) -> Column:
                 for host, path in zip(hosts.to_pylist(), paths.to_pylist())
             ]
             entries = look_up(shards, list({key for keys in candidates for key in keys}))
-            rules = {key: (key.replace(_JOINT, ""), entry["verdict"]) for key, entry in entries.items() if entry["verdict"]}
-            longest = [rules.get(max(filter(rules.get, keys), key=len, default=None)) for keys in candidates]
-            yield pa.array([rule or (None, None) for rule in longest], pa.struct({"rule": "string", "verdict": "string"}))
+            verdicts = {key: entry["verdict"] for key, entry in entries.items()}
+            longest = [max(filter(verdicts.get, keys), key=len, default=None) for keys in candidates]
+            columns = {
+                "rule": pc.replace_substring(pa.array(longest, pa.string()), _JOINT, ""),
+                "verdict": pa.array(map(verdicts.get, longest), pa.string()),
+            }
+            yield pa.record_batch(columns).to_struct_array()
 
     return probe("host", "path")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 SCHEMA = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
 
 # Names that the operators use for their own working columns.
-WORKING_NAMES = "_key _VALUE _record _place _salt _source _law _count _first _matches _found _parts key count a.b".split()
+WORKING_NAMES = "_key _VALUE _record _place _salt _source _law _count _first _matches _found _parts key a.b".split()
 
 
 def prose(seed: int, words: int = 60, letters: str = "bdfgklmnprst") -> str:

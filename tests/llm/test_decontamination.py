@@ -38,7 +38,9 @@ def test_matches_equal_those_of_every_item_against_every_text(spark):
             place = rng.randrange(len(words))
             words[place : place + rng.randrange(2)] = rng.choices(vocabulary, k=rng.randrange(2))
         texts.append(rng.choices(vocabulary, k=rng.randrange(9)) + words + rng.choices(vocabulary, k=rng.randrange(9)))
-    distances = {(t, i): plain_closest_end(item, text)[0] for t, text in enumerate(texts) for i, item in enumerate(items)}
+    distances = {
+        (t, i): plain_closest_end(item, text)[0] for t, text in enumerate(texts) for i, item in enumerate(items)
+    }
     expected = [(t, i, edits) for (t, i), edits in distances.items() if edits <= len(items[i]) // 5]
     assert len(expected) > 40
     docs, listed = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))

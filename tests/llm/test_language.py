@@ -50,7 +50,9 @@ def test_cross_entropies_equal_the_definition(identifier):
     bits, _ = identifier.cross_entropies(pa.array(texts))
     training = {lang: [text for _, text, label in LABELLED if label == lang] for lang in identifier.models}
     assert list(training) == sorted(LETTERS)
-    assert bits == pytest.approx(np.array([[plain_cross_entropy(seen, text) for seen in training.values()] for text in texts]))
+    assert bits == pytest.approx(
+        np.array([[plain_cross_entropy(seen, text) for seen in training.values()] for text in texts])
+    )
 
 
 def test_new_texts_are_identified_and_foreign_ones_rejected(identifier):
@@ -94,7 +96,9 @@ def test_bounded_models_still_tell_languages_apart(spark):
 
 def test_held_out_accuracy_on_the_sample_documents(spark, data_root):
     folder = data_root / "sf0.01"
-    found = queries.document_languages(spark, str(folder)).join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
+    found = queries.document_languages(spark, str(folder)).join(
+        spark.read.parquet(f"{folder}/documents.parquet"), "doc_id"
+    )
     held_out = records(found.where("held_out").select("lang", "lang_pred", "score"))
     assert sum(row["lang"] == row["lang_pred"] for row in held_out) >= 0.98 * len(held_out) > 100
     assert all(0 <= row["score"] <= 1 for row in held_out)

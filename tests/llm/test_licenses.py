@@ -63,7 +63,9 @@ def test_suppression_equals_that_of_all_pairs(spark):
             for number, phrase in enumerate(phrases)
             for match in re.finditer(phrase, row["text"])
         )
-        found = [(each["first_word"], each["last_word"], each["rule"], each["suppressed"]) for each in row["detections"]]
+        found = [
+            (each["first_word"], each["last_word"], each["rule"], each["suppressed"]) for each in row["detections"]
+        ]
         assert found == [(*match, any(beats(other, match) for other in matches)) for match in matches]
 
 

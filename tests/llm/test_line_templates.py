@@ -31,7 +31,9 @@ def test_recurring_templates_go_and_all_else_stays(spark):
         return text and "\n".join(line for number, line in enumerate(text.split("\n")) if number not in dropped)
 
     result = drop_recurring_lines(documents(spark, [row[:2] for row in rows], "dropped"), report="dropped").toArrow()
-    assert_rows(result.select(["doc_id", "text", "dropped"]), [(n, cleaned(text, gone), gone) for n, text, gone in rows])
+    assert_rows(
+        result.select(["doc_id", "text", "dropped"]), [(n, cleaned(text, gone), gone) for n, text, gone in rows]
+    )
     assert has_extras(records(result))
 
 
@@ -44,7 +46,12 @@ def test_the_first_document_and_its_copies_can_keep_a_line(spark):
 
 
 def test_lines_of_one_template_are_reported_under_one_id(spark):
-    texts = ["user logged in as ann", "intro\nuser logged in as bob", "user signed in as cy", "user logged in as dee too"]
+    texts = [
+        "user logged in as ann",
+        "intro\nuser logged in as bob",
+        "user signed in as cy",
+        "user logged in as dee too",
+    ]
     found = records(recurring_lines(documents(spark, enumerate(texts)), TemplateTree(min_documents=2)))
     assert sorted((row["doc_id"], row["line_no"], row["documents"]) for row in found) == [(0, 0, 2), (1, 1, 2)]
     assert found[0]["template_id"] == found[1]["template_id"]

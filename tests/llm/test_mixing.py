@@ -21,7 +21,9 @@ def test_sources_reach_their_weights_with_poisson_counts_in_a_global_shuffle(spa
     for count, times in Counter(copies[n] for n in range(9000)).items():
         likely = 9000 * math.exp(-5 / 3) * (5 / 3) ** count / math.factorial(count)
         assert abs(times - likely) < 4 * math.sqrt(likely) + 2
-    assert {(row["doc_id"], row["copy_no"]) for row in mixed} == {(n, copy) for n in copies for copy in range(copies[n])}
+    assert {(row["doc_id"], row["copy_no"]) for row in mixed} == {
+        (n, copy) for n in copies for copy in range(copies[n])
+    }
     assert mixed == sorted(mixed, key=lambda row: row["shuffle_key"])
 
     monkeypatch.setattr(mixing, "_BROADCAST_STEPS", 0)

@@ -20,7 +20,11 @@ def test_url_verdicts_equal_their_sql(spark, data_root):
 
 def test_base_license_phrases_are_all_reported(spark, data_root, tmp_path, capsys):
     texts = pq.read_table(data_root / "sf0.01/documents.parquet")["text"].to_pylist()
-    texts += [None, "cc by nc CC-BY-NC-SA under the MIT license, Apache License version 2", "apache license version 20 écc by nc"]
+    texts += [
+        None,
+        "cc by nc CC-BY-NC-SA under the MIT license, Apache License version 2",
+        "apache license version 20 écc by nc",
+    ]
     pq.write_table(table_of(enumerate(texts)), tmp_path / "documents.parquet")
     phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
     scanned = queries.document_licenses(spark, str(tmp_path))
@@ -32,7 +36,13 @@ def test_base_license_phrases_are_all_reported(spark, data_root, tmp_path, capsy
             for place in range(len(words))
             if words[place : place + phrase.count(" ") + 1] == phrase.encode().split()
         }
-        base = (len(words), len(found), min(found, default=None), max(found, default=None), ",".join(sorted({*found.values()})))
+        base = (
+            len(words),
+            len(found),
+            min(found, default=None),
+            max(found, default=None),
+            ",".join(sorted({*found.values()})),
+        )
         assert tuple(row.values())[1:6] == base and {*found.values()} <= {*row["labels"].split(",")}
     scanned.explain()
     assert "Python" not in capsys.readouterr().out

@@ -37,7 +37,9 @@ def test_groups_equal_those_of_all_pairs(spark, expected):
     sizes = [first for *_, first in expected]
     assert 4 < len({(first, value) for *_, value, first in expected}) - len(set(sizes))
     groups = simhash.near_duplicate_groups(documents(spark, [row[:2] for row in expected], "fingerprint"))
-    assert_rows(groups, [(doc_id, value, expected[first][0], sizes.count(first)) for doc_id, _, value, first in expected])
+    assert_rows(
+        groups, [(doc_id, value, expected[first][0], sizes.count(first)) for doc_id, _, value, first in expected]
+    )
 
 
 def test_one_unchanged_row_of_each_group_stays(spark, expected):
@@ -51,7 +53,9 @@ def test_crowded_buckets_lose_no_link_and_give_no_pairs(spark, monkeypatch):
     monkeypatch.setattr(simhash, "_SLICE", 100)
     rng = random.Random(1)
     centres = [rng.getrandbits(64) - 2**63 for _ in range(2)]
-    prints = sorted({rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(24), rng.randrange(9))) for _ in range(700)})
+    prints = sorted(
+        {rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(24), rng.randrange(9))) for _ in range(700)}
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
         links = simhash.spanning_links(spark.createDataFrame(pa.table({"fingerprint": prints}))).collect()
     edges = {frozenset(link) for link in links}

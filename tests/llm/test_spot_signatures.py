@@ -41,7 +41,9 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark):
         (None, ""),
         ("?!", "!?"),
     ]
-    signed = documents(spark, [(0, *pair) for pair in pairs]).select(spot_signatures("text"), spot_signatures("lang")).toDF("a", "b")
+    signed = documents(spark, [(0, *pair) for pair in pairs]).select(
+        spot_signatures("text"), spot_signatures("lang")
+    ).toDF("a", "b")
     found = signed.select(likeness("a", "b"), likeness("a", "b", 0.5), fingerprint("a") == fingerprint("b")).collect()
     wanted = [jaccard(*map(plain_signatures, pair)) for pair in pairs]
     assert found == [(value, value * (value >= 0.5), value == 1) for value in wanted] and wanted[0] == 1

@@ -30,7 +30,9 @@ def model(spark):
     odd_labels = [(None, 5), (3, None), (77777, 1), (5, 0)]
     texts = [(n, text) for n, text, _ in rows]
     return train_severity_model(
-        documents(spark, texts + texts[:3] + ODD_ROWS), labels(spark, [(n, g) for n, _, g in rows] + odd_labels + [(901, 0)])
+        documents(spark, texts + texts[:3] + ODD_ROWS), labels(
+            spark, [(n, g) for n, _, g in rows] + odd_labels + [(901, 0)]
+        )
     )
 
 
@@ -55,7 +57,9 @@ def test_odd_rows(spark, model):
     assert score_severity(documents(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize(("given", "max_examples", "expected"), [([], 9, {0}), ([(1, 2)], 9, {2}), ([(1, 1), (2, 3)], 1, {1, 3})])
+@pytest.mark.parametrize(
+    ("given", "max_examples", "expected"), [([], 9, {0}), ([(1, 2)], 9, {2}), ([(1, 1), (2, 3)], 1, {1, 3})]
+)
 def test_a_sample_with_one_grade_or_none_gives_a_constant(spark, given, max_examples, expected):
     constant = train_severity_model(documents(spark, [(1, "a"), (2, "b")]), labels(spark, given), max_examples)
     (severity,) = set(constant.predict(pa.array(["a", "b", None])).field("severity").to_pylist())

@@ -15,7 +15,9 @@ from tests.support import assert_rows, records
 def judged(spark, urls: list, rules: list[tuple], **options):
     pages = with_extras(constant_table(spark, [{"url": url} for url in urls], "url string"), "host", "verdict")
     listed = [dict(zip(("host", "path", "verdict"), rule)) for rule in rules]
-    return url_filter.judge_urls(pages, constant_table(spark, listed, "host string, path string, verdict string"), **options)
+    return url_filter.judge_urls(
+        pages, constant_table(spark, listed, "host string, path string, verdict string"), **options
+    )
 
 
 def plain_verdict(url: str | None, rules: list[tuple]) -> tuple:
@@ -43,10 +45,28 @@ def test_verdicts_equal_those_of_every_rule_against_every_url(spark, monkeypatch
         return rng.choice(["", "/" + "".join(rng.choices("x/é", k=rng.randrange(4)))])
 
     rules = [(host(), path(), rng.choice(["allow", "block"])) for _ in range(70)]
-    rules += [("t", "/", "allow"), ("t", "/", "block"), ("u", "/xy", "block"), ("a.u", "/", "allow"), ("v", None, "block")]
+    rules += [
+        ("t", "/", "allow"),
+        ("t", "/", "block"),
+        ("u", "/xy", "block"),
+        ("a.u", "/", "allow"),
+        ("v", None, "block"),
+    ]
     rules += [(None, "/", "block"), ("", "", "block"), ("w", "/", None), rules[0]]
     urls = [f"https://{host()}{path()}{rng.choice(['', '?q=/x', '#/x'])}" for _ in range(300)]
-    urls += [None, "", "a.b/x", "://", "x://t/", "x://a.u/xy", "x://w/", "x://É", "x://nov", "x://v:80/", "x://v?y://t/"]
+    urls += [
+        None,
+        "",
+        "a.b/x",
+        "://",
+        "x://t/",
+        "x://a.u/xy",
+        "x://w/",
+        "x://É",
+        "x://nov",
+        "x://v:80/",
+        "x://v?y://t/",
+    ]
     urls += [urls[0], "x://" + "a." * 2000 + "v/" + "x" * 100_000]
     found = judged(spark, urls, rules, max_index_bytes=max_index_bytes).toArrow()
     assert_rows(found.select(["url", "host", "path", "rule", "verdict"]), [plain_verdict(url, rules) for url in urls])
