@@ -38,7 +38,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of close fingerprints; null and empty texts are one group."""
+    """Keep the smallest id of each group of close fingerprints. Null and empty texts form one group."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
