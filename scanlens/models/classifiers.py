@@ -3,22 +3,26 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlens.checks import CRITICAL_PLUGIN_IDS
-from scanlens.functions.literals import constant
 from scanlens.inventory import Inventory
 from scanlens.models.features import IS_LABELLED, SPLIT_BY_ID, hashed, token_vectorizer, with_service_tokens
 from scanlens.operators.findings import findings_of_plugins
+from scanlens.operators.joins import hot_keys, join_summary, salted_join
 from scanlens.operators.summaries import findings_per_host
+from scanlens.storage import write_scratch_table
 
-# Labels are free text. The most common ones become classes, which bounds the size of the model.
-_MAX_CLASSES = 256
+# How many tokens' worth of weight the rates in the whole estate have within one label.
+_PRIOR_TOKENS = 20
+# Logarithms are stored as whole multiples of this unit, so that their sum does not depend on the order of rows.
+_LOG_UNIT = 1e-9
+# Every host has this token. It makes the most common label a candidate even if nothing else is known.
+_ANY_HOST = -1
 
 # The L2 penalty on the summed loss, so that it fades as the number of training hosts grows.
 _PENALTY = 10.0
@@ -30,29 +34,47 @@ def os_examples(hosts: DataFrame, services: DataFrame) -> DataFrame:
     return with_service_tokens(hosts, services).selectExpr("host_id", split, "os_name", "tokens")
 
 
-def fit_os_model(examples: DataFrame) -> PipelineModel | None:
-    """Naive Bayes, which takes one pass and shrugs off some wrong labels. ``None`` without training hosts."""
+def fit_os_model(examples: DataFrame) -> DataFrame:
+    """Naive Bayes as a table, with a row for each ``token`` and ``os_name`` that occur together in training.
+
+    It takes one pass, shrugs off some wrong labels and holds any number of labels. A label's score for a host
+    is its ``prior``, plus its ``unseen`` for each of the host's tokens, plus the ``weight`` of those it has seen.
+    """
     train = examples.where("split = 'train'")
-    ranked = train.groupBy("os_name").count().orderBy(F.desc("count"), "os_name")
-    labels = [row.os_name for row in ranked.take(_MAX_CLASSES)]
-    if not labels:
-        return None
-    indexed = train.withColumn("class", F.array_position(constant(labels, "array<string>"), F.col("os_name")) - 1)
-    stages = [
-        token_vectorizer(),
-        NaiveBayes(labelCol="class", smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_os", labels=labels),
-    ]
-    return Pipeline(stages=stages).fit(indexed.where("class >= 0"))
-
-
-def predict_os(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
-    """``predicted_os`` and its ``confidence`` for every example; both are null without a model."""
-    known = ["host_id", "split", "os_name"]
-    if model is None:
-        return examples.selectExpr(*known, "CAST(NULL AS string) AS predicted_os", "CAST(NULL AS double) AS confidence")
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(examples).select(*known, "predicted_os", confidence)
+    sizes = F.count("*").alias("hosts"), F.expr("sum(size(tokens)) AS tokens")
+    labels = write_scratch_table(train.groupBy("os_name").agg(*sizes))
+    all_tokens = labels.agg(F.sum("tokens")).first()[0] or 1
+    counts = train.selectExpr("os_name", "explode(tokens) AS token").groupBy("token", "os_name").count()
+    expected = _PRIOR_TOKENS * F.sum("count").over(Window.partitionBy("token")) / all_tokens
+    weights = counts.select("token", "os_name", F.log1p(F.col("count") / expected).alias("weight"))
+    commonest = labels.orderBy(F.desc("hosts"), "os_name").limit(1)
+    fallback = commonest.selectExpr(f"{_ANY_HOST} AS token", "os_name", "0D AS weight")
+    logarithms = {"weight": "weight", "prior": "ln(hosts)", "unseen": f"-log1p(tokens / {_PRIOR_TOKENS})"}
+    in_units = (f"bigint({value} / {_LOG_UNIT}D) AS {name}" for name, value in logarithms.items())
+    return weights.unionByName(fallback).join(labels, "os_name").selectExpr("token", "os_name", *in_units)
+
+
+def predict_os(model: DataFrame, examples: DataFrame) -> DataFrame:
+    """``predicted_os`` and its ``confidence`` for every example; both are null if the model is empty.
+
+    Each distinct set of tokens is scored once, against the labels that have seen any of them.
+    """
+    profiled = examples.withColumn("profile", F.expr("unhex(md5(string(sort_array(tokens))))"))
+    profiles = write_scratch_table(profiled.selectExpr("profile", "sort_array(tokens) AS tokens").distinct())
+    every_token = f"explode(array_append(tokens, {_ANY_HOST})) AS token"
+    entries = profiles.selectExpr("profile", "size(tokens) AS size", every_token)
+    scores = (
+        salted_join(entries, model, "token", hot_keys(entries.groupBy("token").count()))
+        .groupBy("profile", "os_name")
+        .agg(F.expr("max(prior + size * unseen) + sum(weight) AS score"))
+        .withColumn("odds", F.exp((F.col("score") - F.max("score").over(Window.partitionBy("profile"))) * _LOG_UNIT))
+    )
+    best = scores.groupBy("profile").agg(
+        F.expr("min_by(os_name, struct(-score, os_name)) AS predicted_os"),
+        F.expr("1 / double(sum(CAST(odds AS decimal(18, 12)))) AS confidence"),
+    )
+    predicted = join_summary(profiled, best, ["profile"], "left")
+    return predicted.select("host_id", "split", "os_name", "predicted_os", "confidence")
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:

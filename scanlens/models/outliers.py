@@ -1,44 +1,45 @@
 """Score hosts that do not look like their neighbours or like their label.
 
-A trait is an open port, the product in a banner, or the first word of a page title. A trait's surprise
-is the negative binary logarithm of its rate among a host's peers, the host itself left out. In a small
-peer group that rate leans on the rate in the whole estate.
+A trait is an open port, or a word anywhere in a banner or a saved page. A trait's surprise is the
+negative binary logarithm of its rate among a host's peers, the host itself left out. In a small peer
+group that rate leans on the rate in the whole estate. Ports, banners and pages weigh the same in a
+score, however many traits each of them gives.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlens.functions.network import dotted_quads, subnet
-from scanlens.functions.text import ascii_lower
 from scanlens.models.features import IS_LABELLED, open_services
 from scanlens.operators.joins import join_summary
-from scanlens.storage import materialize
+from scanlens.operators.partitioning import spread
+from scanlens.storage import write_scratch_table
 
 # How many peers' worth of weight the estate-wide rate has in a peer group.
 _PRIOR_PEERS = 5
 
 
+def _words(text: str) -> Column:
+    """The distinct words of a whole text; a very long one counts as several."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]{1,64}"), 0))
+
+
 def _service_traits(placed: DataFrame, services: DataFrame) -> DataFrame:
-    product = r"nullif(regexp_extract(info, '^\\s*(\\p{L}+)', 1), '')"
-    return (
-        open_services(services)
-        .selectExpr("host_id", f"explode(array('port ' || port || '/' || proto, 'banner ' || {product})) AS trait")
-        .where("trait IS NOT NULL")
-        .distinct()
-        .join(placed, "host_id")
-        .selectExpr("'services' AS source", "host_id AS member", "subnet", "label", "trait")
-    )
+    live = open_services(services)
+    ports = live.selectExpr("host_id", "'port' AS source", "concat_ws('/', string(port), proto) AS value")
+    words = live.select("host_id", F.lit("banner").alias("source"), F.explode(_words("info")).alias("value"))
+    traits = ports.unionByName(words).distinct().join(placed, "host_id")
+    return traits.selectExpr("source", "host_id AS member", "subnet", "label", "source || ' ' || value AS trait")
 
 
 def _page_traits(sites: DataFrame, pages: DataFrame) -> DataFrame:
-    title_word = F.regexp_extract("body", r"(?i)<title[^<>]*+>\s*+(\p{L}+)", 1)
     return (
-        pages.select("file_name", F.explode(F.array(title_word)).alias("word"))
-        .where("word <> ''")
-        .select(F.explode(dotted_quads("file_name")).alias("address"), ascii_lower("word").alias("word"))
+        spread(pages)
+        .select(F.explode(dotted_quads("file_name")).alias("address"), "body")
+        .select("address", F.explode(_words("body")).alias("word"))
         .distinct()
         .join(sites, "address")
-        .selectExpr("'pages' AS source", "site AS member", "subnet", "label", "'page ' || word AS trait")
+        .selectExpr("'page' AS source", "site AS member", "subnet", "label", "'page ' || word AS trait")
     )
 
 
@@ -78,27 +79,27 @@ def unusual_hosts(hosts: DataFrame, services: DataFrame, pages: DataFrame) -> Da
     # Pages belong to an address. They are rated once per site, an address under one label, however many
     # host rows share it.
     sites = placed.groupBy("address", "subnet", "label").agg(F.min("host_id").alias("site"))
-    traits = materialize(_service_traits(placed, services).unionByName(_page_traits(sites, pages)))
-    sums = [F.sum(column).alias(column) for column in ("traits", "in_subnet", "in_label", "overall")]
+    traits = write_scratch_table(_service_traits(placed, services).unionByName(_page_traits(sites, pages)))
+    means = [F.avg(column).alias(column) for column in ("in_subnet", "in_label", "overall")]
     per_member = (
         _with_surprise(traits)
-        .selectExpr("*", "1 AS traits", "coalesce((in_subnet + in_label) / 2, in_subnet) AS overall")
+        .selectExpr("*", "coalesce((in_subnet + in_label) / 2, in_subnet) AS overall")
         .groupBy("source", "member")
-        .agg(*sums, F.expr("min(struct(-overall AS lead, trait)) AS oddest"))
+        .agg(*means, F.expr("min(struct(-overall AS lead, trait)) AS oddest"))
     )
     described = ["host_id", "address", "os_name", "subnet"]
     memberships = join_summary(placed, sites.drop("subnet"), ["address", "label"]).selectExpr(
-        *described, "stack(2, 'services', host_id, 'pages', site) AS (source, member)"
+        *described, "stack(3, 'port', host_id, 'banner', host_id, 'page', site) AS (source, member)"
     )
     return (
         join_summary(memberships, per_member, ["source", "member"])
         .groupBy(*described)
-        .agg(*sums, F.min("oddest").alias("oddest"))
+        .agg(*means, F.min("oddest").alias("oddest"))
         .selectExpr(
             *described,
-            "round(in_subnet / traits, 6) AS subnet_score",
-            "round(in_label / traits, 6) AS label_score",
-            "round(overall / traits, 6) AS score",
+            "round(in_subnet, 6) AS subnet_score",
+            "round(in_label, 6) AS label_score",
+            "round(overall, 6) AS score",
             "oddest.trait AS oddest_trait",
         )
     )

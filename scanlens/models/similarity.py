@@ -1,107 +1,86 @@
 """For each unclassified host, a labelled host with nearly the same open ports.
 
-The search runs on distinct port profiles and forms no pairs. Among the labelled profiles that contain
-a given subset of a profile, the smallest is the most similar on the strength of that subset. So every
-profile lists subsets of its ports, each subset is reduced to its smallest labelled profile, and the
-exact similarity decides among a profile's candidates.
-
-A short profile lists all its large subsets, which makes the search between short profiles exact. A long
-one has too many. It lists its first ports under many fixed random orders, which similar profiles are
-likely to share, as in an LSH forest (Bawa, Condie and Ganesan, 2005).
+The search runs on distinct profiles, reduced to the ports that occur on both sides; the other ports count
+only towards a profile's size. Candidates come from banded MinHash, with as many bands as it takes to find
+a pair on the threshold 99 times in 100, whatever the size of the profiles. Each candidate is verified
+exactly where it is found, and only a profile's best match is passed on.
 """
 
 import math
 from fractions import Fraction
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlens.functions.literals import constant
 from scanlens.models.features import IS_LABELLED, IS_UNCLASSIFIED, open_port_sets
-from scanlens.operators.joins import join_summary
-from scanlens.storage import materialize
-
-SHORT_PROFILE = 10
+from scanlens.operators.joins import hot_keys, join_summary, salted_join
+from scanlens.session import together
+from scanlens.storage import write_scratch_table
 
-_RANDOM_ORDERS = 64
-_SAMPLED_LENGTHS = (3, 4, 5, 6, 8, 10, 13, 16, 24, 48)
+_HASHES_PER_BAND = 6
+_MISS_RATE = 0.01
+# A match this close to the best that a profile could possibly have ends its search.
+_GOOD_ENOUGH = 0.05
 
 
-def _all_large_subsets(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    places_by_size = []
-    for size in range(SHORT_PROFILE + 1):
-        lengths = range(math.ceil(size * threshold), size + 1)
-        places_by_size.append([places for length in lengths for places in combinations(range(size), length)])
-    return (
-        profiles.where(f"size <= {SHORT_PROFILE}")
-        .withColumn("places", F.explode(F.get(constant(places_by_size, "array<array<array<int>>>"), "size")))
-        .selectExpr("profile_id", "size", "xxhash64(transform(places, place -> ports[place])) AS subset")
-    )
+def _with_shared_ports(profiled: DataFrame) -> DataFrame:
+    """Reduce ``ports`` to those that both a sought and a labelled host have, of which there are few."""
+    entries = profiled.withColumn("port", F.explode("ports")).drop("ports")
+    sides = entries.groupBy("port").agg(F.expr("min(is_sought) <> max(is_sought) AS on_both"))
+    shared = join_summary(entries, sides.where("on_both"), ["port"])
+    return shared.groupBy(*entries.drop("port").columns).agg(F.expr("sort_array(collect_list(port)) AS ports"))
 
 
-def _sampled_subsets(profiles: DataFrame, port_counts: DataFrame) -> DataFrame:
-    """Every second order favours common ports, so that one-off ports do not hide a shared core."""
-    weighted = (
-        join_summary(profiles.withColumn("port", F.explode("ports")), port_counts, ["port"])
-        .groupBy("profile_id", "size")
-        .agg(F.expr("collect_list(struct(port, count)) AS entries"))
-    )
-    uniform = "(shiftrightunsigned(xxhash64(seed, entry.port), 11) + 1) / pow(2, 53)"
-    place = f"-ln({uniform}) / IF(seed % 2 = 0, entry.count, 1)"
-    shuffled = f"sort_array(transform(entries, entry -> struct({place} AS place, entry.port AS port))).port"
-    return (
-        weighted.withColumn("seed", F.expr(f"explode(sequence(1, {_RANDOM_ORDERS}))"))
-        .selectExpr("profile_id", "size", f"{shuffled} AS shuffled")
-        .withColumn("length", F.expr(f"explode(array{_SAMPLED_LENGTHS})"))
-        .where("length <= size")
-        .selectExpr("profile_id", "size", "xxhash64(sort_array(slice(shuffled, 1, length))) AS subset")
-    )
+def _in_buckets(profiles: DataFrame, ports: str, threshold: Fraction) -> DataFrame:
+    """Each profile, known by its ``id``, once per band with the ``bucket`` of that band's minimum hashes."""
+    collision = float(threshold) ** _HASHES_PER_BAND
+    bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-collision)) if threshold < 1 else 1
+    # Dealt out by id beforehand, the many rows of a profile are combined again without a shuffle.
+    dealt = profiles.repartition(int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    minima = (F.min(F.xxhash64("band", F.lit(number), "port")) for number in range(_HASHES_PER_BAND))
+    entries = dealt.selectExpr("id", f"explode(sequence(1, {bands})) AS band", f"explode({ports}) AS port")
+    buckets = entries.groupBy("id", "band").agg(F.xxhash64(*minima).alias("bucket"))
+    return buckets.join(dealt, "id").drop("id", "band")
 
 
-def _candidates(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    may_match_long = F.col("size") > float(SHORT_PROFILE * threshold)
-    port_counts = profiles.where(may_match_long).selectExpr("explode(ports) AS port").groupBy("port").count()
-    sought, offered = (
-        _all_large_subsets(side, threshold).unionByName(_sampled_subsets(side.where(may_match_long), port_counts))
-        for side in (profiles.where("is_sought"), profiles.where("match_id IS NOT NULL"))
+def _verified(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    return (
+        pairs.withColumn("shared", F.expr("explode(array(size(array_intersect(ports, other_ports))))"))
+        .withColumn("combined", F.expr("size + other.size - shared"))
+        .where(f"shared * {threshold.denominator} >= combined * {threshold.numerator}")
+        .selectExpr("ports", "size", "shared / combined AS similarity", "other.match_id", "other.match_os_name")
     )
-    smallest = offered.groupBy("subset").agg(F.expr("min_by(profile_id, struct(size, profile_id)) AS candidate_id"))
-    return join_summary(sought, smallest, ["subset"]).select("profile_id", "candidate_id").distinct()
 
 
 def similar_labelled_hosts(
     hosts: DataFrame, services: DataFrame, threshold: Fraction = Fraction(3, 5), min_ports: int = 3
 ) -> DataFrame:
     """The best labelled match found, by Jaccard ``similarity`` of open ports, if it reaches ``threshold``."""
-    compared = hosts.where(f"{IS_LABELLED} OR {IS_UNCLASSIFIED}")
-    by_host = materialize(
-        open_port_sets(compared, services, "proto || '/' || port").selectExpr(
-            "host_id", "os_name", "ports", f"{IS_UNCLASSIFIED} AND size(ports) >= {min_ports:d} AS is_sought"
-        )
+    profiled = (
+        open_port_sets(hosts.where(f"{IS_LABELLED} OR {IS_UNCLASSIFIED}"), services, "xxhash64(proto, port)")
+        .selectExpr("host_id", "os_name", "ports", "size(ports) AS size", f"{IS_UNCLASSIFIED} AS is_sought")
+        .where(f"NOT is_sought OR size >= {min_ports:d}")
     )
-    first_labelled = f"min(struct(host_id AS match_id, os_name AS match_os_name)) FILTER (WHERE {IS_LABELLED})"
-    profiles = materialize(
-        by_host.groupBy("ports")
-        .agg(
-            F.min("host_id").alias("profile_id"),
-            F.bool_or("is_sought").alias("is_sought"),
-            F.expr(first_labelled).alias("example"),
-        )
-        .selectExpr("profile_id", "ports", "size(ports) AS size", "is_sought", "example.*")
-    )
-    labelled = profiles.where("match_id IS NOT NULL")
-    matches = labelled.selectExpr("profile_id AS candidate_id", "ports AS other", "match_id", "match_os_name")
-    best = (
-        _candidates(profiles, threshold)
-        .join(matches, "candidate_id")
-        .join(profiles.where("is_sought").select("profile_id", "ports"), "profile_id")
-        .withColumn("shared", F.expr("size(array_intersect(ports, other))"))
-        .withColumn("combined", F.expr("size(ports) + size(other) - shared"))
-        .where(f"shared * {threshold.denominator} >= combined * {threshold.numerator}")
-        .groupBy("ports")
-        .agg(F.expr("min(struct(-shared / combined AS lead, match_id, match_os_name)) AS best"))
+    may_match = f"size(ports) * {threshold.denominator} >= size * {threshold.numerator}"
+    by_host = write_scratch_table(_with_shared_ports(profiled).where(may_match))
+    # Of labelled hosts with the same shared ports, the one with the fewest others is the most similar to anything.
+    smallest = F.expr("min(struct(size, host_id AS match_id, os_name AS match_os_name)) AS other")
+    first = F.min("host_id").alias("id")
+    offered = by_host.where("NOT is_sought").groupBy(F.expr("ports AS other_ports")).agg(smallest, first)
+    sought = by_host.where("is_sought").groupBy("ports", "size").agg(first)
+
+    twins = _verified(sought.join(offered, F.expr("ports = other_ports")), threshold)
+    settled = twins.where(f"similarity >= size(ports) / size - {_GOOD_ENOUGH}")
+    unsettled = sought.join(settled, ["ports", "size"], "left_anti")
+    open_buckets, offered_buckets = together(
+        hosts.sparkSession,
+        lambda: write_scratch_table(_in_buckets(unsettled, "ports", threshold)),
+        lambda: write_scratch_table(_in_buckets(offered, "other_ports", threshold)),
     )
-    return join_summary(by_host.where("is_sought"), best, ["ports"]).selectExpr(
+    crowded = hot_keys(offered_buckets.groupBy("bucket").count())
+    found = _verified(salted_join(offered_buckets, open_buckets, "bucket", crowded), threshold).unionByName(settled)
+    most_similar = F.expr("min(struct(-similarity AS lead, match_id, match_os_name)) AS best")
+    best = found.groupBy("ports", "size").agg(most_similar)
+    return join_summary(by_host.where("is_sought"), best, ["ports", "size"]).selectExpr(
         "host_id", "best.match_id", "best.match_os_name", "-best.lead AS similarity"
     )

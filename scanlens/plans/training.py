@@ -17,7 +17,9 @@ logger = logging.getLogger(__name__)
 def _train(target: Snapshot, examples: DataFrame, fit: Callable, predict: Callable, **metrics: Callable) -> Snapshot:
     draft, examples = target.draft(), materialize(examples)
     model = fit(examples)
-    if model is not None:
+    if isinstance(model, DataFrame):
+        model = draft.write("model", model)
+    elif model is not None:
         folder = draft.folder("model")
         model.save(folder)
         model = PipelineModel.load(folder)

@@ -7,7 +7,7 @@ import pytest
 from scanlens.models import families, outliers, similarity
 from scanlens.plans import training
 from scanlens.session import settings
-from tests.quality import accuracy, area_under_curve, check_clusters, check_near_best_matches, match_shortfalls
+from tests.quality import accuracy, area_under_curve, check_clusters, check_near_best_matches
 from tests.support import MANY_PARTITIONS, assert_rows, records
 
 FAMILIES = {f"System {number}": range(number * 10 + 1, number * 10 + 6) for number in range(6)}
@@ -42,6 +42,20 @@ def test_operating_systems_are_predicted_on_held_out_hosts(workspace_of, fleet):
     assert accuracy(predictions) >= 0.9
 
 
+def test_every_one_of_hundreds_of_labels_can_be_predicted(workspace_of):
+    hosts = [{"id": n, "address": "a", "os_name": f"System {min(n // 5, 400)}"} for n in range(2500)]
+    services = [
+        {
+            "host_id": host["id"],
+            "port": 22,
+            "proto": "tcp",
+            "state": "open",
+            "info": f"Shell for {host['os_name']}",
+        } for host in hosts
+    ]
+    assert training.train_os_model(workspace_of(hosts=hosts, services=services)).notes["test_accuracy"] >= 0.99
+
+
 def test_critical_exposure_is_ranked_on_held_out_hosts(workspace_of, fleet):
     saved = training.train_exposure_model(workspace_of(**fleet))
     scores = records(saved.table("predictions"))
@@ -78,28 +92,46 @@ def with_random_profiles(ports_of) -> dict[str, list[dict]]:
     return {"hosts": hosts, "services": services}
 
 
-def test_the_best_match_is_exact_among_short_profiles(frame):
-    tables = with_random_profiles(lambda rng: rng.sample(range(15), rng.randint(2, similarity.SHORT_PROFILE)))
-    matches = similarity.similar_labelled_hosts(*(frame(name, rows) for name, rows in tables.items()))
-    shortfalls = match_shortfalls(matches, tables)
-    assert len(shortfalls) > 100 and not any(shortfalls)
-
-
 @pytest.mark.parametrize(
     "ports_of",
     [
+        lambda rng: rng.sample(range(15), rng.randint(2, 10)),
         lambda rng: rng.sample(range((size := rng.randrange(2, 30)) + size // 2 + 1), size),
         lambda rng: rng.sample(range(20), rng.randint(14, 20)) + rng.sample(range(49152, 65536), rng.randint(0, 6)),
     ],
-    ids=["dense", "one family with ephemeral ports"],
+    ids=["short", "dense", "one family with ephemeral ports"],
 )
-def test_long_profiles_find_a_match_near_the_best(frame, ports_of):
+def test_profiles_of_any_length_find_a_match_near_the_best(frame, ports_of):
     tables = with_random_profiles(ports_of)
     matches = similarity.similar_labelled_hosts(*(frame(name, rows) for name, rows in tables.items())).toArrow()
     assert matches.num_rows > 100
     check_near_best_matches(matches, tables)
 
 
+def test_matches_just_above_the_threshold_are_found_among_thousands_of_long_profiles(frame):
+    rng = random.Random(3)
+    hosts = [{"id": n, "os_name": "Unknown" if n < 300 else "Linux"} for n in range(6000)]
+    ports = [(n, port) for n in range(6000) for port in rng.sample(range(60), rng.randint(28, 34))]
+    tables = {
+        "hosts": hosts,
+        "services": [{"host_id": n, "port": port, "proto": "tcp", "state": "open"} for n, port in ports],
+    }
+    check_near_best_matches(similarity.similar_labelled_hosts(*(frame(*table) for table in tables.items())), tables)
+
+
+def test_a_difference_after_the_first_word_of_a_banner_or_page_stands_out(frame):
+    hosts = [{"id": n, "address": f"10.0.0.{n}", "os_name": "Printer"} for n in range(20)]
+    banners = ["220 FTP backdoor", *["220 FTP ready"] * 19]
+    bodies = [*["<p>Toner level</p>"] * 19, "<p>Toner shell</p>"]
+    services = [
+        {"host_id": n, "port": 21, "proto": "tcp", "state": "open", "info": info} for n, info in enumerate(banners)
+    ]
+    pages = [{"file_name": f"10.0.0.{n}.txt", "body": body} for n, body in enumerate(bodies)]
+    scores = outliers.unusual_hosts(frame("hosts", hosts), frame("services", services), frame("page_sources", pages))
+    highest = sorted(records(scores), key=lambda row: -row["score"])[:2]
+    assert {(row["host_id"], row["oddest_trait"]) for row in highest} == {(0, "banner backdoor"), (19, "page shell")}
+
+
 def test_a_rogue_and_a_mislabelled_host_stand_out(frame):
     usual = [{"id": n, "address": f"10.0.{n % 2}.{n}", "os_name": ("Printer", "Linux")[n % 2]} for n in range(40)]
     odd = [
