@@ -1,6 +1,6 @@
 """Web captures: which are worth keeping, and which endpoints still lack one."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlens.functions.network import url_host, url_port
@@ -17,26 +17,32 @@ def base_urls(captures: DataFrame) -> DataFrame:
     return captures.where("capture_round = 1 AND response_code = 404 AND url IS NOT NULL").select("id", "url")
 
 
-def _location(lowered_url: str) -> Column:
-    """The join key for a URL. A long one is hashed, or its many prefixes would swamp the shuffle."""
-    return F.expr(f"IF(octet_length({lowered_url}) > 128, sha2({lowered_url}, 256), {lowered_url}) AS location")
+def _segment_hashes() -> Column:
+    """128 bits for each segment of ``url`` with its depth. A location is the exclusive or of its segments' bits."""
 
+    def hashed(segment: Column, depth: Column) -> Column:
+        return F.struct(*(F.xxhash64(F.lit(half), depth, segment).alias(half) for half in "ab"))
 
-def _lowered(captures: DataFrame) -> DataFrame:
-    return captures.where("url IS NOT NULL").select("id", ascii_lower("url").alias("url"))
+    return F.transform(F.split(ascii_lower("url"), "/"), hashed)
 
 
 def _locations(captures: DataFrame) -> DataFrame:
-    return _lowered(captures).select("id", _location("url"))
+    def combined(left: Column, right: Column) -> Column:
+        return F.struct(*(left[half].bitwiseXOR(right[half]).alias(half) for half in "ab"))
+
+    location = F.aggregate(_segment_hashes(), F.expr("struct(0L AS a, 0L AS b)"), combined)
+    return captures.where("url IS NOT NULL").select("id", location.alias("location"))
 
 
 def _ancestors(captures: DataFrame) -> DataFrame:
-    """``id`` with every ``location`` that the capture lies below, which turns "below" into an equi-join."""
-    return (
-        _lowered(captures.where("contains(url, '/')"))
-        .withColumn("depth", F.expr("explode(sequence(1, regexp_count(url, '/')))"))
-        .select("id", _location("substring_index(url, '/', depth)"))
-    )
+    """``id`` with every ``location`` that the capture lies below, which turns "below" into an equi-join.
+
+    Each location follows from the one before it, so the work is linear in the length of a URL.
+    """
+    above = Window.partitionBy("id").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    segments = captures.repartition("id").select("id", F.posexplode(_segment_hashes()).alias("depth", "bits"))
+    location = F.struct(*(F.bit_xor(f"bits.{half}").over(above).alias(half) for half in "ab"))
+    return segments.withColumn("location", location).where("depth > 0").select("id", "location")
 
 
 def curate(captures: DataFrame) -> DataFrame:
