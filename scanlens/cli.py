@@ -11,17 +11,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from scanlens.checks import DEFAULT_CATALOGUE, Catalogue
-from scanlens.operators import findings, listings, scanner, summaries
+from scanlens.operators import classify, findings, listings, paging, scanner, summaries
 from scanlens.operators.report import SECTIONS
-from scanlens.plans import imports, maintenance, refresh, reports, training
+from scanlens.plans import imports, maintenance, refresh, reports, stripping, training
 from scanlens.plans.assessment import STAGES, Assessment
 from scanlens.plans.workspace import Workspace
 from scanlens.queries import all_queries
+from scanlens.rules import InvalidRules
 from scanlens.session import build_session
 from scanlens.sinks.snapshots import Snapshot
 from scanlens.sources.estate import FILE_COLLECTIONS, Estate
 from scanlens.sources.exports import EXPORT_FORMATS, audit_files
-from scanlens.sources.rule_files import InvalidRules, load_rule_book
+from scanlens.sources.rule_files import load_rule_book
+from scanlens.sources.stores import Store
 from scanlens.sources.tables import SchemaMismatch
 from scanlens.streaming import monitors
 from scanlens.streaming.feeds import watch
@@ -56,13 +58,27 @@ _REPORT_OPTIONS = {
     "--sections": _some_of(SECTIONS),
     "--checks": {"type": _catalogue, "default": DEFAULT_CATALOGUE, "help": "JSON file with your own checks"},
 }
-_LISTING_OPTIONS = {
-    "--search": {},
-    "--page": {"type": int, "default": 1, "help": "counted from 1; -1 is the last"},
-    "--page-size": {"type": int, "default": listings.PAGE_SIZE},
-    "--page-percent": {"type": int, "help": "page size as a share of a long listing"},
-    "--values": {"action": "store_true", "help": "give the distinct addresses, ports and endpoints instead"},
-}
+
+
+def _listing_options(view: listings.View) -> dict:
+    return {
+        "--search": {},
+        "--sort": {"choices": view.columns, "default": "address"},
+        "--descending": {"action": "store_true"},
+        "--page": {"type": int, "default": 1, "help": "counted from 1; -1 is the last"},
+        "--page-size": {"type": int, "default": paging.PAGE_SIZE},
+        "--page-percent": {"type": int, "help": "page size as a share of a long listing"},
+        "--values": {"action": "store_true", "help": "give the distinct addresses, ports and endpoints instead"},
+    }
+
+
+def _pair(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _pairs(metavar: str, purpose: str) -> dict:
+    return {"type": _pair, "action": "append", "default": [], "metavar": metavar, "help": purpose}
 
 
 def _command(name: str, options: dict[str, dict] | None = None) -> Callable:
@@ -99,7 +115,43 @@ def _audit_files(workspace, _):
 def _check_rules(workspace, _):
     """Validate both rule files in use."""
     rules = load_rule_book(workspace.estate.rule_files)
-    return f"{len(rules.banner)} banner rules and {len(rules.page)} page rules are valid."
+    return f"{sum(1 for _ in rules.banner)} banner rules and {sum(1 for _ in rules.page)} page rules are valid."
+
+
+@_command("try-patterns", {"patterns": {"nargs": "+", "metavar": "PATTERN"}})
+def _try_patterns(workspace, args):
+    """Show on which saved pages and lines some draft page-rule patterns match."""
+    return classify.try_patterns(workspace.estate.pages_to_search, args.patterns)
+
+
+@_command("strip-guesses", {"--tags": {"nargs": "+", "default": stripping.GUESSED_TAGS}})
+def _strip_guesses(workspace, args):
+    """Copy the vulnerability exports without the scanner's guesses at host names and systems."""
+    return stripping.strip_guesses(workspace, args.tags)
+
+
+@_command(
+    "adopt",
+    {
+        "--folder": {"help": "the store's inventory tables, <name>.parquet each"},
+        "--database": _pairs("OPTION=VALUE", "JDBC options of the store's inventory, instead"),
+        "--web-folder": {"help": "the store's web captures"},
+        "--web-database": _pairs("OPTION=VALUE", "JDBC options of the web captures, instead"),
+        "--name": _pairs("OURS=THEIRS", "such as web_results=results or hosts.name=hostname"),
+    },
+)
+def _adopt(workspace, args):
+    """Start the saved inventory afresh from a store that has its own names and columns."""
+    inventory = Store(args.folder, dict(args.database), dict(args.name))
+    captures = Store(args.web_folder, dict(args.web_database), dict(args.name))
+    adopted = maintenance.adopt_stores(workspace, inventory, captures if captures.folder or captures.database else None)
+    return maintenance.adoption_profile(adopted)
+
+
+@_command("remainder", {"scope": {"nargs": "+", "help": "networks and ranges, such as 10.0.0.0/8 192.168.1.1-200"}})
+def _remainder(workspace, args):
+    """Write the address blocks of a scope in which no host is known yet."""
+    return reports.write_remainder(workspace, args.scope)
 
 
 @_command("snapshot")
@@ -137,7 +189,7 @@ def _close_banners(workspace, args):
 @_command("curate-web")
 def _curate_web(workspace, _):
     """Remove protocol mismatches and uninformative not-found pages from the web captures."""
-    return reports.curate_web_captures(workspace.latest("web"), workspace.estate.table("web_results"))
+    return reports.curate_web_captures(workspace.latest("web"), workspace.current_estate().table("web_results"))
 
 
 @_command("clear-auth-failures", {"--list-only": {"action": "store_true"}})
@@ -174,31 +226,36 @@ def _host(workspace, args):
 def _page_of(listing: DataFrame, view: listings.View, args: argparse.Namespace) -> DataFrame:
     if args.values:
         return listings.copy_values(listing).orderBy("kind", "value")
-    page = listings.Page(args.page, args.page_size, args.page_percent)
-    return listings.paginate(listings.show(listing, view), {"page": page}).drop("request").orderBy("position")
+    page = {"page": paging.Page(args.page, args.page_size, args.page_percent)}
+    rows = paging.paginate(listing, view.sorted_by(args.sort, args.descending), page)
+    return rows.drop("request").orderBy("position")
+
+
+def _request(args: argparse.Namespace, *filters: str) -> listings.Requests:
+    return {"page": {name: getattr(args, name) for name in ("search", *filters)}}
 
 
-@_command("hosts", {"--os-name": {}, "--purpose": {}, **_LISTING_OPTIONS})
+@_command("hosts", {"--os-name": {}, "--purpose": {}, **_listing_options(listings.HOST_VIEW)})
 def _hosts(workspace, args):
     """Browse hosts."""
     inventory = workspace.inventory()
-    listing = listings.host_listing(inventory.hosts, inventory.services, args.os_name, args.purpose, args.search)
+    listing = listings.host_listing(inventory.hosts, inventory.services, _request(args, "os_name", "purpose"))
     return _page_of(listing, listings.HOST_VIEW, args)
 
 
-@_command("services", {"--state": {}, "--proto": {}, "--ports": {}, "--name": {}, **_LISTING_OPTIONS})
+@_command(
+    "services", {"--state": {}, "--proto": {}, "--ports": {}, "--name": {}, **_listing_options(listings.SERVICE_VIEW)}
+)
 def _services(workspace, args):
     """Browse services."""
-    inventory = workspace.inventory()
-    filters = args.state, args.proto, args.ports, args.name, args.search
-    listing = listings.service_listing(inventory.hosts, inventory.services, *filters)
-    return _page_of(listing, listings.SERVICE_VIEW, args)
+    inventory, request = workspace.inventory(), _request(args, "state", "proto", "ports", "name")
+    return _page_of(listings.service_listing(inventory.hosts, inventory.services, request), listings.SERVICE_VIEW, args)
 
 
-@_command("findings", {"--ref": {}, **_LISTING_OPTIONS})
+@_command("findings", {"--ref": {}, **_listing_options(listings.FINDING_VIEW)})
 def _findings(workspace, args):
     """Browse findings."""
-    return _page_of(listings.finding_listing(workspace.inventory(), args.search, args.ref), listings.FINDING_VIEW, args)
+    return _page_of(listings.finding_listing(workspace.inventory(), _request(args, "ref")), listings.FINDING_VIEW, args)
 
 
 @_command("targets")
@@ -247,11 +304,6 @@ def _watch(workspace, args):
     return workspace.latest(args.series)
 
 
-def _pair(text: str) -> tuple[str, str]:
-    key, value = text.split("=", 1)
-    return key, value
-
-
 @_command(
     "query",
     {
@@ -260,23 +312,22 @@ def _pair(text: str) -> tuple[str, str]:
     },
 )
 def _query(workspace, args):
-    """Run one of the ready-made queries on the tables in the data folder."""
-    return all_queries()[args.name](workspace.spark, args.data, **args.arguments)
+    """Run one of the ready-made queries on the latest saved inventory, which it leaves unchanged."""
+    return all_queries()[args.name](workspace.spark, workspace.current_estate(), **args.arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scanlens", description="Spark jobs over network scan results.")
-    pairs = {"type": _pair, "action": "append", "default": []}
     parser.add_argument("--data", help="folder with the input tables, <name>.parquet each; without it they are empty")
     parser.add_argument("--work", required=True, help="folder for the saved inventory and all outputs")
     parser.add_argument("--drop-folder", dest="scan_files", help="folder of .xml and .nessus exports")
     parser.add_argument("--pages", dest="page_sources", help="folder of saved web pages")
     parser.add_argument("--rules", dest="rule_files", help="folder with banner_rules.csv and page_rules.csv")
-    parser.add_argument("--input", metavar="TABLE=PATH", help="read one table from another path", **pairs)
-    parser.add_argument("--jdbc", metavar="OPTION=VALUE", help="read the inventory from a database", **pairs)
+    parser.add_argument("--input", **_pairs("TABLE=PATH", "read one table from another path"))
+    parser.add_argument("--jdbc", **_pairs("OPTION=VALUE", "read the inventory from a database"))
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
     parser.add_argument("--output", help="new folder for the whole result as Parquet, instead of printing it")
-    parser.add_argument("--rows", type=int, default=listings.PAGE_SIZE, help="how many rows to print")
+    parser.add_argument("--rows", type=int, default=paging.PAGE_SIZE, help="how many rows to print")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -10,14 +10,10 @@ regular expressions therefore take the first occurrence of each piece and never
 import re
 from collections.abc import Sequence
 
+from scanlens.functions.basic_regex import first_occurrence, java_regex
 from scanlens.functions.literals import quote
 
 _LIKE_TOKEN = re.compile(r"\\.|.", re.DOTALL)
-_REGEX_TOKEN = re.compile(r"(\[\^?+\]?+[^\]]*\]|.)(\**)", re.DOTALL)
-
-
-def _first_occurrence(regex: str) -> str:
-    return f"(?>.*?{regex})"
 
 
 def like(column: str, pattern: str) -> str:
@@ -37,7 +33,7 @@ def like(column: str, pattern: str) -> str:
     if pieces == ["", re.escape(longest), ""]:
         return cheap_test
     first, *later = pieces
-    regex = first + "".join(map(_first_occurrence, later[:-1])) + "".join(f".*{last}" for last in later[-1:])
+    regex = first + "".join(map(first_occurrence, later[:-1])) + "".join(f".*{last}" for last in later[-1:])
     whole_value = rf"(?s)\A{regex}\z"
     return f"({cheap_test} AND {column} RLIKE {quote(whole_value)})"
 
@@ -52,56 +48,13 @@ def search(columns: Sequence[str], text: str) -> str:
     return "(" + " OR ".join(like(f"lower({column})", f"%{text.lower()}%") for column in columns) + ")"
 
 
-def _character_class(bracket: str) -> str:
-    negated = bracket.startswith("[^")
-    members = bracket[2 if negated else 1 : -1]
-    if re.search(r"\[[:.=]", members):
-        raise ValueError("named classes are not supported")
-    ranges = re.findall(r"(.)(?:-(.))?", members, re.DOTALL)
-    if any(high and high < low for low, high in ranges):
-        raise ValueError("a range runs backwards")
-    listed = "".join(f"\\x{{{ord(low):x}}}-\\x{{{ord(high or low):x}}}" for low, high in ranges)
-    return f"[^{listed}\\n]" if negated else f"[{listed}&&[^\\n]]"
-
-
-def _java_regex(pattern: str) -> tuple[str, str]:
-    """A basic regular expression in Java's syntax, and ASCII text that every match must contain."""
-    if "\\" in pattern:
-        raise ValueError("backslashes are not supported")
-    start, middle, end = re.fullmatch(r"(\^?)(.*?)(\$?)", pattern, re.DOTALL).groups()
-    pieces, literal_runs = [[]], [""]
-    for atom, stars in _REGEX_TOKEN.findall(middle):
-        if atom == "[":
-            raise ValueError("a bracket is not closed")
-        literal = len(atom) == 1 and atom != "."
-        if atom == "." and stars:
-            pieces.append([])
-        else:
-            pieces[-1] += [re.escape(atom) if literal else atom if atom == "." else _character_class(atom), stars[:1]]
-        if literal and atom.isascii() and not stars:
-            literal_runs[-1] += atom
-        else:
-            literal_runs.append("")
-    regex = "^" if start or len(pieces) > 1 else ""
-    for place, piece in enumerate(pieces):
-        text = "".join(piece)
-        if place == 0 and (start or len(pieces) == 1):
-            regex += text
-        elif "*" in piece or place == len(pieces) - 1:
-            # The first occurrence may not be the one that ends first, or the one that ends the line.
-            regex += f".*?{text}"
-        else:
-            regex += _first_occurrence(text)
-    return f"(?imd){regex}{end}", max(literal_runs, key=len)
-
-
 def line_matches(column: str, lowered_column: str, pattern: str) -> str:
     """A POSIX basic regular expression is found within one line of the value, ignoring ASCII case.
 
     Only LF ends a line. ``lowered_column`` holds the same value in lower case.
     """
     try:
-        regex, required = _java_regex(pattern)
+        regex, required = java_regex(pattern)
     except ValueError as error:
         raise ValueError(f"Cannot use the pattern {pattern!r}: {error}.") from None
     cheap_test = f"contains({lowered_column}, {quote(required.lower())})" if required else f"{column} <> ''"

@@ -49,10 +49,10 @@ def _cell(column_no: int, name: str, data_type: str) -> str:
     return f"{column_no}, CAST(NULL AS string), {number}"
 
 
-def column_profile(inventory: Inventory) -> DataFrame:
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls, empty texts, lone spaces and the exact number of distinct values."""
     columns, cells = [], []
-    for table, rows in inventory.tables().items():
+    for table, rows in tables.items():
         stacked = [_cell(column_no, *column) for column_no, column in enumerate(rows.dtypes, start=len(columns))]
         cells.append(rows.selectExpr(f"stack({len(stacked)}, {', '.join(stacked)}) AS (column_no, text, number)"))
         columns += [{"table_name": table, "column_name": name} for name in rows.columns]
@@ -70,7 +70,7 @@ def column_profile(inventory: Inventory) -> DataFrame:
         )
     )
     names = constant_table(
-        inventory.hosts.sparkSession,
+        counts.sparkSession,
         [{"column_no": column_no, **column} for column_no, column in enumerate(columns)],
         "column_no int, table_name string, column_name string",
     )

@@ -1,19 +1,25 @@
 """Label hosts by ordered rules.
 
-All rules are tested in one pass over the services or pages. Each host's matches, at most one per rule,
-are then folded in rule order, because a guard sees the label that the earlier rules have left.
+A thousand rules at a time are tested in one pass over the services or pages. A match carries its rule's
+guard and new values. Each host's matches, at most one per rule, are then folded in rule order, because a
+guard sees the label that the earlier rules have left.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlens.functions.literals import constant, constant_table
 from scanlens.functions.network import dotted_quads
-from scanlens.operators.joins import join_summary
+from scanlens.functions.patterns import line_matches
+from scanlens.operators.joins import join_summary, union_all
 from scanlens.operators.partitioning import spread
-from scanlens.rules import BannerRule, PageRule
+from scanlens.rules import BannerRule, InvalidRules, PageRule
+from scanlens.storage import write_scratch_table
+
+RULES_PER_PASS = 1000
 
 # What hosts.comments says after a rule of each kind has fired.
 BANNER_MARKER = "banner-rule"
@@ -21,52 +27,82 @@ PAGE_MARKER = "page-rule"
 
 _LABELS = ("os_name", "os_flavor", "purpose")
 _SETTABLE = (*_LABELS, "info")
+_EFFECT = ("guard", *_SETTABLE)
+
+Rules = Iterable[BannerRule] | Iterable[PageRule]
+
+
+def _per_group(rules: Rules, evaluate: Callable[[Rules], DataFrame]) -> DataFrame:
+    """The rows that ``evaluate`` gives for each group of rules. Saving those of a full group frees its plan."""
+    results = []
+    for group in batched(rules, RULES_PER_PASS):
+        rows = evaluate(group)
+        results.append(write_scratch_table(rows) if len(group) == RULES_PER_PASS and not rows.isStreaming else rows)
+    return union_all(results or [evaluate(())])
 
-Rules = Sequence[BannerRule] | Sequence[PageRule]
 
+def _effects(rules: Rules) -> Column:
+    effects = [{"rule_no": rule.rule_no, **{name: getattr(rule, name) or None for name in _EFFECT}} for rule in rules]
+    return constant(effects, "array<struct<rule_no int, " + ", ".join(f"{name} string" for name in _EFFECT) + ">>")
 
-def _matching_rule_numbers(rules: Rules) -> Column:
-    # array_compact keeps the tests out of whole-stage code generation. There they would form one method
-    # too large for the JVM to compile, and run five times slower.
-    tests = [f"IF({rule.condition()}, {rule.rule_no:d}, NULL)" for rule in rules]
-    return F.expr(f"array_compact(CAST(array({', '.join(tests)}) AS array<int>))")
 
+def _matches(rows: DataFrame, key: str, rules: Rules) -> DataFrame:
+    """``key`` and ``rule``, a struct of its number, guard and new values, for every row and rule that it matches."""
 
-def banner_matches(services: DataFrame, rules: Sequence[BannerRule]) -> DataFrame:
-    """``host_id`` and ``rule_no`` for every service and rule that it matches, in any state."""
-    tested = spread(services.select("host_id", "port", "name", "info"))
-    return tested.select("host_id", F.explode(_matching_rule_numbers(rules)).alias("rule_no"))
+    def evaluate(group: Rules) -> DataFrame:
+        # array_compact keeps the tests out of whole-stage code generation. There they would form one method
+        # too large for the JVM to compile, and run five times slower.
+        tests = ", ".join(f"IF({rule.condition()}, {place}, NULL)" for place, rule in enumerate(group))
+        matched = rows.selectExpr(key, f"explode(array_compact(CAST(array({tests}) AS array<int>))) AS place")
+        return matched.select(key, _effects(group)[F.col("place")].alias("rule"))
 
+    return _per_group(rules, evaluate)
 
-def page_matches(pages: DataFrame, rules: Sequence[PageRule]) -> DataFrame:
-    """``address`` and ``rule_no`` for every page, address in its file name and rule that it matches."""
+
+def banner_matches(services: DataFrame, rules: Iterable[BannerRule]) -> DataFrame:
+    """``host_id`` and ``rule`` for every service and rule that it matches, in any state."""
+    return _matches(spread(services.select("host_id", "port", "name", "info")), "host_id", rules)
+
+
+def page_matches(pages: DataFrame, rules: Iterable[PageRule]) -> DataFrame:
+    """``address`` and ``rule`` for every page, address in its file name and rule that it matches."""
     addressed = pages.select(dotted_quads("file_name").alias("addresses"), "body").where("size(addresses) > 0")
+    matches = _matches(spread(addressed).withColumn("lowered", F.lower("body")), "addresses", rules)
+    return matches.selectExpr("explode(addresses) AS address", "rule")
+
+
+def try_patterns(pages: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """Per draft page pattern, numbered from 1, and page that it matches: how many ``lines`` do, and the first.
+
+    Raises ``InvalidRules`` with the number of a malformed pattern before anything is matched.
+    """
+    found = []
+    for number, pattern in enumerate(patterns, start=1):
+        try:
+            in_page, in_line = line_matches("body", "lowered", pattern), line_matches("line", "lower(line)", pattern)
+        except ValueError as error:
+            raise InvalidRules(f"Pattern {number}: {error}") from None
+        lines = r"regexp_extract_all(body, '[^\n]*+\n|[^\n]++', 0)"
+        found.append(f"IF({in_page}, array_compact(transform({lines}, (line, n) -> IF({in_line}, n + 1, NULL))), NULL)")
+    per_pattern = f"CAST(array({', '.join(found)}) AS array<array<bigint>>)"
     return (
-        spread(addressed)
+        spread(pages)
         .withColumn("lowered", F.lower("body"))
-        .select("addresses", F.explode(_matching_rule_numbers(rules)).alias("rule_no"))
-        .selectExpr("explode(addresses) AS address", "rule_no")
+        .selectExpr("file_name", f"posexplode({per_pattern}) AS (place, found)")
+        .where("size(found) > 0")
+        .selectExpr("place + 1 AS pattern_no", "file_name", "bigint(size(found)) AS lines", "found[0] AS first_line")
     )
 
 
 def matched_rules(matches: DataFrame, key: str) -> DataFrame:
-    """One row per ``key`` with the set of its ``matched`` rule numbers, so at most one entry per rule."""
-    return matches.groupBy(key).agg(F.collect_set("rule_no").alias("matched"))
-
+    """One row per ``key`` with its ``matched`` rules in order, so at most one entry per rule."""
+    return matches.groupBy(key).agg(F.sort_array(F.collect_set("rule")).alias("matched"))
 
-def _effects(matched: str, rules: Rules) -> Column:
-    """The guards and new values of the ``matched`` rule numbers, in rule order."""
-    fields = ("guard", *_SETTABLE)
-    table = [{"rule_no": rule.rule_no, **{field: getattr(rule, field) or None for field in fields}} for rule in rules]
-    effects = constant(table, "array<struct<rule_no int, " + ", ".join(f"{field} string" for field in fields) + ">>")
-    by_number = F.map_from_arrays(effects["rule_no"], effects)
-    return F.transform(F.expr(f"sort_array(coalesce({matched}, array()))"), lambda rule_no: by_number[rule_no])
 
-
-def _one_pass(start: str, effects: str = "effects") -> str:
-    """SQL that applies ``effects`` to the struct ``start`` and records in it which rules ``fired``."""
+def _one_pass(start: str) -> str:
+    """SQL that applies the ``matched`` rules to the struct ``start`` and records in it which of them ``fired``."""
     new_values = ", ".join(f"coalesce(rule.{field}, host.{field}) AS {field}" for field in _SETTABLE)
-    return f"""aggregate({effects}, {start}, (host, rule) -> IF(
+    return f"""aggregate(coalesce(matched, array()), {start}, (host, rule) -> IF(
         rule.guard IS NULL OR rule.guard = host.os_name,
         struct({new_values}, array_append(host.fired, rule.rule_no) AS fired),
         host))"""
@@ -75,39 +111,37 @@ def _one_pass(start: str, effects: str = "effects") -> str:
 _STORED = f"struct({', '.join(_SETTABLE)}, CAST(array() AS array<int>) AS fired)"
 
 
-def _apply(matched_hosts: DataFrame, rules: Rules, marker: str) -> DataFrame:
-    folded = matched_hosts.withColumn("effects", _effects("matched", rules)).withColumn(
-        "outcome", F.expr(_one_pass(_STORED))
-    )
+def _apply(matched_hosts: DataFrame, marker: str) -> DataFrame:
+    folded = matched_hosts.withColumn("outcome", F.expr(_one_pass(_STORED)))
     changes = {field: F.expr(f"outcome.{field}") for field in (*_SETTABLE, "fired")}
     changes["comments"] = F.expr(f"IF(size(outcome.fired) > 0, '{marker}', comments)")
     return folded.withColumns(changes).drop("effects", "outcome")
 
 
-def _with_banner_matches(hosts: DataFrame, services: DataFrame, rules: Sequence[BannerRule]) -> DataFrame:
+def _with_banner_matches(hosts: DataFrame, services: DataFrame, rules: Iterable[BannerRule]) -> DataFrame:
     matched = matched_rules(banner_matches(services, rules), "host_id")
     return hosts.join(matched.withColumnRenamed("host_id", "id"), "id", "left")
 
 
-def classify_by_banner(hosts: DataFrame, services: DataFrame, rules: Sequence[BannerRule]) -> DataFrame:
+def classify_by_banner(hosts: DataFrame, services: DataFrame, rules: Iterable[BannerRule]) -> DataFrame:
     """The hosts after one pass of the banner rules."""
-    return _apply(_with_banner_matches(hosts, services, rules), rules, BANNER_MARKER).drop("matched", "fired")
+    return _apply(_with_banner_matches(hosts, services, rules), BANNER_MARKER).drop("matched", "fired")
 
 
-def classify_by_page(hosts: DataFrame, matched: DataFrame, rules: Sequence[PageRule]) -> DataFrame:
+def classify_by_page(hosts: DataFrame, matched: DataFrame) -> DataFrame:
     """The hosts after one pass of the page rules, given the ``matched_rules`` of each address."""
-    return _apply(join_summary(hosts, matched, ["address"], "left"), rules, PAGE_MARKER).drop("matched", "fired")
+    return _apply(join_summary(hosts, matched, ["address"], "left"), PAGE_MARKER).drop("matched", "fired")
 
 
-def relabelled_by_page(hosts: DataFrame, matched: DataFrame, rules: Sequence[PageRule]) -> DataFrame:
+def relabelled_by_page(hosts: DataFrame, matched: DataFrame) -> DataFrame:
     """Only the hosts on which a page rule fires, with their new values and the last rule that fired."""
-    applied = _apply(join_summary(hosts, matched, ["address"]), rules, PAGE_MARKER)
+    applied = _apply(join_summary(hosts, matched, ["address"]), PAGE_MARKER)
     return applied.selectExpr("id AS host_id", "address", *_SETTABLE, "explode(slice(fired, -1, 1)) AS rule_no")
 
 
 def _usage(applied: DataFrame, rules: Rules) -> DataFrame:
     counts = (
-        applied.selectExpr("explode(matched) AS rule_no", "fired")
+        applied.selectExpr("explode(matched.rule_no) AS rule_no", "fired")
         .groupBy("rule_no")
         .agg(
             F.count("*").alias("matched"),
@@ -115,32 +149,34 @@ def _usage(applied: DataFrame, rules: Rules) -> DataFrame:
             F.expr("count_if(array_max(fired) = rule_no) AS decided"),
         )
     )
-    listed = [{"rule_no": rule.rule_no, "os_name": rule.os_name} for rule in rules]
-    all_rules = constant_table(applied.sparkSession, listed, "rule_no int, os_name string")
-    return all_rules.join(counts, "rule_no", "left").fillna(0)
+
+    def listed(group: Rules) -> DataFrame:
+        names = [{"rule_no": rule.rule_no, "os_name": rule.os_name} for rule in group]
+        return constant_table(applied.sparkSession, names, "rule_no int, os_name string")
+
+    return _per_group(rules, listed).join(counts, "rule_no", "left").fillna(0)
 
 
-def banner_rule_usage(hosts: DataFrame, services: DataFrame, rules: Sequence[BannerRule]) -> DataFrame:
+def banner_rule_usage(hosts: DataFrame, services: DataFrame, rules: Iterable[BannerRule]) -> DataFrame:
     """Per rule, the hosts it ``matched``, those where it also ``fired``, and those where it fired last."""
-    return _usage(_apply(_with_banner_matches(hosts, services, rules), rules, BANNER_MARKER), rules)
+    return _usage(_apply(_with_banner_matches(hosts, services, rules), BANNER_MARKER), rules)
 
 
-def page_rule_usage(hosts: DataFrame, pages: DataFrame, rules: Sequence[PageRule]) -> DataFrame:
+def page_rule_usage(hosts: DataFrame, pages: DataFrame, rules: Iterable[PageRule]) -> DataFrame:
     """As ``banner_rule_usage``, for page rules."""
     matched = matched_rules(page_matches(pages, rules), "address")
-    return _usage(_apply(join_summary(hosts, matched, ["address"]), rules, PAGE_MARKER), rules)
+    return _usage(_apply(join_summary(hosts, matched, ["address"]), PAGE_MARKER), rules)
 
 
 def rule_change_impact(
-    hosts: DataFrame, services: DataFrame, old: Sequence[BannerRule], new: Sequence[BannerRule]
+    hosts: DataFrame, services: DataFrame, old: Iterable[BannerRule], new: Iterable[BannerRule]
 ) -> DataFrame:
     """The hosts that two lists of banner rules label differently, with both outcomes."""
     for version, rules in (("old", old), ("new", new)):
         hosts = (
             _with_banner_matches(hosts, services, rules)
-            .withColumn("effects", _effects("matched", rules))
             .withColumn(version, F.explode(F.array(F.expr(_one_pass(_STORED)))))
-            .drop("matched", "effects")
+            .drop("matched")
         )
     outcomes = [f"{version}.{label} AS {version}_{label}" for label in _LABELS for version in ("old", "new")]
     same = " AND ".join(f"old.{label} <=> new.{label}" for label in _LABELS)
@@ -148,7 +184,7 @@ def rule_change_impact(
 
 
 def classify_until_stable(
-    hosts: DataFrame, services: DataFrame, rules: Sequence[BannerRule], max_passes: int = 10
+    hosts: DataFrame, services: DataFrame, rules: Iterable[BannerRule], max_passes: int = 10
 ) -> DataFrame:
     """Repeat the banner rules until labels settle, and count the passes that changed each host.
 
@@ -162,7 +198,6 @@ def classify_until_stable(
         (run, pass_no) -> IF(run.changing_passes < pass_no - 1, run, {next_run}))"""
     return (
         _with_banner_matches(hosts, services, rules)
-        .withColumn("effects", _effects("matched", rules))
         .selectExpr("id AS host_id", f"{settled} AS run")
         .select("host_id", *(f"run.host.{label}" for label in _LABELS), "run.changing_passes")
     )

@@ -98,11 +98,11 @@ def apply_banner_results(hosts: DataFrame, services: DataFrame, scanned_ports: D
     )
     outcome = "IF(proto = 'tcp' AND answer IS NOT NULL, 'filled', IF(tried, 'attempted', 'pending'))"
     info = f"CASE outcome WHEN 'filled' THEN answer WHEN 'attempted' THEN '{BANNER_UNANSWERED}' ELSE info END"
+    located = with_addresses(services.where(_PENDING).drop("address"), hosts, "left")
     pending = (
-        join_summary(with_addresses(services.where(_PENDING), hosts, "left"), tried, ["address", "port"], "left")
+        join_summary(located, tried, ["address", "port"], "left")
         .withColumn("outcome", F.expr(outcome))
         .withColumn("info", F.expr(info))
-        .drop("address", "tried", "answer")
     )
     settled = services.where(f"NOT info <=> '{BANNER_PENDING}'").withColumn("outcome", F.lit("unchanged"))
-    return settled.unionByName(pending)
+    return settled.unionByName(pending.select(*settled.columns))

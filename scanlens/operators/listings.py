@@ -2,11 +2,15 @@
 
 A listing is unsorted and holds whole values. ``show`` numbers it and shortens it for a screen. A filter
 that is ``None`` or empty is no filter. A search ignores case; ``%`` is any text and ``_`` one character.
+
+Several named requests, each a dict of filters, are answered in one scan: every selected row carries the
+names of the ``requests`` that it fits.
 """
 
-import math
+import operator
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,23 +22,40 @@ from scanlens.inventory import Inventory
 from scanlens.operators.joins import union_all
 from scanlens.operators.numbering import with_position
 from scanlens.schemas import UNKNOWN_OS
+from scanlens.storage import write_scratch_table
 
-PAGE_SIZE = 100
+Requests = dict[str, dict]
 
-# Shorter listings are always paged by a fixed size.
-_MIN_ROWS_FOR_SHARED_PAGES = 501
+EVERYTHING: Requests = {"all": {}}
 
 
 @dataclass(frozen=True)
 class View:
-    """How a listing is shown: its order, its columns, and ``for_display`` arguments for some of them."""
+    """How a listing is shown: its order, its columns, and ``for_display`` arguments for some of them.
+
+    Only the first key of the order may be ``descending``. Nulls always come last.
+    """
 
     order: tuple[str, ...]
     columns: tuple[str, ...]
     display: dict[str, dict] = field(default_factory=dict)
+    descending: bool = False
 
     def sort_key(self) -> list[Column]:
-        return [F.asc_nulls_last(column) for column in self.order]
+        first, *others = self.order
+        return [(F.desc_nulls_last if self.descending else F.asc_nulls_last)(first), *map(F.asc_nulls_last, others)]
+
+    def sorted_by(self, column: str, descending: bool = False) -> "View":
+        """The view in the order of one of its columns, as shown. Ties keep the usual order."""
+        if column not in self.columns:
+            raise ValueError(f"Cannot sort by {column}; choose one of {', '.join(self.columns)}.")
+        key = "address_order" if column == "address" else column
+        return replace(self, order=tuple(dict.fromkeys([key, *self.order])), descending=descending)
+
+    def shown(self, listing: DataFrame, *kept: str) -> DataFrame:
+        """The sort keys and the columns as a screen shows them."""
+        shortened = listing.withColumns({column: for_display(column, **how) for column, how in self.display.items()})
+        return shortened.select(*dict.fromkeys([*kept, *self.order, *self.columns]))
 
 
 HOST_VIEW = View(
@@ -54,13 +75,18 @@ FINDING_VIEW = View(
 )
 
 
-def _filtered(
-    rows: DataFrame, search: str | None = None, searched: Sequence[str] = (), **exact: str | None
-) -> DataFrame:
-    for column, value in exact.items():
-        if value:
-            rows = rows.where(F.col(column) == value)
-    return rows.where(patterns.search(searched, search)) if search else rows
+def _equal(**values: str | None) -> Column:
+    return reduce(operator.and_, (F.col(column) == value for column, value in values.items() if value), F.lit(True))
+
+
+def _found(search: str | None, columns: Sequence[str]) -> Column:
+    return F.expr(patterns.search(columns, search)) if search else F.lit(True)
+
+
+def with_requests(rows: DataFrame, tests: dict[str, Column]) -> DataFrame:
+    """The rows that pass any of the named tests, with those names as ``requests``."""
+    passed = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
+    return rows.where(reduce(operator.or_, tests.values())).withColumn("requests", passed)
 
 
 def _sortable_hosts(hosts: DataFrame) -> DataFrame:
@@ -68,26 +94,34 @@ def _sortable_hosts(hosts: DataFrame) -> DataFrame:
     return renamed.withColumn("address_order", address_order("address"))
 
 
-def _located_and_searched(rows: DataFrame, hosts: DataFrame, search: str | None, searched: list[str]) -> DataFrame:
-    """Rows that have a host, with its address and name, where ``search`` is in the address or their own text."""
-    located = _sortable_hosts(hosts).select("host_id", "address", "hostname", "address_order")
-    if search:
+def _select_with_hosts(
+    rows: DataFrame, hosts: DataFrame, requests: dict[str, tuple[Column, str | None]], searched: list[str]
+) -> DataFrame:
+    """Rows that have a host and fit a request: a test, and a search in the address or the ``searched`` columns."""
+
+    def may_fit(test: Column, search: str | None) -> Column:
         # Most searches fit no address at all. Rows can then be filtered before the join shuffles them.
-        fits_an_address = _filtered(hosts, search, ["address"]).selectExpr("count(*) > 0").scalar()
-        rows = rows.where(fits_an_address | F.expr(patterns.search(searched, search)))
-    return _filtered(rows.join(located, "host_id"), search, ["address", *searched])
+        fits_an_address = hosts.select(F.count_if(_found(search, ["address"])) > 0).scalar()
+        return test & (fits_an_address | _found(search, searched)) if search else test
 
+    candidates = rows.where(reduce(operator.or_, (may_fit(*request) for request in requests.values())))
+    places = _sortable_hosts(hosts).select("host_id", "address", "hostname", "address_order")
+    located = candidates.join(places, "host_id")
+    tests = {name: test & _found(search, ["address", *searched]) for name, (test, search) in requests.items()}
+    return with_requests(located, tests)
+
+
+def host_listing(hosts: DataFrame, services: DataFrame, requests: Requests = EVERYTHING) -> DataFrame:
+    """Hosts with their number of open services.
+
+    The filters are ``os_name``, ``purpose`` and a ``search`` in the address and the name.
+    """
+
+    def test(os_name: str | None = None, purpose: str | None = None, search: str | None = None) -> Column:
+        return _equal(os_name=os_name, purpose=purpose) & _found(search, ["address", "name"])
 
-def host_listing(
-    hosts: DataFrame,
-    services: DataFrame,
-    os_name: str | None = None,
-    purpose: str | None = None,
-    search: str | None = None,
-) -> DataFrame:
-    """Hosts with their number of open services. ``search`` looks at the address and the name."""
     counts = services.where("state = 'open'").groupBy("host_id").agg(F.count("*").alias("open_services"))
-    chosen = _filtered(hosts, search, ["address", "name"], os_name=os_name, purpose=purpose)
+    chosen = with_requests(hosts, {name: test(**filters) for name, filters in requests.items()})
     return _sortable_hosts(chosen).join(counts, "host_id", "left").fillna(0, "open_services")
 
 
@@ -97,26 +131,26 @@ def parse_port_list(ports: str | None) -> list[int]:
     return [int(token) for token in tokens if token.isascii() and token.isdigit()]
 
 
-def service_listing(
-    hosts: DataFrame,
-    services: DataFrame,
-    state: str | None = None,
-    proto: str | None = None,
-    ports: str | None = None,
-    name: str | None = None,
-    search: str | None = None,
-) -> DataFrame:
-    """Services that have a host. ``ports`` is a comma list; ``search`` looks at the address and the banner."""
-    if numbers := parse_port_list(ports):
-        services = services.where(f"port IN ({', '.join(map(str, numbers))})")
-    chosen = _located_and_searched(_filtered(services, state=state, proto=proto, name=name), hosts, search, ["info"])
+def service_listing(hosts: DataFrame, services: DataFrame, requests: Requests = EVERYTHING) -> DataFrame:
+    """Services that have a host.
+
+    The filters are ``state``, ``proto``, ``name``, a comma list of ``ports`` and a ``search`` in the address
+    and the banner.
+    """
+
+    def request(state=None, proto=None, ports=None, name=None, search=None) -> tuple[Column, str | None]:
+        test, numbers = _equal(state=state, proto=proto, name=name), parse_port_list(ports)
+        return test & F.expr(f"port IN ({', '.join(map(str, numbers))})") if numbers else test, search
+
+    tests = {name: request(**filters) for name, filters in requests.items()}
+    chosen = _select_with_hosts(services, hosts, tests, ["info"])
     return chosen.withColumnsRenamed({"id": "service_id", "name": "service", "info": "banner"})
 
 
 def named_links(refs: DataFrame, vulns_refs: DataFrame) -> DataFrame:
     """``vuln_id`` and ``ref_name`` for every link to a reference that has a name."""
     names = refs.where("name IS NOT NULL").selectExpr("id AS ref_id", "name AS ref_name")
-    return vulns_refs.join(names, "ref_id").drop("ref_id")
+    return vulns_refs.join(names, "ref_id").select("vuln_id", "ref_name")
 
 
 def finding_references(refs: DataFrame, vulns_refs: DataFrame) -> DataFrame:
@@ -135,54 +169,31 @@ def _with_port_and_references(found: DataFrame, inventory: Inventory, is_selecti
     return found.join(ports, "service_id", "left").join(finding_references(inventory.refs, links), "vuln_id", "left")
 
 
-def finding_listing(inventory: Inventory, search: str | None = None, ref: str | None = None) -> DataFrame:
+def finding_listing(inventory: Inventory, requests: Requests = EVERYTHING) -> DataFrame:
     """Findings that have a host, with their port and all their references.
 
-    ``search`` looks at the finding's name, its text and the address; ``ref`` at the reference names.
+    The filters are a ``search`` in the finding's name, its text and the address, and ``ref``, a search in the
+    names of its references. A selection is saved, so the findings are scanned once for all requests.
     """
     found = inventory.vulns.withColumnsRenamed({"id": "vuln_id", "name": "vuln_name"})
-    if ref:
-        citing = named_links(_filtered(inventory.refs, ref, ["name"]), inventory.vulns_refs)
-        found = found.join(citing, "vuln_id", "left_semi")
-    found = _located_and_searched(found, inventory.hosts, search, ["vuln_name", "info"])
-    return _with_port_and_references(found, inventory, is_selection=bool(search or ref))
+    if ref_tests := {ref: _found(ref, ["name"]) for filters in requests.values() if (ref := filters.get("ref"))}:
+        fitting = with_requests(inventory.refs, ref_tests).selectExpr("id AS ref_id", "explode(requests) AS ref")
+        cited = inventory.vulns_refs.join(fitting, "ref_id").groupBy("vuln_id").agg(F.collect_set("ref").alias("cited"))
+        found = found.join(write_scratch_table(cited), "vuln_id", "left")
 
+    def request(search: str | None = None, ref: str | None = None) -> tuple[Column, str | None]:
+        return F.array_contains("cited", ref) if ref else F.lit(True), search
 
-def show(listing: DataFrame, view: View, per: str | None = None) -> DataFrame:
-    """The view's columns as a screen shows them, with each row's ``position`` in the view's order."""
-    labels = [per] if per else []
-    shown = listing.withColumns({column: for_display(column, **how) for column, how in view.display.items()})
-    needed = shown.select(*dict.fromkeys([*labels, *view.order, *view.columns]))
-    return with_position(needed, view.sort_key(), per).select(*labels, "position", *view.columns)
+    tests = {name: request(**filters) for name, filters in requests.items()}
+    found = _select_with_hosts(found, inventory.hosts, tests, ["vuln_name", "info"])
+    is_selection = all(any(filters.values()) for filters in requests.values())
+    return _with_port_and_references(write_scratch_table(found) if is_selection else found, inventory, is_selection)
 
 
-def show_requests(listings: dict[str, DataFrame], view: View) -> DataFrame:
-    """Several listings of one kind, sorted in one job and told apart by ``request``."""
-    tagged = [listing.withColumn("request", F.lit(name)) for name, listing in listings.items()]
-    return show(union_all(tagged), view, per="request")
-
-
-@dataclass(frozen=True)
-class Page:
-    """A page of a listing, counted from 1; -1 is the last. ``percent`` sizes it as a share of a long listing."""
-
-    number: int = 1
-    size: int = PAGE_SIZE
-    percent: int | None = None
-
-    def positions(self, total: int) -> tuple[int, int]:
-        """The first and the last position that belong on the page, in a listing of ``total`` rows."""
-        by_share = self.percent and total >= _MIN_ROWS_FOR_SHARED_PAGES
-        size = math.ceil(total * self.percent / 100) if by_share else self.size
-        number = self.number if self.number > 0 else math.ceil(total / size) + 1 + self.number
-        return (number - 1) * size + 1, number * size
-
-
-def paginate(shown: DataFrame, pages: dict[str, Page]) -> DataFrame:
-    """The rows on each of several pages of one numbered listing, told apart by ``request``."""
-    total = shown.count()
-    on_page = [F.when(F.col("position").between(*page.positions(total)), name) for name, page in pages.items()]
-    return shown.select(F.explode(F.array(*on_page)).alias("request"), "*").where("request IS NOT NULL")
+def show(listing: DataFrame, view: View) -> DataFrame:
+    """The view's columns as a screen shows them, per ``request``, with each row's ``position`` in the view's order."""
+    rows = view.shown(listing.withColumn("request", F.explode("requests")), "request")
+    return with_position(rows, view.sort_key(), per="request").select("request", "position", *view.columns)
 
 
 def copy_values(listing: DataFrame) -> DataFrame:

@@ -5,18 +5,24 @@ collected and turned into an offset.
 """
 
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlens.functions.literals import constant_table
-from scanlens.storage import materialize
+from scanlens.storage import materialize, write_scratch_table
 
+# Up to so many offsets, about 10 MB, are broadcast.
+_BROADCAST_STRETCHES = 100_000
 
-def _number_stretches(rows: DataFrame, label: Column, name: str, restart: bool) -> DataFrame:
+
+def _number_stretches(
+    rows: DataFrame, label: Column, name: str, restart: bool, save: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Number by label, then by place. Within a partition, the rows of one label must be adjacent."""
-    # The checkpoint pins every row to its place; a retried task could otherwise move it after counting.
-    placed = materialize(
+    # Saving pins every row to its place; a retried task could otherwise move it after counting.
+    placed = save(
         rows.withColumns(
             {"_label": label, "_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )
@@ -29,7 +35,8 @@ def _number_stretches(rows: DataFrame, label: Column, name: str, restart: bool)
         shifts.append({"_label": stretch_label, "_partition": partition, "_shift": shift})
         numbered[sequence] += length
     offsets = constant_table(rows.sparkSession, shifts, "_label string, _partition int, _shift bigint")
-    shifted = placed.join(offsets, ["_label", "_partition"], "left")
+    strategy = "broadcast" if len(shifts) <= _BROADCAST_STRETCHES else "shuffle_hash"
+    shifted = placed.join(offsets.hint(strategy), ["_label", "_partition"], "left")
     return shifted.select(*rows.columns, F.expr("_place + _shift").alias(name))
 
 
@@ -49,5 +56,8 @@ def with_position_in_files(records: DataFrame) -> DataFrame:
 
 
 def with_row_numbers(rows: DataFrame) -> DataFrame:
-    """Add ``row_no``, from 1 in the order in which the rows happen to lie, without a shuffle."""
-    return _number_stretches(rows, F.lit(""), "row_no", restart=False)
+    """Add ``row_no``, from 1 in the order in which the rows happen to lie, without a shuffle.
+
+    The rows are saved by column, so each of many later steps reads only what it needs.
+    """
+    return _number_stretches(rows, F.lit(""), "row_no", restart=False, save=write_scratch_table)

@@ -3,6 +3,14 @@
 from pyspark.sql import DataFrame
 
 _SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
+# Spark assumes exabytes where it knows no size.
+_NO_ESTIMATE = 1 << 56
+
+
+def estimated_bytes(rows: DataFrame) -> int | None:
+    """Spark's estimate of the size of ``rows``: for a stored table that of its files, for a database none."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate if estimate < _NO_ESTIMATE else None
 
 
 def idle_cores(rows: DataFrame) -> int | None:
@@ -10,8 +18,8 @@ def idle_cores(rows: DataFrame) -> int | None:
     if rows.isStreaming:
         return None
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return cores if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else None
+    size = estimated_bytes(rows)
+    return cores if size is not None and size < cores * _SMALL_BYTES_PER_CORE else None
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -43,16 +43,20 @@ def _listed_hosts(scanner_docs: DataFrame) -> DataFrame:
     return scan_documents.selectExpr("scan_id", "explode(array_distinct(array_compact(hosts.host_id))) AS host_id")
 
 
+def first_scans(scans: DataFrame, name: str | None = None) -> DataFrame:
+    """``scan_name`` and ``scan_id`` of the first scan of each name, or of the given one."""
+    named = scans.where(F.col("name").isNotNull() if name is None else F.col("name") == name)
+    return named.groupBy(F.expr("name AS scan_name")).agg(F.min("id").alias("scan_id"))
+
+
 def plugins_per_host(scans: DataFrame, scanner_docs: DataFrame, name: str | None = None) -> DataFrame:
     """For the first scan of each name, or of the given one: its hosts and the plugins that fired on them."""
-    named = scans.where(F.col("name").isNotNull() if name is None else F.col("name") == name)
-    first_scans = named.groupBy(F.expr("name AS scan_name")).agg(F.min("id").alias("scan_id"))
     fired = current_documents(scanner_docs, "host").selectExpr(
         "scan_id", "host_id", "array_distinct(array_compact(vulnerabilities.plugin_id)) AS plugin_ids"
     )
     return (
         _listed_hosts(scanner_docs)
-        .join(first_scans, "scan_id")
+        .join(first_scans(scans, name), "scan_id")
         .join(fired, ["scan_id", "host_id"], "left")
         .selectExpr("scan_name", "scan_id", "host_id", "explode_outer(plugin_ids) AS plugin_id")
     )

@@ -75,7 +75,7 @@ class Assessment:
         reports.write_worklists(target, inventory.hosts, inventory.services)
 
     def _curate_web(self, target: Snapshot) -> None:
-        reports.curate_web_captures(target, self.workspace.estate.table("web_results"))
+        reports.curate_web_captures(target, self.workspace.current_estate().table("web_results"))
 
     def _write_report(self, target: Snapshot, refresher: Refresher) -> None:
         # A refresh can change labels again, so a restarted run must not add another.

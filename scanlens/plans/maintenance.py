@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlens.checks import AUTH_FAILURE_PLUGIN
+from scanlens.functions.literals import constant
 from scanlens.inventory import INVENTORY_TABLES
+from scanlens.operators.audit import column_profile
 from scanlens.operators.coverage import apply_banner_results, banner_progress
 from scanlens.operators.findings import auth_failures, findings_without_plugins
 from scanlens.plans.merging import UNREFRESHED_TABLES
@@ -15,13 +17,24 @@ from scanlens.plans.workspace import Workspace
 from scanlens.session import together
 from scanlens.sinks.snapshots import Snapshot
 from scanlens.sources.nmap import parse_ports
+from scanlens.sources.stores import Store
 from scanlens.sources.xml_records import usable_rows
+from scanlens.storage import write_scratch_table
 
 logger = logging.getLogger(__name__)
 
 # How the names of exports from a banner scan begin.
 BANNER_SCAN_PREFIX = "version-"
 
+ADOPTED_TABLES = (*INVENTORY_TABLES, "web_results")
+
+
+def _start_afresh(workspace: Workspace, tables: dict[str, DataFrame], **notes) -> Snapshot:
+    draft = workspace.latest().draft()
+    draft.leave_out(*draft.base.outputs)
+    draft.write_all(tables)
+    return draft.commit(**notes)
+
 
 def take_snapshot(workspace: Workspace) -> Snapshot:
     """Start the inventory afresh as a copy of the estate's five tables, from files or a database.
@@ -29,22 +42,44 @@ def take_snapshot(workspace: Workspace) -> Snapshot:
     Nothing is written unless all five have the declared schema.
     """
     checks = [partial(workspace.estate.table, name, verify=True) for name in INVENTORY_TABLES]
-    tables = dict(zip(INVENTORY_TABLES, together(workspace.spark, *checks)))
-    draft = workspace.latest().draft()
-    draft.leave_out(*draft.base.outputs)
-    draft.write_all(tables)
-    return draft.commit()
+    return _start_afresh(workspace, dict(zip(INVENTORY_TABLES, together(workspace.spark, *checks))))
+
+
+def adopt_stores(workspace: Workspace, inventory: Store, captures: Store | None = None) -> Snapshot:
+    """Start afresh from another system's inventory and, if given, its web ``captures``. The stores are only read.
+
+    Nothing is written unless every table fits. The note ``origins`` tells where each column came from.
+    """
+    stores = dict.fromkeys(INVENTORY_TABLES, inventory) | ({"web_results": captures} if captures else {})
+    reads = (partial(store.read, workspace.spark, name) for name, store in stores.items())
+    tables, origins = {}, {}
+    for name, (rows, sources) in zip(stores, together(workspace.spark, *reads)):
+        tables[name] = rows
+        origins |= {f"{name}.{column}": source for column, source in sources.items()}
+    return _start_afresh(workspace, tables, origins=origins)
+
+
+def adoption_profile(adopted: Snapshot) -> DataFrame:
+    """The profile of every adopted column with its ``source_column``, to hold against the store."""
+    profile = column_profile({name: adopted.table(name) for name in ADOPTED_TABLES if name in adopted})
+    origin = constant(adopted.notes["origins"], "map<string, string>")[F.expr("table_name || '.' || column_name")]
+    return profile.select(*profile.columns[:2], origin.alias("source_column"), *profile.columns[2:])
 
 
 def close_banner_round(workspace: Workspace, file_prefix: str = BANNER_SCAN_PREFIX) -> Snapshot:
     """Fold the banner scans whose files start with ``file_prefix`` into the services.
 
     The saved table tells each service's ``outcome``, and the note ``banner_progress`` how much is left.
+    The merge that later imports go on from gets the same banners.
     """
-    saved = workspace.latest()
-    scanned = usable_rows(parse_ports(workspace.estate.scan_files.where(F.col("file_name").startswith(file_prefix))))
-    draft = saved.draft()
-    draft.leave_out(*UNREFRESHED_TABLES.values())
+    saved, estate = workspace.latest(), workspace.estate
+    is_banner_scan = F.substring_index("file_name", "/", -1).startswith(file_prefix)
+    files = estate.open_exports(estate.dropped_files.where(is_banner_scan))
+    scanned, draft = usable_rows(parse_ports(files)), saved.draft()
+    if all(table in saved for table in UNREFRESHED_TABLES.values()):
+        scanned = write_scratch_table(scanned)
+        merged = apply_banner_results(*map(saved.table, UNREFRESHED_TABLES.values()), scanned)
+        draft.write(UNREFRESHED_TABLES["services"], merged.drop("outcome"))
     services = draft.write(
         "services", apply_banner_results(workspace.table("hosts", saved), workspace.table("services", saved), scanned)
     )

@@ -10,7 +10,7 @@ from scanlens.checks import DEFAULT_CATALOGUE, Catalogue
 from scanlens.functions.network import address_order
 from scanlens.functions.text import single_line
 from scanlens.inventory import Inventory
-from scanlens.operators import coverage, listings, report, scanner, web
+from scanlens.operators import coverage, listings, report, scanner, scope, web
 from scanlens.plans.workspace import Workspace
 from scanlens.session import together
 from scanlens.sinks import csv_export
@@ -49,6 +49,14 @@ def write_worklists(target: Snapshot, hosts: DataFrame, services: DataFrame) ->
     return draft.commit()
 
 
+def write_remainder(workspace: Workspace, networks: Sequence[str]) -> Snapshot:
+    """Publish the table ``blocks`` and their ``list`` as text: what a second discovery pass has left to cover."""
+    draft = workspace.latest("remainder").draft()
+    blocks = draft.write("blocks", scope.remaining_blocks(workspace.table("hosts", workspace.latest()), networks))
+    write_lines(blocks, F.col("block"), draft.folder("list"), [address_order("first_address")])
+    return draft.commit()
+
+
 def curate_web_captures(target: Snapshot, captures: DataFrame) -> Snapshot:
     """Publish the tables ``outcomes`` and ``kept``, and the ``base_urls`` as text."""
     draft = target.draft()

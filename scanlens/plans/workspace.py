@@ -1,14 +1,17 @@
 """Where jobs keep what they produce."""
 
 import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanlens.inventory import Inventory
+from scanlens.inventory import INVENTORY_TABLES, Inventory
+from scanlens.operators.partitioning import estimated_bytes
 from scanlens.schemas import column_types
-from scanlens.sinks.snapshots import Snapshot
-from scanlens.sources.estate import Estate
+from scanlens.sinks.snapshots import Buckets, Snapshot
+from scanlens.sources.estate import Data, Estate
 from scanlens.storage import scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -19,18 +22,21 @@ class Workspace:
     """An estate, which is only read, and a ``folder`` with one series of snapshots per kind of output.
 
     The inventory starts as the estate's tables. Each job that changes a table publishes a new version
-    in the series ``inventory``, and later jobs go on from there.
+    in the series ``inventory``, and later jobs go on from there. Tables that change bit by bit are
+    divided into buckets of about ``bucket_bytes``, but no more than ``max_buckets``, since a manifest names them all.
     """
 
     estate: Estate
     folder: str
+    bucket_bytes: int = 64 * 1024 * 1024
+    max_buckets: int = 16_384
 
     @classmethod
-    def scratch(cls, spark: SparkSession, data_folder: str, purpose: str) -> "Workspace":
+    def scratch(cls, spark: SparkSession, data: Data, purpose: str) -> "Workspace":
         """An empty workspace in the cluster's shared folder."""
         folder = scratch_folder(spark, purpose)
         logger.info("Writing to %s", folder)
-        return cls(Estate(spark, data_folder), folder)
+        return cls(Estate.of(spark, data), folder)
 
     @property
     def spark(self) -> SparkSession:
@@ -47,3 +53,29 @@ class Workspace:
         """The inventory as of ``saved``, by default the latest."""
         saved = saved or self.latest()
         return Inventory.load(lambda name: self.table(name, saved))
+
+    def current_estate(self) -> Estate:
+        """The estate with the latest saved tables in place of its own, for queries on what jobs have saved.
+
+        Web captures for which the estate names a path are newer than adopted ones, and stay.
+        """
+        saved = self.latest()
+        names = [*INVENTORY_TABLES, *([] if self.estate.names_location_of("web_results") else ["web_results"])]
+        return self.estate.with_tables({name: partial(self.table, name, saved) for name in names if name in saved})
+
+    def buckets(
+        self, saved: Snapshot, tables: Sequence[str], changes: DataFrame, contents: Iterable[DataFrame] | None = None
+    ) -> Buckets:
+        """The buckets of ``tables`` that the addresses of ``changes`` fall into.
+
+        Tables that are not yet divided alike, or whose ``contents`` have outgrown their buckets, are divided anew.
+        The number of buckets then at least doubles, so that this stays rare.
+        """
+        contents = contents or [saved.table(name) for name in tables if name in saved]
+        largest = max((estimated_bytes(rows) or 0 for rows in contents), default=0)
+        needed = min(1 << (largest // self.bucket_bytes).bit_length(), self.max_buckets)
+        count, *others = {saved.bucket_count(name) or 0 for name in tables}
+        if others or count < needed or count == 1:
+            return Buckets(needed)
+        numbers = changes.select(Buckets(count).number()).distinct().collect()
+        return Buckets(count, frozenset(row.bucket for row in numbers))

@@ -1,4 +1,4 @@
-"""Ready-made queries: each takes a session and a data folder and returns a DataFrame.
+"""Ready-made queries: each takes a session and a data folder, or an open estate, and returns a DataFrame.
 
 A query that saves something writes it to a new folder below ``spark.checkpoint.dir``. The ``*_SQL``
 constants state a query's result in plain DuckDB SQL, and the tests hold the two against each other.
@@ -19,5 +19,5 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_folder"]
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data"]
     }

@@ -7,28 +7,28 @@ from scanlens.operators import identity, planning
 from scanlens.plans import training
 from scanlens.plans.workspace import Workspace
 from scanlens.queries.shared_sql import IS_LABELLED
-from scanlens.sources.estate import Estate
+from scanlens.sources.estate import Data, Estate
 
 
-def asset_identity_groups(spark: SparkSession, data_folder: str) -> DataFrame:
+def asset_identity_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Host rows that are probably one machine, linked by shared addresses, MACs or names."""
-    return identity.asset_groups(Estate(spark, data_folder).hosts)
+    return identity.asset_groups(Estate.of(spark, data).hosts)
 
 
-def discovery_port_plan(spark: SparkSession, data_folder: str) -> DataFrame:
+def discovery_port_plan(spark: SparkSession, data: Data) -> DataFrame:
     """How many addresses the discovery ports miss, and which further ports would close that gap."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return planning.discovery_port_plan(estate.hosts, estate.services)
 
 
-def remediation_plan(spark: SparkSession, data_folder: str) -> DataFrame:
+def remediation_plan(spark: SparkSession, data: Data) -> DataFrame:
     """The ten CVE fixes that, one after another, close the most findings."""
-    return planning.remediation_plan(Estate(spark, data_folder).inventory)
+    return planning.remediation_plan(Estate.of(spark, data).inventory)
 
 
-def suggest_banner_rules(spark: SparkSession, data_folder: str) -> DataFrame:
+def suggest_banner_rules(spark: SparkSession, data: Data) -> DataFrame:
     """Candidates for new banner rules: signatures of one system that also occur on unclassified hosts."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return rule_mining.suggest_banner_rules(estate.hosts, estate.services)
 
 
@@ -49,35 +49,35 @@ WHERE labelled_hosts >= 5 AND agreeing * 10 >= labelled_hosts * 9
 """
 
 
-def port_association_rules(spark: SparkSession, data_folder: str) -> DataFrame:
+def port_association_rules(spark: SparkSession, data: Data) -> DataFrame:
     """Ports that usually come with others, pointing to services that shallow scans probably missed."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return rule_mining.port_association_rules(estate.hosts, estate.services)
 
 
-def similar_labelled_hosts(spark: SparkSession, data_folder: str) -> DataFrame:
+def similar_labelled_hosts(spark: SparkSession, data: Data) -> DataFrame:
     """For each unclassified host, the labelled host with the most similar open ports."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return similarity.similar_labelled_hosts(estate.hosts, estate.services)
 
 
-def cluster_unknown_hosts(spark: SparkSession, data_folder: str) -> DataFrame:
+def cluster_unknown_hosts(spark: SparkSession, data: Data) -> DataFrame:
     """Unclassified hosts grouped by their open ports, so that one rule can cover a device family."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return families.cluster_unclassified_hosts(estate.hosts, estate.services)
 
 
-def unusual_host_scores(spark: SparkSession, data_folder: str) -> DataFrame:
+def unusual_host_scores(spark: SparkSession, data: Data) -> DataFrame:
     """How unusual each host's ports, banners and pages are for its subnet and its label."""
-    estate = Estate(spark, data_folder)
-    return outliers.unusual_hosts(estate.hosts, estate.services, estate.page_sources)
+    estate = Estate.of(spark, data)
+    return outliers.unusual_hosts(estate.hosts, estate.services, estate.pages_to_search)
 
 
-def predict_host_os(spark: SparkSession, data_folder: str) -> DataFrame:
+def predict_host_os(spark: SparkSession, data: Data) -> DataFrame:
     """Learn operating systems from labelled hosts, save the model, and predict them for all hosts."""
-    return training.train_os_model(Workspace.scratch(spark, data_folder, "os-model")).table("predictions")
+    return training.train_os_model(Workspace.scratch(spark, data, "os-model")).table("predictions")
 
 
-def predict_critical_exposure(spark: SparkSession, data_folder: str) -> DataFrame:
+def predict_critical_exposure(spark: SparkSession, data: Data) -> DataFrame:
     """Learn which hosts have critical findings, save the model, and score all hosts, unassessed ones too."""
-    return training.train_exposure_model(Workspace.scratch(spark, data_folder, "exposure-model")).table("predictions")
+    return training.train_exposure_model(Workspace.scratch(spark, data, "exposure-model")).table("predictions")

@@ -1,5 +1,7 @@
 """The assessment and its parts: work lists, web captures and the findings report."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,17 +13,19 @@ from scanlens.plans.workspace import Workspace
 from scanlens.queries import findings
 from scanlens.queries.labelling import ACTIVE_SERVICES, REFRESH_INVENTORY_SQL
 from scanlens.queries.shared_sql import ascii_lower
-from scanlens.sources.estate import Estate
+from scanlens.sources.estate import Data, Estate
+
+SCOPE = ("10.0.0.0/8", "10.1.0.0/16", "100.64.0.0/10", "172.16.0.0/12", "192.168.1.1-200")
 
 
-def assessment_run(spark: SparkSession, data_folder: str) -> DataFrame:
+def assessment_run(spark: SparkSession, data: Data) -> DataFrame:
     """Import, refresh, write work lists, curate web captures and report; return the counts of each stage."""
-    return Assessment(Workspace.scratch(spark, data_folder, "assessment"), run_id="first").run()
+    return Assessment(Workspace.scratch(spark, data, "assessment"), run_id="first").run()
 
 
-def findings_report(spark: SparkSession, data_folder: str) -> DataFrame:
+def findings_report(spark: SparkSession, data: Data) -> DataFrame:
     """Refresh the inventory and write the report; return its number of lines per section and address."""
-    workspace = Workspace.scratch(spark, data_folder, "report")
+    workspace = Workspace.scratch(spark, data, "report")
     inventory = workspace.inventory(refresh.refresh_inventory(workspace))
     lines = reports.write_findings_report(workspace.latest("report"), inventory).table("lines")
     return lines.groupBy("section", "address").agg(F.count("*").alias("lines"))
@@ -41,9 +45,9 @@ GROUP BY ALL
 """
 
 
-def coverage_worklists(spark: SparkSession, data_folder: str) -> DataFrame:
+def coverage_worklists(spark: SparkSession, data: Data) -> DataFrame:
     """Write the six lists that say what each next collection phase should cover, and return their entries."""
-    workspace = Workspace.scratch(spark, data_folder, "worklists")
+    workspace = Workspace.scratch(spark, data, "worklists")
     estate = workspace.estate
     return reports.write_worklists(workspace.latest("worklists"), estate.hosts, estate.services).table("entries")
 
@@ -62,9 +66,14 @@ UNION ALL SELECT 'web', address || ':' || port, NULL FROM s WHERE state = 'open'
 """
 
 
-def banner_progress(spark: SparkSession, data_folder: str) -> DataFrame:
+def discovery_remainder(spark: SparkSession, data: Data, scope: Sequence[str] = SCOPE) -> DataFrame:
+    """Write the address blocks of the scope in which no host is known, and return them. No host is contacted."""
+    return reports.write_remainder(Workspace.scratch(spark, data, "remainder"), scope).table("blocks")
+
+
+def banner_progress(spark: SparkSession, data: Data) -> DataFrame:
     """How far banner collection has come."""
-    return coverage.banner_progress(Estate(spark, data_folder).services)
+    return coverage.banner_progress(Estate.of(spark, data).services)
 
 
 BANNER_PROGRESS_SQL = """
@@ -76,15 +85,15 @@ FROM (
 """
 
 
-def close_banner_round(spark: SparkSession, data_folder: str) -> DataFrame:
+def close_banner_round(spark: SparkSession, data: Data) -> DataFrame:
     """Fold the banner scans into the services, save them, and return what became of each."""
-    saved = maintenance.close_banner_round(Workspace.scratch(spark, data_folder, "banners"))
+    saved = maintenance.close_banner_round(Workspace.scratch(spark, data, "banners"))
     return saved.table("services").selectExpr("id AS service_id", "info", "outcome")
 
 
-def curate_web_results(spark: SparkSession, data_folder: str) -> DataFrame:
+def curate_web_results(spark: SparkSession, data: Data) -> DataFrame:
     """Save the web captures that tell something, and return the outcome of every capture."""
-    workspace = Workspace.scratch(spark, data_folder, "web")
+    workspace = Workspace.scratch(spark, data, "web")
     saved = reports.curate_web_captures(workspace.latest("web"), workspace.estate.table("web_results"))
     return saved.table("outcomes").select("id", "url", "response_code", "outcome")
 
@@ -110,9 +119,9 @@ FROM captures c
 """
 
 
-def uncaptured_web_endpoints(spark: SparkSession, data_folder: str) -> DataFrame:
+def uncaptured_web_endpoints(spark: SparkSession, data: Data) -> DataFrame:
     """Open web endpoints that still lack a usable capture, so that an interrupted capture can resume."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return web.uncaptured_endpoints(estate.hosts, estate.services, estate.table("web_results"))
 
 

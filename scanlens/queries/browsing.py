@@ -4,15 +4,20 @@ The listing queries answer a set of named requests in one job. Each request is a
 that the functions in ``scanlens.operators.listings`` take.
 """
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from scanlens.operators import listings, summaries
-from scanlens.operators.listings import Page
+from scanlens.operators import listings, paging, summaries
+from scanlens.operators.joins import union_all
+from scanlens.operators.paging import Page
 from scanlens.plans import reports
 from scanlens.plans.workspace import Workspace
 from scanlens.queries.shared_sql import ADDRESS_ORDER, CITATIONS, FINDING_LISTING
+from scanlens.session import together
 from scanlens.sinks.csv_export import read_csv
-from scanlens.sources.estate import Estate
+from scanlens.sources.estate import Data, Estate
 
 HOST_REQUESTS = {"all": {}, "filtered": {"os_name": "Linux", "purpose": "server"}, "search": {"search": "CAM-_"}}
 SERVICE_REQUESTS = {
@@ -26,6 +31,13 @@ FINDING_REQUESTS = {
     "both": {"search": "console", "ref": "NSS-91"},
 }
 PAGE_REQUESTS = {"third": Page(3), "last": Page(-1), "tenth": Page(7, percent=10)}
+SORT_REQUESTS = {
+    "busiest": {"listing": "hosts", "column": "open_services", "descending": True},
+    "addresses": {"listing": "hosts", "column": "address", "descending": True},
+    "banners": {"listing": "services", "column": "banner"},
+    "ports": {"listing": "findings", "column": "port", "descending": True},
+    "references": {"listing": "findings", "column": "refs"},
+}
 
 _OPEN_SERVICES = "(SELECT count(*) FROM services s WHERE s.host_id = h.id AND state = 'open')"
 _SERVICE_LISTING = "(SELECT h.address, s.* FROM services s JOIN hosts h ON h.id = s.host_id)"
@@ -35,13 +47,10 @@ def _shown_sql(text: str, width: int) -> str:
     return f"IF(length({text}) > {width}, {text}[:{width}] || '...', coalesce(nullif({text}, ''), '-'))"
 
 
-def list_hosts(spark: SparkSession, data_folder: str, requests: dict[str, dict] = HOST_REQUESTS) -> DataFrame:
+def list_hosts(spark: SparkSession, data: Data, requests: dict[str, dict] = HOST_REQUESTS) -> DataFrame:
     """Hosts in address order with their number of open services, per request."""
-    estate = Estate(spark, data_folder)
-    found = {
-        name: listings.host_listing(estate.hosts, estate.services, **filters) for name, filters in requests.items()
-    }
-    return listings.show_requests(found, listings.HOST_VIEW)
+    estate = Estate.of(spark, data)
+    return listings.show(listings.host_listing(estate.hosts, estate.services, requests), listings.HOST_VIEW)
 
 
 LIST_HOSTS_SQL = f"""
@@ -57,13 +66,10 @@ FROM (
 """
 
 
-def list_services(spark: SparkSession, data_folder: str, requests: dict[str, dict] = SERVICE_REQUESTS) -> DataFrame:
+def list_services(spark: SparkSession, data: Data, requests: dict[str, dict] = SERVICE_REQUESTS) -> DataFrame:
     """Services in address and port order, per request."""
-    estate = Estate(spark, data_folder)
-    found = {
-        name: listings.service_listing(estate.hosts, estate.services, **filters) for name, filters in requests.items()
-    }
-    return listings.show_requests(found, listings.SERVICE_VIEW)
+    estate = Estate.of(spark, data)
+    return listings.show(listings.service_listing(estate.hosts, estate.services, requests), listings.SERVICE_VIEW)
 
 
 LIST_SERVICES_SQL = f"""
@@ -79,11 +85,10 @@ FROM (
 """
 
 
-def list_vulns(spark: SparkSession, data_folder: str, requests: dict[str, dict] = FINDING_REQUESTS) -> DataFrame:
+def list_vulns(spark: SparkSession, data: Data, requests: dict[str, dict] = FINDING_REQUESTS) -> DataFrame:
     """Findings with their host, port and references, in address and name order, per request."""
-    inventory = Estate(spark, data_folder).inventory
-    found = {name: listings.finding_listing(inventory, **filters) for name, filters in requests.items()}
-    return listings.show_requests(found, listings.FINDING_VIEW)
+    inventory = Estate.of(spark, data).inventory
+    return listings.show(listings.finding_listing(inventory, requests), listings.FINDING_VIEW)
 
 
 def _finding_filter_sql(search: str | None = None, ref: str | None = None) -> str:
@@ -106,11 +111,11 @@ FROM (
 """
 
 
-def paginate_services(spark: SparkSession, data_folder: str, pages: dict[str, Page] = PAGE_REQUESTS) -> DataFrame:
+def paginate_services(spark: SparkSession, data: Data, pages: dict[str, Page] = PAGE_REQUESTS) -> DataFrame:
     """Single pages of the full service listing, by fixed size or as a share of all rows."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     view = listings.View(listings.SERVICE_VIEW.order, ("service_id", "address", "port", "proto"))
-    return listings.paginate(listings.show(listings.service_listing(estate.hosts, estate.services), view), pages)
+    return paging.paginate(listings.service_listing(estate.hosts, estate.services), view, pages)
 
 
 PAGINATE_SERVICES_SQL = f"""
@@ -127,10 +132,49 @@ SELECT * EXCLUDE (total) FROM (
 """
 
 
-def listing_copy_values(spark: SparkSession, data_folder: str, state: str = "open") -> DataFrame:
+def sort_listings(spark: SparkSession, data: Data, requests: dict[str, dict] = SORT_REQUESTS) -> DataFrame:
+    """Whole listings, each in the order of one shown ``column``. A request may also hold the listing's filters."""
+    inventory = Estate.of(spark, data).inventory
+    kinds = {
+        "hosts": (partial(listings.host_listing, inventory.hosts, inventory.services), listings.HOST_VIEW),
+        "services": (partial(listings.service_listing, inventory.hosts, inventory.services), listings.SERVICE_VIEW),
+        "findings": (partial(listings.finding_listing, inventory), listings.FINDING_VIEW),
+    }
+
+    def answer(request: str, listing: str, column: str, descending: bool = False, **filters: str) -> DataFrame:
+        list_rows, view = kinds[listing]
+        narrowed = replace(view.sorted_by(column, descending), columns=tuple({view.columns[0], "address", column}))
+        return listings.show(list_rows({request: filters}), narrowed).selectExpr(
+            "request", "position", f"{view.columns[0]} AS item_id", "address", f"string({column}) AS sort_value"
+        )
+
+    return union_all(together(spark, *(partial(answer, name, **request) for name, request in requests.items())))
+
+
+def _sorted_sql(request: str, rows: str, item: str, value: str, order: str, usual: str = "") -> str:
+    return f"""
+SELECT '{request}' AS request,
+    row_number() OVER (ORDER BY {order} NULLS LAST, address_rank, {usual} {item}) AS position,
+    {item} AS item_id, address, ({value})::VARCHAR AS sort_value
+FROM (SELECT *, dense_rank() OVER (ORDER BY {ADDRESS_ORDER}) AS address_rank FROM {rows})
+"""
+
+
+SORT_LISTINGS_SQL = "UNION ALL".join(
+    [
+        _sorted_sql("busiest", f"(SELECT *, {_OPEN_SERVICES} AS n FROM hosts h)", "id", "n", "n DESC"),
+        _sorted_sql("addresses", "hosts", "id", "address", "address_rank DESC"),
+        _sorted_sql("banners", _SERVICE_LISTING, "id", _shown_sql("info", 100), _shown_sql("info", 100), "port,"),
+        _sorted_sql("ports", FINDING_LISTING, "vuln_id", "port", "port DESC", "vuln_name NULLS LAST,"),
+        _sorted_sql("references", FINDING_LISTING, "vuln_id", "refs", "refs", "vuln_name NULLS LAST,"),
+    ]
+)
+
+
+def listing_copy_values(spark: SparkSession, data: Data, state: str = "open") -> DataFrame:
     """The distinct addresses, ports and endpoints of the services in one state, for use in other tools."""
-    estate = Estate(spark, data_folder)
-    return listings.copy_values(listings.service_listing(estate.hosts, estate.services, state=state))
+    estate = Estate.of(spark, data)
+    return listings.copy_values(listings.service_listing(estate.hosts, estate.services, {state: {"state": state}}))
 
 
 LISTING_COPY_VALUES_SQL = f"""
@@ -140,9 +184,9 @@ FROM {_SERVICE_LISTING} WHERE state = 'open'
 """
 
 
-def facet_values(spark: SparkSession, data_folder: str) -> DataFrame:
+def facet_values(spark: SparkSession, data: Data) -> DataFrame:
     """The values of the filter menus for operating system, purpose and service name."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return listings.facet_values(estate.hosts, estate.services)
 
 
@@ -157,9 +201,9 @@ WHERE value <> ''
 """
 
 
-def host_detail(spark: SparkSession, data_folder: str, host_id: int | None = None) -> DataFrame:
+def host_detail(spark: SparkSession, data: Data, host_id: int | None = None) -> DataFrame:
     """Everything stored about one host, by default the one with the most findings."""
-    inventory = Estate(spark, data_folder).inventory
+    inventory = Estate.of(spark, data).inventory
     if host_id is None:
         host_id = summaries.host_with_most_findings(inventory.hosts, inventory.vulns)
     return listings.host_detail(inventory, host_id)
@@ -180,14 +224,14 @@ FROM {FINDING_LISTING} f JOIN h ON h.id = f.host_id
 """
 
 
-def _exported(spark: SparkSession, data_folder: str, table: str) -> DataFrame:
-    folder = reports.export_csv(Workspace.scratch(spark, data_folder, "export"), table)
+def _exported(spark: SparkSession, data: Data, table: str) -> DataFrame:
+    folder = reports.export_csv(Workspace.scratch(spark, data, "export"), table)
     return read_csv(spark, reports.CSV_LAYOUTS[table], folder)
 
 
-def export_hosts_csv(spark: SparkSession, data_folder: str) -> DataFrame:
+def export_hosts_csv(spark: SparkSession, data: Data) -> DataFrame:
     """Export all hosts as CSV in address order, and return the records as read back."""
-    return _exported(spark, data_folder, "hosts")
+    return _exported(spark, data, "hosts")
 
 
 EXPORT_HOSTS_CSV_SQL = f"""
@@ -199,9 +243,9 @@ FROM hosts h
 """
 
 
-def export_services_csv(spark: SparkSession, data_folder: str) -> DataFrame:
+def export_services_csv(spark: SparkSession, data: Data) -> DataFrame:
     """Export all services as CSV in address and port order, and return the records as read back."""
-    return _exported(spark, data_folder, "services")
+    return _exported(spark, data, "services")
 
 
 EXPORT_SERVICES_CSV_SQL = f"""
@@ -211,9 +255,9 @@ FROM {_SERVICE_LISTING}
 """
 
 
-def export_vulns_csv(spark: SparkSession, data_folder: str) -> DataFrame:
+def export_vulns_csv(spark: SparkSession, data: Data) -> DataFrame:
     """Export all findings as CSV in address and name order, and return the records as read back."""
-    return _exported(spark, data_folder, "vulns")
+    return _exported(spark, data, "vulns")
 
 
 EXPORT_VULNS_CSV_SQL = f"""

@@ -7,14 +7,14 @@ from scanlens.operators import findings, summaries
 from scanlens.plans import maintenance
 from scanlens.plans.workspace import Workspace
 from scanlens.queries.shared_sql import ADDRESS_ORDER, CITATIONS, cites
-from scanlens.sources.estate import Estate
+from scanlens.sources.estate import Data, Estate
 
 SELF_SIGNED_CERTIFICATE_PLUGIN = 57582
 
 
-def insecure_protocols(spark: SparkSession, data_folder: str) -> DataFrame:
+def insecure_protocols(spark: SparkSession, data: Data) -> DataFrame:
     """Hosts that expose clear-text or obsolete protocols."""
-    return findings.insecure_protocols(Estate(spark, data_folder).inventory)
+    return findings.insecure_protocols(Estate.of(spark, data).inventory)
 
 
 INSECURE_PROTOCOLS_SQL = f"""
@@ -39,9 +39,9 @@ SELECT DISTINCT check_id, address, hostname, service, port, os_name FROM flagged
 """
 
 
-def outdated_services(spark: SparkSession, data_folder: str) -> DataFrame:
+def outdated_services(spark: SparkSession, data: Data) -> DataFrame:
     """Open services whose banner names an outdated version."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return findings.outdated_services(estate.hosts, estate.services)
 
 
@@ -55,9 +55,9 @@ WHERE state = 'open' AND port = 1433
 """
 
 
-def plugin_findings(spark: SparkSession, data_folder: str) -> DataFrame:
+def plugin_findings(spark: SparkSession, data: Data) -> DataFrame:
     """Affected hosts and services for each plugin of the catalogue."""
-    return findings.plugin_findings(Estate(spark, data_folder).inventory)
+    return findings.plugin_findings(Estate.of(spark, data).inventory)
 
 
 PLUGIN_FINDINGS_SQL = f"""
@@ -71,9 +71,9 @@ JOIN services s ON s.id = v.service_id
 """
 
 
-def plugin_group_findings(spark: SparkSession, data_folder: str) -> DataFrame:
+def plugin_group_findings(spark: SparkSession, data: Data) -> DataFrame:
     """Hosts with a severe weakness that any of several plugins can report."""
-    return findings.plugin_group_findings(Estate(spark, data_folder).inventory)
+    return findings.plugin_group_findings(Estate.of(spark, data).inventory)
 
 
 PLUGIN_GROUP_FINDINGS_SQL = f"""
@@ -90,10 +90,10 @@ JOIN hosts h ON h.id = v.host_id
 
 
 def hosts_by_plugin(
-    spark: SparkSession, data_folder: str, plugin_id: int = SELF_SIGNED_CERTIFICATE_PLUGIN
+    spark: SparkSession, data: Data, plugin_id: int = SELF_SIGNED_CERTIFICATE_PLUGIN
 ) -> DataFrame:
     """All hosts on which one scanner plugin fired."""
-    return findings.hosts_by_plugin(Estate(spark, data_folder).inventory, plugin_id)
+    return findings.hosts_by_plugin(Estate.of(spark, data).inventory, plugin_id)
 
 
 HOSTS_BY_PLUGIN_SQL = f"""
@@ -103,9 +103,9 @@ WHERE {cites("v.id", "NSS-57582")}
 """
 
 
-def compliance_failures(spark: SparkSession, data_folder: str) -> DataFrame:
+def compliance_failures(spark: SparkSession, data: Data) -> DataFrame:
     """Unix-like hosts that fail the password, root sign-in or trusted-host checks."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return findings.compliance_failures(estate.hosts, estate.vulns)
 
 
@@ -128,9 +128,9 @@ WHERE check_id IS NOT NULL AND NOT contains(os_name, 'icrosoft')
 """
 
 
-def unprivileged_audits(spark: SparkSession, data_folder: str) -> DataFrame:
+def unprivileged_audits(spark: SparkSession, data: Data) -> DataFrame:
     """Unix-like hosts whose audit ran without administrator rights."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return findings.unprivileged_audits(estate.hosts, estate.vulns)
 
 
@@ -141,9 +141,9 @@ WHERE NOT contains(os_name, 'icrosoft') AND contains(v.info, 'audit check is not
 """
 
 
-def duplicate_macs(spark: SparkSession, data_folder: str) -> DataFrame:
+def duplicate_macs(spark: SparkSession, data: Data) -> DataFrame:
     """Hosts that share a MAC address and may be one machine."""
-    return findings.duplicate_macs(Estate(spark, data_folder).hosts)
+    return findings.duplicate_macs(Estate.of(spark, data).hosts)
 
 
 DUPLICATE_MACS_SQL = """
@@ -151,17 +151,17 @@ SELECT address, name AS hostname, mac FROM hosts WHERE mac <> ' ' QUALIFY count(
 """
 
 
-def hosts_by_os(spark: SparkSession, data_folder: str, os_name: str = DEFAULT_CATALOGUE.follow_up_os) -> DataFrame:
+def hosts_by_os(spark: SparkSession, data: Data, os_name: str = DEFAULT_CATALOGUE.follow_up_os) -> DataFrame:
     """The addresses of one device type, for follow-up by its owners."""
-    return findings.hosts_by_os(Estate(spark, data_folder).hosts, os_name)
+    return findings.hosts_by_os(Estate.of(spark, data).hosts, os_name)
 
 
 HOSTS_BY_OS_SQL = "SELECT id AS host_id, address FROM hosts WHERE os_name = 'Zebra Printer'"
 
 
-def unknown_os_banners(spark: SparkSession, data_folder: str) -> DataFrame:
+def unknown_os_banners(spark: SparkSession, data: Data) -> DataFrame:
     """The banners of unclassified hosts, for manual review."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return findings.unknown_os_banners(estate.hosts, estate.services)
 
 
@@ -172,9 +172,9 @@ WHERE os_name = 'Unknown' AND length(s.info) > 0
 """
 
 
-def clear_auth_failures(spark: SparkSession, data_folder: str) -> DataFrame:
+def clear_auth_failures(spark: SparkSession, data: Data) -> DataFrame:
     """Clear the findings that say the scanner could not sign in, and list the hosts that had them."""
-    listed = maintenance.clear_auth_failures(Workspace.scratch(spark, data_folder, "clear-auth-failures"))
+    listed = maintenance.clear_auth_failures(Workspace.scratch(spark, data, "clear-auth-failures"))
     return listed.withColumnRenamed("findings", "cleared")
 
 
@@ -186,9 +186,9 @@ GROUP BY ALL
 """
 
 
-def riskiest_hosts_per_subnet(spark: SparkSession, data_folder: str) -> DataFrame:
+def riskiest_hosts_per_subnet(spark: SparkSession, data: Data) -> DataFrame:
     """The three addresses of each /24 that most need attention, over all checks."""
-    return summaries.riskiest_per_subnet(Estate(spark, data_folder).inventory)
+    return summaries.riskiest_per_subnet(Estate.of(spark, data).inventory)
 
 
 RISKIEST_HOSTS_PER_SUBNET_SQL = rf"""

@@ -1,111 +1,149 @@
 """The drop folder: what its exports hold, what importing them does, and the history that they tell."""
 
+from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlens.operators import history, merge, summaries
+from scanlens.operators.joins import union_all
 from scanlens.operators.listings import finding_references
-from scanlens.plans.imports import import_exports, save_parsed
+from scanlens.plans import stripping
+from scanlens.plans.imports import import_exports, import_files, imported_inventory, save_parsed
 from scanlens.plans.merging import trial_merge
+from scanlens.plans.refresh import Refresher
 from scanlens.plans.reports import write_target_lists
 from scanlens.plans.workspace import Workspace
-from scanlens.sources.estate import Estate
+from scanlens.queries import overview
+from scanlens.sources.estate import Data, Estate
 from scanlens.sources.exports import audit_files, parse_observations
 from scanlens.sources.nessus import NESSUS, parse_items
 from scanlens.sources.nmap import NMAP, parse_ports
 from scanlens.sources.xml_records import quarantined_rows, usable_rows
 
 
-def audit_scan_files(spark: SparkSession, data_folder: str) -> DataFrame:
+def audit_scan_files(spark: SparkSession, data: Data) -> DataFrame:
     """Which dropped files are ignored, empty, broken or copies of others."""
-    return audit_files(Estate(spark, data_folder).scan_files)
+    return audit_files(Estate.of(spark, data).scan_files)
 
 
-def unusable_scan_records(spark: SparkSession, data_folder: str) -> DataFrame:
+def unusable_scan_records(spark: SparkSession, data: Data) -> DataFrame:
     """Every piece of the exports that an import would put into quarantine, with the reason."""
-    return quarantined_rows(parse_observations(Estate(spark, data_folder).scan_files))
+    return quarantined_rows(parse_observations(Estate.of(spark, data).scan_files))
 
 
-def nmap_target_list(spark: SparkSession, data_folder: str) -> DataFrame:
+def nmap_target_list(spark: SparkSession, data: Data) -> DataFrame:
     """Write the addresses that each port-scan export covers, and return them."""
-    return write_target_lists(Workspace.scratch(spark, data_folder, "targets")).table("targets").drop("record_no")
+    return write_target_lists(Workspace.scratch(spark, data, "targets")).table("targets").drop("record_no")
 
 
-def parse_nmap_ports(spark: SparkSession, data_folder: str) -> DataFrame:
+def parse_nmap_ports(spark: SparkSession, data: Data) -> DataFrame:
     """The port-scan exports as one typed row per host record and port; unusable pieces are quarantined."""
-    workspace = Workspace.scratch(spark, data_folder, "ports")
+    workspace = Workspace.scratch(spark, data, "ports")
     return save_parsed(workspace, parse_ports(workspace.estate.scan_files)).table("records")
 
 
-def parse_nessus_items(spark: SparkSession, data_folder: str) -> DataFrame:
+def parse_nessus_items(spark: SparkSession, data: Data) -> DataFrame:
     """The vulnerability exports as one typed row per host record and finding; unusable pieces are quarantined."""
-    workspace = Workspace.scratch(spark, data_folder, "items")
+    workspace = Workspace.scratch(spark, data, "items")
     items = save_parsed(workspace, parse_items(workspace.estate.scan_files)).table("records")
     return items.withColumn("refs", F.array_join("refs", ", "))
 
 
-def merge_hosts(spark: SparkSession, data_folder: str) -> DataFrame:
+def merge_hosts(spark: SparkSession, data: Data) -> DataFrame:
     """Upsert the exports' hosts into the stored ones, save them, and return one row per address."""
-    merged = trial_merge(Workspace.scratch(spark, data_folder, "merge"), through="hosts").table("merged_hosts")
+    merged = trial_merge(Workspace.scratch(spark, data, "merge"), through="hosts").table("merged_hosts")
     return merged.select("address", "stored_id", *merge.HOST_FIELDS, "observed_at")
 
 
-def merge_services(spark: SparkSession, data_folder: str) -> DataFrame:
+def merge_services(spark: SparkSession, data: Data) -> DataFrame:
     """Upsert the exports' ports into the stored services, save them, and return one row per port."""
-    merged = trial_merge(Workspace.scratch(spark, data_folder, "merge"), through="services").table("merged_services")
+    merged = trial_merge(Workspace.scratch(spark, data, "merge"), through="services").table("merged_services")
     return merged.select(*merge.SERVICE_KEY, "stored_id", *merge.SERVICE_FIELDS, "observed_at")
 
 
-def merge_findings(spark: SparkSession, data_folder: str) -> DataFrame:
+def merge_findings(spark: SparkSession, data: Data) -> DataFrame:
     """Upsert the exports' findings and references into the stored ones, save them, and return the findings."""
-    merged = trial_merge(Workspace.scratch(spark, data_folder, "merge"), through="vulns")
+    merged = trial_merge(Workspace.scratch(spark, data, "merge"), through="vulns")
     references = finding_references(merged.table("refs"), merged.table("vulns_refs"))
     cited = merged.table("vulns").withColumnRenamed("id", "vuln_id").join(references, "vuln_id", "left")
     return cited.select(*merge.SERVICE_KEY, "name", "info", "stored_id", "observed_at", "refs")
 
 
-def import_overwrite_preview(spark: SparkSession, data_folder: str) -> DataFrame:
+def import_overwrite_preview(spark: SparkSession, data: Data) -> DataFrame:
     """The stored host names, MACs and operating systems that an import would overwrite."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     merged = merge.merge_hosts(estate.hosts, usable_rows(parse_observations(estate.scan_files)))
     return merge.overwritten_host_values(estate.hosts, merged)
 
 
-def import_nmap_files(spark: SparkSession, data_folder: str) -> DataFrame:
+def import_nmap_files(spark: SparkSession, data: Data) -> DataFrame:
     """Import the port-scan exports, and return every remaining host with its remaining services."""
-    workspace = Workspace.scratch(spark, data_folder, "import")
-    saved = import_exports(workspace, [NMAP])
-    hosts = workspace.table("hosts", saved).selectExpr("id AS host_id", "address", "os_name")
-    services = workspace.table("services", saved).selectExpr(
-        "host_id", "proto", "port", "name AS service", "state", "info"
-    )
+    workspace = Workspace.scratch(spark, data, "import")
+    import_exports(workspace, [NMAP])
+    imported = imported_inventory(workspace)
+    hosts = imported.hosts.selectExpr("id AS host_id", "address", "os_name")
+    services = imported.services.selectExpr("host_id", "proto", "port", "name AS service", "state", "info")
     # An outer join from the hosts could not spread the services of one very large host over several tasks.
     bare_hosts = hosts.join(services.select("host_id").distinct(), "host_id", "left_anti")
     return hosts.join(services, "host_id").unionByName(bare_hosts, allowMissingColumns=True).drop("host_id")
 
 
-def import_nessus_files(spark: SparkSession, data_folder: str) -> DataFrame:
+def import_nessus_files(spark: SparkSession, data: Data) -> DataFrame:
     """Import the vulnerability exports, and return every remaining host with its counts."""
-    workspace = Workspace.scratch(spark, data_folder, "import")
-    imported = workspace.inventory(import_exports(workspace, [NESSUS]))
-    return summaries.findings_since(imported, workspace.estate.vulns)
-
-
-def port_state_history(spark: SparkSession, data_folder: str) -> DataFrame:
+    workspace = Workspace.scratch(spark, data, "import")
+    import_exports(workspace, [NESSUS])
+    return summaries.findings_since(imported_inventory(workspace), workspace.estate.vulns)
+
+
+def query_saved_inventory(spark: SparkSession, data: Data, split_at: str = "2025-04-01T00:00Z") -> DataFrame:
+    """Import the newer and then the older exports in separate runs, and answer three queries from what they saved.
+
+    The answers are stacked: one row per ``query_name``, ``item`` and ``measure``.
+    """
+    workspace = Workspace.scratch(spark, data, "import")
+    refresher = Refresher(workspace.estate, reused=True)
+    is_newer = F.col("modified_at") >= datetime.fromisoformat(split_at)
+    for run in (is_newer, ~is_newer):
+        import_files(workspace, workspace.estate.dropped_files.where(run), refresher)
+    tables = imported_inventory(workspace).tables()
+    saved = workspace.estate.with_tables({name: partial(tables.get, name) for name in tables})
+    items = {
+        overview.host_summary: "address",
+        overview.subnet_exposure_rollup: "network",
+        overview.credentialed_coverage: "os_name",
+    }
+    answers = []
+    for query, item in items.items():
+        stacked = query(spark, saved).drop("host_id").unpivot(item, None, "measure", "total")
+        answers.append(stacked.select(F.lit(query.__name__), "*").toDF("query_name", "item", "measure", "total"))
+    return union_all(answers)
+
+
+def strip_scanner_guesses(
+    spark: SparkSession, data: Data, tags: Sequence[str] = stripping.GUESSED_TAGS
+) -> DataFrame:
+    """Copy the vulnerability exports without guessed host names and systems, and describe the copies' records."""
+    return stripping.describe_copies(stripping.strip_guesses(Workspace.scratch(spark, data, "stripped"), tags))
+
+
+def port_state_history(spark: SparkSession, data: Data) -> DataFrame:
     """When each port opened, closed or became filtered, from all port-scan exports."""
-    return history.port_state_history(usable_rows(parse_ports(Estate(spark, data_folder).scan_files)))
+    return history.port_state_history(usable_rows(parse_ports(Estate.of(spark, data).scan_files)))
 
 
-def finding_lifecycle(spark: SparkSession, data_folder: str) -> DataFrame:
+def finding_lifecycle(spark: SparkSession, data: Data) -> DataFrame:
     """Each finding across repeated vulnerability scans: first seen, last seen, fixed and reopened."""
-    return history.finding_lifecycle(usable_rows(parse_items(Estate(spark, data_folder).scan_files)))
+    return history.finding_lifecycle(usable_rows(parse_items(Estate.of(spark, data).scan_files)))
 
 
-def banner_history(spark: SparkSession, data_folder: str) -> DataFrame:
+def banner_history(spark: SparkSession, data: Data) -> DataFrame:
     """When the software behind each port was upgraded or replaced, from the banners in all port-scan exports."""
-    return history.banner_history(usable_rows(parse_ports(Estate(spark, data_folder).scan_files)))
+    return history.banner_history(usable_rows(parse_ports(Estate.of(spark, data).scan_files)))
 
 
-def plugin_fix_times(spark: SparkSession, data_folder: str) -> DataFrame:
+def plugin_fix_times(spark: SparkSession, data: Data) -> DataFrame:
     """Per scanner plugin, how quickly its findings get fixed, and how many linger or come back."""
-    return history.fix_times(finding_lifecycle(spark, data_folder))
+    return history.fix_times(finding_lifecycle(spark, data))

@@ -1,15 +1,25 @@
 """Rule files, and the operating-system labels that they give to hosts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scanlens.operators import classify, cleaning, summaries
 from scanlens.plans import refresh, reports
 from scanlens.plans.workspace import Workspace
 from scanlens.queries.shared_sql import ascii_lower, stripped
-from scanlens.sources.estate import Estate
+from scanlens.sources.estate import Data, Estate
 from scanlens.sources.pages import page_addresses
 from scanlens.sources.rule_files import BANNER_RULES, PAGE_RULES, load_rules, validate
 
+DRAFT_PATTERNS = (
+    r"IW-[[:digit:]]\{3\}\>",
+    r"\(help\|support\)\.\(routavia\|hoardex\)\.example",
+    r"^<h1>[[:alpha:]]\+[[:space:]]\w\+</h1>$",
+    r"<title>\([^<]*\)</title>.*<h1>\1</h1>",
+    r"\<[[:alnum:]]\++\? (handset)",
+)
+
 _RULE_LINES = rf"""(
     SELECT file_name, kind, line_no, line, string_split(line, ',') AS raw,
         [{stripped("part")} FOR part IN string_split(line, ',')] AS field
@@ -23,9 +33,9 @@ _RULE_LINES = rf"""(
 _QUADS = r"regexp_extract_all(file_name, '\d{1,3}(\.\d{1,3}){3}')"
 
 
-def validate_banner_rules(spark: SparkSession, data_folder: str) -> DataFrame:
+def validate_banner_rules(spark: SparkSession, data: Data) -> DataFrame:
     """Every format error in the banner rule files; the file in use must exist."""
-    return validate(Estate(spark, data_folder).rule_files, BANNER_RULES, [BANNER_RULES.active_file])
+    return validate(Estate.of(spark, data).rule_files, BANNER_RULES, [BANNER_RULES.active_file])
 
 
 VALIDATE_BANNER_RULES_SQL = f"""
@@ -38,9 +48,9 @@ UNION ALL SELECT file_name, 0, 'empty_file' FROM rule_files WHERE kind = 'banner
 """
 
 
-def validate_page_rules(spark: SparkSession, data_folder: str) -> DataFrame:
+def validate_page_rules(spark: SparkSession, data: Data) -> DataFrame:
     """Every format error in the page rule files; the file in use must exist."""
-    return validate(Estate(spark, data_folder).rule_files, PAGE_RULES, [PAGE_RULES.active_file])
+    return validate(Estate.of(spark, data).rule_files, PAGE_RULES, [PAGE_RULES.active_file])
 
 
 VALIDATE_PAGE_RULES_SQL = f"""
@@ -52,9 +62,9 @@ UNION ALL SELECT file_name, line_no, 'bad_only_unknown' FROM split WHERE lower(f
 """
 
 
-def load_banner_rules(spark: SparkSession, data_folder: str) -> DataFrame:
+def load_banner_rules(spark: SparkSession, data: Data) -> DataFrame:
     """The typed rules of all valid banner rule files; the errors of refused files are saved beside them."""
-    return reports.register_rules(Workspace.scratch(spark, data_folder, "banner-rules"), BANNER_RULES).table("rules")
+    return reports.register_rules(Workspace.scratch(spark, data, "banner-rules"), BANNER_RULES).table("rules")
 
 
 LOAD_BANNER_RULES_SQL = f"""
@@ -66,9 +76,9 @@ WHERE kind = 'banner' AND line_no > 1 AND file_name NOT IN (SELECT file_name FRO
 """
 
 
-def load_page_rules(spark: SparkSession, data_folder: str) -> DataFrame:
+def load_page_rules(spark: SparkSession, data: Data) -> DataFrame:
     """The typed rules of all valid page rule files; the errors of refused files are saved beside them."""
-    return reports.register_rules(Workspace.scratch(spark, data_folder, "page-rules"), PAGE_RULES).table("rules")
+    return reports.register_rules(Workspace.scratch(spark, data, "page-rules"), PAGE_RULES).table("rules")
 
 
 LOAD_PAGE_RULES_SQL = f"""
@@ -140,18 +150,19 @@ def _usage_sql(labelled: str, matches: str, rules: str) -> str:
         GROUP BY r.rule_no, r.os_name"""
 
 
-def match_banner_rules(spark: SparkSession, data_folder: str) -> DataFrame:
+def match_banner_rules(spark: SparkSession, data: Data) -> DataFrame:
     """Which banner rules match each host's services."""
-    estate = Estate(spark, data_folder)
-    return classify.banner_matches(estate.services, load_rules(estate.rule_files, BANNER_RULES)).distinct()
+    estate = Estate.of(spark, data)
+    matches = classify.banner_matches(estate.services, load_rules(estate.rule_files, BANNER_RULES))
+    return matches.select("host_id", "rule.rule_no").distinct()
 
 
 MATCH_BANNER_RULES_SQL = _banner_matches_sql(_banner_rules_sql())
 
 
-def classify_by_banner(spark: SparkSession, data_folder: str) -> DataFrame:
+def classify_by_banner(spark: SparkSession, data: Data) -> DataFrame:
     """Every host's labels after the banner rules were applied in file order."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     labelled = classify.classify_by_banner(estate.hosts, estate.services, load_rules(estate.rule_files, BANNER_RULES))
     return labelled.selectExpr("id AS host_id", "os_name", "os_flavor", "purpose", "comments")
 
@@ -159,9 +170,9 @@ def classify_by_banner(spark: SparkSession, data_folder: str) -> DataFrame:
 CLASSIFY_BY_BANNER_SQL = f"SELECT id AS host_id, os_name, os_flavor, purpose, comments FROM {labelled_by_banner_sql()}"
 
 
-def banner_rule_usage(spark: SparkSession, data_folder: str) -> DataFrame:
+def banner_rule_usage(spark: SparkSession, data: Data) -> DataFrame:
     """Which banner rules never match, are blocked by their guard or get overwritten."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return classify.banner_rule_usage(estate.hosts, estate.services, load_rules(estate.rule_files, BANNER_RULES))
 
 
@@ -169,10 +180,10 @@ BANNER_RULE_USAGE_SQL = _usage_sql(labelled_by_banner_sql(), MATCH_BANNER_RULES_
 
 
 def banner_rule_change_impact(
-    spark: SparkSession, data_folder: str, proposed_file: str = "banner_rules_next.csv"
+    spark: SparkSession, data: Data, proposed_file: str = "banner_rules_next.csv"
 ) -> DataFrame:
     """The hosts that a proposed banner rule file would label differently from the one in use."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     in_use, proposed = (load_rules(estate.rule_files, BANNER_RULES, name) for name in (None, proposed_file))
     return classify.rule_change_impact(estate.hosts, estate.services, in_use, proposed)
 
@@ -185,15 +196,15 @@ WHERE (a.os_name, a.os_flavor, a.purpose) IS DISTINCT FROM (b.os_name, b.os_flav
 """
 
 
-def reclassify_until_stable(spark: SparkSession, data_folder: str) -> DataFrame:
+def reclassify_until_stable(spark: SparkSession, data: Data) -> DataFrame:
     """Every host's labels once repeated passes of the banner rules have settled."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return classify.classify_until_stable(estate.hosts, estate.services, load_rules(estate.rule_files, BANNER_RULES))
 
 
-def read_page_sources(spark: SparkSession, data_folder: str) -> DataFrame:
+def read_page_sources(spark: SparkSession, data: Data) -> DataFrame:
     """Each saved web page with the addresses in its file name."""
-    return page_addresses(Estate(spark, data_folder).page_sources)
+    return page_addresses(Estate.of(spark, data).page_sources)
 
 
 READ_PAGE_SOURCES_SQL = f"""
@@ -202,10 +213,16 @@ FROM (SELECT *, {_QUADS} AS quads FROM page_sources)
 """
 
 
-def match_page_rules(spark: SparkSession, data_folder: str) -> DataFrame:
+def try_page_patterns(spark: SparkSession, data: Data, patterns: Sequence[str] = DRAFT_PATTERNS) -> DataFrame:
+    """On which saved pages and lines some draft page-rule patterns match."""
+    return classify.try_patterns(Estate.of(spark, data).pages_to_search, patterns)
+
+
+def match_page_rules(spark: SparkSession, data: Data) -> DataFrame:
     """Which page rules match the pages saved from each address."""
-    estate = Estate(spark, data_folder)
-    return classify.page_matches(estate.page_sources, load_rules(estate.rule_files, PAGE_RULES)).distinct()
+    estate = Estate.of(spark, data)
+    matches = classify.page_matches(estate.pages_to_search, load_rules(estate.rule_files, PAGE_RULES))
+    return matches.select("address", "rule.rule_no").distinct()
 
 
 MATCH_PAGE_RULES_SQL = rf"""
@@ -222,12 +239,12 @@ def labelled_by_page_sql(hosts: str = "hosts") -> str:
     return _labelled_hosts_sql(hosts, _PAGE_MATCHES_BY_HOST, _PAGE_RULES_SQL, "page-rule")
 
 
-def classify_by_page(spark: SparkSession, data_folder: str) -> DataFrame:
+def classify_by_page(spark: SparkSession, data: Data) -> DataFrame:
     """Every host's labels after the page rules were applied in file order."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     rules = load_rules(estate.rule_files, PAGE_RULES)
-    matched = classify.matched_rules(classify.page_matches(estate.page_sources, rules), "address")
-    labelled = classify.classify_by_page(estate.hosts, matched, rules)
+    matched = classify.matched_rules(classify.page_matches(estate.pages_to_search, rules), "address")
+    labelled = classify.classify_by_page(estate.hosts, matched)
     return labelled.selectExpr("id AS host_id", "address", "os_name", "os_flavor", "purpose", "info", "comments")
 
 
@@ -236,18 +253,18 @@ SELECT id AS host_id, address, os_name, os_flavor, purpose, info, comments FROM
 """
 
 
-def page_rule_usage(spark: SparkSession, data_folder: str) -> DataFrame:
+def page_rule_usage(spark: SparkSession, data: Data) -> DataFrame:
     """Which page rules never match, are blocked because a host is already labelled, or get overwritten."""
-    estate = Estate(spark, data_folder)
-    return classify.page_rule_usage(estate.hosts, estate.page_sources, load_rules(estate.rule_files, PAGE_RULES))
+    estate = Estate.of(spark, data)
+    return classify.page_rule_usage(estate.hosts, estate.pages_to_search, load_rules(estate.rule_files, PAGE_RULES))
 
 
 PAGE_RULE_USAGE_SQL = _usage_sql(labelled_by_page_sql(), _PAGE_MATCHES_BY_HOST, _PAGE_RULES_SQL)
 
 
-def dead_hosts(spark: SparkSession, data_folder: str) -> DataFrame:
+def dead_hosts(spark: SparkSession, data: Data) -> DataFrame:
     """The addresses that a refresh would delete."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return cleaning.dead_addresses(estate.hosts, estate.services)
 
 
@@ -262,9 +279,9 @@ GROUP BY address
 """
 
 
-def refresh_inventory(spark: SparkSession, data_folder: str) -> DataFrame:
+def refresh_inventory(spark: SparkSession, data: Data) -> DataFrame:
     """Prune and relabel the inventory, save it, and return the remaining hosts with their service counts."""
-    saved = refresh.refresh_inventory(Workspace.scratch(spark, data_folder, "refresh"))
+    saved = refresh.refresh_inventory(Workspace.scratch(spark, data, "refresh"))
     counted = summaries.with_counts(saved.table("hosts"), summaries.services_per_host(saved.table("services")))
     return counted.select("host_id", "address", "os_name", "os_flavor", "purpose", "info", "comments", "services")
 
@@ -279,9 +296,9 @@ FROM {labelled_by_page_sql(labelled_by_banner_sql(_LIVE_HOSTS, ACTIVE_SERVICES))
 """
 
 
-def refresh_preview(spark: SparkSession, data_folder: str) -> DataFrame:
+def refresh_preview(spark: SparkSession, data: Data) -> DataFrame:
     """Which hosts a refresh would prune, and which of their labels and notes it would change."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     refreshed = refresh.Refresher(estate).refresh(estate.hosts, estate.services)
     return cleaning.host_changes(estate.hosts, refreshed["hosts"])
 

@@ -8,12 +8,12 @@ from scanlens.plans.maintenance import take_snapshot
 from scanlens.plans.workspace import Workspace
 from scanlens.queries.shared_sql import cites
 from scanlens.schemas import column_types
-from scanlens.sources.estate import Estate
+from scanlens.sources.estate import Data, Estate
 
 
-def inventory_dashboard(spark: SparkSession, data_folder: str) -> DataFrame:
+def inventory_dashboard(spark: SparkSession, data: Data) -> DataFrame:
     """Totals, the ten most common operating systems and the ten most common open ports."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return summaries.dashboard(estate.hosts, estate.services, estate.vulns)
 
 
@@ -31,9 +31,9 @@ FROM services WHERE state = 'open' GROUP BY port, name QUALIFY place <= 10
 """
 
 
-def host_summary(spark: SparkSession, data_folder: str) -> DataFrame:
+def host_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Open services, all services and findings of every host."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return summaries.host_summary(estate.hosts, estate.services, estate.vulns)
 
 
@@ -46,9 +46,9 @@ FROM hosts h
 """
 
 
-def subnet_exposure_rollup(spark: SparkSession, data_folder: str) -> DataFrame:
+def subnet_exposure_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Hosts, open services and findings by network, from each /24 up to the whole estate."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return summaries.subnet_rollup(estate.hosts, estate.services, estate.vulns)
 
 
@@ -72,9 +72,9 @@ GROUP BY network
 """
 
 
-def credentialed_coverage(spark: SparkSession, data_folder: str) -> DataFrame:
+def credentialed_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Per operating system, how many hosts were audited, audited without rights, refused or never assessed."""
-    return summaries.credentialed_coverage(Estate(spark, data_folder).inventory)
+    return summaries.credentialed_coverage(Estate.of(spark, data).inventory)
 
 
 CREDENTIALED_COVERAGE_SQL = f"""
@@ -94,9 +94,9 @@ GROUP BY os_name
 """
 
 
-def compliance_pass_rates(spark: SparkSession, data_folder: str) -> DataFrame:
+def compliance_pass_rates(spark: SparkSession, data: Data) -> DataFrame:
     """The pass rate of every compliance item, by each host's latest result."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return summaries.compliance_pass_rates(estate.hosts, estate.vulns)
 
 
@@ -113,9 +113,9 @@ GROUP BY part.item
 """
 
 
-def audit_inventory_integrity(spark: SparkSession, data_folder: str) -> DataFrame:
+def audit_inventory_integrity(spark: SparkSession, data: Data) -> DataFrame:
     """The dangling links and repeated keys that imports and deletes have left behind."""
-    return audit.integrity(Estate(spark, data_folder).inventory)
+    return audit.integrity(Estate.of(spark, data).inventory)
 
 
 AUDIT_INVENTORY_INTEGRITY_SQL = """
@@ -131,10 +131,10 @@ UNION ALL SELECT 'repeated_ref_name', count(name) - count(DISTINCT name) FROM re
 """
 
 
-def snapshot_inventory(spark: SparkSession, data_folder: str) -> DataFrame:
+def snapshot_inventory(spark: SparkSession, data: Data) -> DataFrame:
     """Copy the five tables into a checked snapshot, and profile every column of the copy."""
-    workspace = Workspace.scratch(spark, data_folder, "snapshot")
-    return audit.column_profile(workspace.inventory(take_snapshot(workspace)))
+    workspace = Workspace.scratch(spark, data, "snapshot")
+    return audit.column_profile(workspace.inventory(take_snapshot(workspace)).tables())
 
 
 SNAPSHOT_INVENTORY_SQL = " UNION ALL ".join(
@@ -148,17 +148,17 @@ SNAPSHOT_INVENTORY_SQL = " UNION ALL ".join(
 )
 
 
-def approx_hosts_per_reference(spark: SparkSession, data_folder: str) -> DataFrame:
+def approx_hosts_per_reference(spark: SparkSession, data: Data) -> DataFrame:
     """An estimate of the hosts that each reference affects, per month and overall."""
-    return estimates.hosts_per_reference(Estate(spark, data_folder).inventory)
+    return estimates.hosts_per_reference(Estate.of(spark, data).inventory)
 
 
-def approx_findings_quantiles(spark: SparkSession, data_folder: str) -> DataFrame:
+def approx_findings_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """An estimate of the median and tail of findings per host, for each operating system."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return estimates.findings_quantiles(estate.hosts, estate.vulns)
 
 
-def frequent_banners(spark: SparkSession, data_folder: str) -> DataFrame:
+def frequent_banners(spark: SparkSession, data: Data) -> DataFrame:
     """The most widespread banners, with an estimate of their number of services."""
-    return estimates.frequent_banners(Estate(spark, data_folder).services)
+    return estimates.frequent_banners(Estate.of(spark, data).services)

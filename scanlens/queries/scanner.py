@@ -7,7 +7,7 @@ from scanlens.plans import reports
 from scanlens.plans.workspace import Workspace
 from scanlens.queries.findings import SELF_SIGNED_CERTIFICATE_PLUGIN
 from scanlens.queries.shared_sql import stripped
-from scanlens.sources.estate import Estate
+from scanlens.sources.estate import Data, Estate
 
 _DOCUMENTS = """
 WITH documents AS MATERIALIZED (
@@ -37,9 +37,9 @@ WITH documents AS MATERIALIZED (
 )"""
 
 
-def scan_listing(spark: SparkSession, data_folder: str, folder_id: int | None = None) -> DataFrame:
+def scan_listing(spark: SparkSession, data: Data, folder_id: int | None = None) -> DataFrame:
     """All scans, or those of one folder, with dates, durations and the number still running."""
-    return scanner.scan_listing(Estate(spark, data_folder).table("scans"), folder_id)
+    return scanner.scan_listing(Estate.of(spark, data).table("scans"), folder_id)
 
 
 SCAN_LISTING_SQL = """
@@ -55,10 +55,10 @@ FROM scans
 
 
 def completed_scan_manifest(
-    spark: SparkSession, data_folder: str, file_format: str = "nessus", include_trash: bool = False
+    spark: SparkSession, data: Data, file_format: str = "nessus", include_trash: bool = False
 ) -> DataFrame:
     """Write the archive path of every completed scan, and return the paths."""
-    workspace = Workspace.scratch(spark, data_folder, "manifest")
+    workspace = Workspace.scratch(spark, data, "manifest")
     return reports.write_scan_manifest(workspace, file_format, include_trash).table("manifest")
 
 
@@ -72,9 +72,9 @@ FROM (
 """
 
 
-def scan_host_vulns(spark: SparkSession, data_folder: str, name: str | None = None) -> DataFrame:
+def scan_host_vulns(spark: SparkSession, data: Data, name: str | None = None) -> DataFrame:
     """The hosts of the first scan of each name, with the plugins that fired on them."""
-    estate = Estate(spark, data_folder)
+    estate = Estate.of(spark, data)
     return scanner.plugins_per_host(estate.table("scans"), estate.table("scanner_docs"), name)
 
 
@@ -87,9 +87,16 @@ WHERE host_id IS NOT NULL
 """
 
 
-def plugin_outputs(spark: SparkSession, data_folder: str, plugin_id: int = SELF_SIGNED_CERTIFICATE_PLUGIN) -> DataFrame:
-    """One plugin's output from every scan and host where it fired."""
-    return scanner.plugin_outputs(Estate(spark, data_folder).table("scanner_docs"), plugin_id)
+def plugin_outputs(
+    spark: SparkSession, data: Data, plugin_id: int = SELF_SIGNED_CERTIFICATE_PLUGIN, name: str | None = None
+) -> DataFrame:
+    """One plugin's output from every host where it fired, in all scans or in the first one of a ``name``."""
+    estate = Estate.of(spark, data)
+    documents = estate.table("scanner_docs")
+    if name is not None:
+        chosen = [scan.scan_id for scan in scanner.first_scans(estate.table("scans"), name).collect()]
+        documents = documents.where(documents.scan_id.isin(chosen))
+    return scanner.plugin_outputs(documents, plugin_id)
 
 
 PLUGIN_OUTPUTS_SQL = f"""{_DOCUMENTS}
@@ -100,9 +107,9 @@ WHERE plugin_id = 57582
 """
 
 
-def merge_scan_hosts(spark: SparkSession, data_folder: str) -> DataFrame:
+def merge_scan_hosts(spark: SparkSession, data: Data) -> DataFrame:
     """Each scan's vulnerability and compliance hosts as one list, unique by hostname."""
-    return scanner.merged_scan_hosts(Estate(spark, data_folder).table("scanner_docs"))
+    return scanner.merged_scan_hosts(Estate.of(spark, data).table("scanner_docs"))
 
 
 MERGE_SCAN_HOSTS_SQL = f"""{_DOCUMENTS}
@@ -115,17 +122,17 @@ QUALIFY place = max(place) OVER (PARTITION BY scan_id, entry.hostname)
 """
 
 
-def plugin_metadata(spark: SparkSession, data_folder: str) -> DataFrame:
+def plugin_metadata(spark: SparkSession, data: Data) -> DataFrame:
     """Name and script file of every plugin that each scan asked for, with unknown plugins flagged."""
-    return scanner.plugin_metadata(Estate(spark, data_folder).table("scanner_docs"))
+    return scanner.plugin_metadata(Estate.of(spark, data).table("scanner_docs"))
 
 
 PLUGIN_METADATA_SQL = f"{_DOCUMENTS} SELECT scan_id, plugin_id, name, fname, known FROM plugins"
 
 
-def scan_result_report(spark: SparkSession, data_folder: str) -> DataFrame:
+def scan_result_report(spark: SparkSession, data: Data) -> DataFrame:
     """Write each scan's plugin outputs, audit trails and compliance results per host, and return them."""
-    return reports.write_scan_results(Workspace.scratch(spark, data_folder, "scan-results")).table("results")
+    return reports.write_scan_results(Workspace.scratch(spark, data, "scan-results")).table("results")
 
 
 SCAN_RESULT_REPORT_SQL = f"""{_DOCUMENTS}, paired AS (

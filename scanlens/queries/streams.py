@@ -11,6 +11,7 @@ from scanlens.plans.refresh import Refresher
 from scanlens.plans.workspace import Workspace
 from scanlens.queries.labelling import labelled_by_page_sql
 from scanlens.queries.shared_sql import CITATIONS
+from scanlens.sources.estate import Data
 from scanlens.sources.rule_files import PAGE_RULES, load_rules
 from scanlens.streaming import monitors
 from scanlens.streaming.feeds import backfill
@@ -22,9 +23,9 @@ def _final_table(workspace: Workspace, series: str, job: Callable[..., Streaming
     return workspace.latest(series).table(series)
 
 
-def stream_import_inventory(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_import_inventory(spark: SparkSession, data: Data) -> DataFrame:
     """Import the exports as they arrive, and return the hosts of the last published inventory."""
-    workspace = Workspace.scratch(spark, data_folder, "inventory")
+    workspace = Workspace.scratch(spark, data, "inventory")
     backfill(workspace, partial(follow_exports, refresher=Refresher(workspace.estate, reused=True)), "scan_files")
     published = workspace.inventory()
     counted = with_counts(published.hosts, services_per_host(published.services), findings_per_host(published.vulns))
@@ -33,15 +34,15 @@ def stream_import_inventory(spark: SparkSession, data_folder: str) -> DataFrame:
     )
 
 
-def stream_new_open_ports(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_new_open_ports(spark: SparkSession, data: Data) -> DataFrame:
     """Open ports in arriving exports that the stored inventory does not know as open."""
-    workspace = Workspace.scratch(spark, data_folder, "new-ports")
+    workspace = Workspace.scratch(spark, data, "new-ports")
     return _final_table(workspace, monitors.NEW_OPEN_PORTS, monitors.track_new_open_ports, "scan_files")
 
 
-def stream_finding_activity(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_finding_activity(spark: SparkSession, data: Data) -> DataFrame:
     """Daily counts of findings and affected hosts, late findings included."""
-    workspace = Workspace.scratch(spark, data_folder, "activity")
+    workspace = Workspace.scratch(spark, data, "activity")
     return _final_table(workspace, monitors.FINDING_ACTIVITY, monitors.track_finding_activity, "vulns")
 
 
@@ -52,9 +53,9 @@ FROM vulns GROUP BY day
 """
 
 
-def stream_page_labels(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_page_labels(spark: SparkSession, data: Data) -> DataFrame:
     """The hosts that page rules relabel while saved pages arrive."""
-    workspace = Workspace.scratch(spark, data_folder, "page-labels")
+    workspace = Workspace.scratch(spark, data, "page-labels")
     job = partial(monitors.track_page_labels, rules=load_rules(workspace.estate.rule_files, PAGE_RULES))
     return _final_table(workspace, monitors.PAGE_LABELS, job, "page_sources")
 
@@ -65,9 +66,9 @@ FROM {labelled_by_page_sql()} WHERE len(fired) > 0
 """
 
 
-def stream_critical_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_critical_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """One alert per address and critical plugin, while findings and their links arrive separately."""
-    workspace = Workspace.scratch(spark, data_folder, "alerts")
+    workspace = Workspace.scratch(spark, data, "alerts")
     return _final_table(workspace, monitors.CRITICAL_ALERTS, monitors.track_critical_alerts, "vulns", "vulns_refs")
 
 

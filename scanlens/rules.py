@@ -3,6 +3,7 @@
 Rules apply in the order of ``rule_no``. A field that is ``None`` tests nothing or sets nothing.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -14,6 +15,10 @@ from scanlens.schemas import UNKNOWN_OS
 _WILDCARDS = (None, "", "%")
 
 
+class InvalidRules(ValueError):
+    """Rules or patterns that a job needs are missing or malformed."""
+
+
 @dataclass(frozen=True)
 class BannerRule:
     """Matches a host if one single service has the port, the name and the banner."""
@@ -76,5 +81,5 @@ class PageRule:
 class RuleBook:
     """The two rule lists that a refresh applies."""
 
-    banner: list[BannerRule]
-    page: list[PageRule]
+    banner: Iterable[BannerRule]
+    page: Iterable[PageRule]

@@ -43,13 +43,6 @@ def build_session(master: str | None = None, overrides: dict[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have a session split hot join keys over many tasks, unless its owner has chosen otherwise."""
-    for key, value in SKEW_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change some settings of a session for the length of a block."""

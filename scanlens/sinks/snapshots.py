@@ -2,16 +2,19 @@
 
 A job writes into a fresh folder below ``data/`` and then creates one small numbered manifest below
 ``commits/``. Nothing is overwritten or deleted: a job that stops early leaves only a folder that no
-manifest names. Tables that a job did not touch are carried over by name, not copied.
+manifest names. Tables that a job did not touch are carried over by name, not copied, and so
+are the untouched buckets of a table that is divided by address.
 """
 
 import json
 import uuid
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import filterfalse
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scanlens import storage
@@ -21,6 +24,21 @@ from scanlens.session import together
 _MAX_FOLDERS_PER_TABLE = 64
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A division of tables into ``count`` folders by ``address``, and those that are ``changed``; None means all."""
+
+    count: int
+    changed: frozenset[int] | None = None
+
+    def number(self) -> Column:
+        """A /24 stays in one bucket, because a scan covers neighbouring addresses."""
+        return F.pmod(F.xxhash64(F.substring_index("address", ".", 3)), self.count).alias("bucket")
+
+    def replace(self, folder: str) -> bool:
+        return self.changed is None or int(folder.rpartition("=")[2]) in self.changed
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One published version of the outputs below ``root``. Version 0 is the empty start."""
@@ -48,10 +66,17 @@ class Snapshot:
         """Where an output was last written."""
         return f"{self.root}/{self.outputs[name]['folders'][-1]}"
 
-    def table(self, name: str) -> DataFrame:
-        output = self.outputs[name]
-        reader = self.spark.read.schema(StructType.fromJson(output["schema"]))
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in output["folders"]))
+    def bucket_count(self, name: str) -> int | None:
+        """Into how many buckets a table is divided, if it was written that way."""
+        return self.outputs.get(name, {}).get("buckets")
+
+    def table(self, name: str, buckets: Buckets | None = None) -> DataFrame:
+        """A table or, if it is divided like ``buckets``, only the changed ones."""
+        folders = self.outputs[name]["folders"]
+        if buckets and buckets.count == self.bucket_count(name):
+            folders = filter(buckets.replace, folders)
+        reader = self.spark.read.schema(StructType.fromJson(self.outputs[name]["schema"]))
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
 
     def draft(self) -> "Draft":
         """Begin the next version."""
@@ -77,16 +102,23 @@ class Draft:
         self._outputs[name] = {"folders": [f"{self._folder}/{name}"]}
         return f"{self.base.root}/{self._folder}/{name}"
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and return the written copy, from which later steps can go on."""
-        path = self.folder(name)
-        rows.write.parquet(path)
-        self._outputs[name]["schema"] = rows.schema.jsonValue()
-        return self.base.spark.read.schema(rows.schema).parquet(path)
-
-    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        written = together(self.base.spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
-        return dict(zip(tables, written))
+    def write(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        """Replace a table, or its changed ``buckets``, and return the written rows for later steps to go on from."""
+        path, spark = self.folder(name), self.base.spark
+        output = self._outputs[name]
+        if buckets is None or buckets.count == 1:
+            rows.write.parquet(path)
+        else:
+            rows.select("*", buckets.number()).hint("rebalance", "bucket").write.parquet(path, partitionBy="bucket")
+            earlier = self.base.outputs[name]["folders"] if name in self.base else []
+            written = [f"{self._folder}/{name}/{bucket}" for bucket in storage.names(spark, f"{path}/bucket=*")]
+            output["folders"] = [*filterfalse(buckets.replace, earlier), *written]
+        output.update(schema=rows.schema.jsonValue(), buckets=buckets and buckets.count)
+        return spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
+
+    def write_all(self, tables: dict[str, DataFrame], buckets: Buckets | None = None) -> dict[str, DataFrame]:
+        steps = (partial(self.write, name, rows, buckets) for name, rows in tables.items())
+        return dict(zip(tables, together(self.base.spark, *steps)))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, leaving its earlier rows where they are."""
@@ -101,6 +133,10 @@ class Draft:
         for name in names:
             self._outputs.pop(name, None)
 
+    def preview(self) -> Snapshot:
+        """The tables as written so far, without publishing them."""
+        return Snapshot(self.base.spark, self.base.root, self.base.version + 1, dict(self._outputs))
+
     def commit(self, **notes: Any) -> Snapshot:
         """Publish the draft. Raises ``FileExistsError`` if another job published this version first."""
         base, version = self.base, self.base.version + 1

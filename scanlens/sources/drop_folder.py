@@ -1,50 +1,93 @@
-"""A folder of loose scan exports, some of which may be too large for one task.
+"""Read loose scan exports of any size in parallel, as the parts that ``xml_records`` describes.
 
-An export up to ``WHOLE_FILE_BYTES`` is one row. A larger one is read in parallel, cut before every host
-record, and appears as many small exports named ``<stem>.<hash of the piece><ending>``. The names depend
-only on the content, so a piece that was imported is recognised again.
+The text reader cuts every file at the end tag of its host records, and a few dozen pieces are joined into
+a part. A part that ends inside a comment or CDATA, where the tag was mere text, is joined with the next.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlens import storage
 from scanlens.operators.joins import union_all
-from scanlens.sources.exports import EXPORT_FORMATS
-from scanlens.sources.files import read_folder, whole_files
-from scanlens.sources.xml_records import ExportFormat
-
-WHOLE_FILE_BYTES = 128 * 1024 * 1024
-
-
-def _pieces(load: Callable[..., DataFrame], folder: str, export: ExportFormat) -> DataFrame:
-    opening = f"<{export.record_tag} "
-    record_end, root_end = f"</{export.record_tag}>", f"</{export.root_tag}>"
-    cut = load(folder, "text", lineSep=opening, pathGlobFilter=f"*{export.ending}", recursiveFileLookup=True)
-    text = F.make_valid_utf8("value")
-    # All pieces but the file's head begin inside the start tag that the reader took for a line end.
-    is_head = text.rlike(r"\A\x{FEFF}?\s*<")
-    # A piece that stops in the middle of its record gets no end tag, and so goes into quarantine.
-    needs_end = (is_head | text.contains(record_end)) & ~text.contains(root_end)
-    body = F.concat_ws("", F.when(~is_head, opening), text, F.when(needs_end, root_end))
-    stem = F.expr(f"left(_metadata.file_name, length(_metadata.file_name) - {len(export.ending)})")
-    return cut.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).select(
-        F.concat(stem, F.lit("."), F.sha2("value", 224), F.lit(export.ending)).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        body.alias("body"),
-    )
+from scanlens.sources.exports import format_name, per_format
+from scanlens.sources.files import file_identity
+from scanlens.sources.nmap import NMAP
+from scanlens.sources.xml_records import FILE_KEY, as_parts, count_records, ends_in_comment_or_cdata
+from scanlens.storage import write_scratch_table
+
+PIECES_PER_PART = 64
+
+# The text reader would unpack these files. None of them is an export, so they are left unread.
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+
+
+def _end_tag() -> Column:
+    return F.coalesce(per_format(lambda export: export.end_tag), F.lit(NMAP.end_tag))
 
 
-def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder`` as rows of ``scan_files``. Large files that are not exports are skipped."""
-    formats = EXPORT_FORMATS if storage.exists(spark, folder) else ()
-    pieces = [_pieces(spark.read.load, folder, export) for export in formats]
-    return union_all([read_folder(spark, folder, WHOLE_FILE_BYTES), *pieces])
+def _pieces(listing: DataFrame, folder: str) -> DataFrame | None:
+    """The ``text`` between end tags, in the order of ``place``. Files outside the listed times are not opened."""
+    spark, scans = listing.sparkSession, []
+    is_plain, is_export = ~F.col("file_name").rlike(_COMPRESSED), format_name().isNotNull()
+    readable, times = listing.where("size > 0 AND NOT hidden").where(is_plain), F.unix_micros("modified_at")
+    kinds = readable.groupBy(_end_tag(), is_export).agg(F.min(times), F.max(times))
+    place = "struct(file_block_start AS split, monotonically_increasing_id() AS row) AS place"
+    for end_tag, exports, earliest, latest in kinds.collect():
+        scans.append(
+            spark.read.text(folder, lineSep=end_tag, recursiveFileLookup=True)
+            .select(*file_identity(spark, folder), "_metadata.file_block_start", "value")
+            .where(times.between(earliest, latest) & (_end_tag() == end_tag) & (is_export == exports) & is_plain)
+            .selectExpr(*FILE_KEY, place, "value AS text")
+        )
+    return union_all(scans).join(readable.drop("hidden"), FILE_KEY) if scans else None
+
+
+def _joined(pieces: DataFrame, run: Column) -> DataFrame:
+    """Join the pieces of each ``run``, and measure the outcome."""
+    text = F.concat_ws("", F.expr("sort_array(collect_list(struct(place, text))).text"))
+    joined = pieces.groupBy(*FILE_KEY, "size", run.alias("run")).agg(F.min("place").alias("place"), text.alias("body"))
+    measures = {
+        "open": format_name().isNotNull() & ends_in_comment_or_cdata(),
+        "records": per_format(count_records),
+        "raw_bytes": F.octet_length("body"),
+        "bytes": F.octet_length(F.make_valid_utf8("body")),
+    }
+    return write_scratch_table(joined.withColumns(measures).drop("run"))
+
+
+def _assemble(pieces: DataFrame) -> DataFrame:
+    file = Window.partitionBy(*FILE_KEY)
+    in_order = file.orderBy("place")
+    ended = pieces.withColumn("text", F.concat("text", _end_tag()))
+    parts, reach = _joined(ended, F.expr(f"struct(place.split, place.row DIV {PIECES_PER_PART})")), 1
+    while not parts.select(F.lag("open").over(in_order).alias("continues")).where("continues").isEmpty():
+        # The reach doubles, so that a comment around thousands of records takes few passes.
+        starts = ~F.coalesce(F.max("open").over(in_order.rowsBetween(-reach, -1)), F.lit(False))
+        runs = parts.select(*FILE_KEY, "place", F.sum(starts.cast("int")).over(in_order).alias("run"))
+        parts = _joined(parts.join(runs, [*FILE_KEY, "place"]).withColumnRenamed("body", "text"), F.col("run"))
+        reach *= 2
+    places = parts.select(
+        *FILE_KEY,
+        "place",
+        (F.sum("bytes").over(in_order) - F.col("bytes")).alias("offset"),
+        F.coalesce(F.sum("records").over(in_order) - F.col("records"), F.lit(0)).cast("int").alias("records_before"),
+        F.lead("place").over(in_order).isNull().alias("is_last"),
+        (F.col("size") - F.sum("raw_bytes").over(file)).alias("missing"),
+    )
+    # The reader drops a byte order mark, and does not tell whether the file ended with the tag. The size tells both.
+    has_mark = F.pmod("missing", F.length(_end_tag())) != 0
+    surplus = F.when(F.expr("is_last AND missing < 0"), F.length(_end_tag())).otherwise(0)
+    kept = F.substr(F.col("body").cast("binary"), F.lit(1), F.col("raw_bytes") - surplus).cast("string")
+    body = F.concat_ws("", F.when(has_mark & (F.col("offset") == 0), "\N{BYTE ORDER MARK}"), kept)
+    placed = parts.join(places, [*FILE_KEY, "place"])
+    return placed.select(*FILE_KEY, body.alias("body"), "offset", "records_before", "is_last")
 
 
-def watch_drop_folder(load: Callable[..., DataFrame], folder: str) -> DataFrame:
-    """The files that arrive below ``folder``, as rows of ``scan_files``; ``load`` opens a file stream."""
-    whole = whole_files(load, folder, WHOLE_FILE_BYTES)
-    return union_all([whole, *(_pieces(load, folder, export) for export in EXPORT_FORMATS)])
+def read_parts(listing: DataFrame, folder: str) -> DataFrame:
+    """The parts of the files of a ``listing`` of ``folder``. A file that cannot be read has one, with a null body."""
+    listing = write_scratch_table(listing)
+    unread = as_parts(listing.selectExpr(*FILE_KEY, "IF(size = 0, '', NULL) AS body"))
+    pieces = _pieces(listing, folder)
+    if pieces is None:
+        return unread
+    parts = _assemble(pieces)
+    return parts.unionByName(unread.join(parts, FILE_KEY, "left_anti"))

@@ -1,19 +1,19 @@
 """Where the collected data of one network lies."""
 
+from collections.abc import Callable
 from functools import cached_property
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scanlens import storage
 from scanlens.functions.literals import constant_table
 from scanlens.inventory import INVENTORY_TABLES, Inventory
-from scanlens.schemas import SCHEMAS, column_types
-from scanlens.session import split_skewed_joins
-from scanlens.sources.drop_folder import read_drop_folder
-from scanlens.sources.files import is_packed, read_folder
-from scanlens.sources.tables import read_database_table, read_table
+from scanlens.schemas import SCHEMAS
+from scanlens.sources.drop_folder import read_parts
+from scanlens.sources.files import as_pages, as_rule_files, is_packed, read_folder
+from scanlens.sources.stores import Store
+from scanlens.sources.tables import read_table
 
 # Tables with one row per file, which may just as well be folders of loose files.
 FILE_COLLECTIONS = ("scan_files", "rule_files", "page_sources")
@@ -35,11 +35,25 @@ class Estate:
         locations: dict[str, str] | None = None,
         database: dict[str, str] | None = None,
     ):
-        split_skewed_joins(spark)
         self.spark = spark
         self._folder = folder
         self._locations = locations or {}
         self._database = database
+        self._replaced: dict[str, Callable[[], DataFrame]] = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, data: "Data") -> "Estate":
+        """The estate in a data folder, or the given one itself."""
+        return data if isinstance(data, Estate) else cls(spark, data)
+
+    def with_tables(self, readers: dict[str, Callable[[], DataFrame]]) -> "Estate":
+        """The same estate, except that some tables come from the given functions."""
+        changed = Estate(self.spark, self._folder, self._locations, self._database)
+        changed._replaced = self._replaced | readers
+        return changed
+
+    def names_location_of(self, name: str) -> bool:
+        return name in self._locations
 
     def location(self, name: str) -> str | None:
         if name in self._locations or self._folder is None:
@@ -49,18 +63,34 @@ class Estate:
         return f"{self._folder}/{name}" if is_loose else table
 
     def table(self, name: str, verify: bool = False) -> DataFrame:
+        if name in self._replaced:
+            return self._replaced[name]()
         if self._database and name in INVENTORY_TABLES:
-            return read_database_table(self.spark, self._database, name)
+            return Store(database=self._database).read(self.spark, name)[0]
         path = self.location(name)
         if path is None:
             return constant_table(self.spark, [], SCHEMAS[name])
-        if name not in FILE_COLLECTIONS or is_packed(path):
+        if not self.is_loose(name):
             return read_table(self.spark, path, name, verify)
         if name == "scan_files":
-            return read_drop_folder(self.spark, path)
-        # A loose rule file tells its kind by the start of its name.
-        kind = F.regexp_extract("file_name", "^(banner|page)", 1)
-        return read_folder(self.spark, path).withColumn("kind", kind).select(*column_types(name))
+            return self.open_exports(self.dropped_files)
+        return (as_pages if name == "page_sources" else as_rule_files)(read_folder(self.spark, path))
+
+    def is_loose(self, name: str) -> bool:
+        """Whether a table is a folder of loose files."""
+        path = self.location(name) if name in FILE_COLLECTIONS else None
+        return path is not None and not is_packed(path)
+
+    @property
+    def dropped_files(self) -> DataFrame:
+        """One row per file of ``scan_files``, from which to choose by name and time before any is read."""
+        if self.is_loose("scan_files"):
+            return read_folder(self.spark, self.location("scan_files")).drop("body")
+        return self.table("scan_files")
+
+    def open_exports(self, dropped: DataFrame) -> DataFrame:
+        """The rows of ``scan_files`` for some of the ``dropped_files``."""
+        return dropped if "body" in dropped.columns else read_parts(dropped, self.location("scan_files"))
 
     @cached_property
     def hosts(self) -> DataFrame:
@@ -89,3 +119,14 @@ class Estate:
     @property
     def page_sources(self) -> DataFrame:
         return self.table("page_sources")
+
+    @property
+    def pages_to_search(self) -> DataFrame:
+        """The ``page_sources``, except that a folder is not walked for empty ones, which can match nothing."""
+        if self.is_loose("page_sources"):
+            return as_pages(read_folder(self.spark, self.location("page_sources"), complete=False))
+        return self.table("page_sources")
+
+
+# What a ready-made query runs on: a data folder, or an estate that is already open.
+Data = str | PathLike | Estate

@@ -1,24 +1,32 @@
 """Scan exports of both formats as one table of observations, and an audit of a drop folder."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlens.functions.text import fingerprint, strip
+from scanlens.functions.text import strip
 from scanlens.operators.joins import join_summary, union_all
 from scanlens.operators.partitioning import spread
 from scanlens.schemas import BANNER_PENDING
 from scanlens.sources.nessus import NESSUS, parse_items
 from scanlens.sources.nmap import NMAP, parse_ports
-from scanlens.sources.xml_records import ExportFormat, count_closed_records, is_well_formed
+from scanlens.sources.xml_records import ExportFormat, as_parts, closed_records, is_well_formed, outline
+from scanlens.storage import write_scratch_table
 
 EXPORT_FORMATS = (NMAP, NESSUS)
 
+# The end tags of both formats end like this, so files are cut into parts only behind it.
+_CUT = "ost>"
+
+
+def per_format(value: Callable[[ExportFormat], object], formats: Sequence[ExportFormat] = EXPORT_FORMATS) -> Column:
+    """The ``value`` for the format that a file's ending stands for; null if it is none of ``formats``."""
+    return F.coalesce(*(F.when(export.owns_file(), value(export)) for export in formats))
+
 
 def format_name(formats: Sequence[ExportFormat] = EXPORT_FORMATS) -> Column:
-    """The name of the format that a file's ending stands for; null if it is none of ``formats``."""
-    return F.coalesce(*(F.when(export.owns_file(), export.name) for export in formats))
+    return per_format(lambda export: export.name, formats)
 
 
 def parse_observations(files: DataFrame, formats: Sequence[ExportFormat] = EXPORT_FORMATS) -> DataFrame:
@@ -36,23 +44,48 @@ def parse_observations(files: DataFrame, formats: Sequence[ExportFormat] = EXPOR
     return union_all(parsed)
 
 
+def _content_hash() -> Column:
+    """128 bits for a part. Their exclusive or over a file's parts is the same wherever the file was cut."""
+
+    def add(hashes: Column, piece: Column) -> Column:
+        halves = (hashes[half].bitwiseXOR(F.xxhash64(F.lit(half), hashes.end, piece)).alias(half) for half in "ab")
+        extended = F.struct((hashes.end + F.octet_length(piece)).alias("end"), *halves)
+        return F.when(piece == "", hashes).otherwise(extended)
+
+    pieces = F.split(F.make_valid_utf8("body"), f"(?<={_CUT})")
+    return F.aggregate(pieces, F.expr("named_struct('end', offset, 'a', 0L, 'b', 0L)"), add)
+
+
 def audit_files(files: DataFrame) -> DataFrame:
-    """Tell for each file whether an import would ignore it, find it empty or broken, or see it twice."""
-    blank = strip("body") == ""
-    status = (
-        F.when(format_name().isNull(), "ignored").when(blank, "empty").when(is_well_formed(), "ok").otherwise("broken")
-    )
-    records = F.coalesce(*(F.when(export.owns_file(), count_closed_records(export)) for export in EXPORT_FORMATS))
-    audited = spread(files).select(
+    """Tell for each file whether an import would ignore it, find it unreadable, empty or broken, or see it twice."""
+    parts = spread(as_parts(files)).select(
         "file_name",
-        format_name().alias("format"),
-        status.alias("status"),
-        F.coalesce(records, F.lit(0)).cast("bigint").alias("host_elements"),
-        fingerprint("body").alias("content"),
+        "offset",
+        (strip("body") == "").alias("blank"),
+        F.coalesce(per_format(closed_records), F.array()).alias("records"),
+        per_format(outline).alias("outline"),
+        _content_hash().alias("hashes"),
+    )
+    checked = parts.withColumns({"sound": F.forall("records", is_well_formed), "records": F.size("records")})
+    whole = checked.groupBy("file_name").agg(
+        F.bool_and("blank").alias("blank"),
+        F.bool_and("sound").alias("sound"),
+        F.sum("records").alias("host_elements"),
+        F.expr("array_join(sort_array(collect_list(struct(offset, outline))).outline, '') AS outline"),
+        F.expr("struct(bit_xor(hashes.a), bit_xor(hashes.b)) AS content"),
+    )
+    status = (
+        F.when(format_name().isNull(), "ignored")
+        .when(F.isnull("blank"), "unreadable")
+        .when(F.col("blank"), "empty")
+        .when(F.col("sound") & is_well_formed(F.col("outline")), "ok")
+        .otherwise("broken")
     )
-    originals = files.where(~blank).groupBy(fingerprint("body").alias("content"))
+    verdict = format_name().alias("format"), status.alias("status")
+    audited = write_scratch_table(whole.select("file_name", *verdict, "host_elements", "content", "blank"))
+    originals = audited.where("NOT blank").groupBy("content").agg(F.min("file_name").alias("original"))
     return (
-        join_summary(audited, originals.agg(F.min("file_name").alias("original")), ["content"], "left")
+        join_summary(audited, originals, ["content"], "left")
         .withColumn("copy_of", F.nullif("original", "file_name"))
-        .drop("content", "original")
+        .drop("content", "blank", "original")
     )

@@ -1,9 +1,11 @@
-"""Whole files as rows of ``file_name``, ``modified_at`` and ``body``.
+"""Loose files below a folder, each known by its path relative to that folder.
 
-A collection of files is either a folder of loose files or a Parquet table with one row per file.
-The packed form suits millions of small files, which are slow to list and to open.
+A collection of files is either such a folder or a Parquet table with one row per file. The packed form
+suits millions of small files, which are slow to list and to open.
 """
 
+import logging
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,35 +13,64 @@ from pyspark.sql import functions as F
 
 from scanlens import storage
 from scanlens.functions.literals import constant_table
-from scanlens.schemas import SCHEMAS
+
+logger = logging.getLogger(__name__)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_SCHEMA = "file_name string, modified_at timestamp, size bigint, hidden boolean, body string"
+# Spark's readers refuse these paths, which by convention are unfinished or hold metadata.
+_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$")
 
 
 def is_packed(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _base_name(path: Column | str) -> Column:
-    return F.substring_index(path, "/", -1).alias("file_name")
+def file_identity(spark: SparkSession, folder: str) -> list[Column]:
+    """``file_name`` and ``modified_at`` of the file below ``folder`` that a row was read from."""
+    above = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{storage.depth(spark, folder)}}}/"
+    encoded = F.regexp_replace("_metadata.file_path", above, "")
+    name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return [name.alias("file_name"), F.col("_metadata.file_modification_time").alias("modified_at")]
+
 
+def visible_files(load: Callable[..., DataFrame], folder: str) -> DataFrame:
+    """The files below ``folder`` that are neither empty nor hidden, with their ``body`` as UTF-8 text.
 
-def whole_files(load: Callable[..., DataFrame], folder: str, max_bytes: int | None = None) -> DataFrame:
-    """The non-empty files below ``folder`` as UTF-8 text. ``load`` is that of a batch or of a stream reader."""
+    ``load`` is that of a batch or of a stream reader. A file is opened only if its body is used.
+    """
     files = load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    if max_bytes is not None:
-        files = files.where(F.col("length") <= max_bytes)
-    body = F.make_valid_utf8(F.col("content").cast("string"))
-    return files.select(_base_name("path"), F.col("modificationTime").alias("modified_at"), body.alias("body"))
+    details = "length AS size", "false AS hidden", "make_valid_utf8(string(content)) AS body"
+    return files.select(*file_identity(files.sparkSession, folder), *map(F.expr, details))
 
 
-def read_folder(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
-    """Every file below ``folder``, or those of at most ``max_bytes``. A missing folder has no files."""
+def read_folder(spark: SparkSession, folder: str, complete: bool = True) -> DataFrame:
+    """The ``visible_files`` and, if ``complete``, the others: empty ones, and ``hidden`` ones with a null body.
+
+    The folder is walked for those only if it has more files than Spark sees. A missing folder has no files.
+    """
     if not storage.exists(spark, folder):
-        return constant_table(spark, [], SCHEMAS["scan_files"])
-    # Spark lists files of length zero but reads no row, and so no time, from them.
-    non_empty = whole_files(spark.read.load, folder)
-    names = storage.input_files(non_empty).select(_base_name(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))))
-    empty = names.join(non_empty, "file_name", "left_anti")
-    wanted = non_empty if max_bytes is None else whole_files(spark.read.load, folder, max_bytes)
-    return wanted.unionByName(empty.selectExpr("file_name", "timestamp_seconds(0) AS modified_at", "'' AS body"))
+        return constant_table(spark, [], _LISTING_SCHEMA)
+    visible = visible_files(spark.read.load, folder)
+    if not complete or storage.count_files(spark, folder) == visible.count():
+        return visible
+    others = []
+    for name, size, modified_at in storage.walk(spark, folder):
+        hidden = bool(_HIDDEN.search(name))
+        if hidden and size:
+            logger.warning("%s/%s has a hidden name and cannot be read until it is renamed.", folder, name)
+        if hidden or not size:
+            details = {"size": size, "hidden": hidden, "body": None if size else ""}
+            others.append({"file_name": name, "modified_at": modified_at.isoformat(), **details})
+    return visible.unionByName(constant_table(spark, others, _LISTING_SCHEMA))
+
+
+def as_pages(files: DataFrame) -> DataFrame:
+    """Loose files as saved pages. Only a page's own name tells its address, not the names of its folders."""
+    return files.where("NOT hidden").selectExpr("substring_index(file_name, '/', -1) AS file_name", "body")
+
+
+def as_rule_files(files: DataFrame) -> DataFrame:
+    """Loose files as rule files, whose names start with their kind."""
+    kind = F.regexp_extract("file_name", "(?:^|/)(banner|page)[^/]*$", 1).alias("kind")
+    return files.where("NOT hidden").select("file_name", kind, "body")

@@ -1,12 +1,15 @@
 """Vulnerability-scan exports in the ``.nessus`` XML format."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanlens.functions.arrays import let
 from scanlens.functions.text import non_empty, whole_number
 from scanlens.functions.times import from_epoch
 from scanlens.schemas import PLUGIN_REF_PREFIX
-from scanlens.sources.xml_records import ExportFormat, explode_entries, read_records
+from scanlens.sources.xml_records import ExportFormat, cut_around, explode_entries, is_element, read_records
 
 NESSUS = ExportFormat(name="nessus", ending=".nessus", root_tag="NessusClientData_v2", record_tag="ReportHost")
 
@@ -30,14 +33,10 @@ def _first_tag(name: str) -> Column:
     return F.expr(f"nullif(get(filter({tags}, tag -> tag._name = '{name}'), 0)._VALUE, '')")
 
 
-def parse_items(files: DataFrame) -> DataFrame:
-    """One row per host record and finding of the ``.nessus`` files, and one per piece that cannot be used.
-
-    Port 0 marks a finding about the whole host, which has no protocol, port or service. ``refs`` is a
-    sorted array of the plugin's reference name and the finding's CVEs.
-    """
+def read_hosts(files: DataFrame) -> DataFrame:
+    """The host elements of the ``.nessus`` files, with what their properties say and their items as ``entries``."""
     ended = from_epoch(F.expr(whole_number("ended")))
-    records = (
+    return (
         read_records(files, NESSUS, _HOST_SCHEMA)
         .withColumn("ended", _first_tag("HOST_END_TIMESTAMP"))
         .withColumns(
@@ -51,6 +50,15 @@ def parse_items(files: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def parse_items(files: DataFrame) -> DataFrame:
+    """One row per host record and finding of the ``.nessus`` files, and one per piece that cannot be used.
+
+    Port 0 marks a finding about the whole host, which has no protocol, port or service. ``refs`` is a
+    sorted array of the plugin's reference name and the finding's CVEs.
+    """
+    records = read_hosts(files)
     numbers = whole_number("entry._pluginID"), whole_number("entry._port", 0, 65535)
     has_numbers = " AND ".join(f"{number} IS NOT NULL" for number in numbers)
     rows = explode_entries(records, ["observed_at", "address", "hostname", "mac", "os_name"], has_numbers, "bad_item")
@@ -68,3 +76,39 @@ def parse_items(files: DataFrame) -> DataFrame:
         "nullif(get(entry.description, 0), '') AS info",
         f"IF(entry IS NULL, NULL, sort_array({refs})) AS refs",
     )
+
+
+def _cut_at_properties(record: Column) -> Column:
+    """All of a host element in order, as structs of ``text`` and whether that ``is_property``."""
+
+    def pieces(stretch: Column) -> Column:
+        inside = is_element(stretch, "HostProperties")
+        texts = F.when(inside, cut_around(stretch, "tag")).otherwise(F.array(stretch))
+        return F.transform(texts, lambda text: F.struct(text, (text != stretch) & is_element(text, "tag")))
+
+    cut = F.flatten(F.transform(cut_around(record, "HostProperties"), pieces))
+    return cut.cast("array<struct<text string, is_property boolean>>")
+
+
+def without_properties(record: Column, names: Sequence[str]) -> Column:
+    """A host element's ``text`` without its properties of these names, and how many were ``removed``."""
+
+    def stays(piece: Column) -> Column:
+        name = F.from_xml(piece.text, "_name string")["_name"]
+        return F.when(piece.is_property & name.isin(*names), False).otherwise(True)
+
+    def outcome(pieces: Column) -> Column:
+        def summary(kept: Column) -> Column:
+            removed = (F.size(pieces) - F.size(kept)).cast("bigint")
+            return F.struct(F.array_join(kept.text, "").alias("text"), removed.alias("removed"))
+
+        return let(F.filter(pieces, stays), summary)
+
+    return let(_cut_at_properties(record), outcome)
+
+
+def element_counts(record: Column) -> list[Column]:
+    """How many property ``tags`` and how many ``items``, usable or not, a host element has."""
+    tags = F.filter(_cut_at_properties(record), lambda piece: piece.is_property)
+    items = F.filter(cut_around(record, "ReportItem"), lambda piece: is_element(piece, "ReportItem"))
+    return [F.size(tags).cast("bigint").alias("tags"), F.size(items).cast("bigint").alias("items")]

@@ -1,22 +1,19 @@
 """Validate and load CSV rule files: a header line, then one rule per line."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count, islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scanlens.functions.literals import constant_table, quote
 from scanlens.functions.text import non_empty, strip
-from scanlens.rules import BannerRule, PageRule, RuleBook
+from scanlens.rules import BannerRule, InvalidRules, PageRule, RuleBook
 from scanlens.session import together
 
-# The rules in use become part of every task's plan, so their file has to stay configuration-sized.
-MAX_RULE_FILE_BYTES = 1024 * 1024
-
-
-class InvalidRules(ValueError):
-    """A rule file that a job needs is missing or malformed."""
+_LINES_PER_FETCH = 10_000
+_ERRORS_PER_MESSAGE = 50
 
 
 @dataclass(frozen=True)
@@ -77,9 +74,11 @@ PAGE_RULES = RuleFormat(
 
 def _checked_lines(rule_files: DataFrame, layout: RuleFormat) -> DataFrame:
     """Every line of the files of one kind, numbered from 1, with the array of its ``errors``."""
-    lines = rule_files.where(F.col("kind") == layout.kind).selectExpr(
-        "file_name", "body = '' AS empty", r"posexplode_outer(split(body, '\r\n|\r|\n')) AS (place, line)"
+    # Whatever needs the body comes before the generator; otherwise every line would carry the whole file.
+    files = rule_files.where(F.col("kind") == layout.kind).selectExpr(
+        "file_name", "body = '' AS empty", r"split(body, '\r\n|\r|\n') AS lines"
     )
+    lines = files.selectExpr("file_name", "empty", "posexplode_outer(lines) AS (place, line)")
     trimmed = {
         field: strip(F.expr(f"split_part(line, ',', {place})")) for place, field in enumerate(layout.fields, start=1)
     }
@@ -125,26 +124,50 @@ def rule_table(rule_files: DataFrame, layout: RuleFormat) -> DataFrame:
     return _with_fields(accepted, layout).selectExpr("file_name", "line_no AS rule_no", *layout.fields)
 
 
-def load_rules(rule_files: DataFrame, layout: RuleFormat, file_name: str | None = None) -> list:
-    """The rules of one file, by default the one in use, in file order. Raises ``InvalidRules``."""
+class RuleFile:
+    """The rules of one file in file order. They are fetched a stretch at a time, so the file can have any size."""
+
+    def __init__(self, file: DataFrame, layout: RuleFormat):
+        self._layout = layout
+        self._lines = _with_fields(_checked_lines(file, layout), layout)
+        self._head = self._fetch(0)
+
+    def _fetch(self, first: int) -> list[Row]:
+        stretch = self._lines.where(F.col("line_no").between(first, first + _LINES_PER_FETCH - 1))
+        return sorted(stretch.select("line_no", "is_rule", "errors", *self._layout.fields).collect())
+
+    def _rows(self) -> Iterator[Row]:
+        rows = self._head
+        for following in count(_LINES_PER_FETCH, _LINES_PER_FETCH):
+            yield from rows
+            if not rows or rows[-1].line_no < following - 1:
+                return
+            rows = self._fetch(following)
+
+    def _rule(self, row: Row) -> BannerRule | PageRule:
+        return self._layout.rule_class(rule_no=row.line_no, **{field: row[field] for field in self._layout.fields})
+
+    def __iter__(self) -> Iterator[BannerRule | PageRule]:
+        return (self._rule(row) for row in self._rows() if row.is_rule)
+
+    def errors(self) -> Iterator[str]:
+        """The format errors, and the patterns that cannot be used."""
+        if not self._head:
+            yield "missing_file"
+        for row in self._rows():
+            yield from (f"line {row.line_no}: {error}" for error in row.errors)
+            if row.is_rule and not row.errors:
+                try:
+                    self._rule(row)
+                except ValueError as error:
+                    yield f"line {row.line_no}: {error}"
+
+
+def load_rules(rule_files: DataFrame, layout: RuleFormat, file_name: str | None = None) -> RuleFile:
+    """The rules of one file, by default the one in use. Raises ``InvalidRules`` with the first errors."""
     file_name = file_name or layout.active_file
-    chosen = rule_files.where(f"file_name = {quote(file_name)}").selectExpr(
-        "file_name", "kind", f"IF(octet_length(body) <= {MAX_RULE_FILE_BYTES}, body, NULL) AS body"
-    )
-    parsed = _with_fields(_checked_lines(chosen, layout), layout)
-    lines = sorted(parsed.selectExpr("line_no", "is_rule", "errors", *layout.fields).collect())
-    if not lines:
-        raise InvalidRules(f"{file_name}: missing_file")
-    if lines[0].line_no is None:
-        raise InvalidRules(f"{file_name}: larger than {MAX_RULE_FILE_BYTES} bytes")
-    rules, errors = [], [f"line {line.line_no}: {error}" for line in lines for error in line.errors]
-    for line in lines:
-        if line.is_rule and not line.errors:
-            try:
-                rules.append(layout.rule_class(rule_no=line.line_no, **{field: line[field] for field in layout.fields}))
-            except ValueError as error:
-                errors.append(f"line {line.line_no}: {error}")
-    if errors:
+    rules = RuleFile(rule_files.where(f"file_name = {quote(file_name)}"), layout)
+    if errors := list(islice(rules.errors(), _ERRORS_PER_MESSAGE)):
         raise InvalidRules(f"{file_name}: " + "; ".join(errors))
     return rules
 

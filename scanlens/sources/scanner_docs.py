@@ -3,6 +3,8 @@
 An answer may have been fetched several times. The current one is the valid JSON object saved last.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,16 +32,21 @@ def _is_json_object() -> Column:
     return F.rlike("body", F.lit(r"\A\s*\{")) & F.array_position(elements, "end").eqNullSafe(2)
 
 
+def _parsed(body: str, schema: str) -> Column:
+    """A document's fields, for a generator: behind one the parse runs once, not again in every later filter.
+
+    The scanner quotes numbers at times, so they are read as text first.
+    """
+    return F.array(F.from_json(body, re.sub(r"\b(big)?int\b", "string", schema)).try_cast(f"struct<{schema}>"))
+
+
 def current_documents(scanner_docs: DataFrame, kind: str) -> DataFrame:
     """The current documents of one kind: ``scan_id`` and one column per field. Ties go to the greatest text."""
     keys, content = _KINDS[kind]
-    schema = ", ".join([*(f"{key} bigint" for key in keys), content])
-    if_valid = F.when(_is_json_object(), F.array(F.from_json("body", schema)))
-    # Behind a generator the parse runs once; in a plain projection every later filter would repeat it.
-    parsed = spread(scanner_docs.where(f"kind = '{kind}'")).select("scan_id", "saved_at", "body", F.inline(if_valid))
-    fields = parsed.drop("scan_id", "saved_at", "body", *keys).columns
-    latest = F.max_by(F.struct(*fields), F.struct("saved_at", "body"))
-    return parsed.groupBy("scan_id", *keys).agg(latest.alias("document")).select("scan_id", *keys, "document.*")
+    if_valid = F.when(_is_json_object(), _parsed("body", "host_id bigint, plugin_id bigint"))
+    saved = spread(scanner_docs.where(f"kind = '{kind}'")).select("scan_id", "saved_at", "body", F.inline(if_valid))
+    current = saved.groupBy("scan_id", *keys).agg(F.max(F.struct("saved_at", "body")).alias("latest"))
+    return current.select("scan_id", *keys, F.inline(_parsed("latest.body", content)))
 
 
 def invalid_documents(scanner_docs: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
-"""Stored tables, from files or from a database, always under their declared schema."""
+"""Tables in files, always under their declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scanlens.schemas import SCHEMAS, column_types
 
@@ -41,25 +40,3 @@ def read_table(spark: SparkSession, path: str, table: str, verify: bool = False)
     if verify and file_format in ("parquet", "orc"):
         require_schema(spark.read.load(path, file_format), table)
     return spark.read.load(path, file_format, SCHEMAS[table], **_FORMAT_OPTIONS.get(ending, {}))
-
-
-def read_database_table(spark: SparkSession, options: dict[str, str], table: str) -> DataFrame:
-    """Read ``table`` over JDBC in parallel ranges of its first column, and check its schema.
-
-    ``options`` are Spark's JDBC options: ``url``, credentials and, optionally, ``numPartitions``.
-    """
-    key = next(iter(column_types(table)))
-    extent = spark.read.load(
-        format="jdbc", **options, query=f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}"
-    ).first()
-    ranges = {
-        "numPartitions": spark.sparkContext.defaultParallelism,
-        "partitionColumn": key,
-        "lowerBound": extent[0] or 0,
-        "upperBound": extent[1] or 0,
-    }
-    rows = spark.read.load(format="jdbc", dbtable=table, **{**ranges, **options})
-    rows = rows.toDF(*(name.lower() for name in rows.columns))
-    # Databases often keep ids in 32 bits; widening them loses nothing.
-    narrow = [name for name, found in rows.dtypes if (found, column_types(table).get(name)) == ("int", "bigint")]
-    return require_schema(rows.withColumns({name: F.col(name).cast("bigint") for name in narrow}), table)

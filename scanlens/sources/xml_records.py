@@ -1,5 +1,9 @@
 """Cut XML exports into host records and parse each record by itself.
 
+A file is one row, or several *parts* that each end with a whole record. A part has its ``offset`` in the
+decoded file, the number of ``records_before`` it and whether it ``is_last``. Where a file is cut into
+parts changes no result.
+
 Records are spread over the cluster before they are parsed, so one very large export does not hold up
 a job, and a damaged record or a cut-off end costs no more than that piece.
 
@@ -14,6 +18,8 @@ from pyspark.sql import functions as F
 
 from scanlens.operators.partitioning import idle_cores
 
+FILE_KEY = ["file_name", "modified_at"]
+
 _CDATA = r"<!\[CDATA\[.*?(?:\]\]>|\z)"
 _COMMENT = r"<!--.*?(?:-->|\z)"
 _ATTRIBUTES = r"""(?:[^<>"'/]++|"[^"<]*+"|'[^'<]*+')*+"""
@@ -32,35 +38,88 @@ class ExportFormat:
     root_tag: str
     record_tag: str
 
+    @property
+    def end_tag(self) -> str:
+        return f"</{self.record_tag}>"
+
     def owns_file(self) -> Column:
         return F.endswith("file_name", F.lit(self.ending))
 
 
+def as_parts(files: DataFrame) -> DataFrame:
+    """Parts as they are, and whole files as one part each."""
+    if "is_last" in files.columns:
+        return files
+    return files.selectExpr(*FILE_KEY, "body", "0L AS offset", "0 AS records_before", "true AS is_last")
+
+
+def whole_files(parts: DataFrame) -> DataFrame:
+    """One row per file with the bytes of its parts as ``content``."""
+    bodies = F.expr("binary(array_join(sort_array(collect_set(struct(offset, body))).body, ''))")
+    return parts.where("body IS NOT NULL").groupBy(*FILE_KEY).agg(bodies.alias("content"))
+
+
+def _content(tag: str) -> str:
+    """Everything up to the next start or end tag of this name."""
+    return rf"(?:[^<]++|{_CDATA}|{_COMMENT}|<(?!/?{tag}[\s/>]))*+"
+
+
 def _elements(tag: str) -> Column:
     """The ``tag`` elements of ``body``, each up to its end tag or, failing that, the start of the next.
 
     An element that the end of the file cuts off does not count, nor do look-alikes in CDATA or comments.
     """
-    content = rf"(?:[^<]++|{_CDATA}|{_COMMENT}|<(?!/?{tag}[\s/>]))*+"
-    element = rf"<{tag}(?=[\s/>])(?:{_ATTRIBUTES}/>|{content}(?:</{tag}\s*+>|(?!\z)))"
+    element = rf"<{tag}(?=[\s/>])(?:{_ATTRIBUTES}/>|{_content(tag)}(?:</{tag}\s*+>|(?!\z)))"
     return F.array_remove(F.regexp_extract_all("body", F.lit(f"(?s){_CDATA}|{_COMMENT}|({element})"), 1), "")
 
 
+def cut_around(xml: Column, tag: str) -> Column:
+    """All of ``xml`` in order, as its closed ``tag`` elements and the stretches between them."""
+    element = rf"<{tag}(?=[\s/>])(?:{_ATTRIBUTES}/>|{_content(tag)}</{tag}\s*+>)"
+    return F.regexp_extract_all(xml, F.lit(rf"(?s){element}|<(?=/?{tag}[\s/>])|{_content(tag)}"), 0)
+
+
+def is_element(xml: Column, tag: str) -> Column:
+    return xml.rlike(rf"\A<{tag}[\s/>]")
+
+
+def ends_in_comment_or_cdata() -> Column:
+    """Whether the tag at the end of ``body`` is mere text."""
+    return F.contains("body", F.lit("<!")) & F.regexp_replace("body", f"(?s){_CDATA}|{_COMMENT}", "!").endswith("!")
+
+
 def _is_closed(element: Column | str, tag: str) -> Column:
     ends_with_tag = F.rlike(F.substring_index(element, "<", -1), F.lit(rf"\A/{tag}\s*>\z"))
     return ends_with_tag | F.rlike(element, F.lit(rf"\A<{tag}{_ATTRIBUTES}/>\z"))
 
 
-def count_closed_records(export: ExportFormat) -> Column:
-    """How many host elements of ``body`` are closed."""
-    return F.size(F.filter(_elements(export.record_tag), lambda element: _is_closed(element, export.record_tag)))
+def count_records(export: ExportFormat) -> Column:
+    """How many host elements ``body`` has, closed or not."""
+    return F.size(_elements(export.record_tag))
+
+
+def closed_records(export: ExportFormat) -> Column:
+    """The host elements of ``body`` that are closed."""
+    return F.filter(_elements(export.record_tag), lambda element: _is_closed(element, export.record_tag))
+
 
+def outline(export: ExportFormat) -> Column:
+    """``body`` with its closed host elements emptied, and no more than two of them in a row.
 
-def is_well_formed() -> Column:
-    """Whether ``body`` is one well-formed XML document."""
+    A file is well-formed if those elements are and if the outlines of its parts, joined, are.
+    """
+    tag = export.record_tag
+    kept = rf"{_CDATA}|{_COMMENT}|<{tag}(?=[\s/]){_ATTRIBUTES}/>"
+    closed = rf"(<{tag})(?=[\s/>]){_content(tag)}<(/){tag}\s*+(>)"
+    emptied = F.regexp_replace("body", f"(?s)({kept})|{closed}", "$1$2$3$4")
+    return F.regexp_replace(emptied, rf"(?:<{tag}/>\s*+){{3,}}+", f"<{tag}/>" * 2)
+
+
+def is_well_formed(xml: Column) -> Column:
+    """Whether a text is one well-formed XML document."""
     prolog = rf"(?s)\A\x{{FEFF}}?(?:<\?xml\s.*?\?>)?+{_PADDING}{_DOCTYPE}"
     # The parser stops at the end of the root element. Inside a wrapper it also sees what follows that.
-    wrapped = F.concat(F.regexp_replace("body", prolog, "<whole-file>"), F.lit("</whole-file>"))
+    wrapped = F.concat(F.regexp_replace(xml, prolog, "<whole-file>"), F.lit("</whole-file>"))
     options = {**_PARSER_OPTIONS, "wildcardColName": "roots", "valueTag": "stray_text"}
     parsed = F.from_xml(wrapped, "roots array<string>, stray_text string, _malformed string", options)
     return F.exists(
@@ -72,19 +131,18 @@ def is_well_formed() -> Column:
 def read_records(files: DataFrame, export: ExportFormat, schema: str) -> DataFrame:
     """One row per host element of the export's files, parsed into ``record`` under ``schema``.
 
-    A file that does not end with its root's end tag gives one more row, with ``record_no`` 0.
+    A file that does not end with its root's end tag, or could not be read, gives one more row, with
+    ``record_no`` 0.
     """
-    tag = export.record_tag
-    tail = F.substring_index("body", f"</{tag}>", -1)
-    broken_end = F.when(~tail.rlike(rf"(?s)</{export.root_tag}\s*>{_PADDING}\z"), tail)
+    tail = F.make_valid_utf8(F.substring_index(F.coalesce("body", F.lit("")), export.end_tag, -1))
+    broken_end = F.when(F.col("is_last") & ~tail.rlike(rf"(?s)</{export.root_tag}\s*>{_PADDING}\z"), tail)
+    fragments = F.concat(F.array(broken_end), F.coalesce(_elements(export.record_tag), F.array()))
     pieces = (
-        files.where(export.owns_file())
-        .select(
-            "file_name",
-            "modified_at",
-            F.posexplode(F.concat(F.array(broken_end), _elements(tag))).alias("record_no", "fragment"),
-        )
+        as_parts(files.where(export.owns_file()))
+        .withColumn("unread", F.isnull("body"))
+        .select(*FILE_KEY, "unread", "records_before", F.posexplode(fragments).alias("place", "fragment"))
         .where("fragment IS NOT NULL")
+        .selectExpr(*FILE_KEY, "unread", "IF(place = 0, 0, records_before + place) AS record_no", "fragment")
     )
     cores = idle_cores(files)
     pieces = pieces.repartition(cores, *_RECORD_KEY) if cores else pieces.repartition(*_RECORD_KEY)
@@ -94,7 +152,8 @@ def read_records(files: DataFrame, export: ExportFormat, schema: str) -> DataFra
     ).otherwise(F.col("fragment"))
     record = F.from_xml(without_comments, f"{schema}, _malformed string", _PARSER_OPTIONS)
     problem = F.expr(
-        "CASE WHEN record_no = 0 THEN 'broken_end' WHEN record._malformed IS NOT NULL THEN 'malformed' END"
+        """CASE WHEN unread THEN 'unreadable' WHEN record_no = 0 THEN 'broken_end'
+        WHEN record._malformed IS NOT NULL THEN 'malformed' END"""
     )
     # Behind a generator the parse runs once; in a plain projection every later filter would repeat it.
     return pieces.withColumn("record", F.explode(F.array(record))).withColumn("problem", problem)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,19 +58,55 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _matches(spark: SparkSession, pattern: str):
+    file_system, location = _resolve(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the paths that match the glob ``pattern``."""
+    return [status.getPath().getName() for status in _matches(spark, pattern)]
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name of the last path, in sorted order, that matches the glob ``pattern``."""
-    file_system, location = _resolve(spark, pattern)
-    matches = file_system.globStatus(location)
+    matches = _matches(spark, pattern)
     return matches[-1].getPath().getName() if matches else None
 
 
-def input_files(rows: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that Spark has listed for ``rows``, without passing the list through Python."""
-    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
-    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("uri")
+def depth(spark: SparkSession, path: str) -> int:
+    """How many levels below the root of its file system a path lies."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getFileCount()
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, datetime]]:
+    """The relative path, size and time of one file after another below ``folder``."""
+    file_system, location = _resolve(spark, folder)
+    waiting = [("", location)]
+    while waiting:
+        prefix, location = waiting.pop()
+        for status in file_system.listStatus(location):
+            name = prefix + status.getPath().getName()
+            if status.isDirectory():
+                waiting.append((f"{name}/", status.getPath()))
+            else:
+                yield name, status.getLen(), datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+
+
+def name_written_file(spark: SparkSession, written_folder: str, path: str, modified_millis: int) -> None:
+    """Give the one file that Spark has just written into a folder its final path and time."""
+    (written,) = _matches(spark, f"{written_folder}/part-*")
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(written.getPath(), location):
+        raise FileExistsError(path)
+    file_system.setTimes(location, modified_millis, -1)
 
 
 def read_control_file(spark: SparkSession, path: str) -> str:

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scanlens.operators.partitioning import idle_cores
 from scanlens.plans.workspace import Workspace
-from scanlens.schemas import SCHEMAS, column_types
+from scanlens.schemas import SCHEMAS
 from scanlens.session import settings, together
-from scanlens.sources.drop_folder import watch_drop_folder
-from scanlens.sources.estate import FILE_COLLECTIONS, Estate
-from scanlens.sources.files import is_packed, whole_files
+from scanlens.sources.estate import Estate
+from scanlens.sources.files import as_pages, visible_files
+from scanlens.storage import count_files, exists
 
 
 def _load(spark: SparkSession, files_per_batch: int, *source: str, **options) -> DataFrame:
@@ -23,15 +23,22 @@ def _load(spark: SparkSession, files_per_batch: int, *source: str, **options) ->
 
 
 def watch(estate: Estate, table: str, files_per_batch: int) -> DataFrame:
-    """The rows of ``table`` as a stream, from the Parquet or loose files that arrive in its folder."""
+    """The rows of ``table`` as a stream, from the Parquet or loose files that arrive in its folder.
+
+    Loose exports arrive as ``Estate.dropped_files``, for each batch to open in parallel.
+    """
     load, folder = partial(_load, estate.spark, files_per_batch), estate.location(table)
     if folder is None:
         raise ValueError(f"No folder is given to watch for {table}.")
-    if table not in FILE_COLLECTIONS or is_packed(folder):
+    if not estate.is_loose(table):
         return load(folder, "parquet", SCHEMAS[table])
-    if table == "scan_files":
-        return watch_drop_folder(load, folder)
-    return whole_files(load, folder).select(*column_types(table))
+    files = visible_files(load, folder)
+    return files.drop("body") if table == "scan_files" else as_pages(files)
+
+
+def _count_data_files(spark: SparkSession, folder: str) -> int:
+    files = count_files(spark, folder)
+    return files - (files > 1 and exists(spark, f"{folder}/_SUCCESS"))
 
 
 def replay(workspace: Workspace, table: str, batches: int = 3) -> DataFrame:
@@ -40,13 +47,14 @@ def replay(workspace: Workspace, table: str, batches: int = 3) -> DataFrame:
     A batch is a set of whole files, so a table with too few files is split once, inside the workspace.
     """
     rows, folder = workspace.estate.table(table), workspace.estate.location(table)
-    if len(rows.inputFiles()) < max(batches, 2):
+    if _count_data_files(workspace.spark, folder) < max(batches, 2):
         split = workspace.latest(f"replay/{table}")
         if table not in split:
             files = batches * math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
             split = split.publish({table: rows.repartition(files)})
-        rows, folder = split.table(table), split.folder(table)
-    return _load(workspace.spark, max(len(rows.inputFiles()) // batches, 1), folder, "parquet", SCHEMAS[table])
+        folder = split.folder(table)
+    files_per_batch = max(_count_data_files(workspace.spark, folder) // batches, 1)
+    return _load(workspace.spark, files_per_batch, folder, "parquet", SCHEMAS[table])
 
 
 def backfill(workspace: Workspace, job: Callable[..., StreamingQuery], *tables: str) -> None:

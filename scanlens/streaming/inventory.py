@@ -4,30 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scanlens.plans.imports import import_files
-from scanlens.plans.merging import UNREFRESHED_TABLES
 from scanlens.plans.refresh import Refresher
 from scanlens.plans.workspace import Workspace
-from scanlens.sinks.snapshots import Snapshot
 from scanlens.streaming.runner import start
 
 
 def follow_exports(
-    workspace: Workspace, scan_files: DataFrame, interval: str | None = None, refresher: Refresher | None = None
+    workspace: Workspace, dropped_files: DataFrame, interval: str | None = None, refresher: Refresher | None = None
 ) -> StreamingQuery:
-    """Merge each batch of exports and publish all five tables, refreshed, as one snapshot.
+    """Import each batch of exports and publish all five tables, refreshed, as one snapshot.
 
-    Every merge goes on from the previous merge, not from its refreshed copy: a port that a refresh
-    dropped as closed must still outrank an older export that shows it open. The outcome is therefore
-    the same for any batching and any order of arrival. Rules and saved pages are read once.
+    A batch is an ordinary import, so the two can take turns on a workspace. Rules and saved pages are read once.
     """
     refresher = refresher or Refresher(workspace.estate, reused=True)
 
-    def unrefreshed(name: str, saved: Snapshot) -> DataFrame:
-        table = UNREFRESHED_TABLES.get(name, name)
-        follows_a_merge = all(merged in saved for merged in UNREFRESHED_TABLES.values())
-        return saved.table(table) if follows_a_merge and table in saved else workspace.table(name, saved)
+    def handle(dropped: DataFrame, _batch_id: int) -> None:
+        import_files(workspace, dropped, refresher)
 
-    def handle(files: DataFrame, _batch_id: int) -> None:
-        import_files(workspace, files, refresher, unrefreshed)
-
-    return start(scan_files, handle, f"{workspace.folder}/inventory/checkpoint", interval)
+    return start(dropped_files, handle, f"{workspace.folder}/inventory/checkpoint", interval)

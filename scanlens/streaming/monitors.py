@@ -1,11 +1,11 @@
 """Result tables that follow the data as it arrives.
 
 None of these jobs has a watermark: a scan result counts however late it comes. What must be remembered
-per key lives in Spark's state store, and only the changes of a batch are folded into the result table.
-Each job publishes one table, under the name of its series.
+per key lives in Spark's state store or in a table, and a batch rewrites only the buckets of the addresses
+that it changes. Each job publishes its result under the name of its series.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from scanlens.sources.nmap import parse_ports
 from scanlens.sources.rule_files import PAGE_RULES, load_rules
 from scanlens.sources.xml_records import usable_rows
 from scanlens.storage import materialize
-from scanlens.streaming.runner import first_arrivals, keep_current, with_previous
+from scanlens.streaming.runner import first_arrivals, keep_current, start, with_previous
 
 FINDING_ACTIVITY = "finding_activity"
 NEW_OPEN_PORTS = "new_open_ports"
@@ -48,35 +48,41 @@ def track_finding_activity(workspace: Workspace, vulns: DataFrame, interval: str
     return keep_current(increments, workspace, FINDING_ACTIVITY, update, interval)
 
 
-def track_new_open_ports(workspace: Workspace, scan_files: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Ports that scans find open but that the inventory, as of the job's start, does not know as open."""
+def track_new_open_ports(workspace: Workspace, dropped_files: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Ports that scans find open but that the inventory, as of the job's start, does not know as open.
+
+    The state is the set of distinct sightings, so a batch that is repeated changes nothing.
+    """
     key = ["address", "proto", "port"]
     saved = workspace.latest()
     hosts = workspace.table("hosts", saved)
     known_open = with_addresses(workspace.table("services", saved).where("state = 'open'"), hosts)
     known_ports = materialize(known_open.select(*key).distinct())
     known_hosts = hosts.selectExpr("address", "true AS known_host").distinct()
-    scanned = usable_rows(parse_ports(scan_files)).where("state = 'open' AND proto IS NOT NULL")
-
-    def update(sightings: DataFrame, draft: Draft) -> None:
-        unknown = join_summary(sightings, known_ports, key, "left_anti")
-        changes = join_summary(unknown, known_hosts, ["address"], "left").selectExpr(
-            *key,
-            "observed_at AS first_seen",
-            "observed_at AS last_seen",
-            "1L AS sightings",
-            "known_host IS NULL AS new_host",
+
+    def handle(dropped: DataFrame, _batch_id: int) -> None:
+        draft = workspace.latest(NEW_OPEN_PORTS).draft()
+        scanned = usable_rows(parse_ports(workspace.estate.open_exports(dropped)))
+        seen = scanned.where("state = 'open' AND proto IS NOT NULL").select(*key, "observed_at").distinct()
+        unknown = join_summary(join_summary(seen, known_ports, key, "left_anti"), known_hosts, ["address"], "left")
+        changes = draft.write("changes", unknown)
+        buckets = workspace.buckets(draft.base, ["sightings", NEW_OPEN_PORTS], changes)
+        merged = with_previous(changes, draft, "sightings", buckets).groupBy(*key, "observed_at")
+        sightings = draft.write("sightings", merged.agg(F.max("known_host").alias("known_host")), buckets)
+        totals = sightings.groupBy(*key).agg(
+            F.min("observed_at").alias("first_seen"),
+            F.max("observed_at").alias("last_seen"),
+            F.count("*").alias("sightings"),
+            F.max("known_host").isNull().alias("new_host"),
         )
-        folds = {"first_seen": F.min, "last_seen": F.max, "sightings": F.sum, "new_host": F.bool_and}
-        totals = (fold(column).alias(column) for column, fold in folds.items())
-        draft.write(NEW_OPEN_PORTS, with_previous(changes, draft, NEW_OPEN_PORTS).groupBy(*key).agg(*totals))
+        draft.write(NEW_OPEN_PORTS, totals, buckets)
+        draft.commit()
 
-    new_sightings = first_arrivals(scanned.select(*key, "observed_at"))
-    return keep_current(new_sightings, workspace, NEW_OPEN_PORTS, update, interval)
+    return start(dropped_files, handle, f"{workspace.folder}/{NEW_OPEN_PORTS}/checkpoint", interval)
 
 
 def track_page_labels(
-    workspace: Workspace, pages: DataFrame, interval: str | None = None, rules: Sequence[PageRule] | None = None
+    workspace: Workspace, pages: DataFrame, interval: str | None = None, rules: Iterable[PageRule] | None = None
 ) -> StreamingQuery:
     """The hosts that page rules relabel, given all pages so far.
 
@@ -88,8 +94,9 @@ def track_page_labels(
     hosts = workspace.table("hosts", workspace.latest())
 
     def update(matched: DataFrame, draft: Draft) -> None:
-        labels = relabelled_by_page(hosts, matched, rules)
-        draft.write(PAGE_LABELS, with_previous(labels, draft, PAGE_LABELS, replacing=["host_id"]))
+        buckets = workspace.buckets(draft.base, [PAGE_LABELS], matched)
+        labels = with_previous(relabelled_by_page(hosts, matched), draft, PAGE_LABELS, buckets, replacing=["host_id"])
+        draft.write(PAGE_LABELS, labels, buckets)
 
     return keep_current(matched_rules(page_matches(pages, rules), "address"), workspace, PAGE_LABELS, update, interval)
 
@@ -124,9 +131,11 @@ def track_critical_alerts(
     )
 
     def update(changes: DataFrame, draft: Draft) -> None:
-        located = with_previous(with_addresses(changes, hosts), draft, "critical_findings")
-        critical = draft.write("critical_findings", located.dropDuplicates(["vuln_id", "plugin_id"]))
+        located = with_addresses(changes, hosts)
+        buckets = workspace.buckets(draft.base, ["critical_findings", CRITICAL_ALERTS], located)
+        merged = with_previous(located, draft, "critical_findings", buckets)
+        critical = draft.write("critical_findings", merged.dropDuplicates(["vuln_id", "plugin_id"]), buckets)
         totals = F.count("*").alias("findings"), F.min("observed_at").alias("first_seen")
-        draft.write(CRITICAL_ALERTS, critical.groupBy("address", "plugin_id").agg(*totals))
+        draft.write(CRITICAL_ALERTS, critical.groupBy("address", "plugin_id").agg(*totals), buckets)
 
     return keep_current(completed, workspace, CRITICAL_ALERTS, update, interval)

@@ -40,7 +40,7 @@ def read_tables(folder: Path) -> dict[str, list[dict]]:
 
 
 def drop_file(folder: Path, name: str, body: str, modified: int = 1000) -> None:
-    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).parent.mkdir(parents=True, exist_ok=True)
     (folder / name).write_bytes(body.encode())
     os.utime(folder / name, (modified, modified))
 

@@ -22,6 +22,8 @@ def test_later_commands_see_what_an_import_saved(run, tmp_path):
     assert "version 1" in run("--drop-folder", str(tmp_path / "drop"), "import", "--formats", "nmap")
     assert "203.0.113.5:2222" in run("services", "--ports", "2222", "--values")
     assert "203.0.113.5" in run("hosts", "--search", "203.0.113._", "--page", "-1")
+    assert "203.0.113.5" in run("--rows", "1000", "query", "host_summary")
+    assert "203.0.113.5" in run("services", "--ports", "22,2222", "--sort", "port", "--descending", "--page-size", "1")
     assert "203.0.113.5,2222,tcp,ssh,open,\r\n" in text_in(run("export", "services").strip())
 
 

@@ -120,6 +120,18 @@ def test_basic_regular_expressions(evaluate):
         ("mère", "MÈRE", False),
         ("mère", "MèRE", True),
         ("x*", "", False),
+        (r"a\.b", "axb", False),
+        (r"^[[:upper:][:digit:]]\{3\}$", "a1B", True),
+        (r"^a\{2,\}b\{,1\}$", "aaabb", False),
+        (r"a[[:space:]]\+b\|a\Wb", "a\nb", False),
+        (r"x[^[:alpha:]].y", "xé😀y", True),
+        (r"\(^a\|b$\)c*", "cab\nc", True),
+        (r"\(ab*\)-.*\1$", "abb- AB\nab-xAB", True),
+        (r"\(a\)\10", "aa0", True),
+        (r"\<b\>", "éb_", False),
+        (r"\<b\>", "ébé", True),
+        (r"^ab\+\?c", "ac", True),
+        (r"[\w]", "\\", True),
     ]
     tests = F.expr(f"array({', '.join(patterns.line_matches('text', 'lower(text)', case[0]) for case in cases)})")
     results = evaluate(tests, [text for _, text, _ in cases])
@@ -150,7 +162,7 @@ def test_repetitive_text_does_not_make_a_pattern_backtrack(evaluate):
     assert evaluate(tests, [repetitive, repetitive + "c"]) == [[False, False], [True, True]]
 
 
-@pytest.mark.parametrize("pattern", [r"a\.b", "[[:digit:]]", "[abc", "[z-a]"])
-def test_unsupported_regular_expressions_are_refused(pattern):
+@pytest.mark.parametrize("pattern", ["a\\", r"\(a", r"a\)", r"\1", r"a\{2", r"a\{3,2\}", "[[:x:]]", "[abc", "[z-a]"])
+def test_malformed_regular_expressions_are_refused(pattern):
     with pytest.raises(ValueError, match="Cannot use the pattern"):
         patterns.line_matches("text", "lowered", pattern)

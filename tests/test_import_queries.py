@@ -7,7 +7,7 @@ from xml.etree import ElementTree
 
 from scanlens.operators.coverage import WORKLISTS
 from scanlens.operators.report import SECTIONS
-from scanlens.queries import assessment, imports, streams
+from scanlens.queries import assessment, imports, overview, streams
 from tests import plain
 from tests.plain import PORT_KEY, grouped, pick
 from tests.support import assert_rows, records, run_sql, write_tables
@@ -128,6 +128,38 @@ def test_assessment_run(spark, folder, tables, tmp_path):
     assert_rows(assessment.assessment_run(spark, folder), expected)
 
 
+def test_query_saved_inventory(spark, folder, tables, tmp_path):
+    imported = write_tables(tmp_path, tables | plain.imported_tables(tables, tables["scan_files"]))
+    answers = {
+        ("host_summary", "address"): overview.HOST_SUMMARY_SQL,
+        ("subnet_exposure_rollup", "network"): overview.SUBNET_EXPOSURE_ROLLUP_SQL,
+        ("credentialed_coverage", "os_name"): overview.CREDENTIALED_COVERAGE_SQL,
+    }
+    expected = [
+        (query, row[item], measure, total)
+        for (query, item), sql in answers.items()
+        for row in records(run_sql(imported, sql))
+        for measure, total in row.items()
+        if measure not in (item, "host_id")
+    ]
+    assert_rows(imports.query_saved_inventory(spark, folder), expected)
+
+
+def test_strip_scanner_guesses(spark, folder, tables):
+    expected = []
+    for file in files_ending(tables, ".nessus"):
+        hosts = []
+        for host in plain.closed_elements(file["body"], "ReportHost"):
+            tags = [(tag.get("name"), (tag.text or "").strip() or None) for tag in host.findall("HostProperties/tag")]
+            first, removed = dict(tags[::-1]), sum(name in ("host-fqdn", "operating-system") for name, _ in tags)
+            if address := first.get("host-ip") or host.get("name", "").strip():
+                counts = len(tags) - removed, removed, len(host.findall("ReportItem"))
+                hosts.append((address, None, first.get("mac-address"), None, *counts))
+        expected += [(file["file_name"], position, *host) for position, host in enumerate(hosts, start=1)]
+    assert any(row[-2] for row in expected)
+    assert_rows(imports.strip_scanner_guesses(spark, folder), expected)
+
+
 def test_close_banner_round(spark, folder, tables):
     scans = plain.nmap_ports([file for file in tables["scan_files"] if file["file_name"].startswith("version-")])
     tried = grouped((row for row in scans if row.get("proto") == "tcp"), "address", "port")

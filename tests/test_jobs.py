@@ -1,18 +1,22 @@
 """What the jobs save, and that they can be stopped and started again."""
 
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from scanlens.inventory import Inventory
 from scanlens.operators import audit
-from scanlens.plans import imports, maintenance, merging, refresh, reports
+from scanlens.plans import imports, maintenance, merging, refresh, reports, stripping
 from scanlens.plans.assessment import Assessment
+from scanlens.rules import InvalidRules
 from scanlens.sources.nmap import NMAP
-from scanlens.sources.rule_files import InvalidRules
-from tests import messy
+from scanlens.sources.stores import OPTIONAL_COLUMNS, Store
+from scanlens.sources.tables import SchemaMismatch
+from tests import messy, plain
 from tests.messy import nessus_export, nessus_host, nessus_item, nmap_export, nmap_host, nmap_port
-from tests.support import Stopped, assert_rows, at, drop_file, records, stop_at_commit, text_in
+from tests.support import Stopped, arrow_table, assert_rows, at, drop_file, records, stop_at_commit, text_in
 
 
 def test_an_import_survives_stops_and_takes_no_file_twice(workspace_of, tmp_path, monkeypatch):
@@ -33,9 +37,116 @@ def test_an_import_survives_stops_and_takes_no_file_twice(workspace_of, tmp_path
     saved = imports.import_exports(workspace, [NMAP])
     assert_rows(saved.table("hosts").select("address"), zip(["10.0.0.1", "10.0.0.2"]))
     assert_rows(saved.table("quarantine").select("file_name", "problem"), [("first.xml", "bad_port")])
-    archived = [(path.name, at(int(path.stat().st_mtime)), path.read_text()) for path in drop.glob("*.xml")]
+    archived = [(path.name, at(int(path.stat().st_mtime)), path.read_bytes()) for path in drop.glob("*.xml")]
     assert len(archived) == 2
-    assert_rows(workspace.latest("archive").table("scan_files"), archived)
+    assert_rows(imports.archived_files(workspace), archived)
+
+
+def test_exports_are_told_apart_by_folder_and_a_late_one_reopens_no_port(workspace_of, tmp_path):
+    drop = tmp_path / "drop"
+    workspace = workspace_of({"scan_files": str(drop)})
+    drop_file(drop / "site a", "scan.xml", nmap_export(nmap_host("10.0.0.1", nmap_port(23, "closed"), ended=500)))
+    imports.import_exports(workspace, [NMAP])
+    drop_file(drop / "site b", "scan.xml", nmap_export(nmap_host("10.0.0.1", nmap_port(23), nmap_port(80), ended=100)))
+    drop_file(drop, "_dmz.xml", nmap_export(nmap_host("10.0.0.2", nmap_port(22))))
+    saved = imports.import_exports(workspace, [NMAP])
+    assert_rows(saved.table("services").select("port"), [(80,)])
+    assert_rows(saved.table("quarantine").select("file_name", "problem"), [("_dmz.xml", "unreadable")])
+    assert_rows(imports.archived_files(workspace).select("file_name"), zip(["site a/scan.xml", "site b/scan.xml"]))
+
+
+def test_without_exports_nothing_is_saved_and_the_view_keeps_its_keys(workspace_of):
+    workspace = workspace_of(
+        hosts=[{"id": 1, "address": "10.0.0.1"}, {"id": 2, "address": "10.0.0.1"}],
+        services=[
+            {"id": 1, "host_id": 1, "port": 22, "state": "closed"},
+            {"id": 2, "host_id": 2, "port": 80, "state": "open"},
+        ],
+    )
+    imports.import_exports(workspace)
+    view = imports.imported_inventory(workspace)
+    assert_rows(view.hosts.select("id"), [(1,)])
+    assert_rows(view.services.select("host_id", "port"), [(1, 80)])
+    assert not Path(workspace.folder).exists()
+
+
+def test_a_one_host_import_rewrites_one_bucket_and_equals_one_merge_of_everything(workspace_of, tmp_path):
+    drop = tmp_path / "drop"
+    at_once = workspace_of({"scan_files": str(drop)}, hosts=[{"id": 1, "address": "10.0.3.1", "info": "x" * 99}])
+    stepwise = replace(at_once, folder=str(tmp_path / "stepwise"), bucket_bytes=1, max_buckets=4)
+    drop_file(drop, "a.nessus", nessus_export(*(nessus_host(f"10.0.{n}.1", nessus_item(22, 7)) for n in range(30))))
+    before = imports.import_exports(stepwise)
+    drop_file(drop, "b.nessus", nessus_export(nessus_host("10.0.3.1", nessus_item(22, 7), nessus_item(80, 8))))
+    after = imports.import_exports(stepwise)
+    for table in ("hosts", "services", "vulns", "vulns_refs", *merging.UNREFRESHED_TABLES.values()):
+        old, new = (set(saved.outputs[table]["folders"]) for saved in (before, after))
+        assert (len(new), len(old & new)) == (4, 3), table
+
+    def joined(inventory: Inventory):
+        return (
+            inventory.vulns.join(inventory.hosts.selectExpr("id AS host_id", "address", "comments"), "host_id")
+            .join(inventory.services.selectExpr("id AS service_id", "port"), "service_id")
+            .join(inventory.vulns_refs.selectExpr("vuln_id AS id", "ref_id"), "id")
+            .join(inventory.refs.selectExpr("id AS ref_id", "name AS ref"), "ref_id")
+            .select("address", "comments", "port", "ref")
+            .toArrow()
+        )
+
+    expected = joined(at_once.inventory(imports.import_exports(at_once)))
+    assert expected.num_rows == 31
+    assert_rows(joined(stepwise.inventory()), expected)
+
+
+def test_stripped_copies_lose_nothing_but_the_named_properties(workspace_of):
+    lost = [
+        "<tag name='host-fqdn'>a</tag>",
+        '<tag x=">" name="operating&#45;system"><![CDATA[</tag>]]></tag >',
+        '<tag name="host-fqdn"/>',
+    ]
+    kept = ['<tag name="host-ip">10.0.0.1</tag>', f"<!-- {lost[0]} -->", '<tag name="host-fqdns">é &amp;</tag>']
+    item = f'<ReportItem port="x"><description><![CDATA[{lost[0]}<ReportItem/>]]></description>{lost[0]}</ReportItem>'
+
+    def record(properties) -> str:
+        return f'<ReportHost name="h"><HostProperties>{"".join(properties)}</HostProperties>{item}<extra/></ReportHost>'
+
+    original = record(piece for pair in zip(lost, kept) for piece in pair)
+    body = nessus_export(original, "<ReportHost/>", original, original)[:-60]
+    files = [{"file_name": name, "modified_at": at(9), "body": body} for name in ("site/a b.nessus", "../out.nessus")]
+    saved = stripping.strip_guesses(workspace_of(scan_files=files))
+    copy = Path(saved.folder("copies"), "site/a b.nessus")
+    assert copy.read_text().count(record(kept)) == 2 and plain.is_well_formed(
+        copy.read_text()
+    ) and copy.stat().st_mtime == 9
+    assert_rows(
+        stripping.describe_copies(saved),
+        [("site/a b.nessus", n, "10.0.0.1", None, None, None, 2, 3, 1) for n in (1, 2)],
+    )
+    assert_rows(saved.table("quarantine").select("problem"), zip(["broken_end", "no_address", "bad_file_name"] * 2))
+    again = stripping.strip_guesses(workspace_of({"scan_files": saved.folder("copies")}))
+    assert Path(again.folder("copies"), "site/a b.nessus").read_bytes() == copy.read_bytes()
+
+
+def test_a_foreign_store_is_adopted_whole_or_not_at_all(workspace_of, tables, tmp_path):
+    names = {"web_results": "results", "hosts.name": "HostName"}
+    for table in maintenance.ADOPTED_TABLES:
+        rows = arrow_table(table, tables[table])
+        rows = rows.select([column for column in rows.column_names if column not in OPTIONAL_COLUMNS])
+        rows = rows.rename_columns([names.get(f"{table}.{column}", column) for column in rows.column_names])
+        pq.write_table(rows.append_column("extra", rows[0]), tmp_path / f"{names.get(table, table)}.parquet")
+    workspace, store = workspace_of(), Store(str(tmp_path), names=names)
+    for wrong, fault in (({}, "name is missing"), ({"hosts.name": "extra"}, "name is bigint")):
+        with pytest.raises(SchemaMismatch, match=fault):
+            maintenance.adopt_stores(workspace, replace(store, names=wrong))
+    assert not Path(workspace.folder).exists()
+
+    profile = maintenance.adoption_profile(maintenance.adopt_stores(workspace, store, store))
+    origins = {
+        (row.table_name, row.column_name): (row.source_column, row.nulls == row.row_count) for row in profile.collect()
+    }
+    assert origins["web_results", "url"] == ("results.url", False) and origins["hosts", "observed_at"] == (None, True)
+    adopted = workspace.current_estate()
+    assert_rows(adopted.hosts, arrow_table("hosts", [host | {"observed_at": None} for host in tables["hosts"]]))
+    assert adopted.table("web_results").count() == len(tables["web_results"])
 
 
 def test_findings_follow_their_merged_host_and_new_rows_adopt_no_orphans(workspace_of):

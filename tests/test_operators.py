@@ -1,3 +1,4 @@
+import ipaddress
 import random
 
 import pytest
@@ -6,10 +7,11 @@ from pyspark.sql import functions as F
 from scanlens.checks import DEFAULT_CATALOGUE, Catalogue
 from scanlens.functions.literals import constant_table
 from scanlens.inventory import Inventory
-from scanlens.operators import audit, coverage, estimates, findings, history, listings, report, scanner, web
+from scanlens.operators import audit, coverage, estimates, findings, history, listings, paging, report, scanner, web
 from scanlens.operators.identity import asset_groups
-from scanlens.operators.listings import Page
 from scanlens.operators.numbering import with_position
+from scanlens.operators.paging import Page
+from scanlens.operators.scope import parse_scope, remaining_blocks
 from scanlens.session import settings
 from tests.quality import check_frequent_banners
 from tests.support import EXAMPLES, MANY_PARTITIONS, assert_rows, at
@@ -42,6 +44,48 @@ def test_page_bounds(page, total, positions):
     assert page.positions(total) == positions
 
 
+@pytest.mark.parametrize("descending", [False, True])
+def test_pages_equal_slices_of_the_sorted_listing_of_which_little_is_sorted(spark, monkeypatch, descending):
+    sorted_rows = []
+    monkeypatch.setattr(
+        paging,
+        "with_position",
+        lambda rows, *order, per: sorted_rows.append(rows.count()) or with_position(rows, *order, per),
+    )
+    listing = spark.range(50_000).selectExpr("id", "nullif(id * 7 % 13, 5) AS value")
+    view = listings.View(("id",), ("id", "value")).sorted_by("value", descending)
+    pages = {"middle": Page(250), "into nulls": Page(462), "last": Page(-1, 30), "beyond": Page(501)}
+    order = sorted(range(50_000), key=lambda n: (n * 7 % 13 == 5, n * 7 % 13 * (-1) ** descending, n))
+    bounds = {name: page.positions(50_000) for name, page in pages.items()}
+    expected = [
+        (name, *row) for name, (first, last) in bounds.items() for row in enumerate(order[first - 1 : last], first)
+    ]
+    assert_rows(paging.paginate(listing, view, pages).drop("value"), expected)
+    assert_rows(paging.paginate(listing, view, {"second": Page(2, 3)}).select("id"), zip(order[3:6]))
+    assert sorted_rows[0] < 5000 and sorted_rows[1] == 6
+
+
+def test_the_remainder_of_a_scope_is_its_fewest_blocks(frame):
+    entries = ["10.0.0.0/22", "10.0.1.0/24", "10.0.4.0-10.0.7.255", "192.168.1.1-200", "255.255.255.255", "0.0.0.0/30"]
+    everything = {address for network in parse_scope(entries) for address in network}
+    known = {*random.Random(1).sample(sorted(everything), 40), ipaddress.ip_address("192.168.1.1")}
+    others = ["10.0.0.01", " 10.0.0.2", "10.0.0.256", "fd00::1", "192.168.1.201"]
+    hosts = frame("hosts", [{"address": str(address)} for address in [*known, *known, *others]])
+    blocks = [
+        (str(block), str(block[0]), str(block[-1]), block.num_addresses)
+        for block in ipaddress.collapse_addresses(everything - known)
+    ]
+    assert len(everything) == 2048 + 200 + 1 + 4
+    assert_rows(remaining_blocks(hosts, entries), blocks)
+
+
+def test_a_url_of_a_hundred_thousand_segments_is_curated(frame):
+    deep = "http://a" + "/x" * 100_000
+    captures = [(1, deep, 404, "superseded_404"), (2, deep + "/y", 200, "kept"), (3, deep + "x", 404, "kept")]
+    rows = frame("web_results", [dict(zip(["id", "url", "response_code"], capture)) for capture in captures])
+    assert_rows(web.curate(rows).select("id", "url", "response_code", "outcome"), captures)
+
+
 def test_port_lists_ignore_what_is_not_a_number():
     assert listings.parse_port_list("22, x,80,-1,²,") == [22, 80]
     assert listings.parse_port_list(None) == []
@@ -135,7 +179,7 @@ def test_frequent_banners_among_more_rare_ones_than_the_sketch_holds(frame):
 
 
 def test_empty_tables_are_profiled_with_zeros(inventory_of):
-    profile = audit.column_profile(inventory_of())
+    profile = audit.column_profile(inventory_of().tables())
     assert_rows(profile.agg(F.count("*"), F.sum("row_count"), F.count("distinct_values")), [(28, 0, 28)])
 
 

@@ -1,19 +1,12 @@
 import pytest
 
 from scanlens.operators import classify, cleaning
-from scanlens.rules import BannerRule, PageRule, RuleBook
+from scanlens.rules import BannerRule, InvalidRules, PageRule, RuleBook
+from scanlens.sources import rule_files as rule_sources
 from scanlens.sources.estate import Estate
-from scanlens.sources.rule_files import (
-    BANNER_RULES,
-    MAX_RULE_FILE_BYTES,
-    PAGE_RULES,
-    InvalidRules,
-    load_rule_book,
-    load_rules,
-    validate,
-)
+from scanlens.sources.rule_files import BANNER_RULES, PAGE_RULES, load_rule_book, load_rules, rule_table, validate
 from tests.messy import BANNER_HEADER, PAGE_HEADER
-from tests.support import EXAMPLES, assert_rows
+from tests.support import EXAMPLES, assert_rows, drop_file
 
 
 @pytest.fixture
@@ -38,19 +31,59 @@ def test_a_missing_file_is_an_error(rule_files):
 
 def test_only_a_page_rule_file_may_be_empty(rule_files):
     files = rule_files(banner="", page="")
-    assert load_rules(files, PAGE_RULES) == []
+    assert list(load_rules(files, PAGE_RULES)) == []
     with pytest.raises(InvalidRules, match="empty_file"):
         load_rules(files, BANNER_RULES)
 
 
-def test_an_oversized_file_is_refused(rule_files):
-    with pytest.raises(InvalidRules, match="larger than"):
-        load_rules(rule_files(banner=BANNER_HEADER + "\n" * MAX_RULE_FILE_BYTES), BANNER_RULES)
+@pytest.mark.parametrize(
+    ("layout", "header", "line"),
+    [
+        (BANNER_RULES, BANNER_HEADER, "System {0},,22,ssh,%model {0}%,,\n"),
+        (PAGE_RULES, PAGE_HEADER, "System {0},,model {0},,,\n"),
+    ],
+    ids=["banner", "page"],
+)
+def test_fifty_thousand_lines_are_validated_and_loaded(rule_files, layout, header, line):
+    body = header + "".join(map(line.format, range(49_999)))
+    valid, broken = (rule_files(**{layout.kind: text}) for text in (body, body + "no commas"))
+    assert len(body) > 2**20 and rule_table(valid, layout).count() == 49_999
+    assert_rows(validate(broken, layout).drop("file_name"), [(50_001, "comma_count")])
+
+
+def test_a_file_of_over_a_megabyte_classifies_in_groups_of_rules(rule_files, frame, monkeypatch):
+    monkeypatch.setattr(rule_sources, "_LINES_PER_FETCH", 700)
+    lines = [f"System {n},{'x' * 500},,,%<{n}>%,,System {n - 1000}\n" for n in range(2100)]
+    rules = load_rules(rule_files(banner=BANNER_HEADER + "".join(lines)), BANNER_RULES)
+    hosts = frame("hosts", [{"id": 1, "os_name": "System -901"}])
+    services = frame("services", [{"host_id": 1, "info": "<2099> <99> <1099> <5>"}])
+    assert_rows(classify.classify_by_banner(hosts, services, rules).select("os_name"), [("System 2099",)])
+
+
+def test_a_backup_in_a_subfolder_adds_no_rule(spark, tmp_path):
+    drop_file(tmp_path, "banner_rules.csv", BANNER_HEADER + "Current,,,,,,")
+    drop_file(tmp_path, "old/banner_rules.csv", BANNER_HEADER + "Retired,,,,,,")
+    drop_file(tmp_path, "page_rules.csv", "")
+    rules = load_rule_book(Estate(spark, locations={"rule_files": str(tmp_path)}).rule_files)
+    assert [*rules.banner, *rules.page] == [BannerRule(2, "Current")]
+
+
+def test_page_rules_take_backslashes_and_refuse_a_malformed_pattern_on_loading(rule_files, frame):
+    rules = load_rules(rule_files(page=PAGE_HEADER + r"A,,\<v[[:digit:]]\{2\}\.,,,"), PAGE_RULES)
+    pages = frame(
+        "page_sources", [{"file_name": f"10.0.0.{n}", "body": body} for n, body in enumerate(["V12.", "xv12.", "v12x"])]
+    )
+    assert_rows(classify.page_matches(pages, rules).select("address"), [("10.0.0.0",)])
+    with pytest.raises(InvalidRules, match="line 2.*not closed"):
+        load_rules(rule_files(page=PAGE_HEADER + r"A,,a\(b,,,"), PAGE_RULES)
 
 
-def test_an_unusable_page_pattern_is_refused_on_loading(rule_files):
-    with pytest.raises(InvalidRules, match="line 2.*backslashes"):
-        load_rules(rule_files(page=PAGE_HEADER + "A,,a\\.b,,,"), PAGE_RULES)
+def test_draft_patterns_report_their_lines(frame):
+    pages = frame("page_sources", [{"file_name": "a", "body": "x\n\nab AB\r\nab\n"}, {"file_name": "b", "body": ""}])
+    found = classify.try_patterns(pages, ["ab", "ab$", "^$", "x*", r"x\s"])
+    assert_rows(found, [(1, "a", 2, 3), (2, "a", 1, 4), (3, "a", 1, 2), (4, "a", 4, 1)])
+    with pytest.raises(InvalidRules, match="Pattern 2"):
+        classify.try_patterns(pages, ["a", "[[:vowel:]]"])
 
 
 def test_fields_are_unquoted_but_not_trimmed(rule_files):

@@ -3,11 +3,12 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from scanlens import storage
 from scanlens.operators import findings, listings
-from scanlens.operators.joins import join_summary
+from scanlens.operators.joins import hot_keys, join_summary, salted_join
 from scanlens.operators.partitioning import spread
 from scanlens.queries import all_queries
 from scanlens.session import settings
@@ -37,13 +38,49 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(spark, folder, plan_of, monkeypatch):
+    """The plans of a query's result and of everything that it saves on the way."""
+
+    def run(name: str) -> str:
+        plans, frame_class = [], type(spark.range(0))
+        checkpoint = frame_class.checkpoint
+        monkeypatch.setattr(frame_class, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+        monkeypatch.setattr(
+            frame_class, "write", property(lambda rows: plans.append(plan_of(rows)) or DataFrameWriter(rows))
+        )
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            plans.append(plan_of(all_queries()[name](spark, folder)))
+        return "".join(plans)
+
+    return run
+
+
 @pytest.mark.parametrize("name", QUERIES_WITH_JOINS)
-def test_plans_have_no_product_and_no_python(spark, folder, plan_of, monkeypatch, name):
-    plans, frame_class = [], type(spark.range(0))
-    checkpoint = frame_class.checkpoint
-    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
-    plans.append(plan_of(all_queries()[name](spark, folder)))
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "Python") if node in "".join(plans)]
+def test_plans_have_no_product_and_no_python(all_plans_of, name):
+    plans = all_plans_of(name)
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "Python") if node in plans]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("list_vulns", "vulns"), ("list_services", "services"), ("list_hosts", "hosts")]
+)
+def test_all_requests_of_a_listing_share_one_scan(all_plans_of, name, table):
+    assert all_plans_of(name).count(f"/{table}.parquet") == 1
+
+
+def test_the_body_of_a_rule_file_does_not_travel_with_each_line(all_plans_of):
+    generators = [line for line in all_plans_of("validate_banner_rules").splitlines() if "Generate posexplode" in line]
+    assert generators and not [line for line in generators if "body#" in line]
+
+
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark):
+    rows = spark.range(0, 9000, 1, 2).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    sizes = rows.groupBy("key").count()
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, sizes, "key", hot_keys(sizes))
+        per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 9000 and max(per_task) < 1500
 
 
 def test_filters_and_columns_reach_the_scan(spark, folder, plan_of):

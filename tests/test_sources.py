@@ -10,11 +10,11 @@ from scanlens.sources import drop_folder
 from scanlens.sources.estate import Estate
 from scanlens.sources.exports import audit_files, parse_observations
 from scanlens.sources.nessus import parse_items
-from scanlens.sources.nmap import parse_ports
+from scanlens.sources.nmap import parse_ports, scan_targets
 from scanlens.sources.pages import page_addresses
 from scanlens.sources.scanner_docs import current_documents, invalid_documents
 from scanlens.sources.tables import SchemaMismatch, read_table
-from scanlens.sources.xml_records import quarantined_rows, usable_rows
+from scanlens.sources.xml_records import quarantined_rows, usable_rows, whole_files
 from tests.messy import nessus_export, nessus_host, nessus_item, nmap_export, nmap_host, nmap_port
 from tests.support import assert_rows, at, drop_file
 
@@ -66,21 +66,42 @@ def test_files_without_records_are_quarantined_and_other_endings_ignored(files):
     )
 
 
-def test_large_exports_are_read_in_parallel_pieces_with_the_same_records(spark, tables, tmp_path, monkeypatch):
-    for file in tables["scan_files"]:
-        drop_file(tmp_path / "drop", file["file_name"], file["body"])
-
-    def observations():
-        parsed = parse_observations(drop_folder.read_drop_folder(spark, str(tmp_path / "drop")))
-        return parsed.drop("file_name", "record_no", "fragment").toArrow()
-
-    whole = observations()
-    monkeypatch.setattr(drop_folder, "WHOLE_FILE_BYTES", 100)
-    names = drop_folder.read_drop_folder(spark, str(tmp_path / "drop")).select("file_name").toArrow()
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}):
-        assert_rows(observations(), whole)
-        assert_rows(drop_folder.read_drop_folder(spark, str(tmp_path / "drop")).select("file_name"), names)
-    assert names.num_rows > 5 * len(tables["scan_files"])
+def test_loose_exports_read_in_parallel_parts_equal_whole_files(spark, tables, frame, tmp_path, monkeypatch):
+    hosts = [nmap_host(f"10.0.0.{n}", nmap_port(22)) for n in range(12)]
+    bare = ['<host><address addr="10.1.0.1" addrtype="ipv4"/></host>'] * 50
+    mention = nessus_item(0, 7, text="TEXT").replace("TEXT", "<![CDATA[<ReportHost name='x'></ReportHost>]]>")
+    bodies = {file["file_name"]: file["body"] for file in tables["scan_files"]} | {
+        "sub/commented.xml": nmap_export(hosts[0], "<!--", *hosts[1:10], "-->", "<host/>", *hosts[10:]),
+        "cdata.nessus": "\N{BYTE ORDER MARK}" + nessus_export(*[nessus_host("10.2.0.1", mention)] * 5),
+        "bare.xml": nmap_export(*bare),
+        "bare.txt": nmap_export(*bare),
+        "rootless.xml": "".join(bare),
+        "damaged.xml": nmap_export(*hosts[:7], "<host>&</host>", *hosts[7:]),
+        "nothing.xml": "",
+    }
+    for name, body in bodies.items():
+        drop_file(tmp_path / "drop", name, body, modified=9)
+    monkeypatch.setattr(drop_folder, "PIECES_PER_PART", 3)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2500", "spark.sql.files.openCostInBytes": "0"}):
+        parts = Estate(spark, locations={"scan_files": str(tmp_path / "drop")}).scan_files
+    parts = spark.createDataFrame(parts.toArrow())
+    whole = frame(
+        "scan_files", [{"file_name": name, "modified_at": at(9), "body": body} for name, body in bodies.items()]
+    )
+    assert parts.where("file_name = 'bare.xml'").count() > 15
+    assert_rows(whole_files(parts).drop("modified_at"), [(name, body.encode()) for name, body in bodies.items()])
+    for read in (parse_observations, scan_targets, audit_files):
+        assert_rows(read(parts), read(whole))
+
+
+def test_every_loose_file_is_audited_even_if_it_cannot_be_read(spark, tmp_path):
+    for name in ("_dmz.xml", ".part/a.nessus", "junk.gz"):
+        drop_file(tmp_path, name, nmap_export())
+    (tmp_path / "latin.xml").write_bytes(b"<nmaprun>\xe9</nmaprun>")
+    parts = Estate(spark, locations={"scan_files": str(tmp_path)}).scan_files
+    expected = {"_dmz.xml": "unreadable", ".part/a.nessus": "unreadable", "junk.gz": "ignored", "latin.xml": "ok"}
+    assert_rows(audit_files(parts).select("file_name", "status"), expected.items())
+    assert_rows(whole_files(parts).select("content"), [(b"<nmaprun>\xe9</nmaprun>",)])
 
 
 def test_well_formedness(files):

@@ -1,11 +1,12 @@
 """Streams give the same result whatever the order of arrival, and resume after a stop."""
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from scanlens.operators.listings import finding_references
-from scanlens.sources import drop_folder
 from scanlens.streaming import monitors
 from scanlens.streaming.feeds import replay, watch
 from scanlens.streaming.inventory import follow_exports
@@ -48,15 +49,18 @@ def test_a_late_export_ranks_by_its_own_time_against_what_a_refresh_removed(work
     assert workspace.latest("archive").table("scan_files").count() == 2
 
 
-def test_a_watched_export_may_be_too_large_to_read_whole(workspace_of, tmp_path, monkeypatch):
-    monkeypatch.setattr(drop_folder, "WHOLE_FILE_BYTES", 1000)
-    workspace = workspace_of({"scan_files": str(tmp_path / "drop")})
-    hosts = [nmap_host(f"10.0.0.{n}", nmap_port(22), ended=n) for n in range(20)]
-    drop_file(tmp_path / "drop", "small.xml", nmap_export(hosts[0]))
-    drop_file(tmp_path / "drop", "large.xml", nmap_export(*hosts[1:]))
-    catch_up(monitors.track_new_open_ports, workspace, "scan_files")
-    found = workspace.latest(monitors.NEW_OPEN_PORTS).table(monitors.NEW_OPEN_PORTS)
-    assert_rows(found.select("first_seen"), zip(map(at, range(20))))
+def test_a_batch_of_sightings_rewrites_only_its_own_bucket(workspace_of, tmp_path):
+    workspace = replace(workspace_of({"scan_files": str(tmp_path / "drop")}), bucket_bytes=1, max_buckets=4)
+    batches = [[(0, 1)], [(subnet, 2) for subnet in range(30)], [(0, 2), (0, 3)]]
+    series, folders = monitors.NEW_OPEN_PORTS, []
+    for number, visits in enumerate(batches):
+        hosts = (nmap_host(f"10.0.{subnet}.1", nmap_port(22), ended=ended) for subnet, ended in visits)
+        drop_file(tmp_path / "drop", f"{number}.xml", nmap_export(*hosts))
+        catch_up(monitors.track_new_open_ports, workspace, "scan_files")
+        folders.append(set(workspace.latest(series).outputs[series]["folders"]))
+    assert len(folders[1] & folders[2]) == 3
+    found = workspace.latest(series).table(series).select("first_seen", "last_seen", "sightings")
+    assert_rows(found, [(at(1), at(3), 3), *[(at(2), at(2), 1)] * 29])
 
 
 def test_findings_merged_batch_by_batch_equal_one_merge_of_everything(workspace_of, tables):
