@@ -1,10 +1,17 @@
 """Joins and unions that many operators need."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HOT_ROWS = 128
 _HOT_KEYS = 1000
+# Several small portions per partition even out better than one large one.
+_PORTIONS_PER_PARTITION = 4
+
+# By the hash of a key, its share of the rows of all hot keys.
+HotKeys = dict[int, float]
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -15,29 +22,33 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def hot_keys(sizes: DataFrame) -> list[int]:
-    """Hashes of the largest keys of a two-column table of keys and their row counts.
+def hot_keys(sizes: DataFrame) -> HotKeys:
+    """The largest keys of a two-column table of keys and their row counts.
 
     A key that is left out has few rows, or less than a thousandth of all rows.
     """
     largest = sizes.toDF("key", "size").where(f"size > {_HOT_ROWS}").orderBy(F.desc("size")).limit(_HOT_KEYS)
-    return [row[0] for row in largest.select(F.xxhash64("key")).collect()]
+    counts = largest.select(F.xxhash64("key"), "size").collect()
+    total = sum(size for _, size in counts)
+    return {key_hash: size / total for key_hash, size in counts}
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, key: str, hot: list[int], how: str = "inner", spread_by: Column | str = "*"
+    rows: DataFrame, other: DataFrame, key: str, hot: HotKeys, how: str = "inner", spread_by: Column | str = "*"
 ) -> DataFrame:
     """An inner or left join on ``key`` in which no task gets all ``rows`` of a key from ``hot_keys``.
 
-    Such rows are dealt over all partitions by the hash of ``spread_by``, and their partners in ``other``
-    are repeated in each. ``hot`` affects only the balance, never the result.
+    Such rows are dealt out by the hash of ``spread_by``, into more portions the larger the key is, and their
+    partners in ``other`` are repeated for each portion. ``hot`` affects only the balance, never the result.
     """
-    if not hot:
+    portions = _PORTIONS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    split = {f"{key_hash}L": ceil(share * portions) for key_hash, share in hot.items() if share * portions > 1}
+    if not split:
         return rows.join(other, key, how)
-    salt = unused_name(rows, "_salt")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.expr(f"IF(xxhash64({key}) IN ({', '.join(f'{value}L' for value in hot)}), {partitions}, 1)")
-    dealt = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
+    salt, by_hash = unused_name(rows, "_salt"), ", ".join(f"{key_hash}, {count}" for key_hash, count in split.items())
+    is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(split)})")
+    salts = F.when(is_hot, F.expr(f"map({by_hash})[xxhash64({key})]")).otherwise(1)
+    dealt = rows.withColumn(salt, F.when(is_hot, F.pmod(F.hash(spread_by), salts)).otherwise(0))
     repeated = other.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [key, salt], how).drop(salt)
 
