@@ -76,8 +76,9 @@ def _resolve(detections: Column) -> Column:
 
     def flagged(reach: Column) -> Column:
         def flag(detection: Column, place: Column) -> Column:
-            rivals = F.slice(detections, F.greatest(place - reach, F.lit(0)) + 1, 2 * reach + 1)
-            return detection.withField("suppressed", F.exists(rivals, lambda rival: _beats(rival, detection)))
+            nearby = F.sequence(F.greatest(place - reach, F.lit(0)), F.least(place + reach, F.size(detections) - 1))
+            beaten = F.exists(nearby, lambda rival: _beats(detections[rival], detection))
+            return detection.withField("suppressed", beaten)
 
         return F.transform(detections, flag)
 

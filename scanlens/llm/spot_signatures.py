@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scanlens.functions.arrays import let
 from scanlens.operators.components import connected_components
-from scanlens.operators.joins import hot_keys, salted_join
+from scanlens.operators.joins import HotKeys, hot_keys, salted_join
 from scanlens.storage import write_scratch_table
 
 # Articles and forms of "to be" in English, German, French and Spanish.
@@ -47,14 +47,14 @@ def spot_signatures(
     text = F.coalesce(text, F.lit(""))
     skipped = sorted({*anchors, *function_words})
 
-    def chains(words: Column, content: Column) -> Column:
-        def chain(anchor: Column, before: Column) -> Column:
-            return F.xxhash64(anchor, *(F.get(content, before + distance * n - 1) for n in range(1, chain_length + 1)))
+    def chain(anchor: Column, links: Column, before: Column) -> Column:
+        return F.xxhash64(anchor, *(F.get(links, before + distance * n - 1) for n in range(1, chain_length + 1)))
 
+    def chains(words: Column, content: Column) -> Column:
         # If the n-th skipped word is word number i, then i - n content words stand before it.
         places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(skipped), place)))
-        anchored = F.transform(places, lambda i, n: F.when(words[i].isin(*anchors), chain(words[i], i - n)))
-        unanchored = F.transform(words, lambda _, i: F.xxhash64(F.slice(words, i + 1, chain_length + 1)))
+        anchored = F.transform(places, lambda i, n: F.when(words[i].isin(*anchors), chain(words[i], content, i - n)))
+        unanchored = F.transform(words, lambda word, i: chain(word, words, i + 1))
         fallback = F.when(F.size(words) > 0, unanchored).otherwise(F.array(F.xxhash64(text)))
         return let(F.array_compact(anchored), lambda found: F.when(F.size(found) > 0, found).otherwise(fallback))
 
@@ -90,7 +90,7 @@ def likeness(left: Column | str, right: Column | str, threshold: float = 0.0) ->
     return F.when(too_unequal, 0.0).otherwise(let(F.size(F.array_intersect(left, right)), similarity))
 
 
-def _index(sets: DataFrame, threshold: float) -> tuple[DataFrame, list[int]]:
+def _index(sets: DataFrame, threshold: float) -> tuple[DataFrame, HotKeys]:
     """Entries (``bucket``, ``node``, the bucket's ``first`` node) such that similar sets share a bucket.
 
     A bucket is a signature within two neighbouring length partitions. A set is listed only under its rarest

@@ -171,14 +171,11 @@ def _assign(entities: DataFrame, key: str) -> DataFrame:
 def _render(layout: Column, filling: Column) -> Column:
     """``filling`` with the separators and the capitals of ``layout``; extra characters go into the last slot."""
 
-    def fill(slots: Column) -> Column:
-        def piece(slot: Column, place: Column) -> Column:
-            width = F.when(place == F.size(slots) - 1, F.length(filling)).otherwise(1)
-            drawn = F.substr(filling, place + 1, width)
-            cased = F.when(slot.contains("X"), F.upper(drawn)).otherwise(drawn)
-            return F.replace(F.lower(slot), F.lit("x"), cased)
+    def piece(slot: Column, drawn: Column) -> Column:
+        return F.replace(F.lower(slot), F.lit("x"), F.when(slot.contains("X"), F.upper(drawn)).otherwise(drawn))
 
-        return F.array_join(F.transform(slots, piece), "")
+    def fill(slots: Column) -> Column:
+        return F.concat_ws("", F.zip_with(slots, F.split(filling, F.lit("(?<=.)"), F.size(slots)), piece))
 
     return let(F.regexp_extract_all(layout, F.lit("[^xX]*[xX][^xX]*"), 0), fill)
 

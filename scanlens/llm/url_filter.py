@@ -120,11 +120,11 @@ def _probed(names: list[str], longest_key: int) -> Column:
     return probe("host", "path")
 
 
-def _joined(pages: DataFrame, entries: DataFrame, output: str) -> DataFrame:
+def _joined(pages: DataFrame, entries: DataFrame, longest_key: int, output: str) -> DataFrame:
     """The same as ``_probed`` by shuffle joins, for an index that is too large to give to every executor."""
 
-    def join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner", spread_by: str = "*") -> DataFrame:
-        return salted_join(rows, other, key, hot_keys(rows.groupBy(key).count()), how, spread_by)
+    def join(rows: DataFrame, other: DataFrame, key: str, **options) -> DataFrame:
+        return salted_join(rows, other, key, hot_keys(rows.groupBy(key).count()), **options)
 
     def host_keys(labels: Column) -> Column:
         parents = F.transform(labels, lambda _, skip: F.array_join(F.slice(labels, skip + 1, F.size(labels)), "."))
@@ -133,7 +133,9 @@ def _joined(pages: DataFrame, entries: DataFrame, output: str) -> DataFrame:
     parts = unused_name(pages, "_parts")
     pages = pages.withColumn(parts, F.struct("host", "path"))
     urls = write_scratch_table(pages.select(F.col(parts).alias("url")).distinct())
-    hosts = urls.withColumn("key", F.explode(let(F.split("url.host", r"\."), host_keys)))
+    # No rule can fit more of a host than this. Where the cut splits a label, the key is too long to be found.
+    ending = F.right("url.host", F.lit(longest_key))
+    hosts = urls.withColumn("key", F.explode(let(F.split(ending, r"\."), host_keys)))
     candidates = (
         join(hosts, entries.drop("verdict"), "key")
         .selectExpr("url", "key", "explode(lengths) AS length")
@@ -141,7 +143,8 @@ def _joined(pages: DataFrame, entries: DataFrame, output: str) -> DataFrame:
     )
     fitting = join(write_scratch_table(candidates), entries.drop("lengths").where("verdict IS NOT NULL"), "key")
     longest = F.expr(f"max_by(struct(replace(key, '{_JOINT}') AS rule, verdict), struct(length(key), host_length))")
-    return join(pages, fitting.groupBy("url").agg(longest).toDF(parts, output), parts, "left", "url").drop(parts)
+    decided = fitting.groupBy("url").agg(longest).toDF(parts, output)
+    return join(pages, decided, parts, how="left", spread_by=F.to_json(F.struct("*"))).drop(parts)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_index_bytes: int = 8 << 30) -> DataFrame:
@@ -165,6 +168,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_ind
     if index_bytes <= max_index_bytes:
         pages = pages.withColumn(found, _probed(_publish(entries, index_bytes), longest_key))
     else:
-        pages = _joined(pages, entries, found)
+        pages = _joined(pages, entries, longest_key, found)
     verdict = F.coalesce(f"{found}.verdict", F.lit(default)).alias("verdict")
     return with_fields(pages, F.struct(F.col(f"{found}.rule").alias("rule"), verdict)).drop(found)

@@ -12,7 +12,7 @@ from scanlens.llm.spot_signatures import (
     matching_groups,
     spot_signatures,
 )
-from tests.llm.corpus import ODD_ROWS, components, documents, edited, prose
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, components, documents, edited, prose
 from tests.support import assert_rows
 
 
@@ -38,6 +38,7 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark):
         (article, article[:300]),
         ("The cat of a king sat, purring", "the cat king sat purring; a king sat"),
         ("no anchors here at all whatsoever", "no anchors here at all today"),
+        (LONG_TEXT.replace("the ", "") * 4, article.replace("the ", "")),
         (None, ""),
         ("?!", "!?"),
     ]
