@@ -2,20 +2,16 @@
 
 import re
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from scanlens.llm import queries
 from tests.llm.corpus import table_of
-from tests.support import assert_rows, records
+from tests.support import assert_rows, records, run_sql
 
 
 def test_url_verdicts_equal_their_sql(spark, data_root):
-    with duckdb.connect() as database:
-        database.read_parquet(f"{data_root}/sf0.01/pages.parquet").create_view("pages")
-        expected = pa.table(database.sql(queries.URL_VERDICTS_SQL))
-    assert_rows(queries.url_verdicts(spark, f"{data_root}/sf0.01"), expected)
+    folder = str(data_root / "sf0.01")
+    assert_rows(queries.url_verdicts(spark, folder), run_sql(folder, queries.URL_VERDICTS_SQL))
 
 
 def test_base_license_phrases_are_all_reported(spark, data_root, tmp_path, capsys):
