@@ -35,7 +35,8 @@ class Buckets:
         """A /24 stays in one bucket, because a scan covers neighbouring addresses."""
         return F.pmod(F.xxhash64(F.substring_index("address", ".", 3)), self.count).alias("bucket")
 
-    def replace(self, folder: str) -> bool:
+    def include(self, folder: str) -> bool:
+        """Whether a bucket's folder is among the changed ones."""
         return self.changed is None or int(folder.rpartition("=")[2]) in self.changed
 
 
@@ -64,7 +65,8 @@ class Snapshot:
 
     def folder(self, name: str) -> str:
         """Where an output was last written."""
-        return f"{self.root}/{self.outputs[name]['folders'][-1]}"
+        output = self.outputs[name]
+        return f"{self.root}/{output.get('last_buckets') or output['folders'][-1]}"
 
     def bucket_count(self, name: str) -> int | None:
         """Into how many buckets a table is divided, if it was written that way."""
@@ -74,7 +76,7 @@ class Snapshot:
         """A table or, if it is divided like ``buckets``, only the changed ones."""
         folders = self.outputs[name]["folders"]
         if buckets and buckets.count == self.bucket_count(name):
-            folders = filter(buckets.replace, folders)
+            folders = filter(buckets.include, folders)
         reader = self.spark.read.schema(StructType.fromJson(self.outputs[name]["schema"]))
         return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
 
@@ -112,7 +114,8 @@ class Draft:
             rows.select("*", buckets.number()).hint("rebalance", "bucket").write.parquet(path, partitionBy="bucket")
             earlier = self.base.outputs[name]["folders"] if name in self.base else []
             written = [f"{self._folder}/{name}/{bucket}" for bucket in storage.names(spark, f"{path}/bucket=*")]
-            output["folders"] = [*filterfalse(buckets.replace, earlier), *written]
+            output["last_buckets"] = f"{self._folder}/{name}"
+            output["folders"] = [*filterfalse(buckets.include, earlier), *written]
         output.update(schema=rows.schema.jsonValue(), buckets=buckets and buckets.count)
         return spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
 

@@ -3,10 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+_tables_in_scope: ContextVar[list] = ContextVar("tables_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -39,15 +43,30 @@ def write_scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, as Parquet: readers can skip columns, and Spark knows the real size of the result.
 
     A checkpoint inherits the size estimate of its plan, which a loop with joins would multiply in every
-    pass until planning itself grinds to a halt. The table lasts as long as the application.
+    pass until planning itself grinds to a halt. The table lasts until the end of the enclosing
+    ``scratch_scope``, or else of the application.
     """
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
     file_system, location = _resolve(rows.sparkSession, folder)
     file_system.deleteOnExit(location)
+    _tables_in_scope.get([]).append((file_system, location))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that a block wrote when it ends, so that an endless stream does not pile them up."""
+    token = _tables_in_scope.set(written := [])
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for file_system, location in written:
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

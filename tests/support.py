@@ -52,8 +52,8 @@ def text_in(folder: str | Path) -> str:
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return pa.table(database.sql(sql))
 
 

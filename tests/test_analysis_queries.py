@@ -126,19 +126,21 @@ def test_unusual_host_scores(spark, folder, tables):
         subnet = "ipv6" if ":" in host["address"] else host["address"].rpartition(".")[0] + ".0/24"
         return ("subnet", subnet), ("label", host["os_name"] if plain.is_labelled(host) else None)
 
-    titles, services = defaultdict(set), grouped(tables["services"], "host_id", "state")
+    def words(source, text):
+        return {f"{source} {word}" for word in re.findall(r"[^\W_]{1,64}", (text or "").lower())}
+
+    pages, services = defaultdict(set), grouped(tables["services"], "host_id", "state")
     for page in tables["page_sources"]:
         for address in plain.dotted_quads(page["file_name"]):
-            words = re.findall(r"(?i)<title[^<>]*>\s*([^\W\d_]+)", page["body"])[:1]
-            titles[address] |= {f"page {plain.ascii_lower(word)}" for word in words}
+            pages[address] |= words("page", page["body"])
 
     def members(host):
-        traits = set()
-        for service in services[host["id"], "open"]:
-            traits.add(f"port {service['port']}/{service['proto']}")
-            traits |= {f"banner {word}" for word in re.findall(r"^\s*([^\W\d_]+)", service["info"] or "")}
-        groups = peer_groups(host)
-        return {("services", host["id"], groups): traits, ("pages", host["address"], groups): titles[host["address"]]}
+        live, groups = services[host["id"], "open"], peer_groups(host)
+        return {
+            ("port", host["id"], groups): {f"port {service['port']}/{service['proto']}" for service in live},
+            ("banner", host["id"], groups): {word for service in live for word in words("banner", service["info"])},
+            ("page", host["address"], groups): pages[host["address"]],
+        }
 
     peers, sharing = Counter(), Counter()
     everyone = {member: traits for host in tables["hosts"] for member, traits in members(host).items()}
@@ -154,8 +156,12 @@ def test_unusual_host_scores(spark, folder, tables):
     expected = {}
     for host in tables["hosts"]:
         groups = [group for group in peer_groups(host) if group[1]]
-        traits = [(source, trait) for (source, *_), traits in members(host).items() for trait in traits]
-        if traits:
-            expected[host["id"]] = fmean(surprise(*trait, group) for trait in traits for group in groups)
+        means = [
+            fmean(surprise(source, trait, group) for trait in traits for group in groups)
+            for (source, *_), traits in members(host).items()
+            if traits
+        ]
+        if means:
+            expected[host["id"]] = fmean(means)
     scores = pick(records(analysis.unusual_host_scores(spark, folder)), ["host_id", "score"])
     assert len(scores) == len(expected) and dict(scores) == pytest.approx(expected, abs=1e-5)

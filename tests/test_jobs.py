@@ -159,12 +159,24 @@ def test_findings_follow_their_merged_host_and_new_rows_adopt_no_orphans(workspa
             {"id": 2, "host_id": 4, "service_id": 3},
             {"id": 3, "host_id": 1},
         ],
-        scan_files=[{"file_name": "a.xml", "modified_at": at(9), "body": export}],
+        scan_files=[
+            {"file_name": "a.xml", "modified_at": at(9), "body": export},
+            {
+                "file_name": "b.nessus",
+                "modified_at": at(9),
+                "body": nessus_export(nessus_host("10.0.0.7", nessus_item(80, 7))),
+            },
+        ],
     )
     inventory = workspace.inventory(imports.import_exports(workspace, [NMAP]))
     assert_rows(inventory.vulns.select("id", "host_id", "service_id"), [(1, 1, 1), (2, 4, 3), (3, 1, None)])
     assert_rows(inventory.hosts.select("id"), zip([1, 5, 6, 7]))
     assert_rows(inventory.services.select("id"), zip([1, 4, 5, 6]))
+    later = imports.import_exports(workspace).table("vulns")
+    assert_rows(
+        later.select("address", "port", "stored_id"),
+        [("10.0.0.1", 22, 1), ("10.0.0.1", None, 3), ("10.0.0.7", 80, None)],
+    )
 
 
 def test_a_merge_leaves_unique_ids_and_no_dangling_or_repeated_link(workspace_of, tables):

@@ -1,5 +1,6 @@
 """Properties of plans and storage that matter on a cluster."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from scanlens.operators import findings, listings
 from scanlens.operators.joins import hot_keys, join_summary, salted_join
 from scanlens.operators.partitioning import spread
 from scanlens.queries import all_queries
-from scanlens.session import settings
+from scanlens.session import settings, together
 
 # Makes a few thousand rows plan like a large table.
 AS_IF_LARGE = {
@@ -119,6 +120,17 @@ def test_scratch_space_is_in_the_configured_shared_folder(spark):
     assert storage.scratch_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_removes_only_the_scratch_tables_written_within_it(spark):
+    def tables() -> set[Path]:
+        return set(Path(storage.shared_folder(spark)).glob("scanlens/table-*"))
+
+    outside, before = storage.write_scratch_table(spark.range(3)), tables()
+    with storage.scratch_scope():
+        together(spark, lambda: storage.write_scratch_table(outside))
+        assert len(tables() - before) == 1
+    assert tables() == before and outside.count() == 3
+
+
 def test_a_single_machine_without_a_shared_folder_gets_its_own(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     chosen = []
