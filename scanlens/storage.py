@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
@@ -39,18 +39,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_scratch_files(spark: SparkSession, write: Callable[[str], None]) -> str:
+    """A new folder that ``write`` fills. It lasts as long as the enclosing ``scratch_scope``, or the application."""
+    folder = scratch_folder(spark, "table")
+    write(folder)
+    file_system, location = _resolve(spark, folder)
+    file_system.deleteOnExit(location)
+    _tables_in_scope.get([]).append((file_system, location))
+    return folder
+
+
 def write_scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, as Parquet: readers can skip columns, and Spark knows the real size of the result.
 
     A checkpoint inherits the size estimate of its plan, which a loop with joins would multiply in every
-    pass until planning itself grinds to a halt. The table lasts until the end of the enclosing
-    ``scratch_scope``, or else of the application.
+    pass until planning itself grinds to a halt.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    file_system, location = _resolve(rows.sparkSession, folder)
-    file_system.deleteOnExit(location)
-    _tables_in_scope.get([]).append((file_system, location))
+    folder = write_scratch_files(rows.sparkSession, rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
