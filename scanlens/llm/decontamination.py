@@ -7,20 +7,22 @@ unchanged. Exact hits of pieces mark the only places worth checking, and Myers'
 
 from collections import defaultdict
 from collections.abc import Iterator
-from math import ceil, floor
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlens.llm.hashing import SortedHashes
+from scanlens.llm.hashing import SortedHashes, ranges
 from scanlens.llm.tokens import Words, run_hashes, text_chunks
 from scanlens.operators.joins import unused_name
 from scanlens.storage import materialize
 
 # A longer piece is looked up by so many of its first words.
 _KEY_WORDS = 5
+_PAIRS_AT_ONCE = 20_000
 
 
 def closest_end(pattern: list[int], text: list[int]) -> tuple[int, int]:
@@ -48,35 +50,48 @@ class _PieceIndex:
     """The words of some benchmark items, and the item and offset of every piece by the piece's hash."""
 
     def __init__(self, items: pa.Table, error_rate: float, min_words: int):
-        self._ids, self._error_rate, self._min_words = items["item_id"].combine_chunks(), error_rate, min_words
+        self._ids, self._min_words = items["item_id"].combine_chunks(), min_words
         chunks = map(Words, text_chunks(items["text"].combine_chunks()))
         hashes, lengths = zip(*((words.hashes(), np.diff(words.bounds)) for words in chunks))
-        self._words, self._bounds = np.concatenate(hashes), np.cumsum([0, *np.concatenate(lengths)])
+        self._words, self._lengths = np.concatenate(hashes), np.concatenate(lengths)
+        self._bounds = np.cumsum([0, *self._lengths])
+        self._budgets = (self._lengths * error_rate + 1e-9).astype(int) * (self._lengths >= min_words)
         pieces = np.fromiter(self._cut_items(), np.dtype((np.int64, 3)))
         self._pieces = []
         for length, runs in enumerate(run_hashes(self._words, _KEY_WORDS), start=1):
             chosen = pieces[pieces[:, 2] == length]
             self._pieces.append(SortedHashes(runs[self._bounds[chosen[:, 0]] + chosen[:, 1]], chosen[:, :2]))
 
-    def _budget(self, words: int) -> int:
-        return floor(words * self._error_rate + 1e-9) if words >= self._min_words else 0
-
     def _cut_items(self) -> Iterator[tuple[int, int, int]]:
         """The item, the offset and the key length of every piece."""
-        for item, words in enumerate(np.diff(self._bounds).tolist()):
-            pieces = self._budget(words) + 1
+        for item, (words, pieces) in enumerate(zip(self._lengths.tolist(), (self._budgets + 1).tolist())):
             for piece in range(pieces):
                 start, stop = words * piece // pieces, words * (piece + 1) // pieces
                 yield item, start, min(stop - start, _KEY_WORDS)
 
+    def _has_enough_words(self, present: SortedHashes, pairs: np.ndarray) -> np.ndarray:
+        """Whether the text of each pair has all but the budget's worth of the item's words, anywhere.
+
+        Thousands of items may share a piece, such as "which of the following". This rules most out at once.
+        """
+        texts, items = np.divmod(pairs, len(self._lengths))
+        pair_of, places = ranges(self._bounds[items], self._lengths[items])
+        missing = present.get(self._words[places] + texts[pair_of].view(np.uint64), True)
+        return np.bincount(pair_of, missing, len(pairs)) <= self._budgets[items]
+
     def _candidates(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], set[int]]:
         """By text and item, the words at which the item would start according to the pieces that were hit."""
+        lookups = (pieces.find(runs) for pieces, runs in zip(self._pieces, run_hashes(hashes, _KEY_WORDS)))
+        hits, found = map(np.concatenate, zip(*lookups))
+        texts, (items, offsets) = words.owner[hits], found.T
+        pairs, pair_of = np.unique(texts * len(self._lengths) + items, return_inverse=True)
+        tagged = pc.unique((hashes + words.owner.view(np.uint64))[np.isin(words.owner, texts)]).to_numpy()
+        present = SortedHashes(tagged, np.zeros(len(tagged), bool))
+        portions = np.array_split(pairs, len(pairs) // _PAIRS_AT_ONCE + 1)
+        likely = np.concatenate([self._has_enough_words(present, portion) for portion in portions])[pair_of]
         starts = defaultdict(set)
-        for pieces, runs in zip(self._pieces, run_hashes(hashes, _KEY_WORDS)):
-            if len(pieces.hashes):
-                hits, found = pieces.find(runs)
-                for text, hit, (item, offset) in zip(words.owner[hits].tolist(), hits.tolist(), found.tolist()):
-                    starts[text, item].add(hit - offset)
+        for text, item, start in np.column_stack([texts, items, hits - offsets])[likely].tolist():
+            starts[text, item].add(start)
         return starts
 
     def _verify(self, item: int, text: np.ndarray, starts: list[int]) -> tuple[int, int, int] | None:
@@ -84,7 +99,7 @@ class _PieceIndex:
         pattern = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
         if len(pattern) < self._min_words and len(text) != len(pattern):
             return None
-        budget, windows = self._budget(len(pattern)), []
+        budget, windows = int(self._budgets[item]), []
         for start in starts:
             # Overlapping windows are joined, so that no word is checked twice for one item.
             lower = windows.pop()[0] if windows and start - budget <= windows[-1][1] else max(start - budget, 0)
@@ -160,6 +175,17 @@ def find_benchmark_items(
     return docs
 
 
+def with_line_fragments(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
+    """The items and, under the same ids, what may be left of them in a corpus that has lost its recurring lines.
+
+    That is each line alone, and the first joined to the last, if it has at least ``min_words`` words.
+    """
+    items = benchmark.select("item_id", "text")
+    lines = items.select("item_id", F.split("text", "\n").alias("lines")).where("size(lines) > 1")
+    fragments = lines.selectExpr("item_id", "explode(lines || array(lines[0] || ' ' || element_at(lines, -1))) AS text")
+    return items.union(fragments.where(F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]+")) >= min_words))
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 5) -> DataFrame:
     """The rows, unchanged, in which ``find_benchmark_items`` finds nothing."""
     matches = unused_name(docs, "_matches")

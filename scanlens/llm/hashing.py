@@ -10,12 +10,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all numbers of several ranges, one after another: which range each is from, and the number."""
+    owners = np.repeat(np.arange(len(starts)), lengths)
+    return owners, (starts - (np.cumsum(lengths) - lengths))[owners] + np.arange(len(owners))
+
+
 def equal_pairs(stored: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions in ``wanted`` and in the sorted array ``stored`` of all pairs of equal values."""
     first = np.searchsorted(stored, wanted, "left")
-    matches = np.searchsorted(stored, wanted, "right") - first
-    asked = np.repeat(np.arange(len(wanted)), matches)
-    return asked, np.repeat(first - (np.cumsum(matches) - matches), matches) + np.arange(len(asked))
+    return ranges(first, np.searchsorted(stored, wanted, "right") - first)
 
 
 class SortedHashes:

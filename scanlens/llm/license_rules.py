@@ -32,7 +32,7 @@ _SIGNATURES = {
     # Permissive software licenses
     "mit-0": [
         (TAG, f"{_SPDX} MIT 0"),
-        (NAME, "MIT no ATTRIBUTION"),
+        (TEXT, "MIT no ATTRIBUTION"),
     ],
     "mit": [
         (TAG, f"{_SPDX} MIT"),

@@ -47,22 +47,32 @@ class TemplateTree:
     leading_tokens: int = 2
     max_fields: int = 12
 
-    def parse(self, line: bytes) -> tuple[int, list[int], int] | None:
-        """A line's leaf, the hashes of its fields and how many of them must stay fixed; None if it is blank."""
+    def _cut(self, line: bytes) -> tuple[list[bytes], list[bytes], int]:
+        """A line's masked tokens, its fields, and the number of tokens in a field."""
         tokens = line.split()
-        if not tokens:
-            return None
         if _VARIABLE.search(line):
             masked = [_WILDCARD if _VARIABLE.search(token) else token for token in tokens]
             # A row of little else than numbers is data, and equals only itself.
             if 3 * masked.count(_WILDCARD) <= 2 * len(tokens):
                 tokens = masked
-        leaf = xxh64_intdigest(b" ".join(tokens[: self.leading_tokens]), len(tokens))
         rest = tokens[self.leading_tokens :] or [b""]
         width = ceil(len(rest) / self.max_fields)
-        fields = [xxh32_intdigest(b" ".join(rest[start : start + width])) for start in range(0, len(rest), width)]
+        return tokens, [b" ".join(rest[start : start + width]) for start in range(0, len(rest), width)], width
+
+    def parse(self, line: bytes) -> tuple[int, list[int], int] | None:
+        """A line's leaf, the hashes of its fields and how many of them must stay fixed; None if it is blank."""
+        tokens, fields, width = self._cut(line)
+        if not tokens:
+            return None
+        leaf = xxh64_intdigest(b" ".join(tokens[: self.leading_tokens]), len(tokens))
         wildcards = floor((1 - self.similarity) * len(tokens) / width + 1e-9)
-        return leaf, fields, max(len(fields) - wildcards, 1)
+        return leaf, list(map(xxh32_intdigest, fields)), max(len(fields) - wildcards, 1)
+
+    def template(self, line: bytes, fixed_places: list[int]) -> str:
+        """The line with a wildcard for every field but those at the given places."""
+        tokens, fields, _ = self._cut(line)
+        shown = [field if place in fixed_places else _WILDCARD for place, field in enumerate(fields)]
+        return b" ".join(tokens[: self.leading_tokens] + shown).strip().decode(errors="replace")
 
     def parse_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,13 +86,13 @@ class TemplateTree:
                 ]
                 done += len(chunk)
                 if lines:
-                    rows, numbers, leaves, fields, fixed = zip(*lines)
+                    rows, numbers, leaves, fields, fewest = zip(*lines)
                     columns = {
                         "key": batch["key"].take(pa.array(rows)),
                         "line_no": pa.array(numbers, pa.int32()),
                         "leaf": np.array(leaves, np.uint64).view(np.int64),
                         "fields": pa.array(fields, pa.list_(pa.uint32())).view(pa.list_(pa.int32())),
-                        "fixed": pa.array(fixed, pa.int32()),
+                        "fewest": pa.array(fewest, pa.int32()),
                     }
                     yield pa.record_batch(columns)
 
@@ -93,44 +103,54 @@ def _frequent(rows: DataFrame, key: str, least: int) -> DataFrame:
     return salted_join(rows, counts, key, hot_keys(counts), spread_by=F.struct("key", "line_no"))
 
 
-def _recurring(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """A row per line and recurring template that it follows."""
+def _proposals(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """A row per line and ``template_id`` that it proposes, with the places of the template's ``fixed`` fields."""
     keyed = docs.select(document_key().alias("key"), "text")
     key_type = dict(keyed.dtypes)["key"]
-    schema = f"key {key_type}, line_no int, leaf bigint, fields array<int>, fixed int"
+    schema = f"key {key_type}, line_no int, leaf bigint, fields array<int>, fewest int"
     lines = write_scratch_table(keyed.mapInArrow(tree.parse_batches, schema))
     # A template cannot be more frequent than its leaf, nor than any of its fixed fields.
     lines = write_scratch_table(_frequent(lines, "leaf", tree.min_documents).drop("count"))
-    values = lines.selectExpr("key", "line_no", "fixed", "leaf", "posexplode(fields) AS (place, field)").selectExpr(
-        "key", "line_no", "fixed", "place", "xxhash64(leaf, place, field) AS value"
+    values = lines.selectExpr("key", "line_no", "fewest", "leaf", "posexplode(fields) AS (place, field)").selectExpr(
+        "key", "line_no", "fewest", "place", "xxhash64(leaf, place, field) AS value"
     )
-    ranked = (
+    return write_scratch_table(
         _frequent(values, "value", tree.min_documents)
-        .groupBy("key", "line_no", "fixed")
-        .agg(F.expr("sort_array(collect_set(struct(-count, place, value))).value AS commonest"))
-        .where("size(commonest) >= fixed")
+        .groupBy("key", "line_no", "fewest")
+        .agg(F.expr("sort_array(collect_set(struct(-count, place, value))) AS commonest"))
+        .where("size(commonest) >= fewest")
+        .withColumn("kept", F.expr("explode(sequence(fewest, size(commonest)))"))
+        .selectExpr("key", "line_no", "slice(commonest, 1, kept) AS fields")
+        .selectExpr("key", "line_no", "xxhash64(sort_array(fields.value)) AS template_id", "fields.place AS fixed")
     )
-    proposals = write_scratch_table(
-        ranked.withColumn("kept", F.expr("explode(sequence(fixed, size(commonest)))")).selectExpr(
-            "key", "line_no", "xxhash64(sort_array(slice(commonest, 1, kept))) AS template_id"
-        )
-    )
-    uses = proposals.groupBy("template_id", "key.text_hash").agg(F.min("key").alias("key"), F.count("*").alias("lines"))
+
+
+def _recurring(proposals: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The proposals of recurring templates, with the template's ``documents``, ``lines`` and ``first`` line."""
+    first = F.min(F.struct("key", "line_no")).alias("first")
+    uses = proposals.groupBy("template_id", "key.text_hash").agg(first, F.count("*").alias("lines"))
     templates = uses.groupBy("template_id").agg(
-        F.count("*").alias("documents"), F.min("key")["text_hash"].alias("first_text"), F.sum("lines").alias("lines")
+        F.count("*").alias("documents"), F.sum("lines").alias("lines"), F.min("first").alias("first")
     )
     templates = write_scratch_table(templates.where(F.col("documents") >= tree.min_documents))
     return salted_join(proposals, templates, "template_id", hot_keys(templates.select("template_id", "lines")))
 
 
-def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """What ``drop_recurring_lines`` would drop, and why.
+def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
+    """The templates by which ``drop_recurring_lines`` goes, for review.
 
-    One row per ``doc_id`` and ``line_no``, from 0, with the ``template_id`` of the line's most widespread
-    template and the number of different ``documents`` that hold it. A tie goes to the greater id.
+    Each ``template`` shows its wildcards as ``<*>``, and comes with the number of different ``documents`` and of
+    ``lines`` that follow it. A line may follow several.
     """
-    widest = F.max(F.struct("documents", "template_id")).alias("widest")
-    return _recurring(docs, tree).groupBy("key", "line_no").agg(widest).select("key.doc_id", "line_no", "widest.*")
+    template = F.udf(lambda line, fixed: tree.template(bytes(line), fixed), "string")
+    examples = _recurring(_proposals(docs, tree), tree).where("first = struct(key, line_no)").distinct()
+    by_document = examples.groupBy("key").agg(F.collect_list(F.struct("line_no", "fixed", "documents", "lines")))
+    texts, found = attach(docs.select("doc_id", "text"), by_document)
+    quoted = let(
+        F.split("text", "\n"), lambda lines: F.transform(found, lambda it: it.withField("line", lines[it.line_no]))
+    )
+    shown = template(F.col("line").cast("binary"), "fixed").alias("template")
+    return texts.select(F.inline(quoted)).select(shown, "documents", "lines").distinct()
 
 
 def drop_recurring_lines(
@@ -146,9 +166,9 @@ def drop_recurring_lines(
     text and repeated rows count once, and are all treated alike. Ids may be null or repeat; other columns are
     untouched, and an empty table gives an empty result.
     """
-    lines = _recurring(docs, tree)
+    lines = _recurring(_proposals(docs, tree), tree)
     if keep_first:
-        lines = lines.where("key.text_hash <> first_text")
+        lines = lines.where("key.text_hash <> first.key.text_hash")
     dropped = write_scratch_table(lines.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("dropped")))
     docs, numbers = attach(docs, dropped)
 

@@ -97,11 +97,11 @@ def spanning_links(distinct: DataFrame, max_distance: int = 4) -> DataFrame:
     masks = np.array(block_masks(distinct.count(), max_distance), np.uint64).view(np.int64)
     buckets = ", ".join(f"xxhash64({number}, fingerprint & {mask}L)" for number, mask in enumerate(masks))
     entries = distinct.selectExpr("fingerprint", f"explode(array({buckets})) AS bucket")
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / _SLICE).alias("slices"))
+    crowded = write_scratch_table(entries.groupBy("bucket").count().where(f"count > {_SLICE}"))
     # Every two slices of a crowded bucket form a tile. Any other bucket is a tile by itself.
     tiles = (
-        entries.join(write_scratch_table(sizes.where("slices > 1")), "bucket", "left")
-        .fillna({"slices": 1})
+        salted_join(entries, crowded, "bucket", hot_keys(crowded), "left")
+        .withColumn("slices", F.expr(f"ceil(coalesce(count, 1) / {_SLICE})"))
         .selectExpr("*", "pmod(hash(fingerprint), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
         .where("own <> other OR slices = 1")
         .selectExpr("xxhash64(bucket, least(own, other), greatest(own, other)) AS tile", "fingerprint")

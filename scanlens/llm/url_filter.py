@@ -21,7 +21,7 @@ from scanlens.functions.text import ascii_lower
 from scanlens.llm.frames import with_fields
 from scanlens.llm.hashing import equal_pairs
 from scanlens.operators.joins import hot_keys, salted_join, unused_name
-from scanlens.storage import scratch_folder, write_scratch_table
+from scanlens.storage import write_scratch_files, write_scratch_table
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -64,12 +64,11 @@ def _pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _publish(entries: DataFrame, index_bytes: int) -> list[str]:
     """Write the shards to shared storage, have every executor fetch them, and return their names."""
     spark = entries.sparkSession
-    folder = scratch_folder(spark, "url-index")
     ordered = entries.withColumn("digest", F.xxhash64("key"))
     ordered = ordered.repartitionByRange(ceil(index_bytes / _SHARD_BYTES), "digest").sortWithinPartitions("digest")
     # The text writer copies the bytes as they are, and Arrow ignores the line feed that follows them.
     shards = ordered.mapInArrow(_pack_shard, "shard binary").selectExpr("string(shard)")
-    shards.write.text(folder, compression="none")
+    folder = write_scratch_files(spark, shards.write.option("compression", "none").text)
     paths = [row.path for row in spark.read.format("binaryFile").load(folder).select("path").collect()]
     for path in paths:
         spark.sparkContext.addFile(path)

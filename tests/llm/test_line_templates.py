@@ -1,4 +1,4 @@
-from scanlens.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
+from scanlens.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, has_extras, prose
 from tests.support import assert_rows, records
 
@@ -45,16 +45,15 @@ def test_the_first_document_and_its_copies_can_keep_a_line(spark):
     assert_rows(result.select("doc_id", "text"), enumerate([texts[0], "two", "three", texts[0]]))
 
 
-def test_lines_of_one_template_are_reported_under_one_id(spark):
+def test_templates_are_reported_with_their_wildcards(spark):
     texts = [
-        "user logged in as ann",
-        "intro\nuser logged in as bob",
-        "user signed in as cy",
-        "user logged in as dee too",
+        "user 7 logged in as ann\nBye",
+        "Bye\nuser 12 logged in as bob",
+        "user 3 signed on as cy",
+        "user 4 logged in",
     ]
-    found = records(recurring_lines(documents(spark, enumerate(texts)), TemplateTree(min_documents=2)))
-    assert sorted((row["doc_id"], row["line_no"], row["documents"]) for row in found) == [(0, 0, 2), (1, 1, 2)]
-    assert found[0]["template_id"] == found[1]["template_id"]
+    found = recurring_templates(documents(spark, enumerate(texts + texts[:1])), TemplateTree(min_documents=2))
+    assert_rows(found, [("user <*> logged in as <*>", 2, 3), ("Bye", 2, 3)])
 
 
 def test_empty_table(spark):

@@ -18,9 +18,9 @@ def write_folder(folder, rows: list[tuple], toxic: dict[int, int], items: list[s
 
 
 def test_every_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
-    item, footer = prose(800, 30), "\nSubscribe to our newsletter"
+    item, footer = "\n".join(prose(800 + n, n) for n in (5, 20, 4)), "\nSubscribe to our newsletter"
     texts = {n: prose(n) + " zwurp" * (n % 5 == 0) + footer * (n % 5 == 1) for n in range(1, 101)}
-    texts |= {101: texts[2], 102: texts[3].upper(), 103: f"{prose(103)} {item}"}
+    texts |= {101: texts[2], 102: texts[3].upper()} | {n: f"{prose(n)} {item} {prose(n + 9)}" for n in (103, 104, 105)}
     rows = [(n, text, "en", f"source {n % 2}") for n, text in texts.items()] + ODD_ROWS
     folder = write_folder(tmp_path, rows, {n: int(n % 5 == 0) for n in range(1, 71)}, [item])
 
@@ -33,7 +33,7 @@ def test_every_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     assert ids[1] == ids[0] and [row["doc_id"] for row in outcomes[1] if footer in (row["text"] or "")] == [1]
     assert all(row["n_chars"] == len(row["text"]) for row in outcomes[1] if row["text"] is not None)
     assert ids[1] - ids[2] == {101, 102, 902, 903} and len(outcomes[2]) == len(ids[2])
-    assert ids[2] - ids[3] == {103}
+    assert ids[2] - ids[3] == {103, 104, 105}
     assert ids[4] < ids[3] and len(outcomes[4]) > len(ids[4])
     assert all(list(outcome[0]) == list(outcomes[0][0]) for outcome in outcomes[:4]) and has_extras(outcomes[4])
 
