@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlens import build_session
-from scanlens.llm.decontamination import drop_contaminated
+from scanlens.llm.decontamination import drop_contaminated, with_line_fragments
 from scanlens.llm.frames import read_documents, read_table
 from scanlens.llm.line_templates import drop_recurring_lines
 from scanlens.llm.mixing import mix_sources
@@ -43,8 +43,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay.
+
+    An item that leaked into many documents has by now lost its inner lines, so its remains are sought too.
+    """
+    return drop_contaminated(docs, with_line_fragments(read_table(spark, sf_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
