@@ -9,6 +9,7 @@ texts of the language needed.
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from itertools import batched
 from math import inf
 from statistics import NormalDist
 
@@ -32,6 +33,7 @@ ORDER = 4
 SYMBOL_BITS = 16
 
 _FLUSH_NGRAMS = 1 << 21
+_CHUNKS_PER_LOOKUP = 12
 _CALIBRATION_FOLDS = 10
 _MIN_CALIBRATION_TEXTS = 10
 _SHARPNESS_GRID = [2.0**power for power in range(-5, 4)]
@@ -98,15 +100,16 @@ class LanguageIdentifier:
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per symbol, with a row per text and a column per language, and each text's number of symbols."""
         entropies, lengths = [], []
-        for chunk in text_chunks(texts):
-            grams, bounds = _ngrams(chunk)
-            encoded = pa.array(grams).dictionary_encode()
-            distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-            symbols = np.diff(bounds)
+        for chunks in batched(map(_ngrams, text_chunks(texts)), _CHUNKS_PER_LOOKUP):
+            # Each distinct n-gram of several megabytes of text is looked up only once.
+            encoded = pa.chunked_array([grams for grams, _ in chunks]).combine_chunks().dictionary_encode()
+            distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+            symbols = np.concatenate([np.diff(bounds) for _, bounds in chunks])
             filled = np.flatnonzero(symbols)
-            bits = np.zeros((len(chunk), len(self.models)))
+            starts = (np.cumsum(symbols) - symbols)[filled]
+            bits = np.zeros((len(symbols), len(self.models)))
             for column, model in enumerate(self.models.values()):
-                bits[filled, column] = np.add.reduceat(model.bits(distinct)[places], bounds[filled]) / symbols[filled]
+                bits[filled, column] = np.add.reduceat(model.bits(distinct)[places], starts) / symbols[filled]
             entropies.append(bits)
             lengths.append(symbols)
         return np.concatenate(entropies), np.concatenate(lengths)
