@@ -143,9 +143,9 @@ def _strip_guesses(workspace, args):
 def _adopt(workspace, args):
     """Start the saved inventory afresh from a store that has its own names and columns."""
     inventory = Store(args.folder, dict(args.database), dict(args.name))
-    captures = Store(args.web_folder, dict(args.web_database), dict(args.name))
-    adopted = maintenance.adopt_stores(workspace, inventory, captures if captures.folder or captures.database else None)
-    return maintenance.adoption_profile(adopted)
+    has_captures = args.web_folder or args.web_database
+    captures = Store(args.web_folder, dict(args.web_database), dict(args.name)) if has_captures else None
+    return maintenance.adoption_profile(maintenance.adopt_stores(workspace, inventory, captures))
 
 
 @_command("remainder", {"scope": {"nargs": "+", "help": "networks and ranges, such as 10.0.0.0/8 192.168.1.1-200"}})

@@ -39,7 +39,7 @@ class Assessment:
 
     def run(self) -> DataFrame:
         """Do what is left to do, and return ``row_count`` per ``stage`` and ``item``."""
-        spark, refresher = self.workspace.spark, Refresher(self.workspace.estate, reused=True)
+        spark, refresher = self.workspace.spark, Refresher(self.workspace.estate)
 
         def work_on_inventory() -> None:
             self._once("inventory", self._import, refresher)

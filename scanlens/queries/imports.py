@@ -104,7 +104,7 @@ def query_saved_inventory(spark: SparkSession, data: Data, split_at: str = "2025
     The answers are stacked: one row per ``query_name``, ``item`` and ``measure``.
     """
     workspace = Workspace.scratch(spark, data, "import")
-    refresher = Refresher(workspace.estate, reused=True)
+    refresher = Refresher(workspace.estate)
     is_newer = F.col("modified_at") >= datetime.fromisoformat(split_at)
     for run in (is_newer, ~is_newer):
         import_files(workspace, workspace.estate.dropped_files.where(run), refresher)

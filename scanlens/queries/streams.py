@@ -26,7 +26,7 @@ def _final_table(workspace: Workspace, series: str, job: Callable[..., Streaming
 def stream_import_inventory(spark: SparkSession, data: Data) -> DataFrame:
     """Import the exports as they arrive, and return the hosts of the last published inventory."""
     workspace = Workspace.scratch(spark, data, "inventory")
-    backfill(workspace, partial(follow_exports, refresher=Refresher(workspace.estate, reused=True)), "scan_files")
+    backfill(workspace, partial(follow_exports, refresher=Refresher(workspace.estate)), "scan_files")
     published = workspace.inventory()
     counted = with_counts(published.hosts, services_per_host(published.services), findings_per_host(published.vulns))
     return counted.select(

@@ -42,6 +42,10 @@ class Store:
     database: Mapping[str, str] | None = None
     names: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self):
+        if bool(self.folder) == bool(self.database):
+            raise ValueError("A store is either a folder or a database.")
+
     def read(self, spark: SparkSession, table: str) -> tuple[DataFrame, dict[str, str]]:
         """``table`` with our columns and types, and the store's ``table.column`` for each one that it has.
 

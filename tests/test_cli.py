@@ -34,9 +34,16 @@ def test_a_result_can_be_saved_whole(spark, run, tmp_path):
     assert_rows(*(spark.read.parquet(str(tmp_path / name)) for name in ("result", "same")))
 
 
+def test_an_adopted_store_answers_later_commands(run, folder):
+    assert "hosts.mac" in run("adopt", "--folder", folder, "--name", "hosts.address=mac")
+    run("remainder", "10.0.0.0/8")
+    assert "|10.0.0.0/8" in run("query", "discovery_remainder")
+
+
 def test_invalid_rules_give_a_message_and_a_failing_status(run, tmp_path):
     assert "9 banner rules and 4 page rules" in run("check-rules")
     assert "missing_file" in run("--rules", str(tmp_path / "nowhere"), "refresh", status=1)
+    assert "Pattern 2" in run("try-patterns", "fine", "[", status=1)
 
 
 def test_a_first_import_needs_no_stored_tables(spark, tmp_path, monkeypatch):
