@@ -21,9 +21,13 @@ def document_key() -> Column:
 
 
 def attach(docs: DataFrame, results: DataFrame) -> tuple[DataFrame, str]:
-    """Left-join a two-column table of document keys and values; also return the name of the value's column."""
+    """Left-join a two-column table of document keys and values; also return the name of the value's column.
+
+    Such a table grows with the corpus, so it is never broadcast, however small its files are.
+    """
     key, value = unused_name(docs, "_key"), unused_name(docs, "_value")
-    return docs.withColumn(key, document_key()).join(results.toDF(key, value), key, "left").drop(key), value
+    values = results.toDF(key, value).hint("merge")
+    return docs.withColumn(key, document_key()).join(values, key, "left").drop(key), value
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
