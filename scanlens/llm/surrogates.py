@@ -188,7 +188,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     stay. Where a format has too few free values, stand-ins grow longer rather than collide. The same ``key``
     gives the same stand-ins in other runs, except where a collision forced another draw.
 
-    A null or empty text, like any without personal data, stays as it is with no surrogates and is not shuffled.
+    A null or empty text, like any without personal data, stays as it is with no surrogates.
     Ids may be null or repeat, repeated rows are treated alike, and an empty table gives an empty result.
     """
     mentions = write_scratch_table(_mentions(docs, key))
@@ -199,10 +199,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     filled = salted_join(mentions, _assign(entities, key), "identity", widespread, "left")
     surrogate = F.concat("lead", _render(F.col("layout"), F.col("filling")), "tail").alias("surrogate")
     in_order = F.sort_array(F.collect_set(F.struct("number", "part", "kind", surrogate)))
-
-    docs = docs.drop("surrogates")
-    affected = F.coalesce(F.col("text").rlike(MENTION), F.lit(False))
-    changed, parts = attach(docs.where(affected), filled.groupBy("document").agg(in_order))
+    docs, parts = attach(docs, write_scratch_table(filled.groupBy("document").agg(in_order.alias("parts"))))
 
     def rejoin(gaps: Column) -> Column:
         pieces = F.transform(parts, lambda p: F.concat_ws("", F.when(p.part == 0, gaps[p.number]), p.surrogate))
@@ -212,5 +209,5 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         F.filter(parts, lambda p: p.kind != "title"),
         lambda p: F.struct(p.kind.alias("kind"), F.rtrim(p.surrogate, F.lit(" -")).alias("surrogate")),
     )
-    changed = changed.withColumns({"text": let(F.split("text", MENTION), rejoin), "surrogates": listed}).drop(parts)
-    return changed.union(docs.where(~affected).withColumn("surrogates", F.array()))
+    text = F.when(F.isnull(parts), F.col("text")).otherwise(let(F.split("text", MENTION), rejoin))
+    return docs.withColumns({"text": text, "surrogates": F.coalesce(listed, F.array())}).drop(parts)
