@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 
 from scanlens.checks import CRITICAL_PLUGIN_IDS
 from scanlens.inventory import Inventory
-from scanlens.models.features import IS_LABELLED, SPLIT_BY_ID, hashed, token_vectorizer, with_service_tokens
+from scanlens.models.features import (
+    IS_LABELLED,
+    SPLIT_BY_ID,
+    TOKEN_CODES,
+    hashed,
+    token_vectorizer,
+    with_service_tokens,
+)
 from scanlens.operators.findings import findings_of_plugins
 from scanlens.operators.joins import hot_keys, join_summary, salted_join
 from scanlens.operators.summaries import findings_per_host
 from scanlens.storage import write_scratch_table
 
-# How many tokens' worth of weight the rates in the whole estate have within one label.
-_PRIOR_TOKENS = 20
+# Added to every count of a token under a label. It is small, so that a label with a few hosts can still win.
+_SMOOTHING = 0.001
 # Logarithms are stored as whole multiples of this unit, so that their sum does not depend on the order of rows.
 _LOG_UNIT = 1e-9
 # Every host has this token. It makes the most common label a candidate even if nothing else is known.
@@ -43,13 +50,11 @@ def fit_os_model(examples: DataFrame) -> DataFrame:
     train = examples.where("split = 'train'")
     sizes = F.count("*").alias("hosts"), F.expr("sum(size(tokens)) AS tokens")
     labels = write_scratch_table(train.groupBy("os_name").agg(*sizes))
-    all_tokens = labels.agg(F.sum("tokens")).first()[0] or 1
     counts = train.selectExpr("os_name", "explode(tokens) AS token").groupBy("token", "os_name").count()
-    expected = _PRIOR_TOKENS * F.sum("count").over(Window.partitionBy("token")) / all_tokens
-    weights = counts.select("token", "os_name", F.log1p(F.col("count") / expected).alias("weight"))
+    weights = counts.selectExpr("token", "os_name", f"log1p(count / {_SMOOTHING}D) AS weight")
     commonest = labels.orderBy(F.desc("hosts"), "os_name").limit(1)
     fallback = commonest.selectExpr(f"{_ANY_HOST} AS token", "os_name", "0D AS weight")
-    logarithms = {"weight": "weight", "prior": "ln(hosts)", "unseen": f"-log1p(tokens / {_PRIOR_TOKENS})"}
+    logarithms = {"weight": "weight", "prior": "ln(hosts)", "unseen": f"-log1p(tokens / {_SMOOTHING * TOKEN_CODES}D)"}
     in_units = (f"bigint({value} / {_LOG_UNIT}D) AS {name}" for name, value in logarithms.items())
     return weights.unionByName(fallback).join(labels, "os_name").selectExpr("token", "os_name", *in_units)
 

@@ -14,6 +14,7 @@ IS_UNCLASSIFIED = f"os_name = '{UNKNOWN_OS}'"
 SPLIT_BY_ID = "IF(host_id % 5 = 0, 'test', 'train')"
 
 FEATURE_COUNT = 2**14
+TOKEN_CODES = 16 * FEATURE_COUNT
 
 
 def open_services(services: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def open_port_sets(hosts: DataFrame, services: DataFrame, item: str = "port") ->
 
 def hashed(token: str) -> str:
     """SQL that maps a text token to one of a fixed number of codes, which bounds the size of a host's set."""
-    return f"pmod(hash({token}), {16 * FEATURE_COUNT})"
+    return f"pmod(hash({token}), {TOKEN_CODES})"
 
 
 def with_service_tokens(hosts: DataFrame, services: DataFrame) -> DataFrame:
