@@ -154,7 +154,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     _, _, groups = _group(docs, shingle_words, max_distance)
     key, place = unused_name(docs, "_key"), unused_name(docs, "_place")
     firsts = groups.select(F.col("first").alias(key))
-    numbered = docs.withColumn(key, document_key()).withColumn(
-        place, F.row_number().over(Window.partitionBy(key).orderBy(key))
-    )
+    # With exactly the stored keys' type, the window and the join share one shuffle of the texts.
+    keyed = docs.withColumn(key, document_key().cast(firsts.schema[key].dataType))
+    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(place) == 1).join(firsts, key, "left_semi").drop(key, place)

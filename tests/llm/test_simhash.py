@@ -42,9 +42,13 @@ def test_groups_equal_those_of_all_pairs(spark, expected):
     )
 
 
-def test_one_unchanged_row_of_each_group_stays(spark, expected):
+def test_one_unchanged_row_of_each_group_stays_and_texts_are_shuffled_once(spark, expected, capsys):
     docs = documents(spark, [row[:2] for row in expected])
-    kept = simhash.drop_near_duplicates(docs).toArrow()
+    result = simhash.drop_near_duplicates(docs)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result.explain()
+        kept = result.toArrow()
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?_key_", capsys.readouterr().out)) <= 2
     assert kept.column_names == docs.columns and has_extras(records(kept))
     assert_rows(kept.select(["doc_id", "text"]), {expected[first][:2] for *_, first in expected})
 
