@@ -62,7 +62,9 @@ def _comparable(value):
         return round(value, 9)
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
-    return tuple(value) if isinstance(value, list) else value
+    if isinstance(value, dict):
+        value = list(value.values())
+    return tuple(map(_comparable, value)) if isinstance(value, list) else value
 
 
 def records(rows: DataFrame | pa.Table) -> list[dict]:
