@@ -12,6 +12,7 @@ from tests.support import arrow_table, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    derby_home = f"-Dderby.system.home={folder}"
     settings = {
         "spark.sql.shuffle.partitions": "2",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
@@ -20,11 +21,7 @@ def spark(tmp_path_factory):
         # Far from UTC and off the hour, to expose anything that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "4g",
-        # Tiny tables never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
-            f"-Dderby.system.home={folder}"
-        ),
+        "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC {derby_home}",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
