@@ -17,7 +17,7 @@ from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest, xxh64_intdigest
 
@@ -97,10 +97,10 @@ class TemplateTree:
                     yield pa.record_batch(columns)
 
 
-def _frequent(rows: DataFrame, key: str, least: int) -> DataFrame:
-    """The rows whose ``key`` occurs at least ``least`` times, with that ``count``."""
-    counts = write_scratch_table(rows.groupBy(key).count().where(F.col("count") >= least))
-    return salted_join(rows, counts, key, hot_keys(counts), spread_by=F.struct("key", "line_no"))
+def _frequent(rows: DataFrame, key: str, lines: Column, least: int) -> DataFrame:
+    """The rows whose ``key`` occurs in at least ``least`` lines, with that ``count``. A row stands for ``lines``."""
+    counts = write_scratch_table(rows.groupBy(key).agg(F.sum(lines).alias("count")).where(F.col("count") >= least))
+    return salted_join(rows, counts, key, hot_keys(counts))
 
 
 def _proposals(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -110,19 +110,24 @@ def _proposals(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     schema = f"key {key_type}, line_no int, leaf bigint, fields array<int>, fewest int"
     lines = write_scratch_table(keyed.mapInArrow(tree.parse_batches, schema))
     # A template cannot be more frequent than its leaf, nor than any of its fixed fields.
-    lines = write_scratch_table(_frequent(lines, "leaf", tree.min_documents).drop("count"))
-    values = lines.selectExpr("key", "line_no", "fewest", "leaf", "posexplode(fields) AS (place, field)").selectExpr(
-        "key", "line_no", "fewest", "place", "xxhash64(leaf, place, field) AS value"
+    lines = _frequent(lines, "leaf", F.lit(1), tree.min_documents).drop("count")
+    lines = write_scratch_table(lines.withColumn("shape", F.xxhash64("leaf", "fields")))
+    # Equal lines have one shape and propose together.
+    shapes = write_scratch_table(lines.groupBy("shape", "leaf", "fields", "fewest").agg(F.count("*").alias("copies")))
+    values = shapes.selectExpr("shape", "copies", "fewest", "leaf", "posexplode(fields) AS (place, field)").selectExpr(
+        "shape", "copies", "fewest", "place", "xxhash64(leaf, place, field) AS value"
     )
-    return write_scratch_table(
-        _frequent(values, "value", tree.min_documents)
-        .groupBy("key", "line_no", "fewest")
-        .agg(F.expr("sort_array(collect_set(struct(-count, place, value))) AS commonest"))
+    proposed = (
+        _frequent(values, "value", F.col("copies"), tree.min_documents)
+        .groupBy("shape", "fewest")
+        .agg(F.expr("sort_array(collect_list(struct(-count, place, value))) AS commonest"))
         .where("size(commonest) >= fewest")
         .withColumn("kept", F.expr("explode(sequence(fewest, size(commonest)))"))
-        .selectExpr("key", "line_no", "slice(commonest, 1, kept) AS fields")
-        .selectExpr("key", "line_no", "xxhash64(sort_array(fields.value)) AS template_id", "fields.place AS fixed")
+        .selectExpr("shape", "slice(commonest, 1, kept) AS fields")
+        .selectExpr("shape", "xxhash64(sort_array(fields.value)) AS template_id", "fields.place AS fixed")
     )
+    copied = hot_keys(shapes.select("shape", "copies"))
+    return write_scratch_table(salted_join(lines.select("key", "line_no", "shape"), proposed, "shape", copied))
 
 
 def _recurring(proposals: DataFrame, tree: TemplateTree) -> DataFrame:
