@@ -100,7 +100,8 @@ class TemplateTree:
 def _frequent(rows: DataFrame, key: str, lines: Column, least: int) -> DataFrame:
     """The rows whose ``key`` occurs in at least ``least`` lines, with that ``count``. A row stands for ``lines``."""
     counts = write_scratch_table(rows.groupBy(key).agg(F.sum(lines).alias("count")).where(F.col("count") >= least))
-    return salted_join(rows, counts, key, hot_keys(counts))
+    # The counts grow with the corpus, so they are never broadcast.
+    return salted_join(rows, counts.hint("merge"), key, hot_keys(counts))
 
 
 def _proposals(docs: DataFrame, tree: TemplateTree) -> DataFrame:
