@@ -7,7 +7,7 @@ Sets are compared by their Jaccard similarity, which their lengths bound from ab
 
 from math import log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlens.functions.arrays import let
@@ -29,6 +29,7 @@ FUNCTION_WORDS = tuple(
 
 # Keeps rounding from pruning a pair that lies exactly on the threshold.
 _SLACK = 1e-9
+_BITMAPS = [f"bitmap_{number}" for number in range(4)]
 
 
 def spot_signatures(
@@ -90,56 +91,108 @@ def likeness(left: Column | str, right: Column | str, threshold: float = 0.0) ->
     return F.when(too_unequal, 0.0).otherwise(let(F.size(F.array_intersect(left, right)), similarity))
 
 
-def _index(sets: DataFrame, threshold: float) -> tuple[DataFrame, HotKeys]:
-    """Entries (``bucket``, ``node``, the bucket's ``first`` node) such that similar sets share a bucket.
+def _digest(*parts: Column | str) -> Column:
+    return F.unhex(F.md5(F.concat_ws(":", *parts)))
 
-    A bucket is a signature within two neighbouring length partitions. A set is listed only under its rarest
-    signatures: if it shares none of them with another, too few are left to reach the threshold.
+
+def _reduced(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set's ``size`` and, rarest first, the signatures it has ``shared`` with others, if these allow a match.
+
+    The two make up its profile, named ``node``, and decide its similarity to every other set. Near copies that
+    differ only in signatures of their own therefore have one profile and are searched for once.
     """
-    entries = sets.selectExpr("node", "size(signatures) AS size", "explode(signatures) AS signature")
-    shared = write_scratch_table(entries.groupBy("signature").count().where("count > 1"))
-    rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "signature"))
-    partition = length_partition(F.col("size"), threshold)
-    listed = write_scratch_table(
-        salted_join(entries, shared, "signature", hot_keys(shared), "left")
-        .withColumn("rarity", rarity)
-        .where(f"count > 1 AND size - rarity + 1 >= size * {threshold - _SLACK}D")
-        .select("node", "signature", F.explode(F.array(partition, partition + 1)).alias("partition"))
-        .selectExpr("node", "xxhash64(signature, partition) AS bucket")
+    entries = sets.selectExpr("set_id", "size(signatures) AS size", "explode(signatures) AS signature")
+    counts = write_scratch_table(entries.groupBy("signature").count().where("count > 1"))
+    return write_scratch_table(
+        salted_join(entries, counts.hint("merge"), "signature", hot_keys(counts))
+        .groupBy("set_id", "size")
+        .agg(F.expr("sort_array(collect_list(struct(count, signature))).signature AS shared"))
+        .where(F.size("shared") >= F.col("size") * (threshold - _SLACK))
+        .withColumn("node", _digest("size", fingerprint("shared")))
     )
-    buckets = listed.groupBy("bucket").agg(F.count("*").alias("sets"), F.min("node").alias("first"))
-    buckets = write_scratch_table(buckets.where("sets > 1"))
-    crowded = hot_keys(buckets.select("bucket", "sets"))
-    return write_scratch_table(salted_join(listed, buckets.drop("sets"), "bucket", crowded)), crowded
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    pairs = candidates = write_scratch_table(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    for end in ("a", "b"):
-        signatures = sets.selectExpr(f"node AS {end}", f"signatures AS set_{end}")
-        pairs = salted_join(pairs, signatures, end, hot_keys(candidates.groupBy(end).count()))
-    return write_scratch_table(pairs.where(likeness("set_a", "set_b", threshold) > 0).select("a", "b"))
+def _bitmap(number: int) -> Column:
+    """One word of a bitmap in which every shared signature flips a bit (Sandes, Teodoro and Melo, 2020)."""
+    own = f"filter(shared, signature -> pmod(signature >> 6, {len(_BITMAPS)}) = {number})"
+    return F.expr(f"aggregate({own}, 0L, (bits, signature) -> bits ^ shiftleft(1L, int(signature & 63)))")
 
 
-def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
-    labelled = rows.join(connected_components(links), "node", "left")
-    return write_scratch_table(labelled.withColumn("component", F.coalesce("component", "node")))
+def _index(profiles: DataFrame, threshold: float) -> DataFrame:
+    """Entries such that similar profiles share a ``bucket``: a signature within two neighbouring length partitions.
 
+    A profile is listed only under its rarest signatures: if it has none of them in common with another, the
+    ``rest`` are too few to reach the threshold.
+    """
+    partition = length_partition(F.col("size"), threshold)
+    listed = F.size("shared") - F.ceil(F.col("size") * (threshold - _SLACK)).cast("int") + 1
+    bitmaps = (_bitmap(number).alias(name) for number, name in enumerate(_BITMAPS))
+    rarest = F.slice("shared", 1, listed).alias("rarest")
+    return (
+        profiles.select("node", "size", F.size("shared").alias("n_shared"), rarest, *bitmaps)
+        .selectExpr("*", "posexplode(rarest) AS (place, signature)")
+        .withColumn("partition", F.explode(F.array(partition, partition + 1)))
+        .withColumns({"bucket": F.xxhash64("signature", "partition"), "rest": F.expr("n_shared - place")})
+        .drop("rarest", "place", "signature", "partition")
+    )
 
-def _links(sets: DataFrame, threshold: float) -> DataFrame:
-    """Edges that connect the sets as all their similar pairs would.
 
-    Comparing each set with the first of its bucket connects a crowd of near copies in linear work. The sets
-    outside a bucket's largest component are then compared with all that they are not yet connected to.
+def _promising(pairs: DataFrame, threshold: float) -> DataFrame:
+    """``a``, ``b`` and the ``bound`` on their similarity, for entries that may be similar to their ``other``.
+
+    Every bit in which the bitmaps differ is a signature that only one has. In the bucket of their rarest
+    common signature, the two also have no more in common than the shorter ``rest``.
     """
-    index, crowded = _index(sets, threshold)
-    stars = _verified(index.where("node <> first").selectExpr("first AS a", "node AS b"), sets, threshold)
-    members = _with_components(index.where("node <> first"), stars)
+    differing = " + ".join(f"bit_count({name} ^ other.{name})" for name in _BITMAPS)
+    most = F.expr(f"least(rest, other.rest, (n_shared + other.n_shared - ({differing})) >> 1)")
+    bound = most / (F.expr("size + other.size") - most)
+    bounded = pairs.select(F.col("node").alias("a"), F.col("other.node").alias("b"), bound.alias("bound"))
+    return bounded.where(F.col("bound") >= threshold)
+
+
+def _verified(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of profiles (``a``, ``b``) whose sets are similar. A profile with itself stands for two of its sets."""
+    pairs = candidates = write_scratch_table(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    for end in ("a", "b"):
+        sides = profiles.selectExpr(f"node AS {end}", f"size AS size_{end}", f"shared AS shared_{end}")
+        pairs = salted_join(pairs, sides.hint("merge"), end, hot_keys(candidates.groupBy(end).count()))
+    similarity = let(F.size(F.array_intersect("shared_a", "shared_b")), lambda n: n / (F.expr("size_a + size_b") - n))
+    return write_scratch_table(pairs.where(similarity >= threshold).select("a", "b"))
+
+
+def _unconnected(index: DataFrame, crowded: HotKeys, links: DataFrame, threshold: float) -> DataFrame:
+    """The promising pairs that ``links`` do not connect yet. One of each is outside its bucket's largest component."""
+    members = index.join(connected_components(links), "node", "left")
+    members = write_scratch_table(members.withColumn("component", F.coalesce("component", "node")))
     sizes = members.groupBy("bucket", "component").count()
     largest = sizes.groupBy("bucket").agg(F.expr("max_by(component, struct(count, component)) AS largest"))
     outsiders = salted_join(members, largest, "bucket", crowded).where("component <> largest")
-    pairs = salted_join(members, outsiders.selectExpr("bucket", "node AS b", "component AS other"), "bucket", crowded)
-    return stars.union(_verified(pairs.where("component <> other").selectExpr("node AS a", "b"), sets, threshold))
+    others = write_scratch_table(outsiders.select("bucket", F.struct(*members.drop("bucket").columns).alias("other")))
+    # Entries are small but each meets many others, so their bytes are no guide to the number of tasks.
+    dealt = members.repartition(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
+    return _promising(salted_join(dealt, others, "bucket", crowded).where("component <> other.component"), threshold)
+
+
+def _links(profiles: DataFrame, threshold: float) -> DataFrame:
+    """Edges that connect the profiles as all similar pairs of their sets would.
+
+    A crowd of near copies is connected with one comparison per entry: first with the most typical profile of its
+    bucket, then with its most promising partner. Only promising pairs that are still apart are all compared.
+    """
+    index = write_scratch_table(_index(profiles, threshold))
+    typical = F.max_by(F.struct(*index.drop("bucket").columns), F.expr("struct(n_shared / size, node)"))
+    buckets = index.groupBy("bucket").agg(F.count("*").alias("entries"), typical.alias("other"))
+    buckets = write_scratch_table(buckets.where("entries > 1"))
+    crowded = hot_keys(buckets.select("bucket", "entries"))
+    index = write_scratch_table(salted_join(index, buckets.drop("entries"), "bucket", crowded))
+
+    with_itself = profiles.where("sets > 1").selectExpr("node AS a", "node AS b")
+    index = index.where("node <> other.node")
+    links = _verified(_promising(index, threshold).drop("bound").union(with_itself), profiles, threshold)
+    index = index.drop("other")
+    best = _unconnected(index, crowded, links, threshold).groupBy("b").agg(F.expr("max_by(a, struct(bound, a)) AS a"))
+    links = links.union(_verified(best, profiles, threshold))
+    return links.union(_verified(_unconnected(index, crowded, links, threshold), profiles, threshold))
 
 
 def matching_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -152,12 +205,17 @@ def matching_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     signed = docs.select("doc_id", spot_signatures("text").alias("signatures"))
-    signed = write_scratch_table(signed.withColumn("node", F.unhex(F.md5(fingerprint("signatures")))))
+    signed = write_scratch_table(signed.withColumn("set_id", _digest(fingerprint("signatures"))))
     sets = write_scratch_table(
-        signed.groupBy("node", "signatures").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+        signed.groupBy("set_id", "signatures").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     )
-    members = _with_components(sets.drop("signatures"), _links(sets, threshold))
+    reduced = _reduced(sets, threshold)
+    profiles = write_scratch_table(reduced.groupBy("node", "size", "shared").agg(F.count("*").alias("sets")))
+    components, common = connected_components(_links(profiles, threshold)), hot_keys(profiles.select("node", "sets"))
+    linked = salted_join(reduced.select("set_id", "node"), components, "node", common)
+    members = sets.join(linked, "set_id", "left").selectExpr("set_id", "first", "nvl(component, set_id) AS component")
+    members = write_scratch_table(members)
     groups = members.groupBy("component").agg(F.min("first").alias("group_id"), F.count("*").alias("sets"))
     named = salted_join(members, groups, "component", hot_keys(groups.select("component", "sets")))
-    copied = hot_keys(sets.select("node", "copies"))
-    return salted_join(signed.drop("signatures"), named, "node", copied).select("doc_id", "group_id")
+    copied = hot_keys(sets.select("set_id", "copies"))
+    return salted_join(signed.drop("signatures"), named, "set_id", copied).select("doc_id", "group_id")

@@ -1,8 +1,10 @@
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from scanlens.llm import spot_signatures as matching
 from scanlens.llm.spot_signatures import (
     ANCHORS,
     FUNCTION_WORDS,
@@ -66,5 +68,25 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert_rows(groups, [(doc_id, rows[first][0]) for (doc_id, _), first in zip(rows, firsts)])
 
 
+def test_crowds_in_one_bucket_are_grouped_exactly_with_few_comparisons(spark, monkeypatch):
+    """Each number of a set becomes one signature."""
+    rng = random.Random(3)
+    # One profile each: sets that match each other, sets that match only a smaller one, and sets that match nothing.
+    sets = [{*range(20), 1000 + n} for n in range(300)]
+    sets += [{*range(100, 108), 2000 + n, 3000 + n} for n in range(50)] + [set(range(100, 108))]
+    sets += [{*range(200, 208), 4000 + n, 5000 + n} for n in range(50)]
+    # Two crowds of distinct profiles that meet under their rarest signature, and sets scattered around the threshold.
+    for start in (300, 400):
+        sets += [{*rng.sample(range(start, start + 30), 28), 999 if n % 3 == 0 else start} for n in range(300)]
+    sets += [set(rng.sample(range(500, 516), rng.randint(8, 10))) for _ in range(150)]
+    firsts = components(sets, lambda *pair: jaccard(*pair) >= 0.8)
+
+    compared, verified = [], matching._verified
+    monkeypatch.setattr(matching, "_verified", lambda *given: compared.append(given[0].count()) or verified(*given))
+    texts = [" ".join(f"the w{number} xa xb xc" for number in numbers) for numbers in sets]
+    assert_rows(matching_groups(documents(spark, enumerate(texts))), enumerate(firsts))
+    assert firsts[300:402] == [300] * 51 + list(range(351, 402)) and sum(compared) < 10 * len(sets)
+
+
 def test_empty_table(spark):
     assert matching_groups(documents(spark, [])).collect() == []
