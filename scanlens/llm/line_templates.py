@@ -17,7 +17,7 @@ from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest, xxh64_intdigest
 
@@ -30,6 +30,8 @@ from scanlens.storage import write_scratch_table
 _WILDCARD = b"<*>"
 # Numbers, dates, ids, mail addresses, paths and links.
 _VARIABLE = re.compile(rb"[0-9@/]")
+# Two texts may share fewer tokens in a row by chance.
+_PASSAGE_TOKENS = 10
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,8 @@ class TemplateTree:
     ``leading_tokens`` choose the leaf, together with the token count. The rest of a line is cut into at most
     ``max_fields`` fields: single tokens, or equal runs of them in a long line. Wildcards may cover no more
     than the share 1 - ``similarity`` of the tokens. A template recurs if ``min_documents`` different texts
-    hold it; exact copies of a document count once, so they do not turn its content into boilerplate.
+    hold it. Two are enough in a passage: ten or more tokens of one shared line, or of several in a row.
+    Exact copies of a document count once, so they do not turn its content into boilerplate.
     """
 
     min_documents: int = 3
@@ -47,6 +50,11 @@ class TemplateTree:
     leading_tokens: int = 2
     max_fields: int = 12
 
+    @property
+    def passage_documents(self) -> int:
+        """How many different texts make a passage recur."""
+        return min(self.min_documents, 2)
+
     def _cut(self, line: bytes) -> tuple[list[bytes], list[bytes], int]:
         """A line's masked tokens, its fields, and the number of tokens in a field."""
         tokens = line.split()
@@ -59,14 +67,14 @@ class TemplateTree:
         width = ceil(len(rest) / self.max_fields)
         return tokens, [b" ".join(rest[start : start + width]) for start in range(0, len(rest), width)], width
 
-    def parse(self, line: bytes) -> tuple[int, list[int], int] | None:
-        """A line's leaf, the hashes of its fields and how many of them must stay fixed; None if it is blank."""
+    def parse(self, line: bytes) -> tuple[int, list[int], int, int] | None:
+        """A line's leaf, its fields' hashes, how many of them must stay fixed and its token count; None if blank."""
         tokens, fields, width = self._cut(line)
         if not tokens:
             return None
         leaf = xxh64_intdigest(b" ".join(tokens[: self.leading_tokens]), len(tokens))
         wildcards = floor((1 - self.similarity) * len(tokens) / width + 1e-9)
-        return leaf, list(map(xxh32_intdigest, fields)), max(len(fields) - wildcards, 1)
+        return leaf, list(map(xxh32_intdigest, fields)), max(len(fields) - wildcards, 1), len(tokens)
 
     def template(self, line: bytes, fixed_places: list[int]) -> str:
         """The line with a wildcard for every field but those at the given places."""
@@ -74,25 +82,30 @@ class TemplateTree:
         shown = [field if place in fixed_places else _WILDCARD for place, field in enumerate(fields)]
         return b" ".join(tokens[: self.leading_tokens] + shown).strip().decode(errors="replace")
 
+    def _lines(self, text: bytes) -> Iterator[tuple]:
+        """The parsed lines of a text, each after its number and the number of tokens before it."""
+        start = 0
+        for line_no, line in enumerate(text.split(b"\n")):
+            if parsed := self.parse(line):
+                yield line_no, start, *parsed
+                start += parsed[-1]
+
     def parse_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for chunk in byte_chunks(batch["text"]):
-                lines = [
-                    (row, line_no, *parsed)
-                    for row, text in enumerate(chunk, start=done)
-                    for line_no, line in enumerate(text.split(b"\n"))
-                    if (parsed := self.parse(line))
-                ]
+                lines = [(row, *line) for row, text in enumerate(chunk, start=done) for line in self._lines(text)]
                 done += len(chunk)
                 if lines:
-                    rows, numbers, leaves, fields, fewest = zip(*lines)
+                    rows, numbers, starts, leaves, fields, fewest, tokens = zip(*lines)
                     columns = {
                         "key": batch["key"].take(pa.array(rows)),
                         "line_no": pa.array(numbers, pa.int32()),
+                        "start": pa.array(starts, pa.int32()),
                         "leaf": np.array(leaves, np.uint64).view(np.int64),
                         "fields": pa.array(fields, pa.list_(pa.uint32())).view(pa.list_(pa.int32())),
                         "fewest": pa.array(fewest, pa.int32()),
+                        "tokens": pa.array(tokens, pa.int32()),
                     }
                     yield pa.record_batch(columns)
 
@@ -108,10 +121,10 @@ def _proposals(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """A row per line and ``template_id`` that it proposes, with the places of the template's ``fixed`` fields."""
     keyed = docs.select(document_key().alias("key"), "text")
     key_type = dict(keyed.dtypes)["key"]
-    schema = f"key {key_type}, line_no int, leaf bigint, fields array<int>, fewest int"
+    schema = f"key {key_type}, line_no int, start int, leaf bigint, fields array<int>, fewest int, tokens int"
     lines = write_scratch_table(keyed.mapInArrow(tree.parse_batches, schema))
     # A template cannot be more frequent than its leaf, nor than any of its fixed fields.
-    lines = _frequent(lines, "leaf", F.lit(1), tree.min_documents).drop("count")
+    lines = _frequent(lines, "leaf", F.lit(1), tree.passage_documents).drop("count")
     lines = write_scratch_table(lines.withColumn("shape", F.xxhash64("leaf", "fields")))
     # Equal lines have one shape and propose together.
     shapes = write_scratch_table(lines.groupBy("shape", "leaf", "fields", "fewest").agg(F.count("*").alias("copies")))
@@ -119,7 +132,7 @@ def _proposals(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         "shape", "copies", "fewest", "place", "xxhash64(leaf, place, field) AS value"
     )
     proposed = (
-        _frequent(values, "value", F.col("copies"), tree.min_documents)
+        _frequent(values, "value", F.col("copies"), tree.passage_documents)
         .groupBy("shape", "fewest")
         .agg(F.expr("sort_array(collect_list(struct(-count, place, value))) AS commonest"))
         .where("size(commonest) >= fewest")
@@ -128,7 +141,20 @@ def _proposals(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         .selectExpr("shape", "xxhash64(sort_array(fields.value)) AS template_id", "fields.place AS fixed")
     )
     copied = hot_keys(shapes.select("shape", "copies"))
-    return write_scratch_table(salted_join(lines.select("key", "line_no", "shape"), proposed, "shape", copied))
+    return write_scratch_table(salted_join(lines.drop("leaf", "fields", "fewest"), proposed, "shape", copied))
+
+
+def _beyond_chance(shared: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Those of the shared lines that enough ``documents`` hold, or that lie in a passage."""
+    in_order, stretch = Window.partitionBy("key").orderBy("start"), Window.partitionBy("key", "gaps")
+    end = F.col("start") + F.col("tokens")
+    return (
+        shared.withColumn("gaps", F.col("start") > F.lag(end).over(in_order))
+        .withColumn("gaps", F.count_if("gaps").over(in_order))
+        .withColumn("stretch", F.max(end).over(stretch) - F.min("start").over(stretch))
+        .where((F.col("documents") >= tree.min_documents) | (F.col("stretch") >= _PASSAGE_TOKENS))
+        .drop("gaps", "stretch")
+    )
 
 
 def _recurring(proposals: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -138,8 +164,9 @@ def _recurring(proposals: DataFrame, tree: TemplateTree) -> DataFrame:
     templates = uses.groupBy("template_id").agg(
         F.count("*").alias("documents"), F.sum("lines").alias("lines"), F.min("first").alias("first")
     )
-    templates = write_scratch_table(templates.where(F.col("documents") >= tree.min_documents))
-    return salted_join(proposals, templates, "template_id", hot_keys(templates.select("template_id", "lines")))
+    templates = write_scratch_table(templates.where(F.col("documents") >= tree.passage_documents))
+    shared = salted_join(proposals, templates, "template_id", hot_keys(templates.select("template_id", "lines")))
+    return _beyond_chance(shared, tree)
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:

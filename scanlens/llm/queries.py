@@ -102,7 +102,7 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path
 
 
 def documents_without_boilerplate(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Every document without the lines whose template recurs in three or more different documents."""
+    """Every document without the lines whose template recurs: in two different documents, or three if short."""
     cleaned = drop_recurring_lines(read_documents(spark, data_folder), report="dropped_lines")
     return cleaned.selectExpr("doc_id", "text", "size(dropped_lines) AS n_dropped", "dropped_lines")
 

@@ -7,6 +7,11 @@ def word(seed: int) -> str:
     return prose(seed, 4).replace(" ", "")
 
 
+def dropped_lines(spark, texts: list[str], **options) -> list[list[int]]:
+    result = drop_recurring_lines(documents(spark, enumerate(texts)), report="dropped", **options)
+    return [dropped for _, dropped in sorted(result.select("doc_id", "dropped").collect())]
+
+
 def test_recurring_templates_go_and_all_else_stays(spark):
     """Each case is a text and the numbers of its lines that must go."""
     cases = []
@@ -23,8 +28,9 @@ def test_recurring_templates_go_and_all_else_stays(spark):
     cases += [(f"{prose(500, 30)} {word(n)} {prose(501, 30)}\n{word(n)}", [0]) for n in range(3)]
     cases += [(f"only two have this\nonly two have this\n{word(10 + n)}", []) for n in range(2)]
     cases += [("exact copies\nkeep their lines", [])] * 5
-    cases += [("All rights reserved.", [0]), (f"{LONG_TEXT}\nAll rights reserved.\n", [1])]
-    rows = [(n, *case) for n, case in enumerate(cases)] + [(*row, []) for row in ODD_ROWS]
+    cases += [("All rights reserved.", [0]), (f"{LONG_TEXT}\nAll rights reserved.\n", [0, 1])]
+    rows = [(n, *case) for n, case in enumerate(cases)]
+    rows += [(*row, [0] if row[1] == LONG_TEXT else []) for row in ODD_ROWS]
     rows += [rows[0], (None, "All rights reserved.\nnameless", [0])]
 
     def cleaned(text: str | None, dropped: list[int]) -> str | None:
@@ -37,6 +43,15 @@ def test_recurring_templates_go_and_all_else_stays(spark):
     assert has_extras(records(result))
 
 
+def test_a_passage_of_exactly_two_documents_recurs(spark):
+    passage, verses = prose(1, 51), "\n\n".join(prose(10 + n, 4) for n in range(13))
+    texts = [f"one\n{passage}"] * 3 + [f"{passage}\ntwo"]
+    texts += [f"{verses}\n{word(n)}\nshort by chance" for n in range(2)]
+    assert dropped_lines(spark, texts) == [[1]] * 3 + [[0]] + [list(range(0, 25, 2))] * 2
+    expected = [(passage, 2, 4)] + [(verse, 2, 2) for verse in verses.split("\n\n")]
+    assert {*expected} <= {*recurring_templates(documents(spark, enumerate(texts))).collect()}
+
+
 def test_the_first_document_and_its_copies_can_keep_a_line(spark):
     texts = ["one\nshared line", "two\nshared line", "three\nshared line", "one\nshared line"]
     docs = documents(spark, enumerate(texts))
