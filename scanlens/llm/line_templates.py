@@ -5,15 +5,16 @@ masked, and a tree of fixed depth routes each line by its token count and its le
 Within a leaf, fields in which lines differ become wildcards.
 
 Log parsers merge a leaf's lines one by one, which depends on their order and needs the whole leaf in one
-place. Here the tree is a grouping key and the merging is counting: each line proposes the templates in
-which the fields that are rarest in its leaf are wildcards, and a template recurs if lines from enough
-documents propose it. A leaf of any size is thus spread over the cluster.
+place. Here the tree is a grouping key, lines propose templates, and a template recurs if lines from enough
+documents propose it. A short line proposes all of its few templates. A long line proposes what it has in
+common with similar lines, which are found without loss: if k tokens may differ, one of k + 1 runs of tokens
+is equal. A leaf of any size is thus spread over the cluster.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, floor
+from math import floor
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from xxhash import xxh32_intdigest, xxh64_intdigest
 from scanlens.functions.arrays import let
 from scanlens.llm.frames import attach, document_key
 from scanlens.llm.tokens import byte_chunks
-from scanlens.operators.joins import hot_keys, salted_join
+from scanlens.operators.joins import HotKeys, hot_keys, salted_join, union_all
 from scanlens.storage import write_scratch_table
 
 _WILDCARD = b"<*>"
@@ -38,48 +39,46 @@ _PASSAGE_TOKENS = 10
 class TemplateTree:
     """How lines are parsed, and when a template counts as recurring.
 
-    ``leading_tokens`` choose the leaf, together with the token count. The rest of a line is cut into at most
-    ``max_fields`` fields: single tokens, or equal runs of them in a long line. Wildcards may cover no more
-    than the share 1 - ``similarity`` of the tokens. A template recurs if ``min_documents`` different texts
-    hold it. Two are enough in a passage: ten or more tokens of one shared line, or of several in a row.
-    Exact copies of a document count once, so they do not turn its content into boilerplate.
+    ``leading_tokens`` choose the leaf, together with the token count. Every other token is a field, however
+    long the line is. Wildcards may cover no more than the share 1 - ``similarity`` of the tokens.
+
+    A template recurs if ``min_documents`` different texts hold it. Two are enough in a passage: ten or more
+    tokens of one shared line, or of several in a row. Exact copies of a document count once, so they do not
+    turn its content into boilerplate.
     """
 
     min_documents: int = 3
     similarity: float = 0.7
     leading_tokens: int = 2
-    max_fields: int = 12
 
     @property
     def passage_documents(self) -> int:
         """How many different texts make a passage recur."""
         return min(self.min_documents, 2)
 
-    def _cut(self, line: bytes) -> tuple[list[bytes], list[bytes], int]:
-        """A line's masked tokens, its fields, and the number of tokens in a field."""
+    def _cut(self, line: bytes) -> tuple[list[bytes], list[bytes]]:
+        """A line's masked tokens, and those that are its fields."""
         tokens = line.split()
         if _VARIABLE.search(line):
             masked = [_WILDCARD if _VARIABLE.search(token) else token for token in tokens]
             # A row of little else than numbers is data, and equals only itself.
             if 3 * masked.count(_WILDCARD) <= 2 * len(tokens):
                 tokens = masked
-        rest = tokens[self.leading_tokens :] or [b""]
-        width = ceil(len(rest) / self.max_fields)
-        return tokens, [b" ".join(rest[start : start + width]) for start in range(0, len(rest), width)], width
+        return tokens, tokens[self.leading_tokens :] or [b""]
 
     def parse(self, line: bytes) -> tuple[int, list[int], int, int] | None:
         """A line's leaf, its fields' hashes, how many of them must stay fixed and its token count; None if blank."""
-        tokens, fields, width = self._cut(line)
+        tokens, fields = self._cut(line)
         if not tokens:
             return None
         leaf = xxh64_intdigest(b" ".join(tokens[: self.leading_tokens]), len(tokens))
-        wildcards = floor((1 - self.similarity) * len(tokens) / width + 1e-9)
+        wildcards = floor((1 - self.similarity) * len(tokens) + 1e-9)
         return leaf, list(map(xxh32_intdigest, fields)), max(len(fields) - wildcards, 1), len(tokens)
 
-    def template(self, line: bytes, fixed_places: list[int]) -> str:
-        """The line with a wildcard for every field but those at the given places."""
-        tokens, fields, _ = self._cut(line)
-        shown = [field if place in fixed_places else _WILDCARD for place, field in enumerate(fields)]
+    def template(self, line: bytes, wildcards: set[int]) -> str:
+        """The line with a wildcard for the fields at the given places."""
+        tokens, fields = self._cut(line)
+        shown = [_WILDCARD if place in wildcards else field for place, field in enumerate(fields)]
         return b" ".join(tokens[: self.leading_tokens] + shown).strip().decode(errors="replace")
 
     def _lines(self, text: bytes) -> Iterator[tuple]:
@@ -110,38 +109,119 @@ class TemplateTree:
                     yield pa.record_batch(columns)
 
 
-def _frequent(rows: DataFrame, key: str, lines: Column, least: int) -> DataFrame:
-    """The rows whose ``key`` occurs in at least ``least`` lines, with that ``count``. A row stands for ``lines``."""
-    counts = write_scratch_table(rows.groupBy(key).agg(F.sum(lines).alias("count")).where(F.col("count") >= least))
-    # The counts grow with the corpus, so they are never broadcast.
-    return salted_join(rows, counts.hint("merge"), key, hot_keys(counts))
+def _join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` to a table that holds the ``count`` of rows of each ``key``."""
+    # The groups grow with the corpus, so they are never broadcast.
+    return salted_join(rows, groups.hint("merge"), key, hot_keys(groups.select(key, "count")))
+
 
+def _crowded(rows: DataFrame, key: str) -> HotKeys:
+    return hot_keys(rows.groupBy(key).count())
 
-def _proposals(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """A row per line and ``template_id`` that it proposes, with the places of the template's ``fixed`` fields."""
+
+def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines that may recur. Those with equal tokens have one ``shape``, and propose together."""
     keyed = docs.select(document_key().alias("key"), "text")
     key_type = dict(keyed.dtypes)["key"]
     schema = f"key {key_type}, line_no int, start int, leaf bigint, fields array<int>, fewest int, tokens int"
     lines = write_scratch_table(keyed.mapInArrow(tree.parse_batches, schema))
-    # A template cannot be more frequent than its leaf, nor than any of its fixed fields.
-    lines = _frequent(lines, "leaf", F.lit(1), tree.passage_documents).drop("count")
-    lines = write_scratch_table(lines.withColumn("shape", F.xxhash64("leaf", "fields")))
-    # Equal lines have one shape and propose together.
-    shapes = write_scratch_table(lines.groupBy("shape", "leaf", "fields", "fewest").agg(F.count("*").alias("copies")))
-    values = shapes.selectExpr("shape", "copies", "fewest", "leaf", "posexplode(fields) AS (place, field)").selectExpr(
-        "shape", "copies", "fewest", "place", "xxhash64(leaf, place, field) AS value"
+    # A template cannot be more frequent than its leaf.
+    leaves = write_scratch_table(lines.groupBy("leaf").count().where(F.col("count") >= tree.passage_documents))
+    lines = _join_groups(lines, leaves, "leaf").drop("count")
+    return write_scratch_table(lines.withColumn("shape", F.xxhash64("leaf", "fields")))
+
+
+def _template(other_fields: str) -> list[str]:
+    """SQL for the ``template_id`` and the places of the ``wildcards`` that cover ``fields`` and ``other_fields``."""
+    wildcards = f"array_compact(transform(fields, (it, place) -> IF(it = {other_fields}[place], NULL, place)))"
+    fixed = f"zip_with(fields, {other_fields}, (it, that) -> IF(it = that, it, {1 << 32}))"
+    return [f"xxhash64(leaf, {fixed}) AS template_id", f"{wildcards} AS wildcards"]
+
+
+def _verified(candidates: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The pairs of a ``shape`` and an ``other`` that agree in enough tokens, with their common template.
+
+    A shape looks for one from an earlier text. If it is ``lonely``, any other text is of use too.
+    """
+    useful = "other_first < first OR (lonely AND (other_first > first OR NOT other_lonely))"
+    pairs = write_scratch_table(candidates.where(useful).select("shape", "other").distinct())
+    others = shapes.selectExpr("shape AS other", "first AS other_first", "fields AS other_fields")
+    compared = salted_join(pairs, others.hint("merge"), "other", _crowded(pairs, "other"))
+    return write_scratch_table(
+        salted_join(compared, shapes.hint("merge"), "shape", _crowded(pairs, "shape"), spread_by="other")
+        .where("size(filter(fields, (it, place) -> it = get(other_fields, place))) >= fewest")
+        .selectExpr("shape", "other", "other_first < first AS follows", *_template("other_fields"))
     )
-    proposed = (
-        _frequent(values, "value", F.col("copies"), tree.passage_documents)
-        .groupBy("shape", "fewest")
-        .agg(F.expr("sort_array(collect_list(struct(-count, place, value))) AS commonest"))
-        .where("size(commonest) >= fewest")
-        .withColumn("kept", F.expr("explode(sequence(fewest, size(commonest)))"))
-        .selectExpr("shape", "slice(commonest, 1, kept) AS fields")
-        .selectExpr("shape", "xxhash64(sort_array(fields.value)) AS template_id", "fields.place AS fixed")
+
+
+def _similar_pairs(shapes: DataFrame) -> DataFrame:
+    """Enough pairs to give every shape a similar one from another text, and from an earlier text, if any exists."""
+    parts = "(size(fields) - fewest + 1L)"
+    begin, end = (f"int({part} * size(fields) DIV {parts})" for part in ("part", "(part + 1)"))
+    runs = shapes.withColumn("part", F.expr(f"explode(sequence(0L, {parts} - 1))")).selectExpr(
+        "shape", "first", "lonely", f"xxhash64(leaf, part, slice(fields, {begin} + 1, {end} - {begin})) AS run"
     )
-    copied = hot_keys(shapes.select("shape", "copies"))
-    return write_scratch_table(salted_join(lines.drop("leaf", "fields", "fewest"), proposed, "shape", copied))
+    member = F.expr("struct(first, NOT lonely AS shared, shape)")
+    groups = runs.groupBy("run").agg(F.count("*").alias("count"), F.array(F.min(member), F.max(member)).alias("ends"))
+    groups = write_scratch_table(groups.where("count > 1"))
+    members = write_scratch_table(_join_groups(runs, groups, "run"))
+
+    # The first and the last shape with a run settle a crowd of near copies in linear time.
+    with_ends = members.withColumn("it", F.explode("ends")).selectExpr(
+        "shape", "first", "lonely", "it.shape AS other", "it.first AS other_first", "NOT it.shared AS other_lonely"
+    )
+    found = _verified(with_ends, shapes)
+    # Whatever is still looking meets all shapes with which it shares a run.
+    members = members.where("count > 2")
+    looking = (
+        members.join(found.groupBy("shape").agg(F.max("follows").alias("follows")).hint("merge"), "shape", "left")
+        .where("follows IS NOT TRUE")
+        .selectExpr("run", "shape", "first", "lonely AND follows IS NULL AS lonely")
+    )
+    others = members.selectExpr("run", "shape AS other", "first AS other_first", "lonely AS other_lonely")
+    rest = salted_join(others, looking.hint("merge"), "run", hot_keys(groups.select("run", "count")))
+    return found.unionByName(_verified(rest, shapes))
+
+
+def _proposals(lines: DataFrame) -> DataFrame:
+    """A row per ``shape`` and ``template_id`` that it proposes, with the places of the template's ``wildcards``."""
+    shapes = write_scratch_table(
+        lines.groupBy("shape", "leaf", "fields", "fewest", "tokens").agg(
+            F.min("key").alias("first"), F.expr("min(key.text_hash) = max(key.text_hash) AS lonely")
+        )
+    )
+    is_short = F.col("tokens") < _PASSAGE_TOKENS
+    masked = (
+        shapes.where(is_short)
+        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(fields)) - 1))"))
+        .where("bit_count(mask) >= fewest")
+        .withColumn("kept", F.expr("transform(fields, (it, place) -> IF(bit_get(mask, place) = 1, it, NULL))"))
+    )
+    pairs = _similar_pairs(shapes.where(~is_short))
+    proposed = [
+        masked.selectExpr("shape", *_template("kept")),
+        shapes.where(~is_short).selectExpr("shape", "shape AS template_id", "CAST(array() AS array<int>) AS wildcards"),
+        pairs.selectExpr("explode(array(shape, other)) AS shape", "template_id", "wildcards"),
+    ]
+    return write_scratch_table(union_all(proposed).distinct())
+
+
+def _holders(lines: DataFrame) -> DataFrame:
+    """A row per ``shape`` and different text that holds it, with its number of ``lines`` and the ``first``."""
+    first = F.min(F.struct("key", "line_no")).alias("first")
+    return lines.groupBy("shape", "key.text_hash").agg(first, F.count("*").alias("lines"))
+
+
+def _templates(uses: DataFrame, tree: TemplateTree) -> DataFrame:
+    """From proposals joined to their holders, the ``documents``, ``lines`` and ``first`` line of shared templates."""
+    totals = F.sum("lines").alias("lines"), F.min("first").alias("first")
+    by_text = uses.groupBy("template_id", "text_hash").agg(*totals)
+    templates = by_text.groupBy("template_id").agg(F.count("*").alias("documents"), *totals)
+    return write_scratch_table(templates.where(F.col("documents") >= tree.passage_documents))
+
+
+def _with_templates(proposals: DataFrame, templates: DataFrame) -> DataFrame:
+    return _join_groups(proposals, templates.withColumn("count", F.col("lines")), "template_id").drop("count")
 
 
 def _beyond_chance(shared: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -157,32 +237,43 @@ def _beyond_chance(shared: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _recurring(proposals: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The proposals of recurring templates, with the template's ``documents``, ``lines`` and ``first`` line."""
-    first = F.min(F.struct("key", "line_no")).alias("first")
-    uses = proposals.groupBy("template_id", "key.text_hash").agg(first, F.count("*").alias("lines"))
-    templates = uses.groupBy("template_id").agg(
-        F.count("*").alias("documents"), F.sum("lines").alias("lines"), F.min("first").alias("first")
-    )
-    templates = write_scratch_table(templates.where(F.col("documents") >= tree.passage_documents))
-    shared = salted_join(proposals, templates, "template_id", hot_keys(templates.select("template_id", "lines")))
-    return _beyond_chance(shared, tree)
+def _recurring(lines: DataFrame, proposals: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines that follow recurring templates, each with the ``first`` line of all its templates."""
+    proposals = proposals.drop("wildcards")
+    # A shape's earliest texts tell whether a template reaches ``min_documents``, and where it is first seen.
+    rank = F.row_number().over(Window.partitionBy("shape").orderBy("first"))
+    earliest = _holders(lines).withColumn("rank", rank).where(F.col("rank") <= tree.min_documents)
+    templates = _templates(salted_join(proposals, earliest.hint("merge"), "shape", _crowded(proposals, "shape")), tree)
+    reach = F.max("documents").alias("documents"), F.min("first").alias("first")
+    shared = _with_templates(proposals, templates).groupBy("shape").agg(*reach)
+    places = lines.select("key", "line_no", "start", "tokens", "shape")
+    return _beyond_chance(salted_join(places, shared.hint("merge"), "shape", _crowded(lines, "shape")), tree)
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The templates by which ``drop_recurring_lines`` goes, for review.
 
     Each ``template`` shows its wildcards as ``<*>``, and comes with the number of different ``documents`` and of
-    ``lines`` that follow it. A line may follow several.
+    ``lines`` that propose it. A line may propose several.
     """
-    template = F.udf(lambda line, fixed: tree.template(bytes(line), fixed), "string")
-    examples = _recurring(_proposals(docs, tree), tree).where("first = struct(key, line_no)").distinct()
-    by_document = examples.groupBy("key").agg(F.collect_list(F.struct("line_no", "fixed", "documents", "lines")))
+    template = F.udf(lambda line, wildcards: tree.template(bytes(line), set(wildcards)), "string")
+    parsed = _parsed_lines(docs, tree)
+    proposals = _proposals(parsed)
+    uses = salted_join(_holders(parsed), proposals.drop("wildcards").hint("merge"), "shape", _crowded(parsed, "shape"))
+    dropped = _recurring(parsed, proposals, tree).selectExpr("shape", "true AS dropped").distinct()
+    examples = (
+        _with_templates(proposals.join(dropped.hint("merge"), "shape", "left"), _templates(uses, tree))
+        .groupBy("first.key", "first.line_no", "wildcards", "documents", "lines")
+        # Wildcards say nothing about lines that are all equal.
+        .agg(F.expr("any(dropped) AND (count(*) > 1 OR size(wildcards) = 0) AS telling"))
+        .where("telling")
+    )
+    by_document = examples.groupBy("key").agg(F.collect_list(F.struct("line_no", "wildcards", "documents", "lines")))
     texts, found = attach(docs.select("doc_id", "text"), by_document)
     quoted = let(
         F.split("text", "\n"), lambda lines: F.transform(found, lambda it: it.withField("line", lines[it.line_no]))
     )
-    shown = template(F.col("line").cast("binary"), "fixed").alias("template")
+    shown = template(F.col("line").cast("binary"), "wildcards").alias("template")
     return texts.select(F.inline(quoted)).select(shown, "documents", "lines").distinct()
 
 
@@ -199,7 +290,8 @@ def drop_recurring_lines(
     text and repeated rows count once, and are all treated alike. Ids may be null or repeat; other columns are
     untouched, and an empty table gives an empty result.
     """
-    lines = _recurring(_proposals(docs, tree), tree)
+    parsed = _parsed_lines(docs, tree)
+    lines = _recurring(parsed, _proposals(parsed), tree)
     if keep_first:
         lines = lines.where("key.text_hash <> first.key.text_hash")
     dropped = write_scratch_table(lines.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("dropped")))

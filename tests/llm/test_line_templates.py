@@ -1,3 +1,8 @@
+import random
+from operator import eq
+
+import pytest
+
 from scanlens.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, has_extras, prose
 from tests.support import assert_rows, records
@@ -49,7 +54,30 @@ def test_a_passage_of_exactly_two_documents_recurs(spark):
     texts += [f"{verses}\n{word(n)}\nshort by chance" for n in range(2)]
     assert dropped_lines(spark, texts) == [[1]] * 3 + [[0]] + [list(range(0, 25, 2))] * 2
     expected = [(passage, 2, 4)] + [(verse, 2, 2) for verse in verses.split("\n\n")]
-    assert {*expected} <= {*recurring_templates(documents(spark, enumerate(texts))).collect()}
+    assert_rows(recurring_templates(documents(spark, enumerate(texts))), expected)
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_long_lines_with_scattered_changes_equal_a_comparison_of_all_pairs(spark, keep_first):
+    rng, lines = random.Random(1), []
+    for length in (10, 14, 15, 60, 200):
+        allowed = 3 * length // 10
+        # Made-up families of lines: just similar, just not similar, and a crowd with both.
+        for family, changes in {"in": [0, allowed], "out": [0, allowed + 1], "crowd": range(allowed + 3)}.items():
+            for count in changes:
+                changed = rng.sample(range(2, length), count)
+                lines.append([family, "line"] + [word(n) + rng.choice("xy") * (n in changed) for n in range(2, length)])
+    rng.shuffle(lines)
+
+    def similar(one: list[str], other: list[str]) -> bool:
+        same_leaf = (len(one), one[:2]) == (len(other), other[:2])
+        return same_leaf and one != other and 10 * sum(map(eq, one, other)) >= 7 * len(one)
+
+    expected = [
+        [0] if any(similar(line, other) for other in (lines[:n] if keep_first else lines)) else []
+        for n, line in enumerate(lines)
+    ]
+    assert dropped_lines(spark, [" ".join(line) for line in lines], keep_first=keep_first) == expected
 
 
 def test_the_first_document_and_its_copies_can_keep_a_line(spark):
