@@ -1,7 +1,7 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
 Spark counts the character n-grams of all labelled texts and derives the continuation counts and context
-totals. The finished models are sorted hash arrays of bounded size that travel to the tasks. A text gets
+totals. The finished models are sorted hash arrays that travel to the tasks. A text gets
 the language whose model needs the fewest bits per character, unless even that is far more than held-out
 texts of the language needed.
 """
@@ -172,19 +172,28 @@ def _adjusted_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _estimate(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
-    """The models that the counts give, with at most ``max_ngrams`` n-grams in all."""
+def _cutoffs(histogram: Counter, room: float) -> list[int]:
+    """The lowest magnitude that each order keeps. Lower orders take their room first, as the higher rely on them."""
+    cutoffs = []
+    for order in range(1, ORDER + 1):
+        sizes = [sum(histogram[order, magnitude] for magnitude in range(lowest, 64)) for lowest in range(65)]
+        cutoffs.append(next(lowest for lowest, size in enumerate(sizes) if size <= room))
+        room -= sizes[cutoffs[-1]]
+    return cutoffs
+
+
+def _estimate(counts: DataFrame, max_ngrams: int | None) -> dict[str, CharacterModel]:
+    """The models that the counts give: whole, or with at most ``max_ngrams`` n-grams in all."""
     table = write_scratch_table(_adjusted_counts(counts))
     histograms = defaultdict(Counter)
     for lang, order, magnitude, ngrams in table.groupBy("lang", "order", "magnitude").count().collect():
         histograms[lang][order, magnitude] = ngrams
 
-    def cutoff(histogram: Counter) -> int:
-        sizes = (sum(n for (_, magnitude), n in histogram.items() if magnitude >= lowest) for lowest in range(65))
-        return next(lowest for lowest, size in enumerate(sizes) if size <= max_ngrams / len(histograms))
-
-    cutoffs = constant({lang: cutoff(histogram) for lang, histogram in histograms.items()}, "map<string, int>")
-    kept = table.where(F.col("magnitude") >= cutoffs[F.col("lang")]).toArrow().sort_by("gram")
+    if max_ngrams is not None:
+        by_lang = {lang: _cutoffs(histogram, max_ngrams / len(histograms)) for lang, histogram in histograms.items()}
+        cutoffs = constant(by_lang, "map<string, array<int>>")
+        table = table.where(F.col("magnitude") >= cutoffs[F.col("lang")][F.col("order") - 1])
+    kept = table.toArrow().sort_by("gram")
 
     def discounted(lang: str, order: int) -> tuple[np.ndarray, np.ndarray]:
         once, twice = histograms[lang][order, 0], histograms[lang][order, 1]
@@ -229,12 +238,13 @@ def _calibrate(identifier: LanguageIdentifier, held_out: DataFrame, false_reject
 
 
 def train_language_identifier(
-    labelled: DataFrame, max_ngrams: int = 1_000_000, false_rejections: float = 0.005
+    labelled: DataFrame, max_ngrams: int | None = None, false_rejections: float = 0.005
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` and the ``lang`` of every row in which neither is null.
 
-    ``max_ngrams`` bounds the models, not the counting: if they would be larger, each language's rarest
-    n-grams hand their probability to the lower orders. Rejection is calibrated so that about the share
+    The models keep every n-gram, so they grow with the corpus, and each task holds them all. A caller may
+    bound them with ``max_ngrams``: each language then keeps its lower orders first, and the rarest n-grams
+    of the higher ones hand their probability down. Rejection is calibrated so that about the share
     ``false_rejections`` of a language's own texts is refused. That is measured on a tenth of the texts
     with models of the other nine tenths; the final models learn from all. A language with fewer than
     ten held-out texts rejects nothing. Repeated rows count each time, and no rows give no languages.

@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -94,6 +95,25 @@ def test_bounded_models_still_tell_languages_apart(spark):
     assert np.exp2(-small.models["north"].bits(after_the)).sum() == pytest.approx(1)
 
 
+def table_sizes(spark, text: str, **options) -> list[int]:
+    model = train_language_identifier(documents(spark, [(1, text, "only")]), **options).models["only"]
+    return [len(shares.hashes) for shares in model._shares]
+
+
+def test_a_bound_spares_the_lower_orders(spark):
+    text = " ".join([prose(1, 300)] * 40)
+    padded = f"   {text} "
+    lower = [len({padded[end - n : end] for end in range(4, len(padded) + 1)}) for n in (1, 2, 3)]
+    sizes = table_sizes(spark, text, max_ngrams=sum(lower) + 300)
+    assert sizes[:3] == lower and 0 < sizes[3] <= 300
+
+
+def test_models_grow_beyond_a_million_ngrams(spark):
+    # Made-up text: random letters of a large script.
+    text = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x6E00), k=340_000)))
+    assert sum(table_sizes(spark, text)) > 1_000_000
+
+
 def test_held_out_accuracy_on_the_sample_documents(spark, data_root):
     folder = data_root / "sf0.01"
     found = queries.document_languages(spark, str(folder)).join(
