@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +72,13 @@ def scratch_scope() -> Iterator[None]:
             file_system.cancelDeleteOnExit(location)
 
 
+def keep_only_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Save what ``compute`` returns as a scratch table, and free the scratch tables that it wrote on the way."""
+    enclosing = copy_context()
+    with scratch_scope():
+        return enclosing.run(write_scratch_table, compute())
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -82,6 +89,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _matches(spark: SparkSession, pattern: str):
     file_system, location = _resolve(spark, pattern)
     return file_system.globStatus(location) or []
