@@ -3,10 +3,3 @@
 Documents are DataFrames with a ``text`` column and, where rows must be told apart, a ``doc_id``. An
 operator that adds columns passes all others through and replaces those whose names it uses itself.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

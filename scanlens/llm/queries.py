@@ -1,9 +1,13 @@
 """The corpus operators on the tables of a data folder, with their production settings."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlens.functions.literals import constant_table
+from scanlens.llm.collocations import collocations, frequent_phrases
 from scanlens.llm.decontamination import find_benchmark_items
 from scanlens.llm.frames import read_documents, read_table
 from scanlens.llm.language import identify_language, train_language_identifier
@@ -13,6 +17,7 @@ from scanlens.llm.line_templates import drop_recurring_lines
 from scanlens.llm.mixing import mix_sources
 from scanlens.llm.simhash import near_duplicate_groups
 from scanlens.llm.surrogates import replace_personal_data
+from scanlens.llm.token_counts import count_tokens
 from scanlens.llm.toxicity import MAX_SEVERITY, SeverityModel, score_severity, train_severity_model
 from scanlens.llm.url_filter import ALLOW, BLOCK, judge_urls
 
@@ -31,6 +36,9 @@ URL_RULES = [
 # Every place of these phrases is reported, even where a longer detection suppresses it.
 BASE_LICENSE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
+
 
 def document_languages(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every document's closest language, learned from the four fifths that are not ``held_out``.
@@ -127,3 +135,56 @@ def benchmark_contamination(spark: SparkSession, data_folder: str) -> DataFrame:
     """For every document, whether it holds a benchmark item with up to a fifth of its words changed, and where."""
     searched = find_benchmark_items(read_documents(spark, data_folder), read_table(spark, data_folder, "benchmark"))
     return searched.selectExpr("doc_id", "size(matches) > 0 AS contaminated", "size(matches) AS n_items", "matches")
+
+
+def document_token_counts(spark: SparkSession, data_folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it is over ``CONTEXT_TOKENS``.
+
+    ``TOKENIZER_FILE`` is read from ``tokenizer_folder``, by default the environment's ``TOKENIZER_DIR``.
+    """
+    tokenizer_file = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return count_tokens(read_documents(spark, data_folder), tokenizer_file).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "n_tokens",
+        f"n_tokens > {CONTEXT_TOKENS} AS over_limit",
+        "size(splices) AS n_splices",
+    )
+
+
+def top_collocations(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Per language, the 2000 phrases of two to five words and at least 100 occurrences that hold together best."""
+    frequent = frequent_phrases(read_documents(spark, data_folder), min_count=100, max_words=5)
+    return collocations(frequent, top=2000, absorbed_percent=100)
+
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+  SELECT lang, regexp_extract_all(piece, '[^ \t]+') AS words
+  FROM (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+      translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents)),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+frequent AS MATERIALIZED (
+  SELECT lang, gram, count(*) AS f
+  FROM (
+    SELECT lang, unnest([words[start:start + size - 1] FOR start IN range(1, len(words) - size + 2)]) AS gram
+    FROM pieces, range(1, 6) sizes(size))
+  GROUP BY ALL HAVING f >= 100),
+absorbed AS (
+  SELECT lang, gram[start:stop] AS gram, f
+  FROM frequent, range(1, 6) starts(start), range(1, 6) stops(stop)
+  WHERE start < stop AND stop <= len(frequent.gram) AND stop - start + 1 < len(frequent.gram)),
+scored AS (
+  SELECT c.lang, array_to_string(c.gram, ' ') AS phrase, c.f AS a, head.f AS l, rest.f AS r, n,
+         (1000::HUGEINT * c.f * n // (head.f::HUGEINT * rest.f))::BIGINT AS score
+  FROM (SELECT *, unnest(range(1, len(gram))) AS cut FROM frequent ANTI JOIN absorbed USING (lang, gram, f)) c
+  JOIN frequent head ON head.lang = c.lang AND head.gram = c.gram[:cut]
+  JOIN frequent rest ON rest.lang = c.lang AND rest.gram = c.gram[cut + 1:]
+  JOIN totals ON totals.lang = c.lang
+  QUALIFY row_number() OVER (PARTITION BY c.lang, c.gram ORDER BY score, cut) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""

@@ -16,12 +16,17 @@ _BASE = 0x9E3779B97F4A7C15
 _UNSPACED = (0x3040, 0x9FFF)
 
 
+def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Texts without nulls in order, about ``size`` bytes at a time."""
+    chunk = np.cumsum(pc.binary_length(texts).to_numpy() + 1) // size
+    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(chunk)) + 1), len(texts)]):
+        yield texts[start:stop]
+
+
 def byte_chunks(texts: pa.Array) -> Iterator[list[bytes]]:
     """Whole texts in order, a few hundred kilobytes at a time, so that working memory stays small. Null is empty."""
-    raw = texts.cast(pa.large_binary()).fill_null(b"")
-    chunk = np.cumsum(pc.binary_length(raw).to_numpy() + 1) // _CHUNK_BYTES
-    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(chunk)) + 1), len(raw)]):
-        yield raw[start:stop].to_pylist()
+    for some in slices(texts.cast(pa.large_binary()).fill_null(b""), _CHUNK_BYTES):
+        yield some.to_pylist()
 
 
 def text_chunks(texts: pa.Array) -> Iterator[list[str]]:

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from scanlens.llm import queries
 from tests.llm.corpus import table_of
+from tests.llm.test_token_counts import library
 from tests.support import assert_rows, records, run_sql
 
 
@@ -14,6 +15,21 @@ def test_url_verdicts_equal_their_sql(spark, data_root):
     assert_rows(queries.url_verdicts(spark, folder), run_sql(folder, queries.URL_VERDICTS_SQL))
 
 
+def test_top_collocations_equal_their_sql(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    expected = run_sql(folder, queries.TOP_COLLOCATIONS_SQL)
+    assert expected.num_rows > 0
+    assert_rows(queries.top_collocations(spark, folder), expected)
+
+
+def test_token_counts_equal_those_of_the_library(spark, data_root):
+    expected = []
+    for row in pq.read_table(data_root / "sf0.01/documents.parquet").to_pylist():
+        tokens = len(library(queries.TOKENIZER_FILE)(row["text"]))
+        expected.append((row["doc_id"], len(row["text"].encode()), tokens, tokens > 2048))
+    assert_rows(queries.document_token_counts(spark, str(data_root / "sf0.01")).drop("n_splices"), expected)
+
+
 def test_base_license_phrases_are_all_reported(spark, data_root, tmp_path, capsys):
     texts = pq.read_table(data_root / "sf0.01/documents.parquet")["text"].to_pylist()
     texts += [
