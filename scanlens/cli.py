@@ -5,27 +5,29 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from scanlens.checks import DEFAULT_CATALOGUE, Catalogue
-from scanlens.operators import classify, findings, listings, paging, scanner, summaries
+from scanlens.operators import classify, findings, listings, paging, scanner, summaries, vetting
 from scanlens.operators.report import SECTIONS
-from scanlens.plans import imports, maintenance, refresh, reports, stripping, training
+from scanlens.operators.scope import InvalidScope
+from scanlens.plans import imports, maintenance, purging, refresh, reports, rule_library, stripping, training
 from scanlens.plans.assessment import STAGES, Assessment
 from scanlens.plans.workspace import Workspace
 from scanlens.queries import all_queries
 from scanlens.rules import InvalidRules
 from scanlens.session import build_session
 from scanlens.sinks.snapshots import Snapshot
-from scanlens.sources.estate import FILE_COLLECTIONS, Estate
+from scanlens.sources.estate import FILE_COLLECTIONS, RULE_TABLE, Estate
 from scanlens.sources.exports import EXPORT_FORMATS, audit_files
-from scanlens.sources.rule_files import load_rule_book
 from scanlens.sources.stores import Store
 from scanlens.sources.tables import SchemaMismatch
 from scanlens.streaming import monitors
+from scanlens.streaming.drop_watch import STATUS, DropFolderWatch
 from scanlens.streaming.feeds import watch
 from scanlens.streaming.inventory import follow_exports
 
@@ -58,6 +60,7 @@ _REPORT_OPTIONS = {
     "--sections": _some_of(SECTIONS),
     "--checks": {"type": _catalogue, "default": DEFAULT_CATALOGUE, "help": "JSON file with your own checks"},
 }
+_SCOPE = {"scope": {"nargs": "+", "help": "networks and ranges, such as 10.0.0.0/8 192.168.1.1-200"}}
 
 
 def _listing_options(view: listings.View) -> dict:
@@ -113,15 +116,33 @@ def _audit_files(workspace, _):
 
 @_command("check-rules")
 def _check_rules(workspace, _):
-    """Validate both rule files in use."""
-    rules = load_rule_book(workspace.estate.rule_files)
-    return f"{sum(1 for _ in rules.banner)} banner rules and {sum(1 for _ in rules.page)} page rules are valid."
+    """Check the rules in use: their format, and that every pattern is safe on pages of any size."""
+    rules = workspace.estate.rule_book()
+    return f"{len(rules.banner)} banner rules and {len(rules.page)} page rules are valid."
+
+
+@_command("save-rules")
+def _save_rules(workspace, _):
+    """Save the rules in use as a rule table, for --rule-table."""
+    return rule_library.save_rule_table(workspace)
+
+
+@_command(
+    "vet-rules",
+    {
+        "--min-agreeing": {"type": int, "default": vetting.MIN_AGREEING},
+        "--min-ratio": {"type": float, "default": vetting.MIN_RATIO, "help": "agreeing hosts per disagreeing one"},
+    },
+)
+def _vet_rules(workspace, args):
+    """Test the rules in use against the labelled hosts, and save those that prove right as a rule table."""
+    return rule_library.vet_library(workspace, args.min_agreeing, args.min_ratio)
 
 
 @_command("try-patterns", {"patterns": {"nargs": "+", "metavar": "PATTERN"}})
 def _try_patterns(workspace, args):
     """Show on which saved pages and lines some draft page-rule patterns match."""
-    return classify.try_patterns(workspace.estate.pages_to_search, args.patterns)
+    return classify.try_patterns(workspace.estate.page_sources, args.patterns)
 
 
 @_command("strip-guesses", {"--tags": {"nargs": "+", "default": stripping.GUESSED_TAGS}})
@@ -148,7 +169,35 @@ def _adopt(workspace, args):
     return maintenance.adoption_profile(maintenance.adopt_stores(workspace, inventory, captures))
 
 
-@_command("remainder", {"scope": {"nargs": "+", "help": "networks and ranges, such as 10.0.0.0/8 192.168.1.1-200"}})
+@_command("purge", _SCOPE)
+def _purge(workspace, args):
+    """Save the inventory, captures, pages and exports without some networks, and keep those out of later imports."""
+    return purging.purge_scope(workspace, args.scope)
+
+
+@_command(
+    "compare",
+    {
+        "--old-work": {"help": "the work folder of the old inventory, if it is another"},
+        "--old-version": {"type": int, "help": "by default the latest there, or the one before the new one here"},
+        "--new-version": {"type": int, "help": "by default the latest"},
+    },
+)
+def _compare(workspace, args):
+    """Save the hosts, services and findings that differ between two saved inventories."""
+    new, earlier = workspace.version(args.new_version), replace(workspace, folder=args.old_work or workspace.folder)
+    is_chosen = args.old_work or args.old_version is not None
+    old = earlier.version(args.old_version if is_chosen else max(new.version - 1, 0))
+    return reports.write_comparison(workspace.latest("comparison"), earlier.inventory(old), workspace.inventory(new))
+
+
+@_command("front-ends")
+def _front_ends(workspace, _):
+    """Write the review of the saved web pages, grouped by title."""
+    return reports.write_front_end_review(workspace)
+
+
+@_command("remainder", _SCOPE)
 def _remainder(workspace, args):
     """Write the address blocks of a scope in which no host is known yet."""
     return reports.write_remainder(workspace, args.scope)
@@ -294,10 +343,18 @@ def _train(workspace, args):
         "series": {"choices": list(_STREAMS)},
         "--interval": {"help": "such as '5 minutes'; without it the job stops once it has caught up"},
         "--files-per-batch": {"type": int, "default": 10_000},
+        "--move-to": {"help": "for the inventory: move imported exports from the drop folder to this one"},
     },
 )
 def _watch(workspace, args):
     """Keep a result current as input files arrive."""
+    if args.series == "inventory" and (args.move_to or workspace.estate.is_loose("scan_files")):
+        drop_watch = DropFolderWatch(workspace, args.files_per_batch, args.move_to)
+        if args.interval:
+            drop_watch.start(args.interval).awaitTermination()
+        elif not drop_watch.catch_up():
+            raise InvalidRules(workspace.latest(STATUS).notes["rule_errors"])
+        return workspace.latest()
     job, tables = _STREAMS[args.series]
     streams = [watch(workspace.estate, table, args.files_per_batch) for table in tables]
     job(workspace, *streams, interval=args.interval).awaitTermination()
@@ -323,6 +380,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--drop-folder", dest="scan_files", help="folder of .xml and .nessus exports")
     parser.add_argument("--pages", dest="page_sources", help="folder of saved web pages")
     parser.add_argument("--rules", dest="rule_files", help="folder with banner_rules.csv and page_rules.csv")
+    parser.add_argument("--rule-table", help="a saved rule table to use instead of the rule files")
     parser.add_argument("--input", **_pairs("TABLE=PATH", "read one table from another path"))
     parser.add_argument("--jdbc", **_pairs("OPTION=VALUE", "read the inventory from a database"))
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
@@ -354,11 +412,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("scanlens").setLevel(logging.INFO)
-    folders = {name: getattr(args, name) for name in FILE_COLLECTIONS if getattr(args, name)}
+    folders = {name: getattr(args, name) for name in (*FILE_COLLECTIONS, RULE_TABLE) if getattr(args, name)}
     estate = Estate(build_session(args.master), args.data, dict(args.input) | folders, dict(args.jdbc))
     try:
         _present(args.run(Workspace(estate, args.work), args), args)
-    except (InvalidRules, SchemaMismatch) as error:
+    except (InvalidRules, InvalidScope, SchemaMismatch) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -1,136 +1,180 @@
-"""POSIX basic regular expressions, with the usual GNU extensions, in Java's syntax.
+"""The page rules' pattern language: POSIX basic regular expressions with the usual GNU extensions.
 
-A translated pattern ignores ASCII case and never matches across a line feed. Classes are ASCII only.
+A pattern ignores ASCII case and never matches across a line feed. Classes are ASCII only.
 """
 
 import re
-from typing import NamedTuple
+from collections.abc import Iterable
+from dataclasses import dataclass
 
+_LAST_CODE_POINT = 0x10FFFF
+_MAX_REPEATS = 32767
+_MAX_NESTING = 40
+
+# The first and last character of each range of a class.
 _NAMED_CLASSES = {
-    "alnum": "0-9A-Za-z",
-    "alpha": "A-Za-z",
-    "blank": r" \t",
-    "cntrl": r"\x00-\x1f\x7f",
-    "digit": "0-9",
-    "graph": r"\x21-\x7e",
-    "lower": "a-z",
-    "print": r"\x20-\x7e",
-    "punct": r"\x21-\x2f\x3a-\x40\x5b-\x60\x7b-\x7e",
-    "space": r" \t-\r",
-    "upper": "A-Z",
-    "xdigit": "0-9A-Fa-f",
-}
-_SPECIAL = {
-    ".": ".",
-    r"\w": r"\w",
-    r"\W": r"[^\w\n]",
-    r"\s": r"[^\S\n]",
-    r"\S": r"\S",
-    r"\<": r"(?:(?<!\w)(?=\w))",
-    r"\>": r"(?:(?<=\w)(?!\w))",
-    r"\b": r"(?:(?<!\w)(?=\w)|(?<=\w)(?!\w))",
-    r"\B": r"(?:(?<=\w)(?=\w)|(?<!\w)(?!\w))",
+    "alnum": ["09", "AZ", "az"],
+    "alpha": ["AZ", "az"],
+    "blank": ["\t\t", "  "],
+    "cntrl": ["\x00\x1f", "\x7f\x7f"],
+    "digit": ["09"],
+    "graph": ["!~"],
+    "lower": ["az"],
+    "print": [" ~"],
+    "punct": ["!/", ":@", "[`", "{~"],
+    "space": ["\t\r", "  "],
+    "upper": ["AZ"],
+    "xdigit": ["09", "AF", "af"],
 }
-_MAX_REPEATS = 32767
 
 _TOKEN = re.compile(r"\[\^?+\]?+(?:\[([:.=]).+?\1\]|[^\]])*+\]|\\\{.*?\\\}|\\.|.", re.DOTALL)
 _MEMBER = re.compile(r"\[:(.*?):\]|(\[[.=].+?[.=]\]|.)(?:-(\[\..+?\.\]|.))?", re.DOTALL)
 
+Ranges = Iterable[tuple[int, int]]
+
+
+def _complement(ranges: Ranges) -> list[tuple[int, int]]:
+    gaps, start = [], 0
+    for low, high in [*sorted(ranges), (_LAST_CODE_POINT + 1,) * 2]:
+        if start < low:
+            gaps.append((start, low - 1))
+        start = max(start, high + 1)
+    return gaps
+
 
-class _Atom(NamedTuple):
-    """A piece of a pattern; ``literal`` is the ASCII character that it stands for, if any."""
+@dataclass(frozen=True)
+class Characters:
+    """One character out of some ``ranges`` of code points. ``literal`` is set if it was written as itself."""
 
-    regex: str
+    ranges: tuple[tuple[int, int], ...]
     literal: str = ""
-    fixed_length: bool = True
+
+    @classmethod
+    def of(cls, ends: Iterable[str], negated: bool = False, literal: str = "") -> "Characters":
+        """From the first and last character of each range: with both ASCII cases, and without the line feed."""
+        ranges = [(ord(first), ord(last)) for first, last in ends]
+        letters = (code for low, high in ranges for code in range(max(low, 65), min(high, 122) + 1))
+        ranges += [(code ^ 32, code ^ 32) for code in letters if chr(code).isalpha()]
+        return cls(tuple(_complement([*(ranges if negated else _complement(ranges)), (10, 10)])), literal)
+
+    def __contains__(self, code: int) -> bool:
+        return any(low <= code <= high for low, high in self.ranges)
+
+    def overlaps(self, other: "Characters") -> bool:
+        return any(low <= last and first <= high for low, high in self.ranges for first, last in other.ranges)
+
+
+@dataclass(frozen=True)
+class Anchor:
+    """A test of the place between two characters, such as ``^`` or ``\\<``."""
+
+    token: str
+
+
+@dataclass(frozen=True)
+class BackReference:
+    number: int
 
 
-def first_occurrence(regex: str) -> str:
-    """Skip to the first match of ``regex`` and never go back for another."""
-    return f"(?>.*?{regex})"
+@dataclass(frozen=True)
+class Group:
+    """Alternatives, each a sequence. The whole pattern is group 0."""
 
+    number: int
+    branches: tuple[tuple["Node", ...], ...]
 
-def _code_point(member: str) -> int:
+
+@dataclass(frozen=True)
+class Repeat:
+    """``most`` is None if there is no upper limit."""
+
+    item: "Node"
+    least: int
+    most: int | None
+
+
+Node = Characters | Anchor | BackReference | Group | Repeat
+
+ANY = Characters.of([], negated=True)
+WORD, NOT_WORD = (Characters.of([*_NAMED_CLASSES["alnum"], "__"], negated) for negated in (False, True))
+_SPECIAL = {
+    ".": ANY,
+    r"\w": WORD,
+    r"\W": NOT_WORD,
+    r"\s": Characters.of(_NAMED_CLASSES["space"]),
+    r"\S": Characters.of(_NAMED_CLASSES["space"], negated=True),
+    **{token: Anchor(token) for token in (r"\<", r"\>", r"\b", r"\B")},
+}
+_SHORT_COUNTS = {"*": (0, None), r"\+": (1, None), r"\?": (0, 1)}
+
+
+def _single(member: str) -> str:
     if len(member) not in (1, 5):
         raise ValueError(f"{member} is not a single character")
-    return ord(member[len(member) // 2])
+    return member[len(member) // 2]
 
 
-def _character_class(bracket: str) -> str:
-    negated, listed = bracket.startswith("[^"), ""
-    for name, low, high in _MEMBER.findall(bracket[2 if negated else 1 : -1]):
+def _bracket(token: str) -> Characters:
+    negated, ends = token.startswith("[^"), []
+    for name, low, high in _MEMBER.findall(token[2 if negated else 1 : -1]):
         if not low and name not in _NAMED_CLASSES:
             raise ValueError(f"there is no class [:{name}:]")
-        if high and _code_point(high) < _code_point(low):
+        if high and _single(high) < _single(low):
             raise ValueError("a range runs backwards")
-        listed += f"\\x{{{_code_point(low):x}}}-\\x{{{_code_point(high or low):x}}}" if low else _NAMED_CLASSES[name]
-    return f"[^{listed}\\n]" if negated else f"[{listed}&&[^\\n]]"
+        ends += [_single(low) + _single(high or low)] if low else _NAMED_CLASSES[name]
+    return Characters.of(ends, negated)
 
 
-def _interval(token: str) -> str:
+def _counts(token: str) -> tuple[int, int | None]:
     bounds = re.fullmatch(r"\\\{(?=[0-9,])([0-9]*)(,?)([0-9]*)\\\}", token)
     if not bounds or not int(bounds[1] or 0) <= int(bounds[3] or _MAX_REPEATS) <= _MAX_REPEATS:
         raise ValueError("a repeat count is malformed")
-    return f"{{{bounds[1] or 0}{bounds[2]}{bounds[3]}}}"
+    most = bounds[3] if bounds[2] else bounds[1]
+    return int(bounds[1] or 0), int(most) if most else None
 
 
-def _either(branches: list[list[_Atom]]) -> str:
-    return "|".join("".join(atom.regex for atom in branch) for branch in branches)
+def parts(node: Node) -> list[Node]:
+    """A node and everything within it, level by level."""
+    found, level = [], [node]
+    for _ in range(_MAX_NESTING):
+        found += level
+        in_groups = [item for it in level if isinstance(it, Group) for branch in it.branches for item in branch]
+        if not (level := in_groups + [it.item for it in level if isinstance(it, Repeat)]):
+            return found
+    raise ValueError(f"groups and repeats are nested over {_MAX_NESTING} deep")
 
 
-def _branches(pattern: str) -> list[list[_Atom]]:
-    """The pattern's alternatives, each a sequence of atoms."""
+def parse(pattern: str) -> Group:
+    """The structure of a pattern. Raises ``ValueError`` if it is malformed."""
+    if "\n" in pattern:
+        raise ValueError("no line holds a line feed")
     tokens = [match[0] for match in _TOKEN.finditer(pattern)]
     branches, enclosing, groups, closed = [[]], [], 0, set()
     for token, following in zip(tokens, [*tokens[1:], None]):
         branch = branches[-1]
-        can_repeat = branch and branch[-1].regex != "^"
         if token == r"\(":
             groups += 1
             enclosing.append((groups, branches))
             branches = [[]]
         elif token == r"\)" and enclosing:
-            group = _Atom(f"({_either(branches)})", fixed_length=False)
-            number, branches = enclosing.pop()
-            branches[-1].append(group)
+            inside, (number, branches) = branches, enclosing.pop()
+            branches[-1].append(Group(number, tuple(map(tuple, inside))))
             closed.add(f"\\{number}")
         elif token == r"\|":
             branches.append([])
-        elif can_repeat and (token in ("*", r"\+", r"\?") or token.startswith(r"\{")):
-            repeated = branch[-1].regex if branch[-1].fixed_length else f"(?:{branch[-1].regex})"
-            branch[-1] = _Atom(repeated + (_interval(token) if token.startswith(r"\{") else token[-1]), "", False)
+        elif (token in _SHORT_COUNTS or token.startswith(r"\{")) and branch and branch[-1] != Anchor("^"):
+            branch[-1] = Repeat(branch[-1], *(_SHORT_COUNTS.get(token) or _counts(token)))
         elif token in closed:
-            branch.append(_Atom(f"(?:{token})", fixed_length=False))
+            branch.append(BackReference(int(token[1])))
         elif re.match(r"\\[1-9){]|\\\Z|\[\Z", token):
             raise ValueError(f"{token} lacks what it belongs to")
         elif (token == "^" and not branch) or (token == "$" and following in (None, r"\)", r"\|")):
-            branch.append(_Atom(token))
+            branch.append(Anchor(token))
         elif token in _SPECIAL or token.startswith("["):
-            branch.append(_Atom(_SPECIAL.get(token) or _character_class(token)))
+            branch.append(_SPECIAL.get(token) or _bracket(token))
         else:
-            branch.append(_Atom(re.escape(token[-1]), token[-1] if token.isascii() else ""))
+            character = token[-1].lower() if token.isascii() else token[-1]
+            branch.append(Characters.of([character * 2], literal=character))
     if enclosing:
         raise ValueError("a group is not closed")
-    return branches
-
-
-def java_regex(pattern: str) -> tuple[str, str]:
-    """The pattern in Java's syntax, and ASCII text that every match must contain. Raises ``ValueError``."""
-    if "\n" in pattern:
-        raise ValueError("no line holds a line feed")
-    branches = _branches(pattern)
-    if len(branches) > 1:
-        return f"(?imd){_either(branches)}", ""
-    pieces, literal_runs = [[]], [""]
-    for atom in branches[0]:
-        if atom.regex == ".*":
-            pieces.append([])
-        else:
-            pieces[-1].append(atom)
-        literal_runs[-1:] = [literal_runs[-1] + atom.literal] if atom.literal else [literal_runs[-1], ""]
-    regex = _either(branches) if len(pieces) == 1 else "^"
-    for piece in pieces if len(pieces) > 1 else []:
-        # The first occurrence of a piece may not be the one that ends first, or the one that ends the line.
-        settled = piece is not pieces[-1] and all(atom.fixed_length for atom in piece)
-        regex += first_occurrence(_either([piece])) if settled else f".*?{_either([piece])}"
-    return f"(?imd){regex}", max(literal_runs, key=len)
+    return Group(0, tuple(map(tuple, branches)))

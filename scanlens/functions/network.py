@@ -11,7 +11,7 @@ _IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 _WHOLE_IPV4 = rf"\A{_IPV4}\z"
 _GROUP = "[0-9a-fA-F]{1,4}"
 _EXPANDED_IPV6 = rf"\A(?:{_GROUP}:){{6}}(?:{_GROUP}:{_GROUP}|{_IPV4})\z"
-_DOTTED_QUAD = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
+DOTTED_QUAD = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 _WEB_URL = r"(?i)\Ahttp(s?)://(?:[^/?#]*@)?(\[[^\]/?#]+\]|[^:/?#\[\]]+)(?::([0-9]*))?(?:[/?#]|\z)"
 
 
@@ -51,7 +51,17 @@ def subnet(address: Column | str) -> Column:
 
 def dotted_quads(text: Column | str) -> Column:
     """Everything in ``text`` that has the shape of an IPv4 address, from left to right."""
-    return F.regexp_extract_all(text, F.lit(_DOTTED_QUAD), 0)
+    return F.regexp_extract_all(text, F.lit(DOTTED_QUAD), 0)
+
+
+def named_addresses(file_name: Column | str = "file_name") -> Column:
+    """The addresses that a saved page came from. Only its own name tells them, not the names of its folders."""
+    return dotted_quads(F.substring_index(file_name, "/", -1))
+
+
+def url_scheme(url: Column | str) -> Column:
+    """``http`` or ``https``; null for other text."""
+    return F.lower(non_empty(F.regexp_extract(url, r"(?i)\A(https?)://", 1)))
 
 
 def url_host(url: Column | str) -> Column:

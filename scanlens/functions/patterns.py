@@ -7,11 +7,17 @@ Banners and pages come from the scanned hosts and can be long and repetitive. Be
 regular expressions therefore take the first occurrence of each piece and never go back for another.
 """
 
+import json
 import re
+import string
 from collections.abc import Sequence
 
-from scanlens.functions.basic_regex import first_occurrence, java_regex
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from scanlens.functions.automaton import accepts
 from scanlens.functions.literals import quote
+from scanlens.functions.matchers import AUTOMATON_TYPE, first_occurrence, matcher
 
 _LIKE_TOKEN = re.compile(r"\\.|.", re.DOTALL)
 
@@ -38,6 +44,25 @@ def like(column: str, pattern: str) -> str:
     return f"({cheap_test} AND {column} RLIKE {quote(whole_value)})"
 
 
+def like_parts(pattern: Column) -> dict[str, Column]:
+    """For ``like`` patterns in a column: the longest ``literal``, and the ``regex``, null if the literal is enough."""
+
+    def translated(token: Column) -> Column:
+        exact = F.concat(F.lit(r"\x{"), F.hex(F.ascii(F.right(token, F.lit(1)))), F.lit("}"))
+        return F.when(token == "%", ")(?>.*?").when(token == "_", ".").otherwise(exact)
+
+    def measured(run: Column) -> Column:
+        return F.struct(F.length(run), F.regexp_replace(run, r"(?s)\\(.)", "$1").alias("text"))
+
+    run = r"(?:[^%_\\]++|\\.?+)*+"
+    tokens = F.transform(F.regexp_extract_all(pattern, F.lit(f"(?s){_LIKE_TOKEN.pattern}"), 0), translated)
+    whole_value = F.concat(F.lit(r"(?s)\A(?>"), F.array_join(tokens, ""), F.lit(r"\z)"))
+    return {
+        "literal": F.array_max(F.transform(F.regexp_extract_all(pattern, F.lit(f"(?s){run}"), 0), measured))["text"],
+        "regex": F.when(~pattern.rlike(rf"(?s)\A%{run}%\z"), whole_value),
+    }
+
+
 def holds(column: str, pattern: str) -> str:
     """The pattern occurs anywhere in the value: ``%`` is any text and all else is literal."""
     return like(column, "%" + re.sub(r"[_\\]", r"\\\g<0>", pattern) + "%")
@@ -48,14 +73,43 @@ def search(columns: Sequence[str], text: str) -> str:
     return "(" + " OR ".join(like(f"lower({column})", f"%{text.lower()}%") for column in columns) + ")"
 
 
+def _ascii_lower(text: str) -> str:
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
+def _by_automaton(column: str, literals: str, automaton: str) -> str:
+    """Only the lines that hold one of the literals are gone through."""
+    likely = f"exists({literals}, wanted -> contains(lower(one_line), wanted))"
+    lines = rf"regexp_extract_all({column}, '(?md)^[^\n]*+', 0)"
+    return f"exists({lines}, one_line -> {likely} AND {accepts('one_line', automaton)})"
+
+
 def line_matches(column: str, lowered_column: str, pattern: str) -> str:
     """A POSIX basic regular expression is found within one line of the value, ignoring ASCII case.
 
-    Only LF ends a line. ``lowered_column`` holds the same value in lower case.
+    Only LF ends a line, and lines may have any length. ``lowered_column`` holds the same value in lower case.
     """
     try:
-        regex, required = java_regex(pattern)
+        way = matcher(pattern)
     except ValueError as error:
         raise ValueError(f"Cannot use the pattern {pattern!r}: {error}.") from None
-    cheap_test = f"contains({lowered_column}, {quote(required.lower())})" if required else f"{column} <> ''"
-    return f"({cheap_test} AND {column} RLIKE {quote(regex)})"
+    literals = [quote(literal) for literal in way.literals]
+    if way.automaton:
+        automaton = f"from_json({quote(json.dumps(way.automaton._asdict()))}, '{AUTOMATON_TYPE}')"
+        decisive = _by_automaton(column, f"array({', '.join(literals)})", automaton)
+    else:
+        decisive = f"{_ascii_lower(column) if way.refers_back else column} RLIKE {quote(way.regex)}"
+    if len(literals) > 1:
+        cheap_test = f"exists(array({', '.join(literals)}), wanted -> contains({lowered_column}, wanted))"
+    else:
+        cheap_test = f"contains({lowered_column}, {literals[0]})" if way.literals[0] else f"{column} <> ''"
+    return f"({cheap_test} AND {decisive})"
+
+
+def found_by(column: str, way: str) -> str:
+    """As ``line_matches``, for the ``Matcher`` that the struct ``way`` holds in each row."""
+    return f"""CASE
+        WHEN {column} = '' THEN false
+        WHEN {way}.regex IS NULL THEN {_by_automaton(column, f"{way}.literals", f"{way}.automaton")}
+        ELSE IF({way}.refers_back, {_ascii_lower(column)}, {column}) RLIKE {way}.regex
+    END"""

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from scanlens.checks import CRITICAL_PLUGIN_IDS
 from scanlens.inventory import Inventory
 from scanlens.models.features import (
-    IS_LABELLED,
     SPLIT_BY_ID,
     TOKEN_CODES,
     hashed,
@@ -22,6 +21,7 @@ from scanlens.models.features import (
 from scanlens.operators.findings import findings_of_plugins
 from scanlens.operators.joins import hot_keys, join_summary, salted_join
 from scanlens.operators.summaries import findings_per_host
+from scanlens.schemas import IS_LABELLED
 from scanlens.storage import write_scratch_table
 
 # Added to every count of a token under a label. It is small, so that a label with a few hosts can still win.

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from scanlens.schemas import UNKNOWN_OS
 
-# Conditions on a row of hosts.
-IS_LABELLED = "coalesce(os_name <> '' AND os_name NOT RLIKE '(?i)unknown', false)"
+# A condition on a row of hosts.
 IS_UNCLASSIFIED = f"os_name = '{UNKNOWN_OS}'"
 
 # Every fifth host is kept out of training, to measure a model on.

@@ -9,10 +9,11 @@ score, however many traits each of them gives.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlens.functions.network import dotted_quads, subnet
-from scanlens.models.features import IS_LABELLED, open_services
+from scanlens.functions.network import named_addresses, subnet
+from scanlens.models.features import open_services
 from scanlens.operators.joins import join_summary
 from scanlens.operators.partitioning import spread
+from scanlens.schemas import IS_LABELLED
 from scanlens.storage import write_scratch_table
 
 # How many peers' worth of weight the estate-wide rate has in a peer group.
@@ -35,7 +36,7 @@ def _service_traits(placed: DataFrame, services: DataFrame) -> DataFrame:
 def _page_traits(sites: DataFrame, pages: DataFrame) -> DataFrame:
     return (
         spread(pages)
-        .select(F.explode(dotted_quads("file_name")).alias("address"), "body")
+        .select(F.explode(named_addresses()).alias("address"), "body")
         .select("address", F.explode(_words("body")).alias("word"))
         .distinct()
         .join(sites, "address")

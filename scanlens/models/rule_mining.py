@@ -7,7 +7,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlens.models.features import IS_LABELLED, IS_UNCLASSIFIED, open_port_sets, open_services
+from scanlens.models.features import IS_UNCLASSIFIED, open_port_sets, open_services
+from scanlens.schemas import IS_LABELLED
 from scanlens.storage import materialize
 
 

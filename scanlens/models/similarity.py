@@ -12,8 +12,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlens.models.features import IS_LABELLED, IS_UNCLASSIFIED, open_port_sets
+from scanlens.models.features import IS_UNCLASSIFIED, open_port_sets
 from scanlens.operators.joins import hot_keys, join_summary, salted_join
+from scanlens.schemas import IS_LABELLED
 from scanlens.session import together
 from scanlens.storage import write_scratch_table
 

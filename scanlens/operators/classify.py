@@ -1,25 +1,23 @@
 """Label hosts by ordered rules.
 
-A thousand rules at a time are tested in one pass over the services or pages. A match carries its rule's
-guard and new values. Each host's matches, at most one per rule, are then folded in rule order, because a
-guard sees the label that the earlier rules have left.
+Services and pages are read once, however many rules there are: a short list is tested in one projection, and a
+library is joined through ``rule_index``. A match carries its rule's guard and new values. Each host's matches, at
+most one per rule, are then folded in rule order, because a guard sees the label that the earlier rules have left.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from itertools import batched
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlens.functions.literals import constant, constant_table
-from scanlens.functions.network import dotted_quads
+from scanlens.functions.network import named_addresses
 from scanlens.functions.patterns import line_matches
-from scanlens.operators.joins import join_summary, union_all
+from scanlens.operators.joins import join_summary
 from scanlens.operators.partitioning import spread
-from scanlens.rules import BannerRule, InvalidRules, PageRule
-from scanlens.storage import write_scratch_table
-
-RULES_PER_PASS = 1000
+from scanlens.operators.rule_index import passed_tests
+from scanlens.rules import INLINE_RULES, BannerRule, InvalidRules, PageRule, RuleClass, Rules, RuleTable
+from scanlens.schemas import UNKNOWN_OS
 
 # What hosts.comments says after a rule of each kind has fired.
 BANNER_MARKER = "banner-rule"
@@ -29,46 +27,49 @@ _LABELS = ("os_name", "os_flavor", "purpose")
 _SETTABLE = (*_LABELS, "info")
 _EFFECT = ("guard", *_SETTABLE)
 
-Rules = Iterable[BannerRule] | Iterable[PageRule]
-
-
-def _per_group(rules: Rules, evaluate: Callable[[Rules], DataFrame]) -> DataFrame:
-    """The rows that ``evaluate`` gives for each group of rules. Saving those of a full group frees its plan."""
-    results = []
-    for group in batched(rules, RULES_PER_PASS):
-        rows = evaluate(group)
-        results.append(write_scratch_table(rows) if len(group) == RULES_PER_PASS and not rows.isStreaming else rows)
-    return union_all(results or [evaluate(())])
-
 
 def _effects(rules: Rules) -> Column:
     effects = [{"rule_no": rule.rule_no, **{name: getattr(rule, name) or None for name in _EFFECT}} for rule in rules]
     return constant(effects, "array<struct<rule_no int, " + ", ".join(f"{name} string" for name in _EFFECT) + ">>")
 
 
-def _matches(rows: DataFrame, key: str, rules: Rules) -> DataFrame:
+def _joined_matches(rows: DataFrame, key: str, rules: RuleTable) -> DataFrame:
+    guard = f"coalesce(prev_os_name, IF(only_unknown, '{UNKNOWN_OS}', NULL)) AS guard"
+    effects = rules.rows.selectExpr("test", f"struct(rule_no, {guard}, {', '.join(_SETTABLE)}) AS rule")
+    return passed_tests(rows, key, rules).join(effects, "test").select(key, "rule")
+
+
+def _matches(rows: DataFrame, key: str, rules: Rules, rule_class: RuleClass) -> DataFrame:
     """``key`` and ``rule``, a struct of its number, guard and new values, for every row and rule that it matches."""
+    if isinstance(rules, RuleTable) or len(rules) > INLINE_RULES:
+        return _joined_matches(rows, key, RuleTable.of(rows.sparkSession, rules, rule_class))
+    # array_compact keeps the tests out of whole-stage code generation. There they would form one method
+    # too large for the JVM to compile, and run five times slower.
+    tests = ", ".join(f"IF({rule.condition()}, {place}, NULL)" for place, rule in enumerate(rules))
+    matched = rows.selectExpr(key, f"explode(array_compact(CAST(array({tests}) AS array<int>))) AS place")
+    return matched.select(key, _effects(rules)[F.col("place")].alias("rule"))
+
+
+def tested_services(services: DataFrame) -> DataFrame:
+    """What banner rules look at."""
+    return spread(services.select("host_id", "port", "name", "info"))
 
-    def evaluate(group: Rules) -> DataFrame:
-        # array_compact keeps the tests out of whole-stage code generation. There they would form one method
-        # too large for the JVM to compile, and run five times slower.
-        tests = ", ".join(f"IF({rule.condition()}, {place}, NULL)" for place, rule in enumerate(group))
-        matched = rows.selectExpr(key, f"explode(array_compact(CAST(array({tests}) AS array<int>))) AS place")
-        return matched.select(key, _effects(group)[F.col("place")].alias("rule"))
 
-    return _per_group(rules, evaluate)
+def tested_pages(pages: DataFrame) -> DataFrame:
+    """What page rules look at: the pages that name an address, also ``lowered``."""
+    addressed = pages.select("file_name", "body").where(F.size(named_addresses()) > 0)
+    return spread(addressed).withColumn("lowered", F.lower("body"))
 
 
-def banner_matches(services: DataFrame, rules: Iterable[BannerRule]) -> DataFrame:
-    """``host_id`` and ``rule`` for every service and rule that it matches, in any state."""
-    return _matches(spread(services.select("host_id", "port", "name", "info")), "host_id", rules)
+def banner_matches(services: DataFrame, rules: Rules) -> DataFrame:
+    """``host_id`` and ``rule`` for every service and rule that it matches, in any state. Rows may repeat."""
+    return _matches(tested_services(services), "host_id", rules, BannerRule)
 
 
-def page_matches(pages: DataFrame, rules: Iterable[PageRule]) -> DataFrame:
-    """``address`` and ``rule`` for every page, address in its file name and rule that it matches."""
-    addressed = pages.select(dotted_quads("file_name").alias("addresses"), "body").where("size(addresses) > 0")
-    matches = _matches(spread(addressed).withColumn("lowered", F.lower("body")), "addresses", rules)
-    return matches.selectExpr("explode(addresses) AS address", "rule")
+def page_matches(pages: DataFrame, rules: Rules) -> DataFrame:
+    """``file_name``, ``address`` and ``rule`` for every page, address in its name and rule that it matches."""
+    matches = _matches(tested_pages(pages), "file_name", rules, PageRule)
+    return matches.select("file_name", F.explode(named_addresses()).alias("address"), "rule")
 
 
 def try_patterns(pages: DataFrame, patterns: Sequence[str]) -> DataFrame:
@@ -118,12 +119,12 @@ def _apply(matched_hosts: DataFrame, marker: str) -> DataFrame:
     return folded.withColumns(changes).drop("effects", "outcome")
 
 
-def _with_banner_matches(hosts: DataFrame, services: DataFrame, rules: Iterable[BannerRule]) -> DataFrame:
+def _with_banner_matches(hosts: DataFrame, services: DataFrame, rules: Rules) -> DataFrame:
     matched = matched_rules(banner_matches(services, rules), "host_id")
     return hosts.join(matched.withColumnRenamed("host_id", "id"), "id", "left")
 
 
-def classify_by_banner(hosts: DataFrame, services: DataFrame, rules: Iterable[BannerRule]) -> DataFrame:
+def classify_by_banner(hosts: DataFrame, services: DataFrame, rules: Rules) -> DataFrame:
     """The hosts after one pass of the banner rules."""
     return _apply(_with_banner_matches(hosts, services, rules), BANNER_MARKER).drop("matched", "fired")
 
@@ -149,28 +150,26 @@ def _usage(applied: DataFrame, rules: Rules) -> DataFrame:
             F.expr("count_if(array_max(fired) = rule_no) AS decided"),
         )
     )
-
-    def listed(group: Rules) -> DataFrame:
-        names = [{"rule_no": rule.rule_no, "os_name": rule.os_name} for rule in group]
-        return constant_table(applied.sparkSession, names, "rule_no int, os_name string")
-
-    return _per_group(rules, listed).join(counts, "rule_no", "left").fillna(0)
+    if isinstance(rules, RuleTable):
+        listed = rules.rows.select("rule_no", "os_name")
+    else:
+        names = [{"rule_no": rule.rule_no, "os_name": rule.os_name} for rule in rules]
+        listed = constant_table(applied.sparkSession, names, "rule_no int, os_name string")
+    return listed.join(counts, "rule_no", "left").fillna(0)
 
 
-def banner_rule_usage(hosts: DataFrame, services: DataFrame, rules: Iterable[BannerRule]) -> DataFrame:
+def banner_rule_usage(hosts: DataFrame, services: DataFrame, rules: Rules) -> DataFrame:
     """Per rule, the hosts it ``matched``, those where it also ``fired``, and those where it fired last."""
     return _usage(_apply(_with_banner_matches(hosts, services, rules), BANNER_MARKER), rules)
 
 
-def page_rule_usage(hosts: DataFrame, pages: DataFrame, rules: Iterable[PageRule]) -> DataFrame:
+def page_rule_usage(hosts: DataFrame, pages: DataFrame, rules: Rules) -> DataFrame:
     """As ``banner_rule_usage``, for page rules."""
     matched = matched_rules(page_matches(pages, rules), "address")
     return _usage(_apply(join_summary(hosts, matched, ["address"]), PAGE_MARKER), rules)
 
 
-def rule_change_impact(
-    hosts: DataFrame, services: DataFrame, old: Iterable[BannerRule], new: Iterable[BannerRule]
-) -> DataFrame:
+def rule_change_impact(hosts: DataFrame, services: DataFrame, old: Rules, new: Rules) -> DataFrame:
     """The hosts that two lists of banner rules label differently, with both outcomes."""
     for version, rules in (("old", old), ("new", new)):
         hosts = (
@@ -183,9 +182,7 @@ def rule_change_impact(
     return hosts.where(f"NOT ({same})").selectExpr("id AS host_id", "address", *outcomes)
 
 
-def classify_until_stable(
-    hosts: DataFrame, services: DataFrame, rules: Iterable[BannerRule], max_passes: int = 10
-) -> DataFrame:
+def classify_until_stable(hosts: DataFrame, services: DataFrame, rules: Rules, max_passes: int = 10) -> DataFrame:
     """Repeat the banner rules until labels settle, and count the passes that changed each host.
 
     Hosts do not influence each other, so all passes run inside one row, without a shuffle between them.

@@ -7,7 +7,7 @@ collected and turned into an offset.
 from collections import Counter
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlens.functions.literals import constant_table
@@ -15,6 +15,7 @@ from scanlens.storage import materialize, write_scratch_table
 
 # Up to so many offsets, about 10 MB, are broadcast.
 _BROADCAST_STRETCHES = 100_000
+_NUMBERS_PER_BLOCK = 4096
 
 
 def _number_stretches(
@@ -61,3 +62,15 @@ def with_row_numbers(rows: DataFrame) -> DataFrame:
     The rows are saved by column, so each of many later steps reads only what it needs.
     """
     return _number_stretches(rows, F.lit(""), "row_no", restart=False, save=write_scratch_table)
+
+
+def renumbered(rows: DataFrame, group: str, number: str) -> DataFrame:
+    """Add ``position``, which closes the gaps in the distinct values of ``number`` within each ``group``.
+
+    Rows are ranked within blocks of numbers, so one task sees only the block sizes of a large group.
+    """
+    blocked, key = rows.withColumn("_block", F.expr(f"{number} DIV {_NUMBERS_PER_BLOCK}")), [group, "_block"]
+    earlier = F.sum("count").over(Window.partitionBy(group).orderBy("_block")) - F.col("count")
+    offsets = blocked.groupBy(*key).count().select(*key, earlier.alias("_earlier"))
+    position = F.col("_earlier") + F.row_number().over(Window.partitionBy(*key).orderBy(number))
+    return blocked.join(offsets, key).select(*rows.columns, position.alias("position"))

@@ -26,3 +26,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row. A large one is left as it is."""
     cores = idle_cores(rows)
     return rows.repartition(cores) if cores else rows
+
+
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all shuffle partitions, where they stay apart: each is small, but stands for much work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -10,7 +10,7 @@ from scanlens.checks import DEFAULT_CATALOGUE, Catalogue
 from scanlens.functions.network import address_order
 from scanlens.functions.text import single_line
 from scanlens.inventory import Inventory
-from scanlens.operators import coverage, listings, report, scanner, scope, web
+from scanlens.operators import comparison, coverage, front_ends, listings, report, scanner, scope, web
 from scanlens.plans.workspace import Workspace
 from scanlens.session import together
 from scanlens.sinks import csv_export
@@ -19,6 +19,7 @@ from scanlens.sinks.text import with_tie_breaker, write_lines
 from scanlens.sources import rule_files
 from scanlens.sources.nmap import scan_targets
 from scanlens.sources.scanner_docs import invalid_documents
+from scanlens.storage import scratch_scope, write_scratch_table
 
 logger = logging.getLogger(__name__)
 
@@ -72,6 +73,25 @@ def curate_web_captures(target: Snapshot, captures: DataFrame) -> Snapshot:
     return draft.commit()
 
 
+@scratch_scope()
+def write_front_end_review(workspace: Workspace) -> Snapshot:
+    """Publish the table ``pages`` and the ``report`` as text: every saved page under its title, largest group first."""
+    estate, draft = workspace.current_estate(), workspace.latest("front_ends").draft()
+    described = front_ends.describe_pages(estate.page_sources, estate.table("web_results"), estate.hosts)
+    pages = draft.write("pages", front_ends.with_title_groups(write_scratch_table(described)))
+    order = [F.desc("group_pages"), "title_group", F.asc_nulls_first("file_name")]
+    write_lines(front_ends.review_lines(pages), single_line("line"), draft.folder("report"), order)
+    return draft.commit()
+
+
+def write_comparison(target: Snapshot, old: Inventory, new: Inventory) -> Snapshot:
+    """Publish the table ``differences`` between two inventories, which are only read, and its ``summary``."""
+    draft = target.draft()
+    differences = draft.write("differences", comparison.differences(old, new))
+    draft.write("summary", differences.groupBy("entity", "change", "field").count())
+    return draft.commit()
+
+
 def export_csv(workspace: Workspace, table: str) -> str:
     """Export the current ``hosts``, ``services`` or ``vulns`` in address order, and return the folder."""
     saved = workspace.latest()

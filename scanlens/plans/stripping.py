@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanlens.operators.numbering import renumbered
 from scanlens.plans.workspace import Workspace
 from scanlens.session import together
+from scanlens.sinks.exports import framed
+from scanlens.sinks.files import stored_name, write_named_files
 from scanlens.sinks.snapshots import Snapshot
-from scanlens.sinks.text import is_writable_name, write_named_files
 from scanlens.sources import nessus
 from scanlens.sources.estate import Estate
 from scanlens.sources.xml_records import FILE_KEY, quarantined_rows
@@ -17,41 +19,29 @@ from scanlens.storage import write_scratch_table
 
 GUESSED_TAGS = ("host-fqdn", "operating-system")
 
-_HEAD = f'<?xml version="1.0" encoding="UTF-8"?>\n<{nessus.NESSUS.root_tag}>\n<Report name="stripped">'
-_TAIL = f"</Report>\n</{nessus.NESSUS.root_tag}>"
-
 
 def _stripped_records(files: DataFrame, tags: Sequence[str]) -> DataFrame:
     """Each usable host record's new ``text``, and the ``problem`` and ``fragment`` of all other pieces."""
-    fault = F.when(F.isnull("address"), "no_address").when(~is_writable_name(), "bad_file_name")
-    records = nessus.read_hosts(files).withColumn("problem", F.coalesce("problem", fault))
+    problem = F.coalesce("problem", F.when(F.isnull("address"), "no_address"))
+    records = nessus.read_hosts(files).withColumn("problem", problem)
     stripped = F.when(F.isnull("problem"), nessus.without_properties(F.col("fragment"), tags))
     unusable = F.expr("nvl2(problem, fragment, NULL) AS fragment")
     return records.select(*FILE_KEY, "record_no", "problem", unusable, F.inline(F.array(stripped)))
 
 
-def _framed(records: DataFrame) -> DataFrame:
-    """The records, and for each file an opening that sorts before them and an end that sorts after them."""
-    frame = F.stack(*map(F.lit, [2, 0, _HEAD, 2**31 - 1, _TAIL])).alias("record_no", "text")
-    frames = records.select(*FILE_KEY).distinct().select("*", frame)
-    return records.select(*frames.columns).union(frames)
-
-
 def strip_guesses(workspace: Workspace, tags: Sequence[str] = GUESSED_TAGS) -> Snapshot:
     """Publish the folder ``copies``, which an import can read, and the tables ``removals`` and ``quarantine``.
 
-    Each ``.nessus`` file with a usable host record gets a well-formed copy of the same name and time. It holds
-    those records in order, letter for letter, except for the host properties with one of the names ``tags``.
+    Each ``.nessus`` file with a usable host record gets a well-formed copy of the same time, under its
+    ``stored_name``. It holds those records in order, letter for letter, except for the host properties with one of
+    the names ``tags``.
     """
-    draft = workspace.latest("stripped").draft()
-    records = write_scratch_table(_stripped_records(workspace.estate.scan_files, tags))
+    draft, files = workspace.latest("stripped").draft(), workspace.estate.scan_files.where(nessus.NESSUS.owns_file())
+    records = write_scratch_table(_stripped_records(files, tags))
     copied = records.where("problem IS NULL")
-    position = F.row_number().over(Window.partitionBy("file_name").orderBy("record_no")).cast("bigint")
-    tables = {
-        "removals": copied.select("file_name", position.alias("position"), "removed"),
-        "quarantine": quarantined_rows(records),
-    }
-    write_copies = partial(write_named_files, _framed(copied), "text", "record_no", draft.folder("copies"))
+    removals = renumbered(copied.select("file_name", "record_no", "removed"), "file_name", "record_no")
+    tables = {"removals": removals.drop("record_no"), "quarantine": quarantined_rows(records)}
+    write_copies = partial(write_named_files, framed(copied, files), "text", draft.folder("copies"), "place")
     together(workspace.spark, write_copies, partial(draft.write_all, tables))
     return draft.commit()
 
@@ -59,11 +49,11 @@ def strip_guesses(workspace: Workspace, tags: Sequence[str] = GUESSED_TAGS) -> S
 def describe_copies(stripped: Snapshot) -> DataFrame:
     """One row per host record as read back from the copies, with the number of properties that it has and lost."""
     copies = Estate(stripped.spark, locations={"scan_files": stripped.folder("copies")}).scan_files
-    described = ["file_name", "position", "address", "hostname", "mac", "os_name"]
+    described = ["position", "address", "hostname", "mac", "os_name"]
     return (
         nessus.read_hosts(copies)
-        .withColumn("position", F.col("record_no").cast("bigint"))
-        .select(*described, *nessus.element_counts(F.col("fragment")))
-        .join(stripped.table("removals"), ["file_name", "position"])
-        .select(*described, "tags", "removed", "items")
+        .withColumns({"position": F.col("record_no").cast("bigint"), "copy": F.col("file_name")})
+        .select("copy", *described, *nessus.element_counts(F.col("fragment")))
+        .join(stripped.table("removals").withColumn("copy", stored_name()), ["copy", "position"])
+        .select("file_name", *described, "tags", "removed", "items")
     )

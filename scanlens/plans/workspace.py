@@ -45,6 +45,13 @@ class Workspace:
     def latest(self, series: str = "inventory") -> Snapshot:
         return Snapshot.latest(self.spark, f"{self.folder}/{series}")
 
+    def version(self, number: int | None) -> Snapshot:
+        """A version of the inventory: by default the latest, and for 0 the estate's own tables."""
+        if number is None:
+            return self.latest()
+        root = f"{self.folder}/inventory"
+        return Snapshot.at(self.spark, root, number) if number else Snapshot(self.spark, root)
+
     def table(self, name: str, saved: Snapshot) -> DataFrame:
         """An inventory table as of the snapshot ``saved``."""
         return saved.table(name).selectExpr(*column_types(name)) if name in saved else self.estate.table(name)
@@ -57,11 +64,13 @@ class Workspace:
     def current_estate(self) -> Estate:
         """The estate with the latest saved tables in place of its own, for queries on what jobs have saved.
 
-        Web captures for which the estate names a path are newer than adopted ones, and stay.
+        Web captures, pages and exports for which the estate names a path are newer than saved ones, and stay.
         """
         saved = self.latest()
-        names = [*INVENTORY_TABLES, *([] if self.estate.names_location_of("web_results") else ["web_results"])]
-        return self.estate.with_tables({name: partial(self.table, name, saved) for name in names if name in saved})
+        unnamed = {name for name in saved.outputs if not self.estate.names_location_of(name)}
+        estate = self.estate.relocated({name: saved.folder(name) for name in unnamed & {"scan_files", "page_sources"}})
+        names = [*INVENTORY_TABLES, *unnamed & {"web_results"}]
+        return estate.with_tables({name: partial(self.table, name, saved) for name in names if name in saved})
 
     def buckets(
         self, saved: Snapshot, tables: Sequence[str], changes: DataFrame, contents: Iterable[DataFrame] | None = None

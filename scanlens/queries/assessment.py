@@ -141,3 +141,34 @@ SELECT address, e.port, count(c.id) AS attempts
 FROM endpoints e LEFT JOIN captures c ON c.host = lower(e.address) AND c.port = e.port
 GROUP BY ALL HAVING count(*) FILTER (response_code <> 400) = 0
 """
+
+
+def web_frontend_report(spark: SparkSession, data: Data) -> DataFrame:
+    """Write the review of the saved web pages, and return each with its title, status, host label and title group."""
+    return reports.write_front_end_review(Workspace.scratch(spark, data, "pages")).table("pages").drop("title_group")
+
+
+WEB_FRONTEND_REPORT_SQL = rf"""
+WITH named AS (
+    SELECT file_name, regexp_extract(file_name, '^(https?)\.((?:\d{{1,3}}\.){{3}}\d{{1,3}})\.(\d{{1,5}})\.',
+        ['scheme', 'address', 'port']) AS part,
+        regexp_extract(body, '(?is)<title(?:[\s\v][^>]*)?>(.*?)</title>', 1) AS text
+    FROM page_sources
+), titled AS (
+    SELECT file_name, nullif(part.scheme, '') AS scheme, nullif(part.address, '') AS address,
+        try_cast(part.port AS INT) AS port, nullif(trim(regexp_replace(text, '[\s\v]+', ' ', 'g'), ' '), '') AS title
+    FROM named
+), front_pages AS (
+    SELECT *, regexp_extract(lower(url), '^(https?)://(?:[^/?#]*@)?([^:/?#]+)(?::(\d*))?(?:[/?#]|$)',
+        ['scheme', 'host', 'port']) AS part
+    FROM web_results WHERE capture_round = 1
+)
+SELECT t.*,
+    (SELECT response_code FROM front_pages WHERE part.scheme = t.scheme AND part.host = t.address
+        AND t.port = IF(part.port = '', IF(part.scheme = 'http', 80, 443), try_cast(part.port AS INT))
+     ORDER BY captured_at DESC NULLS LAST, id DESC LIMIT 1) AS response_code,
+    (SELECT os_name FROM hosts h WHERE h.address = t.address ORDER BY id LIMIT 1) AS os_name,
+    count(*) OVER same_title AS group_pages, count(DISTINCT address) OVER same_title AS group_addresses
+FROM titled t
+WINDOW same_title AS (PARTITION BY {ascii_lower("title")})
+"""

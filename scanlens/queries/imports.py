@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from scanlens.operators import history, merge, summaries
 from scanlens.operators.joins import union_all
 from scanlens.operators.listings import finding_references
-from scanlens.plans import stripping
+from scanlens.plans import purging, stripping
 from scanlens.plans.imports import import_exports, import_files, imported_inventory, save_parsed
 from scanlens.plans.merging import trial_merge
 from scanlens.plans.refresh import Refresher
-from scanlens.plans.reports import write_target_lists
+from scanlens.plans.reports import write_comparison, write_target_lists
 from scanlens.plans.workspace import Workspace
 from scanlens.queries import overview
 from scanlens.sources.estate import Data, Estate
@@ -23,6 +23,8 @@ from scanlens.sources.nessus import NESSUS, parse_items
 from scanlens.sources.nmap import NMAP, parse_ports
 from scanlens.sources.xml_records import quarantined_rows, usable_rows
 
+RETIRED_NETWORKS = ("10.0.0.0/17", "100.64.0.0/10")
+
 
 def audit_scan_files(spark: SparkSession, data: Data) -> DataFrame:
     """Which dropped files are ignored, empty, broken or copies of others."""
@@ -122,6 +124,22 @@ def query_saved_inventory(spark: SparkSession, data: Data, split_at: str = "2025
     return union_all(answers)
 
 
+def compare_inventories(spark: SparkSession, data: Data, retest_from: str = "2025-04-01T00:00Z") -> DataFrame:
+    """Save the inventory before and after the exports of a retest, and list what was added, removed or changed."""
+    workspace = Workspace.scratch(spark, data, "retest")
+    refresher, dropped = Refresher(workspace.estate), workspace.estate.dropped_files
+    is_retest = F.col("modified_at") >= datetime.fromisoformat(retest_from)
+    old = import_files(workspace, dropped.where(~is_retest), refresher, even_without_files=True)
+    new = import_files(workspace, dropped.where(is_retest), refresher)
+    return write_comparison(workspace.latest("comparison"), *map(workspace.inventory, (old, new))).table("differences")
+
+
+def purge_scope(spark: SparkSession, data: Data, scope: Sequence[str] = RETIRED_NETWORKS) -> DataFrame:
+    """Save the inventory, captures, pages and exports without some networks, and count what each item lost."""
+    workspace = Workspace.scratch(spark, data, "purged")
+    return purging.purge_report(workspace, purging.purge_scope(workspace, scope))
+
+
 def strip_scanner_guesses(
     spark: SparkSession, data: Data, tags: Sequence[str] = stripping.GUESSED_TAGS
 ) -> DataFrame:

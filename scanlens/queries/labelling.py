@@ -153,7 +153,7 @@ def _usage_sql(labelled: str, matches: str, rules: str) -> str:
 def match_banner_rules(spark: SparkSession, data: Data) -> DataFrame:
     """Which banner rules match each host's services."""
     estate = Estate.of(spark, data)
-    matches = classify.banner_matches(estate.services, load_rules(estate.rule_files, BANNER_RULES))
+    matches = classify.banner_matches(estate.services, estate.rules(BANNER_RULES))
     return matches.select("host_id", "rule.rule_no").distinct()
 
 
@@ -163,7 +163,7 @@ MATCH_BANNER_RULES_SQL = _banner_matches_sql(_banner_rules_sql())
 def classify_by_banner(spark: SparkSession, data: Data) -> DataFrame:
     """Every host's labels after the banner rules were applied in file order."""
     estate = Estate.of(spark, data)
-    labelled = classify.classify_by_banner(estate.hosts, estate.services, load_rules(estate.rule_files, BANNER_RULES))
+    labelled = classify.classify_by_banner(estate.hosts, estate.services, estate.rules(BANNER_RULES))
     return labelled.selectExpr("id AS host_id", "os_name", "os_flavor", "purpose", "comments")
 
 
@@ -173,7 +173,7 @@ CLASSIFY_BY_BANNER_SQL = f"SELECT id AS host_id, os_name, os_flavor, purpose, co
 def banner_rule_usage(spark: SparkSession, data: Data) -> DataFrame:
     """Which banner rules never match, are blocked by their guard or get overwritten."""
     estate = Estate.of(spark, data)
-    return classify.banner_rule_usage(estate.hosts, estate.services, load_rules(estate.rule_files, BANNER_RULES))
+    return classify.banner_rule_usage(estate.hosts, estate.services, estate.rules(BANNER_RULES))
 
 
 BANNER_RULE_USAGE_SQL = _usage_sql(labelled_by_banner_sql(), MATCH_BANNER_RULES_SQL, _banner_rules_sql())
@@ -184,7 +184,7 @@ def banner_rule_change_impact(
 ) -> DataFrame:
     """The hosts that a proposed banner rule file would label differently from the one in use."""
     estate = Estate.of(spark, data)
-    in_use, proposed = (load_rules(estate.rule_files, BANNER_RULES, name) for name in (None, proposed_file))
+    in_use, proposed = estate.rules(BANNER_RULES), load_rules(estate.rule_files, BANNER_RULES, proposed_file)
     return classify.rule_change_impact(estate.hosts, estate.services, in_use, proposed)
 
 
@@ -199,7 +199,7 @@ WHERE (a.os_name, a.os_flavor, a.purpose) IS DISTINCT FROM (b.os_name, b.os_flav
 def reclassify_until_stable(spark: SparkSession, data: Data) -> DataFrame:
     """Every host's labels once repeated passes of the banner rules have settled."""
     estate = Estate.of(spark, data)
-    return classify.classify_until_stable(estate.hosts, estate.services, load_rules(estate.rule_files, BANNER_RULES))
+    return classify.classify_until_stable(estate.hosts, estate.services, estate.rules(BANNER_RULES))
 
 
 def read_page_sources(spark: SparkSession, data: Data) -> DataFrame:
@@ -215,13 +215,13 @@ FROM (SELECT *, {_QUADS} AS quads FROM page_sources)
 
 def try_page_patterns(spark: SparkSession, data: Data, patterns: Sequence[str] = DRAFT_PATTERNS) -> DataFrame:
     """On which saved pages and lines some draft page-rule patterns match."""
-    return classify.try_patterns(Estate.of(spark, data).pages_to_search, patterns)
+    return classify.try_patterns(Estate.of(spark, data).page_sources, patterns)
 
 
 def match_page_rules(spark: SparkSession, data: Data) -> DataFrame:
     """Which page rules match the pages saved from each address."""
     estate = Estate.of(spark, data)
-    matches = classify.page_matches(estate.pages_to_search, load_rules(estate.rule_files, PAGE_RULES))
+    matches = classify.page_matches(estate.page_sources, estate.rules(PAGE_RULES))
     return matches.select("address", "rule.rule_no").distinct()
 
 
@@ -242,8 +242,8 @@ def labelled_by_page_sql(hosts: str = "hosts") -> str:
 def classify_by_page(spark: SparkSession, data: Data) -> DataFrame:
     """Every host's labels after the page rules were applied in file order."""
     estate = Estate.of(spark, data)
-    rules = load_rules(estate.rule_files, PAGE_RULES)
-    matched = classify.matched_rules(classify.page_matches(estate.pages_to_search, rules), "address")
+    rules = estate.rules(PAGE_RULES)
+    matched = classify.matched_rules(classify.page_matches(estate.page_sources, rules), "address")
     labelled = classify.classify_by_page(estate.hosts, matched)
     return labelled.selectExpr("id AS host_id", "address", "os_name", "os_flavor", "purpose", "info", "comments")
 
@@ -256,7 +256,7 @@ SELECT id AS host_id, address, os_name, os_flavor, purpose, info, comments FROM
 def page_rule_usage(spark: SparkSession, data: Data) -> DataFrame:
     """Which page rules never match, are blocked because a host is already labelled, or get overwritten."""
     estate = Estate.of(spark, data)
-    return classify.page_rule_usage(estate.hosts, estate.pages_to_search, load_rules(estate.rule_files, PAGE_RULES))
+    return classify.page_rule_usage(estate.hosts, estate.page_sources, estate.rules(PAGE_RULES))
 
 
 PAGE_RULE_USAGE_SQL = _usage_sql(labelled_by_page_sql(), _PAGE_MATCHES_BY_HOST, _PAGE_RULES_SQL)

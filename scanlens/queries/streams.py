@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scanlens.operators.summaries import findings_per_host, services_per_host, with_counts
-from scanlens.plans.refresh import Refresher
 from scanlens.plans.workspace import Workspace
 from scanlens.queries.labelling import labelled_by_page_sql
 from scanlens.queries.shared_sql import CITATIONS
 from scanlens.sources.estate import Data
-from scanlens.sources.rule_files import PAGE_RULES, load_rules
+from scanlens.sources.rule_files import PAGE_RULES
 from scanlens.streaming import monitors
 from scanlens.streaming.feeds import backfill
 from scanlens.streaming.inventory import follow_exports
@@ -26,7 +25,9 @@ def _final_table(workspace: Workspace, series: str, job: Callable[..., Streaming
 def stream_import_inventory(spark: SparkSession, data: Data) -> DataFrame:
     """Import the exports as they arrive, and return the hosts of the last published inventory."""
     workspace = Workspace.scratch(spark, data, "inventory")
-    backfill(workspace, partial(follow_exports, refresher=Refresher(workspace.estate)), "scan_files")
+    # Invalid rules must stop the job before the replay writes anything.
+    workspace.estate.rule_book()
+    backfill(workspace, follow_exports, "scan_files")
     published = workspace.inventory()
     counted = with_counts(published.hosts, services_per_host(published.services), findings_per_host(published.vulns))
     return counted.select(
@@ -56,7 +57,7 @@ FROM vulns GROUP BY day
 def stream_page_labels(spark: SparkSession, data: Data) -> DataFrame:
     """The hosts that page rules relabel while saved pages arrive."""
     workspace = Workspace.scratch(spark, data, "page-labels")
-    job = partial(monitors.track_page_labels, rules=load_rules(workspace.estate.rule_files, PAGE_RULES))
+    job = partial(monitors.track_page_labels, rules=workspace.estate.rules(PAGE_RULES))
     return _final_table(workspace, monitors.PAGE_LABELS, job, "page_sources")
 
 

@@ -1,24 +1,51 @@
 """Rules that label a host's operating system from its banners or its web pages.
 
 Rules apply in the order of ``rule_no``. A field that is ``None`` tests nothing or sets nothing.
+
+A short list of rules is a list of objects, which become conditions in a job's plan. A library of any size is a
+``RuleTable``, which stays on the cluster and is joined. Both give the same labels.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import hashlib
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, fields
 from typing import ClassVar
 
-from scanlens.functions.literals import quote
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scanlens.functions.literals import constant_table, quote
+from scanlens.functions.matchers import MATCHER_TYPE, matcher
 from scanlens.functions.patterns import like, line_matches
+from scanlens.functions.text import fingerprint
+from scanlens.operators.partitioning import deal
 from scanlens.schemas import UNKNOWN_OS
+from scanlens.storage import write_scratch_table
+
+# Up to so many rules are quicker to test one by one than to index.
+INLINE_RULES = 256
+# Each wildcard of a banner pattern nests a call in its regular expression.
+MAX_WILDCARDS = 1000
 
 # Fields with these values accept anything, a null included.
 _WILDCARDS = (None, "", "%")
+_ERRORS_PER_MESSAGE = 50
 
 
 class InvalidRules(ValueError):
     """Rules or patterns that a job needs are missing or malformed."""
 
 
+def refuse(errors: DataFrame | Iterable[tuple[int, str]], source: str, unit: str = "rule") -> None:
+    """Raise ``InvalidRules`` with the first of some pairs of a number and an error, if there are any."""
+    if isinstance(errors, DataFrame):
+        errors = errors.orderBy(*errors.columns).take(_ERRORS_PER_MESSAGE)
+    if listed := [f"{unit} {number}: {error}" for number, error in errors][:_ERRORS_PER_MESSAGE]:
+        raise InvalidRules(f"{source}: " + "; ".join(listed))
+
+
 @dataclass(frozen=True)
 class BannerRule:
     """Matches a host if one single service has the port, the name and the banner."""
@@ -33,6 +60,12 @@ class BannerRule:
     prev_os_name: str | None = None
 
     info: ClassVar[None] = None
+    kind: ClassVar[str] = "banner"
+    tested: ClassVar[tuple[str, ...]] = ("port", "service_name", "info_pattern")
+
+    def __post_init__(self):
+        if sum(map((self.info_pattern or "").count, "%_")) > MAX_WILDCARDS:
+            raise ValueError("too_many_wildcards")
 
     @property
     def guard(self) -> str | None:
@@ -63,6 +96,9 @@ class PageRule:
     purpose: str | None = None
     only_unknown: bool = False
 
+    kind: ClassVar[str] = "page"
+    tested: ClassVar[tuple[str, ...]] = ("grep_pattern",)
+
     def __post_init__(self):
         """Refuse an unusable pattern at once, not in the middle of a job."""
         self.condition()
@@ -77,9 +113,101 @@ class PageRule:
         return line_matches("body", "lowered", self.grep_pattern or "")
 
 
+RuleClass = type[BannerRule] | type[PageRule]
+
+# The columns of a saved rule table. A row's ``kind`` says which of them it uses.
+RULE_COLUMNS = {
+    "kind": "string",
+    "rule_no": "int",
+    "os_name": "string",
+    "os_flavor": "string",
+    "purpose": "string",
+    "port": "int",
+    "service_name": "string",
+    "info_pattern": "string",
+    "prev_os_name": "string",
+    "grep_pattern": "string",
+    "info": "string",
+    "only_unknown": "boolean",
+}
+
+
+def field_names(rule_class: RuleClass) -> list[str]:
+    return [field.name for field in fields(rule_class)]
+
+
+def _analysed(pattern: Column) -> Column:
+    """The ``matcher`` of each page pattern, or the ``problem`` with it."""
+
+    def outcome(text: str) -> str:
+        try:
+            return json.dumps({"matcher": matcher(text).as_dict()})
+        except ValueError as error:
+            return json.dumps({"problem": str(error)})
+
+    @F.arrow_udf("string")
+    def analyse(patterns: pa.Array) -> pa.Array:
+        return pa.array([outcome(text or "") for text in patterns.to_pylist()], pa.string())
+
+    return F.from_json(analyse(pattern), f"matcher {MATCHER_TYPE}, problem string")
+
+
+@dataclass(frozen=True)
+class RuleTable:
+    """Checked rules of one kind as saved ``rows`` with the ``RULE_COLUMNS``.
+
+    Rules that test the same have the same ``test``, and page rules have their pattern's ``matcher``.
+    """
+
+    rule_class: RuleClass
+    rows: DataFrame
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame, rule_class: RuleClass, source: str = "Rules", unit: str = "rule") -> "RuleTable":
+        """Analyse the patterns on the executors. Raises ``InvalidRules`` if one cannot be used."""
+        given = set(field_names(rule_class)) & set(rows.columns)
+
+        def value(name: str, data_type: str) -> Column:
+            column = F.col(name) if name in given else F.lit(rule_class.kind if name == "kind" else None)
+            blank = ["", "%"] if name in ("service_name", "info_pattern") else [""]
+            return (F.when(~column.isin(blank), column) if data_type == "string" else column).cast(data_type)
+
+        typed = rows.select(*(value(*column).alias(column[0]) for column in RULE_COLUMNS.items()))
+        tested = deal(typed.withColumn("test", fingerprint(*rule_class.tested)), "rule_no")
+        if rule_class is PageRule:
+            checked = tested.select("*", F.inline(F.array(_analysed(F.col("grep_pattern")))))
+        else:
+            wildcards = F.regexp_count("info_pattern", F.lit("[%_]"))
+            checked = tested.withColumn("problem", F.when(wildcards > MAX_WILDCARDS, "too_many_wildcards"))
+        saved = write_scratch_table(checked)
+        refuse(saved.where("problem IS NOT NULL").select("rule_no", "problem"), source, unit)
+        return cls(rule_class, saved.drop("problem"))
+
+    @classmethod
+    def of(cls, spark: SparkSession, rules: "Rules", rule_class: RuleClass) -> "RuleTable":
+        """A list of rules as a table, or the given table itself."""
+        if isinstance(rules, RuleTable):
+            return rules
+        schema = ", ".join(f"{name} {RULE_COLUMNS[name]}" for name in field_names(rule_class))
+        return cls.of_rows(constant_table(spark, list(map(asdict, rules)), schema), rule_class)
+
+    def __len__(self) -> int:
+        return self.rows.count()
+
+
+Rules = Sequence[BannerRule] | Sequence[PageRule] | RuleTable
+
+
+def rules_fingerprint(rules: Rules) -> str:
+    """Stays the same as long as the rules do."""
+    if isinstance(rules, RuleTable):
+        rules = rules.rows.select(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct(*RULE_COLUMNS))))).first()
+    return hashlib.sha256(repr(list(rules)).encode()).hexdigest()
+
+
 @dataclass(frozen=True)
 class RuleBook:
-    """The two rule lists that a refresh applies."""
+    """The rules of both kinds that a refresh applies."""
 
-    banner: Iterable[BannerRule]
-    page: Iterable[PageRule]
+    banner: Rules
+    page: Rules

@@ -26,6 +26,8 @@ SCHEMAS = {
 
 # hosts.os_name of a host that nothing has classified. A null label is not the same.
 UNKNOWN_OS = "Unknown"
+# The condition on a row of hosts that its system is known.
+IS_LABELLED = "coalesce(os_name <> '' AND os_name NOT RLIKE '(?i)unknown', false)"
 
 # services.info before a banner was asked for, and after asking got no answer. Null is neither.
 BANNER_PENDING = ""

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlens import storage
-
 
 def with_tie_breaker(saved: DataFrame) -> DataFrame:
     """Add ``tie_breaker`` to rows read from Parquet. Sorting by it lets many equal lines span several tasks."""
@@ -22,22 +20,3 @@ def write_lines(
     folders = [folder_per] if folder_per else []
     ordered = rows.withColumn("_line", line).orderBy(*folders, *order)
     ordered.select(*folders, "_line").write.partitionBy(*folders).text(path)
-
-
-def is_writable_name() -> Column:
-    """Whether ``file_name`` is a path that stays below its folder and that Spark's readers accept."""
-    return ~F.col("file_name").rlike(r"(^|/)([/.]|_[^/=]*(/|$))|:")
-
-
-def write_named_files(rows: DataFrame, line: str, order: str, folder: str) -> None:
-    """Write the lines of each ``file_name`` as one file of that name and ``modified_at`` below the new ``folder``.
-
-    Executors stream each file's sorted lines to disk. Spark cannot choose file names, so each finished file is
-    then renamed, as an output committer does. Names must pass ``is_writable_name``.
-    """
-    staging, keyed = f"{folder}-staging", rows.withColumn("file", F.sha2("file_name", 256))
-    ordered = keyed.repartition("file").sortWithinPartitions("file", order)
-    ordered.select("file", line).write.partitionBy("file").text(staging)
-    files = keyed.select("file", "file_name", F.unix_millis("modified_at")).distinct()
-    for key, name, modified in files.toLocalIterator():
-        storage.name_written_file(rows.sparkSession, f"{staging}/file={key}", f"{folder}/{name}", modified)

@@ -1,93 +1,112 @@
 """Read loose scan exports of any size in parallel, as the parts that ``xml_records`` describes.
 
-The text reader cuts every file at the end tag of its host records, and a few dozen pieces are joined into
-a part. A part that ends inside a comment or CDATA, where the tag was mere text, is joined with the next.
+Only the listed files are opened, a range of bytes per task. A file is cut behind the end tags of its host records,
+a few dozen records to a part. A part that ends inside a comment or CDATA, where the tag was mere text, is joined
+with the next.
 """
 
+import re
+from collections.abc import Iterator
+from contextlib import suppress
+from functools import partial
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlens.operators.joins import union_all
+from scanlens.operators.partitioning import deal
 from scanlens.sources.exports import format_name, per_format
-from scanlens.sources.files import file_identity
 from scanlens.sources.nmap import NMAP
 from scanlens.sources.xml_records import FILE_KEY, as_parts, count_records, ends_in_comment_or_cdata
-from scanlens.storage import write_scratch_table
+from scanlens.storage import qualified, write_scratch_table
+from scanlens.task_files import locate
 
 PIECES_PER_PART = 64
+RANGE_BYTES = 16 << 20
 
-# The text reader would unpack these files. None of them is an export, so they are left unread.
+_SEARCH_BYTES = 64 << 10
+# These are no exports and have no tags to be cut at, so they are left unread.
 _COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 
-def _end_tag() -> Column:
-    return F.coalesce(per_format(lambda export: export.end_tag), F.lit(NMAP.end_tag))
+def _next_cut(file: pa.NativeFile, tag: bytes, start: int, limit: int) -> int:
+    """The first place from ``start`` on that is the file's beginning or lies behind a tag; at most ``limit``."""
+    if start == 0:
+        return 0
+    for block in range(max(start - len(tag), 0), limit, _SEARCH_BYTES):
+        if (found := file.read_at(_SEARCH_BYTES + len(tag), block).find(tag)) >= 0:
+            return min(block + found + len(tag), limit)
+    return limit
 
 
-def _pieces(listing: DataFrame, folder: str) -> DataFrame | None:
-    """The ``text`` between end tags, in the order of ``place``. Files outside the listed times are not opened."""
-    spark, scans = listing.sparkSession, []
-    is_plain, is_export = ~F.col("file_name").rlike(_COMPRESSED), format_name().isNotNull()
-    readable, times = listing.where("size > 0 AND NOT hidden").where(is_plain), F.unix_micros("modified_at")
-    kinds = readable.groupBy(_end_tag(), is_export).agg(F.min(times), F.max(times))
-    place = "struct(file_block_start AS split, monotonically_increasing_id() AS row) AS place"
-    for end_tag, exports, earliest, latest in kinds.collect():
-        scans.append(
-            spark.read.text(folder, lineSep=end_tag, recursiveFileLookup=True)
-            .select(*file_identity(spark, folder), "_metadata.file_block_start", "value")
-            .where(times.between(earliest, latest) & (_end_tag() == end_tag) & (is_export == exports) & is_plain)
-            .selectExpr(*FILE_KEY, place, "value AS text")
-        )
-    return union_all(scans).join(readable.drop("hidden"), FILE_KEY) if scans else None
+def _read_ranges(root: str, pieces: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts that begin within each range, with their ``place`` in the file."""
+    files, base = locate(root)
+    for batch in batches:
+        columns = (batch[name].to_pylist() for name in ("file_name", "size", "tag", "start", "stop"))
+        for row, (name, size, tag, start, stop) in enumerate(zip(*columns)):
+            content = b""
+            with suppress(FileNotFoundError), files.open_input_file(f"{base}/{name}") as file:
+                if (begin := _next_cut(file, tag, start, stop)) < stop:
+                    content = file.read_at(_next_cut(file, tag, stop, size) - begin, begin)
+            if content:
+                ends = [match.end() for match in re.finditer(re.escape(tag), content)]
+                cuts = sorted({0, *ends[pieces - 1 :: pieces], len(content)})
+                parts = {
+                    "place": [begin + cut for cut in cuts[:-1]],
+                    "content": [content[first:last] for first, last in pairwise(cuts)],
+                }
+                yield pa.record_batch({key: batch[key].take([row] * (len(cuts) - 1)) for key in FILE_KEY} | parts)
 
 
-def _joined(pieces: DataFrame, run: Column) -> DataFrame:
-    """Join the pieces of each ``run``, and measure the outcome."""
-    text = F.concat_ws("", F.expr("sort_array(collect_list(struct(place, text))).text"))
-    joined = pieces.groupBy(*FILE_KEY, "size", run.alias("run")).agg(F.min("place").alias("place"), text.alias("body"))
+def _measured(parts: DataFrame) -> DataFrame:
     measures = {
         "open": format_name().isNotNull() & ends_in_comment_or_cdata(),
         "records": per_format(count_records),
-        "raw_bytes": F.octet_length("body"),
         "bytes": F.octet_length(F.make_valid_utf8("body")),
     }
-    return write_scratch_table(joined.withColumns(measures).drop("run"))
+    return write_scratch_table(parts.select(*FILE_KEY, "place", "body").withColumns(measures))
+
+
+def _cut(listing: DataFrame, folder: str) -> DataFrame:
+    tag = F.coalesce(per_format(lambda export: export.end_tag), F.lit(NMAP.end_tag)).cast("binary")
+    ranges = (
+        listing.where(F.expr("size > 0 AND NOT hidden") & ~F.col("file_name").rlike(_COMPRESSED))
+        .select(*FILE_KEY, "size", tag.alias("tag"), F.expr(f"explode(sequence(0, size - 1, {RANGE_BYTES})) AS start"))
+        .withColumn("stop", F.least(F.col("start") + RANGE_BYTES, "size"))
+    )
+    read_ranges = partial(_read_ranges, qualified(listing.sparkSession, folder), PIECES_PER_PART)
+    schema = "file_name string, modified_at timestamp, place bigint, content binary"
+    parts = deal(ranges, "file_name", "start").mapInArrow(read_ranges, schema)
+    return _measured(parts.withColumn("body", F.col("content").cast("string")))
+
+
+def _assemble(parts: DataFrame) -> DataFrame:
+    in_order, reach = Window.partitionBy(*FILE_KEY).orderBy("place"), 1
 
+    def before(measure: str) -> Column:
+        return F.coalesce(F.sum(measure).over(in_order) - F.col(measure), F.lit(0))
 
-def _assemble(pieces: DataFrame) -> DataFrame:
-    file = Window.partitionBy(*FILE_KEY)
-    in_order = file.orderBy("place")
-    ended = pieces.withColumn("text", F.concat("text", _end_tag()))
-    parts, reach = _joined(ended, F.expr(f"struct(place.split, place.row DIV {PIECES_PER_PART})")), 1
     while not parts.select(F.lag("open").over(in_order).alias("continues")).where("continues").isEmpty():
         # The reach doubles, so that a comment around thousands of records takes few passes.
         starts = ~F.coalesce(F.max("open").over(in_order.rowsBetween(-reach, -1)), F.lit(False))
         runs = parts.select(*FILE_KEY, "place", F.sum(starts.cast("int")).over(in_order).alias("run"))
-        parts = _joined(parts.join(runs, [*FILE_KEY, "place"]).withColumnRenamed("body", "text"), F.col("run"))
-        reach *= 2
+        body = F.concat_ws("", F.expr("sort_array(collect_list(struct(place, body))).body"))
+        joined = parts.join(runs, [*FILE_KEY, "place"]).groupBy(*FILE_KEY, "run")
+        parts, reach = _measured(joined.agg(F.min("place").alias("place"), body.alias("body"))), 2 * reach
     places = parts.select(
         *FILE_KEY,
         "place",
-        (F.sum("bytes").over(in_order) - F.col("bytes")).alias("offset"),
-        F.coalesce(F.sum("records").over(in_order) - F.col("records"), F.lit(0)).cast("int").alias("records_before"),
+        before("bytes").alias("offset"),
+        before("records").cast("int").alias("records_before"),
         F.lead("place").over(in_order).isNull().alias("is_last"),
-        (F.col("size") - F.sum("raw_bytes").over(file)).alias("missing"),
     )
-    # The reader drops a byte order mark, and does not tell whether the file ended with the tag. The size tells both.
-    has_mark = F.pmod("missing", F.length(_end_tag())) != 0
-    surplus = F.when(F.expr("is_last AND missing < 0"), F.length(_end_tag())).otherwise(0)
-    kept = F.substr(F.col("body").cast("binary"), F.lit(1), F.col("raw_bytes") - surplus).cast("string")
-    body = F.concat_ws("", F.when(has_mark & (F.col("offset") == 0), "\N{BYTE ORDER MARK}"), kept)
-    placed = parts.join(places, [*FILE_KEY, "place"])
-    return placed.select(*FILE_KEY, body.alias("body"), "offset", "records_before", "is_last")
+    return parts.join(places, [*FILE_KEY, "place"]).select(*FILE_KEY, "body", "offset", "records_before", "is_last")
 
 
 def read_parts(listing: DataFrame, folder: str) -> DataFrame:
     """The parts of the files of a ``listing`` of ``folder``. A file that cannot be read has one, with a null body."""
-    listing = write_scratch_table(listing)
-    unread = as_parts(listing.selectExpr(*FILE_KEY, "IF(size = 0, '', NULL) AS body"))
-    pieces = _pieces(listing, folder)
-    if pieces is None:
-        return unread
-    parts = _assemble(pieces)
-    return parts.unionByName(unread.join(parts, FILE_KEY, "left_anti"))
+    parts = _cut(listing, folder)
+    unread = listing.join(parts, FILE_KEY, "left_anti").selectExpr(*FILE_KEY, "IF(size = 0, '', NULL) AS body")
+    return _assemble(parts).unionByName(as_parts(unread))

@@ -9,14 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from scanlens import storage
 from scanlens.functions.literals import constant_table
 from scanlens.inventory import INVENTORY_TABLES, Inventory
+from scanlens.rules import RuleBook, Rules
 from scanlens.schemas import SCHEMAS
+from scanlens.session import together
 from scanlens.sources.drop_folder import read_parts
-from scanlens.sources.files import as_pages, as_rule_files, is_packed, read_folder
+from scanlens.sources.files import as_rule_files, is_packed, list_folder, read_files, table_files
+from scanlens.sources.rule_files import BANNER_RULES, PAGE_RULES, RuleFormat, load_rule_book, load_rules
+from scanlens.sources.rule_tables import load_table_rules, read_rule_table
 from scanlens.sources.stores import Store
 from scanlens.sources.tables import read_table
 
 # Tables with one row per file, which may just as well be folders of loose files.
 FILE_COLLECTIONS = ("scan_files", "rule_files", "page_sources")
+# The name of the location of a saved rule table.
+RULE_TABLE = "rule_table"
 
 
 class Estate:
@@ -26,6 +32,7 @@ class Estate:
     scan exports, rule files or saved pages have no such table, they are the loose files in
     ``<folder>/<name>``. With ``database``, Spark's JDBC options, the five inventory tables come from
     there. Without a ``folder``, all other tables are empty, as for a network that was never assessed.
+    The location ``rule_table`` names a saved rule table, which then takes the place of the rule files in use.
     """
 
     def __init__(
@@ -52,6 +59,12 @@ class Estate:
         changed._replaced = self._replaced | readers
         return changed
 
+    def relocated(self, locations: dict[str, str]) -> "Estate":
+        """The same estate, except that some tables lie elsewhere."""
+        changed = self.with_tables({})
+        changed._locations = self._locations | locations
+        return changed
+
     def names_location_of(self, name: str) -> bool:
         return name in self._locations
 
@@ -74,7 +87,14 @@ class Estate:
             return read_table(self.spark, path, name, verify)
         if name == "scan_files":
             return self.open_exports(self.dropped_files)
-        return (as_pages if name == "page_sources" else as_rule_files)(read_folder(self.spark, path))
+        files = read_files(self.listing(name), path)
+        return files if name == "page_sources" else as_rule_files(files)
+
+    def listing(self, name: str) -> DataFrame:
+        """The name, time and size of the loose files of a table, or of the files that it is packed in."""
+        if (path := self.location(name)) is None:
+            return constant_table(self.spark, [], "file_name string, modified_at timestamp, size bigint")
+        return (list_folder if self.is_loose(name) else table_files)(self.spark, path)
 
     def is_loose(self, name: str) -> bool:
         """Whether a table is a folder of loose files."""
@@ -84,9 +104,7 @@ class Estate:
     @property
     def dropped_files(self) -> DataFrame:
         """One row per file of ``scan_files``, from which to choose by name and time before any is read."""
-        if self.is_loose("scan_files"):
-            return read_folder(self.spark, self.location("scan_files")).drop("body")
-        return self.table("scan_files")
+        return (self.listing if self.is_loose("scan_files") else self.table)("scan_files")
 
     def open_exports(self, dropped: DataFrame) -> DataFrame:
         """The rows of ``scan_files`` for some of the ``dropped_files``."""
@@ -120,12 +138,17 @@ class Estate:
     def page_sources(self) -> DataFrame:
         return self.table("page_sources")
 
-    @property
-    def pages_to_search(self) -> DataFrame:
-        """The ``page_sources``, except that a folder is not walked for empty ones, which can match nothing."""
-        if self.is_loose("page_sources"):
-            return as_pages(read_folder(self.spark, self.location("page_sources"), complete=False))
-        return self.table("page_sources")
+    def rules(self, layout: RuleFormat) -> Rules:
+        """The rules of one kind that are in use, as they are now. Raises ``InvalidRules``."""
+        if path := self._locations.get(RULE_TABLE):
+            return load_table_rules(read_rule_table(self.spark, path), layout, path)
+        return load_rules(self.rule_files, layout)
+
+    def rule_book(self) -> RuleBook:
+        """The ``rules`` of both kinds."""
+        if RULE_TABLE not in self._locations:
+            return load_rule_book(self.rule_files)
+        return RuleBook(*together(self.spark, lambda: self.rules(BANNER_RULES), lambda: self.rules(PAGE_RULES)))
 
 
 # What a ready-made query runs on: a data folder, or an estate that is already open.

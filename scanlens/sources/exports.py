@@ -9,9 +9,9 @@ from scanlens.functions.text import strip
 from scanlens.operators.joins import join_summary, union_all
 from scanlens.operators.partitioning import spread
 from scanlens.schemas import BANNER_PENDING
-from scanlens.sources.nessus import NESSUS, parse_items
-from scanlens.sources.nmap import NMAP, parse_ports
-from scanlens.sources.xml_records import ExportFormat, as_parts, closed_records, is_well_formed, outline
+from scanlens.sources.nessus import NESSUS, parse_items, read_hosts
+from scanlens.sources.nmap import NMAP, parse_ports, read_addresses
+from scanlens.sources.xml_records import FILE_KEY, ExportFormat, as_parts, closed_records, is_well_formed, outline
 from scanlens.storage import write_scratch_table
 
 EXPORT_FORMATS = (NMAP, NESSUS)
@@ -44,6 +44,12 @@ def parse_observations(files: DataFrame, formats: Sequence[ExportFormat] = EXPOR
     return union_all(parsed)
 
 
+def host_records(files: DataFrame) -> DataFrame:
+    """The usable host records of both formats: their ``record_no``, ``address`` and text as ``fragment``."""
+    usable = (read(files).where("problem IS NULL AND address IS NOT NULL") for read in (read_addresses, read_hosts))
+    return union_all([records.select(*FILE_KEY, "record_no", "address", "fragment") for records in usable])
+
+
 def _content_hash() -> Column:
     """128 bits for a part. Their exclusive or over a file's parts is the same wherever the file was cut."""
 

@@ -1,76 +1,125 @@
 """Loose files below a folder, each known by its path relative to that folder.
 
-A collection of files is either such a folder or a Parquet table with one row per file. The packed form
-suits millions of small files, which are slow to list and to open.
+A collection of files is either such a folder or a Parquet table with one row per file. A folder is listed and read
+by tasks, one level of subfolders after another, so no list of files is ever held by the driver.
 """
 
-import logging
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from functools import partial
+from itertools import batched
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlens import storage
 from scanlens.functions.literals import constant_table
+from scanlens.operators.joins import union_all
+from scanlens.operators.partitioning import deal
+from scanlens.task_files import locate, modified_millis
 
-logger = logging.getLogger(__name__)
+# A file that is written again differs in its time or size.
+FILE_VERSION = ["file_name", "modified_at", "size"]
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_SCHEMA = "file_name string, modified_at timestamp, size bigint, hidden boolean, body string"
-# Spark's readers refuse these paths, which by convention are unfinished or hold metadata.
-_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$")
+# By convention, these paths are still being written or belong to some tool.
+HIDDEN = r"(^|/)\.|\._COPYING_\z"
+_CHECKSUM = r"(^|/)\.[^/]*\.crc\z"
+
+_ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 16 << 20
 
 
 def is_packed(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def file_identity(spark: SparkSession, folder: str) -> list[Column]:
-    """``file_name`` and ``modified_at`` of the file below ``folder`` that a row was read from."""
-    above = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{storage.depth(spark, folder)}}}/"
-    encoded = F.regexp_replace("_metadata.file_path", above, "")
-    name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return [name.alias("file_name"), F.col("_metadata.file_modification_time").alias("modified_at")]
+def _list_entries(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, base = locate(root)
+    for prefix in (prefix for batch in batches for prefix in batch["prefix"].to_pylist()):
+        entries = files.get_file_info(fs.FileSelector(f"{base}/{prefix}", allow_not_found=True))
+        usual = (entry for entry in entries if entry.type in (fs.FileType.File, fs.FileType.Directory))
+        for some in batched(usual, _ENTRIES_PER_BATCH):
+            yield pa.record_batch(
+                {
+                    "file_name": [prefix + entry.base_name for entry in some],
+                    "millis": pa.array(map(modified_millis, some), pa.int64()),
+                    "size": pa.array([entry.size for entry in some], pa.int64()),
+                }
+            )
 
 
-def visible_files(load: Callable[..., DataFrame], folder: str) -> DataFrame:
-    """The files below ``folder`` that are neither empty nor hidden, with their ``body`` as UTF-8 text.
+def list_folder(spark: SparkSession, folder: str, skipped: DataFrame | None = None) -> DataFrame:
+    """``file_name``, ``modified_at``, ``size`` and ``hidden`` of the files below a folder, as they are now.
 
-    ``load`` is that of a batch or of a stream reader. A file is opened only if its body is used.
+    The subfolders in the column ``folder`` of ``skipped`` are not entered. A missing folder has no files.
+    """
+    list_entries = partial(_list_entries, storage.qualified(spark, folder))
+    level, found = constant_table(spark, [{"prefix": ""}], "prefix string"), []
+    while True:
+        entries = level.mapInArrow(list_entries, "file_name string, millis bigint, size bigint")
+        found.append(storage.write_scratch_table(entries))
+        subfolders = found[-1].where("size IS NULL").selectExpr("file_name AS folder")
+        if skipped is not None:
+            subfolders = subfolders.join(skipped, "folder", "left_anti")
+        if subfolders.isEmpty():
+            break
+        level = deal(subfolders.selectExpr("folder || '/' AS prefix"), "prefix")
+    name = F.col("file_name")
+    files = union_all(found).where(F.isnotnull("size") & ~name.rlike(_CHECKSUM))
+    return files.select(name, F.timestamp_millis("millis"), "size", name.rlike(HIDDEN)).toDF(*FILE_VERSION, "hidden")
+
+
+def _read_bodies(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, base = locate(root)
+    bodies, size = {}, 0
+    for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+        with suppress(FileNotFoundError), files.open_input_stream(f"{base}/{name}", compression=None) as file:
+            bodies[name] = file.read()
+            size += len(name) + len(bodies[name])
+        if size >= _BYTES_PER_BATCH:
+            yield pa.record_batch({"file_name": list(bodies), "content": list(bodies.values())})
+            bodies, size = {}, 0
+    if bodies:
+        yield pa.record_batch({"file_name": list(bodies), "content": list(bodies.values())})
+
+
+def read_files(listing: DataFrame, folder: str) -> DataFrame:
+    """``file_name`` and the whole ``body``, as UTF-8 text, of the listed files that are not hidden or gone by now."""
+    read_bodies = partial(_read_bodies, storage.qualified(listing.sparkSession, folder))
+    names = deal(listing.where("NOT hidden").select("file_name"), "file_name")
+    contents = names.mapInArrow(read_bodies, "file_name string, content binary")
+    return contents.selectExpr("file_name", "make_valid_utf8(string(content)) AS body")
+
+
+def arriving_files(load: Callable[..., DataFrame], folder: str) -> DataFrame:
+    """The files that Spark's file stream finds below ``folder``, listed and with their ``body``.
+
+    That stream passes over empty files and names that start with ``_`` or a dot. A file is opened only if its body
+    is used.
     """
     files = load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    details = "length AS size", "false AS hidden", "make_valid_utf8(string(content)) AS body"
-    return files.select(*file_identity(files.sparkSession, folder), *map(F.expr, details))
+    above = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{storage.depth(files.sparkSession, folder)}}}/"
+    encoded = F.regexp_replace("_metadata.file_path", above, "")
+    name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    body = F.make_valid_utf8(F.col("content").cast("string"))
+    return files.select(name, "modificationTime", "length", F.lit(False), body).toDF(*FILE_VERSION, "hidden", "body")
 
 
-def read_folder(spark: SparkSession, folder: str, complete: bool = True) -> DataFrame:
-    """The ``visible_files`` and, if ``complete``, the others: empty ones, and ``hidden`` ones with a null body.
+def table_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``FILE_VERSION`` of the files that a stored table consists of."""
+    files = spark.read.load(path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    return files.drop("content").toDF(*FILE_VERSION)
 
-    The folder is walked for those only if it has more files than Spark sees. A missing folder has no files.
-    """
-    if not storage.exists(spark, folder):
-        return constant_table(spark, [], _LISTING_SCHEMA)
-    visible = visible_files(spark.read.load, folder)
-    if not complete or storage.count_files(spark, folder) == visible.count():
-        return visible
-    others = []
-    for name, size, modified_at in storage.walk(spark, folder):
-        hidden = bool(_HIDDEN.search(name))
-        if hidden and size:
-            logger.warning("%s/%s has a hidden name and cannot be read until it is renamed.", folder, name)
-        if hidden or not size:
-            details = {"size": size, "hidden": hidden, "body": None if size else ""}
-            others.append({"file_name": name, "modified_at": modified_at.isoformat(), **details})
-    return visible.unionByName(constant_table(spark, others, _LISTING_SCHEMA))
-
-
-def as_pages(files: DataFrame) -> DataFrame:
-    """Loose files as saved pages. Only a page's own name tells its address, not the names of its folders."""
-    return files.where("NOT hidden").selectExpr("substring_index(file_name, '/', -1) AS file_name", "body")
+
+def version_stamp() -> Column:
+    """An aggregate over a listing that changes whenever a file is added, removed or written again."""
+    return F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*FILE_VERSION))))
 
 
 def as_rule_files(files: DataFrame) -> DataFrame:
     """Loose files as rule files, whose names start with their kind."""
     kind = F.regexp_extract("file_name", "(?:^|/)(banner|page)[^/]*$", 1).alias("kind")
-    return files.where("NOT hidden").select("file_name", kind, "body")
+    return files.select("file_name", kind, "body")

@@ -11,7 +11,9 @@ from scanlens.functions.times import from_epoch
 from scanlens.schemas import PLUGIN_REF_PREFIX
 from scanlens.sources.xml_records import ExportFormat, cut_around, explode_entries, is_element, read_records
 
-NESSUS = ExportFormat(name="nessus", ending=".nessus", root_tag="NessusClientData_v2", record_tag="ReportHost")
+NESSUS = ExportFormat(
+    name="nessus", ending=".nessus", root_tag="NessusClientData_v2", record_tag="ReportHost", wrapper_tags=("Report",)
+)
 
 _HOST_SCHEMA = """
     _name string,

@@ -54,6 +54,11 @@ def parse_ports(files: DataFrame) -> DataFrame:
     )
 
 
+def read_addresses(files: DataFrame) -> DataFrame:
+    """The host elements of the ``.xml`` files with their ``address``."""
+    return read_records(files, NMAP, _HOST_SCHEMA).withColumn("address", _first_address("'ipv4', 'ipv6'"))
+
+
 def scan_targets(files: DataFrame) -> DataFrame:
     """The first address, of any type, of every host record: what a follow-up scan should cover."""
     records = read_records(files, NMAP, _ADDRESS_SCHEMA).where("problem IS NULL AND size(record.address) > 0")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlens.functions.network import dotted_quads
+from scanlens.functions.network import named_addresses
 
 
 def page_addresses(pages: DataFrame) -> DataFrame:
     """One row per address in a page's file name, with its place in the name and the page's length."""
     measured = pages.selectExpr("file_name", "CAST(length(body) AS bigint) AS chars")
-    return measured.select("*", F.posexplode(dotted_quads("file_name")).alias("place", "address")).selectExpr(
+    return measured.select("*", F.posexplode(named_addresses()).alias("place", "address")).selectExpr(
         "file_name", "place + 1 AS position", "address", "chars"
     )

@@ -1,19 +1,16 @@
 """Validate and load CSV rule files: a header line, then one rule per line."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scanlens.functions.literals import constant_table, quote
 from scanlens.functions.text import non_empty, strip
-from scanlens.rules import BannerRule, InvalidRules, PageRule, RuleBook
+from scanlens.rules import INLINE_RULES, BannerRule, InvalidRules, PageRule, RuleBook, Rules, RuleTable, refuse
 from scanlens.session import together
-
-_LINES_PER_FETCH = 10_000
-_ERRORS_PER_MESSAGE = 50
+from scanlens.storage import write_scratch_table
 
 
 @dataclass(frozen=True)
@@ -124,52 +121,36 @@ def rule_table(rule_files: DataFrame, layout: RuleFormat) -> DataFrame:
     return _with_fields(accepted, layout).selectExpr("file_name", "line_no AS rule_no", *layout.fields)
 
 
-class RuleFile:
-    """The rules of one file in file order. They are fetched a stretch at a time, so the file can have any size."""
-
-    def __init__(self, file: DataFrame, layout: RuleFormat):
-        self._layout = layout
-        self._lines = _with_fields(_checked_lines(file, layout), layout)
-        self._head = self._fetch(0)
-
-    def _fetch(self, first: int) -> list[Row]:
-        stretch = self._lines.where(F.col("line_no").between(first, first + _LINES_PER_FETCH - 1))
-        return sorted(stretch.select("line_no", "is_rule", "errors", *self._layout.fields).collect())
-
-    def _rows(self) -> Iterator[Row]:
-        rows = self._head
-        for following in count(_LINES_PER_FETCH, _LINES_PER_FETCH):
-            yield from rows
-            if not rows or rows[-1].line_no < following - 1:
-                return
-            rows = self._fetch(following)
-
-    def _rule(self, row: Row) -> BannerRule | PageRule:
-        return self._layout.rule_class(rule_no=row.line_no, **{field: row[field] for field in self._layout.fields})
-
-    def __iter__(self) -> Iterator[BannerRule | PageRule]:
-        return (self._rule(row) for row in self._rows() if row.is_rule)
+def listed_rules(rows: list[Row], layout: RuleFormat, source: str, unit: str) -> Rules:
+    """Rules from a few rows with ``rule_no``, ``is_rule``, ``errors`` and the fields. Raises ``InvalidRules``."""
+    rules, errors = [], []
+    for row in sorted(rows, key=lambda row: row.rule_no or 0):
+        errors += [(row.rule_no, error) for error in row.errors]
+        if row.is_rule and not row.errors:
+            try:
+                rules.append(layout.rule_class(row.rule_no, **{field: row[field] for field in layout.fields}))
+            except ValueError as error:
+                errors.append((row.rule_no, error))
+    refuse(errors, source, unit)
+    return rules
 
-    def errors(self) -> Iterator[str]:
-        """The format errors, and the patterns that cannot be used."""
-        if not self._head:
-            yield "missing_file"
-        for row in self._rows():
-            yield from (f"line {row.line_no}: {error}" for error in row.errors)
-            if row.is_rule and not row.errors:
-                try:
-                    self._rule(row)
-                except ValueError as error:
-                    yield f"line {row.line_no}: {error}"
 
+def load_rules(rule_files: DataFrame, layout: RuleFormat, file_name: str | None = None) -> Rules:
+    """The rules of one file, by default the one in use. Raises ``InvalidRules`` with the first errors.
 
-def load_rules(rule_files: DataFrame, layout: RuleFormat, file_name: str | None = None) -> RuleFile:
-    """The rules of one file, by default the one in use. Raises ``InvalidRules`` with the first errors."""
+    A short file gives a list. A longer one is checked on the executors and stays there as a ``RuleTable``.
+    """
     file_name = file_name or layout.active_file
-    rules = RuleFile(rule_files.where(f"file_name = {quote(file_name)}"), layout)
-    if errors := list(islice(rules.errors(), _ERRORS_PER_MESSAGE)):
-        raise InvalidRules(f"{file_name}: " + "; ".join(errors))
-    return rules
+    lines = _with_fields(_checked_lines(rule_files.where(f"file_name = {quote(file_name)}"), layout), layout)
+    lines = lines.selectExpr("line_no AS rule_no", "is_rule", "errors", *layout.fields)
+    head = lines.where(F.col("rule_no") <= INLINE_RULES + 1).collect()
+    if not head:
+        raise InvalidRules(f"{file_name}: missing_file")
+    if len(head) <= INLINE_RULES:
+        return listed_rules(head, layout, file_name, "line")
+    lines = write_scratch_table(lines)
+    refuse(lines.selectExpr("rule_no", "explode(errors) AS error"), file_name, "line")
+    return RuleTable.of_rows(lines.where("is_rule"), layout.rule_class, file_name, "line")
 
 
 def load_rule_book(rule_files: DataFrame) -> RuleBook:

@@ -31,12 +31,13 @@ _RECORD_KEY = ("file_name", "record_no")
 
 @dataclass(frozen=True)
 class ExportFormat:
-    """An XML export format: its file ending, its root element and the element that holds one host."""
+    """An XML export format: its file ending, its root element, the element of one host, and any between the two."""
 
     name: str
     ending: str
     root_tag: str
     record_tag: str
+    wrapper_tags: tuple[str, ...] = ()
 
     @property
     def end_tag(self) -> str:
@@ -79,6 +80,12 @@ def cut_around(xml: Column, tag: str) -> Column:
     return F.regexp_extract_all(xml, F.lit(rf"(?s){element}|<(?=/?{tag}[\s/>])|{_content(tag)}"), 0)
 
 
+def start_tags(*tags: str) -> Column:
+    """The start tags of these names in ``body``, with their attributes."""
+    start_tag = rf"<(?:{'|'.join(tags)})\s{_ATTRIBUTES}>"
+    return F.regexp_extract_all("body", F.lit(f"(?s){_CDATA}|{_COMMENT}|({start_tag})"), 1)
+
+
 def is_element(xml: Column, tag: str) -> Column:
     return xml.rlike(rf"\A<{tag}[\s/>]")
 

@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -122,27 +121,8 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getFileCount()
 
 
-def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, datetime]]:
-    """The relative path, size and time of one file after another below ``folder``."""
-    file_system, location = _resolve(spark, folder)
-    waiting = [("", location)]
-    while waiting:
-        prefix, location = waiting.pop()
-        for status in file_system.listStatus(location):
-            name = prefix + status.getPath().getName()
-            if status.isDirectory():
-                waiting.append((f"{name}/", status.getPath()))
-            else:
-                yield name, status.getLen(), datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
-
-
-def name_written_file(spark: SparkSession, written_folder: str, path: str, modified_millis: int) -> None:
-    """Give the one file that Spark has just written into a folder its final path and time."""
-    (written,) = _matches(spark, f"{written_folder}/part-*")
+def set_time(spark: SparkSession, path: str, modified_millis: int) -> None:
     file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location.getParent())
-    if file_system.exists(location) or not file_system.rename(written.getPath(), location):
-        raise FileExistsError(path)
     file_system.setTimes(location, modified_millis, -1)
 
 

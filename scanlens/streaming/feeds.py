@@ -12,7 +12,7 @@ from scanlens.plans.workspace import Workspace
 from scanlens.schemas import SCHEMAS
 from scanlens.session import settings, together
 from scanlens.sources.estate import Estate
-from scanlens.sources.files import as_pages, visible_files
+from scanlens.sources.files import arriving_files
 from scanlens.storage import count_files, exists
 
 
@@ -32,8 +32,8 @@ def watch(estate: Estate, table: str, files_per_batch: int) -> DataFrame:
         raise ValueError(f"No folder is given to watch for {table}.")
     if not estate.is_loose(table):
         return load(folder, "parquet", SCHEMAS[table])
-    files = visible_files(load, folder)
-    return files.drop("body") if table == "scan_files" else as_pages(files)
+    files = arriving_files(load, folder)
+    return files.drop("body") if table == "scan_files" else files.select("file_name", "body")
 
 
 def _count_data_files(spark: SparkSession, folder: str) -> int:

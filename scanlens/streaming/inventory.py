@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scanlens.plans.imports import import_files
-from scanlens.plans.refresh import Refresher
+from scanlens.plans.refresh import BatchRefresher
 from scanlens.plans.workspace import Workspace
+from scanlens.storage import scratch_scope
 from scanlens.streaming.runner import start
 
 
-def follow_exports(
-    workspace: Workspace, dropped_files: DataFrame, interval: str | None = None, refresher: Refresher | None = None
-) -> StreamingQuery:
-    """Import each batch of exports and publish all five tables, refreshed, as one snapshot.
+def follow_exports(workspace: Workspace, dropped_files: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Import each batch of a stream of exports and publish all five tables, refreshed, as one snapshot.
 
-    A batch is an ordinary import, so the two can take turns on a workspace. Rules and saved pages are read once.
+    A batch is an ordinary import, so the two can take turns on a workspace. It labels by the rules and pages of its
+    moment. Invalid rules end the stream with ``InvalidRules``, and the next start repeats that batch.
+    For a folder of loose exports, ``DropFolderWatch`` needs less and does more.
     """
-    refresher = refresher or Refresher(workspace.estate)
+    with scratch_scope():
+        workspace.estate.rule_book()
 
     def handle(dropped: DataFrame, _batch_id: int) -> None:
-        import_files(workspace, dropped, refresher)
+        import_files(workspace, dropped, BatchRefresher(workspace))
 
     return start(dropped_files, handle, f"{workspace.folder}/inventory/checkpoint", interval)

@@ -5,7 +5,7 @@ per key lives in Spark's state store or in a table, and a batch rewrites only th
 that it changes. Each job publishes its result under the name of its series.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,10 @@ from scanlens.operators.classify import matched_rules, page_matches, relabelled_
 from scanlens.operators.findings import plugin_links
 from scanlens.operators.joins import join_summary, union_all, with_addresses
 from scanlens.plans.workspace import Workspace
-from scanlens.rules import PageRule
+from scanlens.rules import Rules
 from scanlens.sinks.snapshots import Draft
 from scanlens.sources.nmap import parse_ports
-from scanlens.sources.rule_files import PAGE_RULES, load_rules
+from scanlens.sources.rule_files import PAGE_RULES
 from scanlens.sources.xml_records import usable_rows
 from scanlens.storage import materialize
 from scanlens.streaming.runner import first_arrivals, keep_current, start, with_previous
@@ -82,7 +82,7 @@ def track_new_open_ports(workspace: Workspace, dropped_files: DataFrame, interva
 
 
 def track_page_labels(
-    workspace: Workspace, pages: DataFrame, interval: str | None = None, rules: Iterable[PageRule] | None = None
+    workspace: Workspace, pages: DataFrame, interval: str | None = None, rules: Rules | None = None
 ) -> StreamingQuery:
     """The hosts that page rules relabel, given all pages so far.
 
@@ -90,7 +90,7 @@ def track_page_labels(
     labelled afresh from their stored values, so rule order decides and arrival order does not.
     """
     if rules is None:
-        rules = load_rules(workspace.estate.rule_files, PAGE_RULES)
+        rules = workspace.estate.rules(PAGE_RULES)
     hosts = workspace.table("hosts", workspace.latest())
 
     def update(matched: DataFrame, draft: Draft) -> None:

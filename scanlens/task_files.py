@@ -26,3 +26,8 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     if scheme in _OBJECT_STORES:
         return fs.FileSystem.from_uri(f"{_OBJECT_STORES[scheme]}://{authority}/{quote(below)}")
     return fs.HadoopFileSystem(f"{scheme}://{authority}", port=0), f"/{below}"
+
+
+def modified_millis(entry: fs.FileInfo) -> int:
+    """A file's time as Spark's own readers report it."""
+    return (entry.mtime_ns or 0) // 10**6

@@ -52,3 +52,13 @@ def test_a_first_import_needs_no_stored_tables(spark, tmp_path, monkeypatch):
     folders = {"--work": tmp_path, "--drop-folder": tmp_path / "drop", "--rules": EXAMPLES / "rules"}
     assert cli.main([*(f"{flag}={path}" for flag, path in folders.items()), "import"]) == 0
     assert Snapshot.latest(spark, f"{tmp_path}/inventory").table("hosts").first().os_name == "Network Camera"
+
+
+def test_vetted_rules_serve_a_refresh_whose_effect_can_be_compared(spark, run, tmp_path):
+    run("vet-rules", "--min-agreeing", "1", "--min-ratio", "0")
+    kept = Snapshot.latest(spark, f"{tmp_path}/work/vetted_rules").folder("kept")
+    assert "version 1" in run("--rule-table", kept, "refresh")
+    run("compare")
+    changes = Snapshot.latest(spark, f"{tmp_path}/work/comparison").table("differences").where("field = 'os_name'")
+    assert set() < {row.new_value for row in changes.collect()} <= {"Linux", "Zebra Printer"}
+    assert "Cannot use the scope" in run("purge", "10.0.0.0/33", status=1)

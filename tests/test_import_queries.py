@@ -1,6 +1,10 @@
 """The queries over scan exports return what a brute-force version returns."""
 
+import ipaddress
+import re
 from collections import Counter
+from contextlib import suppress
+from datetime import UTC, datetime
 from itertools import groupby
 from statistics import fmean
 from xml.etree import ElementTree
@@ -145,6 +149,64 @@ def test_query_saved_inventory(spark, folder, tables, tmp_path):
     assert_rows(imports.query_saved_inventory(spark, folder), expected)
 
 
+def entities(tables: dict, files: list[dict]) -> dict[tuple, dict]:
+    found = {}
+    for host in plain.imported_hosts(tables, files):
+        address = host["address"]
+        found["host", address, None, None, None, None] = {field: host[field] for field in plain.HOST_FIELDS[:-1]}
+        for service in host["services"]:
+            fields = {field: service[field] for field in ("name", "state", "info")}
+            found["service", address, service["proto"], service["port"], None, None] = fields
+        for text, findings in grouped(host["findings"], "name", "info").items():
+            cited = sorted({name for finding in findings for name in finding["cites"]})
+            found["finding", address, None, None, *text] = {"refs": ", ".join(cited) if cited else None}
+    return found
+
+
+def test_compare_inventories(spark, folder, tables):
+    times = sorted(file["modified_at"] for file in tables["scan_files"])
+    retest = min(times[len(times) * 2 // 3], datetime(2025, 4, 1, tzinfo=UTC))
+    old = entities(tables, [file for file in tables["scan_files"] if file["modified_at"] < retest])
+    new = entities(tables, tables["scan_files"])
+    expected = [(*key, "added" if key in new else "removed", None, None, None) for key in old.keys() ^ new.keys()]
+    expected += [
+        (*key, "changed", field, value, new[key][field])
+        for key in old.keys() & new.keys()
+        for field, value in old[key].items()
+        if value != new[key][field]
+    ]
+    assert {row[6] for row in expected} == {"added", "removed", "changed"}
+    assert_rows(imports.compare_inventories(spark, folder, retest.isoformat()), expected)
+
+
+def test_purge_scope(spark, folder, tables):
+    scope = [*imports.RETIRED_NETWORKS, "10.9.2.0/28", "198.51.100.1/32"]
+
+    def within(address: str | None) -> bool:
+        with suppress(ValueError):
+            return any(ipaddress.IPv4Address(address) in ipaddress.IPv4Network(network) for network in scope)
+        return False
+
+    hosts = {host["id"] for host in tables["hosts"] if within(host["address"])}
+    gone = {name: {row["id"] for row in tables[name] if row["host_id"] in hosts} for name in ("services", "vulns")}
+    url_hosts = {row["id"]: re.findall("://([^:/?#]*)", row["url"] or "")[:1] for row in tables["web_results"]}
+    page_hosts = {page["file_name"]: plain.dotted_quads(page["file_name"]) for page in tables["page_sources"]}
+    gone |= {
+        "hosts": hosts,
+        "vulns_refs": [link["vuln_id"] for link in tables["vulns_refs"] if link["vuln_id"] in gone["vulns"]],
+        "web_results": [item for item, addresses in url_hosts.items() if any(map(within, addresses))],
+        "page_sources": [item for item, addresses in page_hosts.items() if any(map(within, addresses))],
+    }
+    expected = [(name, str(item), count, 0) for name, items in gone.items() for item, count in Counter(items).items()]
+    for ending, tag, parse in ((".xml", "host", plain.nmap_ports), (".nessus", "ReportHost", plain.nessus_items)):
+        for file in files_ending(tables, ending):
+            bodies = (ElementTree.tostring(host, "unicode") for host in plain.closed_elements(file["body"], tag))
+            lost = Counter(within(row["address"]) for body in bodies for row in parse([file | {"body": body}])[:1])
+            expected += [("scan_files", file["file_name"], lost[True], lost[False])] * (True in lost)
+    assert len({row[0] for row in expected}) == 7
+    assert_rows(imports.purge_scope(spark, folder, scope), expected)
+
+
 def test_strip_scanner_guesses(spark, folder, tables):
     expected = []
     for file in files_ending(tables, ".nessus"):

@@ -48,10 +48,10 @@ def test_exports_are_told_apart_by_folder_and_a_late_one_reopens_no_port(workspa
     drop_file(drop / "site a", "scan.xml", nmap_export(nmap_host("10.0.0.1", nmap_port(23, "closed"), ended=500)))
     imports.import_exports(workspace, [NMAP])
     drop_file(drop / "site b", "scan.xml", nmap_export(nmap_host("10.0.0.1", nmap_port(23), nmap_port(80), ended=100)))
-    drop_file(drop, "_dmz.xml", nmap_export(nmap_host("10.0.0.2", nmap_port(22))))
+    drop_file(drop, ".dmz.xml", nmap_export(nmap_host("10.0.0.2", nmap_port(22))))
     saved = imports.import_exports(workspace, [NMAP])
     assert_rows(saved.table("services").select("port"), [(80,)])
-    assert_rows(saved.table("quarantine").select("file_name", "problem"), [("_dmz.xml", "unreadable")])
+    assert_rows(saved.table("quarantine").select("file_name", "problem"), [(".dmz.xml", "unreadable")])
     assert_rows(imports.archived_files(workspace).select("file_name"), zip(["site a/scan.xml", "site b/scan.xml"]))
 
 
@@ -107,11 +107,13 @@ def test_stripped_copies_lose_nothing_but_the_named_properties(workspace_of):
     item = f'<ReportItem port="x"><description><![CDATA[{lost[0]}<ReportItem/>]]></description>{lost[0]}</ReportItem>'
 
     def record(properties) -> str:
-        return f'<ReportHost name="h"><HostProperties>{"".join(properties)}</HostProperties>{item}<extra/></ReportHost>'
+        return f'<ReportHost name="h"><HostProperties>{"".join(properties)}</HostProperties>{item}<cm:x/></ReportHost>'
 
     original = record(piece for pair in zip(lost, kept) for piece in pair)
     body = nessus_export(original, "<ReportHost/>", original, original)[:-60]
-    files = [{"file_name": name, "modified_at": at(9), "body": body} for name in ("site/a b.nessus", "../out.nessus")]
+    body = body.replace("<Report>", '<!-- <Report xmlns:cm="a"> --><Report xmlns:cm="urn:checks">')
+    names = ["site/a b.nessus", "../out.nessus", "_dmz.nessus", "scan 2025-04-01T10:00.nessus"]
+    files = [{"file_name": name, "modified_at": at(9), "body": body} for name in names]
     saved = stripping.strip_guesses(workspace_of(scan_files=files))
     copy = Path(saved.folder("copies"), "site/a b.nessus")
     assert copy.read_text().count(record(kept)) == 2 and plain.is_well_formed(
@@ -119,9 +121,10 @@ def test_stripped_copies_lose_nothing_but_the_named_properties(workspace_of):
     ) and copy.stat().st_mtime == 9
     assert_rows(
         stripping.describe_copies(saved),
-        [("site/a b.nessus", n, "10.0.0.1", None, None, None, 2, 3, 1) for n in (1, 2)],
+        [(name, n, "10.0.0.1", None, None, None, 2, 3, 1) for name in names for n in (1, 2)],
     )
-    assert_rows(saved.table("quarantine").select("problem"), zip(["broken_end", "no_address", "bad_file_name"] * 2))
+    assert_rows(saved.table("quarantine").select("problem"), zip(["broken_end", "no_address"] * 4))
+    assert not Path(saved.folder("copies"), "../out.nessus").exists()
     again = stripping.strip_guesses(workspace_of({"scan_files": saved.folder("copies")}))
     assert Path(again.folder("copies"), "site/a b.nessus").read_bytes() == copy.read_bytes()
 

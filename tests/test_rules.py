@@ -2,7 +2,6 @@ import pytest
 
 from scanlens.operators import classify, cleaning
 from scanlens.rules import BannerRule, InvalidRules, PageRule, RuleBook
-from scanlens.sources import rule_files as rule_sources
 from scanlens.sources.estate import Estate
 from scanlens.sources.rule_files import BANNER_RULES, PAGE_RULES, load_rule_book, load_rules, rule_table, validate
 from tests.messy import BANNER_HEADER, PAGE_HEADER
@@ -51,8 +50,7 @@ def test_fifty_thousand_lines_are_validated_and_loaded(rule_files, layout, heade
     assert_rows(validate(broken, layout).drop("file_name"), [(50_001, "comma_count")])
 
 
-def test_a_file_of_over_a_megabyte_classifies_in_groups_of_rules(rule_files, frame, monkeypatch):
-    monkeypatch.setattr(rule_sources, "_LINES_PER_FETCH", 700)
+def test_a_file_of_over_a_megabyte_classifies_through_a_rule_table(rule_files, frame):
     lines = [f"System {n},{'x' * 500},,,%<{n}>%,,System {n - 1000}\n" for n in range(2100)]
     rules = load_rules(rule_files(banner=BANNER_HEADER + "".join(lines)), BANNER_RULES)
     hosts = frame("hosts", [{"id": 1, "os_name": "System -901"}])

@@ -5,7 +5,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from scanlens.schemas import column_types
-from scanlens.session import settings
 from scanlens.sources import drop_folder
 from scanlens.sources.estate import Estate
 from scanlens.sources.exports import audit_files, parse_observations
@@ -82,8 +81,8 @@ def test_loose_exports_read_in_parallel_parts_equal_whole_files(spark, tables, f
     for name, body in bodies.items():
         drop_file(tmp_path / "drop", name, body, modified=9)
     monkeypatch.setattr(drop_folder, "PIECES_PER_PART", 3)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2500", "spark.sql.files.openCostInBytes": "0"}):
-        parts = Estate(spark, locations={"scan_files": str(tmp_path / "drop")}).scan_files
+    monkeypatch.setattr(drop_folder, "RANGE_BYTES", 120)
+    parts = Estate(spark, locations={"scan_files": str(tmp_path / "drop")}).scan_files
     parts = spark.createDataFrame(parts.toArrow())
     whole = frame(
         "scan_files", [{"file_name": name, "modified_at": at(9), "body": body} for name, body in bodies.items()]
@@ -99,9 +98,9 @@ def test_every_loose_file_is_audited_even_if_it_cannot_be_read(spark, tmp_path):
         drop_file(tmp_path, name, nmap_export())
     (tmp_path / "latin.xml").write_bytes(b"<nmaprun>\xe9</nmaprun>")
     parts = Estate(spark, locations={"scan_files": str(tmp_path)}).scan_files
-    expected = {"_dmz.xml": "unreadable", ".part/a.nessus": "unreadable", "junk.gz": "ignored", "latin.xml": "ok"}
+    expected = {"_dmz.xml": "ok", ".part/a.nessus": "unreadable", "junk.gz": "ignored", "latin.xml": "ok"}
     assert_rows(audit_files(parts).select("file_name", "status"), expected.items())
-    assert_rows(whole_files(parts).select("content"), [(b"<nmaprun>\xe9</nmaprun>",)])
+    assert_rows(whole_files(parts).select("content"), zip([b"<nmaprun>\xe9</nmaprun>", nmap_export().encode()]))
 
 
 def test_well_formedness(files):
@@ -142,6 +141,16 @@ def test_pages_are_read_whole_from_a_folder(spark, tmp_path):
     assert pages_in("none").isEmpty() and pages_in("missing").isEmpty()
 
 
+def test_pages_in_subfolders_keep_their_own_key_and_take_no_address_from_a_folder(spark, tmp_path):
+    bodies = {"a/10.0.0.1.html": "x", "9.9.9.9/deep/10.0.0.1.html": "", "_b:c/[1]10.0.0.2*.gz": "yz", "a/.10.0.0.3": "x"}
+    for name, body in bodies.items():
+        drop_file(tmp_path / "pages", name, body)
+    pages = Estate(spark, locations={"page_sources": str(tmp_path / "pages")}).page_sources
+    expected = zip(bodies, [1] * 3, ["10.0.0.1", "10.0.0.1", "10.0.0.2"], [1, 0, 2])
+    assert_rows(page_addresses(pages), expected)
+    assert not [path for path in pages.inputFiles() if "10.0.0" in path]
+
+
 def test_only_valid_json_objects_can_be_current(frame):
     invalid = [
         '{"plugin_id": 1, "name": "cu',
