@@ -2,59 +2,77 @@
 
 Lines are parsed as log messages are (He, Zhu, Zheng and Lyu, 2017). Tokens that are plainly variable are
 masked, and a tree of fixed depth routes each line by its token count and its leading tokens to a leaf.
-Within a leaf, fields in which lines differ become wildcards.
 
-Log parsers merge a leaf's lines one by one, which depends on their order and needs the whole leaf in one
-place. Here the tree is a grouping key, lines propose templates, and a template recurs if lines from enough
-documents propose it. A short line proposes all of its few templates. A long line proposes what it has in
-common with similar lines, which are found without loss: if k tokens may differ, one of k + 1 runs of tokens
-is equal. A leaf of any size is thus spread over the cluster.
+Log parsers merge a leaf's lines one by one, which depends on their order and needs the whole leaf in one place.
+Here the tree is a grouping key, and a leaf of any size is spread over the cluster:
+
+1. A field, that is a token at its place, is variable if no other line of the leaf has it. It becomes a wildcard, and
+   lines that are then equal have one template. A line with too many such fields is its own template.
+2. Templates with enough fields in common count for each other. If k fields may differ, two such templates share one
+   of their k + 1 rarest, so only these are indexed. A common opening therefore brings no lines together.
 """
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import floor
+from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from scanlens.functions.arrays import let
 from scanlens.llm.frames import attach, document_key
+from scanlens.llm.hashing import ranges
 from scanlens.llm.tokens import byte_chunks
-from scanlens.operators.joins import HotKeys, hot_keys, salted_join, union_all
-from scanlens.storage import write_scratch_table
+from scanlens.operators.joins import HotKeys, hot_keys, salted_join
+from scanlens.session import together
+from scanlens.storage import keep_only_result, write_scratch_table
 
 _WILDCARD = b"<*>"
 # Numbers, dates, ids, mail addresses, paths and links.
 _VARIABLE = re.compile(rb"[0-9@/]")
-# Two texts may share fewer tokens in a row by chance.
-_PASSAGE_TOKENS = 10
+
+# A leaf of more lines is dealt out to many tasks. A line weighs one more for each so many tokens.
+_LEAF_LINES = 1024
+_TOKENS_PER_LINE = 512
+_LINE = {"line_no": "int", "start": "int", "tokens": "int", "fewest": "int", "leaf": "bigint", "shape": "bigint"}
 
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """How lines are parsed, and when a template counts as recurring.
+    """How lines are parsed, and when one counts as recurring. The same rule holds at every length.
 
-    ``leading_tokens`` choose the leaf, together with the token count. Every other token is a field, however
-    long the line is. Wildcards may cover no more than the share 1 - ``similarity`` of the tokens.
+    ``leading_tokens`` choose the leaf, together with the token count. Two lines of a leaf are alike if they have
+    the share ``similarity`` of their tokens in the same places. A line is shared if at least ``min_documents``
+    different texts, its own included, hold one like it. Exact copies of a document count once, so they do not turn
+    its content into boilerplate.
 
-    A template recurs if ``min_documents`` different texts hold it. Two are enough in a passage: ten or more
-    tokens of one shared line, or of several in a row. Exact copies of a document count once, so they do not
-    turn its content into boilerplate.
+    Short lines can agree by chance. The evidence against chance is the number of tokens in the unbroken stretch of
+    shared lines around a line, plus ``document_weight`` for each other text. A shared line recurs if that reaches
+    ``min_evidence``: by default with ten tokens in two texts, or in three texts. With 0, every shared line recurs.
     """
 
-    min_documents: int = 3
+    min_documents: int = 2
     similarity: float = 0.7
     leading_tokens: int = 2
+    min_evidence: int = 20
+    document_weight: int = 10
+
+    def evidence(self, tokens: Column, documents: Column) -> Column:
+        return tokens + self.document_weight * (documents - 1)
+
+    def recurs(self, tokens: Column, documents: Column) -> Column:
+        return (documents >= self.min_documents) & (self.evidence(tokens, documents) >= self.min_evidence)
 
     @property
-    def passage_documents(self) -> int:
-        """How many different texts make a passage recur."""
-        return min(self.min_documents, 2)
+    def sketch_bits(self) -> int:
+        """A theta sketch of this size counts texts exactly up to the number at which any line recurs."""
+        return max(4, max(self.min_documents, 1 + ceil(self.min_evidence / self.document_weight)).bit_length())
 
     def _cut(self, line: bytes) -> tuple[list[bytes], list[bytes]]:
         """A line's masked tokens, and those that are its fields."""
@@ -66,47 +84,70 @@ class TemplateTree:
                 tokens = masked
         return tokens, tokens[self.leading_tokens :] or [b""]
 
-    def parse(self, line: bytes) -> tuple[int, list[int], int, int] | None:
-        """A line's leaf, its fields' hashes, how many of them must stay fixed and its token count; None if blank."""
-        tokens, fields = self._cut(line)
-        if not tokens:
-            return None
-        leaf = xxh64_intdigest(b" ".join(tokens[: self.leading_tokens]), len(tokens))
-        wildcards = floor((1 - self.similarity) * len(tokens) + 1e-9)
-        return leaf, list(map(xxh32_intdigest, fields)), max(len(fields) - wildcards, 1), len(tokens)
-
-    def template(self, line: bytes, wildcards: set[int]) -> str:
-        """The line with a wildcard for the fields at the given places."""
+    def template(self, line: bytes, fixed: list[int] | None) -> str:
+        """The line with a wildcard for all fields but those at the ``fixed`` places; None fixes all."""
         tokens, fields = self._cut(line)
-        shown = [_WILDCARD if place in wildcards else field for place, field in enumerate(fields)]
+        kept = set(range(len(fields)) if fixed is None else fixed)
+        shown = [field if place in kept else _WILDCARD for place, field in enumerate(fields)]
         return b" ".join(tokens[: self.leading_tokens] + shown).strip().decode(errors="replace")
 
     def _lines(self, text: bytes) -> Iterator[tuple]:
-        """The parsed lines of a text, each after its number and the number of tokens before it."""
+        """The columns ``_LINE`` and the packed hashes of the fields, for each line that is not blank.
+
+        ``start`` counts the tokens before it, ``fewest`` fields must stay fixed, and equal lines have one ``shape``.
+        """
         start = 0
         for line_no, line in enumerate(text.split(b"\n")):
-            if parsed := self.parse(line):
-                yield line_no, start, *parsed
-                start += parsed[-1]
+            tokens, fields = self._cut(line)
+            if tokens:
+                leaf = xxh64_intdigest(b" ".join(tokens[: self.leading_tokens]), len(tokens))
+                packed = array("I", map(xxh32_intdigest, fields)).tobytes()
+                fewest = max(len(fields) - floor((1 - self.similarity) * len(tokens) + 1e-9), 1)
+                yield line_no, start, len(tokens), fewest, leaf - 2**63, xxh64_intdigest(packed, leaf) - 2**63, packed
+                start += len(tokens)
 
     def parse_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.int32() if kind == "int" else pa.int64() for kind in _LINE.values()] + [pa.binary()]
         for batch in batches:
             done = 0
             for chunk in byte_chunks(batch["text"]):
                 lines = [(row, *line) for row, text in enumerate(chunk, start=done) for line in self._lines(text)]
                 done += len(chunk)
                 if lines:
-                    rows, numbers, starts, leaves, fields, fewest, tokens = zip(*lines)
-                    columns = {
-                        "key": batch["key"].take(pa.array(rows)),
-                        "line_no": pa.array(numbers, pa.int32()),
-                        "start": pa.array(starts, pa.int32()),
-                        "leaf": np.array(leaves, np.uint64).view(np.int64),
-                        "fields": pa.array(fields, pa.list_(pa.uint32())).view(pa.list_(pa.int32())),
-                        "fewest": pa.array(fewest, pa.int32()),
-                        "tokens": pa.array(tokens, pa.int32()),
-                    }
-                    yield pa.record_batch(columns)
+                    rows, *columns = zip(*lines)
+                    arrays = [batch["key"].take(pa.array(rows)), *map(pa.array, columns, types)]
+                    yield pa.record_batch(arrays, names=["key", *_LINE, "fields"])
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For the fields of some lines: the line, and the place above the token's hash."""
+    sizes = pc.binary_length(packed).to_numpy() // 4
+    lines, places = ranges(np.zeros(len(sizes), np.int64), sizes)
+    return lines, places << 32 | np.frombuffer(b"".join(packed.to_pylist()), np.uint32)
+
+
+def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From lines sorted by leaf and shape, leave out those that are like no other. That is nearly all prose.
+
+    Only a leaf that lies wholly within a batch can be judged. A shape that may be like another shape keeps its
+    ``fields``, on its first line.
+    """
+    for batch in batches:
+        shapes, leaves = batch["shape"].to_numpy(), batch["leaf"].to_numpy()
+        firsts = np.flatnonzero(np.r_[True, shapes[1:] != shapes[:-1]])
+        copies, leaves = np.diff(firsts, append=len(batch)), leaves[firsts]
+        varied = batch["partial"].to_numpy(False)[firsts] | (leaves == leaves[0]) | (leaves == leaves[-1])
+        judged = np.flatnonzero(~varied & ((leaves == np.roll(leaves, 1)) | (leaves == np.roll(leaves, -1))))
+        owners, fields = _unpacked(batch["fields"].take(firsts[judged]))
+        codes = pa.array(leaves[judged][owners] ^ fields).dictionary_encode().indices.to_numpy()
+        shared = np.bincount(owners, np.bincount(codes)[codes] > 1, len(judged))
+        varied[judged] = shared >= batch["fewest"].to_numpy()[firsts[judged]]
+
+        kept, described = np.flatnonzero(np.repeat(varied | (copies > 1), copies)), firsts[varied]
+        owners, fields = _unpacked(batch["fields"].take(described))
+        offsets = np.searchsorted(described[owners], np.append(kept, len(batch))).astype(np.int32)
+        lines = batch.select(["key", *_LINE]).take(kept)
+        yield lines.append_column("fields", pa.ListArray.from_arrays(offsets, fields))
 
 
 def _join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
@@ -119,190 +160,174 @@ def _crowded(rows: DataFrame, key: str) -> HotKeys:
     return hot_keys(rows.groupBy(key).count())
 
 
-def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines that may recur. Those with equal tokens have one ``shape``, and propose together."""
+def _parsed_lines(docs: DataFrame, tree: TemplateTree, sift: bool = True) -> DataFrame:
+    """The lines, or with ``sift`` those that may be like another."""
     keyed = docs.select(document_key().alias("key"), "text")
-    key_type = dict(keyed.dtypes)["key"]
-    schema = f"key {key_type}, line_no int, start int, leaf bigint, fields array<int>, fewest int, tokens int"
-    lines = write_scratch_table(keyed.mapInArrow(tree.parse_batches, schema))
-    # A template cannot be more frequent than its leaf.
-    leaves = write_scratch_table(lines.groupBy("leaf").count().where(F.col("count") >= tree.passage_documents))
-    lines = _join_groups(lines, leaves, "leaf").drop("count")
-    return write_scratch_table(lines.withColumn("shape", F.xxhash64("leaf", "fields")))
-
-
-def _template(other_fields: str) -> list[str]:
-    """SQL for the ``template_id`` and the places of the ``wildcards`` that cover ``fields`` and ``other_fields``."""
-    wildcards = f"array_compact(transform(fields, (it, place) -> IF(it = {other_fields}[place], NULL, place)))"
-    fixed = f"zip_with(fields, {other_fields}, (it, that) -> IF(it = that, it, {1 << 32}))"
-    return [f"xxhash64(leaf, {fixed}) AS template_id", f"{wildcards} AS wildcards"]
-
-
-def _verified(candidates: DataFrame, shapes: DataFrame) -> DataFrame:
-    """The pairs of a ``shape`` and an ``other`` that agree in enough tokens, with their common template.
-
-    A shape looks for one from an earlier text. If it is ``lonely``, any other text is of use too.
-    """
-    useful = "other_first < first OR (lonely AND (other_first > first OR NOT other_lonely))"
-    pairs = write_scratch_table(candidates.where(useful).select("shape", "other").distinct())
-    others = shapes.selectExpr("shape AS other", "first AS other_first", "fields AS other_fields")
-    compared = salted_join(pairs, others.hint("merge"), "other", _crowded(pairs, "other"))
+    schema = ", ".join(map(" ".join, [keyed.dtypes[0], *_LINE.items()]))
+
+    def by_leaf() -> DataFrame:
+        lines = write_scratch_table(keyed.mapInArrow(tree.parse_batches, f"{schema}, fields binary"))
+        weights = lines.groupBy("leaf").agg(F.expr(f"sum(1 + tokens DIV {_TOKENS_PER_LINE}) AS weight"))
+        crowded = F.xxhash64("leaf").isin(list(hot_keys(weights.where(F.col("weight") > _LEAF_LINES))))
+        salt = F.when(crowded, F.hash("key", "line_no"))
+        dealt = lines.withColumn("partial", crowded | F.lit(not sift)).repartition(F.col("leaf"), salt)
+        return dealt.sortWithinPartitions("leaf", "shape").mapInArrow(_sift, f"{schema}, fields array<bigint>")
+
+    return keep_only_result(by_leaf)
+
+
+def _generalised(lines: DataFrame) -> DataFrame:
+    """The ``template`` of each shape with few enough variable fields, and its ``fixed`` fields, rarest first."""
+    shapes = lines.where("size(fields) > 0").select("shape", "leaf", "fewest", "fields").dropDuplicates(["shape"])
+    entries = shapes.selectExpr("* EXCEPT (fields)", "explode(fields) AS field")
+    entries = entries.withColumn("bucket", F.xxhash64("leaf", "field"))
+    counts = write_scratch_table(entries.groupBy("bucket").count().where("count > 1"))
+    fixed = F.expr("sort_array(collect_list(struct(count, field))).field AS fixed")
     return write_scratch_table(
-        salted_join(compared, shapes.hint("merge"), "shape", _crowded(pairs, "shape"), spread_by="other")
-        .where("size(filter(fields, (it, place) -> it = get(other_fields, place))) >= fewest")
-        .selectExpr("shape", "other", "other_first < first AS follows", *_template("other_fields"))
+        _join_groups(entries, counts, "bucket")
+        .groupBy("shape", "leaf", "fewest")
+        .agg(fixed, F.sum("count").alias("commonness"))
+        .where("size(fixed) >= fewest")
+        .withColumn("template", F.xxhash64("leaf", "fixed"))
     )
 
 
-def _similar_pairs(shapes: DataFrame) -> DataFrame:
-    """Enough pairs to give every shape a similar one from another text, and from an earlier text, if any exists."""
-    parts = "(size(fields) - fewest + 1L)"
-    begin, end = (f"int({part} * size(fields) DIV {parts})" for part in ("part", "(part + 1)"))
-    runs = shapes.withColumn("part", F.expr(f"explode(sequence(0L, {parts} - 1))")).selectExpr(
-        "shape", "first", "lonely", f"xxhash64(leaf, part, slice(fields, {begin} + 1, {end} - {begin})) AS run"
-    )
-    member = F.expr("struct(first, NOT lonely AS shared, shape)")
-    groups = runs.groupBy("run").agg(F.count("*").alias("count"), F.array(F.min(member), F.max(member)).alias("ends"))
-    groups = write_scratch_table(groups.where("count > 1"))
-    members = write_scratch_table(_join_groups(runs, groups, "run"))
-
-    # The first and the last shape with a run settle a crowd of near copies in linear time.
-    with_ends = members.withColumn("it", F.explode("ends")).selectExpr(
-        "shape", "first", "lonely", "it.shape AS other", "it.first AS other_first", "NOT it.shared AS other_lonely"
-    )
-    found = _verified(with_ends, shapes)
-    # Whatever is still looking meets all shapes with which it shares a run.
-    members = members.where("count > 2")
-    looking = (
-        members.join(found.groupBy("shape").agg(F.max("follows").alias("follows")).hint("merge"), "shape", "left")
-        .where("follows IS NOT TRUE")
-        .selectExpr("run", "shape", "first", "lonely AND follows IS NULL AS lonely")
-    )
-    others = members.selectExpr("run", "shape AS other", "first AS other_first", "lonely AS other_lonely")
-    rest = salted_join(others, looking.hint("merge"), "run", hot_keys(groups.select("run", "count")))
-    return found.unionByName(_verified(rest, shapes))
-
-
-def _proposals(lines: DataFrame) -> DataFrame:
-    """A row per ``shape`` and ``template_id`` that it proposes, with the places of the template's ``wildcards``."""
-    shapes = write_scratch_table(
-        lines.groupBy("shape", "leaf", "fields", "fewest", "tokens").agg(
-            F.min("key").alias("first"), F.expr("min(key.text_hash) = max(key.text_hash) AS lonely")
-        )
-    )
-    is_short = F.col("tokens") < _PASSAGE_TOKENS
-    masked = (
-        shapes.where(is_short)
-        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(fields)) - 1))"))
-        .where("bit_count(mask) >= fewest")
-        .withColumn("kept", F.expr("transform(fields, (it, place) -> IF(bit_get(mask, place) = 1, it, NULL))"))
-    )
-    pairs = _similar_pairs(shapes.where(~is_short))
-    proposed = [
-        masked.selectExpr("shape", *_template("kept")),
-        shapes.where(~is_short).selectExpr("shape", "shape AS template_id", "CAST(array() AS array<int>) AS wildcards"),
-        pairs.selectExpr("explode(array(shape, other)) AS shape", "template_id", "wildcards"),
-    ]
-    return write_scratch_table(union_all(proposed).distinct())
-
+def _with_templates(lines: DataFrame, general: DataFrame) -> DataFrame:
+    places, templates = lines.select("key", "line_no", "start", "tokens", "shape"), general.select("shape", "template")
+    joined = salted_join(places, templates.hint("merge"), "shape", _crowded(lines, "shape"), "left")
+    return write_scratch_table(joined.withColumn("template", F.coalesce("template", "shape")).drop("shape"))
 
-def _holders(lines: DataFrame) -> DataFrame:
-    """A row per ``shape`` and different text that holds it, with its number of ``lines`` and the ``first``."""
-    first = F.min(F.struct("key", "line_no")).alias("first")
-    return lines.groupBy("shape", "key.text_hash").agg(first, F.count("*").alias("lines"))
 
+def _compared(candidates: DataFrame, templates: DataFrame) -> DataFrame:
+    """What each ``template`` learns from an ``other`` that proves to be like it, and that other from it."""
+    pairs = write_scratch_table(candidates.where("template <> other").select("template", "other").distinct())
+    crowds = together(pairs.sparkSession, lambda: _crowded(pairs, "other"), lambda: _crowded(pairs, "template"))
+    for end, spread_by, crowded in zip(("other", "template"), ("template", "other"), crowds):
+        sides = templates.selectExpr(f"template AS {end}", f"struct(fixed, fewest, first, texts) AS of_{end}")
+        pairs = salted_join(pairs, sides.hint("merge"), end, crowded, spread_by=spread_by)
+    both_ways = "template, of_other.first, of_other.texts, other, of_template.first, of_template.texts"
+    alike = pairs.where("size(array_intersect(of_template.fixed, of_other.fixed)) >= of_template.fewest")
+    return write_scratch_table(alike.selectExpr(f"stack(2, {both_ways}) AS (template, first, texts)"))
 
-def _templates(uses: DataFrame, tree: TemplateTree) -> DataFrame:
-    """From proposals joined to their holders, the ``documents``, ``lines`` and ``first`` line of shared templates."""
-    totals = F.sum("lines").alias("lines"), F.min("first").alias("first")
-    by_text = uses.groupBy("template_id", "text_hash").agg(*totals)
-    templates = by_text.groupBy("template_id").agg(F.count("*").alias("documents"), *totals)
-    return write_scratch_table(templates.where(F.col("documents") >= tree.passage_documents))
 
+def _pooled(own: DataFrame, learned: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Per template, the ``first`` and the number of ``documents`` that hold it or one that is known to be like it."""
+    documents = F.theta_sketch_estimate(F.theta_union_agg("texts", tree.sketch_bits)).alias("documents")
+    both = own.select("template", "first", "texts", "tokens").unionByName(learned, allowMissingColumns=True)
+    return both.groupBy("template").agg(documents, F.min("first").alias("first"), F.min("tokens").alias("tokens"))
 
-def _with_templates(proposals: DataFrame, templates: DataFrame) -> DataFrame:
-    return _join_groups(proposals, templates.withColumn("count", F.col("lines")), "template_id").drop("count")
 
+def _learned_from_others(templates: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+    """Enough comparisons to tell if a template's lines recur and, with ``keep_first``, if an earlier text has one."""
+    index = templates.withColumn("field", F.expr("explode(slice(fixed, 1, size(fixed) - fewest + 1))")).selectExpr(
+        "xxhash64(leaf, field) AS bucket", "template", "first", "struct(commonness, count, template) AS typical"
+    )
+    by_age = F.struct("first", "template")
+    models = F.array(F.max("typical").template, F.min(by_age).template, F.max(by_age).template).alias("models")
+    buckets = index.groupBy("bucket").agg(F.count("*").alias("count"), F.min("first").alias("earliest"), models)
+    buckets = write_scratch_table(buckets.where("count > 1"))
+    members = write_scratch_table(_join_groups(index.drop("typical"), buckets, "bucket"))
+
+    # The most typical, the first and the last template of a bucket settle a crowd of near copies in linear time.
+    learned = _compared(members.withColumn("other", F.explode("models")), templates)
+    settled = tree.recurs(F.col("tokens"), F.col("documents")).alias("settled")
+    known = _pooled(templates, learned, tree).select("template", settled, F.col("first").alias("known"))
+    # Whatever is still in doubt meets all the other templates of its buckets.
+    members = members.where("NOT array_contains(models, template)")
+    in_doubt = f"NOT settled OR ({keep_first} AND known = first AND earliest < first)"
+    asking = members.join(known.hint("merge"), "template").where(in_doubt)
+    asking = write_scratch_table(asking.select("bucket", "template", "first", "settled"))
+    if asking.isEmpty():
+        return learned
+    others = members.selectExpr("bucket", "template AS other", "first AS other_first")
+    rest = salted_join(others, asking.hint("merge"), "bucket", hot_keys(buckets.select("bucket", "count")))
+    return learned.unionByName(_compared(rest.where("NOT settled OR other_first < first"), templates))
+
+
+def _recurring(lines: DataFrame, general: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+    """The recurring lines; with ``keep_first``, only those for which an earlier text holds one like them."""
+    holders = write_scratch_table(
+        lines.groupBy("template", "tokens").agg(
+            F.count("*").alias("count"),
+            F.min("key").alias("first"),
+            F.theta_sketch_agg("key.text_hash", tree.sketch_bits).alias("texts"),
+        )
+    )
+    templates = general.drop("shape").dropDuplicates(["template"]).join(holders.hint("merge"), "template")
+    pooled = _pooled(holders, _learned_from_others(write_scratch_table(templates), tree, keep_first), tree)
+    shared = pooled.where(F.col("documents") >= tree.min_documents).select("template", "documents", "first")
 
-def _beyond_chance(shared: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Those of the shared lines that enough ``documents`` hold, or that lie in a passage."""
     in_order, stretch = Window.partitionBy("key").orderBy("start"), Window.partitionBy("key", "gaps")
     end = F.col("start") + F.col("tokens")
-    return (
-        shared.withColumn("gaps", F.col("start") > F.lag(end).over(in_order))
+    recurring = (
+        salted_join(lines, shared.hint("merge"), "template", hot_keys(holders.select("template", "count")))
+        .withColumn("gaps", F.col("start") > F.lag(end).over(in_order))
         .withColumn("gaps", F.count_if("gaps").over(in_order))
         .withColumn("stretch", F.max(end).over(stretch) - F.min("start").over(stretch))
-        .where((F.col("documents") >= tree.min_documents) | (F.col("stretch") >= _PASSAGE_TOKENS))
-        .drop("gaps", "stretch")
+        .where(tree.recurs(F.col("stretch"), F.col("documents")))
     )
-
-
-def _recurring(lines: DataFrame, proposals: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines that follow recurring templates, each with the ``first`` line of all its templates."""
-    proposals = proposals.drop("wildcards")
-    # A shape's earliest texts tell whether a template reaches ``min_documents``, and where it is first seen.
-    rank = F.row_number().over(Window.partitionBy("shape").orderBy("first"))
-    earliest = _holders(lines).withColumn("rank", rank).where(F.col("rank") <= tree.min_documents)
-    templates = _templates(salted_join(proposals, earliest.hint("merge"), "shape", _crowded(proposals, "shape")), tree)
-    reach = F.max("documents").alias("documents"), F.min("first").alias("first")
-    shared = _with_templates(proposals, templates).groupBy("shape").agg(*reach)
-    places = lines.select("key", "line_no", "start", "tokens", "shape")
-    return _beyond_chance(salted_join(places, shared.hint("merge"), "shape", _crowded(lines, "shape")), tree)
+    return recurring.where("key.text_hash <> first.text_hash") if keep_first else recurring
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """The templates by which ``drop_recurring_lines`` goes, for review.
+    """The templates of the lines that ``drop_recurring_lines`` drops, for review.
 
-    Each ``template`` shows its wildcards as ``<*>``, and comes with the number of different ``documents`` and of
-    ``lines`` that propose it. A line may propose several.
+    Each ``template`` shows its variable fields as ``<*>``, and comes with the number of its own recurring ``lines``
+    and of the different ``documents`` that hold them.
     """
-    template = F.udf(lambda line, wildcards: tree.template(bytes(line), set(wildcards)), "string")
-    parsed = _parsed_lines(docs, tree)
-    proposals = _proposals(parsed)
-    uses = salted_join(_holders(parsed), proposals.drop("wildcards").hint("merge"), "shape", _crowded(parsed, "shape"))
-    dropped = _recurring(parsed, proposals, tree).selectExpr("shape", "true AS dropped").distinct()
+
+    @F.arrow_udf("string")
+    def shown(examples: pa.Array, fixed: pa.Array) -> pa.Array:
+        return pa.array(map(tree.template, examples.to_pylist(), fixed.to_pylist()), pa.string())
+
+    parsed = _parsed_lines(docs, tree, sift=False)
+    general = _generalised(parsed)
+    totals = F.count_distinct("key.text_hash").alias("documents"), F.count("*").alias("lines")
+    places = general.selectExpr("template", "transform(fixed, it -> it >> 32) AS fixed").distinct()
     examples = (
-        _with_templates(proposals.join(dropped.hint("merge"), "shape", "left"), _templates(uses, tree))
-        .groupBy("first.key", "first.line_no", "wildcards", "documents", "lines")
-        # Wildcards say nothing about lines that are all equal.
-        .agg(F.expr("any(dropped) AND (count(*) > 1 OR size(wildcards) = 0) AS telling"))
-        .where("telling")
+        _recurring(_with_templates(parsed, general), general, tree, keep_first=False)
+        .groupBy("template")
+        .agg(F.min(F.struct("key", "line_no")).alias("example"), *totals)
+        .join(places.hint("merge"), "template", "left")
+        .groupBy("example.key")
+        .agg(F.collect_list(F.struct("example.line_no", "fixed", "documents", "lines")))
     )
-    by_document = examples.groupBy("key").agg(F.collect_list(F.struct("line_no", "wildcards", "documents", "lines")))
-    texts, found = attach(docs.select("doc_id", "text"), by_document)
+    texts, found = attach(docs.select("doc_id", "text"), examples)
     quoted = let(
         F.split("text", "\n"), lambda lines: F.transform(found, lambda it: it.withField("line", lines[it.line_no]))
     )
-    shown = template(F.col("line").cast("binary"), "wildcards").alias("template")
-    return texts.select(F.inline(quoted)).select(shown, "documents", "lines").distinct()
+    template = shown(F.col("line").cast("binary"), "fixed").alias("template")
+    return texts.select(F.inline(quoted)).select(template, "documents", "lines").distinct()
 
 
 def drop_recurring_lines(
     docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False, report: str | None = None
 ) -> DataFrame:
-    """Every row of ``docs`` with the lines of recurring templates taken out of its ``text``.
+    """Every row of ``docs`` with the lines that recur, as ``tree`` defines it, taken out of its ``text``.
 
-    Lines end at line feeds. Blank lines and the order of the others stay. With ``keep_first``, a template's
-    lines survive in the document with the smallest id and its exact copies, so no content vanishes altogether.
-    ``report`` names a column to add with the numbers of the dropped lines, from 0.
+    Lines end at line feeds and may have any length. Blank lines and the order of the others stay. With
+    ``keep_first``, a line survives unless a different text with a smaller id holds one like it, so no content
+    vanishes altogether. ``report`` names a column to add with the numbers of the dropped lines, from 0.
 
     A null or empty text stays as it is, and one that loses all its lines becomes empty. Repeats within one
     text and repeated rows count once, and are all treated alike. Ids may be null or repeat; other columns are
     untouched, and an empty table gives an empty result.
     """
-    parsed = _parsed_lines(docs, tree)
-    lines = _recurring(parsed, _proposals(parsed), tree)
-    if keep_first:
-        lines = lines.where("key.text_hash <> first.key.text_hash")
-    dropped = write_scratch_table(lines.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("dropped")))
-    docs, numbers = attach(docs, dropped)
+
+    def dropped_by_document() -> DataFrame:
+        parsed = _parsed_lines(docs, tree)
+        general = _generalised(parsed)
+        lines = _recurring(_with_templates(parsed, general), general, tree, keep_first)
+        return lines.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
+
+    marked, numbers = attach(docs, keep_only_result(dropped_by_document))
 
     def without_dropped(all_lines):
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda line_no: all_lines[line_no]), "\n")
 
     cleaned = F.when(F.isnull(numbers), F.col("text")).otherwise(let(F.split("text", "\n"), without_dropped))
-    docs = docs.withColumn("text", cleaned)
+    marked = marked.withColumn("text", cleaned)
     if report:
-        docs = docs.withColumn(report, F.coalesce(numbers, F.array()))
-    return docs.drop(numbers)
+        marked = marked.withColumn(report, F.coalesce(numbers, F.array()))
+    return marked.drop(numbers)

@@ -1,8 +1,10 @@
 import random
+from itertools import groupby
 from operator import eq
 
 import pytest
 
+from scanlens.llm import line_templates
 from scanlens.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, has_extras, prose
 from tests.support import assert_rows, records
@@ -80,6 +82,51 @@ def test_long_lines_with_scattered_changes_equal_a_comparison_of_all_pairs(spark
     assert dropped_lines(spark, [" ".join(line) for line in lines], keep_first=keep_first) == expected
 
 
+def plain_dropped_lines(texts: list[str], tree: TemplateTree, keep_first: bool) -> list[list[int]]:
+    def tokens(line: str) -> list[str]:
+        masked = ["<*>" if set(token) & set("0123456789@/") else token for token in line.split()]
+        return masked if 3 * masked.count("<*>") <= 2 * len(masked) else line.split()
+
+    def alike(one: list[str], other: list[str]) -> bool:
+        return (len(one), one[:2]) == (len(other), other[:2]) and 10 * sum(map(eq, one, other)) >= 7 * len(one)
+
+    parsed = {text: {n: tokens(line) for n, line in enumerate(text.split("\n")) if line} for text in texts}
+    dropped = {text: [] for text in texts}
+    for text, lines in parsed.items():
+        holders = {n: [it for it in parsed if any(alike(lines[n], line) for line in parsed[it].values())] for n in lines}
+        for is_shared, stretch in groupby(lines, lambda n: len(holders[n]) >= tree.min_documents):
+            stretch = list(stretch) if is_shared else []
+            for n in stretch:
+                evidence = sum(len(lines[it]) for it in stretch) + tree.document_weight * (len(holders[n]) - 1)
+                if evidence >= tree.min_evidence and not (keep_first and holders[n][0] == text):
+                    dropped[text].append(n)
+    return [dropped[text] for text in texts]
+
+
+@pytest.mark.parametrize(
+    ("tree", "keep_first"), [(TemplateTree(), False), (TemplateTree(min_documents=4, document_weight=2), True)]
+)
+def test_lines_of_every_length_equal_a_plain_version(spark, tree, keep_first):
+    rng = random.Random(5)
+
+    def line() -> str:
+        return " ".join(rng.choices(["a", "b", "c", "7", "42"], [8, 3, 2, 2, 1], k=rng.randrange(15)))
+
+    texts = ["\n".join(line() for _ in range(rng.randint(1, 5))) for _ in range(250)]
+    expected = plain_dropped_lines(texts + texts[:20], tree, keep_first)
+    assert 50 < sum(map(len, expected)) < 600
+    assert dropped_lines(spark, texts + texts[:20], tree=tree, keep_first=keep_first) == expected
+
+
+def test_a_common_opening_and_a_crowd_of_variants_need_few_comparisons(spark, monkeypatch):
+    counts, compared = [], line_templates._compared
+    monkeypatch.setattr(line_templates, "_compared", lambda *given: counts.append(given[0].count()) or compared(*given))
+    unrelated = [f"It is one of the {prose(n, 15)}" for n in range(2000)]
+    variants = [f"Posted by {word(n % 50)} in the forum {word(n // 50)} at noon" for n in range(2000)]
+    assert dropped_lines(spark, unrelated + variants) == [[]] * 2000 + [[0]] * 2000
+    assert sum(counts) < 10 * len(variants)
+
+
 def test_the_first_document_and_its_copies_can_keep_a_line(spark):
     texts = ["one\nshared line", "two\nshared line", "three\nshared line", "one\nshared line"]
     docs = documents(spark, enumerate(texts))
@@ -95,7 +142,7 @@ def test_templates_are_reported_with_their_wildcards(spark):
         "user 3 signed on as cy",
         "user 4 logged in",
     ]
-    found = recurring_templates(documents(spark, enumerate(texts + texts[:1])), TemplateTree(min_documents=2))
+    found = recurring_templates(documents(spark, enumerate(texts + texts[:1])), TemplateTree(min_evidence=0))
     assert_rows(found, [("user <*> logged in as <*>", 2, 3), ("Bye", 2, 3)])
 
 
