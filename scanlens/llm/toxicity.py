@@ -82,8 +82,8 @@ def _tally_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.record_batch({"feature": features.view(np.int64), "grade": grades, "texts": texts})
 
 
-def _screen(examples: DataFrame, texts_by_grade: dict[int, int], max_features: int) -> np.ndarray:
-    """The features that shift the share of texts above some threshold most, and by over two standard errors."""
+def _screen(examples: DataFrame, texts_by_grade: dict[int, int]) -> np.ndarray:
+    """All features that shift the share of texts above some threshold by over two standard errors, strongest first."""
     texts, shifts = F.sum("texts"), []
     for threshold in sorted(texts_by_grade)[:-1]:
         usual = sum(n for grade, n in texts_by_grade.items() if grade > threshold) / sum(texts_by_grade.values())
@@ -91,8 +91,8 @@ def _screen(examples: DataFrame, texts_by_grade: dict[int, int], max_features: i
         shifts.append(F.abs(share - usual) - 2 * F.sqrt(usual * (1 - usual) / texts))
     tallies = examples.mapInArrow(_tally_features, "feature bigint, grade int, texts bigint")
     totals = tallies.groupBy("feature").agg(texts.alias("texts"), F.array_max(F.array(*shifts)).alias("shift"))
-    strongest = totals.where("texts > 1 AND shift > 0").orderBy(F.desc("shift"), "feature").limit(max_features)
-    return strongest.select("feature").toArrow()["feature"].to_numpy().view(np.uint64)
+    telling = totals.where("texts > 1 AND shift > 0").select("feature", "shift").toArrow()
+    return telling.sort_by([("shift", "descending"), ("feature", "ascending")])["feature"].to_numpy().view(np.uint64)
 
 
 class _OrdinalFit:
@@ -149,12 +149,12 @@ class _OrdinalFit:
 
 
 def train_severity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_features: int = 16_384, penalty: float = 0.25
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, penalty: float = 0.25
 ) -> SeverityModel:
     """Fit the model to the documents that ``labels`` (``doc_id``, whole-number ``grade``) names.
 
     It learns from at most ``max_examples`` labels, chosen by a hash of their id. Spark screens all features
-    of those whole texts and keeps the ``max_features`` most telling ones; only their numbers reach the
+    of those whole texts and keeps every one that tells something; only their numbers reach the
     fit. ``penalty`` is the positive cost of one unit of weight, and makes most weights zero.
 
     Labels with a null id or grade, or without a document, are ignored; of several for one id the highest
@@ -167,7 +167,7 @@ def train_severity_model(
     if len(texts_by_grade) == 1:
         nothing = SortedHashes(np.zeros(0, np.uint64), np.arange(0))
         return SeverityModel(nothing, np.zeros(0), np.zeros(0), np.array(list(texts_by_grade), np.int32))
-    hashes = _screen(examples.drop("doc_id"), texts_by_grade, max_features)
+    hashes = _screen(examples.drop("doc_id"), texts_by_grade)
     vocabulary = SortedHashes(hashes, np.arange(len(hashes)))
 
     @F.arrow_udf("array<int>")
