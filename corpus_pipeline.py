@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlens import build_session
-from scanlens.llm.decontamination import drop_contaminated, with_line_fragments
+from scanlens.llm.decontamination import drop_contaminated
 from scanlens.llm.frames import read_documents, read_table
 from scanlens.llm.line_templates import drop_recurring_lines
 from scanlens.llm.mixing import mix_sources
@@ -24,7 +24,11 @@ from scanlens.storage import write_scratch_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels rejects. Without any toxic label, all stay."""
+    """Drop the documents that a model of the folder's labels rejects. Without any toxic label, all stay.
+
+    Whole texts are scored. A null or empty one counts as having no known word, a score exactly on the threshold
+    stays, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -32,22 +36,26 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Take recurring lines out of all but the first document that has them, and bring ``n_chars`` up to date.
 
     Near copies share most of their lines, so dropping those everywhere would lose the content altogether.
-    Every row stays; documents that end up empty are copies of each other, which the next stage removes.
+    Every row stays; documents that end up empty are copies of each other, which the next stage removes. A null
+    text stays null, exact copies keep or lose the same lines, and between equal ids the text's hash says who is first.
     """
     return drop_recurring_lines(docs, keep_first=True).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of close fingerprints. Null and empty texts form one group."""
-    return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
+    """Keep the smallest id of each group of close fingerprints. Null and empty texts form one group.
+
+    A document that has lost lines is also compared as it stands in the folder, so no stub of a near copy survives.
+    """
+    return drop_near_duplicates(docs, shingle_words=4, max_distance=4, originals=read_documents(spark, sf_dir))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay.
+    """Drop the documents that hold an item of the folder's benchmark, or held one before they lost lines.
 
-    An item that leaked into many documents has by now lost its inner lines, so its remains are sought too.
+    Null and empty texts hold none.
     """
-    return drop_contaminated(docs, with_line_fragments(read_table(spark, sf_dir, "benchmark")))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), originals=read_documents(spark, sf_dir))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanlens.llm.frames import document_key, inherited
 from scanlens.llm.hashing import SortedHashes, ranges
 from scanlens.llm.tokens import Words, run_hashes, text_chunks
 from scanlens.operators.joins import unused_name
-from scanlens.storage import materialize
+from scanlens.storage import materialize, write_scratch_table
 
 # A longer piece is looked up by so many of its first words.
 _KEY_WORDS = 5
@@ -49,13 +50,13 @@ def closest_end(pattern: list[int], text: list[int]) -> tuple[int, int]:
 class _PieceIndex:
     """The words of some benchmark items, and the item and offset of every piece by the piece's hash."""
 
-    def __init__(self, items: pa.Table, error_rate: float, min_words: int):
-        self._ids, self._min_words = items["item_id"].combine_chunks(), min_words
+    def __init__(self, items: pa.Table, error_rate: float):
+        self._ids = items["item_id"].combine_chunks()
         chunks = map(Words, text_chunks(items["text"].combine_chunks()))
         hashes, lengths = zip(*((words.hashes(), np.diff(words.bounds)) for words in chunks))
         self._words, self._lengths = np.concatenate(hashes), np.concatenate(lengths)
         self._bounds = np.cumsum([0, *self._lengths])
-        self._budgets = (self._lengths * error_rate + 1e-9).astype(int) * (self._lengths >= min_words)
+        self._budgets = (self._lengths * error_rate + 1e-9).astype(int)
         pieces = np.fromiter(self._cut_items(), np.dtype((np.int64, 3)))
         self._pieces = []
         for length, runs in enumerate(run_hashes(self._words, _KEY_WORDS), start=1):
@@ -97,8 +98,6 @@ class _PieceIndex:
     def _verify(self, item: int, text: np.ndarray, starts: list[int]) -> tuple[int, int, int] | None:
         """The edits, first word and last word of the item's best occurrence near the sorted ``starts``."""
         pattern = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
-        if len(pattern) < self._min_words and len(text) != len(pattern):
-            return None
         budget, windows = int(self._budgets[item]), []
         for start in starts:
             # Overlapping windows are joined, so that no word is checked twice for one item.
@@ -126,16 +125,17 @@ class _PieceIndex:
                     matches.append((done + text, item, edits, *words.span(base + first, base + last)))
             done += len(chunk)
         rows, items, edits, starts, stops = np.array(matches, np.int32).reshape(-1, 5).T
-        found = pa.record_batch({"item_id": self._ids.take(items), "edits": edits, "start": starts, "stop": stops})
+        places = {"start": starts, "stop": stops, "item_words": self._lengths[items].astype(np.int32)}
+        found = pa.record_batch({"item_id": self._ids.take(items), "edits": edits, **places})
         offsets = np.searchsorted(rows, np.arange(done + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, found.to_struct_array())
 
 
-def _matches(items: DataFrame, error_rate: float, min_words: int) -> Column:
-    index = _PieceIndex(items.toArrow(), error_rate, min_words)
+def _matches(items: DataFrame, error_rate: float) -> Column:
+    index = _PieceIndex(items.toArrow(), error_rate)
     id_type = items.schema["item_id"].dataType.simpleString()
 
-    @F.arrow_udf(f"array<struct<item_id: {id_type}, edits: int, start: int, stop: int>>")
+    @F.arrow_udf(f"array<struct<item_id: {id_type}, edits: int, start: int, stop: int, item_words: int>>")
     def search(texts: pa.Array) -> pa.Array:
         return index.search(texts)
 
@@ -146,7 +146,6 @@ def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float = 0.2,
-    min_words: int = 5,
     block_characters: int = 16_000_000,
     output: str = "matches",
 ) -> DataFrame:
@@ -155,8 +154,8 @@ def find_benchmark_items(
     An item of n words is held if inserting, deleting or replacing at most n x ``error_rate`` words turns it
     into a stretch of the text. A match has ``item_id``, the fewest ``edits``, and ``start`` and ``stop`` in
     code points from 0; among equally good stretches it is the shortest of those that end first. Matches are
-    sorted by item. An item of fewer than ``min_words`` words could occur anywhere by chance, so it matches
-    only a text that consists of just these words.
+    sorted by item. Items of every length are matched alike. A very short one can occur by chance, so a match
+    also gives its ``item_words``.
 
     Items are indexed in blocks of about ``block_characters``, with one pass over the documents per block and
     no shuffle of them. Null, empty and wordless texts match nothing on either side, and repeated items
@@ -167,7 +166,7 @@ def find_benchmark_items(
     items = benchmark.select("item_id", "text").where("text <> ''").distinct()
     blocks = ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_characters)
     for block in range(blocks):
-        found = _matches(items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}"), error_rate, min_words)
+        found = _matches(items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}"), error_rate)
         if block:
             # Saving the earlier blocks' results keeps one index in memory at a time.
             docs, found = materialize(docs), F.concat(output, found)
@@ -175,19 +174,22 @@ def find_benchmark_items(
     return docs
 
 
-def with_line_fragments(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
-    """The items and, under the same ids, what may be left of them in a corpus that has lost its recurring lines.
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, originals: DataFrame | None = None
+) -> DataFrame:
+    """The rows, unchanged, in which ``find_benchmark_items`` finds nothing.
 
-    That is each line alone, and the first joined to the last, if it has at least ``min_words`` words.
+    An item that leaked into several documents is broken up when recurring lines are dropped. Given the
+    ``originals`` from before that, what is left of a contaminated one goes too.
     """
-    items = benchmark.select("item_id", "text")
-    lines = items.select("item_id", F.split("text", "\n").alias("lines")).where("size(lines) > 1")
-    fragments = lines.selectExpr("item_id", "explode(lines || array(lines[0] || ' ' || element_at(lines, -1))) AS text")
-    return items.union(fragments.where(F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]+")) >= min_words))
 
+    def where_found(rows: DataFrame, found: bool) -> DataFrame:
+        matches = unused_name(rows, "_matches")
+        searched = find_benchmark_items(rows, benchmark, error_rate, output=matches)
+        return searched.where((F.size(matches) > 0) == found).drop(matches)
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 5) -> DataFrame:
-    """The rows, unchanged, in which ``find_benchmark_items`` finds nothing."""
-    matches = unused_name(docs, "_matches")
-    searched = find_benchmark_items(docs, benchmark, error_rate, min_words, output=matches)
-    return searched.where(F.size(matches) == 0).drop(matches)
+    if originals is None:
+        return where_found(docs, False)
+    key, leaked = unused_name(docs, "_key"), where_found(originals.selectExpr("doc_id", "text", "true AS leaked"), True)
+    remains = write_scratch_table(inherited(docs, leaked, "leaked").select(F.col("key").alias(key)))
+    return where_found(docs, False).withColumn(key, document_key()).join(remains, key, "left_anti").drop(key)

@@ -30,6 +30,24 @@ def attach(docs: DataFrame, results: DataFrame) -> tuple[DataFrame, str]:
     return docs.withColumn(key, document_key()).join(values, key, "left").drop(key), value
 
 
+def inherited(docs: DataFrame, originals: DataFrame, column: str) -> DataFrame:
+    """``key`` and the original's ``column``, for every document that has lost lines of the original with its id.
+
+    A document with a line that this original lacks, or whose id is null or names several originals, inherits nothing.
+    """
+    lines = F.transform(F.array_remove(F.split("text", "\n"), ""), lambda line: F.hash(line)).alias("lines")
+    original = F.struct(F.xxhash64("text").alias("text_hash"), lines, column)
+    before = originals.select("doc_id", F.explode(F.array(original)).alias("original")).groupBy("doc_id")
+    only = before.agg(F.min("original").alias("original"), F.max("original.text_hash").alias("last"))
+    return (
+        docs.select("doc_id", document_key().alias("key"), lines)
+        .join(only.where("original.text_hash = last").hint("merge"), "doc_id")
+        .where("key.text_hash <> original.text_hash AND size(array_except(lines, original.lines)) = 0")
+        .select("key", F.col("original")[column].alias(column))
+        .distinct()
+    )
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Append the fields of a struct as columns, in place of any columns with the same names."""
     name = unused_name(rows, "_record")

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from scanlens.llm.frames import document_key
+from scanlens.llm.frames import document_key, inherited
 from scanlens.llm.tokens import byte_chunks
 from scanlens.operators.components import connected_components
 from scanlens.operators.joins import hot_keys, salted_join, unused_name
+from scanlens.session import together
 from scanlens.storage import write_scratch_table
 
 BITS = 64
@@ -110,11 +111,13 @@ def spanning_links(distinct: DataFrame, max_distance: int = 4) -> DataFrame:
     return ordered.mapInArrow(partial(_link_tiles, max_distance=max_distance), "a bigint, b bigint")
 
 
-def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The fingerprint of every row, the component of every fingerprint, and each component's first key and size."""
-    rows = write_scratch_table(
-        docs.select(document_key().alias("key"), simhash("text", shingle_words).alias("fingerprint"))
-    )
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    fingerprint = simhash("text", shingle_words).alias("fingerprint")
+    return write_scratch_table(docs.select(document_key().alias("key"), fingerprint))
+
+
+def _group(rows: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """The component of every fingerprint, and each component's first key and size."""
     distinct = write_scratch_table(
         rows.groupBy("fingerprint").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
     )
@@ -124,7 +127,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
     )
     members = write_scratch_table(members)
     groups = members.groupBy("component").agg(F.min("key").alias("first"), F.sum("copies").alias("group_size"))
-    return rows, members.drop("key"), groups
+    return members.drop("key"), groups
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -135,7 +138,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     other. A repeated row is returned and counted each time. A null id names a group only if it has no
     other. Other columns are ignored, and an empty table gives an empty result.
     """
-    rows, members, groups = _group(docs, shingle_words, max_distance)
+    rows = _fingerprinted(docs, shingle_words)
+    members, groups = _group(rows, max_distance)
     groups = write_scratch_table(groups.where("group_size > 1"))
     named = salted_join(members, groups, "component", hot_keys(groups.select("component", "group_size")))
     return salted_join(rows, named, "fingerprint", hot_keys(members.select("fingerprint", "copies")), "left").select(
@@ -146,12 +150,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, originals: DataFrame | None = None
+) -> DataFrame:
     """Exactly one row, unchanged, of each group of ``near_duplicate_groups``: that with the smallest id.
 
     Between equal ids the hash of the text decides, and of rows with equal id and text any one stays.
+
+    Near copies that have lost their shared lines no longer look alike. Given the ``originals`` from before that, a
+    row must also be the first of those rows of ``docs`` that were in its group then.
     """
-    _, _, groups = _group(docs, shingle_words, max_distance)
+    spark = docs.sparkSession
+    if originals is None:
+        _, groups = _group(_fingerprinted(docs, shingle_words), max_distance)
+    else:
+        earlier = inherited(docs, originals.withColumn("earlier", simhash("text", shingle_words)), "earlier")
+        steps = partial(_fingerprinted, docs, shingle_words), partial(write_scratch_table, earlier)
+        now, earlier = together(spark, *steps)
+        then = now.join(earlier.hint("merge"), "key", "left").withColumn("fingerprint", F.nvl("earlier", "fingerprint"))
+        (_, groups), (_, former) = together(spark, *(partial(_group, rows, max_distance) for rows in (now, then)))
+        groups = groups.join(former.hint("merge"), "first", "left_semi")
     key, place = unused_name(docs, "_key"), unused_name(docs, "_place")
     firsts = groups.select(F.col("first").alias(key))
     # With exactly the stored keys' type, the window and the join share one shuffle of the texts.

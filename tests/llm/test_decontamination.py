@@ -30,7 +30,7 @@ def test_the_bit_parallel_distance_equals_the_table(pattern, text):
 
 def test_matches_equal_those_of_every_item_against_every_text(spark):
     rng, vocabulary = random.Random(3), "ab cd ef gh ij kl".split()
-    items = [rng.choices(vocabulary, k=rng.randint(5, 80)) for _ in range(20)]
+    items = [rng.choices(vocabulary, k=rng.randint(5, 80)) for _ in range(20)] + [vocabulary[:4], vocabulary[3:5]]
     texts = []
     for _ in range(60):
         words = list(rng.choice(items))
@@ -41,7 +41,7 @@ def test_matches_equal_those_of_every_item_against_every_text(spark):
     distances = {
         (t, i): plain_closest_end(item, text)[0] for t, text in enumerate(texts) for i, item in enumerate(items)
     }
-    expected = [(t, i, edits) for (t, i), edits in distances.items() if edits <= len(items[i]) // 5]
+    expected = [(t, i, edits, len(items[i])) for (t, i), edits in distances.items() if edits <= len(items[i]) // 5]
     assert len(expected) > 40
     docs, listed = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
     found = find_benchmark_items(docs, listed, block_characters=1500)
@@ -56,12 +56,12 @@ def test_odd_rows(spark):
     found = records(find_benchmark_items(docs, items))
     start = len(LONG_TEXT) + 3
     assert [[tuple(match.values()) for match in row["matches"]] for row in found] == [
-        [(1, 1, start, start + len(retyped))],
-        [(1, 0, 0, len(item) - 1)],
-        [],
-        [(None, 1, 1, 9)],
+        [(1, 1, start, start + len(retyped), 8)],
+        [(1, 0, 0, len(item) - 1, 8)],
+        [(2, 0, 8, 13, 1)],
+        [(None, 1, 1, 9, 8)],
         *[[]] * 4,
-        *[[(2, 0, 0, 5)]] * 2,
+        *[[(2, 0, 0, 5, 1)]] * 2,
         [],
     ]
     clean = [row for row, searched in zip(records(docs), found) if not searched["matches"]]

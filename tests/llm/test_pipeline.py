@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from scanlens.storage import write_scratch_table
@@ -38,6 +39,20 @@ def test_every_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     assert all(list(outcome[0]) == list(outcomes[0][0]) for outcome in outcomes[:4]) and has_extras(outcomes[4])
 
 
+def test_dropping_lines_hides_no_copy_and_no_leak(spark, tmp_path):
+    """Documents 2, 4 and 5 keep lines of their own, and nothing by which their later text could be caught."""
+    body, item = "\n".join(prose(n, 400) for n in range(100, 110)), f"{prose(1, 3)}\n{prose(2, 40)}"
+    texts = {1: f"{body}\nfirst", 2: f"{body}\nsecond", 3: prose(3), 6: f"{prose(6, 2000)}\n{prose(100, 400)}"}
+    texts |= {n: f"{prose(n)} {item}" for n in (4, 5)}
+    folder = write_folder(tmp_path, list(texts.items()), {}, [item])
+    stages = dict(corpus_pipeline.STAGES)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:-1])
+        assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == {1, 3, 6}
+    strangers = documents(spark, [(n, prose(50 + n)) for n in texts])
+    assert stages["benchmark_decontamination"](spark, strangers, folder).count() == len(texts)
+
+
 def test_empty_tables(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, write_folder(tmp_path, [], {}, []))
     assert mixed.collect() == [] and mixed.columns == [*table_of([]).column_names, "copy_no", "shuffle_key"]
