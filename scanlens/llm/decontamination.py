@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scanlens.llm.frames import document_key, inherited
 from scanlens.llm.hashing import SortedHashes, ranges
-from scanlens.llm.tokens import Words, run_hashes, text_chunks
+from scanlens.llm.tokens import Words, run_hashes, text_chunks, word_windows
 from scanlens.operators.joins import unused_name
 from scanlens.storage import materialize, write_scratch_table
 
@@ -113,16 +113,23 @@ class _PieceIndex:
         _, length = closest_end(pattern[::-1], text[lower:stop][::-1].tolist())
         return edits, stop - length, stop - 1
 
+    def _best_matches(self, texts: list[str]) -> dict[tuple[int, int], tuple[int, int, int]]:
+        """By text and item, the edits, start and stop. Windows overlap by the longest stretch that can match."""
+        found = defaultdict(list)
+        for number, offset, words in word_windows(texts, int((self._lengths + self._budgets).max(initial=0))):
+            hashes = words.hashes()
+            for (text, item), starts in self._candidates(words, hashes).items():
+                base, end = words.bounds[text : text + 2].tolist()
+                if verified := self._verify(item, hashes[base:end], sorted(start - base for start in starts)):
+                    edits, first, last = verified
+                    start, stop = words.span(base + first, base + last)
+                    found[number + text, item].append((edits, offset + start, offset + stop))
+        return {pair: min(found[pair], key=lambda it: (it[0], it[2], -it[1])) for pair in sorted(found)}
+
     def search(self, texts: pa.Array) -> pa.Array:
         matches, done = [], 0
         for chunk in text_chunks(texts):
-            words = Words(chunk)
-            hashes = words.hashes()
-            for (text, item), starts in sorted(self._candidates(words, hashes).items()):
-                base, end = words.bounds[text : text + 2].tolist()
-                if found := self._verify(item, hashes[base:end], sorted(start - base for start in starts)):
-                    edits, first, last = found
-                    matches.append((done + text, item, edits, *words.span(base + first, base + last)))
+            matches += [(done + text, item, *match) for (text, item), match in self._best_matches(chunk).items()]
             done += len(chunk)
         rows, items, edits, starts, stops = np.array(matches, np.int32).reshape(-1, 5).T
         places = {"start": starts, "stop": stops, "item_words": self._lengths[items].astype(np.int32)}
@@ -159,7 +166,8 @@ def find_benchmark_items(
 
     Items are indexed in blocks of about ``block_characters``, with one pass over the documents per block and
     no shuffle of them. Null, empty and wordless texts match nothing on either side, and repeated items
-    count once. Every row of ``docs`` gives one row; an empty benchmark gives empty lists.
+    count once. Every row of ``docs`` gives one row; an empty benchmark gives empty lists. A very long text is
+    gone through in overlapping windows, and needs little more memory than its own.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must be at least 0 and below 1.")

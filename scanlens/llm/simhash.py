@@ -6,6 +6,7 @@ are bucketed, crowded buckets are cut into tiles for separate tasks, and a tile
 of its verified links. No link is lost, and no group of copies is expanded into pairs.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
@@ -28,21 +29,29 @@ SEED = 42
 
 _USUAL_BUCKET = 256
 _SLICE = 1024
+_WINDOW_BYTES = 1 << 18
+_REST_OF_WORD = re.compile(rb"\S*+")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-    return np.packbits(votes > len(hashes) // 2).view("<i8")[0]
+    votes, counted, words, start = np.zeros(BITS, np.uint32), 0, [], 0
+    while start < len(text):
+        stop = _REST_OF_WORD.match(text, start + _WINDOW_BYTES).end()
+        words = words[max(len(words) + 1 - shingle_words, 0) :] + text[start:stop].lower().split()
+        size = shingle_words if counted or stop < len(text) else min(shingle_words, len(words))
+        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(size))))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+        counted, start = counted + len(hashes), stop
+    return np.packbits(votes > counted // 2).view("<i8")[0]
 
 
 def simhash(text: Column | str, shingle_words: int = 4) -> Column:
     """The fingerprint of a whole text as a bigint: each bit is set if it is in over half of the shingles' XXH64.
 
     Words are what ASCII white space separates, with A to Z in lower case. A text with fewer words than a
-    shingle is one shingle, and a null text or one without words has the fingerprint 0.
+    shingle is one shingle, and a null text or one without words has the fingerprint 0. A very long text is
+    gone through in windows, and needs little more memory than its own.
     """
 
     @F.arrow_udf("bigint")

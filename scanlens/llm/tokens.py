@@ -1,8 +1,9 @@
 """Characters and words of many texts at once, for the operators that use NumPy inside tasks."""
 
+import re
 import unicodedata
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ _CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 # Kana and Han are written without spaces, so each such character counts as a word.
 _UNSPACED = (0x3040, 0x9FFF)
+# White space, ASCII punctuation and the Chinese comma and full stop are never part of a word.
+_BETWEEN_WORDS = re.compile(r"[\s!-/:-@\[-`{-~、。，]|\Z")
 
 
 def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
@@ -35,6 +38,18 @@ def text_chunks(texts: pa.Array) -> Iterator[list[str]]:
         yield [text.decode(errors="replace") for text in chunk]
 
 
+def window_end(text: str, start: int, chunks: int = 1) -> int:
+    """The first place between words that lies so many ``chunks`` after ``start``, or the end of the text."""
+    return _BETWEEN_WORDS.search(text, start + chunks * _CHUNK_BYTES).start()
+
+
+def long_ones_apart(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """Runs of texts, each after the number of its first. A text that is longer than a chunk stands alone."""
+    for _, run in groupby(enumerate(texts), lambda it: it[0] if len(it[1]) > _CHUNK_BYTES else None):
+        numbers, some = zip(*run)
+        yield numbers[0], list(some)
+
+
 def folded_code_points(texts: list[str], categories: str) -> tuple[np.ndarray, np.ndarray]:
     """The texts' code points in lower case, and the offsets at which texts start, plus the end.
 
@@ -80,6 +95,23 @@ class Words:
         return int(self._start[first] - offset), int(self._stop[last] - offset)
 
 
+def word_windows(texts: list[str], overlap: int = 0) -> Iterator[tuple[int, int, Words]]:
+    """All words of the texts in bounded memory: the number of a text, an offset in it, and the words from there on.
+
+    A long text comes in several windows, each of which repeats the last ``overlap`` words of the one before.
+    """
+    for number, (text, *others) in long_ones_apart(texts):
+        start, chunks = 0, 1
+        while (stop := window_end(text, start, chunks)) < len(text):
+            words = Words([text[start:stop]])
+            if (repeated := len(words.owner) - overlap) < overlap:
+                chunks *= 2
+            else:
+                yield number, start, words
+                start = start + words.span(repeated, repeated)[0] if overlap else stop
+        yield number, start, Words([text[start:], *others])
+
+
 def run_hashes(hashes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
     """For each length from 1 to ``longest``, the hash of the run of so many words that starts at each word."""
     runs = hashes

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scanlens.llm.frames import with_fields
 from scanlens.llm.hashing import SortedHashes
-from scanlens.llm.tokens import Words, text_chunks
+from scanlens.llm.tokens import text_chunks, word_windows
 from scanlens.storage import write_scratch_table
 
 # Word beginnings let a weight carry over to other forms of the word.
@@ -36,18 +36,26 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the feature hash of every occurrence of a feature."""
-    words = Words(texts)
-    kinds = [words.hashes(letters) for letters in (None, *STEM_LETTERS)]
-    return np.tile(words.owner, len(kinds)), np.concatenate(kinds) & ~_TEXT_BITS
+def _features(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Window by window, the text number and the feature hash of every occurrence of a feature."""
+    for first, _, words in word_windows(texts):
+        kinds = [words.hashes(letters) for letters in (None, *STEM_LETTERS)]
+        yield np.tile(first + words.owner, len(kinds)), np.concatenate(kinds) & ~_TEXT_BITS
+
+
+def _held_features(texts: list[str]) -> np.ndarray:
+    """Each feature once for every text that has it."""
+    held = [pc.unique(hashes | owners.view(np.uint64)) for owners, hashes in _features(texts)]
+    return (held[0] if len(held) == 1 else pc.unique(pa.chunked_array(held))).to_numpy() & ~_TEXT_BITS
 
 
 def _known_features(texts: list[str], vocabulary: SortedHashes) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs of text number and feature number, in order."""
-    owners, hashes = _features(texts)
-    found, numbers = vocabulary.find(hashes)
-    return np.divmod(np.unique(owners[found] << 32 | numbers), 1 << 32)
+    known = np.zeros(0, np.int64)
+    for owners, hashes in _features(texts):
+        found, numbers = vocabulary.find(hashes)
+        known = np.union1d(known, owners[found] << 32 | numbers)
+    return np.divmod(known, 1 << 32)
 
 
 @dataclass(frozen=True)
@@ -76,8 +84,7 @@ def _tally_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for grade in batch["grade"].unique():
             of_grade = batch["text"].filter(pc.equal(batch["grade"], grade))
             for chunks in batched(text_chunks(of_grade), _CHUNKS_PER_TALLY):
-                pairs = (pc.unique(hashes | owners.view(np.uint64)) for owners, hashes in map(_features, chunks))
-                features, texts = np.unique(np.concatenate(list(pairs)) & ~_TEXT_BITS, return_counts=True)
+                features, texts = np.unique(np.concatenate(list(map(_held_features, chunks))), return_counts=True)
                 grades = pa.repeat(grade, len(texts))
                 yield pa.record_batch({"feature": features.view(np.int64), "grade": grades, "texts": texts})
 
@@ -205,6 +212,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Add ``severity``, the expected grade of the whole text, and ``grade``, the likeliest; a tie goes to the lower.
 
     A null or empty text scores like one without any known feature. Every row gives one row, without a shuffle.
+    A very long text is gone through in windows, and needs little more memory than its own.
     """
     return with_fields(docs, _prediction(model))
 

@@ -3,6 +3,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from scanlens.llm import tokens
 from scanlens.llm.decontamination import closest_end, drop_contaminated, find_benchmark_items
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, has_extras
 from tests.support import assert_rows, records
@@ -28,7 +29,7 @@ def test_the_bit_parallel_distance_equals_the_table(pattern, text):
     assert closest_end(pattern, text) == plain_closest_end(pattern, text)
 
 
-def test_matches_equal_those_of_every_item_against_every_text(spark):
+def test_matches_equal_those_of_every_item_against_every_text(spark, monkeypatch):
     rng, vocabulary = random.Random(3), "ab cd ef gh ij kl".split()
     items = [rng.choices(vocabulary, k=rng.randint(5, 80)) for _ in range(20)] + [vocabulary[:4], vocabulary[3:5]]
     texts = []
@@ -47,6 +48,11 @@ def test_matches_equal_those_of_every_item_against_every_text(spark):
     found = find_benchmark_items(docs, listed, block_characters=1500)
     assert_rows(found.selectExpr("doc_id", "inline(matches)").drop("start", "stop"), expected)
 
+    joined = documents(spark, [(1, " ".join(map(" ".join, texts)))])
+    whole = find_benchmark_items(joined, listed).first().matches
+    monkeypatch.setattr(tokens, "_CHUNK_BYTES", 100)
+    assert find_benchmark_items(joined, listed).first().matches == whole
+
 
 def test_odd_rows(spark):
     item, retyped = "What is the capital of the île Maurice?", "WHAT is the  capitol of the ÎLE\nMaurice"

@@ -76,3 +76,10 @@ def test_some_mask_avoids_any_four_bits_at_every_size(fingerprints, tables):
 
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_windows_change_no_fingerprint(monkeypatch):
+    texts = [prose(n, n).replace("a ", "A \n ").encode() + b"   " * (n % 2) for n in range(40)]
+    whole = [simhash._simhash(text, 4) for text in texts]
+    monkeypatch.setattr(simhash, "_WINDOW_BYTES", 2)
+    assert [simhash._simhash(text, 4) for text in texts] == whole

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from scanlens.llm import tokens, toxicity
 from scanlens.llm.toxicity import drop_toxic, score_severity, train_severity_model
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, has_extras, prose
 from tests.support import records
@@ -69,3 +70,36 @@ def test_a_sample_with_one_grade_or_none_gives_a_constant(spark, given, max_exam
 def test_without_telling_features_a_tie_goes_to_the_lower_grade(spark):
     even = train_severity_model(documents(spark, [(1, "same"), (2, "same")]), labels(spark, [(1, 0), (2, 1)]))
     assert even.predict(pa.array(["same"])).to_pylist() == [{"severity": 0.5, "grade": 0}]
+
+
+def test_the_fit_equals_plain_gradient_descent_on_the_same_likelihood(spark):
+    rng = np.random.default_rng(1)
+    words, held = np.array(["ab", "cd", "ef"]), rng.random((500, 3)) < 0.4
+    grades = np.digitize(held @ [3.0, 2.0, -2.0] + rng.logistic(size=500), [0.5, 2.5])
+    texts = [" ".join(words[row]) for row in held]
+    fitted = train_severity_model(documents(spark, enumerate(texts)), labels(spark, enumerate(grades)), penalty=0.25)
+
+    def probabilities(values: np.ndarray) -> np.ndarray:
+        return np.diff(1 / (1 + np.exp((held @ values[:3])[:, None] - values[3:])), prepend=0, append=1)
+
+    def loss(values: np.ndarray) -> float:
+        return -np.log(probabilities(values)[np.arange(500), grades]).sum() + 0.25 * np.abs(values[:3]).sum()
+
+    values = np.array([0.0, 0.0, 0.0, 0.0, 1.0])
+    for _ in range(500):
+        values -= 0.004 * np.array([loss(values + step) - loss(values - step) for step in np.eye(5) * 1e-5]) / 2e-5
+    predicted = fitted.predict(pa.array(texts)).field("severity").to_numpy()
+    assert predicted == pytest.approx(probabilities(values) @ [0, 1, 2], abs=0.01)
+
+
+def test_screening_keeps_every_telling_feature(spark):
+    insults = " ".join(f"insult{n}" for n in range(20_000))
+    examples = documents(spark, [(1, insults)] * 2 + [(0, "kind")] * 30).selectExpr("int(doc_id) AS grade", "text")
+    assert len(toxicity._screen(examples, {0: 30, 1: 2})) > 20_000
+
+
+def test_windows_change_no_score(model, monkeypatch):
+    texts = pa.array([text for _, text, _ in graded(range(50))])
+    whole = model.predict(texts)
+    monkeypatch.setattr(tokens, "_CHUNK_BYTES", 20)
+    assert model.predict(texts) == whole
