@@ -1,7 +1,8 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
 Spark counts the character n-grams of all labelled texts and derives the continuation counts and context
-totals. The finished models are sorted hash arrays that travel to the tasks. A text gets
+totals. Executors write the finished models as sorted hash arrays, in shard files that tasks map into memory.
+No process holds a whole model, and a task touches only the pages of the n-grams that it meets. A text gets
 the language whose model needs the fewest bits per character, unless even that is far more than held-out
 texts of the language needed.
 """
@@ -9,8 +10,8 @@ texts of the language needed.
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
-from itertools import batched
-from math import inf
+from itertools import batched, pairwise
+from math import ceil, inf
 from statistics import NormalDist
 
 import numpy as np
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 
 from scanlens.functions.literals import constant
 from scanlens.llm.frames import with_fields
-from scanlens.llm.hashing import SortedHashes, scramble
-from scanlens.llm.tokens import folded_code_points, text_chunks
+from scanlens.llm.hashing import scramble
+from scanlens.llm.mapped import map_shards, publish_shards
+from scanlens.llm.tokens import folded_code_points, long_ones_apart, text_chunks, window_end
 from scanlens.operators.joins import union_all
 from scanlens.session import together
 from scanlens.storage import write_scratch_table
@@ -34,6 +36,10 @@ SYMBOL_BITS = 16
 
 _FLUSH_NGRAMS = 1 << 21
 _CHUNKS_PER_LOOKUP = 12
+_BYTES_PER_NGRAM = 40
+_SHARD_BYTES = 64 << 20
+# Spreads n-grams evenly over the shards.
+_SHARD_PRIME = 1_000_003
 _CALIBRATION_FOLDS = 10
 _MIN_CALIBRATION_TEXTS = 10
 _SHARPNESS_GRID = [2.0**power for power in range(-5, 4)]
@@ -63,24 +69,62 @@ def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams, bounds
 
 
+def _ngram_windows(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``_ngrams`` in bounded memory, after the number of the first text. A long text comes in several windows."""
+    done = 0
+    for chunk in text_chunks(texts):
+        for number, (text, *others) in long_ones_apart(chunk):
+            start, latest, is_last = 0, 0, False
+            while not is_last:
+                stop = window_end(text, start)
+                grams, bounds = _ngrams([text[start:stop], *others])
+                for place in range(min(ORDER - 1, len(grams))):
+                    grams[place] |= np.uint64(latest) << SYMBOL_BITS * (place + 1)
+                yield done + number, grams, bounds
+                start, latest, is_last = stop, grams[-1] if len(grams) else latest, stop == len(text)
+        done += len(chunk)
+
+
+@dataclass(frozen=True)
 class CharacterModel:
-    """P(symbol | context) = the n-gram's discounted share + the context's back-off weight x P(symbol | less)."""
+    """P(symbol | context) = the n-gram's discounted share + the context's back-off weight x P(symbol | less).
+
+    The ``shards`` hold the tables of all languages. From ``first_table`` on, each order of this one has a table
+    of shares and a table of back-off weights.
+    """
 
-    def __init__(self, orders: list[tuple[np.ndarray, np.ndarray]]):
-        """``orders`` holds the n-grams and their discounted shares for each order, from 1 up."""
-        self._shares, self._backoffs = [], []
-        for grams, shares in orders:
-            contexts, context_of = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
-            self._shares.append(SortedHashes(scramble(grams), shares))
-            self._backoffs.append(SortedHashes(scramble(contexts), 1 - np.bincount(context_of, shares)))
+    shards: list[str]
+    shard_count: int
+    first_table: int
+
+    def _tables(self) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+        """The number of a shard, that of one of this model's tables, and the rows of the table in the shard."""
+        for shard in map_shards(self.shards):
+            numbers = np.arange(self.first_table, self.first_table + 2 * ORDER + 1, dtype=np.int32)
+            for table, (start, stop) in enumerate(pairwise(np.searchsorted(shard["table"].to_numpy(), numbers))):
+                if start < stop:
+                    yield shard["shard"][0].as_py(), table, shard[start:stop]
+
+    def sizes(self) -> list[int]:
+        """The number of n-grams of each order."""
+        return [sum(len(rows) for _, table, rows in self._tables() if table == 2 * order) for order in range(ORDER)]
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The surprise at the last symbol of each n-gram, given the others."""
+        recent = [grams & np.uint64((1 << SYMBOL_BITS * order) - 1) for order in range(1, ORDER + 1)]
+        asked = [pa.array(keys).dictionary_encode() for it in recent for keys in (it, it >> SYMBOL_BITS)]
+        keys = [it.dictionary.to_numpy() for it in asked]
+        homes = [it.view(np.int64) % _SHARD_PRIME % self.shard_count for it in keys]
+        values = [np.full(len(it), table % 2, float) for table, it in enumerate(keys)]
+        for shard, table, rows in self._tables():
+            stored, here = rows["hash"].to_numpy(), np.flatnonzero(homes[table] == shard)
+            wanted = scramble(keys[table][here])
+            slots = np.minimum(np.searchsorted(stored, wanted), len(stored) - 1)
+            hits = stored[slots] == wanted
+            values[table][here[hits]] = rows["value"].to_numpy()[slots[hits]]
         probability = np.full(len(grams), 2.0**-SYMBOL_BITS)
-        for order, (shares, backoffs) in enumerate(zip(self._shares, self._backoffs), start=1):
-            recent = grams & np.uint64((1 << SYMBOL_BITS * order) - 1)
-            probability *= backoffs.get(scramble(recent >> SYMBOL_BITS), 1.0)
-            probability += shares.get(scramble(recent), 0.0)
+        for shares, backoffs in batched((found[it.indices.to_numpy()] for found, it in zip(values, asked)), 2):
+            probability = shares + backoffs * probability
         return -np.log2(probability)
 
 
@@ -99,20 +143,19 @@ class LanguageIdentifier:
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per symbol, with a row per text and a column per language, and each text's number of symbols."""
-        entropies, lengths = [], []
-        for chunks in batched(map(_ngrams, text_chunks(texts)), _CHUNKS_PER_LOOKUP):
+        bits, symbols = np.zeros((len(texts), len(self.models))), np.zeros(len(texts), np.int64)
+        for windows in batched(_ngram_windows(texts), _CHUNKS_PER_LOOKUP):
             # Each distinct n-gram of several megabytes of text is looked up only once.
-            encoded = pa.chunked_array([grams for grams, _ in chunks]).combine_chunks().dictionary_encode()
+            encoded = pa.chunked_array([grams for _, grams, _ in windows]).combine_chunks().dictionary_encode()
             distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-            symbols = np.concatenate([np.diff(bounds) for _, bounds in chunks])
-            filled = np.flatnonzero(symbols)
-            starts = (np.cumsum(symbols) - symbols)[filled]
-            bits = np.zeros((len(symbols), len(self.models)))
+            owners = np.concatenate([first + np.arange(len(bounds) - 1) for first, _, bounds in windows])
+            lengths = np.concatenate([np.diff(bounds) for *_, bounds in windows])
+            filled = np.flatnonzero(lengths)
+            starts = (np.cumsum(lengths) - lengths)[filled]
+            np.add.at(symbols, owners, lengths)
             for column, model in enumerate(self.models.values()):
-                bits[filled, column] = np.add.reduceat(model.bits(distinct)[places], starts) / symbols[filled]
-            entropies.append(bits)
-            lengths.append(symbols)
-        return np.concatenate(entropies), np.concatenate(lengths)
+                np.add.at(bits[:, column], owners[filled], np.add.reduceat(model.bits(distinct)[places], starts))
+        return bits / np.maximum(symbols, 1)[:, None], symbols
 
     def identify(self, texts: pa.Array) -> pa.Array:
         bits, symbols = self.cross_entropies(texts)
@@ -123,11 +166,12 @@ class LanguageIdentifier:
         symbols = np.maximum(symbols, 1)
         odds = np.exp(self.sharpness * np.sqrt(symbols)[:, None] * (lowest[:, None] - bits))
         usual = np.array([self.usual_bits.get(name, inf) for name in names])[best]
-        rejected = ~known | ((lowest - usual) / _noise(symbols) > self.tolerance)
+        margin = self.tolerance - (lowest - usual) / _noise(symbols)
+        rejected, trust = ~known | (margin < 0), np.where(margin < 0, np.exp(np.minimum(margin, 0)) / 2, 1)
         columns = {
             "language": pa.array(np.where(rejected, UNDETERMINED, names[best]), pa.string()),
             "closest_language": pa.array(names[best], pa.string()),
-            "confidence": pa.array(known / odds.sum(axis=1)),
+            "confidence": pa.array(known * trust / odds.sum(axis=1)),
             "cross_entropy": pa.array(lowest, mask=~known),
         }
         return pa.record_batch(columns).to_struct_array()
@@ -149,8 +193,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for lang, held_out in set(zip(batch["lang"].to_pylist(), batch["held_out"].to_pylist())):
             chosen = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["held_out"], held_out))
-            for chunk in text_chunks(batch["text"].filter(chosen)):
-                grams, counts = np.unique(_ngrams(chunk)[0], return_counts=True)
+            for _, found, _ in _ngram_windows(batch["text"].filter(chosen)):
+                grams, counts = np.unique(found, return_counts=True)
                 tallies[lang, held_out].append((grams, counts))
                 pending += len(grams)
                 if pending > _FLUSH_NGRAMS:
@@ -182,6 +226,12 @@ def _cutoffs(histogram: Counter, room: float) -> list[int]:
     return cutoffs
 
 
+def _by_hash(shard: pa.RecordBatch) -> pa.RecordBatch:
+    hashes = scramble(shard["gram"].to_numpy().view(np.uint64))
+    order = np.lexsort([hashes, shard["table"].to_numpy()])
+    return shard.drop_columns("gram").append_column("hash", pa.array(hashes)).take(order)
+
+
 def _estimate(counts: DataFrame, max_ngrams: int | None) -> dict[str, CharacterModel]:
     """The models that the counts give: whole, or with at most ``max_ngrams`` n-grams in all."""
     table = write_scratch_table(_adjusted_counts(counts))
@@ -193,15 +243,23 @@ def _estimate(counts: DataFrame, max_ngrams: int | None) -> dict[str, CharacterM
         by_lang = {lang: _cutoffs(histogram, max_ngrams / len(histograms)) for lang, histogram in histograms.items()}
         cutoffs = constant(by_lang, "map<string, array<int>>")
         table = table.where(F.col("magnitude") >= cutoffs[F.col("lang")][F.col("order") - 1])
-    kept = table.toArrow().sort_by("gram")
 
-    def discounted(lang: str, order: int) -> tuple[np.ndarray, np.ndarray]:
-        once, twice = histograms[lang][order, 0], histograms[lang][order, 1]
-        discount = once / (once + 2 * twice) if once and twice else 0.75
-        rows = kept.filter((pc.field("lang") == lang) & (pc.field("order") == order))
-        return rows["gram"].to_numpy().view(np.uint64), (rows["count"].to_numpy() - discount) / rows["total"].to_numpy()
+    def discount(histogram: Counter, order: int) -> float:
+        once, twice = histogram[order, 0], histogram[order, 1]
+        return once / (once + 2 * twice) if once and twice else 0.75
+
+    first_tables = {lang: 2 * ORDER * number for number, lang in enumerate(sorted(histograms))}
+    discounts = [discount(histograms[lang], order) for lang in first_tables for order in range(1, ORDER + 1)]
+    number = constant(first_tables, "map<string, int>")[F.col("lang")] + 2 * (F.col("order") - 1)
+    share = (F.col("count") - constant(discounts, "array<double>")[F.expr("table DIV 2")]) / F.col("total")
+    shares = table.withColumn("table", number).select("table", "gram", share.alias("value"))
+    context = F.expr("table + 1 AS table"), F.shiftrightunsigned("gram", SYMBOL_BITS).alias("gram")
+    entries = shares.union(shares.groupBy(*context).agg(1 - F.sum("value")))
 
-    return {lang: CharacterModel([discounted(lang, n) for n in range(1, ORDER + 1)]) for lang in sorted(histograms)}
+    count = max(ceil(sum(map(Counter.total, histograms.values())) * _BYTES_PER_NGRAM / _SHARD_BYTES), 1)
+    placed = entries.withColumn("shard", F.expr(f"int(pmod(gram, {_SHARD_PRIME}) % {count})"))
+    shards = publish_shards(placed.repartitionById(count, "shard"), _by_hash)
+    return {lang: CharacterModel(shards, count, first_table) for lang, first_table in first_tables.items()}
 
 
 def _calibrate(identifier: LanguageIdentifier, held_out: DataFrame, false_rejections: float) -> LanguageIdentifier:
@@ -242,7 +300,7 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` and the ``lang`` of every row in which neither is null.
 
-    The models keep every n-gram, so they grow with the corpus, and each task holds them all. A caller may
+    The models keep every n-gram, so they grow with the corpus; each executor has them on disk. A caller may
     bound them with ``max_ngrams``: each language then keeps its lower orders first, and the rarest n-grams
     of the higher ones hand their probability down. Rejection is calibrated so that about the share
     ``false_rejections`` of a language's own texts is refused. That is measured on a tenth of the texts
@@ -268,8 +326,10 @@ def identify_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFr
 
     ``closest_language`` has the lowest cross-entropy, in bits per symbol; a tie goes to the first name in
     order. ``confidence`` is its probability among the learned languages. ``language`` is the same, or
-    ``und`` if the text is rejected. A text that is null or has no letter, and any text if no language was
-    learned, gets ``und`` twice, confidence 0 and no cross-entropy. Every row gives one row, without a shuffle.
+    ``und`` if the text is rejected; confidence is then below a half, and lower the worse the text fits.
+    A text that is null or has no letter, and any text if no language was learned, gets ``und`` twice,
+    confidence 0 and no cross-entropy. Every row gives one row, without a shuffle. A very long text is gone
+    through in windows, and needs little more memory than its own.
     """
 
     @F.arrow_udf("language string, closest_language string, confidence double, cross_entropy double")

@@ -43,7 +43,7 @@ CONTEXT_TOKENS = 2048
 def document_languages(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every document's closest language, learned from the four fifths that are not ``held_out``.
 
-    ``rejected`` marks texts that fit even this language much worse than its own texts do.
+    ``rejected`` marks texts without a letter, and those that fit even this language much worse than its own texts do.
     """
     docs = read_documents(spark, data_folder).withColumn("held_out", F.expr("crc32(string(doc_id)) % 5 = 0"))
     return identify_language(docs, train_language_identifier(docs.where("NOT held_out"))).selectExpr(
@@ -52,7 +52,7 @@ def document_languages(spark: SparkSession, data_folder: str) -> DataFrame:
         "closest_language AS lang_pred",
         "confidence AS score",
         "cross_entropy",
-        "language <> closest_language AS rejected",
+        "language = 'und' AS rejected",
     )
 
 

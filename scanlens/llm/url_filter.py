@@ -11,7 +11,6 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -20,8 +19,9 @@ from scanlens.functions.arrays import let
 from scanlens.functions.text import ascii_lower
 from scanlens.llm.frames import with_fields
 from scanlens.llm.hashing import equal_pairs
+from scanlens.llm.mapped import map_shards, publish_shards
 from scanlens.operators.joins import hot_keys, salted_join, unused_name
-from scanlens.storage import write_scratch_files, write_scratch_table
+from scanlens.storage import write_scratch_table
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -52,27 +52,11 @@ def _entries(rules: DataFrame) -> DataFrame:
     return both.groupBy("key").agg(F.max("verdict").alias("verdict"), F.collect_set("length").alias("lengths"))
 
 
-def _pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A sorted partition as the bytes of one Arrow batch, which can be used in place once it is mapped."""
-    if parts := list(batches):
-        packed = pa.BufferOutputStream()
-        with pa.ipc.new_stream(packed, parts[0].schema) as writer:
-            writer.write_batch(pa.concat_batches(parts))
-        yield pa.record_batch({"shard": pa.array([packed.getvalue().to_pybytes()])})
-
-
 def _publish(entries: DataFrame, index_bytes: int) -> list[str]:
-    """Write the shards to shared storage, have every executor fetch them, and return their names."""
-    spark = entries.sparkSession
+    """The names of shards that hold the entries in the order of their digests."""
     ordered = entries.withColumn("digest", F.xxhash64("key"))
     ordered = ordered.repartitionByRange(ceil(index_bytes / _SHARD_BYTES), "digest").sortWithinPartitions("digest")
-    # The text writer copies the bytes as they are, and Arrow ignores the line feed that follows them.
-    shards = ordered.mapInArrow(_pack_shard, "shard binary").selectExpr("string(shard)")
-    folder = write_scratch_files(spark, shards.write.option("compression", "none").text)
-    paths = [row.path for row in spark.read.format("binaryFile").load(folder).select("path").collect()]
-    for path in paths:
-        spark.sparkContext.addFile(path)
-    return [path.rpartition("/")[2] for path in paths]
+    return publish_shards(ordered)
 
 
 def look_up(shards: list[pa.RecordBatch], keys: list[str]) -> dict[str, dict]:
@@ -98,7 +82,7 @@ def _probed(names: list[str], longest_key: int) -> Column:
 
     @F.arrow_udf("rule string, verdict string")
     def probe(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        shards = [pa.ipc.open_stream(pa.memory_map(SparkFiles.get(name))).read_next_batch() for name in names]
+        shards = map_shards(names)
         for hosts, paths in batches:
             parents = {host: host_keys(host) for host in hosts.unique().to_pylist()}
             listed = look_up(shards, list({key for keys in parents.values() for key in keys}))

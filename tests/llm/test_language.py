@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from scanlens.llm import queries
+from scanlens.llm import language, queries, tokens
 from scanlens.llm.language import LanguageIdentifier, identify_language, train_language_identifier
 from tests.llm.corpus import ODD_ROWS, documents, has_extras, prose
 from tests.support import records
@@ -18,7 +18,10 @@ LABELLED = [(n, prose(n, 30, LETTERS[lang]), lang) for n, lang in enumerate(list
 
 @pytest.fixture(scope="module")
 def identifier(spark) -> LanguageIdentifier:
-    return train_language_identifier(documents(spark, [*LABELLED, (998, None, "west"), (999, "unlabelled", None)]))
+    rows = [*LABELLED, (998, None, "west"), (999, "unlabelled", None)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language, "_SHARD_BYTES", 200_000)
+        return train_language_identifier(documents(spark, rows))
 
 
 def plain_cross_entropy(training: list[str], text: str) -> float:
@@ -46,7 +49,10 @@ def plain_cross_entropy(training: list[str], text: str) -> float:
     return -sum(math.log2(probability(gram)) for gram in ngrams(text)) / len(ngrams(text))
 
 
-def test_cross_entropies_equal_the_definition(identifier):
+@pytest.mark.parametrize("window", [1000, 2])
+def test_cross_entropies_equal_the_definition(identifier, monkeypatch, window):
+    monkeypatch.setattr(tokens, "_CHUNK_BYTES", window)
+    assert identifier.models["north"].shard_count > 1
     texts = ["The Kalomi, 12 bedu!", "a", "ñoxa  the 中 бага"]
     bits, _ = identifier.cross_entropies(pa.array(texts))
     training = {lang: [text for _, text, label in LABELLED if label == lang] for lang in identifier.models}
@@ -62,7 +68,7 @@ def test_new_texts_are_identified_and_foreign_ones_rejected(identifier):
         assert {row["closest_language"] for row in found} == {lang}
         assert sum(row["language"] == lang for row in found) >= 95
     for foreign in identifier.identify(pa.array([prose(1, 50, "βγδζθκ"), "wyhw hywy " * 30])).to_pylist():
-        assert foreign["language"] == "und" != foreign["closest_language"]
+        assert foreign["language"] == "und" != foreign["closest_language"] and foreign["confidence"] < 0.5
 
 
 def test_the_whole_text_decides_and_ties_go_to_the_first_name(identifier):
@@ -96,8 +102,7 @@ def test_bounded_models_still_tell_languages_apart(spark):
 
 
 def table_sizes(spark, text: str, **options) -> list[int]:
-    model = train_language_identifier(documents(spark, [(1, text, "only")]), **options).models["only"]
-    return [len(shares.hashes) for shares in model._shares]
+    return train_language_identifier(documents(spark, [(1, text, "only")]), **options).models["only"].sizes()
 
 
 def test_a_bound_spares_the_lower_orders(spark):
