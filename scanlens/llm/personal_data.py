@@ -1,15 +1,22 @@
 """Patterns that find personal data and secrets in text."""
 
+import re
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+GivenNames = Mapping[tuple[str, str], Sequence[str]]
+
 # Common given names by script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
-    ("latin", "female"): """Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elizabeth Emily Emma Fatima
-        Hannah Isabel Jane Jennifer Jessica Julia Katharina Laura Lisa Lucia Margaret Maria Mary Monika Nancy
-        Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan Ursula""".split(),
-    ("latin", "male"): """Ahmed Alejandro Andrew Antoine Bob Carlos Charles Daniel David Diego François George
-        Hans Jacques James Javier John Joseph José Juan Jürgen Klaus Luis Matthew Michael Miguel Mohammed
-        Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang""".split(),
+    ("latin", "female"): """Aisha Alice Amanda Amelia Amy Angela Anna Ashley Barbara Camille Carmen Charlotte Chloe
+        Claire Deborah Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen
+        Katharina Kimberly Laura Leila Linda Lisa Lucia Margaret Maria Mary Melissa Michelle Monika Nancy Nicole
+        Olivia Patricia Priya Rachel Rebecca Sabine Sandra Sarah Sofia Sophie Stephanie Susan Ursula Zainab""".split(),
+    ("latin", "male"): """Ahmed Alejandro Andrew Anthony Antoine Antonio Benjamin Bob Brian Carlos Charles Christopher
+        Daniel David Diego Edward Eric François George Hans Hassan Henry Ibrahim Jacques James Jason Javier John
+        Jonathan Joseph Joshua José Juan Jürgen Kenneth Kevin Klaus Luis Matthew Michael Miguel Mohammed Muhammad
+        Omar Patrick Paul Peter Pierre Rahul Richard Robert Ryan Samuel Stefan Stephen Steven Thomas William
+        Wolfgang""".split(),
     ("cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("greek", "female"): "Αικατερίνη Άννα Βασιλική Δήμητρα Ελένη Ιωάννα Μαρία Χριστίνα".split(),
@@ -29,10 +36,17 @@ class Kind(NamedTuple):
     tail: str = ""
 
 
+# Thai, Chinese, Japanese and Korean set no space around a value, so a change of script ends it.
+_UNSPACED = r"\u0E00-\u0E7F\u3040-\u9FFF\uAC00-\uD7AF"
+_LETTER = rf"[\p{{L}}&&[^{_UNSPACED}]]"
+_JOINING = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+_MAILBOX = rf"(?:{_JOINING}[{_JOINING}._%+-]{{0,127}}+|[{_UNSPACED}]{{1,4}}+)"
+_DOMAIN_LABEL = rf"(?:[{_JOINING}-]{{1,63}}+|[{_UNSPACED}]{{1,20}}+)"
+
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[opsur]_|github_pat_|xox[abps]-|[rs]k_(?:live|test)_)"
 _SECRET_LABEL = r"(?i:password|passwd|pwd|secret(?:[_-]?key)?|token|a(?:pi|ccess)[_-]?key)"
 _ASSIGNS = r"[^\p{L}\p{N}\n=:]{0,4}+[=:][^\p{L}\p{N}\n]{0,6}+"
-_VALUE = r"""[^\s"',;&<>]"""
+_VALUE = rf"""[^\s"',;&<>，。{_UNSPACED}]"""
 # After a colon, a bare word without digits is more likely prose than a secret.
 _NOT_PROSE = rf"""(?:(?<=["'=]|= )|(?={_VALUE}{{0,64}}\d))"""
 _ANNOUNCES_SECRET = rf"(?:{_SECRET_LABEL}{_ASSIGNS}|Bearer ){_NOT_PROSE}"
@@ -43,7 +57,7 @@ _HEX = r"\p{XDigit}"
 KINDS = (
     Kind("secret", rf"{_ANNOUNCES_SECRET}{_KEY_PREFIX}?", rf"{_VALUE}{{5,}}[\p{{L}}\p{{N}}]"),
     Kind("secret", _KEY_PREFIX, r"[\w-]{15,}[A-Za-z0-9]"),
-    Kind("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}", r"\p{L}{2,24}"),
+    Kind("email", "", rf"{_MAILBOX}@(?:{_DOMAIN_LABEL}\.){{1,8}}", rf"(?:{_LETTER}{{2,24}}|[{_UNSPACED}]{{2}})"),
     Kind("iban", "[A-Z]{2}", r"\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?"),
     Kind("hardware_address", "", rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}(?!:{_HEX})"),
     Kind("ipv6", "", rf"(?:{_HEX}{{1,4}}+:){{2,7}}+(?:(?::{_HEX}{{1,4}}){{1,5}}|(?<=[{_HEX}:]{{20}}){_HEX}{{1,4}})"),
@@ -51,14 +65,29 @@ KINDS = (
     Kind("card", r"(?<!\d\.)\d", r"(?:\d{13,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{5})"),
     Kind("national_id", "", r"\d{3}-\d{2}-\d{4}(?!-\d)"),
     Kind("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\)[ .-]?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}(?!-\d)"),
+    Kind("phone", r"(?<!\d )", r"[2-9]\d\d [2-9]\d\d \d{4}(?![ -]\d)"),
     Kind("phone", r"\+(?:[17]|\d\d)", r"\d?[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}(?!-\d)"),
 )
 
 _NAME_WORD = r"(?:[OD]['’]|Ma?c)?\p{Lu}\p{Ll}{1,40}+"
-_ANY_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-PERSON = rf"(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,2}}{_NAME_WORD}|{_ANY_GIVEN_NAME})(?:[ -]{_NAME_WORD}){{0,3}}"
+_CAPITALS = r"\p{Lu}{2,40}+"
+# What two capitalised words stand behind if they are a name.
+_NAME_CUES = r"(?i:name is |name: |(?:signed|written|posted) by |(?:regards|sincerely),\s{1,3})"
+# Tells the names among the mentions.
+IS_NAME = rf"^(?!{_KEY_PREFIX})\p{{Lu}}[\p{{L}}'’. -]*$"
 
 # No kind starts inside a word or with a plain lower-case word, which rules out most places at once.
-_START = r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}+(])(?!\p{Ll}++[,.]?+\s\p{L})"
-_END = r"(?![\p{L}\p{N}]|\.\d)"
-MENTION = rf"{_START}(?:{'|'.join(kind.lead + kind.body + kind.tail for kind in KINDS)}|(?=\p{{Lu}}){PERSON}){_END}"
+_START = rf"(?<!{_JOINING})(?=[\p{{L}}\p{{N}}+(])(?!\p{{Ll}}++[,.]?+\s\p{{L}})"
+_END = rf"(?!{_JOINING}|\.\d)"
+
+
+def mention_pattern(given_names: GivenNames) -> tuple[str, str]:
+    """The regular expression for all personal data, in two halves. Further words of names can go in between."""
+    listed = [name for names in given_names.values() for name in names]
+    usual, capitals = ("|".join(map(re.escape, names)) for names in (listed, map(str.upper, listed)))
+    titled = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,2}}{_NAME_WORD}"
+    announced = f"(?={_NAME_WORD} {_NAME_WORD})(?<={_NAME_CUES}){_NAME_WORD}"
+    shouted = f"(?:{capitals})(?: {_CAPITALS}(?:-{_CAPITALS})?)?"
+    person = rf"(?:{titled}|{usual}|{announced})(?:[ -]{_NAME_WORD}){{0,3}}|(?=.\p{{Lu}}){shouted}"
+    values = "|".join(kind.lead + kind.body + kind.tail for kind in KINDS)
+    return rf"{_START}(?:{values}|(?=\p{{Lu}})(?:{person}|(?iu:(?!)", f"))){_END}"

@@ -8,6 +8,7 @@ different values get different ones. Intermediate tables hold keyed hashes and l
 
 import hmac
 import string
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,19 @@ from pyspark.sql import functions as F
 from scanlens.functions.arrays import let
 from scanlens.functions.literals import constant
 from scanlens.llm.frames import attach, document_key
-from scanlens.llm.personal_data import GENDERED_ENDINGS, GIVEN_NAMES, KINDS, MENTION, PERSON, TITLES, Kind
+from scanlens.llm.personal_data import (
+    GENDERED_ENDINGS,
+    GIVEN_NAMES,
+    IS_NAME,
+    KINDS,
+    TITLES,
+    GivenNames,
+    Kind,
+    mention_pattern,
+)
 from scanlens.operators.joins import hot_keys, salted_join, union_all
+from scanlens.operators.numbering import with_position
+from scanlens.operators.partitioning import deal
 from scanlens.storage import write_scratch_table
 
 # A template has one of these markers per character to draw. Words take turns between consonants and vowels.
@@ -30,12 +42,35 @@ _ALPHABETS = {
     "l": ["bcdfghjklmnprstvwz", "aeiou"],
     "c": ["бвгдзклмнпрстфхч", "аеиоу"],
     "g": ["βγδζθκλμνπρτφχ", "αειου"],
+    "r": ["بتجحدرزسشصعفقكلمنه", "اوي"],
+    "b": ["אבגדהוזחטיכלמנסעפצקרשת"],
+    "d": ["कखगचजटडतदनपबमयरलवशसह"],
+    "t": ["กขคงจชดตทนบปพมยรลวสห"],
+    "k": ["あいうえおかきくけこさしすせそたちつてとなにぬねのまみむめも"],
+    "q": ["アイウエオカキクケコサシスセソタチツテトナニヌネノマミムメモ"],
+    "o": ["김이박최정강조윤장임민서지수현준영우진하은"],
+    "z": ["王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗伟芳娜敏静丽强磊军洋勇艳杰娟涛明超秀霞平"],
 }
-_FAMILY_NAME = Kind("family_name", "", r"[\p{L}'’]{2,}?", f"(?:{'|'.join(GENDERED_ENDINGS)})?[ -]?")
+_SCRIPTS = {
+    "c": r"\p{IsCyrillic}",
+    "g": r"\p{IsGreek}",
+    "r": r"\p{IsArabic}",
+    "b": r"\p{IsHebrew}",
+    "d": r"\p{IsDevanagari}",
+    "t": r"\p{IsThai}",
+    "k": r"\p{IsHiragana}",
+    "q": r"\p{IsKatakana}",
+    "o": r"\p{IsHangul}",
+    "z": r"\p{IsHan}",
+}
+_FAMILY_NAME = Kind("family_name", "", r"[\p{L}'’]{2,}?", f"(?iu:{'|'.join(GENDERED_ENDINGS)})?[ -]?")
 # Separators within these kinds are a matter of spelling.
 _NUMBER_KINDS = ("phone", "card", "iban", "national_id")
-# After so many collisions a format is taken to be used up, and each further draw is one character longer.
-_DRAWS_IN_FORMAT = 8
+
+_FORMAT = ["kind", "issuer", "ending", "template"]
+# Each value takes up itself and a stand-in. With so many times more room, three draws in four are free.
+_ROOMY = 8
+_VALUES_PER_ROW = 4096
 
 
 def _keyed_hash(key: str, *parts: Column | str) -> Column:
@@ -48,16 +83,17 @@ def _characters(text: Column | str) -> Column:
     return F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]", ""))
 
 
-def _given_name_swaps(key: str) -> Column:
+def _given_name_swaps(key: str, given_names: GivenNames) -> Column:
     """Each given name's successor in a keyed order of the names of its script and gender: a one-to-one map."""
     swaps = {}
-    for names in GIVEN_NAMES.values():
+    for names in given_names.values():
         ordered = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         swaps.update(zip(ordered, [*ordered[1:], ordered[0]]))
-    return constant(swaps, "map<string, string>")
+    capitals = {name.upper(): other.upper() for name, other in swaps.items()}
+    return constant(capitals | swaps, "map<string, string>")
 
 
-def _parse(value: Column, key: str) -> Column:
+def _parse(value: Column, swaps: Column) -> Column:
     """``kind``, ``lead``, ``body`` and ``tail`` of a value. Titles and given names need no draw and have no body."""
 
     def settled(kind: str, text: Column) -> Column:
@@ -65,7 +101,7 @@ def _parse(value: Column, key: str) -> Column:
         return F.struct(F.lit(kind).alias("kind"), text.alias("lead"), F.lit("").alias("body"), rest.alias("tail"))
 
     word = F.regexp_replace(value, r"[. -]{1,2}$", "")
-    swapped = _given_name_swaps(key)[word]
+    swapped = swaps[word]
     parsed = F.when(word.isin(TITLES), settled("title", word)).when(swapped.isNotNull(), settled("given_name", swapped))
     for kind in (*KINDS, _FAMILY_NAME):
         pattern = f"^({kind.lead})({kind.body})({kind.tail})$"
@@ -78,26 +114,41 @@ def _template(kind: Column, body: Column) -> Column:
     octets = F.regexp_replace(F.replace(F.regexp_replace(body, r"\d", "9"), F.lit("999"), F.lit("199")), r"\b99", "n9")
     characters = _characters(body)
     letter = F.when(kind.isin("email", "family_name"), "l").when(characters.rlike("[^0-9a-f]"), "a").otherwise("h")
-    template = F.regexp_replace(characters, F.lit(r"[^\p{N}\p{IsCyrillic}\p{IsGreek}]\p{M}?"), letter)
-    for pattern, marker in ((r"\p{IsCyrillic}", "c"), (r"\p{IsGreek}", "g"), (r"\p{N}", "9")):
+    template = F.regexp_replace(characters, F.lit(rf"[^\p{{N}}{''.join(_SCRIPTS.values())}]\p{{M}}?"), letter)
+    for marker, pattern in {"9": r"\p{N}", **_SCRIPTS}.items():
         template = F.regexp_replace(template, pattern, marker)
     return F.when(kind == "ipv4", F.replace(octets, F.lit("."))).otherwise(template)
 
 
-def _mentions(docs: DataFrame, key: str) -> DataFrame:
+def _searched(search: Callable[[Column], Column], given_names: GivenNames, is_first_search: bool = False) -> Column:
+    """``search`` with the pattern for ``text``: all personal data, and wherever a word of its names stands again."""
+    head, tail = mention_pattern(given_names)
+
+    def with_names(mentions: Column) -> Column:
+        names = F.array_join(F.filter(mentions, lambda mention: mention.rlike(IS_NAME)), " ")
+        words = F.array_except(F.regexp_extract_all(names, F.lit(r"\p{Lu}[\p{L}'’]+"), 0), F.lit(TITLES))
+        own = F.concat(F.lit(f"{head}|"), F.array_join(words, "|"), F.lit(tail))
+        return F.when(F.size(words) > 0, search(own)).otherwise(mentions if is_first_search else search(usual))
+
+    usual = F.lit(head + tail)
+    return let(F.regexp_extract_all("text", usual, 0), with_names)
+
+
+def _mentions(docs: DataFrame, key: str, given_names: GivenNames) -> DataFrame:
     """One row per value, or per word of a name, with its keyed ``identity`` and its ``layout`` in place of it."""
     kind, mention = F.col("kind"), F.col("mention")
-    words = F.when(mention.rlike(f"^{PERSON}$"), F.split(mention, r"(?<=[ -])(?=\p{Lu})")).otherwise(F.array(mention))
+    words = F.when(mention.rlike(IS_NAME), F.split(mention, r"(?<=[ -])(?=\p{Lu})")).otherwise(F.array(mention))
     spelling = (
         F.when(kind.isin(*_NUMBER_KINDS), _characters("body"))
         .when(kind == "secret", F.col("body"))
         .otherwise(F.lower("body"))
     )
-    found = F.posexplode(F.regexp_extract_all("text", F.lit(MENTION), 0)).alias("number", "mention")
+    all_mentions = _searched(lambda pattern: F.regexp_extract_all("text", pattern, 0), given_names, True)
+    found, swaps = F.posexplode(all_mentions).alias("number", "mention"), _given_name_swaps(key, given_names)
     return (
         docs.select(document_key().alias("document"), found)
         .select("document", "number", F.posexplode(words).alias("part", "value"))
-        .select("document", "number", "part", F.inline(F.array(_parse(F.col("value"), key))))
+        .select("document", "number", "part", F.inline(F.array(_parse(F.col("value"), swaps))))
         .withColumn("issuer", F.when(kind.isin("card", "iban"), F.lower("lead")).otherwise(""))
         .withColumn("ending", _characters("tail"))
         .withColumns(
@@ -135,34 +186,71 @@ def _with_check_digits(drawn: Column) -> Column:
     )
 
 
-def _draw(attempt: int) -> Column:
-    """The letters and digits that an ``identity`` gets for its ``template`` at this attempt."""
-    alphabets = constant(_ALPHABETS, "map<string, array<string>>")
+def _alphabets() -> Column:
+    """The characters that each place of the ``template`` may take."""
+    choices = constant(_ALPHABETS, "map<string, array<string>>")
+    return F.transform(F.split("template", ""), lambda marker, place: choices[marker][place % F.size(choices[marker])])
+
+
+def _values(alphabets: Column) -> Column:
+    return F.aggregate(alphabets, F.lit(1.0), lambda product, alphabet: product * F.length(alphabet))
+
 
-    def character(marker: Column, place: Column) -> Column:
-        alphabet = alphabets[marker][place % F.size(alphabets[marker])]
-        choice = F.pmod(F.xxhash64("identity", F.lit(attempt), place), F.length(alphabet))
-        return F.substr(alphabet, choice + 1, F.lit(1))
+def _filling(choice: Callable[[Column, Column], Column]) -> Column:
+    """Letters and digits for the ``template``. ``choice`` gives a number from all alphabets and a place."""
 
-    extra = F.repeat(F.right("template", F.lit(1)), max(attempt + 1 - _DRAWS_IN_FORMAT, 0))
-    return let(F.array_join(F.transform(F.split(F.concat("template", extra), ""), character), ""), _with_check_digits)
+    def drawn(alphabets: Column) -> Column:
+        def character(alphabet: Column, place: Column) -> Column:
+            return F.substr(alphabet, F.pmod(choice(alphabets, place), F.length(alphabet)) + 1, F.lit(1))
 
+        return F.array_join(F.transform(alphabets, character), "")
 
-def _assign(entities: DataFrame, key: str) -> DataFrame:
+    return let(let(_alphabets(), drawn), _with_check_digits)
+
+
+def _all_fillings(formats: DataFrame) -> DataFrame:
+    """Every ``filling`` of some formats, made by many tasks."""
+    last = _values(_alphabets()).cast("bigint") - 1
+    runs = formats.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_VALUES_PER_ROW))))
+    number = F.explode(F.sequence("first", F.least(F.col("first") + _VALUES_PER_ROW - 1, last)))
+    nth = _filling(lambda alphabets, place: F.floor(F.col("number") / _values(F.slice(alphabets, 1, place))))
+    return deal(runs, "format", "first").withColumn("number", number).withColumn("filling", nth)
+
+
+def _assign(entities: DataFrame, key: str, given_names: GivenNames) -> DataFrame:
     """A ``filling`` for every ``identity`` that is no other identity's, and no real value of the corpus.
 
     All identities draw at once. Of those with the same free draw the smallest wins, and the rest draw again.
+    Where draws keep failing and a format may be crowded, its free values are dealt out in a keyed order instead.
+    Only if it has none left do the remaining stand-ins grow by a character.
     """
-    reserved = [name.lower() for names in (TITLES, *GIVEN_NAMES.values()) for name in names]
+    reserved = [name.lower() for names in (TITLES, *given_names.values()) for name in names]
     waiting, taken, assigned = entities, entities.selectExpr("real AS claim"), []
-    for attempt in count():
+
+    def free(fillings: DataFrame) -> DataFrame:
         whole = F.concat("filling", "ending")
-        draws = waiting.withColumn("filling", _draw(attempt)).where(~whole.isin(reserved))
-        free = draws.withColumn("claim", _keyed_hash(key, "kind", whole)).join(taken, "claim", "left_anti")
-        first = free.groupBy("claim").agg(F.min(F.struct("identity", "filling")).alias("winner"))
+        claims = fillings.withColumn("claim", F.explode(F.array(F.when(~whole.isin(reserved), whole))))
+        hashed = claims.where("claim IS NOT NULL").withColumn("claim", _keyed_hash(key, "kind", "claim"))
+        return hashed.join(taken, "claim", "left_anti")
+
+    for attempt in count():
+        draws = waiting.withColumn("filling", _filling(lambda _, place: F.xxhash64("identity", F.lit(attempt), place)))
+        offers = free(draws)
+        if attempt >= 2:
+            waiting = waiting.withColumn("format", F.concat_ws("\n", *_FORMAT))
+            is_crowded = _values(_alphabets()) <= _ROOMY * entities.count()
+            if not (crowded := waiting.where(is_crowded)).isEmpty():
+                left = write_scratch_table(free(_all_fillings(crowded.select("format", *_FORMAT).distinct())))
+                in_keyed_order = with_position(left.select("format", "filling", "claim"), ["claim"], per="format")
+                dealt = with_position(crowded, ["identity"], per="format").join(in_keyed_order, ["format", "position"])
+                offers = union_all([offers.where(~is_crowded), dealt])
+                has_room = left.selectExpr("format", "true AS has_room").distinct()
+                longer = F.when(is_crowded & F.isnull("has_room"), F.expr("template || right(template, 1)"))
+                waiting = waiting.join(has_room, "format", "left").withColumn("template", F.nvl(longer, "template"))
+        first = offers.groupBy("claim").agg(F.min(F.struct("identity", "filling")).alias("winner"))
         winners = write_scratch_table(first.select("claim", "winner.*"))
         assigned.append(winners.drop("claim"))
-        waiting = write_scratch_table(waiting.join(winners, "identity", "left_anti"))
+        waiting = write_scratch_table(waiting.join(winners, "identity", "left_anti").select("identity", *_FORMAT))
         if waiting.isEmpty():
             return union_all(assigned)
         taken = taken.union(winners.select("claim"))
@@ -180,23 +268,26 @@ def _render(layout: Column, filling: Column) -> Column:
     return let(F.regexp_extract_all(layout, F.lit("[^xX]*[xX][^xX]*"), 0), fill)
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
     """Every row of ``docs`` with stand-ins in its whole ``text``, and ``surrogates``: their kinds and texts in order.
 
-    Replaced are names that start with a title or a known given name, mail addresses, phone, card, account and
-    national id numbers, network addresses and secrets. Titles, country codes, key prefixes and top-level domains
-    stay. Where a format has too few free values, stand-ins grow longer rather than collide. The same ``key``
-    gives the same stand-ins in other runs, except where a collision forced another draw.
+    A name starts with a title or one of the ``given_names``, of which each script and gender needs at least two, or
+    follows a cue such as "signed by". Its words are then replaced wherever the text has them with a capital. Also
+    replaced are mail addresses, phone, card, account and national id numbers, network addresses and secrets. Titles,
+    country codes, key prefixes and top-level domains stay. Only where a format has no free value left do stand-ins
+    grow longer. The same ``key`` gives the same stand-ins in other runs, except where a collision forced another.
 
     A null or empty text, like any without personal data, stays as it is with no surrogates.
     Ids may be null or repeat, repeated rows are treated alike, and an empty table gives an empty result.
     """
-    mentions = write_scratch_table(_mentions(docs, key))
+    if not given_names or any(len(set(names)) < 2 for names in given_names.values()):
+        raise ValueError("Each script and gender needs at least two given names to swap.")
+    mentions = write_scratch_table(_mentions(docs, key, given_names))
     entities = write_scratch_table(
         mentions.where("template <> ''").groupBy("identity", "kind", "issuer", "ending", "real", "template").count()
     )
     widespread = hot_keys(entities.select("identity", "count"))
-    filled = salted_join(mentions, _assign(entities, key), "identity", widespread, "left")
+    filled = salted_join(mentions, _assign(entities, key, given_names), "identity", widespread, "left")
     surrogate = F.concat("lead", _render(F.col("layout"), F.col("filling")), "tail").alias("surrogate")
     in_order = F.sort_array(F.collect_set(F.struct("number", "part", "kind", surrogate)))
     docs, parts = attach(docs, write_scratch_table(filled.groupBy("document").agg(in_order.alias("parts"))))
@@ -209,5 +300,6 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         F.filter(parts, lambda p: p.kind != "title"),
         lambda p: F.struct(p.kind.alias("kind"), F.rtrim(p.surrogate, F.lit(" -")).alias("surrogate")),
     )
-    text = F.when(F.isnull(parts), F.col("text")).otherwise(let(F.split("text", MENTION), rejoin))
+    around = _searched(lambda pattern: F.split("text", pattern), given_names)
+    text = F.when(F.isnull(parts), F.col("text")).otherwise(let(around, rejoin))
     return docs.withColumns({"text": text, "surrogates": F.coalesce(listed, F.array())}).drop(parts)
