@@ -27,6 +27,8 @@ FUNCTION_WORDS = tuple(
     al con del lo no para por se su y""".split()
 )
 
+# Prose of these languages hardly ever goes on for so many words without an anchor.
+_BARE_WORDS = 64
 # Keeps rounding from pruning a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 _BITMAPS = [f"bitmap_{number}" for number in range(4)]
@@ -42,8 +44,10 @@ def spot_signatures(
     """The sorted, distinct 64-bit hashes of the signatures of a whole text, without regard to case or punctuation.
 
     A chain takes every ``distance``-th content word after its anchor, ``chain_length`` in all, or fewer at the
-    end of the text. In a text without anchors every word starts a chain, and a text without words is its own
-    single signature, so no set is empty. Null counts as the empty text.
+    end of the text; an anchor without any gives no signature. In a long stretch without anchors, as in another
+    language, a fixed quarter of the vocabulary takes their place, so a footer cannot stand for such a text. If that
+    still gives no signature, every word starts a chain, and a text without words is its own single signature, so no
+    set is empty. Null counts as the empty text.
     """
     text = F.coalesce(text, F.lit(""))
     skipped = sorted({*anchors, *function_words})
@@ -51,13 +55,31 @@ def spot_signatures(
     def chain(anchor: Column, links: Column, before: Column) -> Column:
         return F.xxhash64(anchor, *(F.get(links, before + distance * n - 1) for n in range(1, chain_length + 1)))
 
+    def in_bare_stretches(words: Column, places: Column) -> Column:
+        def stretch(before: Column, after: Column) -> Column:
+            return F.when(after - before > _BARE_WORDS, F.sequence(before + 1, after - 1)).otherwise(F.array())
+
+        def between(found: Column) -> Column:
+            return F.zip_with(F.array_prepend(found, -1), F.array_append(found, F.size(words)), stretch)
+
+        bare = F.flatten(let(F.filter(places, lambda i: words[i].isin(*anchors)), between))
+        starts = F.filter(bare, lambda i: F.crc32(words[i]) % 4 == 0)
+        return F.transform(starts, lambda i: chain(words[i], words, i + 1))
+
     def chains(words: Column, content: Column) -> Column:
-        # If the n-th skipped word is word number i, then i - n content words stand before it.
-        places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(skipped), place)))
-        anchored = F.transform(places, lambda i, n: F.when(words[i].isin(*anchors), chain(words[i], content, i - n)))
-        unanchored = F.transform(words, lambda word, i: chain(word, words, i + 1))
+        def found_from(places: Column) -> Column:
+            def anchored(i: Column, n: Column) -> Column:
+                # If the n-th skipped word is word number i, then i - n content words stand before it.
+                has_chain = i - n + distance <= F.size(content)
+                return F.when(words[i].isin(*anchors) & has_chain, chain(words[i], content, i - n))
+
+            return F.concat(F.array_compact(F.transform(places, anchored)), in_bare_stretches(words, places))
+
+        skips = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(skipped), place)))
+        with_full_chain = F.slice(words, 1, F.greatest(F.size(words) - chain_length * distance, F.lit(1)))
+        unanchored = F.transform(with_full_chain, lambda word, i: chain(word, words, i + 1))
         fallback = F.when(F.size(words) > 0, unanchored).otherwise(F.array(F.xxhash64(text)))
-        return let(F.array_compact(anchored), lambda found: F.when(F.size(found) > 0, found).otherwise(fallback))
+        return let(let(skips, found_from), lambda found: F.when(F.size(found) > 0, found).otherwise(fallback))
 
     def signatures(words: Column) -> Column:
         return let(F.filter(words, lambda word: ~word.isin(skipped)), lambda content: chains(words, content))

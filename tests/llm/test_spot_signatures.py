@@ -1,5 +1,7 @@
 import random
 import re
+from itertools import pairwise
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +27,12 @@ def plain_signatures(text: str | None) -> set:
         for place, word in enumerate(words)
         if word in ANCHORS
     }
-    return anchored or {tuple(words[place : place + 5]) for place in range(len(words))} or {text or ""}
+    anchored = {signature for signature in anchored if len(signature) > 1}
+    for before, after in pairwise([-1, *(place for place, word in enumerate(words) if word in ANCHORS), len(words)]):
+        bare = range(before + 1, after) if after - before > 64 else []
+        anchored |= {tuple(words[place : place + 5]) for place in bare if crc32(words[place].encode()) % 4 == 0}
+    unanchored = {tuple(words[place : place + 5]) for place, _ in enumerate(words[:-4] or words[:1])}
+    return anchored or unanchored or {text or ""}
 
 
 def jaccard(left: set, right: set) -> float:
@@ -33,7 +40,8 @@ def jaccard(left: set, right: set) -> float:
 
 
 def test_likeness_is_the_jaccard_similarity_of_the_chains(spark):
-    article = prose(1, 200)
+    article, footer = prose(1, 200), " This is the footer of our site"
+    foreign = [prose(seed, 600).replace("the ", "") for seed in (2, 3)]
     pairs = [
         (article, f"Home | Shop | Login\n{article.upper()}"),
         (article, edited(article, 20, 1)),
@@ -43,6 +51,9 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark):
         (LONG_TEXT.replace("the ", "") * 4, article.replace("the ", "")),
         (None, ""),
         ("?!", "!?"),
+        ("one thing, plan a.", "quite another, vitamin a."),
+        (foreign[0] + footer, foreign[1] + footer),
+        (foreign[0] + footer, foreign[0]),
     ]
     signed = documents(spark, [(0, *pair) for pair in pairs]).select(
         spot_signatures("text"), spot_signatures("lang")
@@ -50,6 +61,7 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark):
     found = signed.select(likeness("a", "b"), likeness("a", "b", 0.5), fingerprint("a") == fingerprint("b")).collect()
     wanted = [jaccard(*map(plain_signatures, pair)) for pair in pairs]
     assert found == [(value, value * (value >= 0.5), value == 1) for value in wanted] and wanted[0] == 1
+    assert wanted[-3] == 0 and wanted[-2] < 0.05 and wanted[-1] > 0.9
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
