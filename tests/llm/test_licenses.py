@@ -76,3 +76,20 @@ def test_odd_rows(spark):
     assert [len(row["detections"]) for row in found] == [0] * 7 + [1, 20_000]
     assert found[0]["licenses"] == [] and found[7]["detections"][0]["first_word"] == 60_000 and has_extras(found)
     assert scan_licenses(documents(spark, [])).collect() == []
+
+
+def example_of(rule: Rule) -> str:
+    """A made-up statement that takes the first choice wherever the pattern has one."""
+    text = re.sub(r"\[(.)[^\]]*\]", r"\1", rule.pattern.lower()).replace(r"\w", "x").replace(r"\d", "1")
+    while "(" in text:
+        text = re.sub(r"\(\?<?![^()]*\)|\((?:\?:)?([^()|]*)[^()]*\)", r"\1", text)
+    return re.sub(r"\{[\d,]*\}|[?+*]", "", text)
+
+
+def test_every_rule_finds_its_example_and_the_keywords_lose_no_detection(spark):
+    patterns = [re.compile(f" (?:{rule.pattern.lower()})(?= )") for rule in RULES]
+    for row in records(scan_licenses(documents(spark, enumerate(map(example_of, RULES))))):
+        text = f" {row['text']} "
+        ungated = {(n, text.count(" ", 0, it.start())) for n, rule in enumerate(patterns) for it in rule.finditer(text)}
+        assert (row["doc_id"], 0) in ungated, text
+        assert {(found["rule"], found["first_word"]) for found in row["detections"]} == ungated

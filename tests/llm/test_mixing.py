@@ -1,7 +1,9 @@
 import math
+import struct
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from scanlens.llm import mixing
 from scanlens.session import settings
@@ -54,3 +56,15 @@ def test_empty_table_and_bad_weights(spark):
     assert mixing.mix_sources(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="negative"):
         mixing.mix_sources(documents(spark, []), {"web": -1})
+
+
+def test_each_count_inverts_the_poisson_distribution_at_the_hash_of_the_id(spark):
+    rates, seed, expected = {"web": 5 / 3, "books": 5.0}, 7, []
+    for doc_id, *_, source in CORPUS:
+        bits = xxh64_intdigest(struct.pack("<q", doc_id), xxh64_intdigest(struct.pack("<i", seed), 42))
+        left, count, rate = (bits >> 11) / 2**53, 0, rates[source]
+        while (left := left - math.exp(-rate) * rate**count / math.factorial(count)) >= 0:
+            expected.append((doc_id, count))
+            count += 1
+    mixed = mixing.mix_sources(documents(spark, CORPUS), {"web": 3, "books": 1}, epochs=2, seed=seed)
+    assert_rows(mixed.select("doc_id", "copy_no"), expected)
