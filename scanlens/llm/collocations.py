@@ -39,6 +39,7 @@ _FOLDING = bytes.maketrans(
 _REST_OF_WORD = re.compile(rb"[^ \n]*+")
 
 _WINDOW_BYTES = 4 << 20
+_TALLY_BYTES = 16 << 20
 _TEXT_BYTES_PER_PARTITION = 8 << 20
 _PARTITIONS_PER_TASK = 4
 _COUNTERS_PER_MERGE = 1 << 20
@@ -144,6 +145,23 @@ class _Passes(NamedTuple):
             yield pa.record_batch({"key": frequent.view(np.int64) | partition << 32})
 
     def count(self, bitmap: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's exact counts. Most frequent phrases are in every window, so windows are summed while they fit."""
+
+        def summed(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+            phrases = pa.Table.from_batches(parts).group_by(["lang", "words", "phrase"], use_threads=False)
+            return phrases.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).to_batches()
+
+        waiting = []
+        for counted in self._count_windows(bitmap, batches):
+            waiting.append(counted)
+            if sum(part.nbytes for part in waiting) > 2 * _TALLY_BYTES:
+                waiting = summed(waiting)
+                if sum(part.nbytes for part in waiting) > _TALLY_BYTES:
+                    yield from waiting
+                    waiting = []
+        yield from waiting and summed(waiting)
+
+    def _count_windows(self, bitmap: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Exact counts per window of the n-grams that are in the bitmap, as are all n-grams within them."""
         mask, space = np.uint64(8 * len(bitmap) - 1), pa.scalar(b" ", pa.large_binary())
 
