@@ -41,7 +41,6 @@ _REST_OF_WORD = re.compile(rb"[^ \n]*+")
 _WINDOW_BYTES = 4 << 20
 _TALLY_BYTES = 16 << 20
 _TEXT_BYTES_PER_PARTITION = 8 << 20
-_PARTITIONS_PER_TASK = 4
 _COUNTERS_PER_MERGE = 1 << 20
 _BITS_PER_SURVIVOR = 32
 _LOW_HALF = np.uint64(2**32 - 1)
@@ -49,7 +48,7 @@ _RANKING_GROUPS = 64
 
 
 class MisraGries(NamedTuple):
-    """Sorted ``counters``, each a 32-bit key above a 32-bit count that is too low by at most ``error``."""
+    """``counters``, each a 32-bit key above a 32-bit count that is too low by at most ``error``."""
 
     counters: np.ndarray
     error: int = 0
@@ -69,6 +68,21 @@ class MisraGries(NamedTuple):
         error = sum(summary.error for summary in summaries) + int(taken)
         return MisraGries(keys[starts[kept]] | counts[kept] - taken, error)
 
+    def packed(self) -> bytes:
+        """The summary for a shuffle. Most keys were seen once, and these need no count."""
+        once = self.counters & _LOW_HALF == 1
+        keys, counts = self.counters >> 32, self.counters[~once] & _LOW_HALF
+        header = np.array([self.error, len(counts)], np.uint64)
+        return np.concatenate([header, counts, keys[~once], keys[once]]).astype(np.uint32).tobytes()
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> "MisraGries":
+        values = np.frombuffer(packed, np.uint32).astype(np.uint64)
+        error, counted = values[:2].tolist()
+        counters = values[2 + counted :] << 32 | 1
+        counters[:counted] += values[2 : 2 + counted] - 1
+        return cls(counters, error)
+
     def reaching(self, threshold: int) -> np.ndarray:
         """The keys whose true count may be ``threshold`` or more."""
         return self.counters[(self.counters & _LOW_HALF) + self.error >= threshold] >> 32
@@ -123,10 +137,9 @@ class _Passes(NamedTuple):
             keys, counts = np.unique(np.concatenate(found), return_counts=True)
             partitions = (keys >> 32).view(np.int64)
             starts = np.flatnonzero(np.diff(partitions, prepend=-1))
-            # Keys and counts are stored apart, because a run of small counts compresses well.
-            both = np.stack([keys.astype(np.uint32), counts.astype(np.uint32)])
-            packed = [both[:, start:stop].tobytes() for start, stop in pairwise([*starts, len(keys)])]
-            columns = {"partition": partitions[starts], "mass": np.add.reduceat(counts, starts)}
+            counters = keys << 32 | counts.view(np.uint64)
+            packed = [MisraGries(counters[start:stop]).packed() for start, stop in pairwise([*starts, len(keys)])]
+            columns = {"partition": partitions[starts].astype(np.int32), "mass": np.add.reduceat(counts, starts)}
             yield pa.record_batch(columns | {"summary": pa.array(packed, pa.binary())})
 
     def survivors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,9 +149,8 @@ class _Passes(NamedTuple):
             capacity = mass // self.min_count + 1
             merged, waiting, counters = MisraGries(np.zeros(0, np.uint64)), [], 0
             for *_, packed in summaries:
-                keys, counts = np.frombuffer(packed.as_py(), np.uint32).reshape(2, -1)
-                waiting.append(MisraGries(keys.astype(np.uint64) << 32 | counts))
-                counters += len(keys)
+                waiting.append(MisraGries.unpacked(packed.as_py()))
+                counters += len(waiting[-1].counters)
                 if counters >= _COUNTERS_PER_MERGE:
                     merged, waiting, counters = merged.merge(waiting, capacity), [], 0
             frequent = merged.merge(waiting, capacity).reaching(self.min_count)
@@ -218,13 +230,12 @@ def frequent_phrases(
     lang = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(UNDETERMINED))
     texts = docs.where("text <> ''").select(lang.alias("lang"), F.col("text").cast("binary"))
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    partition_bits = (text_bytes // _TEXT_BYTES_PER_PARTITION).bit_length()
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    passes = _Passes(min_count, max_words, 32 + max(partition_bits, tasks.bit_length() + 1), _WINDOW_BYTES)
+    partition_bits = (text_bytes // _TEXT_BYTES_PER_PARTITION + 1).bit_length()
+    passes = _Passes(min_count, max_words, 32 + partition_bits, _WINDOW_BYTES)
 
     summaries = (
-        texts.mapInArrow(passes.summarise, "partition bigint, mass bigint, summary binary")
-        .repartition(max(tasks, 2**partition_bits // _PARTITIONS_PER_TASK), "partition")
+        texts.mapInArrow(passes.summarise, "partition int, mass bigint, summary binary")
+        .repartitionById(2**partition_bits, "partition")
         .withColumn("mass", F.sum("mass").over(Window.partitionBy("partition")))
         .sortWithinPartitions("partition")
     )

@@ -56,7 +56,7 @@ def test_every_frequent_key_survives_any_order_of_merging():
     summaries = [MisraGries(np.sort(part) << 32 | 1) for part in np.array_split(keys, 37)]
     while len(summaries) > 1:
         first, second = (summaries.pop(rng.integers(len(summaries))) for _ in range(2))
-        summaries.append(first.merge([second], capacity))
+        summaries.append(first.merge([MisraGries.unpacked(second.packed())], capacity))
     (summary,), counts = summaries, Counter(keys.tolist())
     assert 0 < summary.error < threshold and len(summary.counters) <= capacity
     assert all(0 <= counts[counter >> 32] - counter % 2**32 <= summary.error for counter in summary.counters.tolist())
