@@ -26,6 +26,7 @@ from xxhash import xxh64_intdigest
 from scanlens.llm.hashing import scramble
 from scanlens.llm.tokens import run_hashes
 from scanlens.operators.joins import hot_keys, join_summary, salted_join
+from scanlens.operators.numbering import with_position
 from scanlens.storage import write_scratch_table
 
 UNDETERMINED = "und"
@@ -44,7 +45,6 @@ _TEXT_BYTES_PER_PARTITION = 8 << 20
 _COUNTERS_PER_MERGE = 1 << 20
 _BITS_PER_SURVIVOR = 32
 _LOW_HALF = np.uint64(2**32 - 1)
-_RANKING_GROUPS = 64
 
 
 class MisraGries(NamedTuple):
@@ -287,11 +287,7 @@ def collocations(frequent: DataFrame, top: int = 2000, absorbed_percent: int = 1
         _weakest_cuts(frequent)
         .join(longer.hint("merge"), ["lang", "phrase"], "left")
         .where(f"longer IS NULL OR 100 * longer < {absorbed_percent:d} * a")
+        .drop("longer")
     )
-
-    def best(rows: DataFrame, *group) -> DataFrame:
-        order = Window.partitionBy("lang", *group).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-
-    ranked = best(best(free, F.pmod(F.hash("phrase"), _RANKING_GROUPS)))
-    return ranked.selectExpr("lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = with_position(write_scratch_table(free), [F.desc("score"), F.desc("a"), "phrase"], per="lang")
+    return ranked.where(F.col("position") <= top).selectExpr("lang", "position AS rank", *free.columns[1:])
