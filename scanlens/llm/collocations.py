@@ -39,9 +39,10 @@ _FOLDING = bytes.maketrans(
 )
 _REST_OF_WORD = re.compile(rb"[^ \n]*+")
 
-_WINDOW_BYTES = 4 << 20
+_WINDOW_BYTES = 2 << 20
 _TALLY_BYTES = 16 << 20
 _TEXT_BYTES_PER_PARTITION = 8 << 20
+_TEXT_BYTES_PER_COUNTING_TASK = 256 << 20
 _COUNTERS_PER_MERGE = 1 << 20
 _BITS_PER_SURVIVOR = 32
 _LOW_HALF = np.uint64(2**32 - 1)
@@ -175,7 +176,7 @@ class _Passes(NamedTuple):
 
     def _count_windows(self, bitmap: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Exact counts per window of the n-grams that are in the bitmap, as are all n-grams within them."""
-        mask, space = np.uint64(8 * len(bitmap) - 1), pa.scalar(b" ", pa.large_binary())
+        space = pa.scalar(b" ", pa.large_binary())
 
         def rows(lang: str, length: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
             columns = {"lang": pa.repeat(lang, len(counts)), "words": np.full(len(counts), length, np.int32)}
@@ -187,8 +188,9 @@ class _Passes(NamedTuple):
             likely, ids = np.ones(len(word_ids) + 1, bool), np.zeros(len(word_ids), np.int64)
             for extra, (keys, whole) in enumerate(window.ngrams(self.max_words, self.key_bits)):
                 likely = whole & likely[:-1] & likely[1:]
-                bits = (keys[likely] & mask).view(np.int64)
-                likely[likely] = bitmap[bits >> 3] >> (bits & 7) & 1
+                asked = keys[likely].view(np.int64)
+                word = bitmap[asked >> 6 & len(bitmap) - 1]
+                likely[likely] = word >> (asked & 63) & word >> asked % 61 & 1
                 places = np.flatnonzero(likely[: window.own_words])
                 # An n-gram's number follows from that of its beginning and its last word, so equal numbers mean
                 # equal words.
@@ -201,13 +203,14 @@ class _Passes(NamedTuple):
 
 
 def _bitmap(survivors: DataFrame, max_bytes: int) -> np.ndarray:
-    """At most ``max_bytes`` bytes, a power of two, with one bit set for each ``key``."""
+    """At most ``max_bytes`` bytes, a power of two, with two bits of one word set for each ``key``."""
     wanted = 1 << (survivors.count() * _BITS_PER_SURVIVOR // 64).bit_length()
-    bitmap = np.zeros(min(wanted, 1 << (max_bytes // 16).bit_length()), "<i8")
-    filled = survivors.groupBy(F.expr(f"key >> 6 & {len(bitmap) - 1}")).agg(F.expr("bit_or(1L << int(key & 63))"))
+    bitmap = np.zeros(min(wanted, 1 << (max_bytes // 16).bit_length()), np.int64)
+    both_bits = F.expr("bit_or(shiftleft(1L, int(key & 63)) | shiftleft(1L, int(key % 61)))")
+    filled = survivors.groupBy(F.expr(f"key >> 6 & {len(bitmap) - 1}")).agg(both_bits)
     places, bits = (column.to_numpy() for column in filled.toArrow().columns)
     bitmap[places] = bits
-    return bitmap.view(np.uint8)
+    return bitmap
 
 
 def frequent_phrases(
@@ -240,8 +243,11 @@ def frequent_phrases(
         .sortWithinPartitions("partition")
     )
     bitmap = _bitmap(write_scratch_table(summaries.mapInArrow(passes.survivors, "key bigint")), max_bitmap_bytes)
+    # Every task reports nearly every frequent phrase, so small input files are counted together, in full waves.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     return (
-        texts.mapInArrow(partial(passes.count, bitmap), "lang string, words int, phrase binary, count bigint")
+        texts.coalesce(cores * (1 + text_bytes // (cores * _TEXT_BYTES_PER_COUNTING_TASK)))
+        .mapInArrow(partial(passes.count, bitmap), "lang string, words int, phrase binary, count bigint")
         .groupBy("lang", F.col("phrase").cast("string"), "words")
         .agg(F.sum("count").alias("count"))
         .where((F.col("count") >= min_count) | (F.col("words") == 0))

@@ -65,8 +65,8 @@ def test_every_frequent_key_survives_any_order_of_merging():
 
 @pytest.mark.parametrize(("window_bytes", "bitmap_bytes"), [(1 << 20, 1 << 20), (700, 8)])
 def test_counts_are_exact_whatever_the_windows_and_the_bitmap(spark, rows, monkeypatch, window_bytes, bitmap_bytes):
-    monkeypatch.setattr(mining, "_WINDOW_BYTES", window_bytes)
-    monkeypatch.setattr(mining, "_COUNTERS_PER_MERGE", window_bytes)
+    for limit in ("_WINDOW_BYTES", "_COUNTERS_PER_MERGE", "_TALLY_BYTES"):
+        monkeypatch.setattr(mining, limit, window_bytes)
     found = frequent_phrases(documents(spark, rows, "phrase", "count"), min_count=7, max_bitmap_bytes=bitmap_bytes)
     assert_rows(found, [(lang, " ".join(words), len(words), n) for (lang, words), n in plain_counts(rows, 7).items()])
 
