@@ -7,6 +7,7 @@ their ordered thresholds. Features count once per text, so a long harmless text
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlens.llm.frames import with_fields
-from scanlens.llm.hashing import SortedHashes
+from scanlens.llm.hashing import SortedHashes, ranges
 from scanlens.llm.tokens import text_chunks, word_windows
 from scanlens.storage import write_scratch_table
 
@@ -28,6 +29,7 @@ MAX_SEVERITY = 0.5
 _CHUNKS_PER_TALLY = 32
 # A feature's hash leaves its lowest bits free for the number of a text within its chunk.
 _TEXT_BITS = np.uint64((1 << 20) - 1)
+_EXAMPLES_PER_BLOCK = 1000
 _SWEEPS = 100
 _SETTLED = 1e-3
 
@@ -108,16 +110,29 @@ class _OrdinalFit:
     Each step is a Newton step within a trust region, as in Genkin, Lewis and Madigan (2007).
     """
 
-    def __init__(self, rows: np.ndarray, features: np.ndarray, n_features: int, levels: np.ndarray, penalty: float):
-        self._rows, self._features, self._levels, self._penalty = rows, features, levels, penalty
-        by_feature = np.argsort(features, kind="stable")
-        self._rows_with = np.split(rows[by_feature], np.searchsorted(features[by_feature], np.arange(1, n_features)))
+    def __init__(self, blocks: list[pa.ListArray], n_features: int, levels: np.ndarray, penalty: float):
+        """``blocks`` list the feature numbers of one example after another."""
+        self._blocks, self._levels, self._penalty = blocks, levels, penalty
+        counts = sum(np.bincount(features, minlength=n_features) for _, features in self._entries())
+        by_feature, filled = np.empty(counts.sum(), np.int32), np.cumsum(counts) - counts
+        for rows, features in self._entries():
+            added = np.bincount(features, minlength=n_features)
+            by_feature[ranges(filled, added)[1]] = rows[np.argsort(features, kind="stable")]
+            filled += added
+        self._rows_with = np.split(by_feature, filled[:-1])
         self._scores = np.zeros(len(levels))
         self.weights = np.zeros(n_features)
         below = np.cumsum(np.bincount(levels))[:-1]
         # Level k lies between cuts k and k + 1.
         self.cuts = np.array([-np.inf, *np.log(below / (len(levels) - below)), np.inf])
 
+    def _entries(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Block by block, the example and the feature of every entry."""
+        done = 0
+        for block in self._blocks:
+            yield done + np.repeat(np.arange(len(block)), block.value_lengths()), block.flatten().to_numpy()
+            done += len(block)
+
     def _tails(self, rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities of a higher and of a lower level than the rows have."""
         scores, levels = self._scores[rows], self._levels[rows]
@@ -148,21 +163,35 @@ class _OrdinalFit:
 
     def sweep(self) -> float:
         """Update every weight that can move, steepest first, and every cut; return the largest step."""
-        higher, lower = self._tails(slice(None))
-        slopes = np.abs(np.bincount(self._features, (higher - lower)[self._rows], len(self.weights)))
+        errors = np.subtract(*self._tails(slice(None)))
+        slopes = abs(sum(np.bincount(features, errors[rows], len(self.weights)) for rows, features in self._entries()))
         movable = np.flatnonzero((self.weights != 0) | (slopes > self._penalty))
         steps = [self._move_weight(feature) for feature in movable[np.argsort(-slopes[movable], kind="stable")]]
         return max([0, *steps, *map(self._move_cut, range(1, len(self.cuts) - 1))])
 
 
+def _fit(n_features: int, penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the model of a sample's ``grade`` and ``features``."""
+    sample = pa.Table.from_batches(list(batches))
+    grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
+    blocks = [block["features"] for block in sample.to_batches(_EXAMPLES_PER_BLOCK)]
+    fit = _OrdinalFit(blocks, n_features, levels, penalty)
+    for _ in range(_SWEEPS):
+        if fit.sweep() < _SETTLED:
+            break
+    used = np.flatnonzero(fit.weights)
+    model = {"used": used, "weights": fit.weights[used], "thresholds": fit.cuts[1:-1], "grades": grades}
+    yield pa.record_batch({name: pa.array([values]) for name, values in model.items()})
+
+
 def train_severity_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, penalty: float = 0.25
 ) -> SeverityModel:
     """Fit the model to the documents that ``labels`` (``doc_id``, whole-number ``grade``) names.
 
     It learns from at most ``max_examples`` labels, chosen by a hash of their id. Spark screens all features
-    of those whole texts and keeps every one that tells something; only their numbers reach the
-    fit. ``penalty`` is the positive cost of one unit of weight, and makes most weights zero.
+    of those whole texts and keeps every one that tells something. One task fits the model to their numbers.
+    ``penalty`` is the positive cost of one unit of weight, and makes most weights zero.
 
     Labels with a null id or grade, or without a document, are ignored; of several for one id the highest
     counts. With a single grade the model always predicts it, and with none it predicts 0.
@@ -188,16 +217,11 @@ def train_severity_model(
 
     # One row per label keeps the sample within its bound even if documents repeat.
     encoded = examples.select("doc_id", "grade", encode("text").alias("features"))
-    table = encoded.groupBy("doc_id", "grade").agg(F.max("features").alias("features")).toArrow().sort_by("doc_id")
-    features = table["features"].combine_chunks()
-    grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
-    rows = features.value_parent_indices().to_numpy()
-    fit = _OrdinalFit(rows, features.flatten().to_numpy(), len(hashes), levels, penalty)
-    for _ in range(_SWEEPS):
-        if fit.sweep() < _SETTLED:
-            break
-    used = np.flatnonzero(fit.weights)
-    return SeverityModel(SortedHashes(hashes[used], np.arange(len(used))), fit.weights[used], fit.cuts[1:-1], grades)
+    table = write_scratch_table(encoded.groupBy("doc_id", "grade").agg(F.max("features").alias("features")))
+    schema = "used array<bigint>, weights array<double>, thresholds array<double>, grades array<int>"
+    fitted = table.coalesce(1).sortWithinPartitions("doc_id").mapInArrow(partial(_fit, len(hashes), penalty), schema)
+    used, *parameters = (column[0].values.to_numpy() for column in fitted.toArrow().columns)
+    return SeverityModel(SortedHashes(hashes[used], np.arange(len(used))), *parameters)
 
 
 def _prediction(model: SeverityModel) -> Column:
