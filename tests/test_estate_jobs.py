@@ -61,8 +61,8 @@ def test_the_review_names_every_loose_page_under_its_title(workspace_of, tmp_pat
         {"page_sources": str(tmp_path / "pages")},
         hosts=[{"id": n, "address": "10.0.0.1", "os_name": label} for n, label in ((2, "Second"), (1, "First"))],
         web_results=[
-            {"id": n, "url": "HTTP://10.0.0.1/", **dict(zip(["capture_round", "captured_at", "response_code"], capture))}
-            for n, capture in enumerate(captures)
+            {"id": n, "url": "HTTP://10.0.0.1/", "capture_round": turn, "captured_at": time, "response_code": status}
+            for n, (turn, time, status) in enumerate(captures)
         ],
     )
     assert text_in(reports.write_front_end_review(workspace).folder("report")).splitlines() == [

@@ -95,7 +95,8 @@ def test_a_minified_page_labels_its_host_in_a_refresh(workspace_of):
         page_sources=[{"file_name": "10.0.0.1", "body": "<p>" + "abcd" * 270_000 + "</p>"}],
         rule_files=[messy.RULE_FILES[0], {"file_name": "page_rules.csv", "kind": "page", "body": rules}],
     )
-    assert_rows(refresh.refresh_inventory(workspace).table("hosts").select("os_name", "os_flavor"), [("Panel", "pairs")])
+    hosts = refresh.refresh_inventory(workspace).table("hosts")
+    assert_rows(hosts.select("os_name", "os_flavor"), [("Panel", "pairs")])
 
 
 @pytest.mark.parametrize(

@@ -61,7 +61,8 @@ def test_twelve_thousand_rules_need_one_scan_and_are_not_in_the_plan(
     spark, folder, frame, capsys, layout, header, line, table
 ):
     body = header + "".join(map(line.format, range(12_000)))
-    rules = load_rules(frame("rule_files", [{"file_name": layout.active_file, "kind": layout.kind, "body": body}]), layout)
+    file = {"file_name": layout.active_file, "kind": layout.kind, "body": body}
+    rules = load_rules(frame("rule_files", [file]), layout)
     assert isinstance(rules, RuleTable) and len(rules) == 12_000
     match = classify.banner_matches if table == "services" else classify.page_matches
     matches = match(Estate(spark, folder).table(table), rules)
@@ -104,7 +105,8 @@ def test_a_rule_table_is_checked_like_a_file(spark):
 
 def test_vetting_counts_each_matching_host_once(spark, folder, tables):
     estate, labels = Estate(spark, folder), ["Linux", "Zebra Printer", "Unknown"]
-    banner = [BannerRule(n, label, info_pattern="Acme%") for n, label in enumerate(labels)] + [BannerRule(9, "X", port=7)]
+    banner = [BannerRule(n, label, info_pattern="Acme%") for n, label in enumerate(labels)]
+    banner.append(BannerRule(9, "X", port=7))
     page = [PageRule(n, label, "label.print", only_unknown=True) for n, label in enumerate(labels)]
     offering = {service["host_id"] for service in tables["services"] if plain.like(service["info"], "Acme%")}
     showing = [it["file_name"] for it in tables["page_sources"] if plain.grep(it["body"], "label.print")]

@@ -142,7 +142,7 @@ def test_pages_are_read_whole_from_a_folder(spark, tmp_path):
 
 
 def test_pages_in_subfolders_keep_their_own_key_and_take_no_address_from_a_folder(spark, tmp_path):
-    bodies = {"a/10.0.0.1.html": "x", "9.9.9.9/deep/10.0.0.1.html": "", "_b:c/[1]10.0.0.2*.gz": "yz", "a/.10.0.0.3": "x"}
+    bodies = {"a/10.0.0.1.html": "x", "9.9.9.9/b/10.0.0.1.html": "", "_b:c/[1]10.0.0.2*.gz": "yz", "a/.10.0.0.3": "x"}
     for name, body in bodies.items():
         drop_file(tmp_path / "pages", name, body)
     pages = Estate(spark, locations={"page_sources": str(tmp_path / "pages")}).page_sources
