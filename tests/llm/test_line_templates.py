@@ -93,7 +93,7 @@ def plain_dropped_lines(texts: list[str], tree: TemplateTree, keep_first: bool)
     parsed = {text: {n: tokens(line) for n, line in enumerate(text.split("\n")) if line} for text in texts}
     dropped = {text: [] for text in texts}
     for text, lines in parsed.items():
-        holders = {n: [it for it in parsed if any(alike(lines[n], line) for line in parsed[it].values())] for n in lines}
+        holders = {n: [it for it in parsed if any(alike(lines[n], one) for one in parsed[it].values())] for n in lines}
         for is_shared, stretch in groupby(lines, lambda n: len(holders[n]) >= tree.min_documents):
             stretch = list(stretch) if is_shared else []
             for n in stretch:

@@ -16,7 +16,8 @@ from tests.support import assert_rows, records
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 
 # Made-up scraps whose tokens depend on their neighbours.
-SCRAPS = [*"aeist'İΣ1.😀 \n\t\x0b\x1c\xa0\u0301\u0323\u1100\u1161\u11a8", "  ", "'ll", "the", "计测", "<|endoftext|>", "<s>"]
+SCRAPS = [*"aeist'İΣ1.😀 \n\t\x0b\x1c\xa0\u0301\u0323\u1100\u1161\u11a8"]
+SCRAPS += ["  ", "'ll", "the", "计测", "<|endoftext|>", "<s>"]
 
 
 def path_of(name: str) -> Path:
