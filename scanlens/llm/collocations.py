@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from scanlens.llm.hashing import scramble
-from scanlens.llm.tokens import run_hashes
+from scanlens.llm.tokens import run_hashes, slices
 from scanlens.operators.joins import hot_keys, join_summary, salted_join
 from scanlens.operators.numbering import with_position
 from scanlens.storage import write_scratch_table
@@ -39,7 +39,7 @@ _FOLDING = bytes.maketrans(
 )
 _REST_OF_WORD = re.compile(rb"[^ \n]*+")
 
-_WINDOW_BYTES = 2 << 20
+_WINDOW_BYTES = 1 << 20
 _TALLY_BYTES = 16 << 20
 _TEXT_BYTES_PER_PARTITION = 8 << 20
 _TEXT_BYTES_PER_COUNTING_TASK = 256 << 20
@@ -114,12 +114,15 @@ def _windows(batches: Iterator[pa.RecordBatch], max_words: int, window_bytes: in
     following = re.compile(rb"(?: ++[^ \n]++){0,%d}" % (max_words - 1))
     for batch in batches:
         for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            stream, start = b"\n".join(texts.to_pylist()).translate(_FOLDING), 0
-            while start < len(stream):
-                stop = _REST_OF_WORD.match(stream, min(start + window_bytes, len(stream))).end()
-                yield _TextWindow(lang.as_py(), stream[start : following.match(stream, stop).end()], stop - start)
-                start = stop
+            for texts in slices(batch["text"].filter(pc.equal(batch["lang"], lang)), window_bytes):
+                stream, start = b"\n".join(texts.to_pylist()).translate(_FOLDING), 0
+                while start < len(stream):
+                    # Only a long text makes a stream much longer than a window.
+                    is_last = len(stream) - start < 3 * window_bytes // 2
+                    stop = len(stream) if is_last else _REST_OF_WORD.match(stream, start + window_bytes).end()
+                    yield _TextWindow(lang.as_py(), stream[start : following.match(stream, stop).end()], stop - start)
+                    start = stop
+            pa.default_memory_pool().release_unused()
 
 
 class _Passes(NamedTuple):
@@ -164,14 +167,16 @@ class _Passes(NamedTuple):
             phrases = pa.Table.from_batches(parts).group_by(["lang", "words", "phrase"], use_threads=False)
             return phrases.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).to_batches()
 
-        waiting = []
+        waiting, tally_bytes, added_bytes = [], 0, 0
         for counted in self._count_windows(bitmap, batches):
             waiting.append(counted)
-            if sum(part.nbytes for part in waiting) > 2 * _TALLY_BYTES:
+            added_bytes += counted.nbytes
+            if added_bytes > tally_bytes:
                 waiting = summed(waiting)
-                if sum(part.nbytes for part in waiting) > _TALLY_BYTES:
-                    yield from waiting
-                    waiting = []
+                tally_bytes, added_bytes = sum(part.nbytes for part in waiting), 0
+            if tally_bytes > _TALLY_BYTES:
+                yield from waiting
+                waiting, tally_bytes = [], 0
         yield from waiting and summed(waiting)
 
     def _count_windows(self, bitmap: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
