@@ -3,17 +3,22 @@
 A signature is a very common word, the anchor, with the next few content words. Running prose is full of
 anchors, while menus and advertisements have few, so the set of signatures describes a page's real content.
 Sets are compared by their Jaccard similarity, which their lengths bound from above.
+
+Texts are read once and never shuffled. The matcher's tables grow with the corpus, so they are joined by merging.
 """
 
+from functools import partial
 from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlens.functions.arrays import let
+from scanlens.llm.frames import document_key
+from scanlens.llm.neighbours import with_next
 from scanlens.operators.components import connected_components
-from scanlens.operators.joins import HotKeys, hot_keys, salted_join
-from scanlens.storage import write_scratch_table
+from scanlens.operators.joins import HotKeys, hot_keys, salted_join, unused_name
+from scanlens.storage import keep_only_result, write_scratch_table
 
 # Articles and forms of "to be" in English, German, French and Spanish.
 ANCHORS = tuple(
@@ -121,16 +126,18 @@ def _reduced(sets: DataFrame, threshold: float) -> DataFrame:
     """Each set's ``size`` and, rarest first, the signatures it has ``shared`` with others, if these allow a match.
 
     The two make up its profile, named ``node``, and decide its similarity to every other set. Near copies that
-    differ only in signatures of their own therefore have one profile and are searched for once.
+    differ only in signatures of their own therefore have one profile and are searched for once. The more common its
+    signatures are, the earlier a profile's name sorts, so the first of a crowd of near copies lies in its middle.
     """
     entries = sets.selectExpr("set_id", "size(signatures) AS size", "explode(signatures) AS signature")
     counts = write_scratch_table(entries.groupBy("signature").count().where("count > 1"))
-    return write_scratch_table(
+    shared = F.expr("sort_array(collect_list(struct(count, signature))).signature AS shared")
+    return (
         salted_join(entries, counts.hint("merge"), "signature", hot_keys(counts))
         .groupBy("set_id", "size")
-        .agg(F.expr("sort_array(collect_list(struct(count, signature))).signature AS shared"))
+        .agg(shared, F.expr("unhex(hex(~bigint(16 * sum(count) / sqrt(size)))) AS rarity"))
         .where(F.size("shared") >= F.col("size") * (threshold - _SLACK))
-        .withColumn("node", _digest("size", fingerprint("shared")))
+        .select("set_id", "size", "shared", F.concat("rarity", _digest("size", fingerprint("shared"))).alias("node"))
     )
 
 
@@ -172,49 +179,114 @@ def _promising(pairs: DataFrame, threshold: float) -> DataFrame:
     return bounded.where(F.col("bound") >= threshold)
 
 
+def _with_typical(index: DataFrame, threshold: float) -> tuple[DataFrame, HotKeys]:
+    """The entries that may have a partner, each with its bucket's most typical as ``other``, and the crowded buckets.
+
+    An entry's ``rest`` limits the size of its partners. The smaller of two partners could also match its own size,
+    so an entry is of no use if all such entries of its bucket are too large for it.
+    """
+    largest_partner = F.col("rest") * (1 + 1 / threshold + _SLACK) - F.col("size")
+    buckets = index.groupBy("bucket").agg(
+        F.count("*").alias("entries"),
+        F.min(F.when(largest_partner >= F.col("size"), F.col("size"))).alias("smallest"),
+        F.min_by(F.struct(*index.drop("bucket").columns), "node").alias("other"),
+    )
+    buckets = write_scratch_table(buckets.where("entries > 1 AND smallest IS NOT NULL"))
+    crowded = hot_keys(buckets.select("bucket", "entries"))
+    joined = salted_join(index, buckets.drop("entries").hint("merge"), "bucket", crowded)
+    useful = joined.where(largest_partner >= F.col("smallest")).where("node <> other.node")
+    return write_scratch_table(useful.drop("smallest")), crowded
+
+
+def _candidates(pairs: DataFrame) -> DataFrame:
+    return write_scratch_table(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+
 def _verified(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
     """The pairs of profiles (``a``, ``b``) whose sets are similar. A profile with itself stands for two of its sets."""
-    pairs = candidates = write_scratch_table(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    for end in ("a", "b"):
+    hubs = hot_keys(pairs.selectExpr("explode(array(a, b)) AS node").groupBy("node").count())
+    for end, other_end in ("ba", "ab"):
         sides = profiles.selectExpr(f"node AS {end}", f"size AS size_{end}", f"shared AS shared_{end}")
-        pairs = salted_join(pairs, sides.hint("merge"), end, hot_keys(candidates.groupBy(end).count()))
+        pairs = salted_join(pairs, sides.hint("merge"), end, hubs, spread_by=other_end)
     similarity = let(F.size(F.array_intersect("shared_a", "shared_b")), lambda n: n / (F.expr("size_a + size_b") - n))
     return write_scratch_table(pairs.where(similarity >= threshold).select("a", "b"))
 
 
-def _unconnected(index: DataFrame, crowded: HotKeys, links: DataFrame, threshold: float) -> DataFrame:
-    """The promising pairs that ``links`` do not connect yet. One of each is outside its bucket's largest component."""
-    members = index.join(connected_components(links), "node", "left")
+def _in_divided_buckets(index: DataFrame, crowded: HotKeys, components: DataFrame) -> DataFrame:
+    """The entries of buckets that hold several components, with their own ``component`` and the ``largest`` there."""
+    members = index.drop("other", "component", "largest").join(components.hint("merge"), "node", "left")
     members = write_scratch_table(members.withColumn("component", F.coalesce("component", "node")))
-    sizes = members.groupBy("bucket", "component").count()
-    largest = sizes.groupBy("bucket").agg(F.expr("max_by(component, struct(count, component)) AS largest"))
-    outsiders = salted_join(members, largest, "bucket", crowded).where("component <> largest")
-    others = write_scratch_table(outsiders.select("bucket", F.struct(*members.drop("bucket").columns).alias("other")))
-    # Entries are small but each meets many others, so their bytes are no guide to the number of tasks.
-    dealt = members.repartition(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
-    return _promising(salted_join(dealt, others, "bucket", crowded).where("component <> other.component"), threshold)
+    largest = F.expr("max_by(component, struct(count, component)) AS largest")
+    buckets = members.groupBy("bucket", "component").count().groupBy("bucket").agg(largest, F.count("*").alias("parts"))
+    divided = buckets.where("parts > 1").drop("parts")
+    return write_scratch_table(salted_join(members, divided.hint("merge"), "bucket", crowded))
 
 
-def _links(profiles: DataFrame, threshold: float) -> DataFrame:
-    """Edges that connect the profiles as all similar pairs of their sets would.
+def _unconnected(members: DataFrame, crowded: HotKeys, threshold: float) -> DataFrame:
+    """The promising pairs from different components. ``b`` is outside its bucket's largest."""
+    other = F.struct(*members.drop("bucket", "largest").columns).alias("other")
+    outsiders = members.where("component <> largest").select("bucket", other)
+    pairs = salted_join(members, outsiders.hint("merge"), "bucket", crowded)
+    return _promising(pairs.where("component <> other.component"), threshold)
+
+
+def _components(profiles: DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``component`` of the profiles whose sets have a similar one, as all similar pairs would give them.
 
     A crowd of near copies is connected with one comparison per entry: first with the most typical profile of its
     bucket, then with its most promising partner. Only promising pairs that are still apart are all compared.
     """
-    index = write_scratch_table(_index(profiles, threshold))
-    typical = F.max_by(F.struct(*index.drop("bucket").columns), F.expr("struct(n_shared / size, node)"))
-    buckets = index.groupBy("bucket").agg(F.count("*").alias("entries"), typical.alias("other"))
-    buckets = write_scratch_table(buckets.where("entries > 1"))
-    crowded = hot_keys(buckets.select("bucket", "entries"))
-    index = write_scratch_table(salted_join(index, buckets.drop("entries"), "bucket", crowded))
-
+    index, crowded = _with_typical(write_scratch_table(_index(profiles, threshold)), threshold)
     with_itself = profiles.where("sets > 1").selectExpr("node AS a", "node AS b")
-    index = index.where("node <> other.node")
-    links = _verified(_promising(index, threshold).drop("bound").union(with_itself), profiles, threshold)
-    index = index.drop("other")
-    best = _unconnected(index, crowded, links, threshold).groupBy("b").agg(F.expr("max_by(a, struct(bound, a)) AS a"))
-    links = links.union(_verified(best, profiles, threshold))
-    return links.union(_verified(_unconnected(index, crowded, links, threshold), profiles, threshold))
+    links = _verified(_candidates(_promising(index, threshold).drop("bound").union(with_itself)), profiles, threshold)
+    components = keep_only_result(partial(connected_components, links))
+    for best_only in (True, False):
+        index = _in_divided_buckets(index, crowded, components)
+        pairs = _unconnected(index, crowded, threshold)
+        pairs = _candidates(pairs.groupBy("b").agg(F.expr("max_by(a, struct(bound, a)) AS a")) if best_only else pairs)
+        if pairs.isEmpty():
+            break
+        found = _verified(pairs, profiles, threshold)
+        if not found.isEmpty():
+            links = links.union(found)
+            components = keep_only_result(partial(connected_components, links))
+    return components
+
+
+def _set_groups(signed: DataFrame, threshold: float) -> DataFrame:
+    """``set_id``, its number of ``copies`` and its ``group_id``, for the sets in groups of more than one row."""
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    sets = write_scratch_table(
+        signed.groupBy("set_id", "signatures").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    )
+    reduced = keep_only_result(lambda: _reduced(sets, threshold))
+    profiles = write_scratch_table(reduced.groupBy("node", "size", "shared").agg(F.count("*").alias("sets")))
+    components, common = _components(profiles, threshold), hot_keys(profiles.select("node", "sets"))
+    linked = salted_join(reduced.select("set_id", "node"), components.hint("merge"), "node", common)
+    members = write_scratch_table(
+        sets.join(linked.hint("merge"), "set_id", "left")
+        .where("copies > 1 OR component IS NOT NULL")
+        .selectExpr("set_id", "first", "copies", "nvl(component, set_id) AS component")
+    )
+    groups = members.groupBy("component").agg(F.min("first").alias("group_id"), F.count("*").alias("sets"))
+    named = salted_join(members, groups.hint("merge"), "component", hot_keys(groups.select("component", "sets")))
+    return named.select("set_id", "copies", "group_id")
+
+
+def _saved_with_set_ids(signed: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a digest of their ``signatures``, and the name of its column."""
+    set_id = unused_name(signed, "_set_id")
+    return write_scratch_table(signed.withColumn(set_id, _digest(fingerprint("signatures")))), set_id
+
+
+def _with_group_ids(rows: DataFrame, signed: DataFrame, set_id: str, threshold: float) -> DataFrame:
+    """Match the sets of ``signed``, and add their ``group_id`` to ``rows`` that derive from it."""
+    sets, group = signed.select("doc_id", "signatures", F.col(set_id).alias("set_id")), unused_name(rows, "_group")
+    groups = keep_only_result(lambda: _set_groups(sets, threshold))
+    names, copied = groups.drop("copies").toDF(set_id, group), hot_keys(groups.drop("group_id"))
+    named = salted_join(rows, names.hint("merge"), set_id, copied, "left", spread_by="doc_id")
+    return named.withColumn("group_id", F.coalesce(group, "doc_id")).drop(set_id, group)
 
 
 def matching_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -224,20 +296,27 @@ def matching_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     loses no such pair. Null and empty texts form one group, a repeated row is returned each time, and a null
     id names a group only if it has no other. Other columns are ignored; an empty table gives an empty result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
-    signed = docs.select("doc_id", spot_signatures("text").alias("signatures"))
-    signed = write_scratch_table(signed.withColumn("set_id", _digest(fingerprint("signatures"))))
-    sets = write_scratch_table(
-        signed.groupBy("set_id", "signatures").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    )
-    reduced = _reduced(sets, threshold)
-    profiles = write_scratch_table(reduced.groupBy("node", "size", "shared").agg(F.count("*").alias("sets")))
-    components, common = connected_components(_links(profiles, threshold)), hot_keys(profiles.select("node", "sets"))
-    linked = salted_join(reduced.select("set_id", "node"), components, "node", common)
-    members = sets.join(linked, "set_id", "left").selectExpr("set_id", "first", "nvl(component, set_id) AS component")
-    members = write_scratch_table(members)
-    groups = members.groupBy("component").agg(F.min("first").alias("group_id"), F.count("*").alias("sets"))
-    named = salted_join(members, groups, "component", hot_keys(groups.select("component", "sets")))
-    copied = hot_keys(sets.select("set_id", "copies"))
-    return salted_join(signed.drop("signatures"), named, "set_id", copied).select("doc_id", "group_id")
+    signed, set_id = _saved_with_set_ids(docs.select("doc_id", spot_signatures("text").alias("signatures")))
+    return _with_group_ids(signed, signed, set_id, threshold).select("doc_id", "group_id")
+
+
+def fingerprint_documents(docs: DataFrame, revision: str | None = None, threshold: float = 0.8) -> DataFrame:
+    """Every row of ``docs`` with its ``signatures`` in place of its ``text``, and what they say about it.
+
+    ``group_id`` is that of ``matching_groups``. ``near_next`` is the ``likeness`` to the document ``next_id``, which
+    has the next lower id; the highest follows the lowest. ``revision`` names a column with another version of each
+    text, which gives way to ``revised_signatures`` and their likeness to the document's own, ``near_revised``.
+
+    Whole texts of any length count, and a null one is empty. Null ids rank above all others, between equal ids the
+    text's hash decides, and repeated rows follow each other. Other columns stay unless a result has their name.
+    A single document is its own next, and an empty table gives an empty result.
+    """
+    key, following = unused_name(docs, "_key"), unused_name(docs, "_following")
+    texts = {"signatures": "text", **({"revised_signatures": revision} if revision else {})}
+    signed = docs.withColumns({key: document_key(), **{name: spot_signatures(text) for name, text in texts.items()}})
+    signed, set_id = _saved_with_set_ids(signed.drop(*(text for text in texts.values() if text not in texts)))
+    compared = with_next(signed, F.col(key), {"next_id": "doc_id", following: "signatures"})
+    compared = compared.withColumn("near_next", likeness("signatures", following)).drop(key, following)
+    if revision:
+        compared = compared.withColumn("near_revised", likeness("signatures", "revised_signatures"))
+    return _with_group_ids(compared, signed, set_id, threshold)

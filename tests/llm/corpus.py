@@ -6,6 +6,7 @@ from collections.abc import Iterable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 SCHEMA = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
 
@@ -52,6 +53,18 @@ def has_extras(rows: list[dict]) -> bool:
     return all(row[name] == "mine" for row in rows for name in WORKING_NAMES)
 
 
+def in_a_ring(rows: list[tuple]) -> list[tuple[tuple, tuple]]:
+    """Each (id, text) with the next by descending document key. Spark's hash of a null is its seed."""
+
+    def key(row: tuple) -> tuple:
+        doc_id, text = row
+        text_hash = 42 if text is None else int.from_bytes(xxh64_digest(text.encode(), 42), signed=True)
+        return doc_id is None, doc_id, text_hash
+
+    ordered = sorted(rows, key=key, reverse=True)
+    return list(zip(ordered, ordered[1:] + ordered[:1]))
+
+
 def components(nodes: list, linked) -> list[int]:
     """For each node, the first place that it reaches when every pair is tested."""
     first = list(range(len(nodes)))

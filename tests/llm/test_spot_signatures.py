@@ -11,13 +11,14 @@ from scanlens.llm.spot_signatures import (
     ANCHORS,
     FUNCTION_WORDS,
     fingerprint,
+    fingerprint_documents,
     length_partition,
     likeness,
     matching_groups,
     spot_signatures,
 )
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, components, documents, edited, prose
-from tests.support import assert_rows
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, components, documents, edited, has_extras, in_a_ring, prose
+from tests.support import assert_rows, records
 
 
 def plain_signatures(text: str | None) -> set:
@@ -100,5 +101,34 @@ def test_crowds_in_one_bucket_are_grouped_exactly_with_few_comparisons(spark, mo
     assert firsts[300:402] == [300] * 51 + list(range(351, 402)) and sum(compared) < 10 * len(sets)
 
 
+def test_a_crowd_just_too_far_apart_leaves_no_entry_to_compare(spark):
+    """Each set has 17 of 30 common signatures and 3 of its own, so no two reach 0.8."""
+    rng = random.Random(4)
+    rows = [(str(n).encode(), 20, sorted(rng.sample(range(30), 17))) for n in range(500)]
+    index = matching._index(spark.createDataFrame(rows, "node binary, size int, shared array<bigint>"), 0.8)
+    assert index.count() == 4 * len(rows) and matching._with_typical(index, 0.8)[0].isEmpty()
+
+
+def test_documents_are_compared_with_their_revision_their_next_and_all_others(spark, capsys):
+    rows = [(n * n - 99, edited(prose(n // 4, 150), n % 4 * 2, n)) for n in range(40)]
+    rows += [(7, prose(50)), (7, prose(51)), (7, None), *ODD_ROWS, (None, prose(0, 150))]
+    pairs = in_a_ring(rows)[::-1]
+    sets = [plain_signatures(text) for (_, text), _ in pairs]
+    firsts = components(sets, lambda *both: jaccard(*both) >= 0.8)
+    assert 15 < len(set(firsts)) < 45
+    expected = [
+        (doc_id, next_id, pairs[first][0][0], *(jaccard(own, plain_signatures(it)) for it in (other, (text or "")[9:])))
+        for ((doc_id, text), (next_id, other)), own, first in zip(pairs, sets, firsts)
+    ]
+    docs = documents(spark, rows, "Signatures", "group_id", "set_id", "_set_id", "_group", "_following", "near_next")
+    result = fingerprint_documents(docs.withColumn("draft", F.expr("substring(text, 10)")), revision="draft")
+    found = result.toArrow()
+    assert_rows(found.select(["doc_id", "next_id", "group_id", "near_next", "near_revised"]), expected)
+    assert has_extras(records(found)) and not {"text", "draft"} & set(found.column_names)
+    result.explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 def test_empty_table(spark):
     assert matching_groups(documents(spark, [])).collect() == []
+    assert fingerprint_documents(documents(spark, [])).collect() == []
