@@ -1,19 +1,29 @@
-"""Patterns as tables of moves, which Spark folds over a line with one lookup per character and no recursion."""
+"""Patterns as automata, which Spark folds over a line without recursion and without ever going back.
+
+A deterministic automaton needs one lookup per character, but may have exponentially many states. A position automaton
+(Glushkov, 1961) grows only with the pattern: it has a bit for each character of it, and moves a word of bits at a time.
+"""
 
 from bisect import bisect_right
+from collections.abc import Iterable, Iterator
+from itertools import batched, product
 from typing import NamedTuple
 
 from scanlens.functions.basic_regex import WORD, Anchor, Characters, Group, Node, parts
 
 _MAX_MOVES = 50_000
-_MAX_POSITIONS = 5_000
+_MAX_POSITIONS = 16_000
+_MAX_WORD_MOVES = 1000
 _MAX_VISITS = 1_000_000
 _CHARACTERS_AT_ONCE = 4096
 _ASCII = 128
 _FOUND = -1
+# The bits of a word, without its sign. The first two of all stay set: a match may start anywhere, and one is enough.
+_BITS = 63
+_START_BIT, _MATCH_BIT = range(2)
 
 # What can lie on either side of a place in a line.
-_EDGE, _IN_WORD, _OTHER = range(3)
+_SIDES = _EDGE, _IN_WORD, _OTHER = range(3)
 _ANCHORS = {
     "^": lambda before, after: before == _EDGE,
     "$": lambda before, after: after == _EDGE,
@@ -40,12 +50,36 @@ class Automaton(NamedTuple):
     moves: list[int]
 
 
+class PositionAutomaton(NamedTuple):
+    """A state has a bit set for each character of the pattern at which a partial match ends.
+
+    ``starts`` and ``columns`` are as in ``Automaton``. For each column, ``sides`` tells what its characters are to an
+    anchor, and ``passes`` which bits they may set. ``contexts`` picks the ``moves`` by the sides of two neighbouring
+    characters. A move takes some ``bits`` of a ``word``, and shifts them or, if any is set, sets those of its ``jump``.
+    """
+
+    starts: list[int]
+    columns: list[int]
+    sides: list[int]
+    passes: list[list[int]]
+    contexts: list[int]
+    moves: list[list[list[dict]]]
+
+
 class _Positions:
-    """The places within a pattern and the steps between them (Thompson, 1968). Position 0 is its end."""
+    """The places within a pattern and the steps between them (Thompson, 1968). Position 0 is its end.
+
+    If each optional copy of a repeat can be skipped by itself, an earlier one covers all later ones and deterministic
+    states stay few. With ``skip_to_end``, skipping one skips the rest, so that each position has few successors.
+    """
 
-    def __init__(self, pattern: Group):
+    def __init__(self, pattern: Group, skip_to_end: bool = False):
         self._steps: list[list[tuple[Characters | Anchor | None, int]]] = [[]]
-        self._start, self._visits = self._before(pattern, 0), 0
+        self._skip_to_end, self._visits = skip_to_end, 0
+        self._start = self._before(pattern, 0)
+        numbered = [(position, step) for position, steps in enumerate(self._steps) for step in steps]
+        # The step of each position that reads a character, in the order of the pattern.
+        self.readers = {position: step for position, step in reversed(numbered) if isinstance(step[0], Characters)}
 
     def _add(self, *steps: tuple) -> int:
         if len(self._steps) >= _MAX_POSITIONS:
@@ -64,67 +98,164 @@ class _Positions:
             return self._add((node, position))
         if isinstance(node, Group):
             return self._add(*((None, self._before_all(branch, position)) for branch in node.branches))
-        position = self._add((None, position))
+        position = end = self._add((None, position))
         if node.most is None:
             self._steps[position].append((None, self._before(node.item, position)))
-        # Each optional copy can be skipped by itself, so an earlier one covers all later ones and states stay few.
         for _ in range((node.most or node.least) - node.least):
-            position = self._add((None, position), (None, self._before(node.item, position)))
+            skipped = end if self._skip_to_end else position
+            position = self._add((None, skipped), (None, self._before(node.item, position)))
         return self._before_all((node.item,) * node.least, position)
 
-    def next_steps(self, reached: frozenset[int], before: int, after: int) -> dict[Characters, list[int]] | None:
-        """Where each kind of character leads from here or from a fresh start; None if the pattern has matched."""
-        seen, waiting, steps = set(), [self._start, *reached], {}
+    def _closure(self, waiting: list[int], before: int, after: int) -> set[int]:
+        """The positions that can be reached from some without reading a character."""
+        seen = set()
         while waiting:
             if (position := waiting.pop()) not in seen:
                 seen.add(position)
                 for test, target in self._steps[position]:
-                    if isinstance(test, Characters):
-                        steps.setdefault(test, []).append(target)
-                    elif test is None or _ANCHORS[test.token](before, after):
+                    if test is None or (isinstance(test, Anchor) and _ANCHORS[test.token](before, after)):
                         waiting.append(target)
         self._visits += len(seen)
         if self._visits > _MAX_VISITS:
             raise TooManyStates
+        return seen
+
+    def next_steps(self, reached: frozenset[int], before: int, after: int) -> dict[Characters, list[int]] | None:
+        """Where each kind of character leads from here or from a fresh start; None if the pattern has matched."""
+        seen, steps = self._closure([self._start, *reached], before, after), {}
+        for test, target in (self.readers[position] for position in seen if position in self.readers):
+            steps.setdefault(test, []).append(target)
         return None if 0 in seen else steps
 
+    def successions(self, before: int, after: int) -> Iterator[tuple[int, int]]:
+        """The pairs of bits of which the second may follow the first. The ``readers`` have those from 2 on."""
+        bit_of = {0: _MATCH_BIT} | {position: bit for bit, position in enumerate(self.readers, start=2)}
+        leads_to = {_START_BIT: self._start} | {bit_of[position]: step[1] for position, step in self.readers.items()}
+        yield from ((_START_BIT, _START_BIT), (_MATCH_BIT, _MATCH_BIT))
+        for bit, target in leads_to.items():
+            yield from ((bit, bit_of[it]) for it in self._closure([target], before, after) if it in bit_of)
 
-def build_automaton(pattern: Group) -> Automaton:
-    """The deterministic automaton of a pattern without back-references. Raises ``TooManyStates``."""
-    positions, tests = _Positions(pattern), {WORD, *(it for it in parts(pattern) if isinstance(it, Characters))}
+
+def _alphabet(pattern: Group) -> tuple[list[int], list[int], list[tuple[int, frozenset[Characters]]]]:
+    """``starts`` and ``columns`` as in ``Automaton``, and for each column its side and the tests that it passes."""
+    tests = {WORD, *(it for it in parts(pattern) if isinstance(it, Characters))}
     borders = sorted({0, 10, 11, _ASCII, *(end for it in tests for low, high in it.ranges for end in (low, high + 1))})
     kinds = [
         (_EDGE if code == 10 else _IN_WORD if code in WORD else _OTHER, frozenset(it for it in tests if code in it))
         for code in borders
     ]
     column_of = {kind: column for column, kind in enumerate(dict.fromkeys(kinds))}
+    starts = borders[borders.index(_ASCII) :]
+    columns = [column_of[kinds[bisect_right(borders, code) - 1]] for code in (*range(_ASCII), *starts)]
+    return starts, columns, list(column_of)
+
+
+def build_automaton(pattern: Group) -> Automaton:
+    """The deterministic automaton of a pattern without back-references. Raises ``TooManyStates``."""
+    positions, (starts, columns, kinds) = _Positions(pattern), _alphabet(pattern)
     states, moves = [(frozenset(), _EDGE)], []
     offsets = {states[0]: 0, None: _FOUND}
     for reached, before in states:
-        steps = [positions.next_steps(reached, before, after) for after in (_EDGE, _IN_WORD, _OTHER)]
-        for side, passed in column_of:
+        steps = [positions.next_steps(reached, before, after) for after in _SIDES]
+        for side, passed in kinds:
             state = None
             if steps[side] is not None:
                 state = frozenset(target for test in passed for target in steps[side].get(test, ())), side
             if state not in offsets:
-                offsets[state] = len(states) * len(column_of)
+                offsets[state] = len(states) * len(kinds)
                 states.append(state)
             moves.append(offsets[state])
         if len(moves) > _MAX_MOVES:
             raise TooManyStates
-    starts = borders[borders.index(_ASCII) :]
-    columns = [column_of[kinds[bisect_right(borders, code) - 1]] for code in (*range(_ASCII), *starts)]
     return Automaton(starts, columns, moves)
 
 
-def accepts(line: str, automaton: str) -> str:
-    """SQL for whether an ``Automaton``, given as a struct, finds its pattern in a line without its line feed.
+def _mask(bits: Iterable[int]) -> int:
+    return sum(1 << bit for bit in bits)
 
-    The line is taken apart a few thousand characters at a time, and no further once the pattern is found.
+
+def _grouped(pairs: Iterable[tuple]) -> dict:
+    groups = {}
+    for key, value in pairs:
+        groups.setdefault(key, []).append(value)
+    return groups
+
+
+def _word_moves(successions: Iterable[tuple[int, int]], words: int) -> list[list[dict]]:
+    """For each word, the moves that fill it.
+
+    Bits that go equally far, as in a counted repeat, are shifted together. Of the others, those with the same
+    successors, as at the end of a gap, jump together.
     """
+    moves = [[] for _ in range(words)]
+    by_words = _grouped(tuple(zip(divmod(bit, _BITS), divmod(later, _BITS))) for bit, later in sorted(successions))
+    for (word, filled), pairs in by_words.items():
+        by_distance = _grouped((later - bit, bit) for bit, later in pairs)
+        shifted = {distance: bits for distance, bits in by_distance.items() if len(bits) > 2}
+        successors = _grouped((bit, later) for bit, later in pairs if later - bit not in shifted)
+        jumping = _grouped((_mask(later), bit) for bit, later in successors.items())
+        moves[filled] += [{"word": word, "bits": _mask(bits), "shift": shift} for shift, bits in shifted.items()]
+        moves[filled] += [{"word": word, "bits": _mask(bits), "jump": jump} for jump, bits in jumping.items()]
+    if sum(map(len, moves)) > _MAX_WORD_MOVES:
+        raise TooManyStates
+    return moves
+
+
+def build_position_automaton(pattern: Group) -> PositionAutomaton:
+    """The position automaton of a pattern without back-references. Raises ``TooManyStates``."""
+    positions, (starts, columns, kinds) = _Positions(pattern, skip_to_end=True), _alphabet(pattern)
+    tests = [None, None, *(test for test, _ in positions.readers.values())]
+    by_word = list(batched(tests, _BITS))
+    if len(kinds) * len(by_word) > _MAX_MOVES:
+        raise TooManyStates
+    passes = [
+        [_mask(bit for bit, test in enumerate(word) if test is None or test in passed) for word in by_word]
+        for _, passed in kinds
+    ]
+    anchors = {it.token for it in parts(pattern) if isinstance(it, Anchor)}
+    holding = {sides: frozenset(it for it in anchors if _ANCHORS[it](*sides)) for sides in product(_SIDES, _SIDES)}
+    examples = {held: sides for sides, held in holding.items()}
+    moves = [_word_moves(positions.successions(*sides), len(by_word)) for sides in examples.values()]
+    contexts = [list(examples).index(held) for held in holding.values()]
+    return PositionAutomaton(starts, columns, [side for side, _ in kinds], passes, contexts, moves)
+
+
+def _column(automaton: str) -> str:
+    """SQL for the column of the character ``letter``."""
     stretch = f"{_ASCII - 1} + size(filter({automaton}.starts, start -> start <= ascii(letter)))"
-    column = f"{automaton}.columns[IF(octet_length(letter) = 1, least(ascii(letter), {_ASCII}), {stretch})]"
-    move = f"(state, letter) -> IF(state < 0, state, {automaton}.moves[state + {column}])"
-    through_block = f"(reached, block) -> IF(reached < 0, reached, aggregate(split(block, ''), reached, {move}))"
+    return f"{automaton}.columns[IF(octet_length(letter) = 1, least(ascii(letter), {_ASCII}), {stretch})]"
+
+
+def _reaches_match(line: str, first: str, following: str, is_match: str) -> str:
+    """SQL that folds a line from the ``first`` state. ``following`` gives the one after ``state`` and ``letter``.
+
+    The line is taken apart a few thousand characters at a time, and no further once the pattern is found.
+    """
+    move = f"(state, letter) -> IF({is_match.format('state')}, state, {following})"
+    letters = f"aggregate(split(block, ''), reached, {move})"
     blocks = rf"regexp_extract_all({line} || '\n', '(?s).{{1,{_CHARACTERS_AT_ONCE}}}+', 0)"
-    return f"aggregate({blocks}, 0, {through_block}) < 0"
+    through_block = f"(reached, block) -> IF({is_match.format('reached')}, reached, {letters})"
+    return is_match.format(f"aggregate({blocks}, {first}, {through_block})")
+
+
+def accepts(line: str, automaton: str) -> str:
+    """SQL for whether an ``Automaton``, given as a struct, finds its pattern in a line without its line feed."""
+    return _reaches_match(line, "0", f"{automaton}.moves[state + {_column(automaton)}]", "{} < 0")
+
+
+def positions_accept(line: str, automaton: str) -> str:
+    """As ``accepts``, for a ``PositionAutomaton``."""
+    taken, side = "(state.words[move.word] & move.bits)", f"{automaton}.sides[own_column]"
+    moved = f"""CASE
+        WHEN {taken} = 0 THEN 0L
+        WHEN move.jump IS NOT NULL THEN move.jump
+        WHEN move.shift < 0 THEN shiftright({taken}, -move.shift)
+        ELSE shiftleft({taken}, move.shift)
+    END"""
+    words = f"""transform({automaton}.moves[{automaton}.contexts[{len(_SIDES)} * state.side + {side}]],
+        (filling, word_no) -> aggregate(filling, 0L, (filled, move) -> filled | {moved})
+            & {automaton}.passes[own_column][word_no])"""
+    following = f"transform(array({_column(automaton)}), own_column -> struct({side} AS side, {words} AS words))[0]"
+    at_start = f"transform({automaton}.passes[0], (unused, word_no) -> IF(word_no = 0, {1 << _START_BIT}L, 0L))"
+    first = f"struct({_EDGE} AS side, {at_start} AS words)"
+    return _reaches_match(line, first, following, f"({{}}.words[0] & {1 << _MATCH_BIT}) > 0")

@@ -2,7 +2,8 @@
 
 Pages come from the scanned hosts, and a minified one is a single line of megabytes. Spark's regular expressions are
 fast, but they recurse for every repeat of a group and may go back over a line again and again. They get a pattern
-only if their depth and their work per character have a bound. Any other pattern runs as an automaton.
+only if their depth and their work per character have a bound. Any other pattern runs as a deterministic automaton
+or, if that would be too large, as a position automaton.
 
 No automaton can follow a back-reference. Such a pattern is accepted if it needs no deep recursion and at most
 quadratic time in the length of a line. A pattern that fits nowhere is refused, so no page can stop a job.
@@ -11,12 +12,19 @@ quadratic time in the length of a line. A pattern that fits nowhere is refused,
 import re
 import unicodedata
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from functools import lru_cache
 from itertools import groupby, takewhile
 from math import inf, log2
 from typing import NamedTuple
 
-from scanlens.functions.automaton import Automaton, TooManyStates, build_automaton
+from scanlens.functions.automaton import (
+    Automaton,
+    PositionAutomaton,
+    TooManyStates,
+    build_automaton,
+    build_position_automaton,
+)
 from scanlens.functions.basic_regex import (
     ANY,
     NOT_WORD,
@@ -31,7 +39,14 @@ from scanlens.functions.basic_regex import (
 )
 
 AUTOMATON_TYPE = "struct<starts: array<int>, columns: array<int>, moves: array<int>>"
-MATCHER_TYPE = f"struct<literals: array<string>, regex: string, refers_back: boolean, automaton: {AUTOMATON_TYPE}>"
+POSITIONS_TYPE = (
+    "struct<starts: array<int>, columns: array<int>, sides: array<int>, passes: array<array<bigint>>, "
+    "contexts: array<int>, moves: array<array<array<struct<word: int, bits: bigint, shift: int, jump: bigint>>>>>"
+)
+MATCHER_TYPE = (
+    "struct<literals: array<string>, regex: string, refers_back: boolean, "
+    f"automaton: {AUTOMATON_TYPE}, positions: {POSITIONS_TYPE}>"
+)
 
 # Bounds on a regular expression: nested calls, and steps from each start as powers of two.
 _MAX_DEPTH = 1000
@@ -49,8 +64,9 @@ _WITHIN_LINES = r"(?!(?<=\n)\z)"
 
 
 class Matcher(NamedTuple):
-    """A line can match only if it holds one of the lower-case ``literals``; then ``regex`` or ``automaton`` decides.
+    """A line can match only if it holds one of the lower-case ``literals``.
 
+    Then one of ``regex``, ``automaton`` and ``positions`` decides.
     A regex that ``refers_back`` is for text with A to Z in lower case.
     """
 
@@ -58,9 +74,10 @@ class Matcher(NamedTuple):
     regex: str | None = None
     refers_back: bool = False
     automaton: Automaton | None = None
+    positions: PositionAutomaton | None = None
 
     def as_dict(self) -> dict:
-        return self._asdict() | {"automaton": self.automaton and self.automaton._asdict()}
+        return {name: value._asdict() if isinstance(value, tuple) else value for name, value in self._asdict().items()}
 
 
 class _Cost(NamedTuple):
@@ -240,9 +257,8 @@ def matcher(pattern: str) -> Matcher:
         branches = [_linear_regex(branch, work) for branch in parsed.branches]
         return None if None in branches else Matcher(literals, f"(?imd)(?:{'|'.join(branches)}){_WITHIN_LINES}")
 
-    try:
+    with suppress(TooManyStates):
         return by_regex(_CHEAP_WORK) or Matcher(literals, automaton=build_automaton(parsed))
-    except TooManyStates:
-        if slower := by_regex(_MAX_WORK):
-            return slower
-        raise ValueError("it has too many ways to match; use smaller repeat counts or several rules") from None
+    with suppress(TooManyStates):
+        return by_regex(_MAX_WORK) or Matcher(literals, positions=build_position_automaton(parsed))
+    raise ValueError("it is too large with its repeats written out; use smaller counts or several rules")

@@ -10,14 +10,15 @@ regular expressions therefore take the first occurrence of each piece and never
 import json
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scanlens.functions.automaton import accepts
+from scanlens.functions.automaton import accepts, positions_accept
 from scanlens.functions.literals import quote
-from scanlens.functions.matchers import AUTOMATON_TYPE, first_occurrence, matcher
+from scanlens.functions.matchers import AUTOMATON_TYPE, POSITIONS_TYPE, first_occurrence, matcher
 
 _LIKE_TOKEN = re.compile(r"\\.|.", re.DOTALL)
 
@@ -77,11 +78,15 @@ def _ascii_lower(text: str) -> str:
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
-def _by_automaton(column: str, literals: str, automaton: str) -> str:
+def _struct(automaton: NamedTuple, data_type: str) -> str:
+    return f"from_json({quote(json.dumps(automaton._asdict()))}, '{data_type}')"
+
+
+def _by_automaton(column: str, literals: str, fold: Callable[[str, str], str], automaton: str) -> str:
     """Only the lines that hold one of the literals are gone through."""
     likely = f"exists({literals}, wanted -> contains(lower(one_line), wanted))"
     lines = rf"regexp_extract_all({column}, '(?md)^[^\n]*+', 0)"
-    return f"exists({lines}, one_line -> {likely} AND {accepts('one_line', automaton)})"
+    return f"exists({lines}, one_line -> {likely} AND {fold('one_line', automaton)})"
 
 
 def line_matches(column: str, lowered_column: str, pattern: str) -> str:
@@ -94,13 +99,17 @@ def line_matches(column: str, lowered_column: str, pattern: str) -> str:
     except ValueError as error:
         raise ValueError(f"Cannot use the pattern {pattern!r}: {error}.") from None
     literals = [quote(literal) for literal in way.literals]
+    listed = f"array({', '.join(literals)})"
     if way.automaton:
-        automaton = f"from_json({quote(json.dumps(way.automaton._asdict()))}, '{AUTOMATON_TYPE}')"
-        decisive = _by_automaton(column, f"array({', '.join(literals)})", automaton)
+        decisive = _by_automaton(column, listed, accepts, _struct(way.automaton, AUTOMATON_TYPE))
+    elif way.positions:
+        # Naming the tables puts them into the plan only once.
+        folded = _by_automaton(column, listed, positions_accept, "own_tables")
+        decisive = f"exists(array({_struct(way.positions, POSITIONS_TYPE)}), own_tables -> {folded})"
     else:
         decisive = f"{_ascii_lower(column) if way.refers_back else column} RLIKE {quote(way.regex)}"
     if len(literals) > 1:
-        cheap_test = f"exists(array({', '.join(literals)}), wanted -> contains({lowered_column}, wanted))"
+        cheap_test = f"exists({listed}, wanted -> contains({lowered_column}, wanted))"
     else:
         cheap_test = f"contains({lowered_column}, {literals[0]})" if way.literals[0] else f"{column} <> ''"
     return f"({cheap_test} AND {decisive})"
@@ -108,8 +117,10 @@ def line_matches(column: str, lowered_column: str, pattern: str) -> str:
 
 def found_by(column: str, way: str) -> str:
     """As ``line_matches``, for the ``Matcher`` that the struct ``way`` holds in each row."""
+    literals = f"{way}.literals"
     return f"""CASE
         WHEN {column} = '' THEN false
-        WHEN {way}.regex IS NULL THEN {_by_automaton(column, f"{way}.literals", f"{way}.automaton")}
+        WHEN {way}.automaton IS NOT NULL THEN {_by_automaton(column, literals, accepts, f"{way}.automaton")}
+        WHEN {way}.positions IS NOT NULL THEN {_by_automaton(column, literals, positions_accept, f"{way}.positions")}
         ELSE IF({way}.refers_back, {_ascii_lower(column)}, {column}) RLIKE {way}.regex
     END"""

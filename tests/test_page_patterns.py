@@ -6,9 +6,10 @@ from bisect import bisect_right
 
 import pytest
 
-from scanlens.functions.automaton import build_automaton
+from scanlens.functions.automaton import build_automaton, build_position_automaton, positions_accept
 from scanlens.functions.basic_regex import parse
-from scanlens.functions.matchers import matcher
+from scanlens.functions.literals import constant_table
+from scanlens.functions.matchers import POSITIONS_TYPE, matcher
 from scanlens.operators import classify
 from scanlens.plans import refresh
 from scanlens.rules import InvalidRules, PageRule, RuleTable
@@ -73,12 +74,53 @@ def test_random_rules_agree_with_a_backtracking_matcher(spark, frame, as_table):
     assert_rows(found.select("address", "rule.rule_no").distinct(), expected)
 
 
+def test_position_automata_agree_with_a_backtracking_matcher(spark):
+    rng, cases, expected = random.Random(3), [], []
+    for number in range(300):
+        # The padding moves the pattern's bits across the border between two words.
+        (basic, python), padding = random_pattern(rng), rng.choice([0, rng.randrange(50, 62)])
+        automaton = build_position_automaton(parse(rf"-\{{{padding}\}}\({basic}\)"))
+        lines = ["-" * padding + random_text(rng) for _ in range(30)]
+        cases.append({"number": number, "automaton": automaton._asdict(), "lines": lines})
+        plain = re.compile(f"-{{{padding}}}(?:{python})", re.ASCII | re.IGNORECASE)
+        expected += [(number, line) for line in lines if plain.search(line)]
+    rows = constant_table(spark, cases, f"number int, automaton {POSITIONS_TYPE}, lines array<string>")
+    accepted = f"explode(filter(lines, line -> {positions_accept('line', 'automaton')}))"
+    assert_rows(rows.selectExpr("number", accepted), expected)
+
+
+@pytest.mark.parametrize("as_table", [False, True], ids=["listed", "joined"])
+def test_rules_whose_deterministic_automaton_would_be_huge(spark, frame, as_table):
+    patterns = {
+        r"x\(a\|b\)*a.\{40\}y": "x[ab]*a.{40}y",
+        r"<b>.\{0,200\}</b>.\{3000\}": "<b>.{0,200}</b>.{3000}",
+        r"\<x\w*b\(a\|bb\?\)\{70,90\}y\>": r"\bx\w*b(?:a|bb?){70,90}y\b",
+    }
+    assert all(matcher(basic).positions for basic in patterns)
+    lines = [f"{start}{'b' * n}y" for start in ("XBA", "xa\n", "x😀a") for n in (39, 40, 41)]
+    lines += [f"<B>{'😀' * gap}</b>{'.' * rest}" for gap in (0, 63, 200, 201) for rest in (2999, 3000)]
+    lines += [f"{left}xb{'a' * n}y{right}" for left in " _" for n in (69, 70, 90, 91) for right in ("", "é", "s")]
+    bodies = {f"10.0.0.{n}": line for n, line in enumerate(lines)}
+    rules = [PageRule(number, "X", basic) for number, basic in enumerate(patterns)]
+    pages = frame("page_sources", [{"file_name": name, "body": body} for name, body in bodies.items()])
+    found = classify.page_matches(pages, RuleTable.of(spark, rules, PageRule) if as_table else rules)
+    expected = [
+        (address, number)
+        for number, python in enumerate(patterns.values())
+        for address, body in bodies.items()
+        if re.search(python, body, re.ASCII | re.IGNORECASE)
+    ]
+    assert {number for _, number in expected} == {0, 1, 2}
+    assert_rows(found.select("address", "rule.rule_no").distinct(), expected)
+
+
 def test_lines_of_a_megabyte(frame):
     """Each pattern, a line without a match, and what gives that line one."""
     cases = [
         (r"<p>\([a-z]\| \)*</p>", "</p><p>" + "ab " * 350_000, "</P>"),
         (r"^\(gh\|ij\)\+!", "ghij" * 260_000, "!"),
         (r"\(k*\)*k[k-m]*[k-m]*;;", ";;" + "k" * 1_050_000, ";;"),
+        (r"q\(v\|w\)*v.\{40\}z", "zq" + "vw" * 525_000 + "z", "z"),
         (r"^1\(..\)*22", "1" + "😀2" * 210_000, "22"),
         (r"<i>\([^<]*\)</i>.*<u>\1</u>", "<i>😀x</i>" + "<u>😀</u>" * 100_000, "<U>😀X</u>"),
     ]
@@ -106,9 +148,7 @@ def test_a_minified_page_labels_its_host_in_a_refresh(workspace_of):
         r"\(..\)*\1",
         r"\(a*\)*b\1",
         r"\(.*\)x.*y.*\1",
-        r"x\(a\|b\)*a.\{40\}y",
         r"x\(\(ab\|c\)\{999\}\)\{999\}y",
-        r"<b>.\{0,200\}</b>.\{3000\}",
         r"\(" * 2000 + r"\)" * 2000,
         "a" + r"\?" * 2000,
         "x" + "[ab]" * 20_000,
