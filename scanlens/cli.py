@@ -27,9 +27,11 @@ from scanlens.sources.exports import EXPORT_FORMATS, audit_files
 from scanlens.sources.stores import Store
 from scanlens.sources.tables import SchemaMismatch
 from scanlens.streaming import monitors
-from scanlens.streaming.drop_watch import STATUS, DropFolderWatch
+from scanlens.streaming.drop_watch import DropFolderWatch
 from scanlens.streaming.feeds import watch
+from scanlens.streaming.folder_monitors import NewPortWatch, PageLabelWatch
 from scanlens.streaming.inventory import follow_exports
+from scanlens.streaming.watches import Watch
 
 Outcome = DataFrame | Snapshot | str
 
@@ -337,6 +339,16 @@ def _train(workspace, args):
     return _MODELS[args.model](workspace)
 
 
+def _folder_watch(workspace: Workspace, args: argparse.Namespace) -> Watch | None:
+    """The watch for a series whose input is a folder of loose files."""
+    is_loose = workspace.estate.is_loose
+    if args.series == "inventory" and (args.move_to or is_loose("scan_files")):
+        return DropFolderWatch(workspace, args.files_per_batch, args.move_to)
+    if args.series == monitors.NEW_OPEN_PORTS and is_loose("scan_files"):
+        return NewPortWatch(workspace, args.files_per_batch)
+    return PageLabelWatch(workspace) if args.series == monitors.PAGE_LABELS and is_loose("page_sources") else None
+
+
 @_command(
     "watch",
     {
@@ -348,16 +360,14 @@ def _train(workspace, args):
 )
 def _watch(workspace, args):
     """Keep a result current as input files arrive."""
-    if args.series == "inventory" and (args.move_to or workspace.estate.is_loose("scan_files")):
-        drop_watch = DropFolderWatch(workspace, args.files_per_batch, args.move_to)
-        if args.interval:
-            drop_watch.start(args.interval).awaitTermination()
-        elif not drop_watch.catch_up():
-            raise InvalidRules(workspace.latest(STATUS).notes["rule_errors"])
-        return workspace.latest()
-    job, tables = _STREAMS[args.series]
-    streams = [watch(workspace.estate, table, args.files_per_batch) for table in tables]
-    job(workspace, *streams, interval=args.interval).awaitTermination()
+    if (folder_watch := _folder_watch(workspace, args)) is None:
+        job, tables = _STREAMS[args.series]
+        streams = [watch(workspace.estate, table, args.files_per_batch) for table in tables]
+        job(workspace, *streams, interval=args.interval).awaitTermination()
+    elif args.interval:
+        folder_watch.start(args.interval).awaitTermination()
+    elif not folder_watch.catch_up():
+        raise InvalidRules(folder_watch.status().notes["rule_errors"])
     return workspace.latest(args.series)
 
 

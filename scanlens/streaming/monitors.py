@@ -5,7 +5,7 @@ per key lives in Spark's state store or in a table, and a batch rewrites only th
 that it changes. Each job publishes its result under the name of its series.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +48,8 @@ def track_finding_activity(workspace: Workspace, vulns: DataFrame, interval: str
     return keep_current(increments, workspace, FINDING_ACTIVITY, update, interval)
 
 
-def track_new_open_ports(workspace: Workspace, dropped_files: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Ports that scans find open but that the inventory, as of the job's start, does not know as open.
+def sighting_recorder(workspace: Workspace) -> Callable[[DataFrame, Draft], None]:
+    """A step that adds to a draft the ports which some dropped files show open, but the inventory as of now does not.
 
     The state is the set of distinct sightings, so a batch that is repeated changes nothing.
     """
@@ -60,8 +60,7 @@ def track_new_open_ports(workspace: Workspace, dropped_files: DataFrame, interva
     known_ports = materialize(known_open.select(*key).distinct())
     known_hosts = hosts.selectExpr("address", "true AS known_host").distinct()
 
-    def handle(dropped: DataFrame, _batch_id: int) -> None:
-        draft = workspace.latest(NEW_OPEN_PORTS).draft()
+    def record(dropped: DataFrame, draft: Draft) -> None:
         scanned = usable_rows(parse_ports(workspace.estate.open_exports(dropped)))
         seen = scanned.where("state = 'open' AND proto IS NOT NULL").select(*key, "observed_at").distinct()
         unknown = join_summary(join_summary(seen, known_ports, key, "left_anti"), known_hosts, ["address"], "left")
@@ -76,6 +75,17 @@ def track_new_open_ports(workspace: Workspace, dropped_files: DataFrame, interva
             F.max("known_host").isNull().alias("new_host"),
         )
         draft.write(NEW_OPEN_PORTS, totals, buckets)
+
+    return record
+
+
+def track_new_open_ports(workspace: Workspace, dropped_files: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Ports that scans find open but that the inventory, as of the job's start, does not know as open."""
+    record = sighting_recorder(workspace)
+
+    def handle(dropped: DataFrame, _batch_id: int) -> None:
+        draft = workspace.latest(NEW_OPEN_PORTS).draft()
+        record(dropped, draft)
         draft.commit()
 
     return start(dropped_files, handle, f"{workspace.folder}/{NEW_OPEN_PORTS}/checkpoint", interval)
