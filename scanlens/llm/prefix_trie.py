@@ -147,6 +147,23 @@ def prefix_trie(
     return PrefixTrie(union_all(finished).drop("is_shard_root"), steps.where("ends").select("member", *_NODE))
 
 
+def with_turns(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """The nodes with the ``role`` and ``text`` of their last turn: the conversations, with each shared opening once.
+
+    ``turns`` are those that the trie was made of, and are read as ``prefix_trie`` reads them. The root has a null role
+    and text. Only digests are sorted by conversation; the texts are dealt out turn by turn.
+    """
+    filled = turns.selectExpr("bigint(conv_id) AS conv_id", "turn", "nvl(role, '') AS role", "nvl(text, '') AS text")
+    said = filled.withColumn("turn", F.struct("turn", fingerprint("role", "text").alias("content")))
+    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn")).alias("depth")
+    places = said.where("conv_id IS NOT NULL").select("conv_id", depth, "turn")
+    return (
+        trie.nodes.join(places.hint("merge"), _NODE, "left")
+        .join(said.dropDuplicates(["conv_id", "turn"]).hint("merge"), ["conv_id", "turn"], "left")
+        .drop("turn")
+    )
+
+
 def _hash_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digests() -> Iterator[tuple[int, int, str]]:
         rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in (*_NODE, "members"))))
