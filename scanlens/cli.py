@@ -354,7 +354,7 @@ def _folder_watch(workspace: Workspace, args: argparse.Namespace) -> Watch | Non
     {
         "series": {"choices": list(_STREAMS)},
         "--interval": {"help": "such as '5 minutes'; without it the job stops once it has caught up"},
-        "--files-per-batch": {"type": int, "default": 10_000},
+        "--files-per-batch": {"type": int, "help": "by default all waiting loose files, or 10,000 files of a stream"},
         "--move-to": {"help": "for the inventory: move imported exports from the drop folder to this one"},
     },
 )

@@ -15,6 +15,9 @@ from scanlens.sources.estate import Estate
 from scanlens.sources.files import arriving_files
 from scanlens.storage import count_files, exists
 
+# Spark's file source holds the names of a batch on the driver.
+_FILES_PER_BATCH = 10_000
+
 
 def _load(spark: SparkSession, files_per_batch: int, *source: str, **options) -> DataFrame:
     # By default the file source skips files that are a week older than the newest one it has seen.
@@ -22,12 +25,12 @@ def _load(spark: SparkSession, files_per_batch: int, *source: str, **options) ->
     return spark.readStream.load(*source, maxFilesPerTrigger=files_per_batch, **options)
 
 
-def watch(estate: Estate, table: str, files_per_batch: int) -> DataFrame:
+def watch(estate: Estate, table: str, files_per_batch: int | None) -> DataFrame:
     """The rows of ``table`` as a stream, from the Parquet or loose files that arrive in its folder.
 
     Loose exports arrive as ``Estate.dropped_files``, for each batch to open in parallel.
     """
-    load, folder = partial(_load, estate.spark, files_per_batch), estate.location(table)
+    load, folder = partial(_load, estate.spark, files_per_batch or _FILES_PER_BATCH), estate.location(table)
     if folder is None:
         raise ValueError(f"No folder is given to watch for {table}.")
     if not estate.is_loose(table):

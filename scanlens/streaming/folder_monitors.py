@@ -32,7 +32,7 @@ class NewPortWatch(Watch):
     The drop folder is only read, and nothing else may move exports out of it before this watch has seen them.
     """
 
-    def __init__(self, workspace: Workspace, files_per_batch: int = 10_000):
+    def __init__(self, workspace: Workspace, files_per_batch: int | None = None):
         if not workspace.estate.is_loose("scan_files"):
             raise ValueError("The exports to watch must be a folder of loose files.")
         super().__init__(workspace, f"{NEW_OPEN_PORTS}/watch")

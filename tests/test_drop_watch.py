@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from scanlens.streaming.drop_watch import STATUS, DropFolderWatch
+from scanlens.streaming.folder_monitors import NewPortWatch
 from tests.messy import BANNER_HEADER, PAGE_HEADER, nmap_export, nmap_host, nmap_port
 from tests.support import Stopped, assert_rows, drop_file, stop_at_commit
 
@@ -86,3 +87,21 @@ def test_finished_arrival_folders_are_not_listed_and_unchanged_pages_are_not_rea
     expected = [("10.0.0.1", "Camera"), ("10.0.0.2", "Unknown"), ("10.0.0.3", "Camera")]
     assert_rows(workspace.inventory().hosts.select("address", "os_name"), expected)
     assert workspace.latest().notes["last_import"] == 1 and len(files_in(drop)) == 3
+
+
+@pytest.mark.parametrize(("kind", "publish"), [(DropFolderWatch, "_import"), (NewPortWatch, "_publish")])
+def test_a_backlog_of_any_size_is_one_batch_unless_a_limit_is_given(workspace, monkeypatch, kind, publish):
+    backlog = workspace.spark.range(50_000).selectExpr("id || '.xml' AS file_name")
+
+    def stop_with_size(_watch, batch, *_) -> None:
+        raise Stopped(batch.count())
+
+    def first_batch(watch) -> int:
+        with pytest.raises(Stopped) as stop:
+            watch.catch_up()
+        return stop.value.args[0]
+
+    monkeypatch.setattr(kind, "_list_unfinished", lambda *_: backlog)
+    monkeypatch.setattr(kind, publish, stop_with_size)
+    assert first_batch(kind(workspace)) == 50_000
+    assert 900 < first_batch(kind(workspace, files_per_batch=1000)) < 1100
