@@ -4,9 +4,10 @@ from dataclasses import replace
 
 import pytest
 
-from scanlens.operators import merge
+from scanlens.operators import cleaning, merge
 from scanlens.operators.joins import KeyFilter
 from scanlens.plans import imports
+from scanlens.plans.refresh import Refresher
 from tests.messy import nessus_export, nessus_host, nessus_item, nmap_export, nmap_host, nmap_port
 from tests.support import assert_rows, drop_file
 
@@ -61,3 +62,13 @@ def test_a_key_filter_misses_no_wanted_key_however_full_it_is(spark, monkeypatch
     maybe, others = KeyFilter(rows.where("id < 50"), ["key"]).split(rows)
     assert_rows(maybe.union(others), rows)
     assert others.where("id < 50").isEmpty() and others.count() > 400
+
+
+def test_under_the_same_rules_only_mentioned_hosts_are_refreshed(rescanned, monkeypatch):
+    refreshed = count_input(monkeypatch, cleaning, "refresh", 0)
+    saved = imports.import_exports(rescanned)
+    assert refreshed == [1]
+    whole = imports.relabel(saved, Refresher(rescanned.estate))
+    assert refreshed == [1, 30]
+    for table in ("hosts", "services"):
+        assert_rows(saved.table(table), whole.table(table))
