@@ -14,6 +14,7 @@ from scanlens.operators import findings
 from scanlens.operators.joins import union_all
 from scanlens.operators.listings import named_links
 from scanlens.schemas import UNKNOWN_OS
+from scanlens.storage import write_scratch_table
 
 
 def findings_per_host(vulns: DataFrame) -> DataFrame:
@@ -48,8 +49,11 @@ def findings_since(inventory: Inventory, earlier_vulns: DataFrame) -> DataFrame:
         .groupBy("host_id")
         .agg(F.count("*").alias("findings"), F.expr("count_if(earlier IS NULL) AS new_findings"))
     )
+    # A name is known by its smallest id, which is less to shuffle.
+    named = inventory.refs.where("name IS NOT NULL")
+    numbered = write_scratch_table(named.selectExpr("id", "min(id) OVER (PARTITION BY name) AS name"))
     cited = (
-        named_links(inventory.refs, inventory.vulns_refs)
+        named_links(numbered, inventory.vulns_refs)
         .join(located, "vuln_id")
         .groupBy("host_id")
         .agg(F.count_distinct("ref_name").alias("ref_names"))

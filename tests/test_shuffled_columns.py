@@ -1,9 +1,12 @@
 """Long texts stay out of the shuffles that all findings or links pass through."""
 
+import re
+
 import pytest
 
 from scanlens.inventory import Inventory
-from scanlens.operators import comparison
+from scanlens.operators import comparison, summaries
+from scanlens.session import settings
 from tests.support import assert_rows
 
 
@@ -31,3 +34,13 @@ def test_findings_are_compared_without_their_texts(inventory_of, monkeypatch):
     assert not compared & {"finding_name", "finding_info"}
     expected = [("weak", "gone", "removed"), ("weak", None, "removed"), ("weak", "", "added")]
     assert_rows(found.select("finding_name", "finding_info", "change"), expected)
+
+
+def test_cited_names_are_counted_without_shuffling_them(spark, inventory_of, capsys):
+    inventory = inventory_of(["a", "b"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = summaries.findings_since(inventory, inventory.vulns.where("id = 0"))
+        counts.explain()
+        assert_rows(counts.select("findings", "new_findings", "ref_names"), [(2, 1, 1)])
+    # A plan marks the columns that are bigints with an L.
+    assert set(re.findall(r"ref_name#\d+(L?)", capsys.readouterr().out)) == {"L"}
