@@ -23,6 +23,7 @@ from scanlens.plans.refresh import Refresher, refresh_inventory
 from scanlens.plans.workspace import Workspace
 from scanlens.session import together
 from scanlens.sinks.snapshots import Snapshot
+from scanlens.task_sizes import bounded_tasks
 
 STAGES = ("inventory", "worklist", "web", "report")
 
@@ -44,11 +45,12 @@ class Assessment:
         def work_on_inventory() -> None:
             self._once("inventory", self._import, refresher)
             imported = self._imported_inventory()
-            together(
-                spark,
-                lambda: self._once("worklist", self._write_worklists, imported),
-                lambda: self._once("report", self._write_report, refresher),
-            )
+            with bounded_tasks(*imported.tables().values()):
+                together(
+                    spark,
+                    lambda: self._once("worklist", self._write_worklists, imported),
+                    lambda: self._once("report", self._write_report, refresher),
+                )
 
         together(spark, work_on_inventory, lambda: self._once("web", self._curate_web))
         return union_all([self._counts(stage).select(F.lit(stage).alias("stage"), "*") for stage in self.stages])

@@ -20,6 +20,7 @@ from scanlens.sources import rule_files
 from scanlens.sources.nmap import scan_targets
 from scanlens.sources.scanner_docs import invalid_documents
 from scanlens.storage import scratch_scope, write_scratch_table
+from scanlens.task_sizes import bounded_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -84,10 +85,12 @@ def write_front_end_review(workspace: Workspace) -> Snapshot:
     return draft.commit()
 
 
+@scratch_scope()
 def write_comparison(target: Snapshot, old: Inventory, new: Inventory) -> Snapshot:
     """Publish the table ``differences`` between two inventories, which are only read, and its ``summary``."""
     draft = target.draft()
-    differences = draft.write("differences", comparison.differences(old, new))
+    with bounded_tasks(*old.tables().values(), *new.tables().values()):
+        differences = draft.write("differences", comparison.differences(old, new))
     draft.write("summary", differences.groupBy("entity", "change", "field").count())
     return draft.commit()
 
