@@ -14,7 +14,8 @@ from scanlens.models.features import open_services
 from scanlens.operators.joins import join_summary
 from scanlens.operators.partitioning import spread
 from scanlens.schemas import IS_LABELLED
-from scanlens.storage import write_scratch_table
+from scanlens.storage import keep_only_result, write_scratch_table
+from scanlens.task_sizes import bounded_tasks
 
 # How many peers' worth of weight the estate-wide rate has in a peer group.
 _PRIOR_PEERS = 5
@@ -64,12 +65,7 @@ def _with_surprise(traits: DataFrame) -> DataFrame:
     return rated
 
 
-def unusual_hosts(hosts: DataFrame, services: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per host with any trait: its mean surprise in bits within its subnet and among hosts with its label.
-
-    ``score`` is the mean of the two, or the first alone for an unlabelled host. ``oddest_trait`` is the
-    trait that contributes most.
-    """
+def _scores(hosts: DataFrame, services: DataFrame, pages: DataFrame) -> DataFrame:
     placed = hosts.select(
         F.expr("id AS host_id"),
         "address",
@@ -104,3 +100,13 @@ def unusual_hosts(hosts: DataFrame, services: DataFrame, pages: DataFrame) -> Da
             "oddest.trait AS oddest_trait",
         )
     )
+
+
+def unusual_hosts(hosts: DataFrame, services: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per host with any trait: its mean surprise in bits within its subnet and among hosts with its label.
+
+    ``score`` is the mean of the two, or the first alone for an unlabelled host. ``oddest_trait`` is the
+    trait that contributes most.
+    """
+    with bounded_tasks(hosts, services, pages):
+        return keep_only_result(lambda: _scores(hosts, services, pages))

@@ -49,3 +49,8 @@ def test_an_assessment_sizes_the_tasks_of_its_import_and_reports(partitions_of_w
     written = partitions_of_writes("assessment_run")
     for column in ("stored_id", "worklist", "section"):
         assert min(count for columns, count in written.items() if column in columns) >= 10
+
+
+def test_host_scores_are_computed_in_tasks_that_follow_the_input(partitions_of_writes):
+    written = partitions_of_writes("unusual_host_scores")
+    assert [count for columns, count in written.items() if {"trait", "score"} & set(columns)] == [6, 6]
