@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlens.operators.numbering import with_position_in_files
+from scanlens.task_sizes import bounded_tasks
 
 _RECORD_END = "\r\n"
 
@@ -80,7 +81,8 @@ def write_csv(rows: DataFrame, layout: CsvLayout, path: str) -> None:
     starts_file = F.expr("monotonically_increasing_id() = shiftleft(CAST(spark_partition_id() AS bigint), 33)")
     header = F.when(starts_file, ",".join(layout.headings.values()))
     lines = ordered.select(F.concat_ws(_RECORD_END, header, "record"))
-    lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=_RECORD_END)
+    with bounded_tasks(rows):
+        lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=_RECORD_END)
 
 
 def read_csv(spark: SparkSession, layout: CsvLayout, path: str) -> DataFrame:

@@ -54,3 +54,8 @@ def test_an_assessment_sizes_the_tasks_of_its_import_and_reports(partitions_of_w
 def test_host_scores_are_computed_in_tasks_that_follow_the_input(partitions_of_writes):
     written = partitions_of_writes("unusual_host_scores")
     assert [count for columns, count in written.items() if {"trait", "score"} & set(columns)] == [6, 6]
+
+
+@pytest.mark.parametrize("table", ["hosts", "services", "vulns"])
+def test_an_export_is_sorted_in_tasks_that_follow_the_input(partitions_of_writes, table):
+    assert list(partitions_of_writes(f"export_{table}_csv").values()) == [2]
